@@ -1,0 +1,218 @@
+"""Distributed k-means on sparse vectors, with all starts sharing each pass over the data.
+
+An iteration is one Spark job: every task labels its vectors and adds them up per group, and the
+sums are combined into the next centres. The vectors are never shuffled or collected, and what is
+collected and broadcast has `starts x k x width` numbers however many vectors there are.
+
+MLlib's KMeans is not used because it has no restarts, cannot start from a given grouping in
+Python, and gives other groups when the same data is partitioned another way.
+
+The first iterations use Hartigan's rule, which judges a vector against its own group's centre as it
+would be without that vector. In sparse data a vector pulls its centre toward itself so strongly
+that the nearest-centre rule alone hardly leaves its starting point (Telgarsky and Vattani,
+"Hartigan's Method: k-means Clustering without Voronoi", 2010). Lloyd's rule then finishes the job.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starfit.sources.scratch import checkpoint
+
+# Tasks get this module's functions with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Squared distances this close are equal and the lowest label wins, so rounding never moves a vector.
+TIE = 1e-9
+
+# The most numbers that the centres of the starts sharing a pass may hold. Further starts wait.
+MAX_CENTRE_VALUES = 2_000_000
+
+_CELLS_PER_TASK = 4_000_000
+_CELLS_PER_CHUNK = 1_000_000
+_FAN_IN = 32
+_SUMS_SCHEMA = "start int, sums array<double>"
+
+
+@dataclass(frozen=True)
+class Stopping:
+    """A start has converged once at most the share `tolerance` of vectors has a nearer centre than its own."""
+
+    max_iterations: int
+    tolerance: float = 0.0
+    hartigan_iterations: int = 0
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The best start: `labels` as `(id, label)` with labels from 0, and how it ended."""
+
+    labels: DataFrame
+    within_ss: float
+    between_ss: float
+    iterations: int
+    converged: bool
+
+
+class _Move(NamedTuple):
+    """The groups after one iteration, and the rule by which vectors then choose among them."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    hartigan: bool
+
+
+@dataclass(frozen=True)
+class _Start:
+    """One run. Labels are not stored: tasks get them by replaying `moves` on the starting labels."""
+
+    number: int
+    moves: list[_Move] = field(default_factory=list)
+    iterations: int = 0
+    converged: bool = False
+    finished: bool = False
+    explained: float = 0.0
+    between_ss: float = 0.0
+
+
+def kmeans(vectors: DataFrame, width: int, n_cells: int, k: int, stopping: Stopping) -> Clustering:
+    """Group `vectors` from several starts and keep the least within-group sum of squares.
+
+    `vectors` has an `id`, the `positions` (below `width`) and `values` of its `n_cells` non-zero
+    elements in all, and `starts`, an array with its first label (below `k`) in each start. A group
+    that loses all its vectors disappears.
+    """
+    context = vectors.sparkSession.sparkContext
+    n_tasks = max(context.defaultParallelism, n_cells // _CELLS_PER_TASK)
+    vectors, measured = checkpoint(
+        vectors.select("id", "positions", "values", "starts").repartition(n_tasks, "id"),
+        n_starts="max(size(starts))",
+        total_ss="sum(aggregate(values, 0D, (so_far, value) -> so_far + value * value))",
+    )
+    if measured["n_rows"] < k:
+        raise ValueError(f"cannot make {k} groups of {measured['n_rows']} vectors")
+
+    per_pass = max(1, MAX_CENTRE_VALUES // (k * width))
+    starts = [_Start(number) for number in range(measured["n_starts"])]
+    while running := [start for start in starts if not start.finished][:per_pass]:
+        for start, sums in zip(running, _group_sums(vectors, n_tasks, running, k, width)):
+            starts[start.number] = _advance(start, sums, k, stopping)
+
+    most = max(start.explained for start in starts)
+    best = next(start for start in starts if start.explained >= most * (1 - TIE))
+    within_ss = max(measured["total_ss"] - best.explained, 0.0)
+    return Clustering(_final_labels(vectors, best, width), within_ss, best.between_ss, best.iterations, best.converged)
+
+
+def _advance(start: _Start, sums: np.ndarray, k: int, stopping: Stopping) -> _Start:
+    """Decide, from the sums of a start's latest labels, whether it ends or which move comes next."""
+    n_moved, sizes, totals = sums[0], sums[1 : k + 1], sums[k + 1 :].reshape(k, -1)
+    by_nearest = bool(start.moves) and not start.moves[-1].hartigan
+    if by_nearest and n_moved <= stopping.tolerance * sizes.sum():
+        # The count proves the labels before this move stable, so those are the ones that are kept.
+        return replace(start, moves=start.moves[:-1], converged=True, finished=True)
+
+    centres = totals / np.maximum(sizes, 1)[:, None]
+    explained = float((centres * totals).sum())
+    between_ss = explained - float((totals.sum(axis=0) ** 2).sum() / sizes.sum())
+    start = replace(start, explained=explained, between_ss=between_ss)
+    if start.iterations >= stopping.max_iterations:
+        return replace(start, finished=True)
+    # The nearest centre does not depend on earlier labels, so the moves before it can be forgotten.
+    needed = start.moves[-1:] if by_nearest else start.moves
+    move = _Move(centres, sizes, hartigan=start.iterations < stopping.hartigan_iterations)
+    return replace(start, moves=[*needed, move], iterations=start.iterations + 1)
+
+
+def _group_sums(vectors: DataFrame, n_tasks: int, starts: list[_Start], k: int, width: int) -> list[np.ndarray]:
+    """Per start, one array: the number of vectors its last move moved, the group sizes, the group sums."""
+    shared = vectors.sparkSession.sparkContext.broadcast(_replayable(starts))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {number: np.zeros(1 + k + k * width) for number in shared.value}
+        for _, points, first_labels in _dense_chunks(batches, width):
+            for number, moves in shared.value.items():
+                before, labels = _replay(points, first_labels[:, number], moves)
+                members = (labels == np.arange(k)[:, None]).astype(float)
+                sums[number][0] += np.count_nonzero(before != labels)
+                sums[number][1 : k + 1] += members.sum(axis=1)
+                sums[number][k + 1 :] += (members @ points).ravel()
+        yield _sums_batch(sums)
+
+    try:
+        partial = vectors.mapInArrow(add_up, _SUMS_SCHEMA)
+        while n_tasks > _FAN_IN:
+            n_tasks = math.ceil(n_tasks / _FAN_IN)
+            partial = partial.repartition(n_tasks * len(starts), "start", F.spark_partition_id() % n_tasks)
+            partial = partial.mapInArrow(lambda batches: iter([_sums_batch(_combined(batches))]), _SUMS_SCHEMA)
+        sums = _combined(partial.toArrow().to_batches())
+    finally:
+        shared.destroy()
+    return [sums[start.number] for start in starts]
+
+
+def _final_labels(vectors: DataFrame, start: _Start, width: int) -> DataFrame:
+    number, moves = start.number, start.moves
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, points, first_labels in _dense_chunks(batches, width):
+            _, labels = _replay(points, first_labels[:, number], moves)
+            yield pa.record_batch({"id": ids, "label": labels.astype(np.int32)})
+
+    return vectors.mapInArrow(label, "id bigint, label int")
+
+
+def _replayable(starts: list[_Start]) -> dict[int, list[tuple]]:
+    """The moves as plain tuples, since a broadcast is unpickled without this module."""
+    return {start.number: [tuple(move) for move in start.moves] for start in starts}
+
+
+def _dense_chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids, dense vectors and starting labels, a few megabytes at a time."""
+    step = max(1, _CELLS_PER_CHUNK // width)
+    for batch in batches:
+        for offset in range(0, len(batch), step):
+            chunk = batch.slice(offset, step)
+            owners = np.repeat(np.arange(len(chunk)), chunk["positions"].value_lengths().to_numpy())
+            points = np.zeros((len(chunk), width))
+            points[owners, chunk["positions"].flatten().to_numpy()] = chunk["values"].flatten().to_numpy()
+            yield chunk["id"], points, chunk["starts"].flatten().to_numpy().reshape(len(chunk), -1)
+
+
+def _replay(points: np.ndarray, labels: np.ndarray, moves: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The labels before and after the last of `moves`."""
+    before, each = labels, np.arange(len(points))
+    lengths = np.einsum("ij,ij->i", points, points)[:, None] if any(hartigan for *_, hartigan in moves) else 0.0
+    for centres, sizes, hartigan in moves:
+        costs = (centres * centres).sum(axis=1) - 2 * (points @ centres.T)
+        if hartigan:
+            costs += lengths
+            staying = costs[each, labels] * sizes[labels] / np.maximum(sizes[labels] - 1, 1)
+            costs *= sizes / (sizes + 1)
+            costs[each, labels] = staying
+        costs[:, sizes == 0] = np.inf
+        before, labels = labels, (costs <= costs.min(axis=1, keepdims=True) + TIE).argmax(axis=1)
+    return before, labels
+
+
+def _combined(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, values in zip(batch["start"].to_pylist(), batch["sums"]):
+            sums[number] = sums.get(number, 0.0) + values.values.to_numpy()
+    return sums
+
+
+def _sums_batch(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    columns = {"start": pa.array(list(sums), pa.int32()), "sums": pa.array(list(sums.values()), pa.list_(pa.float64()))}
+    return pa.record_batch(columns)

@@ -1,0 +1,48 @@
+"""One row per user and item, laid out by user for algorithms that pass over it many times."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starfit.operators.lookup import Lookup, attach
+
+USER_ROWS_SETTING = "spark.starfit.maxRowsPerUser"
+DEFAULT_MAX_ROWS_PER_USER = 1_000_000
+
+
+class UserPairs:
+    """A cached table of distinct user-item pairs; use it in a `with` block, which frees the cache.
+
+    With repeats summed, a user has at most one row per item, even if they gave a third of all
+    ratings. While the `n_items` in the catalogue keep that small enough for one task, the table is
+    partitioned by user once and sums over a user need no further shuffle. With a larger catalogue
+    users stay spread over tasks, and sums are aggregated and joined back. The cache keeps its
+    lineage, so a lost executor only costs recomputing its partitions.
+    """
+
+    def __init__(self, pairs: DataFrame, n_items: int, order: Sequence[str] = ("user_id",)):
+        limit = int(pairs.sparkSession.conf.get(USER_ROWS_SETTING, str(DEFAULT_MAX_ROWS_PER_USER)))
+        self._by_user = n_items <= limit
+        if self._by_user:
+            pairs = pairs.repartition("user_id").sortWithinPartitions(*order)
+        self.rows = pairs.persist()
+
+    def __enter__(self) -> UserPairs:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self.rows.unpersist()
+
+    def with_sums(self, rows: DataFrame, keys: Sequence[str], sums: dict[str, str]) -> DataFrame:
+        """Add to `rows`, derived from `self.rows`, the sums of SQL expressions over each key.
+
+        `keys` starts with `user_id`.
+        """
+        if self._by_user:
+            over = f"OVER (PARTITION BY {', '.join(keys)})"
+            return rows.selectExpr("*", *[f"sum({value}) {over} AS {name}" for name, value in sums.items()])
+        totals = rows.groupBy(*keys).agg(*[F.expr(f"sum({value}) AS {name}") for name, value in sums.items()])
+        return attach(rows, Lookup(totals, keys, list(sums)))

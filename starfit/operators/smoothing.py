@@ -1,0 +1,102 @@
+"""Local quadratic regression over a daily series (Cleveland and Devlin, "Locally Weighted Regression", 1988)."""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+# Tasks get this module's functions with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The share of all points that each local fit looks at.
+SPAN = 0.75
+
+# The days from year 1 to year 9999: no series of real times has more, and they take under 60 MB.
+MAX_DAYS = 3_652_059
+
+_WEIGHTS_PER_CHUNK = 50_000
+
+
+@dataclass(frozen=True)
+class Loess:
+    """A smooth curve through one point per day.
+
+    The ratings are reduced to the daily points on Spark. Their number depends on the calendar and
+    not on the amount of data, and is checked before they are broadcast. The fits, one for each day
+    asked for, are again spread over tasks.
+    """
+
+    days: np.ndarray
+    values: np.ndarray
+    span: float = SPAN
+
+    @classmethod
+    def through(cls, series: DataFrame, value: str, span: float = SPAN) -> Loess:
+        """From a table with distinct `days` and a `value` column, neither null. Every point weighs the same."""
+        if not 0 < span <= 1:
+            raise ValueError(f"the span must be above 0 and at most 1, not {span}")
+        points = series.select("days", value).limit(MAX_DAYS + 1).toArrow().sort_by("days")
+        if len(points) > MAX_DAYS:
+            raise ValueError(f"the series has over {MAX_DAYS} distinct days; are its times in seconds?")
+        return cls(points["days"].to_numpy().astype(float), points[value].to_numpy().astype(float), span)
+
+    def evaluate(self, targets: DataFrame, name: str) -> DataFrame:
+        """Add the curve's value at each row's `days`, null where fewer than three points have weight.
+
+        Outside the range of the points, the curve stays at its value at the nearer end.
+        """
+        points = targets.sparkSession.sparkContext.broadcast((self.days, self.values))
+        n_nearest = math.floor(self.span * len(self.days))
+
+        def add_fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = max(1, _WEIGHTS_PER_CHUNK // max(n_nearest, 1))
+            for batch in batches:
+                at = batch["days"].to_numpy().astype(float)
+                fits = np.full(len(at), np.nan)
+                for start in range(0, len(at) if n_nearest > 3 else 0, step):
+                    fits[start : start + step] = _local_fits(*points.value, n_nearest, at[start : start + step])
+                yield batch.append_column(name, pa.array(fits, mask=np.isnan(fits)))
+
+        return targets.mapInArrow(add_fits, StructType([*targets.schema, StructField(name, DoubleType())]))
+
+
+def _local_fits(x: np.ndarray, y: np.ndarray, n_nearest: int, at: np.ndarray) -> np.ndarray:
+    """The tricube-weighted quadratic through the nearest points of each target, at that target.
+
+    The nearest points of a sorted series are a run of it. The quadratic is built from polynomials
+    that are orthogonal under the weights, which stays accurate when all points lie to one side.
+    """
+    at = np.clip(at, x[0], x[-1])
+    first = np.searchsorted(x[: len(x) - n_nearest] + x[n_nearest:], 2 * at)
+    z = np.lib.stride_tricks.sliding_window_view(x, n_nearest)[first] - at[:, None]
+    near_y = np.lib.stride_tricks.sliding_window_view(y, n_nearest)[first]
+    z /= np.maximum(-z[:, :1], z[:, -1:])
+    closeness = 1 - np.abs(z * z * z)
+    weights = closeness * closeness * closeness
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", left, right)[:, None]
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        weights /= weights.sum(axis=1, keepdims=True)
+        mean = dot(weights, z)
+        linear = z - mean
+        weighted_linear, square = weights * linear, linear * linear
+        variance = dot(weights, square)
+        skew = dot(weighted_linear, square) / variance
+        quadratic = square - skew * linear - variance
+        weighted_quadratic = weights * quadratic
+        fits = (
+            dot(weights, near_y)
+            - mean * dot(weighted_linear, near_y) / variance
+            + (mean * mean + skew * mean - variance) * dot(weighted_quadratic, near_y) / dot(weighted_quadratic, quadratic)
+        )
+    return np.where(np.count_nonzero(closeness, axis=1) >= 3, fits[:, 0], np.nan)
