@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from starfit.functions.measures import rmse
 from starfit.operators.cores import ITEM_CORE, USER_CORE, Core
 from starfit.operators.effects import DEFAULT_LAM, Step, fit
 from starfit.operators.groups import UNGROUPED, Groups
-from starfit.operators.kmeans import Clustering, Stopping, kmeans
+from starfit.operators.kmeans import kmeans
+from starfit.operators.kmeans.rules import Clustering, Schedule
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.matrix import RatingMatrix
 from starfit.operators.search import best_on_curve
@@ -38,10 +40,6 @@ class GroupingRule:
     tolerance: float = 0.005
     hartigan_iterations: int = 8
 
-    def __post_init__(self):
-        if not 1 <= self.k < UNGROUPED:
-            raise ValueError(f"k must be from 1 to {UNGROUPED - 1}, since group {UNGROUPED} holds the ungrouped")
-
 
 # The seeds and iteration limits of the two groupings.
 ITEM_GROUPING = GroupingRule(ITEM_CORE, seed=4334, max_iterations=100)
@@ -58,17 +56,23 @@ class Grouping:
 
 def learn_groups(ratings: DataFrame, rule: GroupingRule) -> Grouping:
     """Give every member of the rule's core a group from 1 to k, as `item_group` or `user_group`."""
-    return group_matrix(RatingMatrix.of(ratings, rule.core), rule)
+    return learn_groupings(ratings, rule, [rule.k])[rule.k]
 
 
-def group_matrix(matrix: RatingMatrix, rule: GroupingRule) -> Grouping:
-    """`learn_groups` on a matrix that is already built. Each start deals the members out by a seeded hash."""
-    deals = ", ".join(f"CAST(pmod(xxhash64({rule.seed}L, {n}, id), {rule.k}) AS int)" for n in range(rule.n_starts))
+def learn_groupings(ratings: DataFrame, rule: GroupingRule, ks: Sequence[int]) -> dict[int, Grouping]:
+    """`learn_groups` for several k in the same passes. Each start deals the members out by a seeded hash."""
+    if not all(1 <= k < UNGROUPED for k in ks):
+        raise ValueError(f"k must be from 1 to {UNGROUPED - 1}, since group {UNGROUPED} holds the ungrouped")
+    member = rule.core.member
+    matrix = RatingMatrix.of(ratings, rule.core)
+    starts = list(product(ks, range(rule.n_starts)))
+    deals = ", ".join(f"CAST(pmod(xxhash64({rule.seed}L, {number}, id), {k}) AS int)" for k, number in starts)
     vectors = matrix.sparse_vectors().selectExpr("*", f"array({deals}) AS starts")
-    stopping = Stopping(rule.max_iterations, rule.tolerance, rule.hartigan_iterations)
-    found = kmeans(vectors, matrix.n_columns, matrix.n_cells, rule.k, stopping)
-    member = matrix.core.member
-    return Grouping(found.labels.selectExpr(f"id AS {member}_id", f"label + 1 AS {member}_group"), _report(member, found))
+    schedule = Schedule(rule.max_iterations, rule.tolerance, rule.hartigan_iterations, refill=True)
+    return {
+        k: Grouping(found.labels().selectExpr(f"id AS {member}_id", f"label + 1 AS {member}_group"), _report(member, found))
+        for k, found in kmeans(vectors, matrix.n_columns, matrix.n_cells, [k for k, _ in starts], schedule).items()
+    }
 
 
 def refine_groups(ratings: DataFrame, core: Core, grouping: Lookup, max_iterations: int = 100) -> Grouping:
@@ -86,8 +90,9 @@ def refine_groups(ratings: DataFrame, core: Core, grouping: Lookup, max_iteratio
 
     numbers = F.lit(list(measured["numbers"]))
     vectors = vectors.withColumn("starts", F.array(F.array_position(numbers, F.col(group)).cast("int") - 1))
-    found = kmeans(vectors, matrix.n_columns, matrix.n_cells, len(measured["numbers"]), Stopping(max_iterations))
-    after = found.labels.select(F.col("id").alias(member), F.get(numbers, "label").alias(group))
+    k = len(measured["numbers"])
+    found = kmeans(vectors, matrix.n_columns, matrix.n_cells, [k], Schedule(max_iterations))[k]
+    after = found.labels().select(F.col("id").alias(member), F.get(numbers, "label").alias(group))
     return Grouping(before.join(after, member), _report(core.member, found))
 
 
@@ -99,10 +104,10 @@ def compare_group_counts(
     lam: float = DEFAULT_LAM,
 ) -> DataFrame:
     """Item groups for each k, with the `test_rmse` that they give the item group model and whether k `is_best`."""
-    matrix = RatingMatrix.of(train, rule.core)
+    groupings = learn_groupings(train, rule, ks)
 
     def trial(k: int) -> tuple[DataFrame, float | None]:
-        groups = Groups.of(items=group_matrix(matrix, replace(rule, k=k)).table)
+        groups = Groups.of(items=groupings[k].table)
         scored = fit(train, Step.ITEM_GROUP, lam, groups).score(test)
         return groups.items.table, scored.where("pred IS NOT NULL").agg(rmse()).first()[0]
 

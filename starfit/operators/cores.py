@@ -9,8 +9,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfit.operators.by_user import UserRows
 from starfit.operators.lookup import Lookup, attach
-from starfit.operators.pairs import UserPairs
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import small_table
 
@@ -117,11 +117,11 @@ def mutual_core(ratings: DataFrame, min_rows: int = 10) -> DataFrame:
     one iteration to the next. It can only shrink, and the block is found when it stops doing so.
     """
     enough = f"n >= {min_rows}"
-    items = Lookup(activity(ratings, "item_id").where(enough), ["item_id"])
-    counted = attach(ratings, items, how="left_semi").groupBy("user_id", "item_id").agg(F.expr("count(*) AS n"))
-    with UserPairs(counted, items.n_rows) as pairs:
+    counts, measured = checkpoint(activity(ratings, "item_id"), n_kept=f"count(IF({enough}, 1, NULL))")
+    items, n_items = Lookup(counts.where(enough), ["item_id"], n_rows=measured["n_kept"]), measured["n_rows"]
+    with UserRows(ratings.selectExpr("user_id", "item_id", "1L AS n"), n_items) as by_user:
         while True:
-            block = pairs.with_sums(attach(pairs.rows, items, how="left_semi"), ["user_id"], {"user_n": "n"})
+            block = by_user.with_sums(attach(by_user.rows, items, how="left_semi"), {"user_n": "n"})
             block = block.where(f"user_n >= {min_rows}")
             n_before = items.n_rows
             items = Lookup(block.groupBy("item_id").agg(F.expr("sum(n) AS n")).where(enough), ["item_id"])

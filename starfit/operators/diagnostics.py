@@ -12,7 +12,7 @@ from starfit.operators.lookup import Lookup, attach, distinct_keys
 from starfit.operators.smoothing import Loess
 from starfit.operators.temporal import TimeModel, daily_means, first_times
 from starfit.sources.scratch import checkpoint
-from starfit.sources.tables import labelled, union_all
+from starfit.sources.tables import labelled, small_table, union_all
 
 # How the chart of residuals by genre names its three sizes of genre.
 GENRE_SIZE_LABELS = ("less than 20 reviews", "less than 100 reviews", "100+ reviews")
@@ -35,11 +35,10 @@ def residual_drift(residuals: DataFrame, history: DataFrame, clock: str) -> Data
 def residual_trends(residuals: DataFrame, history: DataFrame) -> DataFrame:
     """The drift on both clocks, told apart by `series`, with a smooth `trend` through each."""
     drifts, _ = checkpoint(labelled("series", {clock: residual_drift(residuals, history, clock) for clock in CLOCKS}))
-    n_tasks = residuals.sparkSession.sparkContext.defaultParallelism
 
     def with_trend(clock: str) -> DataFrame:
-        series = drifts.where(F.col("series") == clock).select("series", "days", "n", "mean_residual")
-        return Loess.through(series, "mean_residual").evaluate(series.repartition(n_tasks, "days"), "trend")
+        series = drifts.where(F.col("series") == clock).select("series", "days", "mean_residual")
+        return Loess.through(series, "mean_residual").evaluate(series, "trend")
 
     return union_all(map(with_trend, CLOCKS))
 
@@ -53,13 +52,12 @@ def residuals_by_genre(model: TimeModel, test: DataFrame) -> DataFrame:
 
 def time_effect_gain(model: TimeModel, holdouts: dict[str, DataFrame]) -> DataFrame:
     """Per holdout, the RMSE with and without the time effect over the rows that both can predict."""
-    gains = {
-        name: model.score(holdout)
-        .where("pred IS NOT NULL")
-        .agg(F.expr("count(*) AS n_scored"), rmse("base_pred").alias("rmse_without"), rmse().alias("rmse_with"))
-        for name, holdout in holdouts.items()
-    }
-    return labelled("holdout", gains).selectExpr("holdout", f"{double(model.base.lam)} AS lam", "* EXCEPT (holdout)")
+    scored = model.score(labelled("holdout", holdouts)).where("pred IS NOT NULL")
+    gains = scored.groupBy("holdout").agg(
+        F.expr("count(*) AS n_scored"), rmse("base_pred").alias("rmse_without"), rmse().alias("rmse_with")
+    )
+    names = small_table(scored.sparkSession, [(name, model.base.lam) for name in holdouts], "holdout string, lam double")
+    return names.join(gains, "holdout", "left").fillna({"n_scored": 0})
 
 
 def genre_effect_gain(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.operators.lookup import Lookup, attach
+from starfit.sources.scratch import checkpoint
 
 # The one group shared by every item or user that has no other. It is fitted like any group.
 UNGROUPED = 99
@@ -46,9 +47,9 @@ def item_titles(ratings: DataFrame) -> DataFrame:
 
 def preview(ratings: DataFrame, item_groups: DataFrame, n_titles: int = 10) -> DataFrame:
     """The first rated items of every group in id order, with the group's size, to judge its theme by."""
-    members = item_titles(ratings).join(item_groups.where("item_group IS NOT NULL"), "item_id")
-    in_group = Window.partitionBy("item_group")
-    place = F.row_number().over(in_group.orderBy("item_id"))
+    members, _ = checkpoint(item_titles(ratings).join(item_groups.where("item_group IS NOT NULL"), "item_id"))
+    # Spark cuts a ranking that is filtered like this before the shuffle, so no task gets a whole group.
+    place = F.row_number().over(Window.partitionBy("item_group").orderBy("item_id"))
     firsts = members.withColumn("place", place).where(F.col("place") <= n_titles)
     sizes = members.groupBy("item_group").agg(F.count("*").alias("group_size"))
     return firsts.join(sizes, "item_group").select("item_group", "place", "item_id", "title", "group_size")

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, shrunk
+from starfit.operators.by_user import UserRows
 from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Totals
 from starfit.operators.lookup import Lookup, attach
-from starfit.operators.pairs import UserPairs
 from starfit.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -49,11 +49,10 @@ def fit_jointly(
         raise ValueError("the joint fit has a unique solution only for a positive penalty")
     totals = Totals.of(ratings, "item_id")
     penalty, scale = double(lam), f"(n + {double(lam)})"
-    summed = ratings.groupBy("user_id", "item_id")
-    summed = summed.agg(F.expr("count(*) AS n"), F.expr(f"sum(rating - {double(totals.mu)}) AS total"))
+    amounts = ratings.selectExpr("user_id", "item_id", "1L AS n", f"rating - {double(totals.mu)} AS total")
 
-    with UserPairs(summed, totals.n_keys) as pairs:
-        rows = pairs.with_sums(pairs.rows, ["user_id"], {"user_n": "n", "user_total": "total"})
+    with UserRows(amounts, totals.n_keys) as by_user:
+        rows = by_user.with_sums(by_user.rows, {"user_n": "n", "user_total": "total"})
         items = rows.groupBy("item_id").agg(
             F.expr("sum(n) AS n"),
             F.expr(f"{penalty} + sum(n * {shrunk(penalty, 'user_n', lam)}) AS margin"),
@@ -69,7 +68,7 @@ def fit_jointly(
                 break
             turn = f"residual / {scale} + {double(size / earlier_size)} * direction"
             items, measured = checkpoint(
-                _with_image(items.withColumn("direction", F.expr(turn)), totals.n_keys, pairs, lam),
+                _with_image(items.withColumn("direction", F.expr(turn)), totals.n_keys, by_user, lam),
                 curvature="sum(direction * image)",
             )
             step = double(size / measured["curvature"])
@@ -90,9 +89,9 @@ def fit_jointly(
     return JointFit(model, iterations, error_bound, converged)
 
 
-def _with_image(items: DataFrame, n_items: int, pairs: UserPairs, lam: float) -> DataFrame:
+def _with_image(items: DataFrame, n_items: int, by_user: UserRows, lam: float) -> DataFrame:
     """Add `image`, the product of `A` and the `direction` column."""
-    rows = attach(pairs.rows, Lookup(items, ["item_id"], ["direction"], n_rows=n_items))
-    rows = pairs.with_sums(rows, ["user_id"], {"user_n": "n", "pull": "n * direction"})
+    rows = attach(by_user.rows, Lookup(items, ["item_id"], ["direction"], n_rows=n_items))
+    rows = by_user.with_sums(rows, {"user_n": "n", "pull": "n * direction"})
     echoes = rows.groupBy("item_id").agg(F.expr(f"sum(n * {shrunk('pull', 'user_n', lam)}) AS echo"))
     return items.join(echoes, "item_id").selectExpr("* EXCEPT (echo)", f"(n + {double(lam)}) * direction - echo AS image")

@@ -12,14 +12,16 @@ import operator
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from starfit.session import side_by_side
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import small_table
 
 BROADCAST_SETTING = "spark.starfit.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A task hashes its share of a large table up to this size, and sorts beyond it, since a sort can spill.
 _HASHED_BYTES_PER_TASK = 64 * 2**20
@@ -28,6 +30,9 @@ _HASHED_BYTES_PER_TASK = 64 * 2**20
 _PROBED_SHARE = 0.01
 _MIN_SIGHTINGS = 20
 
+# Several pieces of a hot key can hash to the same partition, so each is kept well below a partition's size.
+_PIECES_PER_PARTITION = 8
+
 
 class Lookup:
     """A table with at most one row per key, to be joined to many rows.
@@ -57,9 +62,13 @@ class Lookup:
         self.match_nulls = match_nulls
         self._n_rows = n_rows
 
+    @property
+    def is_stored(self) -> bool:
+        return self._n_rows is not None
+
     def stored(self) -> Lookup:
         """Compute the table now, unless it is stored already."""
-        if self._n_rows is None:
+        if not self.is_stored:
             self.table, measured = checkpoint(self.table)
             self._n_rows = measured["n_rows"]
         return self
@@ -70,17 +79,21 @@ class Lookup:
 
     @cached_property
     def n_bytes(self) -> int:
-        """The size of the joined columns as Spark holds them: eight bytes a field, plus any text."""
-        joined = self.keys + self.values
-        n_bytes = self.n_rows * 8 * (len(joined) + 1)
-        texts = [name for name, kind in self.table.dtypes if name in joined and kind == "string"]
-        if texts:
-            n_bytes += sum(self.table.selectExpr(*[f"coalesce(sum(octet_length({t})), 0)" for t in texts]).first())
+        """The size of the joined columns as Spark holds them: eight bytes a field, plus texts and arrays."""
+        fields = [self.table.schema[name] for name in self.keys + self.values]
+        n_bytes = self.n_rows * 8 * (len(fields) + 1)
+        if extras := [f"coalesce(sum({sql}), 0)" for sql in map(_extra_bytes, fields) if sql]:
+            n_bytes += sum(self.table.selectExpr(*extras).first())
         return n_bytes
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.n_bytes <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library broadcasts at once."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def distinct_keys(rows: DataFrame, key: str, flag: str | None = None) -> Lookup:
@@ -91,6 +104,13 @@ def distinct_keys(rows: DataFrame, key: str, flag: str | None = None) -> Lookup:
     return Lookup(keys.withColumn(flag, F.lit(True)), [key], [flag], default=False)
 
 
+def store_all(lookups: Sequence[Lookup]) -> Sequence[Lookup]:
+    """Compute those of `lookups` that are not stored yet, side by side."""
+    if pending := [lookup for lookup in lookups if not lookup.is_stored]:
+        side_by_side(pending[0].table.sparkSession, [lookup.stored for lookup in pending])
+    return lookups
+
+
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", skewed: bool = True) -> DataFrame:
     """Join `lookups` to `rows` in order; a later one may be keyed on a value of an earlier one.
 
@@ -100,8 +120,8 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", skewed: bool =
     """
     joined = rows
     spreads: dict[str, DataFrame | None] = {}
-    for lookup in lookups:
-        table = lookup.stored().table.select(*lookup.keys, *lookup.values)
+    for lookup in store_all(lookups):
+        table = lookup.table.select(*lookup.keys, *lookup.values)
         lead = lookup.keys[0]
         if lookup.fits_broadcast:
             joined = _join(joined, F.broadcast(table), lookup.keys, how, lookup.match_nulls)
@@ -120,13 +140,13 @@ def hot_key_spread(rows: DataFrame, key: str) -> DataFrame | None:
     A value is hot if it alone would fill more than half of an average shuffle partition, so the
     result has fewer rows than twice the number of partitions.
     """
-    n_halves = 2 * _shuffle_partitions(rows)
+    n_partitions = _shuffle_partitions(rows)
     counts = rows.select(key).sample(_PROBED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("n"), F.grouping(key))
-    busiest = counts.toDF(key, "n", "is_total").orderBy(F.desc("is_total"), F.desc("n")).take(n_halves)
+    busiest = counts.toDF(key, "n", "is_total").orderBy(F.desc("is_total"), F.desc("n")).take(2 * n_partitions)
     hot = [
-        (row[key], math.ceil(row.n * n_halves / busiest[0].n))
+        (row[key], math.ceil(_PIECES_PER_PARTITION * n_partitions * row.n / busiest[0].n))
         for row in busiest[1:]
-        if row.n >= _MIN_SIGHTINGS and row.n * n_halves > busiest[0].n
+        if row.n >= _MIN_SIGHTINGS and 2 * n_partitions * row.n > busiest[0].n
     ]
     return small_table(rows.sparkSession, hot, f"{key} {dict(rows.dtypes)[key]}, _n_salts int") if hot else None
 
@@ -156,5 +176,14 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, match_nu
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def _extra_bytes(field: StructField) -> str | None:
+    """SQL for what a value takes beyond its eight bytes; for a nested one, generously, from its length as text."""
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"octet_length({field.name})"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return f"3 * octet_length(CAST({field.name} AS string))"
+    return None
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

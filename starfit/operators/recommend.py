@@ -52,7 +52,7 @@ def recommend(model: EffectsModel, rated: DataFrame, top_n: int = 10) -> DataFra
         .selectExpr("user_id", "item_id", "own_terms + appeal AS pred")
     )
     unrated = candidates.join(rated.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
-    place = f"row_number() OVER (PARTITION BY user_id ORDER BY round(pred, {DECIMALS}) DESC, item_id)"
+    place = f"row_number() OVER (PARTITION BY user_id ORDER BY rint(pred * 1e{DECIMALS}) DESC, item_id)"
     return unrated.selectExpr("user_id", f"{place} AS place", "item_id", "pred").where(f"place <= {top_n}")
 
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starfit.functions.measures import double
+from starfit.sources.tables import small_table
 
 N_BUCKETS = 1024
 
@@ -33,8 +33,8 @@ def values_at_ranks(
     distinct values take one. Only bucket counts are shuffled, so skew does not matter. `expected`
     is a guess at the range of the values; a wrong one only costs a pass.
     """
-    (first,) = _bucket_sql([_Range(0, *expected)], n_buckets)
-    histograms = _histograms(rows.selectExpr("group AS part", "value", f"{first} AS bucket"))
+    whole = {"part": F.col("group"), "low": F.lit(float(expected[0])), "high": F.lit(float(expected[1]))}
+    histograms = _histograms(rows.withColumns(whole), n_buckets)
     pending = [
         (group, rank, rank, buckets)
         for group, buckets in histograms.items()
@@ -54,7 +54,7 @@ def values_at_ranks(
         if not narrowed:
             return found
         ranges = sorted({span for _, _, span in narrowed})
-        histograms = _histograms(_within(rows, ranges, n_buckets))
+        histograms = _histograms(_within(rows, ranges), n_buckets)
         pending = [(span.group, rank, offset, histograms[ranges.index(span)]) for rank, offset, span in narrowed]
 
 
@@ -67,32 +67,21 @@ def _locate(buckets: list[Row], offset: int) -> tuple[Row, int]:
     raise ValueError("a rank lies outside its group")
 
 
-def _histograms(bucketed: DataFrame) -> dict[int, list[Row]]:
-    counts = bucketed.groupBy("part", "bucket").agg(
+def _histograms(rows: DataFrame, n_buckets: int) -> dict[int, list[Row]]:
+    """Per `part`, the filled buckets between its `low` and `high` in order, each with its own extremes."""
+    bucket = F.expr(f"floor(greatest(0D, least(1D, (value - low) / (high - low))) * {n_buckets}) AS bucket")
+    counts = rows.groupBy("part", bucket).agg(
         F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
     histograms = defaultdict(list)
-    for bucket in sorted(counts.collect()):
-        histograms[bucket.part].append(bucket)
+    for counted in sorted(counts.collect()):
+        histograms[counted.part].append(counted)
     return histograms
 
 
-def _within(rows: DataFrame, ranges: list[_Range], n_buckets: int) -> DataFrame:
-    """The rows inside `ranges`, which do not overlap, with the range's position and a bucket in it."""
-    part = " ".join(
-        f"WHEN group = {span.group} AND value BETWEEN {_literal(span.low)} AND {_literal(span.high)} THEN {position}"
-        for position, span in enumerate(ranges)
-    )
-    bucket = " ".join(f"WHEN {position} THEN {sql}" for position, sql in enumerate(_bucket_sql(ranges, n_buckets)))
-    inside = rows.selectExpr(f"CASE {part} END AS part", "value").where("part IS NOT NULL")
-    return inside.selectExpr("part", "value", f"CASE part {bucket} END AS bucket")
-
-
-def _bucket_sql(ranges: list[_Range], n_buckets: int) -> list[str]:
-    shares = [f"(value - {_literal(span.low)}) / {double(span.high - span.low)}" for span in ranges]
-    return [f"floor(greatest(0D, least(1D, {share})) * {n_buckets})" for share in shares]
-
-
-def _literal(value: float) -> str:
-    """Integers stay integers: as doubles, neighbouring 64-bit values could not be told apart."""
-    return f"({value}L)" if isinstance(value, int) else double(value)
+def _within(rows: DataFrame, ranges: list[_Range]) -> DataFrame:
+    """The rows inside `ranges`, of which there is at most one per wanted rank. `part` says which."""
+    kind = dict(rows.dtypes)["value"]
+    numbered = [(part, *span) for part, span in enumerate(ranges)]
+    table = small_table(rows.sparkSession, numbered, f"part int, group int, low {kind}, high {kind}")
+    return rows.join(F.broadcast(table), "group").where("value BETWEEN low AND high")

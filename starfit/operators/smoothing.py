@@ -53,7 +53,8 @@ class Loess:
 
         Outside the range of the points, the curve stays at its value at the nearer end.
         """
-        points = targets.sparkSession.sparkContext.broadcast((self.days, self.values))
+        context = targets.sparkSession.sparkContext
+        points = context.broadcast((self.days, self.values))
         n_nearest = math.floor(self.span * len(self.days))
 
         def add_fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +66,9 @@ class Loess:
                     fits[start : start + step] = _local_fits(*points.value, n_nearest, at[start : start + step])
                 yield batch.append_column(name, pa.array(fits, mask=np.isnan(fits)))
 
-        return targets.mapInArrow(add_fits, StructType([*targets.schema, StructField(name, DoubleType())]))
+        # A day is a small row but a costly one, so Spark must not judge the number of tasks by their size.
+        spread = targets.repartition(context.defaultParallelism, "days")
+        return spread.mapInArrow(add_fits, StructType([*targets.schema, StructField(name, DoubleType())]))
 
 
 def _local_fits(x: np.ndarray, y: np.ndarray, n_nearest: int, at: np.ndarray) -> np.ndarray:

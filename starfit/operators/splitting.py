@@ -60,14 +60,10 @@ def nested_split(
     keyed, breaks = _keyed_with_breaks(ratings)
     first = _hold_out(_draw(keyed, breaks, share, validation_seed))
     first = first.selectExpr(*keyed.columns, "drawn AS drawn_first", "held AS in_validation")
-    first, _ = checkpoint_columnar(first)
-
     dev = first.where("NOT in_validation")
-    second = _hold_out(_draw(dev, strata_breaks(dev), share, test_seed))
-    columns = [*ratings.columns, "drawn_first"]
-    return second.selectExpr(*columns, "drawn AS drawn_second", "IF(held, 'test', 'train') AS split").unionByName(
-        first.where("in_validation").selectExpr(*columns, "false AS drawn_second", "'validation' AS split")
-    )
+    second = _hold_out(_draw(first, strata_breaks(dev), share, test_seed, "NOT in_validation"), "NOT in_validation")
+    split = "CASE WHEN in_validation THEN 'validation' WHEN held THEN 'test' ELSE 'train' END"
+    return second.selectExpr(*ratings.columns, "drawn_first", "drawn AS drawn_second", f"{split} AS split")
 
 
 def flag_known(holdout: DataFrame, train: DataFrame) -> DataFrame:
@@ -81,6 +77,12 @@ def covered(holdout: DataFrame, train: DataFrame) -> DataFrame:
     return known.select(*holdout.columns)
 
 
+def uncovered(holdout: DataFrame, train: DataFrame) -> DataFrame:
+    """All other holdout rows, with what is `unseen` about them: the 'user', the 'item' or 'both'."""
+    rows = flag_known(holdout, train).where("NOT (item_known AND user_known)")
+    return rows.selectExpr(*holdout.columns, "IF(item_known, 'user', IF(user_known, 'item', 'both')) AS unseen")
+
+
 def repair_coverage(train: DataFrame, test: DataFrame) -> DataFrame:
     """All rows of both tables with their `split`, after test rows that are not `covered` are `moved` to train."""
     moved = "NOT (item_known AND user_known)"
@@ -117,9 +119,10 @@ def with_row_keys(rows: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> Data
     with very many copies is cut into runs that different tasks write out.
     """
     columns = rows.columns
-    counted, measured = checkpoint_columnar(
-        rows.groupBy(*columns).agg(F.expr("count(*) AS last_copy")), most_copies="coalesce(max(last_copy), 0)"
-    )
+    # The hash skips nulls, so without the flags (null, 'x') and ('x', null) would be the same row.
+    row_hash = F.expr("xxhash64({})".format(", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)))
+    counted = rows.groupBy(*columns).agg(F.expr("count(*) AS last_copy")).withColumn("row_hash", row_hash)
+    counted, measured = checkpoint_columnar(counted, most_copies="coalesce(max(last_copy), 0)")
     runs = counted.selectExpr("*", "1L AS first_copy")
     if measured["most_copies"] > copies_per_run:
         cut = (
@@ -129,10 +132,8 @@ def with_row_keys(rows: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> Data
             .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy")
         )
         runs = runs.where(f"last_copy <= {copies_per_run}").unionByName(cut)
-    # The hash skips nulls, so without the flags (null, 'x') and ('x', null) would be the same row.
-    hashed = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
     copies = runs.selectExpr("*", "explode(sequence(first_copy, last_copy)) AS copy_no")
-    return copies.select(*columns, F.expr(f"xxhash64({hashed}, copy_no) AS row_key"))
+    return copies.select(*columns, F.expr("xxhash64(row_hash, copy_no) AS row_key"))
 
 
 def _keyed_with_breaks(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
@@ -140,27 +141,35 @@ def _keyed_with_breaks(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
     return keyed, breaks
 
 
-def _draw(keyed: DataFrame, breaks: list[float], share: float, seed: int) -> DataFrame:
-    """Add `stratum` and `drawn`. Only each stratum's last winning ticket is searched for; no rows are sorted."""
+def _draw(keyed: DataFrame, breaks: list[float], share: float, seed: int, among: str = "true") -> DataFrame:
+    """Add `stratum` and `drawn`, drawing only from the rows for which `among` holds.
+
+    Each stratum's last winning ticket is searched for; no rows are sorted.
+    """
     if not 0 < share <= 1:
         raise ValueError(f"the holdout share must be above 0 and at most 1, not {share}")
     exact_share = Fraction(str(share))
-    stratum = " + ".join(["1", *[f"IF(rating > {double(bound)}, 1, 0)" for bound in breaks[1:-1]]])
-    rows = keyed.selectExpr("*", f"{stratum} AS stratum", f"shiftrightunsigned(xxhash64({seed}L, row_key), 1) AS ticket")
-    winners = values_at_ranks(
-        rows.selectExpr("stratum AS group", "ticket AS value"),
+    inner = breaks[1:-1]
+    stratum = F.lit(len(inner) + 1)
+    for number, bound in reversed(list(enumerate(inner, 1))):
+        stratum = F.when(F.expr(f"rating <= {double(bound)}"), number).otherwise(stratum)
+    ticket = F.expr(f"shiftrightunsigned(xxhash64({seed}L, row_key), 1)")
+    rows = keyed.withColumns({"stratum": stratum, "ticket": ticket})
+    found = values_at_ranks(
+        rows.where(among).selectExpr("stratum AS group", "ticket AS value"),
         lambda n: [math.ceil(n * exact_share) - 1],
         (0, _LAST_TICKET),
     )
-    wins = [f"stratum = {stratum} AND ticket <= {last}L" for stratum, at in winners.items() for last in at.values()]
-    return rows.selectExpr("* EXCEPT (ticket)", f"{' OR '.join(wins) or 'false'} AS drawn")
+    last_winners = [max(found.get(number, {}).values(), default=-1) for number in range(1, len(inner) + 2)]
+    wins = f"ticket <= get(array({', '.join(f'{last}L' for last in last_winners)}), stratum - 1)"
+    return rows.selectExpr("* EXCEPT (ticket)", f"{among} AND {wins} AS drawn")
 
 
-def _hold_out(drawn: DataFrame) -> DataFrame:
+def _hold_out(drawn: DataFrame, among: str = "true") -> DataFrame:
     """Add `held`. The ids whose every row was drawn are few, so those are joined instead of the known ones."""
 
     def wholly_drawn(key: str) -> Lookup:
-        ids = drawn.groupBy(key).agg(F.expr(f"bool_and(drawn) AS {key}_lost")).where(f"{key}_lost")
+        ids = drawn.where(among).groupBy(key).agg(F.expr(f"bool_and(drawn) AS {key}_lost")).where(f"{key}_lost")
         return Lookup(ids, [key], [f"{key}_lost"], default=False)
 
     rows = attach(drawn, wholly_drawn("item_id"), wholly_drawn("user_id"))

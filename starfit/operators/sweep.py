@@ -18,44 +18,55 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, shrunk
+from starfit.operators.by_user import UserRows
 from starfit.operators.effects import Step, Totals
 from starfit.operators.groups import Groups
 from starfit.operators.lookup import Lookup, attach, distinct_keys
-from starfit.operators.pairs import UserPairs
 from starfit.operators.search import GRID
+from starfit.session import side_by_side
 from starfit.sources.scratch import checkpoint
 
 # More columns than this many penalties need would push Spark out of whole-stage code generation.
 PENALTIES_PER_PASS = 14
 
-_USER_TERMS = {Step.ITEM_USER: ["user_id"], Step.ITEM_GROUP: ["user_id", "item_group"]}
+# The effects of each model that are known within a cell. `b_iu` takes one more aggregation.
+_CELL_EFFECTS = {
+    Step.MEAN: [],
+    Step.ITEM: ["b_i"],
+    Step.ITEM_USER: ["b_i", "b_u"],
+    Step.ITEM_GROUP: ["b_i", "b_u", "b_ui"],
+    Step.FULL: ["b_i", "b_u", "b_ui"],
+}
+
+_Trial = tuple[Step, float]
 
 
 class Sweep:
     """Measures trials against one holdout. Get one from `open_sweep`."""
 
-    def __init__(self, items: Totals, deepest: Step, cells: DataFrame, pairs: UserPairs | None = None):
+    def __init__(self, items: Totals, deepest: Step, cells: DataFrame, by_user: UserRows | None = None):
         self.items = items
         self.spark = cells.sparkSession
         self.n_scored: int | None = None
         self._deepest = deepest
         self._cells = cells
-        self._pairs = pairs
-        self._known: dict[tuple[Step, float], float | None] = {}
+        self._by_user = by_user
+        self._known: dict[_Trial, float | None] = {}
 
-    def __call__(self, trials: Sequence[tuple[Step, float]]) -> list[float | None]:
+    def __call__(self, trials: Sequence[_Trial]) -> list[float | None]:
         """The RMSE of each `(step, lam)`, or None if no holdout row counts. Sets `n_scored`."""
         wanted = [trial for trial in dict.fromkeys(trials) if trial not in self._known]
         for step, _ in wanted:
             if step is Step.TIME or step > self._deepest:
                 raise ValueError(f"this sweep cannot measure the {step.name} model")
         lams = sorted({lam for _, lam in wanted})
-        per_pass = PENALTIES_PER_PASS if self._pairs else len(GRID)
+        per_pass = PENALTIES_PER_PASS if self._by_user else len(GRID)
         for start in range(0, len(lams), per_pass):
             self._measure([trial for trial in wanted if trial[1] in lams[start : start + per_pass]])
         return [self._known[trial] for trial in trials]
@@ -63,57 +74,54 @@ class Sweep:
     def curve(self, step: Step, lams: Sequence[float] = GRID) -> dict[float, float | None]:
         return dict(zip(lams, self([(step, lam) for lam in lams])))
 
-    def _measure(self, trials: list[tuple[Step, float]]) -> None:
-        """One pass. Column `e<step>_<j>` is what model `step` adds to the mean at the j-th penalty."""
-        position = {lam: j for j, lam in enumerate(dict.fromkeys(lam for _, lam in trials))}
+    def _measure(self, trials: list[_Trial]) -> None:
+        """One pass over the cells."""
+        tags = {lam: tag for tag, lam in enumerate(dict.fromkeys(lam for _, lam in trials))}
 
         def reaching(step: Step) -> dict[float, int]:
-            return {lam: position[lam] for deepest, lam in trials if deepest >= step}
-
-        cells = self._cells.selectExpr(
-            "*",
-            *[f"0D AS e0_{j}" for j in position.values()],
-            *[f"{shrunk('item_total', 'item_n', lam)} AS e1_{j}" for lam, j in reaching(Step.ITEM).items()],
-        )
-        if self._pairs is not None:
-            cells = self._add_user_term(cells, Step.ITEM, Step.ITEM_USER, reaching(Step.ITEM_USER))
-        if reaching(Step.ITEM_GROUP):
-            cells = self._add_user_term(cells, Step.ITEM_USER, Step.ITEM_GROUP, reaching(Step.ITEM_GROUP))
-
-        # The last term is fitted per item and user group, and corrects the gain of the model before it.
-        before_last = [(min(step, Step.ITEM_GROUP), lam) for step, lam in trials]
-        gains = {f"gain{step:d}_{position[lam]}": _gain(f"e{step:d}_{position[lam]}") for step, lam in before_last}
-        sums = {"held": "held", "held_squares": "held_squares", **gains}
-        results = [f"gain{step:d}_{position[lam]}" for step, lam in before_last]
+            return {lam: tags[lam] for deepest, lam in trials if deepest >= step}
+
+        cells = self._with_effects(reaching(Step.ITEM), reaching(Step.ITEM_USER), reaching(Step.ITEM_GROUP))
+        sums = {"held": "held", "held_squares": "held_squares"}
+        gains = []
+        for number, (step, lam) in enumerate(trials):
+            effects = " + ".join(f"{name}_{tags[lam]}" for name in _CELL_EFFECTS[step]) or "0D"
+            sums[f"gain_{number}"] = _gain(effects, "held_total")
+            gains.append(f"gain_{number}")
+            if step is Step.FULL:
+                # The last effect is fitted on what is left per item and user group, and adds its own gain.
+                left, held_left = f"left_{number}", f"held_left_{number}"
+                sums |= {"n": "n", left: f"total - n * ({effects})", held_left: f"held_total - held * ({effects})"}
+                gains[-1] += f" + IF(n > 0, {_gain(shrunk(left, 'n', lam), held_left)}, 0)"
         if reaching(Step.FULL):
-            sums["n"] = "n"
-            for lam, j in reaching(Step.FULL).items():
-                sums |= {f"left_{j}": f"total - n * e4_{j}", f"held_left_{j}": f"held_total - held * e4_{j}"}
-                last_gain = _gain(shrunk(f"left_{j}", "n", lam), f"held_left_{j}")
-                results[trials.index((Step.FULL, lam))] += f" + IF(n > 0, {last_gain}, 0)"
             summed = [F.expr(f"sum({value}) AS {name}") for name, value in sums.items()]
             cells = cells.groupBy("item_id", "user_group").agg(*summed)
         else:
             cells = cells.selectExpr(*[f"{value} AS {name}" for name, value in sums.items()])
 
-        totals = cells.where("held > 0").selectExpr(*[f"sum({value})" for value in ["held", "held_squares", *results]])
+        totals = cells.where("held > 0").selectExpr(*[f"sum({value})" for value in ["held", "held_squares", *gains]])
         n_scored, squares, *gained = totals.first()
         self.n_scored = n_scored or 0
         for trial, gain in zip(trials, gained):
             self._known[trial] = math.sqrt(max(squares - gain, 0.0) / n_scored) if n_scored else None
 
-    def _add_user_term(self, cells: DataFrame, earlier: Step, step: Step, lams: dict[float, int]) -> DataFrame:
-        count = f"n{step:d}"
-        left = {f"left{step:d}_{j}": f"total - n * e{earlier:d}_{j}" for j in lams.values()}
-        cells = self._pairs.with_sums(cells, _USER_TERMS[step], {count: "n", **left})
-        if step is Step.ITEM_USER:
-            cells = cells.where(f"{count} > 0")
-        return cells.selectExpr(
-            "*",
-            *[
-                f"e{earlier:d}_{j} + IF({count} > 0, {shrunk(f'left{step:d}_{j}', count, lam)}, 0) AS e{step:d}_{j}"
-                for lam, j in lams.items()
-            ],
+    def _with_effects(self, b_i: dict[float, int], b_u: dict[float, int], b_ui: dict[float, int]) -> DataFrame:
+        """The cells of known users, with a column `<effect>_<tag>` for each penalty given for that effect."""
+        item_effects = {tag: shrunk("item_total", "item_n", lam) for lam, tag in b_i.items()}
+        columns = [f"{sql} AS b_i_{tag}" for tag, sql in item_effects.items()]
+        if self._by_user is None:
+            return self._cells.selectExpr("*", *columns)
+
+        def left_by_items(level: str, tags: dict[float, int]) -> dict[str, str]:
+            return {f"{level}_n": "n", **{f"{level}_{tag}": f"total - n * {item_effects[tag]}" for tag in tags.values()}}
+
+        cells = self._by_user.with_sums(self._cells, left_by_items("user", b_u), b_ui and left_by_items("taste", b_ui))
+        columns += [f"{shrunk(f'user_{tag}', 'user_n', lam)} AS b_u_{tag}" for lam, tag in b_u.items()]
+        tastes = {tag: shrunk(f"taste_{tag} - taste_n * b_u_{tag}", "taste_n", lam) for lam, tag in b_ui.items()}
+        return (
+            cells.where("user_n > 0")
+            .selectExpr("*", *columns)
+            .selectExpr("*", *[f"IF(taste_n > 0, {sql}, 0) AS b_ui_{tag}" for tag, sql in tastes.items()])
         )
 
 
@@ -121,35 +129,32 @@ class Sweep:
 def open_sweep(train: DataFrame, holdout: DataFrame, deepest: Step, groups: Groups = Groups()) -> Iterator[Sweep]:
     """Prepare the cells for every model up to `deepest`, and free them afterwards.
 
-    The item model needs one cell per item. Deeper models need one per user and item.
+    The item model needs only one cell per item. Deeper models need them apart by user as well.
     """
     groups = deepest.groups_used(groups)
-    items = Totals.of(train, "item_id")
+    lookups = groups.lookups if deepest > Step.ITEM else [distinct_keys(train, "user_id")]
+    jobs = [partial(Totals.of, train, "item_id"), *[lookup.stored for lookup in lookups]]
+    items, *_ = side_by_side(train.sparkSession, jobs)
     mu = double(items.mu)
     item_table = items.table.selectExpr("item_id", "n AS item_n", f"total - n * {mu} AS item_total")
     item_side = Lookup(item_table, ["item_id"], ["item_n", "item_total"], n_rows=items.n_keys)
-    holdout = holdout.selectExpr("user_id", "item_id", f"rating - {mu} AS held_deviation")
-    held_sums = [
-        F.expr("count(held_deviation) AS held"),
-        F.expr("coalesce(sum(held_deviation), 0) AS held_total"),
-        F.expr("coalesce(sum(held_deviation * held_deviation), 0) AS held_squares"),
-    ]
+
+    trained = {"n": "1L", "total": f"rating - {mu}"}
+    held = {"held": "1L", "held_total": f"rating - {mu}", "held_squares": f"(rating - {mu}) * (rating - {mu})"}
     if deepest <= Step.ITEM:
-        cells = attach(holdout, distinct_keys(train, "user_id"), how="left_semi").groupBy("item_id").agg(*held_sums)
+        cells = attach(holdout, *lookups, how="left_semi").groupBy("item_id")
+        cells = cells.agg(*[F.expr(f"sum({value}) AS {name}") for name, value in held.items()])
         yield Sweep(items, deepest, checkpoint(attach(cells, item_side, how="inner", skewed=False))[0])
         return
 
-    rows = train.selectExpr("user_id", "item_id", f"rating - {mu} AS deviation")
-    cells = (
-        rows.unionByName(holdout, allowMissingColumns=True)
-        .groupBy("user_id", "item_id")
-        .agg(F.expr("count(deviation) AS n"), F.expr("coalesce(sum(deviation), 0) AS total"), *held_sums)
-    )
-    cells = attach(attach(cells, item_side, how="inner"), *groups.lookups)
-    with UserPairs(cells, items.n_keys, _USER_TERMS[min(deepest, Step.ITEM_GROUP)]) as pairs:
-        yield Sweep(items, deepest, pairs.rows, pairs)
+    def as_cells(rows: DataFrame, amounts: dict[str, str]) -> DataFrame:
+        return rows.selectExpr("user_id", "item_id", *[f"{amounts.get(name, 0)} AS {name}" for name in trained | held])
+
+    cells = as_cells(train, trained).union(as_cells(holdout, held))
+    with UserRows(cells, items.n_keys, [item_side, *lookups], "item_group" if groups.items else None) as by_user:
+        yield Sweep(items, deepest, by_user.rows.where("item_n IS NOT NULL"), by_user)
 
 
-def _gain(effect: str, held_total: str = "held_total") -> str:
+def _gain(effect: str, held_total: str) -> str:
     """How much adding `effect` to the prediction lowers the squared error of a cell's holdout rows."""
     return f"({effect}) * (2 * {held_total} - held * ({effect}))"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.ratings import days_between, not_below_zero
 from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, store_all
 from starfit.operators.smoothing import SPAN, Loess
 
 
@@ -34,9 +34,9 @@ def with_days(rows: DataFrame, firsts: Lookup, name: str = "days") -> DataFrame:
 
 def with_age_and_tenure(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add `item_days` and `user_days` since their first ratings in `history`; 0 for a row before that."""
-    for kind in ("item", "user"):
-        rows = with_days(rows, first_times(history, f"{kind}_id"), f"{kind}_days")
-        rows = rows.withColumn(f"{kind}_days", not_below_zero(F.col(f"{kind}_days")))
+    firsts = store_all([first_times(history, "item_id"), first_times(history, "user_id")])
+    for name, since in zip(("item_days", "user_days"), firsts):
+        rows = with_days(rows, since, name).withColumn(name, not_below_zero(F.col(name)))
     return rows
 
 
@@ -52,24 +52,22 @@ class TimeModel:
 
     base: EffectsModel
     firsts: Lookup
-    curve: Lookup
-    first_day: int
-    last_day: int
+    curve: Loess
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `days`, `b_ti`, `base_pred` and `pred`, which is null for an undated row or an unseen user or item."""
-        rows = with_days(self.base.score(rows), self.firsts).withColumnRenamed("pred", "base_pred")
-        return self._with_effect(rows).selectExpr("*", "base_pred + b_ti AS pred")
+        """Add `days`, `b_ti`, `base_pred` and `pred`, which is null for an undated row or an unseen user or item.
+
+        The curve is evaluated once for each day that occurs, and joined back.
+        """
+        dated = with_days(rows, self.firsts)
+        effects = self.curve.evaluate(dated.select("days").where("days IS NOT NULL").distinct(), "b_ti")
+        scored = self.base.score(attach(dated, Lookup(effects, ["days"], ["b_ti"])))
+        return scored.withColumnRenamed("pred", "base_pred").selectExpr("*", "base_pred + b_ti AS pred")
 
     def effect_by_day(self, ratings: DataFrame) -> DataFrame:
         """`(days, b_ti)` for every day from 0 to the greatest item age in `ratings`."""
         oldest = with_days(ratings, self.firsts).agg(F.max("days")).first()[0]
-        days = ratings.sparkSession.range(0 if oldest is None else oldest + 1).toDF("days")
-        return self._with_effect(days).select("days", "b_ti")
-
-    def _with_effect(self, rows: DataFrame) -> DataFrame:
-        nearest = f"IF(days IS NULL, NULL, greatest({self.first_day}L, least({self.last_day}L, days)))"
-        return attach(rows.selectExpr("*", f"{nearest} AS fitted_day"), self.curve).drop("fitted_day")
+        return self.curve.evaluate(ratings.sparkSession.range(0 if oldest is None else oldest + 1).toDF("days"), "b_ti")
 
 
 def fit_time_model(train: DataFrame, history: DataFrame, lam: float = DEFAULT_LAM, span: float = SPAN) -> TimeModel:
@@ -84,8 +82,5 @@ def add_time_effect(item_model: EffectsModel, train: DataFrame, history: DataFra
     """`fit_time_model`, starting from an item model of `train` and using its penalty."""
     base = item_model.extended(train, "b_u", ["user_id"])
     firsts = first_times(history, "item_id")
-    loess = Loess.through(daily_means(base.residuals(train), firsts), "mean_residual", span)
-    first_day, last_day = (int(loess.days[0]), int(loess.days[-1])) if len(loess.days) else (0, 0)
-    days = train.sparkSession.range(first_day, last_day + 1).toDF("days")
-    curve = loess.evaluate(days, "b_ti").withColumnRenamed("days", "fitted_day")
-    return TimeModel(base, firsts, Lookup(curve, ["fitted_day"], ["b_ti"]), first_day, last_day)
+    store_all([base.effects["b_u"], firsts])
+    return TimeModel(base, firsts, Loess.through(daily_means(base.residuals(train), firsts), "mean_residual", span))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import shrunk
@@ -20,9 +20,13 @@ from starfit.sources.schemas import RATING_COLUMNS
 log = logging.getLogger(__name__)
 
 
+def current_ratings_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/ratings", PAIR)
+
+
 def store_current_ratings(ratings: DataFrame, folder: str) -> KeyedTable:
     """Start the table `folder/ratings` with the most recent rating of each pair."""
-    table = KeyedTable(ratings.sparkSession, f"{folder}/ratings", PAIR)
+    table = current_ratings_table(ratings.sparkSession, folder)
     table.replace(revisions.current_ratings(ratings).select(*RATING_COLUMNS))
     return table
 
@@ -33,7 +37,7 @@ def merge_feed(feed: DataFrame, folder: str) -> Version:
     Returns the record of the merge in `folder/merges`: its `changes` and its `quarantine`.
     """
     spark = feed.sparkSession
-    table = KeyedTable(spark, f"{folder}/ratings", PAIR)
+    table = current_ratings_table(spark, folder)
     record = Output(spark, f"{folder}/merges").draft()
     record.write_all(
         {"changes": revisions.changes(table.read(), revisions.usable(feed)), "quarantine": revisions.unusable(feed)}

@@ -57,6 +57,18 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_holdout(dev).withColumnRenamed("drawn", "held_out")
 
 
+def covered_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test ratings whose user and item both occur in train: the rows behind every test RMSE."""
+    inputs = Inputs(spark, data_dir)
+    return splitting.covered(inputs.test, inputs.train)
+
+
+def uncovered_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test ratings that no RMSE counts, and whether their user, their item or both are unseen."""
+    inputs = Inputs(spark, data_dir)
+    return splitting.uncovered(inputs.test, inputs.train)
+
+
 def coverage_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test after test rows with an unseen user or item have been moved to train."""
     inputs = Inputs(spark, data_dir)

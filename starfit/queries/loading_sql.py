@@ -55,6 +55,13 @@ SELECT split, count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DIST
        count(*) FILTER (title IS NULL) AS n_untitled
 FROM (SELECT * FROM pool UNION ALL SELECT *, 'dev' FROM dev) GROUP BY split"""
 
+COVERED_TEST_RATINGS = """SELECT * FROM test_ratings
+WHERE user_id IN (SELECT user_id FROM train_ratings) AND item_id IN (SELECT item_id FROM train_ratings)"""
+
+UNCOVERED_TEST_RATINGS = f"""SELECT *, CASE WHEN item_id IN (SELECT item_id FROM train_ratings) THEN 'user'
+    WHEN user_id IN (SELECT user_id FROM train_ratings) THEN 'item' ELSE 'both' END AS unseen
+FROM (SELECT * FROM test_ratings EXCEPT ALL {COVERED_TEST_RATINGS})"""
+
 REPAIRED_SPLIT = """WITH judged AS (
     SELECT *, user_id NOT IN (SELECT user_id FROM train_ratings)
            OR item_id NOT IN (SELECT item_id FROM train_ratings) AS moved

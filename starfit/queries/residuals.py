@@ -66,7 +66,7 @@ def residual_by_user_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both residual series with a smooth trend through each."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.residual_trends(_item_model_residuals(inputs), inputs.dev).drop("n")
+    return diagnostics.residual_trends(_item_model_residuals(inputs), inputs.dev)
 
 
 def residual_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:

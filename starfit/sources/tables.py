@@ -68,8 +68,7 @@ class Inputs:
     def check_snapshots(self) -> None:
         """Refuse snapshots with a missing or mistyped column, which a plain read would fill with nulls."""
         for split in SNAPSHOTS:
-            path = self.path(f"{split}_ratings")
-            schemas.require_schema(self.spark.read.parquet(path).schema, schemas.RATINGS, path)
+            read_checked(self.spark, self.path(f"{split}_ratings"), schemas.RATINGS)
 
     def fingerprint(self, split: str) -> str:
         """A value that changes whenever the files of a snapshot do."""
@@ -80,6 +79,12 @@ def _tables_of(split: str) -> list[str]:
     return ["train_ratings", "test_ratings"] if split == "dev" else [f"{split}_ratings"]
 
 
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared columns of a Parquet table, which is refused if it lacks one or holds it with another type."""
+    schemas.require_schema(spark.read.parquet(path).schema, schema, path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Append tables by column name, keeping repeated rows. With `fill_missing`, absent columns are null."""
     return reduce(lambda first, second: first.unionByName(second, fill_missing), tables)

@@ -24,6 +24,12 @@ def ratings_table(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return small_table(spark, padded, schemas.RATINGS)
 
 
+def with_hot_user(ratings: DataFrame) -> DataFrame:
+    """`ratings` plus so many rows of one user that the search for hot keys finds them."""
+    burst = [(2, 10 * (1 + n % 17), 0.5 * (1 + n % 10)) for n in range(6000)]
+    return ratings.unionByName(ratings_table(ratings.sparkSession, burst))
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for every table in the folder."""
     connection = duckdb.connect()
