@@ -15,6 +15,7 @@ from starfit.queries import loading, overviews, penalties, residuals, tastes
 from starfit.queries import models as model_queries
 from starfit.session import build_session
 from starfit.sources import schemas
+from starfit.sources.keyed import KeyedTable
 from starfit.sources.outputs import Output, Version
 from starfit.sources.streams import stream_feed, stream_lines
 from starfit.sources.tables import read_checked
@@ -138,10 +139,14 @@ def _query(spark: SparkSession, name: str, input: str, output: str | None = None
 def _show(spark: SparkSession, output: str, table: str | None = None) -> None:
     """List what is published in an output folder, or print the first rows of one table."""
     version = Output(spark, output).current()
-    if table is None:
-        _list(version)
-    else:
+    if table is not None:
         version.table(table).show()
+        return
+    _list(version)
+    for path in version.output.superseded():
+        print(f"no longer used: {path}")
+    if "keys" in version.facts:
+        KeyedTable(spark, output, version.facts["keys"]).read().show()
 
 
 _COMMANDS = {

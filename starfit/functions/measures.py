@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,21 +11,26 @@ from pyspark.sql import functions as F
 SUPPORT_BOUNDS = (20, 100)
 
 
+def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
+    """Columns from SQL expressions, keyed by the names that they are to have."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in {**(expressions or {}), **more}.items()]
+
+
 def double(value: float | None) -> str:
     """A number as an exact SQL double. Written plainly, Spark would read it as a decimal."""
     return "CAST(NULL AS double)" if value is None else f"({float(value)!r}D)"
 
 
-def check_penalty(lam: float) -> float:
+def is_penalty(lam: float) -> bool:
     """Penalties may be slightly negative, as long as `count + lam` stays positive."""
-    if not -1 < lam < float("inf"):
-        raise ValueError(f"the penalty must be a number above -1, not {lam}")
-    return float(lam)
+    return -1 < lam < float("inf")
 
 
 def shrunk(total: str, n: str, lam: float) -> str:
     """SQL for a mean pulled toward zero, as if `lam` further values of 0 had been seen."""
-    return f"({total}) / ({n} + {double(check_penalty(lam))})"
+    if not is_penalty(lam):
+        raise ValueError(f"the penalty must be a number above -1, not {lam}")
+    return f"({total}) / ({n} + {double(lam)})"
 
 
 def rmse(prediction: str = "pred") -> Column:

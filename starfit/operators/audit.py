@@ -7,108 +7,87 @@ row is kept as a bit mask, so every question is a plain aggregation that hot key
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starfit.operators.lookup import Lookup, attach
+from starfit.functions.measures import named
+from starfit.operators.lookup import attach
+from starfit.operators.per_key import aggregated
 from starfit.sources import schemas
 from starfit.sources.tables import SNAPSHOTS, small_table, union_all
 
 _MASKS = {"train": 1, "test": 2, "dev": 1 | 2, "validation": 4}
 
-# What the model that each holdout judges was fitted on.
-_FITTED_ON = {"test": "train", "validation": "dev"}
+# The ratings on which a model is fitted before each holdout measures it.
+_FITTED_ON = {"test": _MASKS["train"], "validation": _MASKS["dev"]}
 
 
 def split_sizes(snapshots: DataFrame) -> DataFrame:
     """Rows, distinct users and items, mean rating and time span of each split, and of 'dev'."""
     rows = _masked(snapshots)
-    parts = [
-        rows.groupBy("mask").agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("sum(rating) AS total"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-            F.expr("count(*) - count(title) AS n_untitled"),
-        ),
-        _holders(rows, "user_id", "mask").groupBy("mask").agg(F.expr("count(*) AS n_users")),
-        _holders(rows, "item_id", "mask").groupBy("mask").agg(F.expr("count(*) AS n_items")),
-        small_table(rows.sparkSession, [(mask,) for mask in _MASKS.values()], "mask int"),
-    ]
+
+    def ids_by_mask(kind: str) -> DataFrame:
+        ids = rows.groupBy(f"{kind}_id").agg(*named(mask="bit_or(mask)"))
+        return ids.groupBy("mask").agg(*named({f"n_{kind}s": "count(*)"}))
+
+    rows_by_mask = rows.groupBy("mask").agg(
+        *named(n_rows="count(*)", total="sum(rating)", first_ts="min(ts)", last_ts="max(ts)", n_titled="count(title)")
+    )
+    # A row of nulls that belongs to every split makes an empty split show as zeros.
+    padding = small_table(rows.sparkSession, [(-1,)], "mask int")
+    parts = union_all([rows_by_mask, ids_by_mask("user"), ids_by_mask("item"), padding], fill_missing=True)
     splits = ", ".join(f"('{split}', {mask})" for split, mask in _MASKS.items())
-    counted = union_all(parts, fill_missing=True).selectExpr("*", f"inline(array({splits})) AS (split, wanted)")
-    return (
-        counted.where("mask & wanted != 0")
-        .groupBy("split")
-        .agg(
-            *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_rows", "n_users", "n_items")],
-            F.expr("sum(total) / sum(n_rows) AS mean_rating"),
-            F.expr("min(first_ts) AS first_ts"),
-            F.expr("max(last_ts) AS last_ts"),
-            F.expr("coalesce(sum(n_untitled), 0) AS n_untitled"),
+    by_split = parts.selectExpr("*", f"inline(array({splits})) AS (split, wanted)").where("mask & wanted != 0")
+    return by_split.groupBy("split").agg(
+        *named(
+            n_rows="coalesce(sum(n_rows), 0)",
+            n_users="coalesce(sum(n_users), 0)",
+            n_items="coalesce(sum(n_items), 0)",
+            mean_rating="sum(total) / sum(n_rows)",
+            first_ts="min(first_ts)",
+            last_ts="max(last_ts)",
+            n_untitled="coalesce(sum(n_rows - n_titled), 0)",
         )
     )
 
 
 def repeated_pairs(snapshots: DataFrame) -> DataFrame:
     """The user-item pairs with more than one row, and how far those rows differ."""
-    pairs = _masked(snapshots).groupBy("user_id", "item_id").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("bit_count(bit_or(mask)) AS n_snapshots"),
-        F.expr("min(rating) AS min_rating"),
-        F.expr("max(rating) AS max_rating"),
-        F.expr("min(ts) AS first_ts"),
-        F.expr("max(ts) AS last_ts"),
+    measures = named(
+        n_rows="count(*)",
+        n_snapshots="bit_count(bit_or(mask))",
+        min_rating="min(rating)",
+        max_rating="max(rating)",
+        first_ts="min(ts)",
+        last_ts="max(ts)",
     )
-    return pairs.where("n_rows > 1")
+    return _masked(snapshots).groupBy(*schemas.PAIR).agg(*measures).where("n_rows > 1")
 
 
 def holdout_audit(snapshots: DataFrame) -> DataFrame:
-    """Per holdout, its rows with an unseen user or item, and those whose pair or whole row was fitted on.
-
-    Rows roll up to distinct rows, to pairs and to users, each level adding what it can see.
-    """
+    """Per holdout, its rows with an unseen user or item, and those whose pair or whole row was fitted on."""
     rows = _masked(snapshots)
-
-    def each_holdout(*measures: str) -> list:
-        """Expand `{h}` to each holdout's name, `{own}` to its mask and `{fitted}` to that of its training data."""
-        masks = [dict(h=h, own=_MASKS[h], fitted=_MASKS[fitted]) for h, fitted in _FITTED_ON.items()]
-        return [F.expr(measure.format(**names)) for names in masks for measure in measures]
-
-    def carried(*names: str) -> list:
-        return each_holdout(*[f"coalesce(sum({{h}}_{name}), 0) AS {{h}}_{name}" for name in names])
-
-    holders = F.expr("bit_or(mask) AS mask")
-    distinct_rows = rows.groupBy(*schemas.RATINGS.names).agg(
-        holders, *each_holdout("count_if(mask = {own}) AS {h}_n_rows")
-    )
-    pairs = distinct_rows.groupBy("user_id", "item_id").agg(
-        holders, *carried("n_rows"), *each_holdout("sum(IF(mask & {fitted} != 0, {h}_n_rows, 0)) AS {h}_n_row_seen")
-    )
-    pairs = attach(pairs, Lookup(_holders(rows, "item_id", "item_mask"), ["item_id"], ["item_mask"]))
-    users = pairs.groupBy("user_id").agg(
-        holders,
-        *carried("n_rows", "n_row_seen"),
-        *each_holdout(
-            "sum(IF(mask & {fitted} != 0, {h}_n_rows, 0)) AS {h}_n_pair_seen",
-            "sum(IF(item_mask & {fitted} = 0, {h}_n_rows, 0)) AS {h}_n_unseen_item",
-        ),
+    copies = {f"n_{holdout}": f"count_if(mask = {_MASKS[holdout]})" for holdout in _FITTED_ON}
+    distinct_rows = rows.groupBy(*schemas.RATINGS.names).agg(*named(copies, mask="bit_or(mask)"))
+    per_holdout = ", ".join(
+        f"struct('{holdout}' AS holdout, {fitted} AS fitted, sum(n_{holdout}) AS n, "
+        f"sum(IF(mask & {fitted} != 0, n_{holdout}, 0)) AS n_row_seen)"
+        for holdout, fitted in _FITTED_ON.items()
     )
-    totals = users.agg(
-        *carried("n_rows", "n_row_seen", "n_pair_seen", "n_unseen_item"),
-        *each_holdout(
-            "coalesce(sum(IF(mask & {fitted} = 0, {h}_n_rows, 0)), 0) AS {h}_n_unseen_user",
-            "coalesce(sum(IF(mask & {fitted} != 0, {h}_n_rows - {h}_n_unseen_item, 0)), 0) AS {h}_n_covered",
-        ),
+    pairs = distinct_rows.groupBy(*schemas.PAIR).agg(*named(pair_mask="bit_or(mask)", parts=f"array({per_holdout})"))
+    held = pairs.selectExpr("* EXCEPT (parts)", "inline(parts)").where("n > 0")
+    holders = [aggregated(rows, [f"{kind}_id"], {f"{kind}_mask": "bit_or(mask)"}) for kind in ("item", "user")]
+    empty_holdouts = small_table(rows.sparkSession, zip(_FITTED_ON), "holdout string")
+    counts = named(
+        n_rows="sum(n)",
+        n_unseen_user="sum(n) FILTER (WHERE user_mask & fitted = 0)",
+        n_unseen_item="sum(n) FILTER (WHERE item_mask & fitted = 0)",
+        n_covered="sum(n) FILTER (WHERE user_mask & fitted != 0 AND item_mask & fitted != 0)",
+        n_pair_seen="sum(n) FILTER (WHERE pair_mask & fitted != 0)",
+        n_row_seen="sum(n_row_seen)",
     )
-    columns = ("n_rows", "n_unseen_user", "n_unseen_item", "n_covered", "n_pair_seen", "n_row_seen")
-    lines = [f"struct('{h}' AS holdout, {', '.join(f'{h}_{name} AS {name}' for name in columns)})" for h in _FITTED_ON]
-    return totals.selectExpr(f"inline(array({', '.join(lines)}))")
+    judged = union_all([attach(held, *holders, like=rows), empty_holdouts], fill_missing=True)
+    return judged.groupBy("holdout").agg(*counts).fillna(0)
 
 
 def _masked(snapshots: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN '{split}' THEN {_MASKS[split]}" for split in SNAPSHOTS)
     return snapshots.selectExpr("*", f"CASE split {cases} END AS mask")
-
-
-def _holders(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.expr(f"bit_or(mask) AS {name}"))

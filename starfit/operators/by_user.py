@@ -5,14 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from starfit.functions.measures import named
 from starfit.operators.lookup import Lookup, attach, hot_key_spread, store_all
-
-USER_ROWS_SETTING = "spark.starfit.maxRowsPerUser"
-DEFAULT_MAX_ROWS_PER_USER = 1_000_000
-
-_PAIR = ("user_id", "item_id")
+from starfit.operators.per_key import aggregated, fits_one_task
+from starfit.sources.schemas import PAIR
 
 
 class UserRows:
@@ -33,19 +30,11 @@ class UserRows:
         """
         self._part = part
         self._together = hot_key_spread(amounts, "user_id") is None
-        rows = amounts
         if not self._together:
-            rows = rows.groupBy(*_PAIR).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in _PAIR])
-            self._together = n_items <= int(rows.sparkSession.conf.get(USER_ROWS_SETTING, str(DEFAULT_MAX_ROWS_PER_USER)))
-        if self._together:
-            # Joins that leave the rows in place come after the shuffle, which then moves fewer columns.
-            moving = [lookup for lookup in store_all(lookups) if lookup.keys != ["user_id"] and not lookup.fits_broadcast]
-            rows = attach(rows, *moving).repartition("user_id")
-            rows = attach(rows, *[lookup for lookup in lookups if lookup not in moving], skewed=False)
-            rows = rows.sortWithinPartitions("user_id", *[part] if part else [])
-        else:
-            rows = attach(rows, *lookups)
-        self.rows = rows.persist()
+            sums = {name: f"sum({name})" for name in amounts.columns if name not in PAIR}
+            amounts = amounts.groupBy(*PAIR).agg(*named(sums))
+            self._together = fits_one_task(amounts.sparkSession, n_items)
+        self.rows = (self._partitioned(amounts, lookups) if self._together else attach(amounts, *lookups)).persist()
 
     def __enter__(self) -> UserRows:
         return self
@@ -55,19 +44,24 @@ class UserRows:
 
     def with_sums(self, rows: DataFrame, per_user: dict[str, str], per_part: dict[str, str] | None = None) -> DataFrame:
         """Add to `rows`, derived from `self.rows`, the sums of SQL expressions over their user and over their part."""
-        per_part = per_part or {}
-        if self._together:
-            # Frames over the same order are computed by a single window operator.
-            ordered = f"PARTITION BY user_id ORDER BY {self._part} RANGE BETWEEN"
-            whole = f"{ordered} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING" if per_part else "PARTITION BY user_id"
-            frames = [(per_user, whole), (per_part, f"{ordered} CURRENT ROW AND CURRENT ROW")]
-            return rows.selectExpr(
-                "*", *[f"sum({value}) OVER ({frame}) AS {name}" for sums, frame in frames for name, value in sums.items()]
-            )
-
-        def totals(keys: list[str], sums: dict[str, str]) -> Lookup:
-            table = rows.groupBy(*keys).agg(*[F.expr(f"sum({value}) AS {name}") for name, value in sums.items()])
-            return Lookup(table, keys, list(sums))
-
-        levels = [(["user_id"], per_user), (["user_id", self._part], per_part)]
-        return attach(rows, *[totals(keys, sums) for keys, sums in levels if sums])
+
+        def sums(values: dict[str, str], over: str = "") -> dict[str, str]:
+            return {name: f"sum({value}) {over}" for name, value in values.items()}
+
+        if not self._together:
+            levels = [(["user_id"], per_user), (["user_id", self._part], per_part)]
+            return attach(rows, *[aggregated(rows, keys, sums(values)) for keys, values in levels if values])
+        if not per_part:
+            return rows.select("*", *named(sums(per_user, "OVER (PARTITION BY user_id)")))
+        # Two frames over the same order take a single window operator, where two partitionings take two.
+        ordered = f"PARTITION BY user_id ORDER BY {self._part} RANGE BETWEEN"
+        of_user = sums(per_user, f"OVER ({ordered} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)")
+        of_part = sums(per_part, f"OVER ({ordered} CURRENT ROW AND CURRENT ROW)")
+        return rows.select("*", *named(of_user | of_part))
+
+    def _partitioned(self, rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+        """Joins that leave the rows in place come after the shuffle, which then has fewer columns to move."""
+        in_place = [lookup for lookup in store_all(lookups) if lookup.keys == ["user_id"] or lookup.fits_broadcast]
+        rows = attach(rows, *[lookup for lookup in lookups if lookup not in in_place])
+        rows = attach(rows.repartition("user_id"), *in_place, skewed=False)
+        return rows.sortWithinPartitions(["user_id", self._part] if self._part else ["user_id"])

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.measures import rmse
+from starfit.functions.measures import double, rmse
 from starfit.operators.cores import ITEM_CORE, USER_CORE, Core
 from starfit.operators.effects import DEFAULT_LAM, Step, fit
 from starfit.operators.groups import UNGROUPED, Groups
@@ -69,8 +69,9 @@ def learn_groupings(ratings: DataFrame, rule: GroupingRule, ks: Sequence[int]) -
     deals = ", ".join(f"CAST(pmod(xxhash64({rule.seed}L, {number}, id), {k}) AS int)" for k, number in starts)
     vectors = matrix.sparse_vectors().selectExpr("*", f"array({deals}) AS starts")
     schedule = Schedule(rule.max_iterations, rule.tolerance, rule.hartigan_iterations, refill=True)
+    columns = f"id AS {member}_id", f"label + 1 AS {member}_group"
     return {
-        k: Grouping(found.labels().selectExpr(f"id AS {member}_id", f"label + 1 AS {member}_group"), _report(member, found))
+        k: Grouping(found.labels().selectExpr(*columns), _report(member, found))
         for k, found in kmeans(vectors, matrix.n_columns, matrix.n_cells, [k for k, _ in starts], schedule).items()
     }
 
@@ -114,9 +115,7 @@ def compare_group_counts(
     trials = dict(zip(ks, side_by_side(train.sparkSession, [partial(trial, k) for k in ks])))
     best_k, _ = best_on_curve({k: error for k, (_, error) in trials.items()}) or (None, None)
     return union_all(
-        table.select(
-            F.lit(k).alias("k"), "*", F.lit(error).cast("double").alias("test_rmse"), F.lit(k == best_k).alias("is_best")
-        )
+        table.selectExpr(f"{k} AS k", "*", f"{double(error)} AS test_rmse", f"{k == best_k} AS is_best")
         for k, (table, error) in trials.items()
     )
 

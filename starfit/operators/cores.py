@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starfit.operators.by_user import UserRows
 from starfit.operators.lookup import Lookup, attach
+from starfit.operators.per_key import aggregated
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import small_table
 
@@ -58,15 +59,14 @@ def leaders(counts: DataFrame, top_n: int) -> DataFrame:
     return placed.selectExpr("* EXCEPT (greatest)", "array_position(greatest, n) AS place")
 
 
-def rows_on_axis(ratings: DataFrame, core: Core) -> DataFrame:
-    """The first half of the rule: member, axis entity and rating of every row of the busiest."""
-    busiest = Lookup(leaders(activity(ratings, core.axis_id), core.top_n), [core.axis_id])
-    return attach(ratings.select(core.member_id, core.axis_id, "rating"), busiest, how="left_semi")
+def axis_of(ratings: DataFrame, core: Core) -> Lookup:
+    """The core's busiest entities. With ties at the cut there can be any number of them."""
+    return Lookup(leaders(activity(ratings, core.axis_id), core.top_n), [core.axis_id])
 
 
 def dense_core(ratings: DataFrame, core: Core) -> DataFrame:
     """The core's rows `(member id, axis id, rating)`, repeats kept."""
-    rows = rows_on_axis(ratings, core)
+    rows = attach(ratings, axis_of(ratings, core), how="left_semi")
     kept = attach(rows, Lookup(_members(rows, core), [core.member_id]), how="left_semi")
     return kept.select(core.member_id, core.axis_id, "rating")
 
@@ -74,13 +74,14 @@ def dense_core(ratings: DataFrame, core: Core) -> DataFrame:
 def coverage(ratings: DataFrame, core: Core, kind: str) -> DataFrame:
     """One row: how many members there are before and after the rule, and a line of text that says so."""
     before = ratings.select(core.member_id).distinct().selectExpr("false AS in_core")
-    after = _members(rows_on_axis(ratings, core), core).selectExpr("true AS in_core")
+    after = _members(attach(ratings, axis_of(ratings, core), how="left_semi"), core).selectExpr("true AS in_core")
     counts = before.union(after).selectExpr("count_if(NOT in_core) AS n_before", "count_if(in_core) AS n_after")
     label = F.concat(F.lit(f"Number of {kind} after filtering: "), F.col("n_after").cast("string"))
     return counts.select(F.lit(kind).alias("kind"), "n_before", "n_after", label.alias("label"))
 
 
 def both_coverages(ratings: DataFrame, item_core: Core = ITEM_CORE, user_core: Core = USER_CORE) -> DataFrame:
+    """The `coverage` of the item core, as 'movies', and of the user core."""
     return coverage(ratings, item_core, "movies").unionByName(coverage(ratings, user_core, "users"))
 
 
@@ -90,9 +91,8 @@ def threshold_trials(ratings: DataFrame, core: Core, top_ns: Sequence[int], min_
     busiest = Lookup(leaders(activity(ratings, axis), max(top_ns)), [axis], ["place"])
     pairs = attach(ratings, busiest, how="inner").groupBy(member, axis, "place").agg(F.expr("count(*) AS n"))
     pairs, _ = checkpoint(pairs.withColumn("top_n", F.explode(F.lit(list(top_ns)))).where("place <= top_n"))
-    totals = pairs.groupBy(member, "top_n").agg(F.expr("sum(n) AS member_rows"))
     cells = (
-        attach(pairs, Lookup(totals, [member, "top_n"], ["member_rows"]))
+        attach(pairs, aggregated(pairs, [member, "top_n"], {"member_rows": "sum(n)"}))
         .withColumn("min_rows", F.explode(F.lit(list(min_rows))))
         .where("member_rows >= min_rows")
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.measures import double, rmse, shrunk, support_label
-from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, Totals, fit
+from starfit.functions.measures import double, named, rmse, shrunk, support_label
+from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit, item_totals
 from starfit.operators.groups import Groups
 from starfit.operators.lookup import Lookup, attach, distinct_keys
+from starfit.operators.per_key import aggregated
 from starfit.operators.smoothing import Loess
 from starfit.operators.temporal import TimeModel, daily_means, first_times
 from starfit.sources.scratch import checkpoint
@@ -21,6 +22,15 @@ GENRE_SIZE_LABELS = ("less than 20 reviews", "less than 100 reviews", "100+ revi
 CLOCKS = {"item_age": "item_id", "user_tenure": "user_id"}
 
 
+def mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
+    """One row: the training size and mean, and the error of predicting that mean for the covered test rows."""
+    users = distinct_keys(train, "user_id")
+    items = item_totals(train, [users])
+    scored = attach(test, Lookup(items.table, ["item_id"], n_rows=items.n_keys), users, how="left_semi")
+    errors = scored.agg(F.expr("count(*) AS n_scored"), rmse(double(items.mu)).alias("rmse"))
+    return errors.selectExpr(f"{items.n_ratings}L AS n_train", f"{double(items.mu)} AS mu", "*")
+
+
 def covered_residuals(item_model: EffectsModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """The item model's residuals on the test rows whose user and item both occur in `train`."""
     of_known_users = attach(test, distinct_keys(train, "user_id"), how="left_semi")
@@ -56,26 +66,19 @@ def time_effect_gain(model: TimeModel, holdouts: dict[str, DataFrame]) -> DataFr
     gains = scored.groupBy("holdout").agg(
         F.expr("count(*) AS n_scored"), rmse("base_pred").alias("rmse_without"), rmse().alias("rmse_with")
     )
-    names = small_table(scored.sparkSession, [(name, model.base.lam) for name in holdouts], "holdout string, lam double")
-    return names.join(gains, "holdout", "left").fillna({"n_scored": 0})
+    names = [(name, model.base.lam) for name in holdouts]
+    every_holdout = small_table(scored.sparkSession, names, "holdout string, lam double")
+    return every_holdout.join(gains, "holdout", "left").fillna({"n_scored": 0})
 
 
 def genre_effect_gain(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """A third effect `b_g` on the genre string, null being one, and each genre's test RMSE without and with it."""
     model = fit(train, Step.ITEM_USER, lam).extended(train, "b_g", ["genres"], match_nulls=True)
+    measures = {"n_test": F.count("*"), "rmse_without": rmse("pred - b_g"), "rmse_with": rmse()}
     errors = model.score(test).where("pred IS NOT NULL").groupBy("genres")
-    errors = errors.agg(F.expr("count(*) AS n_test"), rmse("pred - b_g").alias("without"), rmse().alias("with_b_g"))
-    genres = attach(
-        model.table("b_g"), Lookup(errors, ["genres"], ["n_test", "without", "with_b_g"], match_nulls=True), skewed=False
-    )
-    return genres.selectExpr(
-        "genres",
-        "n AS n_train",
-        "b_g",
-        "coalesce(n_test, 0) AS n_test",
-        "without AS rmse_without",
-        "with_b_g AS rmse_with",
-    )
+    errors = errors.agg(*[measure.alias(name) for name, measure in measures.items()])
+    genres = model.table("b_g").withColumnRenamed("n", "n_train")
+    return attach(genres, Lookup(errors, ["genres"], measures, match_nulls=True), skewed=False).fillna({"n_test": 0})
 
 
 def error_by_support(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
@@ -83,22 +86,17 @@ def error_by_support(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM
 
     Both fits share their two passes over `train`.
     """
-    penalties = {"plain": 0.0, "shrunk": lam}
-    totals = Totals.of(train, "item_id")
+    totals = item_totals(train)
     mu = double(totals.mu)
-    b_i = {f"b_i_{fit_name}": shrunk(f"total - n * {mu}", "n", value) for fit_name, value in penalties.items()}
-    b_u = {
-        f"b_u_{fit_name}": shrunk(f"sum(rating - {mu} - b_i_{fit_name})", "count(*)", value)
-        for fit_name, value in penalties.items()
-    }
-    item_table = totals.table.selectExpr("item_id", "n AS item_n", *[f"{sql} AS {name}" for name, sql in b_i.items()])
-    items = Lookup(item_table, ["item_id"], ["item_n", *b_i], n_rows=totals.n_keys)
-    user_table = attach(train, items).groupBy("user_id")
-    user_table = user_table.agg(F.expr("count(*) AS user_n"), *[F.expr(f"{sql} AS {name}") for name, sql in b_u.items()])
-    scored = attach(test, items, Lookup(user_table, ["user_id"], ["user_n", *b_u]), how="inner")
-    return scored.groupBy(support_label("user_n").alias("user_bucket"), support_label("item_n").alias("item_bucket")).agg(
-        F.expr("count(*) AS n"), *[rmse(f"{mu} + b_i_{name} + b_u_{name}").alias(f"rmse_{name}") for name in penalties]
-    )
+    item_side, user_side, errors = {"item_n": "n"}, {"user_n": "count(*)"}, []
+    for name, penalty in {"plain": 0.0, "shrunk": lam}.items():
+        item_side[f"b_i_{name}"] = shrunk(f"total - n * {mu}", "n", penalty)
+        user_side[f"b_u_{name}"] = shrunk(f"sum(rating - {mu} - b_i_{name})", "count(*)", penalty)
+        errors.append(rmse(f"{mu} + b_i_{name} + b_u_{name}").alias(f"rmse_{name}"))
+    items = Lookup(totals.table.select("item_id", *named(item_side)), ["item_id"], item_side, n_rows=totals.n_keys)
+    users = aggregated(attach(train, items), ["user_id"], user_side)
+    buckets = [support_label(f"{kind}_n").alias(f"{kind}_bucket") for kind in ("user", "item")]
+    return attach(test, items, users, how="inner").groupBy(*buckets).agg(F.expr("count(*) AS n"), *errors)
 
 
 def group_affinity(train: DataFrame, groups: Groups, lam: float = DEFAULT_LAM) -> DataFrame:

@@ -14,13 +14,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from enum import IntEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, shrunk
 from starfit.operators.groups import Groups
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, store_all
+from starfit.session import side_by_side
 from starfit.sources.scratch import checkpoint
 
 DEFAULT_LAM = 3.0
@@ -73,15 +75,15 @@ class EffectsModel:
     def table(self, effect: str) -> DataFrame:
         return self.effects[effect].table
 
-    def score(self, rows: DataFrame, cold_start: bool = False) -> DataFrame:
+    def score(self, rows: DataFrame, cold_start: bool = False, like: DataFrame | None = None) -> DataFrame:
         """Add `mu`, the groups, every effect and `pred` to `rows`, which may be a stream.
 
         An unseen user or item has a null effect, and makes `pred` null unless `cold_start` is set,
-        which counts it as 0. An unseen combination with a group always adds 0.
+        which counts it as 0. An unseen combination with a group always adds 0. For `like`, see `attach`.
         """
         terms = [f"coalesce({name}, 0)" if cold_start else name for name in self.effects]
         mu = double(self.mu)
-        rows = attach(rows, *self.groups.lookups, *self.effects.values())
+        rows = attach(rows, *self.groups.lookups, *self.effects.values(), like=like)
         return rows.selectExpr("*", f"{mu} AS mu", f"{' + '.join([mu, *terms])} AS pred")
 
     def residuals(self, ratings: DataFrame) -> DataFrame:
@@ -121,6 +123,12 @@ class Totals:
         return EffectsModel(self.mu, lam, {name: Lookup(table, [self.key], [name], n_rows=self.n_keys)})
 
 
+def item_totals(ratings: DataFrame, meanwhile: Sequence[Lookup] = ()) -> Totals:
+    """The totals that every model starts from. The lookups needed next are stored `meanwhile`."""
+    jobs = partial(Totals.of, ratings, "item_id"), partial(store_all, meanwhile)
+    return side_by_side(ratings.sparkSession, jobs)[0]
+
+
 def shrunk_effect(rows: DataFrame, keys: Sequence[str], residual: str, lam: float, name: str) -> DataFrame:
     """The row count `n` and the shrunk mean of `residual` per key. Hot keys are summed before the shuffle."""
     effect = shrunk(f"sum({residual})", "count(*)", lam)
@@ -133,7 +141,7 @@ def fit(ratings: DataFrame, step: Step, lam: float = DEFAULT_LAM, groups: Groups
     ratings = ratings.select("user_id", "item_id", "rating")
     if step is Step.MEAN:
         return EffectsModel(ratings.agg(F.avg("rating")).first()[0], lam)
-    model = Totals.of(ratings, "item_id").model("b_i", lam)
+    model = item_totals(ratings, groups.lookups).model("b_i", lam)
     if step is Step.ITEM:
         return model
     if step is Step.ITEM_USER:

@@ -24,7 +24,8 @@ class Groups:
     @classmethod
     def of(cls, items: DataFrame | None = None, users: DataFrame | None = None) -> Groups:
         """From tables `(item_id, item_group)` and `(user_id, user_group)` with one row per id."""
-        return cls(_grouping(items, "item"), _grouping(users, "user"))
+        tables = {"item": items, "user": users}
+        return cls(*[None if table is None else grouping(table, kind) for kind, table in tables.items()])
 
     @property
     def lookups(self) -> list[Lookup]:
@@ -35,8 +36,9 @@ class Groups:
         return attach(rows, *self.lookups)
 
 
-def _grouping(table: DataFrame | None, kind: str) -> Lookup | None:
-    return None if table is None else Lookup(table, [f"{kind}_id"], [f"{kind}_group"], default=UNGROUPED)
+def grouping(table: DataFrame, kind: str, n_rows: int | None = None) -> Lookup:
+    """The lookup of one `kind` of groups, 'item' or 'user'."""
+    return Lookup(table, [f"{kind}_id"], [f"{kind}_group"], default=UNGROUPED, n_rows=n_rows)
 
 
 def item_titles(ratings: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def item_titles(ratings: DataFrame) -> DataFrame:
 
 
 def preview(ratings: DataFrame, item_groups: DataFrame, n_titles: int = 10) -> DataFrame:
-    """The first rated items of every group in id order, with the group's size, to judge its theme by."""
+    """The first rated items of every group in id order, with the group's size, to show its theme."""
     members, _ = checkpoint(item_titles(ratings).join(item_groups.where("item_group IS NOT NULL"), "item_id"))
     # Spark cuts a ranking that is filtered like this before the shuffle, so no task gets a whole group.
     place = F.row_number().over(Window.partitionBy("item_group").orderBy("item_id"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, shrunk
 from starfit.operators.by_user import UserRows
-from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Totals
+from starfit.operators.effects import DEFAULT_LAM, EffectsModel, item_totals
 from starfit.operators.lookup import Lookup, attach
 from starfit.sources.scratch import checkpoint
 
@@ -47,7 +47,7 @@ def fit_jointly(
     """Minimise `sum((rating - mu - b_i - b_u)^2) + lam * (sum(b_i^2) + sum(b_u^2))`, with `mu` the mean."""
     if not lam > 0:
         raise ValueError("the joint fit has a unique solution only for a positive penalty")
-    totals = Totals.of(ratings, "item_id")
+    totals = item_totals(ratings)
     penalty, scale = double(lam), f"(n + {double(lam)})"
     amounts = ratings.selectExpr("user_id", "item_id", "1L AS n", f"rating - {double(totals.mu)} AS total")
 
@@ -94,4 +94,5 @@ def _with_image(items: DataFrame, n_items: int, by_user: UserRows, lam: float) -
     rows = attach(by_user.rows, Lookup(items, ["item_id"], ["direction"], n_rows=n_items))
     rows = by_user.with_sums(rows, {"user_n": "n", "pull": "n * direction"})
     echoes = rows.groupBy("item_id").agg(F.expr(f"sum(n * {shrunk('pull', 'user_n', lam)}) AS echo"))
-    return items.join(echoes, "item_id").selectExpr("* EXCEPT (echo)", f"(n + {double(lam)}) * direction - echo AS image")
+    image = f"(n + {double(lam)}) * direction - echo"
+    return items.join(echoes, "item_id").selectExpr("* EXCEPT (echo)", f"{image} AS image")

@@ -76,7 +76,8 @@ def _tally(vectors: Vectors, starts: list[_Start]) -> dict[int, tuple]:
     width, n_parts = vectors.width, vectors.n_tasks
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield tasks.packed(tasks.merged(part for batch in batches for part in tasks.tallies(batch, width, shared.value)))
+        tallies = (tally for batch in batches for tally in tasks.tallies(batch, width, shared.value))
+        yield tasks.packed(tasks.merged(tallies))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tasks.packed(tasks.merged(tasks.unpacked(batches)))

@@ -100,7 +100,8 @@ def _products(batch: pa.RecordBatch, all_centres: list[np.ndarray]) -> list[np.n
             rows = alike[offset : offset + step]
             cells = firsts[rows, None] + np.arange(count)
             products[rows] = (values[cells][:, None, :] @ by_position.take(positions[cells], axis=0))[:, 0]
-    return np.split(np.ascontiguousarray(products.T), np.cumsum([len(centres) for centres in all_centres[:-1]], dtype=int))
+    ends = np.cumsum([len(centres) for centres in all_centres])
+    return np.split(np.ascontiguousarray(products.T), ends[:-1])
 
 
 def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

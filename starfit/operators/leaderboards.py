@@ -50,7 +50,7 @@ def refitted_standings(
 
 
 def all_standings(train: DataFrame, test: DataFrame, groups: Groups) -> list[Standing]:
-    """All six models on the test ratings. The item model searches the full grid and lends the time model its penalty."""
+    """All six models on the test ratings. The item model takes the full grid, and the time model its penalty."""
 
     def up_to_time() -> list[Standing]:
         with open_sweep(train, test, Step.ITEM) as sweep:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,7 @@ class Lookup:
         self,
         table: DataFrame,
         keys: Sequence[str],
-        values: Sequence[str] = (),
+        values: Iterable[str] = (),
         *,
         default: float | bool | None = None,
         match_nulls: bool = False,
@@ -111,13 +111,16 @@ def store_all(lookups: Sequence[Lookup]) -> Sequence[Lookup]:
     return lookups
 
 
-def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", skewed: bool = True) -> DataFrame:
+def attach(
+    rows: DataFrame, *lookups: Lookup, how: str = "left", skewed: bool = True, like: DataFrame | None = None
+) -> DataFrame:
     """Join `lookups` to `rows` in order; a later one may be keyed on a value of an earlier one.
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Pass `skewed=False` for rows that are
-    known to hold each key only a few times, to save the search for hot keys. A stream cannot be
-    searched; there the size of a batch bounds what one task gets.
+    known to hold each key only a few times, to save the search for hot keys. For a stream, or rows
+    that are costly to compute, `like` is a table with similar keys to search instead.
     """
+    searched = rows if like is None else like
     joined = rows
     spreads: dict[str, DataFrame | None] = {}
     for lookup in store_all(lookups):
@@ -127,7 +130,7 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", skewed: bool =
             joined = _join(joined, F.broadcast(table), lookup.keys, how, lookup.match_nulls)
         else:
             if lead not in spreads:
-                spreads[lead] = hot_key_spread(rows, lead) if skewed and not rows.isStreaming else None
+                spreads[lead] = hot_key_spread(searched, lead) if skewed and not searched.isStreaming else None
             joined = _shuffled_join(joined, table, lookup, how, spreads[lead])
         if lookup.default is not None:
             joined = joined.withColumns({name: F.coalesce(name, F.lit(lookup.default)) for name in lookup.values})

@@ -8,8 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.operators.cores import Core, rows_on_axis
+from starfit.functions.measures import named
+from starfit.operators.cores import Core, axis_of
 from starfit.operators.lookup import Lookup, attach
+from starfit.operators.per_key import aggregated, with_aggregates
 from starfit.sources.scratch import checkpoint
 
 # A vector is one Spark value, so its length has a ceiling. Only a vast tie at a core's cut reaches it.
@@ -20,7 +22,7 @@ MAX_VECTOR_LENGTH = 10_000_000
 class RatingMatrix:
     """`cells` has one row per filled cell: member id, axis id and the pair's mean `rating`.
 
-    A member has at most one cell per column, which bounds every per-member window and array here.
+    A member has at most one cell per column, which bounds every per-member array here.
     """
 
     core: Core
@@ -29,16 +31,16 @@ class RatingMatrix:
 
     @classmethod
     def of(cls, ratings: DataFrame, core: Core) -> RatingMatrix:
-        pairs = rows_on_axis(ratings, core).groupBy(core.member_id, core.axis_id)
-        pairs = pairs.agg(F.expr("count(*) AS n"), F.expr("avg(rating) AS rating"))
-        counted = pairs.selectExpr("*", f"sum(n) OVER (PARTITION BY {core.member_id}) AS member_rows")
+        axis = axis_of(ratings, core)
+        pairs = attach(ratings, axis, how="left_semi").groupBy(core.member_id, core.axis_id)
+        pairs = pairs.agg(*named(n="count(*)", rating="avg(rating)"))
+        counted = with_aggregates(pairs, core.member_id, {"member_rows": "sum(n)"}, most_rows=axis.n_rows)
         cells, measured = checkpoint(counted.where(f"member_rows >= {core.min_rows}").drop("n", "member_rows"))
         return cls(core, cells, measured["n_rows"])
 
     @cached_property
     def _column_means(self) -> Lookup:
-        means = self.cells.groupBy(self.core.axis_id).agg(F.expr("avg(rating) AS column_mean"))
-        return Lookup(means, [self.core.axis_id], ["column_mean"]).stored()
+        return aggregated(self.cells, [self.core.axis_id], {"column_mean": "avg(rating)"})
 
     @property
     def n_columns(self) -> int:
@@ -52,14 +54,16 @@ class RatingMatrix:
         ids = self._column_means.table.selectExpr(f"sort_array(collect_list({axis})) AS ids")
         return ids.selectExpr(f"posexplode(ids) AS (position, {axis})")
 
-    def centered(self) -> DataFrame:
+    def centered(self, **per_member: str) -> DataFrame:
         """Each cell's `value` once its column's mean, and then its member's new mean, is taken off.
 
         Both means are over filled cells only. What is left is taste, not generosity or quality.
+        `per_member` are further SQL aggregates over a member's cells to add as columns.
         """
         member, axis = self.core.member_id, self.core.axis_id
         cells = attach(self.cells, self._column_means).selectExpr(member, axis, "rating - column_mean AS value")
-        return cells.selectExpr(member, axis, f"value - avg(value) OVER (PARTITION BY {member}) AS value")
+        cells = with_aggregates(cells, member, {"member_mean": "avg(value)", **per_member}, most_rows=self.n_columns)
+        return cells.selectExpr(member, axis, "value - member_mean AS value", *per_member)
 
     def sparse_vectors(self) -> DataFrame:
         """Per member `id`, the ascending `positions` of its cells and their centred `values`."""
@@ -81,20 +85,14 @@ class RatingMatrix:
         `sum(value^2) - |S|^2 / n` and `n |S/n - T/N|^2`, so empty cells never need to be written out.
         """
         member, axis, (group,) = self.core.member_id, self.core.axis_id, grouping.values
-        cells = attach(self.centered(), grouping, skewed=False)
-        cells = cells.selectExpr("*", f"{axis} = min({axis}) OVER (PARTITION BY {member}) AS is_first")
+        cells = attach(self.centered(first_column=f"min({axis})"), grouping, like=self.cells)
         sums = cells.groupBy(group, axis).agg(
-            F.expr("count_if(is_first) AS n"), F.expr("sum(value) AS s"), F.expr("sum(value * value) AS squares")
+            *named(n=f"count_if({axis} = first_column)", s="sum(value)", squares="sum(value * value)")
         )
+        # A column has one row per group here.
         sums = sums.selectExpr("*", f"sum(s) OVER (PARTITION BY {axis}) AS t")
-        groups, _ = checkpoint(
-            sums.groupBy(group).agg(
-                F.expr("sum(n) AS n"),
-                F.expr("sum(squares) AS squares"),
-                F.expr("sum(s * s) AS s_dot_s"),
-                F.expr("sum(s * t) AS s_dot_t"),
-            )
-        )
+        products = named(n="sum(n)", squares="sum(squares)", s_dot_s="sum(s * s)", s_dot_t="sum(s * t)")
+        groups, _ = checkpoint(sums.groupBy(group).agg(*products))
         overall = groups.selectExpr("struct(sum(n) AS n, sum(s_dot_t) AS t_dot_t)").scalar()
         between = "s_dot_s / n - 2 * s_dot_t / overall.n + n * overall.t_dot_t / overall.n / overall.n"
         return groups.withColumn("overall", overall).selectExpr(

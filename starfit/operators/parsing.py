@@ -34,9 +34,10 @@ def rejected_catalog(lines: DataFrame) -> DataFrame:
     return lines.where(~line.is_catalog_line()).withColumn("reason", line.catalog_line_fault())
 
 
-def describe_items(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Give each rating its item's title and genres, null where the catalogue lacks the item."""
-    return attach(ratings, Lookup(catalog, ["item_id"], ["title", "genres"])).select(*schemas.RATINGS.names)
+def describe_items(ratings: DataFrame, catalog: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Give each rating its item's title and genres, null for an unlisted item. For `like`, see `attach`."""
+    descriptions = Lookup(catalog, ["item_id"], ["title", "genres"])
+    return attach(ratings, descriptions, like=like).select(*schemas.RATINGS.names)
 
 
 def catalog_gaps(ratings: DataFrame, catalog: DataFrame) -> DataFrame:

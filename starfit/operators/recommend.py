@@ -1,9 +1,9 @@
 """Each user's best unrated items under the full model, without scoring every user against every item.
 
-Within one item group, a user's own terms (`b_u + b_ui`) are the same for all items. The order of
-the items is then set by their `appeal` (`b_i + b_iu`), which a whole user group shares. So items
+Within one item group, a user's own terms (`mu + b_u + b_ui`) are the same for all items. The order
+of the items is then set by their `appeal` (`b_i + b_iu`), which a whole user group shares. So items
 are ranked once per user group and item group, and a user only needs the head of each ranking: as
-many items as are wanted, plus as many as they have rated there. The result is exact, and the work
+many items as are wanted, plus those there that they have rated. The result is exact, and the work
 grows with users times item groups plus ratings.
 """
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from starfit.functions.measures import double
 from starfit.operators.effects import EffectsModel
 from starfit.operators.lookup import Lookup, attach
+from starfit.operators.per_key import aggregated
+from starfit.sources.schemas import PAIR
 
 # Predictions are compared at this many decimals, and the lower item id wins a tie.
 DECIMALS = 9
@@ -22,41 +24,28 @@ DECIMALS = 9
 # Two predictions further apart than this keep their order when they are rounded.
 _CLEAR_LEAD = double(2 * 10.0**-DECIMALS)
 
+_RANKING = ["user_group", "item_group"]
+
 
 def recommend(model: EffectsModel, rated: DataFrame, top_n: int = 10) -> DataFrame:
-    """`(user_id, place, item_id, pred)` for every user, from a FULL `model` and the ratings it was fitted on."""
+    """`(user_id, place, item_id, pred)`: for every user of a FULL `model`, its best items that are not in `rated`."""
+    if list(model.effects) != ["b_i", "b_u", "b_ui", "b_iu"]:
+        raise ValueError("recommendations need the four effects of the FULL model, and no others")
     rankings = _rankings(model)
-    ranking = ["user_group", "item_group"]
-    by_position = Lookup(rankings, [*ranking, "position"], ["appeal"]).stored()
-
-    b_ui = model.effects["b_ui"].stored()
-    users = attach(model.table("b_u").drop("n"), model.groups.users, skewed=False)
-    heads = attach(
-        _for_each(users, "item_group", by_position.table),
-        Lookup(b_ui.table, b_ui.keys, ["n", "b_ui"], default=0, n_rows=b_ui.n_rows),
-        skewed=False,
-    ).selectExpr("user_id", *ranking, f"{double(model.mu)} + b_u + b_ui AS own_terms", f"{top_n} + n AS position")
-
-    # A head holds enough unrated items by itself, so the user's last pick is no worse than any head's end.
-    heads = attach(heads, by_position).selectExpr(
-        "* EXCEPT (appeal, position)",
-        f"least(position, {model.effects['b_i'].n_rows}) AS depth",
-        f"max(own_terms + appeal) OVER (PARTITION BY user_id) - {_CLEAR_LEAD} AS good_enough",
-    )
-    tiers = by_position.table.groupBy(*ranking, "n_ahead").agg(F.expr("collect_list(struct(item_id, appeal)) AS tier"))
-    slots = heads.selectExpr("* EXCEPT (depth)", "explode(sequence(0, depth - 1)) AS n_ahead")
-    candidates = (
-        attach(slots, Lookup(tiers, [*ranking, "n_ahead"], ["tier"]), how="inner")
-        .selectExpr("user_id", "own_terms", "good_enough", "inline(tier)")
-        .where("good_enough IS NULL OR own_terms + appeal >= good_enough")
-        .selectExpr("user_id", "item_id", "own_terms + appeal AS pred")
+    blockers = _blockers(model, rated, rankings, top_n)
+    n_blockers = aggregated(blockers.table, ["user_id", "item_group"], {"n_blockers": "count(*)"}, default=0)
+    users = attach(model.table("b_u"), model.groups.users, skewed=False)
+    heads = attach(_for_each(users, "item_group", rankings.table), model.effects["b_ui"], n_blockers, skewed=False)
+    heads = heads.selectExpr(
+        "user_id", *_RANKING, f"{double(model.mu)} + b_u + b_ui AS own_terms", f"{top_n} + n_blockers AS depth"
     )
-    unrated = candidates.join(rated.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+
+    unrated = attach(_contenders(heads, rankings), blockers, how="left_anti", skewed=False)
     place = f"row_number() OVER (PARTITION BY user_id ORDER BY rint(pred * 1e{DECIMALS}) DESC, item_id)"
     return unrated.selectExpr("user_id", f"{place} AS place", "item_id", "pred").where(f"place <= {top_n}")
 
 
-def _rankings(model: EffectsModel) -> DataFrame:
+def _rankings(model: EffectsModel) -> Lookup:
     """Every item in the ranking of every user group: its `appeal`, `position` from 1 and `n_ahead`.
 
     `n_ahead` counts the items that beat it for any user: those with a clear lead, and those with
@@ -66,14 +55,42 @@ def _rankings(model: EffectsModel) -> DataFrame:
     b_iu = model.effects["b_iu"].stored()
     items = attach(model.table("b_i"), model.groups.items, skewed=False)
     items = attach(_for_each(items, "user_group", b_iu.table), b_iu, skewed=False)
-    ranking = "PARTITION BY user_group, item_group ORDER BY appeal DESC"
-    ranked = items.selectExpr("user_group", "item_group", "item_id", "b_i + b_iu AS appeal").selectExpr(
+    by_appeal = f"PARTITION BY {', '.join(_RANKING)} ORDER BY appeal DESC"
+    ranked = items.selectExpr(*_RANKING, "item_id", "b_i + b_iu AS appeal").selectExpr(
         "*",
-        f"CAST(row_number() OVER ({ranking}, item_id) AS bigint) AS position",
-        f"rank() OVER ({ranking}) AS first_equal",
-        f"count(*) OVER ({ranking} RANGE BETWEEN UNBOUNDED PRECEDING AND {_CLEAR_LEAD} PRECEDING) AS n_clear",
+        f"CAST(row_number() OVER ({by_appeal}, item_id) AS bigint) AS position",
+        f"rank() OVER ({by_appeal}) AS first_equal",
+        f"count(*) OVER ({by_appeal} RANGE BETWEEN UNBOUNDED PRECEDING AND {_CLEAR_LEAD} PRECEDING) AS n_clear",
+    )
+    table = ranked.selectExpr("* EXCEPT (first_equal, n_clear)", "n_clear + position - first_equal AS n_ahead")
+    return Lookup(table, ["item_id", "user_group"], ["item_group", "n_ahead"]).stored()
+
+
+def _blockers(model: EffectsModel, rated: DataFrame, rankings: Lookup, top_n: int) -> Lookup:
+    """The rated pairs that rank high enough to displace one of the user's picks. Most do not."""
+    n_rated = aggregated(rated, ["user_id"], {"n_rated": "count(*)"})
+    placed = attach(rated.select(*PAIR), n_rated, model.groups.users, rankings)
+    return Lookup(placed.where(f"n_ahead < {top_n} + n_rated").select(*PAIR, "item_group").distinct(), PAIR).stored()
+
+
+def _contenders(heads: DataFrame, rankings: Lookup) -> DataFrame:
+    """`(user_id, item_id, pred)` for the items of each head that can still be among the user's best.
+
+    A head holds enough unrated items by itself, so a user's last pick is no worse than the end of
+    any of their heads.
+    """
+    ends = rankings.table.selectExpr(*_RANKING, "position AS depth", "appeal")
+    heads = attach(heads, Lookup(ends, [*_RANKING, "depth"], ["appeal"], n_rows=rankings.n_rows))
+    good_enough = f"max(own_terms + appeal) OVER (PARTITION BY user_id) - {_CLEAR_LEAD}"
+    slots = heads.selectExpr("* EXCEPT (appeal)", f"{good_enough} AS good_enough")
+    slots = slots.selectExpr("* EXCEPT (depth)", "explode(sequence(0, depth - 1)) AS n_ahead")
+    tiers = aggregated(rankings.table, [*_RANKING, "n_ahead"], {"tier": "collect_list(struct(item_id, appeal))"})
+    return (
+        attach(slots, tiers, how="inner")
+        .selectExpr("user_id", "own_terms", "good_enough", "inline(tier)")
+        .where("good_enough IS NULL OR own_terms + appeal >= good_enough")
+        .selectExpr("user_id", "item_id", "own_terms + appeal AS pred")
     )
-    return ranked.selectExpr("* EXCEPT (first_equal, n_clear)", "n_clear + position - first_equal AS n_ahead")
 
 
 def _for_each(rows: DataFrame, group: str, among: DataFrame) -> DataFrame:

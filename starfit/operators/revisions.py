@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.ratings import is_usable, recency
-
-PAIR = ["user_id", "item_id"]
+from starfit.sources.schemas import PAIR
 
 
 def usable(feed: DataFrame) -> DataFrame:

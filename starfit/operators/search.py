@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from typing import NamedTuple, TypeVar
 
+from starfit.functions.measures import is_penalty
+
 Model = TypeVar("Model", bound=Hashable)
 
 # Measures many (model, penalty) trials at once. An RMSE is None where a trial could not be scored.
@@ -73,7 +75,10 @@ def coarse_to_fine(evaluate: Evaluator, models: Iterable[Model]) -> dict[Model,
             for model, search in searches.items()
             for lam in ((search.best.lam - distance, search.best.lam + distance) if distance else COARSE_PENALTIES)
         ]
-        for (model, lam), rmse in zip(proposed, evaluate(proposed), strict=True):
-            search = searches[model]
+        # A search in which nothing has scored yet looks around 0, and so as far down as -1.
+        possible = [(model, lam) for model, lam in proposed if is_penalty(lam)]
+        errors = dict(zip(possible, evaluate(possible), strict=True))
+        for model, lam in proposed:
+            search, rmse = searches[model], errors.get((model, lam))
             search.trials.append(Trial(level, lam, rmse, improve(search.best, lam, rmse)))
     return searches

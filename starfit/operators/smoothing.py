@@ -66,7 +66,7 @@ class Loess:
                     fits[start : start + step] = _local_fits(*points.value, n_nearest, at[start : start + step])
                 yield batch.append_column(name, pa.array(fits, mask=np.isnan(fits)))
 
-        # A day is a small row but a costly one, so Spark must not judge the number of tasks by their size.
+        # A day is a small row but a costly one, so Spark must not choose the number of tasks by their size.
         spread = targets.repartition(context.defaultParallelism, "days")
         return spread.mapInArrow(add_fits, StructType([*targets.schema, StructField(name, DoubleType())]))
 
@@ -97,9 +97,7 @@ def _local_fits(x: np.ndarray, y: np.ndarray, n_nearest: int, at: np.ndarray) ->
         skew = dot(weighted_linear, square) / variance
         quadratic = square - skew * linear - variance
         weighted_quadratic = weights * quadratic
-        fits = (
-            dot(weights, near_y)
-            - mean * dot(weighted_linear, near_y) / variance
-            + (mean * mean + skew * mean - variance) * dot(weighted_quadratic, near_y) / dot(weighted_quadratic, quadratic)
-        )
+        slope = dot(weighted_linear, near_y) / variance
+        bend = dot(weighted_quadratic, near_y) / dot(weighted_quadratic, quadratic)
+        fits = dot(weights, near_y) - slope * mean + bend * (mean * mean + skew * mean - variance)
     return np.where(np.count_nonzero(closeness, axis=1) >= 3, fits[:, 0], np.nan)

@@ -137,7 +137,8 @@ def with_row_keys(rows: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> Data
 
 
 def _keyed_with_breaks(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
-    keyed, breaks = side_by_side(ratings.sparkSession, [partial(with_row_keys, ratings), partial(strata_breaks, ratings)])
+    jobs = partial(with_row_keys, ratings), partial(strata_breaks, ratings)
+    keyed, breaks = side_by_side(ratings.sparkSession, jobs)
     return keyed, breaks
 
 

@@ -18,18 +18,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, shrunk
 from starfit.operators.by_user import UserRows
-from starfit.operators.effects import Step, Totals
+from starfit.operators.effects import Step, Totals, item_totals
 from starfit.operators.groups import Groups
 from starfit.operators.lookup import Lookup, attach, distinct_keys
 from starfit.operators.search import GRID
-from starfit.session import side_by_side
 from starfit.sources.scratch import checkpoint
 
 # More columns than this many penalties need would push Spark out of whole-stage code generation.
@@ -113,9 +111,11 @@ class Sweep:
             return self._cells.selectExpr("*", *columns)
 
         def left_by_items(level: str, tags: dict[float, int]) -> dict[str, str]:
-            return {f"{level}_n": "n", **{f"{level}_{tag}": f"total - n * {item_effects[tag]}" for tag in tags.values()}}
+            left = {f"{level}_{tag}": f"total - n * {item_effects[tag]}" for tag in tags.values()}
+            return {f"{level}_n": "n", **left}
 
-        cells = self._by_user.with_sums(self._cells, left_by_items("user", b_u), b_ui and left_by_items("taste", b_ui))
+        per_taste = left_by_items("taste", b_ui) if b_ui else None
+        cells = self._by_user.with_sums(self._cells, left_by_items("user", b_u), per_taste)
         columns += [f"{shrunk(f'user_{tag}', 'user_n', lam)} AS b_u_{tag}" for lam, tag in b_u.items()]
         tastes = {tag: shrunk(f"taste_{tag} - taste_n * b_u_{tag}", "taste_n", lam) for lam, tag in b_ui.items()}
         return (
@@ -133,8 +133,7 @@ def open_sweep(train: DataFrame, holdout: DataFrame, deepest: Step, groups: Grou
     """
     groups = deepest.groups_used(groups)
     lookups = groups.lookups if deepest > Step.ITEM else [distinct_keys(train, "user_id")]
-    jobs = [partial(Totals.of, train, "item_id"), *[lookup.stored for lookup in lookups]]
-    items, *_ = side_by_side(train.sparkSession, jobs)
+    items = item_totals(train, lookups)
     mu = double(items.mu)
     item_table = items.table.selectExpr("item_id", "n AS item_n", f"total - n * {mu} AS item_total")
     item_side = Lookup(item_table, ["item_id"], ["item_n", "item_total"], n_rows=items.n_keys)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starfit.operators.clustering import GroupingRule, learn_groups
+from starfit.operators.clustering import GroupingRule, learn_groups, refine_groups
 from starfit.operators.cores import Core
+from starfit.operators.lookup import Lookup
 from starfit.operators.matrix import RatingMatrix
 from starfit.sources.outputs import Draft, Output, Version
 
@@ -23,6 +24,12 @@ def publish_groups(ratings: DataFrame, rule: GroupingRule, folder: str) -> Versi
     return draft.commit()
 
 
+def publish_refined_groups(ratings: DataFrame, core: Core, given: Lookup, folder: str) -> Version:
+    """Like `publish_groups`, starting from a given grouping and keeping its group numbers."""
+    grouping = refine_groups(ratings, core, given)
+    return Output(ratings.sparkSession, folder).publish({"groups": grouping.table}, **grouping.report)
+
+
 def publish_matrix_columns(ratings: DataFrame, core: Core, folder: str) -> RatingMatrix:
     """Build a core's matrix and publish its `columns`, without which its vectors cannot be read."""
     matrix = RatingMatrix.of(ratings, core)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit
 from starfit.operators.groups import Groups
+from starfit.operators.joint import fit_jointly
 from starfit.operators.lookup import Lookup
 from starfit.operators.recommend import recommend
 from starfit.sources.outputs import Draft, Output, Version
@@ -34,10 +37,11 @@ def read_model(version: Version) -> EffectsModel:
     return EffectsModel(facts["mu"], facts["lam"], {name: parts[name] for name in facts["effects"]}, groups)
 
 
-def save_model(spark: SparkSession, model: EffectsModel, folder: str) -> Version:
+def save_model(spark: SparkSession, model: EffectsModel, folder: str, **facts: Any) -> Version:
     """Replace the model in `folder`, whole or not at all."""
     draft = Output(spark, folder).draft()
     write_model(draft, model)
+    draft.facts.update(facts)
     return draft.commit()
 
 
@@ -45,6 +49,13 @@ def load_model(spark: SparkSession, folder: str) -> EffectsModel:
     return read_model(Output(spark, folder).current())
 
 
+def publish_joint_model(ratings: DataFrame, folder: str, lam: float = DEFAULT_LAM) -> Version:
+    """Store jointly fitted item and user effects, and report whether the fit `converged`."""
+    found = fit_jointly(ratings, lam)
+    report = {"converged": found.converged, "iterations": found.iterations, "error_bound": found.error_bound}
+    return save_model(ratings.sparkSession, found.model, folder, **report)
+
+
 def predictions_of(model: EffectsModel, ratings: DataFrame) -> DataFrame:
     """Each rating with the groups it fell in, if the model has any, and its `pred`."""
     groups = [name for lookup in model.groups.lookups for name in lookup.values]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators import diagnostics, leaderboards, tuning
@@ -26,23 +28,17 @@ def publish_report_tables(
     Stages that an earlier or stopped run finished in `output_folder` are reused.
     """
     study = Study(open_snapshots(spark, input_folder), output_folder, settings)
-    data = _data_section(study)
-
-    def main_effects_then_time() -> list[Version]:
-        item_model = _item_model_section(study)
-        return [item_model, _time_section(study, item_model)]
-
-    (item_model, time), _ = side_by_side(spark, [main_effects_then_time, lambda: study.results])
     sections = {
-        "data": data,
-        "item_model": item_model,
-        "time": time,
-        "groups": _groups_section(study),
-        "results": _results_section(study, item_model, time),
+        "data": _data_section,
+        "item_model": _item_model_section,
+        "time": _time_section,
+        "groups": _groups_section,
+        "results": _results_section,
     }
+    versions = side_by_side(spark, [partial(section, study) for section in sections.values()])
     rows = [
         (section, name, version.n_rows(name), *version.paths(name))
-        for section, version in sections.items()
+        for section, version in zip(sections, versions)
         for name in sorted(version.entries)
     ]
     return small_table(spark, rows, "section string, table_name string, n_rows bigint, path string")
@@ -50,28 +46,28 @@ def publish_report_tables(
 
 def _data_section(study: Study) -> Version:
     """How large the splits are."""
-    shares = study.shares
-    snapshots = labelled("split", {"train": shares.train, "test": shares.test, "validation": study.inputs.validation})
-    return study.stage(
-        "report/data",
-        lambda draft: draft.write("split_sizes", split_sizes(snapshots)),
-        shares=study.shares_id,
-        validation=study.validation_id,
-    )
+
+    def build(draft: Draft) -> None:
+        shares = study.shares()
+        splits = {"train": shares.train, "test": shares.test, "validation": study.inputs.validation}
+        draft.write("split_sizes", split_sizes(labelled("split", splits)))
+
+    return study.stage("report/data", build, shares=study.shares_id, validation=study.validation_id)
 
 
 def _item_model_section(study: Study) -> Version:
     """How the item model's error depends on the penalty, and how its residuals drift with time."""
 
     def build(draft: Draft) -> None:
-        train, test = study.shares.train, study.shares.test
+        shares = study.shares()
+        train, test = shares.train, shares.test
         with open_sweep(train, test, Step.ITEM) as sweep:
             mean, item = leaderboards.grid_standings(sweep)
             residuals = diagnostics.covered_residuals(sweep.items.model("b_i", item.lam), train, test)
             tables = {
                 "penalty_curve": tuning.grid_table(sweep, Step.ITEM),
                 "search_agreement": tuning.agreement_table(sweep, Step.ITEM),
-                "residual_trends": diagnostics.residual_trends(residuals, study.shares.dev),
+                "residual_trends": diagnostics.residual_trends(residuals, shares.dev),
             }
         draft.write_all(tables)
         draft.facts["standings"] = [mean, item]
@@ -79,44 +75,39 @@ def _item_model_section(study: Study) -> Version:
     return study.stage("report/item_model", build, shares=study.shares_id)
 
 
-def _time_section(study: Study, item_model: Version) -> Version:
+def _time_section(study: Study) -> Version:
     """The time effect, and what it leaves unexplained by genre."""
+    item_model = _item_model_section(study)
 
     def build(draft: Draft) -> None:
-        shares = study.shares
+        shares = study.shares()
         model = fit_time_model(shares.train, shares.dev, standings_in(item_model)[Step.ITEM].lam)
         draft.facts["standings"] = [leaderboards.time_standing(model, shares.test)]
-        draft.write_all(
-            {
-                "time_effect": model.effect_by_day(shares.dev),
-                "residuals_by_genre": diagnostics.residuals_by_genre(model, shares.test),
-            }
-        )
+        draft.write("time_effect", model.effect_by_day(shares.dev))
+        draft.write("residuals_by_genre", diagnostics.residuals_by_genre(model, shares.test))
 
     return study.stage("report/time", build, item_model=item_model.name)
 
 
 def _groups_section(study: Study) -> Version:
     """How many items and users were clustered, and what the item groups hold."""
+    items, users = study.groupings()
 
     def build(draft: Draft) -> None:
-        train, settings = study.shares.train, study.settings
-        draft.write_all(
-            {
-                "core_coverage": both_coverages(train, settings.item_grouping.core, settings.user_grouping.core),
-                "group_preview": preview(train, study.groups.items.table),
-            }
-        )
+        train, settings = study.shares().train, study.settings
+        draft.write("core_coverage", both_coverages(train, settings.item_grouping.core, settings.user_grouping.core))
+        draft.write("group_preview", preview(train, items.table("groups")))
 
-    return study.stage("report/groups", build, groups=[version.name for version in study.groupings])
+    return study.stage("report/groups", build, groups=[items.name, users.name])
 
 
-def _results_section(study: Study, item_model: Version, time: Version) -> Version:
+def _results_section(study: Study) -> Version:
     """The models compared on both holdouts."""
+    results, time = study.results(), _time_section(study)
 
     def build(draft: Draft) -> None:
-        on_test = standings_in(study.tuning) | standings_in(item_model) | standings_in(time)
-        final = standings_in(study.results)
+        on_test = standings_in(study.tuning()) | standings_in(_item_model_section(study)) | standings_in(time)
+        final = standings_in(results)
         draft.write_all(
             {
                 "test_leaderboard": leaderboards.leaderboard(study.spark, sorted(on_test.values())),
@@ -125,4 +116,4 @@ def _results_section(study: Study, item_model: Version, time: Version) -> Versio
             }
         )
 
-    return study.stage("report/results", build, results=study.results.name, time=time.name)
+    return study.stage("report/results", build, results=results.name, time=time.name)

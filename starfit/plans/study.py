@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starfit.operators.clustering import ITEM_GROUPING, USER_GROUPING, GroupingRule
 from starfit.operators.effects import Step, fit
-from starfit.operators.groups import Groups
+from starfit.operators.groups import Groups, grouping
 from starfit.operators.leaderboards import KEPT_STEPS, Standing, refitted_standings, tuned_standings
 from starfit.operators.splitting import TEST_SEED, split_off
 from starfit.plans.grouping import write_groups
@@ -39,101 +40,102 @@ class StudySettings:
 
 
 class Study:
-    """The stages under one output folder. Asking for one runs those it needs that are not finished."""
+    """The stages under one output folder. Asking for one, from any thread, runs those it needs that are unfinished."""
 
     def __init__(self, inputs: Inputs, folder: str, settings: StudySettings = StudySettings()):
         self.inputs = inputs
         self.spark = inputs.spark
         self.folder = folder
         self.settings = settings
+        dev_id, self.validation_id = side_by_side(
+            self.spark, [partial(inputs.fingerprint, split) for split in ("dev", "validation")]
+        )
+        self.shares_id = [dev_id, settings.split_seed]
+        self._finished: dict[str, Version] = {}
+        self._locks: dict[str, Lock] = {}
 
     def stage(self, name: str, build: Callable[[Draft], Any], **depends_on: Any) -> Version:
-        return Output(self.spark, f"{self.folder}/{name}").reuse_or_build(build, **depends_on)
-
-    @cached_property
-    def dev_id(self) -> str:
-        return self.inputs.fingerprint("dev")
-
-    @cached_property
-    def validation_id(self) -> str:
-        return self.inputs.fingerprint("validation")
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._finished:
+                self._finished[name] = Output(self.spark, f"{self.folder}/{name}").reuse_or_build(build, **depends_on)
+            return self._finished[name]
 
-    @cached_property
     def shares(self) -> Inputs:
         """Where the train and test shares are."""
         seed, splits = self.settings.split_seed, ("train", "test")
         if seed is None:
             return self.inputs
-        version = self.stage(
-            "shares",
-            lambda draft: write_snapshots(draft, split_off(self.inputs.dev, *splits, seed), splits),
-            dev=self.dev_id,
-            seed=seed,
-        )
-        return StoredSnapshots(self.spark, version.output.folder, version)
 
-    @property
-    def shares_id(self) -> list:
-        return [self.dev_id, self.settings.split_seed]
+        def build(draft: Draft) -> None:
+            write_snapshots(draft, split_off(self.inputs.dev, *splits, seed), splits)
+
+        version = self.stage("shares", build, shares=self.shares_id)
+        return StoredSnapshots(self.spark, version.output.folder, version)
 
-    @cached_property
     def groupings(self) -> list[Version]:
         """The stages of the item groups and of the user groups, both learned on the train share."""
-        train, shares = self.shares.train, self.shares_id
-        rules = {"item_groups": self.settings.item_grouping, "user_groups": self.settings.user_grouping}
-        stages = [
-            partial(self.stage, name, partial(write_groups, ratings=train, rule=rule), shares=shares, rule=asdict(rule))
-            for name, rule in rules.items()
-        ]
-        return side_by_side(self.spark, stages)
-
-    @cached_property
+
+        def learn(rule: GroupingRule) -> Version:
+            return self.stage(
+                f"{rule.core.member}_groups",
+                lambda draft: write_groups(draft, self.shares().train, rule),
+                shares=self.shares_id,
+                rule=asdict(rule),
+            )
+
+        rules = self.settings.item_grouping, self.settings.user_grouping
+        return side_by_side(self.spark, [partial(learn, rule) for rule in rules])
+
     def groups(self) -> Groups:
-        return Groups.of(*[version.table("groups") for version in self.groupings])
+        items, users = self.groupings()
+        return Groups(
+            grouping(items.table("groups"), "item", items.n_rows("groups")),
+            grouping(users.table("groups"), "user", users.n_rows("groups")),
+        )
 
-    @cached_property
     def tuning(self) -> Version:
         """Each model's penalty and test error."""
+        steps = self.settings.steps
 
         def build(draft: Draft) -> None:
-            draft.facts["standings"] = tuned_standings(self.shares.train, self.shares.test, self.groups, steps)
+            shares = self.shares()
+            draft.facts["standings"] = tuned_standings(shares.train, shares.test, self.groups(), steps)
 
-        steps = self.settings.steps
-        return self.stage("tuning", build, groups=[version.name for version in self.groupings], steps=steps)
+        return self.stage("tuning", build, groups=[version.name for version in self.groupings()], steps=steps)
 
-    @cached_property
     def model(self) -> Version:
         """The full model, refitted on all development ratings. The groups are not learned again."""
-        lam = standings_in(self.tuning)[Step.FULL].lam
-        return self.stage(
-            "model",
-            lambda draft: write_model(draft, fit(self.inputs.dev, Step.FULL, lam, self.groups)),
-            tuning=self.tuning.name,
-        )
+        tuning = self.tuning()
+
+        def build(draft: Draft) -> None:
+            write_model(draft, fit(self.inputs.dev, Step.FULL, standings_in(tuning)[Step.FULL].lam, self.groups()))
+
+        return self.stage("model", build, tuning=tuning.name)
 
-    @cached_property
     def predictions(self) -> Version:
         """The validation ratings, scored from the stored model alone."""
+        stored = self.model()
 
         def build(draft: Draft) -> None:
-            model = read_model(self.model)
-            draft.write("predictions", predictions_of(model, self.inputs.validation).withColumn("lam", F.lit(model.lam)))
+            model = read_model(stored)
+            scored = predictions_of(model, self.inputs.validation)
+            draft.write("predictions", scored.withColumn("lam", F.lit(model.lam)))
 
-        return self.stage("predictions", build, model=self.model.name, validation=self.validation_id)
+        return self.stage("predictions", build, model=stored.name, validation=self.validation_id)
 
-    @cached_property
     def results(self) -> Version:
         """Each model's test error, and its validation error after a refit on all development ratings."""
+        tuning = self.tuning()
 
         def build(draft: Draft) -> None:
-            tuned = standings_in(self.tuning).values()
-            refitted = refitted_standings(self.inputs.dev, self.inputs.validation, self.groups, tuned)
+            tuned = standings_in(tuning).values()
+            refitted = refitted_standings(self.inputs.dev, self.inputs.validation, self.groups(), tuned)
             rows = [(int(new.step), new.lam, old.rmse, new.n_scored, new.rmse) for old, new in zip(tuned, refitted)]
             schema = "step int, lam double, test_rmse double, n_scored bigint, validation_rmse double"
             draft.write("results", small_table(self.spark, rows, schema))
             draft.facts["standings"] = refitted
 
-        return self.stage("results", build, tuning=self.tuning.name, validation=self.validation_id)
+        return self.stage("results", build, tuning=tuning.name, validation=self.validation_id)
 
 
 def standings_in(version: Version) -> dict[Step, Standing]:
@@ -145,7 +147,7 @@ def run_full_analysis(
 ) -> Version:
     """Split the development ratings afresh, store the final model and return the stage with the `results`."""
     study = Study(open_snapshots(spark, input_folder), output_folder, settings)
-    _, results = study.model, study.results
+    _, results = side_by_side(spark, [study.model, study.results])
     return results
 
 
@@ -156,4 +158,4 @@ def train_final_model(
     settings: StudySettings = StudySettings(steps=(Step.FULL,)),
 ) -> Version:
     """Learn groups, tune, refit and store the final model, and return the stage with its `predictions`."""
-    return Study(open_snapshots(spark, input_folder), output_folder, settings).predictions
+    return Study(open_snapshots(spark, input_folder), output_folder, settings).predictions()

@@ -11,11 +11,10 @@ from starfit.functions.measures import shrunk
 from starfit.operators import revisions
 from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Totals
 from starfit.operators.lookup import Lookup
-from starfit.operators.revisions import PAIR
 from starfit.plans.models import write_model
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.outputs import Draft, Output, Version
-from starfit.sources.schemas import RATING_COLUMNS
+from starfit.sources.schemas import PAIR, RATING_COLUMNS
 
 log = logging.getLogger(__name__)
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators import audit, parsing, splitting
-from starfit.operators.revisions import PAIR
 from starfit.plans import ingest, snapshots, updates
-from starfit.sources.schemas import RATING_COLUMNS
+from starfit.sources.schemas import PAIR, RATING_COLUMNS
 from starfit.sources.scratch import new_folder
 from starfit.sources.tables import Inputs
 

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starfit.functions.measures import double, rmse
-from starfit.operators.effects import EffectsModel, Step, Totals, fit, main_effects
+from starfit.operators import diagnostics
+from starfit.operators.effects import EffectsModel, Step, fit, main_effects
 from starfit.operators.groups import Groups
-from starfit.operators.joint import fit_jointly
-from starfit.operators.lookup import Lookup, attach, distinct_keys
 from starfit.plans import models, updates
 from starfit.sources.schemas import RATING_COLUMNS
 from starfit.sources.scratch import new_folder
@@ -29,12 +26,7 @@ def fitted(inputs: Inputs, step: Step) -> EffectsModel:
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of always predicting the training mean: what every model has to beat."""
     inputs = Inputs(spark, data_dir)
-    train = inputs.train
-    items = Totals.of(train, "item_id")
-    known = Lookup(items.table, ["item_id"], n_rows=items.n_keys), distinct_keys(train, "user_id")
-    scored = attach(inputs.test, *known, how="left_semi")
-    errors = scored.agg(F.expr("count(*) AS n_scored"), rmse(double(items.mu)).alias("rmse"))
-    return errors.selectExpr(f"{items.n_ratings}L AS n_train", f"{double(items.mu)} AS mu", "*")
+    return diagnostics.mean_baseline(inputs.train, inputs.test)
 
 
 def item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +98,8 @@ def recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converged_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item and user effects as the joint penalised least-squares solution, which one pass only approaches."""
-    return main_effects(fit_jointly(Inputs(spark, data_dir).train).model)
+    stored = models.publish_joint_model(Inputs(spark, data_dir).train, new_folder(spark, "model"))
+    return main_effects(models.read_model(stored))
 
 
 def refresh_effects(spark: SparkSession, data_dir: str) -> DataFrame:

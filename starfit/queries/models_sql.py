@@ -32,7 +32,8 @@ scored AS (
            b_i IS NOT NULL AND b_u IS NOT NULL AS covered
     FROM (SELECT * FROM {with_groups(holdout)}, penalties) h
     LEFT JOIN item_effect i USING (lam, item_id) LEFT JOIN user_effect u USING (lam, user_id)
-    LEFT JOIN taste_effect USING (lam, user_id, item_group) LEFT JOIN audience_effect USING (lam, item_id, user_group))"""
+    LEFT JOIN taste_effect USING (lam, user_id, item_group)
+    LEFT JOIN audience_effect USING (lam, item_id, user_group))"""
 
 
 _ON_TEST = f"WITH {ladder()} SELECT user_id, item_id, rating, ts,"

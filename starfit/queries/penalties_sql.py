@@ -35,8 +35,8 @@ def _search(curves: str) -> str:
         SELECT c.*, {2 * level + 2} + (c.lam > b.lam)::INT, {level} FROM curves c
         JOIN (SELECT step, first(lam ORDER BY rmse, trial) AS lam FROM upto{level - 1} GROUP BY step) b
         ON c.step = b.step AND abs(c.lam - b.lam) = {distance})""")
-    parts.append("trials AS (SELECT * FROM upto4)")
-    parts.append("best AS (SELECT * FROM trials QUALIFY row_number() OVER (PARTITION BY step ORDER BY rmse, trial) = 1)")
+    parts.append("""trials AS (SELECT * FROM upto4),
+    best AS (SELECT * FROM trials QUALIFY row_number() OVER (PARTITION BY step ORDER BY rmse, trial) = 1)""")
     return ",\n".join(parts)
 
 

@@ -57,7 +57,8 @@ def _drift(kind: str) -> str:
 
 def _trend(series: str) -> str:
     smoothed = _loess(f"SELECT days, mean_residual FROM {series}", f"SELECT days FROM {series}")
-    return f"SELECT '{series}' AS series, days, mean_residual, fit AS trend FROM {series} JOIN ({smoothed}) USING (days)"
+    return f"""SELECT '{series}' AS series, days, mean_residual, fit AS trend
+    FROM {series} JOIN ({smoothed}) USING (days)"""
 
 
 def _band(n: str, low: str, middle: str, high: str) -> str:

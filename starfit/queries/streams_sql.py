@@ -18,7 +18,8 @@ SELECT kind, id, ts AS first_ts, from_feed FROM sides WHERE ts IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY ts, from_feed) = 1"""
 
 CURRENT_ITEM_EFFECTS = f"""WITH {USABLE_FEED},
-together AS (SELECT item_id, rating, false AS is_new FROM train_ratings UNION ALL SELECT item_id, rating, true FROM usable)
+together AS (
+    SELECT item_id, rating, false AS is_new FROM train_ratings UNION ALL SELECT item_id, rating, true FROM usable)
 SELECT item_id, count(*) AS n, count(*) FILTER (is_new) AS n_new,
        sum(rating - (SELECT avg(rating) FROM train_ratings)) / (count(*) + 3) AS b_i
 FROM together GROUP BY item_id"""

@@ -79,7 +79,7 @@ def cluster_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten titles of every learned item group, for a person to judge its theme."""
+    """The first ten titles of every learned item group, to show whether it has a theme."""
     train = Inputs(spark, data_dir).train
     return groups.preview(train, clustering.learn_groups(train, ITEM_GROUPING).table)
 
@@ -92,8 +92,8 @@ def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editors' shelves improved by k-means, under their own numbers."""
-    inputs = Inputs(spark, data_dir)
-    return clustering.refine_groups(inputs.train, ITEM_CORE, given_groups(inputs).items).table
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "groups")
+    return grouping.publish_refined_groups(inputs.train, ITEM_CORE, given_groups(inputs).items, folder).table("groups")
 
 
 def group_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:

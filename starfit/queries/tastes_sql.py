@@ -16,7 +16,8 @@ def _core(member: str, axis: str, top_n: int, min_rows: int = 10) -> str:
 
 def _matrix(member: str, axis: str, top_n: int) -> str:
     """Common table expressions with a core's `cells`, their `centered` values, and the `dense` grid of both."""
-    return f"""cells AS (SELECT {member}, {axis}, avg(rating) AS rating FROM ({_core(member, axis, top_n)}) GROUP BY ALL),
+    return f"""cells AS (
+    SELECT {member}, {axis}, avg(rating) AS rating FROM ({_core(member, axis, top_n)}) GROUP BY ALL),
 by_column AS (SELECT *, rating - avg(rating) OVER (PARTITION BY {axis}) AS v FROM cells),
 centered AS (SELECT {member}, {axis}, rating, v - avg(v) OVER (PARTITION BY {member}) AS value FROM by_column),
 dense AS (

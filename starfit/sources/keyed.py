@@ -23,6 +23,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         self.output = Output(spark, folder)
         self.keys = list(keys)
+        self._written: Version | None = None
 
     def exists(self) -> bool:
         return self.output.latest() is not None
@@ -32,23 +33,23 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole table."""
-        self.output.publish({"base": rows}, upserts=0)
+        self._written = self.output.publish({"base": rows}, keys=self.keys, upserts=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, one per key, replacing the stored rows of their keys."""
-        earlier = self.output.latest()
+        earlier = self._written or self.output.latest()
         if earlier is None:
             self.replace(rows)
             return
         number = earlier.facts["upserts"] + 1
-        draft = self.output.draft()
+        draft = self.output.draft(after=earlier)
         draft.keep(earlier, *earlier.entries)
         draft.write("changes", rows.withColumn("upsert_no", F.lit(number)))
         if number > UPSERTS_BETWEEN_REWRITES:
             self.replace(self._merged(draft))
         else:
-            draft.facts["upserts"] = number
-            draft.commit()
+            draft.facts.update(keys=self.keys, upserts=number)
+            self._written = draft.commit()
 
     def _merged(self, version: Version) -> DataFrame:
         base = version.table("base")

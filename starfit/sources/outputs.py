@@ -30,7 +30,7 @@ from starfit.sources.scratch import observed
 log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
-_VERSION_NAME = re.compile(r"(\d+)-[0-9a-f]{8}")
+_VERSION_NAME = re.compile(r"\d+-[0-9a-f]{8}")
 
 
 @dataclass
@@ -94,7 +94,7 @@ class Output:
 
     def latest(self) -> Version | None:
         """The newest finished version, if any run has finished."""
-        for _, name in reversed(self._started()):
+        for name in reversed(self._started()):
             manifest = f"{self.folder}/{name}/{_MANIFEST}"
             if self.files.exists(manifest):
                 return Version(self, name, **json.loads(self.files.read_text(manifest)))
@@ -107,9 +107,10 @@ class Output:
             raise FileNotFoundError(f"{self.folder} holds no finished output")
         return version
 
-    def draft(self) -> Draft:
-        number = max((number for number, _ in self._started()), default=0) + 1
-        return Draft(self, f"{number:06d}-{uuid.uuid4().hex[:8]}")
+    def draft(self, after: Version | None = None) -> Draft:
+        """Begin the next version. A writer that knows the latest one can give it, to save listing the folder."""
+        last = _number(after.name) if after else max(map(_number, self._started()), default=0)
+        return Draft(self, f"{last + 1:06d}-{uuid.uuid4().hex[:8]}")
 
     def publish(self, tables: dict[str, DataFrame], **facts: Any) -> Version:
         """Write `tables` as the next version."""
@@ -133,6 +134,16 @@ class Output:
         draft.facts["depends_on"] = depends_on
         return draft.commit()
 
-    def _started(self) -> list[tuple[int, str]]:
-        matches = map(_VERSION_NAME.fullmatch, self.files.names_in(self.folder))
-        return sorted((int(match[1]), match[0]) for match in matches if match)
+    def superseded(self) -> list[str]:
+        """The older subfolders that the latest version does not use, for whoever keeps the storage tidy."""
+        latest = self.current()
+        used = {part.split("/")[0] for entry in latest.entries.values() for part in entry["parts"]}
+        older = [name for name in self._started() if _number(name) < _number(latest.name)]
+        return [f"{self.folder}/{name}" for name in older if name not in used]
+
+    def _started(self) -> list[str]:
+        return sorted(filter(_VERSION_NAME.fullmatch, self.files.names_in(self.folder)), key=_number)
+
+
+def _number(version_name: str) -> int:
+    return int(version_name.partition("-")[0])

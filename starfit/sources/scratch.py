@@ -7,7 +7,8 @@ import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+
+from starfit.functions.measures import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,8 +36,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     """Have the next action on `rows` also compute `n_rows` and the given SQL aggregates."""
     observation = Observation()
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in {"n_rows": "count(*)", **measures}.items()]
-    return rows.observe(observation, *columns), observation
+    return rows.observe(observation, *named(measures, n_rows="count(*)")), observation
 
 
 def checkpoint(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

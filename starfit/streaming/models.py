@@ -1,4 +1,8 @@
-"""Streams that apply, watch and extend a fitted model. The model itself never changes."""
+"""Streams that apply, watch and extend a fitted model. The model itself never changes.
+
+A stream's state is only meaningful for the model that it was started with, so restart it with the
+same one, and give a new model a new destination.
+"""
 
 from __future__ import annotations
 
@@ -10,26 +14,28 @@ from starfit.functions.ratings import epoch_day
 from starfit.operators.effects import EffectsModel, shrunk_effect
 from starfit.operators.lookup import attach
 from starfit.operators.revisions import usable
+from starfit.sources.streams import Arrivals
 from starfit.streaming.sinks import Destination, StreamJob
 
 
-def score_arrivals(feed: DataFrame, model: EffectsModel, to: Destination) -> StreamJob:
+def score_arrivals(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
     """Append a row to `predictions` for every arrival; `pred` is null for an unknown user or item."""
-    return to.append("predictions", model.score(feed).select("arrival_no", "user_id", "item_id", "pred"))
+    scored = model.score(feed.stream, like=feed.backlog)
+    return to.append("predictions", scored.select("arrival_no", "user_id", "item_id", "pred"))
 
 
-def keep_daily_error(feed: DataFrame, model: EffectsModel, to: Destination) -> StreamJob:
+def keep_daily_error(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
     """Keep the model's coverage and RMSE per day of rating in `daily_error`. A late row corrects its own day."""
-    residuals = model.residuals(usable(feed).where("ts IS NOT NULL"))
-    days = residuals.groupBy(epoch_day("ts").alias("epoch_day")).agg(
+    scored = model.score(usable(feed.stream).where("ts IS NOT NULL"), like=feed.backlog)
+    days = scored.groupBy(epoch_day("ts").alias("epoch_day")).agg(
         F.expr("count(*) AS n_rows"),
-        F.expr("count(residual) AS n_scored"),
-        F.expr("sqrt(avg(residual * residual)) AS rmse"),
+        F.expr("count(pred) AS n_scored"),
+        F.expr("sqrt(avg((rating - pred) * (rating - pred))) AS rmse"),
     )
     return to.upsert("daily_error", ["epoch_day"], days)
 
 
-def keep_item_effects(feed: DataFrame, model: EffectsModel, to: Destination) -> StreamJob:
+def keep_item_effects(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
     """Keep `item_effects` as if the model's ratings and the `n_new` arrived ones were fitted together, at its mean."""
     fitted = model.effects["b_i"].stored().table
 
@@ -38,15 +44,15 @@ def keep_item_effects(feed: DataFrame, model: EffectsModel, to: Destination) ->
         both = batch.join(fitted, "item_id", "left")
         return both.selectExpr("item_id", f"{n} AS n", "n_new", f"{shrunk(total, n, model.lam)} AS b_i")
 
-    arrived = usable(feed).groupBy("item_id")
+    arrived = usable(feed.stream).groupBy("item_id")
     arrived = arrived.agg(F.expr("count(*) AS n_new"), F.expr(f"sum(rating - {double(model.mu)}) AS new_total"))
     initial = fitted.selectExpr("item_id", "n", "0L AS n_new", "b_i")
     return to.upsert("item_effects", ["item_id"], arrived, with_fitted_rows, initial)
 
 
-def keep_new_user_effects(feed: DataFrame, model: EffectsModel, to: Destination) -> StreamJob:
+def keep_new_user_effects(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
     """Keep in `new_user_effects` a `b_u` for users whom the model lacks, from their ratings of items it has."""
-    of_known_items = attach(usable(feed), model.effects["b_i"], how="inner")
-    counted = attach(of_known_items, model.effects["b_u"], how="left_anti")
+    of_known_items = attach(usable(feed.stream), model.effects["b_i"], how="inner", like=feed.backlog)
+    counted = attach(of_known_items, model.effects["b_u"], how="left_anti", like=feed.backlog)
     effects = shrunk_effect(counted, ["user_id"], f"rating - {double(model.mu)} - b_i", model.lam, "b_u")
     return to.upsert("new_user_effects", ["user_id"], effects)

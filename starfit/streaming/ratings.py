@@ -7,29 +7,31 @@ from pyspark.sql import functions as F
 
 from starfit.operators import parsing, revisions
 from starfit.operators.temporal import first_times_by_kind
-from starfit.sources.schemas import RATING_COLUMNS
+from starfit.sources.schemas import PAIR, RATING_COLUMNS
 from starfit.sources.scratch import checkpoint
+from starfit.sources.streams import Arrivals
 from starfit.streaming.sinks import Destination, StreamJob
 
 
-def ingest_lines(lines: DataFrame, catalog: DataFrame, to: Destination) -> StreamJob:
+def ingest_lines(lines: Arrivals, catalog: DataFrame, to: Destination) -> StreamJob:
     """Append good lines to the six-column table `ratings`, and all others to `quarantine`."""
-    ratings = parsing.describe_items(parsing.parse_ratings(lines), catalog)
-    return to.append("ratings", ratings).along_with(to.append("quarantine", parsing.rejected_ratings(lines)))
+    waiting = None if lines.backlog is None else parsing.parse_ratings(lines.backlog)
+    ratings = parsing.describe_items(parsing.parse_ratings(lines.stream), catalog, like=waiting)
+    return to.append("ratings", ratings).along_with(to.append("quarantine", parsing.rejected_ratings(lines.stream)))
 
 
-def keep_latest_ratings(feed: DataFrame, to: Destination) -> StreamJob:
+def keep_latest_ratings(feed: Arrivals, to: Destination) -> StreamJob:
     """Keep each pair's most recent rating in `current_ratings`, and unusable rows in `quarantine`.
 
     `n_versions` counts a pair's distinct ratings and times, so a resent row changes nothing.
     """
-    versions = revisions.usable(feed).select(*RATING_COLUMNS).dropDuplicates()
+    versions = revisions.usable(feed.stream).select(*RATING_COLUMNS).dropDuplicates()
     current = revisions.current_ratings(versions).withColumnRenamed("n_rows", "n_versions")
-    job = to.upsert("current_ratings", revisions.PAIR, current)
-    return job.along_with(to.append("quarantine", revisions.unusable(feed)))
+    job = to.upsert("current_ratings", PAIR, current)
+    return job.along_with(to.append("quarantine", revisions.unusable(feed.stream)))
 
 
-def keep_first_rating_times(feed: DataFrame, history: DataFrame, to: Destination) -> StreamJob:
+def keep_first_rating_times(feed: Arrivals, history: DataFrame, to: Destination) -> StreamJob:
     """Keep every item's and user's earliest time in `first_ratings`, and whether it came `from_feed`."""
     keys = ["kind", "id"]
     known, _ = checkpoint(first_times_by_kind(history.where("ts IS NOT NULL")))
@@ -38,5 +40,5 @@ def keep_first_rating_times(feed: DataFrame, history: DataFrame, to: Destination
         compared = batch.join(known.withColumnRenamed("first_ts", "known_ts"), keys, "left")
         return compared.where("known_ts IS NULL OR first_ts < known_ts").selectExpr(*batch.columns, "true AS from_feed")
 
-    earliest = first_times_by_kind(revisions.usable(feed).where("ts IS NOT NULL"))
+    earliest = first_times_by_kind(revisions.usable(feed.stream).where("ts IS NOT NULL"))
     return to.upsert("first_ratings", keys, earliest, earlier_than_known, known.withColumn("from_feed", F.lit(False)))

@@ -26,7 +26,8 @@ def test_from_text_files_to_recommendations_and_a_scored_feed(spark, odd_dir, tm
     picks = Output(spark, str(tmp_path / "picks")).current().table("recommendations").collect()
     assert {row.place for row in picks} == {1, 2}
 
-    run("stream-model", keep="predictions", model=model, feed=f"{odd_dir}/rating_feed.parquet", output=tmp_path / "live")
+    feed = f"{odd_dir}/rating_feed.parquet"
+    run("stream-model", keep="predictions", model=model, feed=feed, output=tmp_path / "live")
     n_arrivals = len(odd_tables.read_table(odd_dir, "rating_feed"))
     assert spark.read.parquet(str(tmp_path / "live" / "predictions")).count() == n_arrivals
 

@@ -3,11 +3,12 @@ from dataclasses import replace
 import pytest
 
 from starfit.operators import cores
-from starfit.operators.by_user import USER_ROWS_SETTING
 from starfit.operators.cores import ITEM_CORE
 from starfit.operators.matrix import RatingMatrix
+from starfit.operators.per_key import ROWS_PER_KEY_SETTING
+from starfit.queries import tastes, tastes_sql
 from starfit.sources.tables import small_table
-from tests.support import assert_rows, ratings_table, settings
+from tests.support import assert_matches_sql, assert_rows, ratings_table, settings
 
 EVERYTHING = replace(ITEM_CORE, min_rows=1)
 
@@ -40,6 +41,13 @@ def test_columns_are_centred_first_then_rows_and_gaps_are_filled_last(spark, row
     assert_rows(matrix_of(spark, rows).feature_vectors().drop("n_filled"), enumerate(expected))
 
 
+def test_a_core_too_wide_for_windows_gives_the_same_cells(spark, odd_dir, plan_log):
+    with settings(spark, {ROWS_PER_KEY_SETTING: 0}):
+        assert_matches_sql(tastes.centered_item_cells(spark, odd_dir), tastes_sql.CENTERED_ITEM_CELLS, odd_dir)
+        assert not [plan for plan in plan_log.plans() if "Window" in plan]
+        assert_matches_sql(tastes.group_cohesion(spark, odd_dir), tastes_sql.GROUP_COHESION, odd_dir)
+
+
 def test_the_wide_matrix_has_its_gaps_in_place(spark):
     rows = [[None, None, 1.0, None], [2.0, None, None, 3.0], [None, 4.0, 5.0, None]]
     matrix = matrix_of(spark, rows)
@@ -55,10 +63,10 @@ def test_an_empty_core_gives_zeros_and_no_vectors(spark):
     assert_rows(cores.mutual_core(ratings), [])
 
 
-@pytest.mark.parametrize("max_rows_per_user", [0, 1000])
-def test_a_chain_unravels_link_by_link_and_leaves_the_dense_block(spark, max_rows_per_user):
+@pytest.mark.parametrize("max_rows_per_key", [0, 1000])
+def test_a_chain_unravels_link_by_link_and_leaves_the_dense_block(spark, max_rows_per_key):
     chain = [(user, user + step, 3) for user in range(100, 106) for step in (0, 1)]
     block = [(1, 1, 3), (1, 2, 3), (2, 2, 3)] + [(2, 1, 3)] * 5000
-    with settings(spark, {USER_ROWS_SETTING: max_rows_per_user}):
+    with settings(spark, {ROWS_PER_KEY_SETTING: max_rows_per_key}):
         core = cores.mutual_core(ratings_table(spark, chain + block + [(1, 100, 3)]), min_rows=2)
     assert_rows(core, [("user", 1, 2), ("user", 2, 5001), ("item", 1, 5001), ("item", 2, 2)])

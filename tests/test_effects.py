@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from starfit.functions.measures import rmse
-from starfit.operators.by_user import USER_ROWS_SETTING
 from starfit.operators.effects import Step, fit, main_effects
 from starfit.operators.groups import Groups
 from starfit.operators.joint import fit_jointly
+from starfit.operators.per_key import ROWS_PER_KEY_SETTING
 from starfit.plans.models import load_model, save_model
 from starfit.queries import models
 from starfit.sources import schemas
@@ -116,10 +116,10 @@ def test_the_joint_fit_reaches_the_exact_solution(spark, small_dir, plan_log):
     plan_log.assert_scalable()
 
 
-@pytest.mark.parametrize("max_rows_per_user", [0, 1000])
-def test_the_joint_fit_with_a_hot_user_and_separate_communities(spark, odd_dir, max_rows_per_user):
+@pytest.mark.parametrize("max_rows_per_key", [0, 1000])
+def test_the_joint_fit_with_a_hot_user_and_separate_communities(spark, odd_dir, max_rows_per_key):
     ratings = with_hot_user(Inputs(spark, odd_dir).train)
-    with settings(spark, {USER_ROWS_SETTING: max_rows_per_user}):
+    with settings(spark, {ROWS_PER_KEY_SETTING: max_rows_per_key}):
         found = fit_jointly(ratings)
     assert found.converged
     assert_rows(main_effects(found.model), exact_joint_effects(ratings), tolerance=found.error_bound)

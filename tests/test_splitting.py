@@ -11,6 +11,8 @@ from starfit.queries import loading, loading_sql
 from starfit.sources.tables import Inputs, small_table
 from tests.support import assert_matches_sql, assert_rows, ratings_table, rows_of
 
+CLOSE_TOGETHER = [3 + n / 1e7 for n in range(50)]
+
 
 def breaks_of(ratings):
     return sorted(set(np.quantile(ratings, [0, 0.25, 0.5, 0.75, 1]).tolist()))
@@ -43,7 +45,7 @@ def test_values_at_ranks_are_exact(spark, kind, values):
 
 @pytest.mark.parametrize(
     "ratings",
-    [[3], [4, 4, 4], [1, 5], [1, 1, 1, 1, 5], [1, 5, 5, 5, 5], [0.5, 1, 2, 2.5, 4, 4.5], [3 + n / 1e7 for n in range(50)]],
+    [[3], [4, 4, 4], [1, 5], [1, 1, 1, 1, 5], [1, 5, 5, 5, 5], [0.5, 1, 2, 2.5, 4, 4.5], CLOSE_TOGETHER],
 )
 def test_strata_lie_between_the_distinct_quartiles(spark, ratings):
     table = ratings_table(spark, [(1, 1, rating) for rating in ratings])

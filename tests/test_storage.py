@@ -75,6 +75,9 @@ def test_the_newest_row_of_a_key_counts_before_and_after_a_rewrite(spark, folder
         assert_rows(table.read(), expected.items())
         layouts.append("changes" in table.output.current().entries)
     assert layouts == [False, True, True, False, True]
+    in_use = {Path(path).parent.parent.name for path in table.read().inputFiles()}
+    superseded = {Path(path).name for path in table.output.superseded()}
+    assert superseded == {path.name for path in Path(folder).iterdir()} - in_use
 
 
 def test_every_line_of_the_export_is_either_loaded_or_quarantined_unchanged(spark, tmp_path, folder):
@@ -84,11 +87,8 @@ def test_every_line_of_the_export_is_either_loaded_or_quarantined_unchanged(spar
         ingest.ingest_ratings(read_lines(spark, export), folder)
 
     version = Output(spark, folder).current()
-    longest = 10**18 - 1
-    assert_rows(
-        version.table("ratings"),
-        [(1, 10, 5.0, 100)] * 2 + [(2, 20, 3.5, 7), (3, 999, 0.5, None), (3, 10, 4.25, None), (longest, 30, 5.0, longest)],
-    )
+    unusual = [(2, 20, 3.5, 7), (3, 999, 0.5, None), (3, 10, 4.25, None), (10**18 - 1, 30, 5.0, 10**18 - 1)]
+    assert_rows(version.table("ratings"), [(1, 10, 5.0, 100)] * 2 + unusual)
     assert_rows(version.table("quarantine").where("reason IS NOT NULL").select("line"), zip(RATING_LINES[6:]))
     assert version.facts["n_repeated_pairs"] == 1
 

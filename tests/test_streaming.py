@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starfit.operators.effects import Step
+from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.operators.parsing import parse_catalog
-from starfit.queries import loading_sql, streams_sql
+from starfit.queries import loading_sql, streams, streams_sql
 from starfit.queries.models import fitted
 from starfit.sources import schemas
 from starfit.sources.keyed import KeyedTable
@@ -14,7 +15,7 @@ from starfit.sources.tables import Inputs
 from starfit.streaming import models, ratings
 from starfit.streaming.sinks import Destination
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, settings
 
 # Each job, what it needs besides the feed, and the table it should end with.
 JOBS = {
@@ -72,6 +73,18 @@ def test_a_batch_that_is_replayed_is_appended_once(spark, odd_dir, tmp_path):
     assert_rows(spark.read.parquet(str(folder / "quarantine")).select("line"), zip(odd_tables.RATING_LINES[6:]))
 
 
+def test_a_hot_user_in_the_backlog_is_salted_when_the_model_is_too_large_to_broadcast(spark, tmp_path, plan_log):
+    data_dir = odd_tables.write(tmp_path / "input")
+    burst = [(10**6 + n, 2, 10 * (1 + n % 9), 4.0, n * 100) for n in range(6000)]
+    feed = odd_tables.read_table(data_dir, "rating_feed") + burst
+    odd_tables.write_table(tmp_path / "input" / "rating_feed.parquet", feed, schemas.FEED)
+    with settings(spark, {BROADCAST_SETTING: 0}):
+        assert_matches_sql(streams.stream_daily_rmse(spark, data_dir), streams_sql.DAILY_ERROR, data_dir)
+        plan_log.plans()
+        assert_matches_sql(streams.stream_score_ratings(spark, data_dir), streams_sql.FEED_PREDICTIONS, data_dir)
+    assert [plan for plan in plan_log.plans() if "arrival_no" in plan and "_salt" in plan]
+
+
 def test_a_running_stream_picks_up_new_files_and_quarantines_unusable_rows(spark, tmp_path, folder):
     landing = tmp_path / "landing"
     landing.mkdir()

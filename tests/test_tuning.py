@@ -3,10 +3,10 @@ from pyspark.sql import functions as F
 
 from starfit.functions.measures import rmse
 from starfit.operators import tuning
-from starfit.operators.by_user import USER_ROWS_SETTING
 from starfit.operators.effects import Step, fit
 from starfit.operators.leaderboards import KEPT_STEPS
 from starfit.operators.lookup import BROADCAST_SETTING
+from starfit.operators.per_key import ROWS_PER_KEY_SETTING
 from starfit.operators.search import GRID, Choice, best_on_curve, coarse_to_fine
 from starfit.operators.splitting import covered
 from starfit.operators.sweep import open_sweep
@@ -48,7 +48,7 @@ def hot_case(spark, odd_dir):
     return train, inputs.test, groups, counted.count(), errors
 
 
-@pytest.mark.parametrize("limits", [{}, {USER_ROWS_SETTING: 0}, {USER_ROWS_SETTING: 0, BROADCAST_SETTING: 0}])
+@pytest.mark.parametrize("limits", [{}, {ROWS_PER_KEY_SETTING: 0}, {ROWS_PER_KEY_SETTING: 0, BROADCAST_SETTING: 0}])
 def test_a_sweep_agrees_with_separate_fits_however_it_handles_a_hot_user(spark, hot_case, limits):
     train, test, groups, n_scored, errors = hot_case
     with settings(spark, limits), open_sweep(train, test, Step.FULL, groups) as sweep:
@@ -73,6 +73,8 @@ def test_without_a_covered_test_row_nothing_is_best(spark, deepest):
     train, test = ratings_table(spark, [(1, 1, 3)]), ratings_table(spark, [(2, 1, 3), (1, 2, 3)])
     with open_sweep(train, test, deepest) as sweep:
         assert_rows(tuning.grid_table(sweep, deepest), [(lam, 0, None, False) for lam in GRID])
+        trials = tuning.trials_table(sweep, deepest)
+        assert_rows(trials.select("rmse", "best_lam", "best_rmse"), [(None, 0.0, 9999.0)] * 11)
 
 
 def test_a_predictor_that_skips_rows_cannot_win_by_it(spark):
