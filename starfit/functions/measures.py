@@ -16,6 +16,11 @@ def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[
     return [F.expr(f"{sql} AS {name}") for name, sql in {**(expressions or {}), **more}.items()]
 
 
+def summed(values: Mapping[str, str], over: str = "") -> dict[str, str]:
+    """The sums of SQL expressions under the same names, as aggregates or `over` a window."""
+    return {name: f"sum({value}) {over}" for name, value in values.items()}
+
+
 def double(value: float | None) -> str:
     """A number as an exact SQL double. Written plainly, Spark would read it as a decimal."""
     return "CAST(NULL AS double)" if value is None else f"({float(value)!r}D)"

@@ -6,11 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starfit.functions.measures import named
+from starfit.functions.measures import named, summed
+from starfit.operators.effects import Totals
 from starfit.operators.lookup import Lookup, attach, hot_key_spread, store_all
 from starfit.operators.per_key import aggregated, fits_one_task
+from starfit.session import shuffle_partitions
 from starfit.sources.schemas import PAIR
 
+_MIN_ROWS_PER_PARTITION = 500_000
+
 
 class UserRows:
     """A cached table over which sums per user are cheap. Use it in a `with` block, which frees the cache.
@@ -23,18 +27,19 @@ class UserRows:
     The cache keeps its lineage, so a lost executor only costs recomputing its partitions.
     """
 
-    def __init__(self, amounts: DataFrame, n_items: int, lookups: Sequence[Lookup] = (), part: str | None = None):
+    def __init__(self, amounts: DataFrame, items: Totals, lookups: Sequence[Lookup] = (), part: str | None = None):
         """`amounts` has `user_id`, `item_id` and columns that add up; `lookups` are attached to it.
 
-        `part` is a column by which each user's rows divide further.
+        `items` tells the size of the ratings. `part` is a column by which a user's rows divide further.
         """
         self._part = part
         self._together = hot_key_spread(amounts, "user_id") is None
         if not self._together:
             sums = {name: f"sum({name})" for name in amounts.columns if name not in PAIR}
             amounts = amounts.groupBy(*PAIR).agg(*named(sums))
-            self._together = fits_one_task(amounts.sparkSession, n_items)
-        self.rows = (self._partitioned(amounts, lookups) if self._together else attach(amounts, *lookups)).persist()
+            self._together = fits_one_task(amounts.sparkSession, items.n_keys)
+        rows = self._partitioned(amounts, items.n_ratings, lookups) if self._together else attach(amounts, *lookups)
+        self.rows = rows.persist()
 
     def __enter__(self) -> UserRows:
         return self
@@ -44,24 +49,23 @@ class UserRows:
 
     def with_sums(self, rows: DataFrame, per_user: dict[str, str], per_part: dict[str, str] | None = None) -> DataFrame:
         """Add to `rows`, derived from `self.rows`, the sums of SQL expressions over their user and over their part."""
-
-        def sums(values: dict[str, str], over: str = "") -> dict[str, str]:
-            return {name: f"sum({value}) {over}" for name, value in values.items()}
-
         if not self._together:
             levels = [(["user_id"], per_user), (["user_id", self._part], per_part)]
-            return attach(rows, *[aggregated(rows, keys, sums(values)) for keys, values in levels if values])
+            return attach(rows, *[aggregated(rows, keys, summed(values)) for keys, values in levels if values])
         if not per_part:
-            return rows.select("*", *named(sums(per_user, "OVER (PARTITION BY user_id)")))
+            return rows.select("*", *named(summed(per_user, "OVER (PARTITION BY user_id)")))
         # Two frames over the same order take a single window operator, where two partitionings take two.
         ordered = f"PARTITION BY user_id ORDER BY {self._part} RANGE BETWEEN"
-        of_user = sums(per_user, f"OVER ({ordered} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)")
-        of_part = sums(per_part, f"OVER ({ordered} CURRENT ROW AND CURRENT ROW)")
+        of_user = summed(per_user, f"OVER ({ordered} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)")
+        of_part = summed(per_part, f"OVER ({ordered} CURRENT ROW AND CURRENT ROW)")
         return rows.select("*", *named(of_user | of_part))
 
-    def _partitioned(self, rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    def _partitioned(self, rows: DataFrame, n_rows: int, lookups: Sequence[Lookup]) -> DataFrame:
         """Joins that leave the rows in place come after the shuffle, which then has fewer columns to move."""
         in_place = [lookup for lookup in store_all(lookups) if lookup.keys == ["user_id"] or lookup.fits_broadcast]
         rows = attach(rows, *[lookup for lookup in lookups if lookup not in in_place])
-        rows = attach(rows.repartition("user_id"), *in_place, skewed=False)
+        # Spark does not merge the small partitions of a cached table, so a small table is given few.
+        spark = rows.sparkSession
+        n_useful = max(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_PARTITION)
+        rows = attach(rows.repartition(min(n_useful, shuffle_partitions(spark)), "user_id"), *in_place, skewed=False)
         return rows.sortWithinPartitions(["user_id", self._part] if self._part else ["user_id"])

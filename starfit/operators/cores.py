@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.operators.by_user import UserRows
+from starfit.operators.effects import item_totals
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated
 from starfit.sources.scratch import checkpoint
@@ -117,9 +118,9 @@ def mutual_core(ratings: DataFrame, min_rows: int = 10) -> DataFrame:
     one iteration to the next. It can only shrink, and the block is found when it stops doing so.
     """
     enough = f"n >= {min_rows}"
-    counts, measured = checkpoint(activity(ratings, "item_id"), n_kept=f"count(IF({enough}, 1, NULL))")
-    items, n_items = Lookup(counts.where(enough), ["item_id"], n_rows=measured["n_kept"]), measured["n_rows"]
-    with UserRows(ratings.selectExpr("user_id", "item_id", "1L AS n"), n_items) as by_user:
+    totals = item_totals(ratings)
+    items = Lookup(totals.table.where(enough), ["item_id"])
+    with UserRows(ratings.selectExpr("user_id", "item_id", "1L AS n"), totals) as by_user:
         while True:
             block = by_user.with_sums(attach(by_user.rows, items, how="left_semi"), {"user_n": "n"})
             block = block.where(f"user_n >= {min_rows}")

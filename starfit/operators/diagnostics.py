@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, named, rmse, shrunk, support_label
-from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit, item_totals
+from starfit.operators.effects import DEFAULT_LAM, Step, fit, item_totals
 from starfit.operators.groups import Groups
 from starfit.operators.lookup import Lookup, attach, distinct_keys
 from starfit.operators.per_key import aggregated
 from starfit.operators.smoothing import Loess
+from starfit.operators.sweep import Sweep
 from starfit.operators.temporal import TimeModel, daily_means, first_times
+from starfit.operators.tuning import item_model_penalty
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import labelled, small_table, union_all
 
@@ -31,10 +33,10 @@ def mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     return errors.selectExpr(f"{items.n_ratings}L AS n_train", f"{double(items.mu)} AS mu", "*")
 
 
-def covered_residuals(item_model: EffectsModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """The item model's residuals on the test rows whose user and item both occur in `train`."""
-    of_known_users = attach(test, distinct_keys(train, "user_id"), how="left_semi")
-    return item_model.residuals(of_known_users).where("residual IS NOT NULL")
+def tuned_item_residuals(sweep: Sweep, test: DataFrame) -> DataFrame:
+    """The residuals on the covered test rows of the item model, at its best penalty in an item-level `sweep`."""
+    model = sweep.items.model("b_i", item_model_penalty(sweep))
+    return model.residuals(attach(test, sweep.known_users, how="left_semi")).where("residual IS NOT NULL")
 
 
 def residual_drift(residuals: DataFrame, history: DataFrame, clock: str) -> DataFrame:
@@ -101,9 +103,8 @@ def error_by_support(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM
 
 def group_affinity(train: DataFrame, groups: Groups, lam: float = DEFAULT_LAM) -> DataFrame:
     """Per user group and item group, the mean residual that item and user effects leave, and its support."""
-    residuals = groups.assign(fit(train, Step.ITEM_USER, lam).residuals(train))
-    per_user = residuals.groupBy("user_group", "item_group", "user_id")
-    per_user = per_user.agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS total"))
-    return per_user.groupBy("user_group", "item_group").agg(
-        F.expr("sum(n) AS n"), F.expr("count(*) AS n_users"), F.expr("sum(total) / sum(n) AS mean_residual")
+    # A user's effect for an item group is a shrunk sum of these very residuals.
+    tastes = attach(fit(train, Step.ITEM_GROUP, lam, groups).table("b_ui"), groups.users, skewed=False)
+    return tastes.groupBy("user_group", "item_group").agg(
+        *named(n="sum(n)", n_users="count(*)", mean_residual=f"sum(b_ui * (n + {double(lam)})) / sum(n)")
     )

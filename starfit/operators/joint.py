@@ -51,7 +51,7 @@ def fit_jointly(
     penalty, scale = double(lam), f"(n + {double(lam)})"
     amounts = ratings.selectExpr("user_id", "item_id", "1L AS n", f"rating - {double(totals.mu)} AS total")
 
-    with UserRows(amounts, totals.n_keys) as by_user:
+    with UserRows(amounts, totals) as by_user:
         rows = by_user.with_sums(by_user.rows, {"user_n": "n", "user_total": "total"})
         items = rows.groupBy("item_id").agg(
             F.expr("sum(n) AS n"),

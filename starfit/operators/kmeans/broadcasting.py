@@ -64,10 +64,15 @@ class _Start:
 
 def run(vectors: Vectors, ks: Sequence[int], schedule: Schedule, starts_per_pass: int) -> list[Clustering]:
     starts = [_Start(number, k) for number, k in enumerate(ks)]
-    while running := [start for start in starts if not start.finished][:starts_per_pass]:
-        tallies = _tally(vectors, running)
-        for start in running:
-            start.advance(tallies[start.number], schedule)
+    # The cache only saves reading the checkpoint again; a lost executor's share comes back from there.
+    vectors.table.persist()
+    try:
+        while running := [start for start in starts if not start.finished][:starts_per_pass]:
+            tallies = _tally(vectors, running)
+            for start in running:
+                start.advance(tallies[start.number], schedule)
+    finally:
+        vectors.table.unpersist()
     return [_result(vectors, start) for start in starts]
 
 

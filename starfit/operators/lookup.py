@@ -10,13 +10,13 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, MapType, StringType, StructField, StructType
 
-from starfit.session import side_by_side
+from starfit.session import shuffle_partitions, side_by_side
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import small_table
 
@@ -37,9 +37,8 @@ _PIECES_PER_PARTITION = 8
 class Lookup:
     """A table with at most one row per key, to be joined to many rows.
 
-    `keys` starts with the column in which the rows may be skewed. `values` are the columns that a
-    join brings along, and `default` stands in for them where they are absent or null. With
-    `match_nulls`, a null key is a key like any other.
+    `values` are the columns that a join brings along, and `default` stands in for them where they
+    are absent or null. With `match_nulls`, a null key is a key like any other.
 
     Give `n_rows` for a table that is already stored. Otherwise the table is computed, counted and
     checkpointed by the first join that uses it, so that its work is never done twice.
@@ -121,53 +120,56 @@ def attach(
     that are costly to compute, `like` is a table with similar keys to search instead.
     """
     searched = rows if like is None else like
+    spread_of = cache(partial(hot_key_spread, searched))
     joined = rows
-    spreads: dict[str, DataFrame | None] = {}
     for lookup in store_all(lookups):
         table = lookup.table.select(*lookup.keys, *lookup.values)
-        lead = lookup.keys[0]
         if lookup.fits_broadcast:
             joined = _join(joined, F.broadcast(table), lookup.keys, how, lookup.match_nulls)
         else:
-            if lead not in spreads:
-                spreads[lead] = hot_key_spread(searched, lead) if skewed and not searched.isStreaming else None
-            joined = _shuffled_join(joined, table, lookup, how, spreads[lead])
+            # Keys that an earlier lookup brought are left out, so that the search repeats no join.
+            given = [key for key in lookup.keys if key in searched.columns]
+            spread = spread_of(*given) if skewed and given and not searched.isStreaming else None
+            joined = _shuffled_join(joined, table, lookup, how, spread)
         if lookup.default is not None:
             joined = joined.withColumns({name: F.coalesce(name, F.lit(lookup.default)) for name in lookup.values})
     return joined
 
 
-def hot_key_spread(rows: DataFrame, key: str) -> DataFrame | None:
-    """Over how many tasks (`_n_salts`) to spread each hot value of `key`; None if there is none.
+def hot_key_spread(rows: DataFrame, *keys: str) -> DataFrame | None:
+    """Over how many tasks (`_n_salts`) to spread each hot value of `keys`; None if there is none.
 
     A value is hot if it alone would fill more than half of an average shuffle partition, so the
     result has fewer rows than twice the number of partitions.
     """
-    n_partitions = _shuffle_partitions(rows)
-    counts = rows.select(key).sample(_PROBED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("n"), F.grouping(key))
-    busiest = counts.toDF(key, "n", "is_total").orderBy(F.desc("is_total"), F.desc("n")).take(2 * n_partitions)
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    probed = rows.select(*keys).sample(_PROBED_SHARE, seed=0)
+    counts = probed.select(F.struct(*keys).alias("key")).rollup("key").agg(F.count("*").alias("n"))
+    # The rollup's grand total is the one row without a key, and sorts first.
+    total, *busiest = counts.orderBy(F.desc("n"), "key").take(2 * n_partitions) or [None]
     hot = [
-        (row[key], math.ceil(_PIECES_PER_PARTITION * n_partitions * row.n / busiest[0].n))
-        for row in busiest[1:]
-        if row.n >= _MIN_SIGHTINGS and 2 * n_partitions * row.n > busiest[0].n
+        (*row.key, math.ceil(_PIECES_PER_PARTITION * n_partitions * row.n / total.n))
+        for row in busiest
+        if row.n >= _MIN_SIGHTINGS and 2 * n_partitions * row.n > total.n
     ]
-    return small_table(rows.sparkSession, hot, f"{key} {dict(rows.dtypes)[key]}, _n_salts int") if hot else None
+    schema = StructType([*probed.schema, StructField("_n_salts", IntegerType())])
+    return small_table(rows.sparkSession, hot, schema) if hot else None
 
 
 def _shuffled_join(rows: DataFrame, table: DataFrame, lookup: Lookup, how: str, spread: DataFrame | None) -> DataFrame:
     keys = lookup.keys
     if spread is not None:
         # The partition number separates even identical rows, and is the same when a task is retried.
-        rows = _salted(rows, spread, keys[0], "spark_partition_id() % coalesce(_n_salts, 1)")
-        table = _salted(table, spread, keys[0], "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+        rows = _salted(rows, spread, "spark_partition_id() % coalesce(_n_salts, 1)")
+        table = _salted(table, spread, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
         keys = [*keys, "_salt"]
-    hashable = lookup.n_bytes <= _HASHED_BYTES_PER_TASK * _shuffle_partitions(rows)
-    table = table.hint("shuffle_hash" if hashable else "merge")
+    hashable = lookup.n_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    table = table.hint("shuffle_hash" if hashable and not rows.isStreaming else "merge")
     return _join(rows, table, keys, how, lookup.match_nulls).drop("_salt")
 
 
-def _salted(side: DataFrame, spread: DataFrame, key: str, salt: str) -> DataFrame:
-    side = _join(side, F.broadcast(spread), [key], "left", match_nulls=True)
+def _salted(side: DataFrame, spread: DataFrame, salt: str) -> DataFrame:
+    side = _join(side, F.broadcast(spread), spread.columns[:-1], "left", match_nulls=True)
     return side.selectExpr("*", f"{salt} AS _salt").drop("_n_salts")
 
 
@@ -186,7 +188,3 @@ def _extra_bytes(field: StructField) -> str | None:
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
         return f"3 * octet_length(CAST({field.name} AS string))"
     return None
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

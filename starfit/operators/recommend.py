@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.measures import double
 from starfit.operators.effects import EffectsModel
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, store_all
 from starfit.operators.per_key import aggregated
 from starfit.sources.schemas import PAIR
 
@@ -40,7 +40,9 @@ def recommend(model: EffectsModel, rated: DataFrame, top_n: int = 10) -> DataFra
         "user_id", *_RANKING, f"{double(model.mu)} + b_u + b_ui AS own_terms", f"{top_n} + n_blockers AS depth"
     )
 
-    unrated = attach(_contenders(heads, rankings), blockers, how="left_anti", skewed=False)
+    deepest = top_n + (n_blockers.table.agg(F.max("n_blockers")).first()[0] or 0)
+    contenders = _contenders(heads, rankings.table.where(f"n_ahead < {deepest}"))
+    unrated = attach(contenders, blockers, how="left_anti", skewed=False)
     place = f"row_number() OVER (PARTITION BY user_id ORDER BY rint(pred * 1e{DECIMALS}) DESC, item_id)"
     return unrated.selectExpr("user_id", f"{place} AS place", "item_id", "pred").where(f"place <= {top_n}")
 
@@ -73,18 +75,18 @@ def _blockers(model: EffectsModel, rated: DataFrame, rankings: Lookup, top_n: in
     return Lookup(placed.where(f"n_ahead < {top_n} + n_rated").select(*PAIR, "item_group").distinct(), PAIR).stored()
 
 
-def _contenders(heads: DataFrame, rankings: Lookup) -> DataFrame:
+def _contenders(heads: DataFrame, ranked: DataFrame) -> DataFrame:
     """`(user_id, item_id, pred)` for the items of each head that can still be among the user's best.
 
     A head holds enough unrated items by itself, so a user's last pick is no worse than the end of
     any of their heads.
     """
-    ends = rankings.table.selectExpr(*_RANKING, "position AS depth", "appeal")
-    heads = attach(heads, Lookup(ends, [*_RANKING, "depth"], ["appeal"], n_rows=rankings.n_rows))
+    ends = Lookup(ranked.selectExpr(*_RANKING, "position AS depth", "appeal"), [*_RANKING, "depth"], ["appeal"])
+    tiers = aggregated(ranked, [*_RANKING, "n_ahead"], {"tier": "collect_list(struct(item_id, appeal))"})
+    store_all([ends, tiers])
     good_enough = f"max(own_terms + appeal) OVER (PARTITION BY user_id) - {_CLEAR_LEAD}"
-    slots = heads.selectExpr("* EXCEPT (appeal)", f"{good_enough} AS good_enough")
+    slots = attach(heads, ends).selectExpr("* EXCEPT (appeal)", f"{good_enough} AS good_enough")
     slots = slots.selectExpr("* EXCEPT (depth)", "explode(sequence(0, depth - 1)) AS n_ahead")
-    tiers = aggregated(rankings.table, [*_RANKING, "n_ahead"], {"tier": "collect_list(struct(item_id, appeal))"})
     return (
         attach(slots, tiers, how="inner")
         .selectExpr("user_id", "own_terms", "good_enough", "inline(tier)")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.measures import double
 from starfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING
-from starfit.operators.lookup import Lookup, attach, distinct_keys
+from starfit.operators.lookup import Lookup, attach, distinct_keys, store_all
 from starfit.operators.selection import values_at_ranks
 from starfit.session import side_by_side
 from starfit.sources.scratch import checkpoint_columnar
@@ -38,9 +38,7 @@ def stratified_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: i
     return _draw(keyed, breaks, share, seed).select(*ratings.columns, "stratum", "drawn")
 
 
-def split_off(
-    ratings: DataFrame, rest: str, holdout: str, seed: int, share: float = HOLDOUT_SHARE
-) -> DataFrame:
+def split_off(ratings: DataFrame, rest: str, holdout: str, seed: int, share: float = HOLDOUT_SHARE) -> DataFrame:
     """Add `drawn` and `split`: `holdout` for drawn rows whose user and item occur undrawn, else `rest`."""
     keyed, breaks = _keyed_with_breaks(ratings)
     held = _hold_out(_draw(keyed, breaks, share, seed))
@@ -97,16 +95,19 @@ def strata_breaks(ratings: DataFrame) -> list[float]:
 
     The strata are the right-closed intervals between them, the lowest including the minimum.
     """
-    positions: list[Fraction] = []
+
+    def positions(last_rank: int) -> list[Fraction]:
+        return [Fraction(last_rank * quarter, 4) for quarter in range(5)]
 
     def neighbouring_ranks(n: int) -> list[int]:
-        positions.extend(Fraction((n - 1) * quarter, 4) for quarter in range(5))
-        return [nearest(position) for position in positions for nearest in (math.floor, math.ceil)]
+        return [nearest(position) for position in positions(n - 1) for nearest in (math.floor, math.ceil)]
 
     values = ratings.selectExpr("0 AS group", "rating AS value")
     at = values_at_ranks(values, neighbouring_ranks, (LOWEST_RATING, HIGHEST_RATING)).get(0)
+    if at is None:
+        return []
     breaks = set()
-    for position in positions:
+    for position in positions(max(at)):
         below, above = at[math.floor(position)], at[math.ceil(position)]
         breaks.add(below + (above - below) * float(position % 1))
     return sorted(breaks)
@@ -173,5 +174,10 @@ def _hold_out(drawn: DataFrame, among: str = "true") -> DataFrame:
         ids = drawn.where(among).groupBy(key).agg(F.expr(f"bool_and(drawn) AS {key}_lost")).where(f"{key}_lost")
         return Lookup(ids, [key], [f"{key}_lost"], default=False)
 
-    rows = attach(drawn, wholly_drawn("item_id"), wholly_drawn("user_id"))
-    return rows.select(*drawn.columns, F.expr("drawn AND NOT item_id_lost AND NOT user_id_lost AS held"))
+    lost = store_all([wholly_drawn("item_id"), wholly_drawn("user_id")])
+    held = F.expr("drawn AND NOT item_id_lost AND NOT user_id_lost AS held")
+    if all(ids.fits_broadcast for ids in lost):
+        return attach(drawn, *lost).select(*drawn.columns, held)
+    # Reading the rows twice costs less than shuffling the undrawn ones, which need no join.
+    joined = attach(drawn.where("drawn"), *lost).select(*drawn.columns, held)
+    return joined.unionByName(drawn.where("NOT drawn").selectExpr("*", "false AS held"))

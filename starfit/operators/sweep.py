@@ -1,14 +1,15 @@
 """Holdout error of the model ladder at many penalties, without fitting a model for each.
 
-Training and holdout ratings are summed into the same cells, as deviations from the training mean:
+Training and holdout ratings go into one table of cells. A cell is a rating, or the sum of several
+that get the same prediction, as deviations from the training mean:
 
     n, total          count and sum of the training rows
     held, held_total  count and sum of the holdout rows
     held_squares      sum of squares of the holdout rows
 
-All rows of a cell get the same prediction, and predicting `mu + e` takes `e * (2 * held_total -
-held * e)` off their squared error. So one pass over the cells, with a column `e` per penalty, fits
-and scores every model at once. No effect table is built and no holdout row is joined to one.
+Predicting `mu + e` instead of `mu` takes `e * (2 * held_total - held * e)` off a cell's squared
+error. So one pass over the cells, with a column `e` per penalty, fits and scores every model at
+once. No effect table is built and no holdout row is joined to one.
 
 A holdout row counts if its user and its item both occur in the training ratings.
 """
@@ -16,13 +17,15 @@ A holdout row counts if its user and its item both occur in the training ratings
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
+from itertools import batched
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starfit.functions.measures import double, shrunk
+from starfit.functions.measures import double, named, shrunk, summed
 from starfit.operators.by_user import UserRows
 from starfit.operators.effects import Step, Totals, item_totals
 from starfit.operators.groups import Groups
@@ -45,84 +48,82 @@ _CELL_EFFECTS = {
 _Trial = tuple[Step, float]
 
 
+@dataclass
 class Sweep:
-    """Measures trials against one holdout. Get one from `open_sweep`."""
+    """Measures trials against one holdout, and remembers them. Get one from `open_sweep`.
 
-    def __init__(self, items: Totals, deepest: Step, cells: DataFrame, by_user: UserRows | None = None):
-        self.items = items
-        self.spark = cells.sparkSession
-        self.n_scored: int | None = None
-        self._deepest = deepest
-        self._cells = cells
-        self._by_user = by_user
-        self._known: dict[_Trial, float | None] = {}
+    A sweep of the item model has the `known_users`, and a deeper one has its cells `by_user`.
+    """
+
+    items: Totals
+    deepest: Step
+    cells: DataFrame
+    known_users: Lookup | None = None
+    by_user: UserRows | None = None
+    n_scored: int | None = None
+    _errors: dict[_Trial, float | None] = field(default_factory=dict)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.cells.sparkSession
 
     def __call__(self, trials: Sequence[_Trial]) -> list[float | None]:
         """The RMSE of each `(step, lam)`, or None if no holdout row counts. Sets `n_scored`."""
-        wanted = [trial for trial in dict.fromkeys(trials) if trial not in self._known]
+        wanted = [(step, float(lam)) for step, lam in dict.fromkeys(trials) if (step, lam) not in self._errors]
         for step, _ in wanted:
-            if step is Step.TIME or step > self._deepest:
+            if step is Step.TIME or step > self.deepest:
                 raise ValueError(f"this sweep cannot measure the {step.name} model")
-        lams = sorted({lam for _, lam in wanted})
-        per_pass = PENALTIES_PER_PASS if self._by_user else len(GRID)
-        for start in range(0, len(lams), per_pass):
-            self._measure([trial for trial in wanted if trial[1] in lams[start : start + per_pass]])
-        return [self._known[trial] for trial in trials]
+        for lams in batched(_penalties(wanted, Step.MEAN), PENALTIES_PER_PASS if self.by_user else len(GRID)):
+            self._measure([(step, lam) for step, lam in wanted if lam in lams])
+        return [self._errors[trial] for trial in trials]
 
     def curve(self, step: Step, lams: Sequence[float] = GRID) -> dict[float, float | None]:
         return dict(zip(lams, self([(step, lam) for lam in lams])))
 
     def _measure(self, trials: list[_Trial]) -> None:
         """One pass over the cells."""
-        tags = {lam: tag for tag, lam in enumerate(dict.fromkeys(lam for _, lam in trials))}
-
-        def reaching(step: Step) -> dict[float, int]:
-            return {lam: tags[lam] for deepest, lam in trials if deepest >= step}
-
-        cells = self._with_effects(reaching(Step.ITEM), reaching(Step.ITEM_USER), reaching(Step.ITEM_GROUP))
+        cells = self._with_effects(trials)
         sums = {"held": "held", "held_squares": "held_squares"}
         gains = []
-        for number, (step, lam) in enumerate(trials):
-            effects = " + ".join(f"{name}_{tags[lam]}" for name in _CELL_EFFECTS[step]) or "0D"
-            sums[f"gain_{number}"] = _gain(effects, "held_total")
-            gains.append(f"gain_{number}")
+        for step, lam in trials:
+            effects = " + ".join(_column(name, lam) for name in _CELL_EFFECTS[step]) or "0D"
+            gain = _column(f"gain_{step:d}", lam)
+            sums[gain] = _gain(effects, "held_total")
             if step is Step.FULL:
                 # The last effect is fitted on what is left per item and user group, and adds its own gain.
-                left, held_left = f"left_{number}", f"held_left_{number}"
+                left, held_left = _column("left", lam), _column("held_left", lam)
                 sums |= {"n": "n", left: f"total - n * ({effects})", held_left: f"held_total - held * ({effects})"}
-                gains[-1] += f" + IF(n > 0, {_gain(shrunk(left, 'n', lam), held_left)}, 0)"
-        if reaching(Step.FULL):
-            summed = [F.expr(f"sum({value}) AS {name}") for name, value in sums.items()]
-            cells = cells.groupBy("item_id", "user_group").agg(*summed)
+                gain += f" + IF(n > 0, {_gain(shrunk(left, 'n', lam), held_left)}, 0)"
+            gains.append(gain)
+        if _penalties(trials, Step.FULL):
+            cells = cells.groupBy("item_id", "user_group").agg(*named(summed(sums)))
         else:
-            cells = cells.selectExpr(*[f"{value} AS {name}" for name, value in sums.items()])
+            cells = cells.select(*named(sums))
 
         totals = cells.where("held > 0").selectExpr(*[f"sum({value})" for value in ["held", "held_squares", *gains]])
         n_scored, squares, *gained = totals.first()
         self.n_scored = n_scored or 0
         for trial, gain in zip(trials, gained):
-            self._known[trial] = math.sqrt(max(squares - gain, 0.0) / n_scored) if n_scored else None
-
-    def _with_effects(self, b_i: dict[float, int], b_u: dict[float, int], b_ui: dict[float, int]) -> DataFrame:
-        """The cells of known users, with a column `<effect>_<tag>` for each penalty given for that effect."""
-        item_effects = {tag: shrunk("item_total", "item_n", lam) for lam, tag in b_i.items()}
-        columns = [f"{sql} AS b_i_{tag}" for tag, sql in item_effects.items()]
-        if self._by_user is None:
-            return self._cells.selectExpr("*", *columns)
-
-        def left_by_items(level: str, tags: dict[float, int]) -> dict[str, str]:
-            left = {f"{level}_{tag}": f"total - n * {item_effects[tag]}" for tag in tags.values()}
-            return {f"{level}_n": "n", **left}
-
-        per_taste = left_by_items("taste", b_ui) if b_ui else None
-        cells = self._by_user.with_sums(self._cells, left_by_items("user", b_u), per_taste)
-        columns += [f"{shrunk(f'user_{tag}', 'user_n', lam)} AS b_u_{tag}" for lam, tag in b_u.items()]
-        tastes = {tag: shrunk(f"taste_{tag} - taste_n * b_u_{tag}", "taste_n", lam) for lam, tag in b_ui.items()}
-        return (
-            cells.where("user_n > 0")
-            .selectExpr("*", *columns)
-            .selectExpr("*", *[f"IF(taste_n > 0, {sql}, 0) AS b_ui_{tag}" for tag, sql in tastes.items()])
-        )
+            self._errors[trial] = math.sqrt(max(squares - gain, 0.0) / n_scored) if n_scored else None
+
+    def _with_effects(self, trials: list[_Trial]) -> DataFrame:
+        """The cells of known users, with a column for each effect and penalty that a trial needs."""
+        b_i = {lam: shrunk("item_total", "item_n", lam) for lam in _penalties(trials, Step.ITEM)}
+        main_effects = {_column("b_i", lam): effect for lam, effect in b_i.items()}
+        if self.by_user is None:
+            return self.cells.select("*", *named(main_effects))
+
+        # Both user terms are fitted from sums of what the item effect leaves.
+        per_user, per_taste, tastes = {"user_n": "n"}, {}, {}
+        for lam in _penalties(trials, Step.ITEM_USER):
+            per_user[_column("user_left", lam)] = f"total - n * {b_i[lam]}"
+            main_effects[_column("b_u", lam)] = shrunk(_column("user_left", lam), "user_n", lam)
+        for lam in _penalties(trials, Step.ITEM_GROUP):
+            per_taste |= {"taste_n": "n", _column("taste_left", lam): f"total - n * {b_i[lam]}"}
+            left = f"{_column('taste_left', lam)} - taste_n * {_column('b_u', lam)}"
+            tastes[_column("b_ui", lam)] = f"IF(taste_n > 0, {shrunk(left, 'taste_n', lam)}, 0)"
+        cells = self.by_user.with_sums(self.cells, per_user, per_taste).where("user_n > 0")
+        return cells.select("*", *named(main_effects)).select("*", *named(tastes))
 
 
 @contextmanager
@@ -132,8 +133,8 @@ def open_sweep(train: DataFrame, holdout: DataFrame, deepest: Step, groups: Grou
     The item model needs only one cell per item. Deeper models need them apart by user as well.
     """
     groups = deepest.groups_used(groups)
-    lookups = groups.lookups if deepest > Step.ITEM else [distinct_keys(train, "user_id")]
-    items = item_totals(train, lookups)
+    known_users = distinct_keys(train, "user_id")
+    items = item_totals(train, groups.lookups if deepest > Step.ITEM else [known_users])
     mu = double(items.mu)
     item_table = items.table.selectExpr("item_id", "n AS item_n", f"total - n * {mu} AS item_total")
     item_side = Lookup(item_table, ["item_id"], ["item_n", "item_total"], n_rows=items.n_keys)
@@ -141,17 +142,26 @@ def open_sweep(train: DataFrame, holdout: DataFrame, deepest: Step, groups: Grou
     trained = {"n": "1L", "total": f"rating - {mu}"}
     held = {"held": "1L", "held_total": f"rating - {mu}", "held_squares": f"(rating - {mu}) * (rating - {mu})"}
     if deepest <= Step.ITEM:
-        cells = attach(holdout, *lookups, how="left_semi").groupBy("item_id")
-        cells = cells.agg(*[F.expr(f"sum({value}) AS {name}") for name, value in held.items()])
-        yield Sweep(items, deepest, checkpoint(attach(cells, item_side, how="inner", skewed=False))[0])
+        cells = attach(holdout, known_users, how="left_semi").groupBy("item_id").agg(*named(summed(held)))
+        cells, _ = checkpoint(attach(cells, item_side, how="inner", skewed=False))
+        yield Sweep(items, deepest, cells, known_users=known_users)
         return
 
     def as_cells(rows: DataFrame, amounts: dict[str, str]) -> DataFrame:
         return rows.selectExpr("user_id", "item_id", *[f"{amounts.get(name, 0)} AS {name}" for name in trained | held])
 
     cells = as_cells(train, trained).union(as_cells(holdout, held))
-    with UserRows(cells, items.n_keys, [item_side, *lookups], "item_group" if groups.items else None) as by_user:
-        yield Sweep(items, deepest, by_user.rows.where("item_n IS NOT NULL"), by_user)
+    with UserRows(cells, items, [item_side, *groups.lookups], "item_group" if groups.items else None) as by_user:
+        yield Sweep(items, deepest, by_user.rows.where("item_n IS NOT NULL"), by_user=by_user)
+
+
+def _penalties(trials: list[_Trial], step: Step) -> list[float]:
+    """The penalties at which some trial needs the term that `step` adds."""
+    return sorted({lam for deepest, lam in trials if deepest >= step})
+
+
+def _column(name: str, lam: float) -> str:
+    return re.sub(r"\W", "_", f"{name}_at_{lam}".replace("-", "minus_"))
 
 
 def _gain(effect: str, held_total: str) -> str:

@@ -62,15 +62,14 @@ def _item_model_section(study: Study) -> Version:
         shares = study.shares()
         train, test = shares.train, shares.test
         with open_sweep(train, test, Step.ITEM) as sweep:
-            mean, item = leaderboards.grid_standings(sweep)
-            residuals = diagnostics.covered_residuals(sweep.items.model("b_i", item.lam), train, test)
+            draft.facts["standings"] = leaderboards.grid_standings(sweep)
+            residuals = diagnostics.tuned_item_residuals(sweep, test)
             tables = {
                 "penalty_curve": tuning.grid_table(sweep, Step.ITEM),
                 "search_agreement": tuning.agreement_table(sweep, Step.ITEM),
                 "residual_trends": diagnostics.residual_trends(residuals, shares.dev),
             }
         draft.write_all(tables)
-        draft.facts["standings"] = [mean, item]
 
     return study.stage("report/item_model", build, shares=study.shares_id)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators import diagnostics, temporal
 from starfit.operators.effects import Step
+from starfit.operators.sweep import open_sweep
 from starfit.operators.tuning import grid_tuned_item_model
 from starfit.plans import evaluation
 from starfit.queries.models import fitted
@@ -90,5 +91,6 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _item_model_residuals(inputs: Inputs) -> DataFrame:
-    train, test = inputs.train, inputs.test
-    return diagnostics.covered_residuals(grid_tuned_item_model(train, test), train, test)
+    test = inputs.test
+    with open_sweep(inputs.train, test, Step.ITEM) as sweep:
+        return diagnostics.tuned_item_residuals(sweep, test)

@@ -23,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 10
 
 
@@ -32,6 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that one fills the cores another leaves idle.
 

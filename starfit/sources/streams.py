@@ -13,6 +13,9 @@ from starfit.sources.files import Files
 # A backlog is worked off in batches of this size, so that a failure repeats little work.
 BYTES_PER_BATCH = 4 * 2**30
 
+# By default Spark skips a file that was written over a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -42,4 +45,5 @@ def _open(spark: SparkSession, path: str, kind: str, schema: StructType, files_p
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return Arrivals(spark.readStream.format(kind).schema(schema).options(**limit).load(path), backlog)
+    reader = spark.readStream.format(kind).schema(schema).options(maxFileAge=_ANY_AGE, **limit)
+    return Arrivals(reader.load(path), backlog)

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starfit.session import PARTITIONS_SETTING, shuffle_partitions
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.scratch import checkpoint
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -43,15 +47,20 @@ class Destination:
 
     With `every`, such as '1 minute', the stream runs until stopped. Without, it works off the files
     that have landed and ends.
+
+    Every batch has to commit every state partition, and their number is fixed by the first start.
+    So a stream has `n_partitions` of them, by default one per core, and not the session's number of
+    shuffle partitions, which is meant for the whole history of ratings.
     """
 
     folder: str
     every: str | None = None
+    n_partitions: int | None = None
 
     def append(self, name: str, rows: DataFrame) -> StreamJob:
         """Append to `folder/name`. Spark's file sink lists finished batches, and Spark reads only those."""
         path = f"{self.folder}/{name}"
-        query = self._start(name, rows.writeStream.format("parquet").option("path", path))
+        query = self._start(rows.sparkSession, name, rows.writeStream.format("parquet").option("path", path))
         return StreamJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
     def upsert(
@@ -76,9 +85,16 @@ class Destination:
             # A batch updates the stream's state as it is computed, so it must be computed exactly once.
             table.upsert(batch if to_rows is None else to_rows(checkpoint(batch)[0]))
 
-        query = self._start(name, updates.writeStream.outputMode("update").foreachBatch(write_batch))
+        query = self._start(spark, name, updates.writeStream.outputMode("update").foreachBatch(write_batch))
         return StreamJob([query], lambda: table.read() if table.exists() else spark.createDataFrame([], updates.schema))
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/_progress/{name}").start()
+        # A query copies the session's settings as it starts, which is the only way to give it its own.
+        with _STARTING:
+            usual = shuffle_partitions(spark)
+            spark.conf.set(PARTITIONS_SETTING, self.n_partitions or spark.sparkContext.defaultParallelism)
+            try:
+                return writer.option("checkpointLocation", f"{self.folder}/_progress/{name}").start()
+            finally:
+                spark.conf.set(PARTITIONS_SETTING, usual)

@@ -17,7 +17,7 @@ def event_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def spark(event_folder):
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from starfit.operators import splitting
+from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.operators.selection import values_at_ranks
 from starfit.queries import loading, loading_sql
 from starfit.sources.tables import Inputs, small_table
-from tests.support import assert_matches_sql, assert_rows, ratings_table, rows_of
+from tests.support import assert_matches_sql, assert_rows, ratings_table, rows_of, settings
 
 CLOSE_TOGETHER = [3 + n / 1e7 for n in range(50)]
 
@@ -101,6 +102,13 @@ def test_nested_split(spark, small_dir, plan_log):
     assert Counter(rows.split)["train"] / len(rows) == pytest.approx(0.81, abs=0.02)
 
 
+def test_the_split_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, small_dir):
+    pool = Inputs(spark, small_dir).dev
+    expected = rows_of(splitting.nested_split(pool))
+    with settings(spark, {BROADCAST_SETTING: 0}):
+        assert rows_of(splitting.nested_split(pool)) == expected
+
+
 def test_raw_exports_become_covered_dev_and_validation_snapshots(spark, small_dir):
     prepared = loading.prepare_dev_validation(spark, small_dir)
     assert_matches_sql(prepared.drop("drawn", "split"), loading_sql.RATINGS_TABLE, small_dir)

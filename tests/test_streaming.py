@@ -1,5 +1,8 @@
 """However a feed is cut into files, and wherever a stream stops, its table ends up the same."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,7 +18,7 @@ from starfit.sources.tables import Inputs
 from starfit.streaming import models, ratings
 from starfit.streaming.sinks import Destination
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, settings
+from tests.support import DAY, assert_matches_sql, assert_rows, settings
 
 # Each job, what it needs besides the feed, and the table it should end with.
 JOBS = {
@@ -48,6 +51,8 @@ def test_batches_restarts_and_a_crash_after_writing(spark, odd_dir, tmp_path, fo
     work_off()
     land(1)
     land(2)
+    long_ago = time.time() - 400 * DAY
+    os.utime(landing / "2.parquet", (long_ago, long_ago))
     if job is not models.score_arrivals:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(KeyedTable, "upsert", upsert_then_crash)
