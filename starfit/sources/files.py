@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +36,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears under its name complete or not at all."""
-        pending = self._path(f"{path}.pending")
+        pending = self._path(f"{path}.{uuid.uuid4().hex[:8]}.pending")
         stream = self._fs.create(pending, False)
         try:
             stream.write(text.encode())

@@ -1,7 +1,6 @@
 """Streams that apply, watch and extend a fitted model. The model itself never changes.
 
-A stream's state is only meaningful for the model that it was started with, so restart it with the
-same one, and give a new model a new destination.
+The streams of effects keep sums of the model's residuals, so they refuse to resume with another model.
 """
 
 from __future__ import annotations
@@ -37,6 +36,7 @@ def keep_daily_error(feed: Arrivals, model: EffectsModel, to: Destination) -> St
 
 def keep_item_effects(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
     """Keep `item_effects` as if the model's ratings and the `n_new` arrived ones were fitted together, at its mean."""
+    to.pin(feed.stream.sparkSession, "item_effects", mu=model.mu, lam=model.lam)
     fitted = model.effects["b_i"].stored().table
 
     def with_fitted_rows(batch: DataFrame) -> DataFrame:
@@ -52,6 +52,7 @@ def keep_item_effects(feed: Arrivals, model: EffectsModel, to: Destination) -> S
 
 def keep_new_user_effects(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
     """Keep in `new_user_effects` a `b_u` for users whom the model lacks, from their ratings of items it has."""
+    to.pin(feed.stream.sparkSession, "new_user_effects", mu=model.mu, lam=model.lam)
     of_known_items = attach(usable(feed.stream), model.effects["b_i"], how="inner", like=feed.backlog)
     counted = attach(of_known_items, model.effects["b_u"], how="left_anti", like=feed.backlog)
     effects = shrunk_effect(counted, ["user_id"], f"rating - {double(model.mu)} - b_i", model.lam, "b_u")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.operators import parsing, revisions
+from starfit.operators.lookup import hot_key_spread
 from starfit.operators.temporal import first_times_by_kind
 from starfit.sources.schemas import PAIR, RATING_COLUMNS
 from starfit.sources.scratch import checkpoint
@@ -14,21 +18,24 @@ from starfit.streaming.sinks import Destination, StreamJob
 
 
 def ingest_lines(lines: Arrivals, catalog: DataFrame, to: Destination) -> StreamJob:
-    """Append good lines to the six-column table `ratings`, and all others to `quarantine`."""
+    """Append good lines to the six-column table `ratings`, and all others to `line_quarantine`."""
     waiting = None if lines.backlog is None else parsing.parse_ratings(lines.backlog)
     ratings = parsing.describe_items(parsing.parse_ratings(lines.stream), catalog, like=waiting)
-    return to.append("ratings", ratings).along_with(to.append("quarantine", parsing.rejected_ratings(lines.stream)))
+    job = to.append("ratings", ratings)
+    return job.along_with(to.append("line_quarantine", parsing.rejected_ratings(lines.stream)))
 
 
 def keep_latest_ratings(feed: Arrivals, to: Destination) -> StreamJob:
-    """Keep each pair's most recent rating in `current_ratings`, and unusable rows in `quarantine`.
+    """Keep each pair's most recent rating in `current_ratings`, and unusable rows in `feed_quarantine`.
 
     `n_versions` counts a pair's distinct ratings and times, so a resent row changes nothing.
     """
-    versions = revisions.usable(feed.stream).select(*RATING_COLUMNS).dropDuplicates()
-    current = revisions.current_ratings(versions).withColumnRenamed("n_rows", "n_versions")
+    versions = revisions.usable(feed.stream).select(*RATING_COLUMNS)
+    if feed.backlog is not None and hot_key_spread(feed.backlog, *RATING_COLUMNS) is not None:
+        versions = _without_nearby_copies(versions)
+    current = revisions.current_ratings(versions.dropDuplicates()).withColumnRenamed("n_rows", "n_versions")
     job = to.upsert("current_ratings", PAIR, current)
-    return job.along_with(to.append("quarantine", revisions.unusable(feed.stream)))
+    return job.along_with(to.append("feed_quarantine", revisions.unusable(feed.stream)))
 
 
 def keep_first_rating_times(feed: Arrivals, history: DataFrame, to: Destination) -> StreamJob:
@@ -42,3 +49,13 @@ def keep_first_rating_times(feed: Arrivals, history: DataFrame, to: Destination)
 
     earliest = first_times_by_kind(revisions.usable(feed.stream).where("ts IS NOT NULL"))
     return to.upsert("first_ratings", keys, earliest, earlier_than_known, known.withColumn("from_feed", F.lit(False)))
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each task first. On a stream, `dropDuplicates` sends every copy of a row to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -6,14 +6,17 @@ the number of keys, and on a cluster belongs in the RocksDB state store.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starfit.session import PARTITIONS_SETTING, shuffle_partitions
+from starfit.sources.files import Files
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.scratch import checkpoint
 
@@ -88,6 +91,15 @@ class Destination:
         query = self._start(spark, name, updates.writeStream.outputMode("update").foreachBatch(write_batch))
         return StreamJob([query], lambda: table.read() if table.exists() else spark.createDataFrame([], updates.schema))
 
+    def pin(self, spark: SparkSession, name: str, **settings: Any) -> None:
+        """Record the `settings` (any JSON) that the state of `name` rests on, and refuse to resume with others."""
+        path = f"{self.folder}/_progress/{name}.json"
+        files = Files(spark, path)
+        if not files.exists(path):
+            files.create_text(path, json.dumps(settings))
+        if (pinned := json.loads(files.read_text(path))) != settings:
+            raise ValueError(f"{self.folder}/{name} was started with {pinned}, not {settings}; use a new folder")
+
     def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         # A query copies the session's settings as it starts, which is the only way to give it its own.

@@ -2,6 +2,7 @@
 
 import os
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -61,6 +62,16 @@ def test_batches_restarts_and_a_crash_after_writing(spark, odd_dir, tmp_path, fo
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("job", [models.keep_item_effects, models.keep_new_user_effects])
+def test_effects_cannot_be_resumed_with_another_model(spark, odd_dir, folder, job):
+    inputs = Inputs(spark, odd_dir)
+    feed, model = stream_feed(spark, inputs.path("rating_feed")), fitted(inputs, Step.ITEM_USER)
+    job(feed, model, Destination(folder, n_partitions=2)).finish()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    with pytest.raises(ValueError, match="was started with"):
+        job(feed, replace(model, mu=model.mu + 0.1), Destination(folder))
+
+
 def test_a_batch_that_is_replayed_is_appended_once(spark, odd_dir, tmp_path):
     catalog = parse_catalog(Inputs(spark, odd_dir).table("movie_lines"))
     landing, folder = tmp_path / "landing", tmp_path / "tables"
@@ -75,7 +86,7 @@ def test_a_batch_that_is_replayed_is_appended_once(spark, odd_dir, tmp_path):
     for record in folder.glob("_progress/*/commits/*"):
         record.unlink()
     assert_matches_sql(land_and_work_off(1), loading_sql.RATINGS_TABLE, odd_dir)
-    assert_rows(spark.read.parquet(str(folder / "quarantine")).select("line"), zip(odd_tables.RATING_LINES[6:]))
+    assert_rows(spark.read.parquet(str(folder / "line_quarantine")).select("line"), zip(odd_tables.RATING_LINES[6:]))
 
 
 def test_a_hot_user_in_the_backlog_is_salted_when_the_model_is_too_large_to_broadcast(spark, tmp_path, plan_log):
@@ -90,6 +101,14 @@ def test_a_hot_user_in_the_backlog_is_salted_when_the_model_is_too_large_to_broa
     assert [plan for plan in plan_log.plans() if "arrival_no" in plan and "_salt" in plan]
 
 
+def test_a_row_that_is_resent_thousands_of_times_is_thinned_before_the_shuffle(spark, tmp_path, plan_log):
+    data_dir = odd_tables.write(tmp_path / "input")
+    feed = odd_tables.read_table(data_dir, "rating_feed") + [(10**6 + n, 2, 10, 4.0, None) for n in range(6000)]
+    odd_tables.write_table(tmp_path / "input" / "rating_feed.parquet", feed, schemas.FEED)
+    assert_matches_sql(streams.stream_latest_ratings(spark, data_dir), streams_sql.LATEST_RATINGS, data_dir)
+    assert [plan for plan in plan_log.plans() if "MapInArrow" in plan]
+
+
 def test_a_running_stream_picks_up_new_files_and_quarantines_unusable_rows(spark, tmp_path, folder):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -101,7 +120,7 @@ def test_a_running_stream_picks_up_new_files_and_quarantines_unusable_rows(spark
         for query in job.queries:
             query.processAllAvailable()
         assert_rows(job.read(), [(5, 6, 4.0, 9, 1)])
-        assert_rows(spark.read.parquet(f"{folder}/quarantine"), [(2, 5, 6, 40.0, 10, "rating")])
+        assert_rows(spark.read.parquet(f"{folder}/feed_quarantine"), [(2, 5, 6, 40.0, 10, "rating")])
     finally:
         for query in job.queries:
             query.stop()
