@@ -41,6 +41,7 @@ _MODEL_STREAMS = {
 # Every command takes its options from this list, by the names of its parameters.
 _OPTIONS = {
     "input": dict(help="folder of input tables, or the output of `ingest` or `split`"),
+    "tables": dict(help="folder of input tables"),
     "output": dict(help="folder to publish to; earlier results in it are kept"),
     "lines": dict(help="text files of user_id::item_id::rating::ts"),
     "catalog": dict(help="text files of item_id::title::genres"),
@@ -50,7 +51,7 @@ _OPTIONS = {
     "top_n": dict(help="recommendations per user", type=int),
     "every": dict(help="keep running and look for new files this often, such as '1 minute'"),
     "keep": dict(help="the table to keep current", choices=list(_MODEL_STREAMS)),
-    "name": dict(help="one of: " + ", ".join(QUERIES), choices=list(QUERIES), metavar="NAME"),
+    "name": dict(help="one of the queries listed below", choices=list(QUERIES), metavar="NAME"),
     "table": dict(help="table whose first rows to print"),
 }
 
@@ -127,9 +128,9 @@ def _stream_model(spark: SparkSession, keep: str, model: str, feed: str, output:
     _MODEL_STREAMS[keep](stream_feed(spark, feed), models.load_model(spark, model), Destination(output, every)).finish()
 
 
-def _query(spark: SparkSession, name: str, input: str, output: str | None = None) -> None:
+def _query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
     """Print the first rows of a ready-made query on a folder of input tables, or publish all of them."""
-    result = QUERIES[name](spark, input)
+    result = QUERIES[name](spark, tables)
     if output is None:
         result.show()
     else:
@@ -184,6 +185,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             options.add_argument(f"--{parameter.name.replace('_', '-')}", **given, **_OPTIONS[parameter.name])
+    listing = commands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
     return parser
 
 

@@ -17,7 +17,7 @@ _MIN_ROWS_PER_PARTITION = 500_000
 
 
 class UserRows:
-    """A cached table over which sums per user are cheap. Use it in a `with` block, which frees the cache.
+    """A table over which sums per user are cheap. It is cached for the length of a `with` block.
 
     The table is partitioned by user once, so that later passes need no shuffle of it. Hot users are
     looked for first. If there is one, the rows of each pair are summed, which leaves any user with
@@ -38,10 +38,13 @@ class UserRows:
             sums = {name: f"sum({name})" for name in amounts.columns if name not in PAIR}
             amounts = amounts.groupBy(*PAIR).agg(*named(sums))
             self._together = fits_one_task(amounts.sparkSession, items.n_keys)
-        rows = self._partitioned(amounts, items.n_ratings, lookups) if self._together else attach(amounts, *lookups)
-        self.rows = rows.persist()
+        if self._together:
+            self.rows = self._partitioned(amounts, items.n_ratings, lookups)
+        else:
+            self.rows = attach(amounts, *lookups)
 
     def __enter__(self) -> UserRows:
+        self.rows.persist()
         return self
 
     def __exit__(self, *exception) -> None:

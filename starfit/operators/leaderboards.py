@@ -45,7 +45,7 @@ def refitted_standings(
 ) -> list[Standing]:
     """Refit each tuned model on `dev`, mean included, and report its error on `validation`."""
     penalties = {standing.step: standing.lam for standing in tuned}
-    with open_sweep(dev, validation, max(penalties), groups) as sweep:
+    with open_sweep(dev, validation, max(penalties), groups, cache=False) as sweep:
         return _standings(sweep, penalties)
 
 

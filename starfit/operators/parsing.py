@@ -37,7 +37,8 @@ def rejected_catalog(lines: DataFrame) -> DataFrame:
 def describe_items(ratings: DataFrame, catalog: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give each rating its item's title and genres, null for an unlisted item. For `like`, see `attach`."""
     descriptions = Lookup(catalog, ["item_id"], ["title", "genres"])
-    return attach(ratings, descriptions, like=like).select(*schemas.RATINGS.names)
+    others = [name for name in ratings.columns if name not in schemas.RATINGS.names]
+    return attach(ratings, descriptions, like=like).select(*schemas.RATINGS.names, *others)
 
 
 def catalog_gaps(ratings: DataFrame, catalog: DataFrame) -> DataFrame:

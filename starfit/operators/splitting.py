@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from starfit.functions.measures import double
 from starfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING
 from starfit.operators.lookup import Lookup, attach, distinct_keys, store_all
 from starfit.operators.selection import values_at_ranks
-from starfit.session import side_by_side
 from starfit.sources.scratch import checkpoint_columnar
 
 # The share that a holdout takes, and the seeds of the two draws.
@@ -34,14 +32,12 @@ _LAST_TICKET = 2**63 - 1
 
 def stratified_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = TEST_SEED) -> DataFrame:
     """Add `stratum` and `drawn`, which is true in exactly `ceil(share * n)` of a stratum's n rows."""
-    keyed, breaks = _keyed_with_breaks(ratings)
-    return _draw(keyed, breaks, share, seed).select(*ratings.columns, "stratum", "drawn")
+    return _draw(with_row_keys(ratings), share, seed).select(*ratings.columns, "stratum", "drawn")
 
 
 def split_off(ratings: DataFrame, rest: str, holdout: str, seed: int, share: float = HOLDOUT_SHARE) -> DataFrame:
     """Add `drawn` and `split`: `holdout` for drawn rows whose user and item occur undrawn, else `rest`."""
-    keyed, breaks = _keyed_with_breaks(ratings)
-    held = _hold_out(_draw(keyed, breaks, share, seed))
+    held = _hold_out(_draw(with_row_keys(ratings), share, seed))
     return held.select(*ratings.columns, "drawn", F.when(F.col("held"), holdout).otherwise(rest).alias("split"))
 
 
@@ -55,11 +51,10 @@ def nested_split(
 
     Adds `split`, and the two draws as `drawn_first` and `drawn_second`.
     """
-    keyed, breaks = _keyed_with_breaks(ratings)
-    first = _hold_out(_draw(keyed, breaks, share, validation_seed))
-    first = first.selectExpr(*keyed.columns, "drawn AS drawn_first", "held AS in_validation")
-    dev = first.where("NOT in_validation")
-    second = _hold_out(_draw(first, strata_breaks(dev), share, test_seed, "NOT in_validation"), "NOT in_validation")
+    first = _hold_out(_draw(with_row_keys(ratings), share, validation_seed))
+    first = first.selectExpr(*ratings.columns, "row_key", "drawn AS drawn_first", "held AS in_validation")
+    in_dev = "NOT in_validation"
+    second = _hold_out(_draw(first, share, test_seed, among=in_dev), among=in_dev)
     split = "CASE WHEN in_validation THEN 'validation' WHEN held THEN 'test' ELSE 'train' END"
     return second.selectExpr(*ratings.columns, "drawn_first", "drawn AS drawn_second", f"{split} AS split")
 
@@ -137,13 +132,7 @@ def with_row_keys(rows: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> Data
     return copies.select(*columns, F.expr("xxhash64(row_hash, copy_no) AS row_key"))
 
 
-def _keyed_with_breaks(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
-    jobs = partial(with_row_keys, ratings), partial(strata_breaks, ratings)
-    keyed, breaks = side_by_side(ratings.sparkSession, jobs)
-    return keyed, breaks
-
-
-def _draw(keyed: DataFrame, breaks: list[float], share: float, seed: int, among: str = "true") -> DataFrame:
+def _draw(keyed: DataFrame, share: float, seed: int, among: str = "true") -> DataFrame:
     """Add `stratum` and `drawn`, drawing only from the rows for which `among` holds.
 
     Each stratum's last winning ticket is searched for; no rows are sorted.
@@ -151,7 +140,7 @@ def _draw(keyed: DataFrame, breaks: list[float], share: float, seed: int, among:
     if not 0 < share <= 1:
         raise ValueError(f"the holdout share must be above 0 and at most 1, not {share}")
     exact_share = Fraction(str(share))
-    inner = breaks[1:-1]
+    inner = strata_breaks(keyed.where(among))[1:-1]
     stratum = F.lit(len(inner) + 1)
     for number, bound in reversed(list(enumerate(inner, 1))):
         stratum = F.when(F.expr(f"rating <= {double(bound)}"), number).otherwise(stratum)

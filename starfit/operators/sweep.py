@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from itertools import batched
 
@@ -127,8 +127,10 @@ class Sweep:
 
 
 @contextmanager
-def open_sweep(train: DataFrame, holdout: DataFrame, deepest: Step, groups: Groups = Groups()) -> Iterator[Sweep]:
-    """Prepare the cells for every model up to `deepest`, and free them afterwards.
+def open_sweep(
+    train: DataFrame, holdout: DataFrame, deepest: Step, groups: Groups = Groups(), cache: bool = True
+) -> Iterator[Sweep]:
+    """Prepare the cells for every model up to `deepest`. For a single pass, there is no need to `cache` them.
 
     The item model needs only one cell per item. Deeper models need them apart by user as well.
     """
@@ -151,7 +153,8 @@ def open_sweep(train: DataFrame, holdout: DataFrame, deepest: Step, groups: Grou
         return rows.selectExpr("user_id", "item_id", *[f"{amounts.get(name, 0)} AS {name}" for name in trained | held])
 
     cells = as_cells(train, trained).union(as_cells(holdout, held))
-    with UserRows(cells, items, [item_side, *groups.lookups], "item_group" if groups.items else None) as by_user:
+    by_user = UserRows(cells, items, [item_side, *groups.lookups], "item_group" if groups.items else None)
+    with by_user if cache else nullcontext():
         yield Sweep(items, deepest, by_user.rows.where("item_n IS NOT NULL"), by_user=by_user)
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starfit.operators import parsing
 from starfit.operators.splitting import VALIDATION_SEED, split_off
 from starfit.plans.snapshots import write_snapshots
+from starfit.session import side_by_side
 from starfit.sources.outputs import Output, Version
 
 log = logging.getLogger(__name__)
@@ -40,23 +42,30 @@ def ingest_catalog(lines: DataFrame, folder: str) -> Version:
 
 def build_ratings_table(rating_lines: DataFrame, catalog_lines: DataFrame, folder: str) -> Version:
     """Publish the six-column `ratings` table that modelling starts from, and both quarantines."""
-    return Output(rating_lines.sparkSession, folder).publish(_loaded(rating_lines, catalog_lines))
+    ratings = parsing.describe_items(parsing.parse_ratings(rating_lines), parsing.parse_catalog(catalog_lines))
+    tables = {"ratings": ratings, **_quarantines(rating_lines, catalog_lines)}
+    return Output(rating_lines.sparkSession, folder).publish(tables)
 
 
 def prepare_dev_validation(
     rating_lines: DataFrame, catalog_lines: DataFrame, folder: str, seed: int = VALIDATION_SEED
 ) -> Version:
-    """`build_ratings_table`, plus 'dev' and 'validation' `snapshots` in which dev knows every user and item."""
+    """Publish 'dev' and 'validation' `snapshots` in which dev has every user and item, and both quarantines."""
     draft = Output(rating_lines.sparkSession, folder).draft()
-    draft.write_all(_loaded(rating_lines, catalog_lines))
     splits = ("dev", "validation")
-    write_snapshots(draft, split_off(draft.table("ratings"), *splits, seed), splits)
+
+    def write_splits() -> None:
+        # Titles are joined on last, so that the split has only numbers to shuffle.
+        split = split_off(parsing.parse_ratings(rating_lines), *splits, seed)
+        write_snapshots(draft, parsing.describe_items(split, parsing.parse_catalog(catalog_lines)), splits)
+
+    write_quarantines = partial(draft.write_all, _quarantines(rating_lines, catalog_lines))
+    side_by_side(rating_lines.sparkSession, [write_splits, write_quarantines])
     return draft.commit()
 
 
-def _loaded(rating_lines: DataFrame, catalog_lines: DataFrame) -> dict[str, DataFrame]:
+def _quarantines(rating_lines: DataFrame, catalog_lines: DataFrame) -> dict[str, DataFrame]:
     return {
-        "ratings": parsing.describe_items(parsing.parse_ratings(rating_lines), parsing.parse_catalog(catalog_lines)),
         "rating_quarantine": parsing.rejected_ratings(rating_lines),
         "catalog_quarantine": parsing.rejected_catalog(catalog_lines),
     }

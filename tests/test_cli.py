@@ -33,7 +33,7 @@ def test_from_text_files_to_recommendations_and_a_scored_feed(spark, odd_dir, tm
 
 
 def test_a_query_can_be_published_and_shown(spark, odd_dir, folder, capsys):
-    run("query", name="item_effect", input=odd_dir, output=folder)
+    run("query", name="item_effect", tables=odd_dir, output=folder)
     assert_matches_sql(Output(spark, folder).current().table("item_effect"), models_sql.ITEM_EFFECT, odd_dir)
     run("show", output=folder, table="item_effect")
     assert "b_i" in capsys.readouterr().out
@@ -49,5 +49,5 @@ def test_an_update_starts_its_table_and_can_be_repeated(spark, odd_dir, folder,
 
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
-        run("query", name="no_such_query", input="anywhere")
+        run("query", name="no_such_query", tables="anywhere")
     assert "invalid choice" in capsys.readouterr().err
