@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from starfit.operators.smoothing import Loess
 from starfit.operators.sweep import Sweep
 from starfit.operators.temporal import TimeModel, daily_means, first_times
 from starfit.operators.tuning import item_model_penalty
-from starfit.sources.scratch import checkpoint
+from starfit.session import side_by_side
 from starfit.sources.tables import labelled, small_table, union_all
 
 # How the chart of residuals by genre names its three sizes of genre.
@@ -46,13 +48,12 @@ def residual_drift(residuals: DataFrame, history: DataFrame, clock: str) -> Data
 
 def residual_trends(residuals: DataFrame, history: DataFrame) -> DataFrame:
     """The drift on both clocks, told apart by `series`, with a smooth `trend` through each."""
-    drifts, _ = checkpoint(labelled("series", {clock: residual_drift(residuals, history, clock) for clock in CLOCKS}))
 
     def with_trend(clock: str) -> DataFrame:
-        series = drifts.where(F.col("series") == clock).select("series", "days", "mean_residual")
-        return Loess.through(series, "mean_residual").evaluate(series, "trend")
+        curve = Loess.through(residual_drift(residuals, history, clock), "mean_residual")
+        return curve.evaluate(curve.points.table, "trend").selectExpr(f"'{clock}' AS series", "*")
 
-    return union_all(map(with_trend, CLOCKS))
+    return union_all(side_by_side(residuals.sparkSession, [partial(with_trend, clock) for clock in CLOCKS]))
 
 
 def residuals_by_genre(model: TimeModel, test: DataFrame) -> DataFrame:

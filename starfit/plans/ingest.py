@@ -22,7 +22,7 @@ def ingest_ratings(lines: DataFrame, folder: str) -> Version:
     Repeated pairs are kept. They are counted because a rating matrix has room for one rating a pair.
     """
     draft = Output(lines.sparkSession, folder).draft()
-    draft.write_all({"ratings": parsing.parse_ratings(lines), "quarantine": parsing.rejected_ratings(lines)})
+    draft.write_all({"ratings": parsing.parse_ratings(lines), "quarantine": _rating_quarantine(lines)})
     n_repeated = draft.table("ratings").groupBy("user_id", "item_id").count().where("count > 1").count()
     log.info(
         "read %d ratings, set aside %d lines; %d user-item pairs repeat",
@@ -66,6 +66,11 @@ def prepare_dev_validation(
 
 def _quarantines(rating_lines: DataFrame, catalog_lines: DataFrame) -> dict[str, DataFrame]:
     return {
-        "rating_quarantine": parsing.rejected_ratings(rating_lines),
+        "rating_quarantine": _rating_quarantine(rating_lines),
         "catalog_quarantine": parsing.rejected_catalog(catalog_lines),
     }
+
+
+def _rating_quarantine(lines: DataFrame) -> DataFrame:
+    """Bad lines are few and everywhere, so they are gathered rather than written as a tiny file per task."""
+    return parsing.rejected_ratings(lines).hint("rebalance")

@@ -32,6 +32,16 @@ def test_from_text_files_to_recommendations_and_a_scored_feed(spark, odd_dir, tm
     assert spark.read.parquet(str(tmp_path / "live" / "predictions")).count() == n_arrivals
 
 
+def test_different_streams_can_share_an_output_folder(spark, odd_dir, tmp_path, folder):
+    lines, catalog, feed = tmp_path / "ratings.txt", tmp_path / "items.txt", f"{odd_dir}/rating_feed.parquet"
+    lines.write_text("\n".join(odd_tables.RATING_LINES))
+    catalog.write_text("\n".join(odd_tables.CATALOG_LINES))
+    run("stream-ingest", lines=lines, catalog=catalog, output=folder)
+    run("stream-latest", feed=feed, output=folder)
+    sizes = {"ratings": 6, "line_quarantine": len(odd_tables.RATING_LINES) - 6, "feed_quarantine": 9}
+    assert {name: spark.read.parquet(f"{folder}/{name}").count() for name in sizes} == sizes
+
+
 def test_a_query_can_be_published_and_shown(spark, odd_dir, folder, capsys):
     run("query", name="item_effect", tables=odd_dir, output=folder)
     assert_matches_sql(Output(spark, folder).current().table("item_effect"), models_sql.ITEM_EFFECT, odd_dir)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from starfit.functions.measures import support_label
 from starfit.functions.ratings import days_between, epoch_day, not_below_zero
-from starfit.operators import smoothing
-from starfit.operators.smoothing import Loess
+from starfit.operators.lookup import BROADCAST_SETTING
+from starfit.operators.smoothing import Loess, tiles
 from starfit.operators.temporal import fit_time_model
 from starfit.sources.tables import small_table
-from tests.support import DAY, assert_rows, ratings_table, rows_of
+from tests.support import DAY, assert_rows, ratings_table, rows_of, settings
 
 
 def smooth(spark, points, days, **options):
@@ -70,17 +70,14 @@ def test_a_curve_worked_out_beforehand(spark):
         ([*range(30), *range(350, 355)], 0.75),
     ],
 )
-def test_fits_are_the_weighted_least_squares_quadratics(spark, days, span):
+@pytest.mark.parametrize("broadcast_limit", [10**6, 0])
+def test_fits_are_the_weighted_least_squares_quadratics(spark, monkeypatch, days, span, broadcast_limit):
+    monkeypatch.setattr(tiles, "TILE_SIZE", 7)
     points = [(day, math.sin(day)) for day in days]
     targets = range(max(days) + 2)
     expected = [(day, by_weighted_least_squares(points, day, span)) for day in targets]
-    assert_rows(smooth(spark, points, targets, span=span), expected, tolerance=1e-8)
-
-
-def test_a_series_longer_than_the_calendar_is_not_collected(spark, monkeypatch):
-    monkeypatch.setattr(smoothing, "MAX_DAYS", 5)
-    with pytest.raises(ValueError, match="distinct days"):
-        smooth(spark, [(x, x) for x in range(6)], [0])
+    with settings(spark, {BROADCAST_SETTING: broadcast_limit}):
+        assert_rows(smooth(spark, points, targets, span=span), expected, tolerance=1e-8)
 
 
 def test_without_a_dated_training_row_there_is_no_time_effect(spark):
