@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.measures import double, shrunk
+from starfit.functions.measures import double, named, shrunk
 from starfit.operators.groups import Groups
 from starfit.operators.lookup import Lookup, attach, store_all
 from starfit.session import side_by_side
@@ -110,11 +110,23 @@ class Totals:
     mu: float | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, n: str = "count(*)", total: str = "sum(rating)") -> Totals:
-        """One pass over `rows`, which also yields the mean. Give `n` and `total` for pre-summed rows."""
-        sums = rows.groupBy(key).agg(F.expr(f"{n} AS n"), F.expr(f"{total} AS total"))
-        table, measured = checkpoint(sums, n_ratings="coalesce(sum(n), 0)", mu="sum(total) / sum(n)")
-        return cls(table, key, measured["n_rows"], measured["n_ratings"], measured["mu"])
+    def of(cls, ratings: DataFrame, key: str) -> Totals:
+        """One pass over `ratings`, which also yields their mean."""
+        return cls.of_sums(ratings.selectExpr(key, "1L AS n", "rating AS total"), key)
+
+    @classmethod
+    def of_sums(cls, sums: DataFrame, key: str) -> Totals:
+        """From any number of rows `(key, n, total)` per key. A null would bias the mean, so it is refused."""
+        per_key = named(n="sum(n)", total="sum(total)", n_null=f"count_if({key} IS NULL OR total IS NULL)")
+        table, measured = checkpoint(
+            sums.groupBy(key).agg(*per_key),
+            n_ratings="coalesce(sum(n), 0)",
+            mu="sum(total) / sum(n)",
+            n_null="sum(n_null)",
+        )
+        if measured["n_null"]:
+            raise ValueError(f"{measured['n_null']} rows have no {key} or no rating; set them aside before fitting")
+        return cls(table.drop("n_null"), key, measured["n_rows"], measured["n_ratings"], measured["mu"])
 
     def model(self, name: str, lam: float) -> EffectsModel:
         """The mean plus one effect on the key."""

@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from starfit import __version__
 from starfit.operators.clustering import ITEM_GROUPING, USER_GROUPING, GroupingRule
 from starfit.operators.effects import Step, fit
 from starfit.operators.groups import Groups, grouping
@@ -57,7 +58,8 @@ class Study:
     def stage(self, name: str, build: Callable[[Draft], Any], **depends_on: Any) -> Version:
         with self._locks.setdefault(name, Lock()):
             if name not in self._finished:
-                self._finished[name] = Output(self.spark, f"{self.folder}/{name}").reuse_or_build(build, **depends_on)
+                output = Output(self.spark, f"{self.folder}/{name}")
+                self._finished[name] = output.reuse_or_build(build, library=__version__, **depends_on)
             return self._finished[name]
 
     def shares(self) -> Inputs:

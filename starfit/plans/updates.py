@@ -73,7 +73,7 @@ def refresh_model(feed: DataFrame, folder: str, batch_id: str | None = None) ->
     draft.keep(earlier, "pair_totals")
     draft.write("pair_totals", _pair_totals(ratings))
     item_sums = earlier.table("item_totals").unionByName(ratings.selectExpr("item_id", "1L AS n", "rating AS total"))
-    items = Totals.of(item_sums, "item_id", n="sum(n)", total="sum(total)")
+    items = Totals.of_sums(item_sums, "item_id")
     _write_effects(draft, items, earlier.facts["lam"], [*earlier.facts["batches"], batch_id])
     return draft.commit()
 

@@ -73,6 +73,12 @@ def test_a_penalty_that_could_divide_by_zero_is_refused(spark, lam):
         fit(ratings_table(spark, TRAIN), Step.ITEM, lam)
 
 
+def test_rows_without_an_item_or_a_rating_are_refused(spark):
+    rows = small_table(spark, [(1, 1, 3.0), (1, None, 3.0), (1, 1, None)], "user_id long, item_id long, rating double")
+    with pytest.raises(ValueError, match="2 rows have no item_id or no rating"):
+        fit(rows, Step.ITEM_USER)
+
+
 def test_a_group_model_needs_its_groups(spark, groups):
     with pytest.raises(ValueError, match="user groups"):
         fit(ratings_table(spark, TRAIN), Step.FULL, groups=Groups(groups.items))
