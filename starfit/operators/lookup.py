@@ -130,12 +130,19 @@ def attach(
             # Keys that an earlier lookup brought are left out, so that the search repeats no join.
             given = [key for key in lookup.keys if key in searched.columns]
             spread = spread_of(*given) if skewed and given and not searched.isStreaming else None
-            joined = _shuffled_join(joined, table, lookup, how, spread)
+            hashable = lookup.n_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+            strategy = "shuffle_hash" if hashable and not rows.isStreaming else "merge"
+            joined = _shuffled_join(joined, table, lookup.keys, how, lookup.match_nulls, spread, strategy)
         if lookup.default is not None:
             joined = joined.withColumns({name: F.coalesce(name, F.lit(lookup.default)) for name in lookup.values})
     return joined
 
 
+def attach_bulky(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `attach`, for a table that is not worth storing and measuring because it is never small."""
+    return _shuffled_join(rows, table, list(keys), how, False, hot_key_spread(rows, *keys), "merge")
+
+
 def hot_key_spread(rows: DataFrame, *keys: str) -> DataFrame | None:
     """Over how many tasks (`_n_salts`) to spread each hot value of `keys`; None if there is none.
 
@@ -156,16 +163,21 @@ def hot_key_spread(rows: DataFrame, *keys: str) -> DataFrame | None:
     return small_table(rows.sparkSession, hot, schema) if hot else None
 
 
-def _shuffled_join(rows: DataFrame, table: DataFrame, lookup: Lookup, how: str, spread: DataFrame | None) -> DataFrame:
-    keys = lookup.keys
+def _shuffled_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    match_nulls: bool,
+    spread: DataFrame | None,
+    strategy: str,
+) -> DataFrame:
     if spread is not None:
         # The partition number separates even identical rows, and is the same when a task is retried.
         rows = _salted(rows, spread, "spark_partition_id() % coalesce(_n_salts, 1)")
         table = _salted(table, spread, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
         keys = [*keys, "_salt"]
-    hashable = lookup.n_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    table = table.hint("shuffle_hash" if hashable and not rows.isStreaming else "merge")
-    return _join(rows, table, keys, how, lookup.match_nulls).drop("_salt")
+    return _join(rows, table.hint(strategy), keys, how, match_nulls).drop("_salt")
 
 
 def _salted(side: DataFrame, spread: DataFrame, salt: str) -> DataFrame:
