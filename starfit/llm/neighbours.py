@@ -1,0 +1,170 @@
+"""Nearest neighbours by collision counting (Huang et al., "Query-Aware Locality-Sensitive Hashing", 2015).
+
+Every random projection orders the vectors in a sorted array. A vector collides with a query there
+if it lies in a window centred on the query's own projection, and is verified once it collides in
+enough of the arrays. Windows widen with the search radius, which rehashes without rebuilding
+anything, until the nearest verified vectors all lie within that radius.
+
+Nearness is the inner product in double precision. One added coordinate puts all vectors on a
+sphere, where the largest product is the least distance (Neyshabur and Srebro, 2015).
+
+Odd rows: a row takes no part if its id is null, or its vector is null, empty or zero or has a null
+or non-finite component. Of rows that share an id, the least vector counts. Vectors meet only those
+of their own length. Ties go to the smaller id. Other columns are not read, and without vectors or
+queries there are no rows.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starfit.sources.scratch import checkpoint
+
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
+
+# Half a window's width, in radii. About here a collision says most about the distance.
+_HALF_WIDTH = 1.4
+_LEAST_GROWTH = 1.1
+_LEAST_RADIUS = 1e-4
+_CALIBRATION_DIRECTIONS = 2000
+
+
+@dataclass(frozen=True)
+class CollisionSearch:
+    """`recall` is the chance of finding a vector at the very edge of the radius; nearer ones have a better one.
+
+    A task indexes one shard of vectors and answers one block of queries. The first radius is fitted
+    on `n_probes` vectors of the shard; it only saves rounds.
+    """
+
+    k: int = 20
+    n_projections: int = 128
+    recall: float = 0.97
+    shard_vectors: int = 8192
+    block_queries: int = 8192
+    n_probes: int = 32
+    seed: int = 0
+
+
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: CollisionSearch = CollisionSearch()
+) -> DataFrame:
+    """`(query_id, rank, vec_id, score)`: each query's `k` nearest vectors found, leaving out that of its own id.
+
+    Both tables have `vec_id` and `embedding`. Every vector is indexed and meets every block of queries.
+    """
+    vectors, n_shards = _dealt(vectors, "shard", search.shard_vectors)
+    queries, n_blocks = _dealt(queries, "block", search.block_queries)
+    tile = ["length", "shard", "block"]
+    vectors = vectors.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block").groupBy(*tile)
+    queries = queries.selectExpr("*", f"explode(sequence(0L, {n_shards - 1})) AS shard").groupBy(*tile)
+    found = vectors.cogroup(queries).applyInArrow(
+        lambda shard, block: _answer(shard, block, search),
+        "query_id bigint, vec_ids array<bigint>, scores array<double>",
+    )
+    found = found.selectExpr("query_id", "inline(arrays_zip(vec_ids, scores)) AS (vec_id, score)")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+
+
+def _dealt(rows: DataFrame, part: str, rows_per_part: int) -> tuple[DataFrame, int]:
+    """The usable vectors, dealt by id so that no number of equal vectors can overfill a part."""
+    usable = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false)) AND exists(embedding, x -> x != 0)"
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding").where(f"vec_id IS NOT NULL AND {usable}")
+    rows, measured = checkpoint(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    n_parts = max(math.ceil(measured["n_rows"] / rows_per_part), 1)
+    return rows.selectExpr("*", "size(embedding) AS length", f"pmod(xxhash64(vec_id), {n_parts}) AS {part}"), n_parts
+
+
+def _answer(shard: pa.Table, block: pa.Table, search: CollisionSearch) -> pa.Table:
+    if not len(shard) or not len(block):
+        return _FOUND.empty_table()
+    index = CollisionIndex(*_ids_and_matrix(shard.sort_by("vec_id")), search)
+    query_ids, queries = _ids_and_matrix(block)
+    vec_ids, scores = zip(*map(index.nearest, queries, query_ids))
+    return pa.table([query_ids, vec_ids, scores], _FOUND)
+
+
+def _ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    components = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(rows), -1)
+
+
+class CollisionIndex:
+    """The sorted arrays of one shard. `ids` must ascend."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch):
+        self.ids, self.vectors, self.k = ids, vectors, search.k
+        scaled = vectors / np.abs(vectors).max()
+        squares = np.square(scaled).sum(axis=1)
+        self.points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+        self.directions, self.threshold = _projections(self.points.shape[1], search)
+
+        # The arrays lie end to end on one number line, so that one binary search places a query in all.
+        self.reach = math.sqrt(self.points.shape[1]) + 1
+        self.origins = 2 * self.reach * np.arange(search.n_projections)[:, None]
+        projected = self.directions @ self.points.T
+        order = np.argsort(projected, axis=1)
+        self.line = (np.take_along_axis(projected, order, axis=1) + self.origins).ravel()
+        self.firsts = len(ids) * np.arange(search.n_projections)[:, None]
+        self.places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self.places, order, np.arange(len(ids)), axis=1)
+
+        probes = np.array([_on_sphere(probe) for probe in vectors[:: math.ceil(len(ids) / search.n_probes)]])
+        kth_products = np.sort(probes @ self.points.T, axis=1)[:, max(len(ids) - 1 - self.k, 0)]
+        self.first_radius = math.sqrt(max(2 - 2 * np.median(kth_products), _LEAST_RADIUS**2))
+
+    def nearest(self, query: np.ndarray, own_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and inner products of the nearest vectors found, best first."""
+        point = _on_sphere(query)
+        centres, is_other = self.directions @ point, self.ids != own_id
+        n_wanted, radius = min(self.k, np.count_nonzero(is_other)), self.first_radius
+        while n_wanted:
+            collisions = self.collisions(centres, radius) * is_other
+            candidates = np.flatnonzero(collisions >= self.threshold)
+            if len(candidates) < n_wanted:
+                # Collisions grow no faster than the windows, so this does not skip the radius that is needed.
+                kth_most = np.partition(collisions.astype(np.int32), -n_wanted)[-n_wanted]
+                radius *= max(self.threshold / (kth_most + 1), _LEAST_GROWTH)
+                continue
+            scores = (self.vectors[candidates] * query).sum(axis=1)
+            best = np.argsort(-scores, kind="stable")[:n_wanted]
+            farthest = np.linalg.norm(self.points[candidates[best[-1]]] - point)
+            if farthest <= radius:
+                return self.ids[candidates[best]], scores[best]
+            radius = farthest
+        return self.ids[:0], np.empty(0)
+
+    def collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In how many arrays each vector's place lies inside the window around the query."""
+        edges = np.clip(centres[:, None] + _HALF_WIDTH * radius * np.array([-1, 1]), -self.reach, self.reach)
+        windows = (np.searchsorted(self.line, edges + self.origins) - self.firsts).astype(self.places.dtype)
+        low, high = windows[:, :1], windows[:, 1:]
+        # Places below the window wrap around to large numbers, so one comparison tests both edges.
+        inside = self.places - low < high - low
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+
+
+def _on_sphere(query: np.ndarray) -> np.ndarray:
+    query = query / np.abs(query).max()
+    return np.append(query / np.linalg.norm(query), 0)
+
+
+def _projections(length: int, search: CollisionSearch) -> tuple[np.ndarray, int]:
+    """The directions, and the number of collisions that `recall` of the points at the edge of a radius reach.
+
+    Directions are orthogonal in sets, which makes counts vary less than independent ones would.
+    """
+    random = np.random.default_rng(search.seed)
+    per_set = min(length, search.n_projections)
+    sets = np.linalg.qr(random.normal(size=(math.ceil(search.n_projections / per_set), length, per_set))).Q
+    directions = math.sqrt(length) * np.hstack(sets).T[: search.n_projections]
+    offsets = random.normal(size=(length, _CALIBRATION_DIRECTIONS))
+    collisions = (np.abs(directions @ offsets) <= _HALF_WIDTH * np.linalg.norm(offsets, axis=0)).sum(axis=0)
+    return directions, max(int(np.quantile(collisions, 1 - search.recall, method="lower")), 1)

@@ -1,0 +1,53 @@
+"""Running aggregates over groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starfit.sources.scratch import checkpoint
+
+
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """`rows` in `order`, in partitions of even size. Even rows that tie throughout are spread over several."""
+    order = [*order, "_origin"]
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order).drop("_origin")
+
+
+def with_sum_before(rows: DataFrame, name: str, value: Column, order: Sequence, key: str | None = None) -> DataFrame:
+    """Add the sum of `value` over the rows with the same `key` that come earlier in `order`."""
+    parts = _aggregates_before(rows, F.sum, value, order, key)
+    total = F.coalesce("_near", F.lit(0)) + F.coalesce("_far", F.lit(0))
+    return parts.select(*rows.columns, total.alias(name))
+
+
+def with_max_before(rows: DataFrame, name: str, value: Column, order: Sequence, key: str | None = None) -> DataFrame:
+    """Add the greatest `value` of the rows with the same `key` that come earlier in `order`; null if none has one."""
+    parts = _aggregates_before(rows, F.max, value, order, key)
+    return parts.select(*rows.columns, F.greatest("_near", "_far").alias(name))
+
+
+def _aggregates_before(rows: DataFrame, aggregate, value: Column, order: Sequence, key: str | None) -> DataFrame:
+    """Add the aggregate of a group's earlier rows in the row's own range (`_near`) and in earlier ones (`_far`).
+
+    A plain window would put a whole group in one task. The ranges are stored, since their bounds
+    come from a sample and both aggregates must see the same ones.
+    """
+    grouped = rows.withColumn("_group", F.col(key) if key else F.lit(0))
+    ranged, _ = checkpoint(sorted_ranges(grouped, ["_group", *order]).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = ranged.groupBy("_group", "_range").agg(aggregate(value).alias("total"))
+    carried = totals.select(
+        F.col("_group").alias("_carried_group"),
+        F.col("_range").alias("_carried_range"),
+        aggregate("total").over(earlier.partitionBy("_group").orderBy("_range")).alias("_far"),
+    )
+    # Only a range's first group can have begun earlier, so at most one row per partition is broadcast.
+    carried = F.broadcast(carried.where("_far IS NOT NULL"))
+    near = aggregate(value).over(earlier.partitionBy("_range", "_group").orderBy(*order))
+    same = F.expr("_range = _carried_range AND _group <=> _carried_group")
+    return ranged.withColumn("_near", near).join(carried, same, "left")
