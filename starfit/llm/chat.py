@@ -19,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.running import with_sum_before
 from starfit.operators.lookup import Lookup, attach
+from starfit.operators.running import with_sum_before
 
 SEGMENT_CHARS = 2**20
 
@@ -39,6 +39,8 @@ class Template:
     def __post_init__(self):
         if any(len(mark) < 2 or "\\" in mark for mark in self._marks):
             raise ValueError("a mark needs at least two characters and may not hold a backslash")
+        if any(self.separator.endswith(self.separator[:n]) for n in range(1, len(self.separator))):
+            raise ValueError("a separator that ends as it begins cannot tell where a role ends")
 
     def render(self, turn: Column) -> Column:
         """One `(role, text)` that is already escaped."""

@@ -21,9 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.running import sorted_ranges, with_sum_before
 from starfit.llm.tables import one_per_key, packed
 from starfit.operators.lookup import Lookup, attach
+from starfit.operators.running import sorted_ranges, with_sum_before
 from starfit.sources.scratch import checkpoint
 
 # Overall weights of 3, 1 and 2: one that rises, one that fades and one that peaks half way.

@@ -30,10 +30,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.llm.arrays import binaries, bounds_of, bytes_of, in_steps, ranges
-from starfit.llm.running import sorted_ranges
 from starfit.llm.tables import text_or_empty
 from starfit.llm.token_files import simple8b
 from starfit.llm.token_files.tokenizing import Encoder, load_encoder
+from starfit.operators.running import sorted_ranges
 from starfit.sources.outputs import Output, Version
 
 _RECORDS = "offset bigint, doc_id bigint, n_tokens bigint, block_offsets array<int>, words binary"

@@ -22,11 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.running import with_max_before
 from starfit.llm.tables import one_per_key
 from starfit.llm.warc.records import header
 from starfit.llm.warc.urls import canonical_url
 from starfit.operators.lookup import attach_bulky
+from starfit.operators.running import with_max_before
 from starfit.sources.scratch import checkpoint
 
 # Headers that a 304 may not replace (RFC 9111, section 3.2): those of one connection, and those of the stored bytes.
