@@ -121,6 +121,6 @@ def compare_group_counts(
 
 
 def _report(member: str, found: Clustering) -> dict[str, Any]:
-    report = {name: getattr(found, name) for name in ("within_ss", "between_ss", "iterations", "converged")}
+    report = {name: value for name, value in vars(found).items() if name != "labels"}
     log.log(logging.INFO if found.converged else logging.WARNING, "%s groups: %s", member, report)
     return report

@@ -42,9 +42,13 @@ class JointFit:
 
 
 def fit_jointly(
-    ratings: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 5e-5, max_iterations: int = 200
+    ratings: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 5e-5, max_iterations: int | None = None
 ) -> JointFit:
-    """Minimise `sum((rating - mu - b_i - b_u)^2) + lam * (sum(b_i^2) + sum(b_u^2))`, with `mu` the mean."""
+    """Minimise `sum((rating - mu - b_i - b_u)^2) + lam * (sum(b_i^2) + sum(b_u^2))`, with `mu` the mean.
+
+    It iterates until every effect is proven to be within `tolerance`, unless a caller who would
+    rather have a rough fit soon gives `max_iterations`.
+    """
     if not lam > 0:
         raise ValueError("the joint fit has a unique solution only for a positive penalty")
     totals = item_totals(ratings)

@@ -15,12 +15,14 @@ and `joining` when the vectors are too long for that.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starfit.operators.kmeans import broadcasting, joining
 from starfit.operators.kmeans.rules import TIE, Clustering, Schedule, Vectors
 from starfit.operators.lookup import broadcast_limit
+from starfit.session import side_by_side
 from starfit.sources.scratch import checkpoint
 
 # Every task returns a full set of sums, which only pays if it has this many cells to add up.
@@ -49,7 +51,8 @@ def kmeans(table: DataFrame, width: int, n_cells: int, ks: Sequence[int], schedu
     if starts_per_pass:
         results = broadcasting.run(vectors, ks, schedule, starts_per_pass)
     else:
-        results = [joining.run(vectors, start, k, schedule) for start, k in enumerate(ks)]
+        starts = [partial(joining.run, vectors, start, k, schedule) for start, k in enumerate(ks)]
+        results = side_by_side(table.sparkSession, starts)
 
     best: dict[int, Clustering] = {}
     for k, result in zip(ks, results):

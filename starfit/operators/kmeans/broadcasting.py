@@ -30,6 +30,7 @@ class _Start:
     iterations: int = 0
     refilled: bool = False
     converged: bool = False
+    n_unsettled: int | None = None
     finished: bool = False
     explained: float = 0.0
     between_ss: float = 0.0
@@ -43,6 +44,7 @@ class _Start:
             # The count proves the labels before this move stable, so those are the ones that are kept.
             self.moves.pop()
             self.converged = self.finished = True
+            self.n_unsettled = int(n_moved)
             return
 
         centres = sums / np.maximum(sizes, 1)[:, None]
@@ -110,4 +112,5 @@ def _result(vectors: Vectors, start: _Start) -> Clustering:
         start.between_ss,
         start.iterations,
         start.converged,
+        start.n_unsettled,
     )

@@ -51,6 +51,7 @@ def run(vectors: Vectors, start: int, k: int, schedule: Schedule) -> Clustering:
         explained - total_length / labels.n_rows,
         iterations,
         converged,
+        next_tally["n_moved"] if converged else None,
     )
 
 

@@ -39,10 +39,15 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Clustering:
-    """How a start ended. `labels()` gives the table `(id, label)`, with labels from 0."""
+    """How a start ended. `labels()` gives the table `(id, label)`, with labels from 0.
+
+    `n_unsettled` vectors, no more than the tolerance allows, have a nearer centre than their own.
+    It is None for a start that did not converge.
+    """
 
     labels: Callable[[], DataFrame]
     within_ss: float
     between_ss: float
     iterations: int
     converged: bool
+    n_unsettled: int | None

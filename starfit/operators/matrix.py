@@ -12,11 +12,9 @@ from starfit.functions.measures import named
 from starfit.operators.cores import Core, axis_of
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated, with_aggregates
+from starfit.operators.running import with_sum_before
 from starfit.sources.scratch import checkpoint
 
-# A vector is one Spark value, so its length has a ceiling. Only a vast tie at a core's cut reaches it.
-MAX_VECTOR_LENGTH = 10_000_000
-
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -46,13 +44,16 @@ class RatingMatrix:
     def n_columns(self) -> int:
         return self._column_means.n_rows
 
+    @cached_property
+    def _positions(self) -> Lookup:
+        axis = self.core.axis_id
+        numbered = with_sum_before(self._column_means.table.select(axis), "position", F.lit(1), [axis])
+        table = numbered.select(F.col("position").cast("int"), axis)
+        return Lookup(table, [axis], ["position"], n_rows=self.n_columns)
+
     def columns(self) -> DataFrame:
         """The axis id at each 0-based `position` of a vector, ids ascending."""
-        if self.n_columns > MAX_VECTOR_LENGTH:
-            raise ValueError(f"{self.n_columns} columns are too many for one vector; use a smaller core")
-        axis = self.core.axis_id
-        ids = self._column_means.table.selectExpr(f"sort_array(collect_list({axis})) AS ids")
-        return ids.selectExpr(f"posexplode(ids) AS (position, {axis})")
+        return self._positions.table
 
     def centered(self, **per_member: str) -> DataFrame:
         """Each cell's `value` once its column's mean, and then its member's new mean, is taken off.
@@ -103,8 +104,7 @@ class RatingMatrix:
         )
 
     def _packed(self, cells: DataFrame) -> DataFrame:
-        positions = Lookup(self.columns(), [self.core.axis_id], ["position"], n_rows=self.n_columns)
-        placed = attach(cells, positions).groupBy(self.core.member_id)
+        placed = attach(cells, self._positions).groupBy(self.core.member_id)
         return placed.agg(F.expr("sort_array(collect_list(struct(position, value))) AS cells"))
 
     def _dense(self, cells: DataFrame, filler: str, name: str) -> DataFrame:

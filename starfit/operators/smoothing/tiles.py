@@ -2,7 +2,8 @@
 
 The nearest points of a target are a run of the sorted series. Targets whose runs start in the same
 tile are sent together to each tile that those runs cover, and the weighted sums that come back are
-added up and solved.
+added up. The quadratic is built from the same orthogonal polynomials as in `broadcasting`. Each of
+them needs sums over the one before, so there are three passes.
 """
 
 from __future__ import annotations
@@ -12,38 +13,47 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starfit.functions.measures import named, summed
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated
+from starfit.operators.running import with_sum_before
 from starfit.sources.scratch import checkpoint
 
 TILE_SIZE = 1024
 
-# With w a point's weight and u its place in the run, from -1 to 1: s<j> = sum(w u^j), t<j> = sum(w u^j y).
-_SUMS = ["n_weighted", "s0", "s1", "s2", "s3", "s4", "t0", "t1", "t2"]
+# With w a point's weight, z its scaled distance from the target and p the polynomial of the pass:
+# the number of points with a weight, sum(w p^2), sum(w p^2 (z - mean)) and sum(w p y).
+_SUMS = ["n_weighted", "norm", "moment", "projection"]
+
+# For each pass, the polynomial's value at the target, and what its sums tell about the later ones.
+_PASSES = [
+    ("1", {"mean": "try_divide(moment, norm)", "weight": "norm"}),
+    ("-mean", {"skew": "try_divide(moment, norm)", "variance": "try_divide(norm, weight)"}),
+    ("mean * mean + skew * mean - variance", {}),
+]
 
 
 def with_fits(targets: DataFrame, points: DataFrame, n_nearest: int) -> DataFrame:
     """Add the `fit` at each row's `target` to the points `(x, y)`."""
-    ranked, _ = checkpoint(_with_count_before(points, "x", "true", "rank"))
+    ranked, _ = checkpoint(with_sum_before(points, "rank", F.lit(1), ["x"]))
     point_tiles = aggregated(
         ranked.selectExpr("*", f"rank div {TILE_SIZE} AS tile"), ["tile"], {"points": "collect_list(struct(x, y))"}
     )
-    target_tiles = (
-        _runs(targets.select("target").distinct(), ranked, n_nearest)
-        .groupBy(*named(first_tile=f"first div {TILE_SIZE}", stretch=f"target div {TILE_SIZE}"))
-        .agg(*named(targets="collect_list(struct(target, low, high))", last=f"max(first) + {n_nearest - 1}"))
-        .selectExpr("targets", f"explode(sequence(first_tile, last div {TILE_SIZE})) AS tile")
-    )
-    sums = _weighted_sums(attach(target_tiles, point_tiles, how="inner", skewed=False))
-    sums = sums.groupBy("target", "u").agg(*named(summed({name: name for name in _SUMS})))
-    fits = sums.selectExpr("target", f"IF(n_weighted >= 3, {_quadratic_at_u()}, NULL) AS fit")
+    fits = _runs(targets.select("target").distinct(), ranked, n_nearest)
+    fits = fits.select("*", *named(dict.fromkeys(["mean", "skew", "variance", "fit"], "0D")))
+    for degree, (at_target, learned) in enumerate(_PASSES):
+        fits, _ = checkpoint(fits)
+        sums = _weighted_sums(attach(_target_tiles(fits, n_nearest), point_tiles, how="inner", skewed=False), degree)
+        sums = sums.groupBy("target").agg(*named(summed({name: name for name in _SUMS}))).where("n_weighted >= 3")
+        learned = {**learned, "fit": f"fit + try_divide(projection, norm) * ({at_target})"}
+        fits = fits.join(sums, "target").withColumns({name: F.expr(sql) for name, sql in learned.items()}).drop(*_SUMS)
     return attach(targets, Lookup(fits, ["target"], ["fit"]))
 
 
 def _runs(targets: DataFrame, ranked: DataFrame, n_nearest: int) -> DataFrame:
-    """Per target, the rank of the `first` of its nearest points, and the `low` and `high` end of their run.
+    """Per target, the rank of the `first` of its nearest points, and the `width` to the furthest of them.
 
     A run moves up by one point wherever a target passes the middle between the point that it loses
     and the one that it gains. So its first rank is the number of such middles below the target.
@@ -54,49 +64,35 @@ def _runs(targets: DataFrame, ranked: DataFrame, n_nearest: int) -> DataFrame:
 
     middles = x_at(0, "lost").join(x_at(n_nearest, "gained"), "first").selectExpr("lost + gained AS doubled")
     marks = targets.selectExpr("target", "2 * target AS doubled").unionByName(middles, allowMissingColumns=True)
-    firsts = _with_count_before(marks, "doubled", "target IS NULL", "first").where("target IS NOT NULL")
+    is_middle = F.isnull("target")
+    firsts = with_sum_before(marks, "first", is_middle.cast("int"), ["doubled", is_middle]).where(~is_middle)
     ends = Lookup(x_at(0, "low").join(x_at(n_nearest - 1, "high"), "first"), ["first"], ["low", "high"])
-    return attach(firsts, ends)
+    return attach(firsts, ends).selectExpr("target", "first", "greatest(target - low, high - target) AS width")
 
 
-def _with_count_before(rows: DataFrame, order: str, counted: str, name: str) -> DataFrame:
-    """Add how many `counted` rows have a lower `order`, a whole number that at most two rows share.
-
-    Rows are counted within stretches of the order; only the stretches' totals are put in one sequence.
-    """
-    rows = rows.selectExpr("*", f"{order} div {TILE_SIZE**2} AS stretch", f"IF({counted}, 1L, 0L) AS one")
-    totals = rows.groupBy("stretch").agg(*named(n="sum(one)"))
-    earlier = totals.selectExpr("stretch", "sum(n) OVER (ORDER BY stretch) - n AS n_earlier")
-    lower = f"PARTITION BY stretch ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    rows = attach(rows, Lookup(earlier, ["stretch"], ["n_earlier"]), skewed=False)
-    count = f"n_earlier + coalesce(sum(one) OVER ({lower}), 0)"
-    return rows.selectExpr("* EXCEPT (stretch, one, n_earlier)", f"{count} AS {name}")
+def _target_tiles(fits: DataFrame, n_nearest: int) -> DataFrame:
+    """Tiles of `targets`, each repeated for every `tile` of points that it needs."""
+    targets = "collect_list(struct(target, width, mean, skew, variance))"
+    return (
+        fits.groupBy(*named(first_tile=f"first div {TILE_SIZE}", stretch=f"target div {TILE_SIZE}"))
+        .agg(*named(targets=targets, last=f"max(first) + {n_nearest - 1}"))
+        .selectExpr("targets", f"explode(sequence(first_tile, last div {TILE_SIZE})) AS tile")
+    )
 
 
-def _weighted_sums(meetings: DataFrame) -> DataFrame:
-    """For each tile of `targets` that meets a tile of `points`, every target's own `u` and its part of the sums."""
+def _weighted_sums(meetings: DataFrame, degree: int) -> DataFrame:
+    """For each tile of `targets` that meets a tile of `points`, every target's part of the sums."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for targets, points in zip(batch["targets"], batch["points"]):
-                at, low, high = (column.to_numpy()[:, None] for column in targets.values.flatten())
+                at, width, mean, skew, variance = (column.to_numpy()[:, None] for column in targets.values.flatten())
                 x, y = (column.to_numpy() for column in points.values.flatten())
-                weights = np.maximum(1 - (np.abs(x - at) / np.maximum(at - low, high - at)) ** 3, 0) ** 3
-                u, own_u = ((2 * day - low - high) / (high - low) for day in (x, at))
-                terms = [weights * u**power for power in range(5)]
-                sums = [term.sum(axis=1) for term in (np.sign(weights), *terms)] + [term @ y for term in terms[:3]]
-                yield pa.record_batch([at[:, 0], own_u[:, 0], *sums], ["target", "u", *_SUMS])
-
-    return meetings.mapInArrow(add_up, ", ".join(["target bigint", *[f"{name} double" for name in ("u", *_SUMS)]]))
-
-
-def _quadratic_at_u() -> str:
-    """SQL for the weighted least-squares quadratic's value at `u`, by Cramer's rule."""
-
-    def determinant(*columns: tuple[str, str, str]) -> str:
-        (a, b, c), (d, e, f), (g, h, i) = columns
-        return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"
-
-    flat, slope, bend, totals = ("s0", "s1", "s2"), ("s1", "s2", "s3"), ("s2", "s3", "s4"), ("t0", "t1", "t2")
-    terms = determinant(totals, slope, bend), determinant(flat, totals, bend), determinant(flat, slope, totals)
-    return "try_divide({} + u * {} + u * u * {}, {})".format(*terms, determinant(flat, slope, bend))
+                z = (x - at) / width
+                weights, linear = np.maximum(1 - np.abs(z * z * z), 0) ** 3, z - mean
+                polynomial = (1, linear, linear * linear - skew * linear - variance)[degree]
+                weighted = weights * polynomial
+                terms = np.sign(weights), weighted * polynomial, weighted * polynomial * linear, weighted * y
+                yield pa.record_batch([at[:, 0], *[term.sum(axis=1) for term in terms]], ["target", *_SUMS])
+
+    return meetings.mapInArrow(add_up, ", ".join(["target bigint", *[f"{name} double" for name in _SUMS]]))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,13 @@ UNUSED_EVENTS = [
 ]
 
 _DOES_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+_ROW_BY_ROW = ("Exchange", "Project", "Filter", "WholeStageCodegen", "InputAdapter")
+
+
+def _nodes(plan: dict) -> Iterator[dict]:
+    yield plan
+    for child in plan["children"]:
+        yield from _nodes(child)
 
 
 class PlanLog:
@@ -29,15 +38,26 @@ class PlanLog:
         self._new_events()
 
     def plans(self) -> list[str]:
-        """The plans since the test began or this was last called."""
-        starts = [json.loads(line) for line in self._new_events()[1:-1] if "SQLExecutionStart" in line[:100]]
-        return [event["physicalPlanDescription"] for event in starts]
+        """The plans since the test began or the log was last asked."""
+        return [event["physicalPlanDescription"] for event in self._executions()]
 
     def assert_scalable(self) -> None:
-        """No cross join and no row-at-a-time Python."""
-        plans = self.plans()
-        assert plans
-        assert not [node for node in _DOES_NOT_SCALE for plan in plans if node in plan]
+        """No cross join, no row-at-a-time Python, and no rows sent to a single task unless they were reduced first."""
+        nodes = [node for event in self._executions() for node in _nodes(event["sparkPlanInfo"])]
+        assert nodes
+        assert not [node["simpleString"] for node in nodes if node["nodeName"] in _DOES_NOT_SCALE]
+        for exchange in (node for node in nodes if node["simpleString"].startswith("Exchange SinglePartition")):
+            source = next(node for node in _nodes(exchange) if not node["nodeName"].startswith(_ROW_BY_ROW))
+            assert source["nodeName"].endswith(("Aggregate", "Limit")), source["simpleString"]
+            assert "partial_collect_list" not in source["simpleString"]
+
+    def shuffles(self) -> list[set[str]]:
+        """The columns that each shuffle moved, since the test began or the log was last asked."""
+        inputs = re.findall(r"\) Exchange\nInput.*", "".join(self.plans()))
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    def _executions(self) -> list[dict]:
+        return [json.loads(line) for line in self._new_events()[1:-1] if "SQLExecutionStart" in line[:100]]
 
     def _new_events(self) -> list[str]:
         """Events are logged in order but late, so run a marked query and read up to its mark."""

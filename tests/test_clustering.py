@@ -125,6 +125,7 @@ def test_item_groups_are_good_and_do_not_depend_on_order_or_partitioning(spark,
         again = publish_groups(Inputs(spark, small_dir).train.orderBy("ts").repartition(7), ITEM_GROUPING, folder)
     assert_rows(again.table("groups"), groups)
     assert again.facts["converged"]
+    assert again.facts["n_unsettled"] == (lloyd(vectors, labels, 1) != labels).sum()
     assert again.facts["within_ss"] == pytest.approx(within_ss(vectors, labels))
 
 
@@ -166,6 +167,12 @@ def test_the_preview_of_learned_groups_accounts_for_every_core_item(spark, odd_d
         assert group.place.tolist() == list(range(1, min(10, group.group_size.iloc[0]) + 1))
 
 
+def test_the_preview_shows_the_first_items_and_titles_of_the_learned_groups(spark, small_dir):
+    connection, groups = duck(small_dir), ", ".join(map(str, rows_of(tastes.cluster_items(spark, small_dir))))
+    connection.execute(f"CREATE OR REPLACE VIEW item_shelves (item_id, item_group) AS VALUES {groups}")
+    assert_rows(tastes.cluster_preview(spark, small_dir), connection.execute(tastes_sql.GROUP_PREVIEW).fetchall())
+
+
 @pytest.mark.parametrize("n_items", [0, 9])
 def test_too_few_core_items_are_an_error(spark, n_items):
     ratings = ratings_table(spark, [(user, item, 1 + user * item % 5) for user in range(10) for item in range(n_items)])

@@ -55,6 +55,14 @@ def test_the_wide_matrix_has_its_gaps_in_place(spark):
     assert_rows(matrix.columns(), [(position, position) for position in range(4)])
 
 
+def test_a_vast_tie_at_the_cut_is_numbered_without_meeting_in_one_task(spark, plan_log):
+    ratings = spark.range(300_000).selectExpr("-3 * id AS user_id", "id % 50 AS item_id", "1D + id % 5 AS rating")
+    matrix = RatingMatrix.of(ratings, ITEM_CORE)
+    assert matrix.columns().where("user_id = 3 * (position - 299999)").count() == 300_000
+    assert_rows(matrix.sparse_vectors().selectExpr("size(positions)"), [(6000,)] * 50)
+    plan_log.assert_scalable()
+
+
 def test_an_empty_core_gives_zeros_and_no_vectors(spark):
     ratings = ratings_table(spark, [(1, 1, 3), (2, 1, 4)])
     assert_rows(cores.coverage(ratings, ITEM_CORE, "films"), [("films", 1, 0, "Number of films after filtering: 0")])

@@ -1,5 +1,6 @@
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -31,6 +32,16 @@ def by_weighted_least_squares(points, day, span=0.75):
     return float(np.polyfit(z, y[near], 2, w=(1 - np.abs(z) ** 3) ** 1.5)[-1])
 
 
+def in_exact_arithmetic(points, day):
+    width = sorted(abs(x - day) for x, _ in points)[len(points) * 3 // 4 - 1]
+    near = [(Fraction(x - day, width), Fraction(y)) for x, y in points if abs(x - day) < width]
+    terms = [(1 - abs(z) ** 3) ** 3 * np.outer([z * z, z, Fraction(1)], [z * z, z, 1, y]) for z, y in near]
+    equations = sum(terms)
+    while len(equations) > 1:
+        equations = (equations - np.outer(equations[:, 0], equations[0]) / equations[0, 0])[1:, 1:]
+    return float(equations[0, 1] / equations[0, 0])
+
+
 def test_half_days_go_to_the_even_day_and_only_negative_days_become_zero(spark):
     rows = small_table(spark, [(0, ts) for ts in (43_200, 129_600, 216_000, -129_600, None)], "start bigint, ts bigint")
     days = rows.select(days_between("start", "ts").alias("days")).select("days", not_below_zero(F.col("days")))
@@ -80,6 +91,18 @@ def test_fits_are_the_weighted_least_squares_quadratics(spark, monkeypatch, days
         assert_rows(smooth(spark, points, targets, span=span), expected, tolerance=1e-8)
 
 
+@pytest.mark.parametrize(
+    "days",
+    [[*range(30), *range(20_000, 20_010)], [*range(40), 10**7], [*range(30), *range(2 * 10**7, 2 * 10**7 + 12)]],
+)
+@pytest.mark.parametrize("broadcast_limit", [10**6, 0])
+def test_fits_stay_exact_beside_a_wide_gap(spark, monkeypatch, days, broadcast_limit):
+    monkeypatch.setattr(tiles, "TILE_SIZE", 7)
+    points = [(day, math.sin(day)) for day in days]
+    with settings(spark, {BROADCAST_SETTING: broadcast_limit}):
+        assert_rows(smooth(spark, points, days), [(day, in_exact_arithmetic(points, day)) for day in days], 1e-6)
+
+
 def test_without_a_dated_training_row_there_is_no_time_effect(spark):
     train, test = ratings_table(spark, [(1, 1, 3), (2, 1, 4)]), ratings_table(spark, [(1, 1, 3, 0), (2, 1, 3, 2 * DAY)])
     history = train.unionByName(test)
