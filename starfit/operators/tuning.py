@@ -21,6 +21,9 @@ from starfit.sources.tables import small_table
 # Fits on the first table with the given penalty, and returns the second with a `pred` column.
 Predictor = Callable[[DataFrame, DataFrame, float], DataFrame]
 
+# Equal for the same ratings in any order. A sum, unlike an exclusive or, also sees rows that come twice.
+_ROWS_DIGEST = "sum(CAST(xxhash64(bigint(user_id), bigint(item_id), double(rating)) AS decimal(38, 0)))"
+
 
 def tune(train: DataFrame, test: DataFrame, step: Step, groups: Groups = Groups()) -> Search:
     """The coarse-to-fine search for one built-in model."""
@@ -31,15 +34,16 @@ def tune(train: DataFrame, test: DataFrame, step: Step, groups: Groups = Groups(
 def tune_predictors(train: DataFrame, test: DataFrame, predictors: Mapping[str, Predictor]) -> dict[str, Search]:
     """The same search for models written by the caller.
 
-    A predictor is given the test rows whose user and item both occur in `train`. A trial that drops
-    one of them or predicts null for it has no RMSE and never wins. Trials run side by side, so a
-    predictor may be called from several threads.
+    A predictor is given the test rows whose user and item both occur in `train`. A trial that drops,
+    repeats or alters one of them, or predicts null for it, has no RMSE and never wins. Trials run
+    side by side, so a predictor may be called from several threads.
     """
-    counted, measured = checkpoint_columnar(covered(test, train))
+    counted, measured = checkpoint_columnar(covered(test, train), digest=_ROWS_DIGEST)
 
     def measure(name: str, lam: float) -> float | None:
-        n_predicted, error = predictors[name](train, counted, lam).agg(F.count("*"), rmse()).first()
-        return error if n_predicted == measured["n_rows"] else None
+        predicted = predictors[name](train, counted, lam)
+        *found, error = predicted.agg(F.count("*"), F.expr(_ROWS_DIGEST), rmse()).first()
+        return error if found == [measured["n_rows"], measured["digest"]] else None
 
     def evaluate(trials: Sequence[tuple[str, float]]) -> list[float | None]:
         return side_by_side(train.sparkSession, [partial(measure, *trial) for trial in trials])

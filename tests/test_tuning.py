@@ -93,3 +93,13 @@ def test_a_predictor_that_skips_rows_cannot_win_by_it(spark):
     searches = tuning.tune_predictors(train, test, {"constant": constant, "gaps": leaves_gaps, "drops": drops_rows})
     assert {name: found.best.lam for name, found in searches.items()} == {"constant": 4.5, "gaps": 7, "drops": 7}
     assert searches["drops"].trials[2].rmse is None
+
+
+def test_a_predictor_cannot_make_up_for_a_dropped_row_by_doubling_another(spark):
+    train, test = ratings_table(spark, [(1, 1, 3), (2, 2, 3)]), ratings_table(spark, [(1, 2, 4), (2, 1, 5)])
+
+    def swaps(_train, rows, _lam):
+        easy = rows.where("user_id = 1").withColumn("pred", F.lit(4.0))
+        return easy.union(easy)
+
+    assert {trial.rmse for trial in tuning.tune_predictors(train, test, {"swaps": swaps})["swaps"].trials} == {None}
