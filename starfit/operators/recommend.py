@@ -3,8 +3,10 @@
 Within one item group, a user's own terms (`mu + b_u + b_ui`) are the same for all items. The order
 of the items is then set by their `appeal` (`b_i + b_iu`), which a whole user group shares. So items
 are ranked once per user group and item group, and a user only needs the head of each ranking: as
-many items as are wanted, plus those there that they have rated. The result is exact, and the work
-grows with users times item groups plus ratings.
+many items as are wanted, plus those there that they have rated. The item groups that a user has
+never touched all add the same terms, so of those only the few with the best first items are looked
+at. The result is exact, and the work grows with the users and their ratings, plus the items times
+the user groups.
 """
 
 from __future__ import annotations
@@ -16,7 +18,10 @@ from starfit.functions.measures import double
 from starfit.operators.effects import EffectsModel
 from starfit.operators.lookup import Lookup, attach, store_all
 from starfit.operators.per_key import aggregated
+from starfit.operators.running import with_sum_before
 from starfit.sources.schemas import PAIR
+from starfit.sources.scratch import checkpoint
+from starfit.sources.tables import union_all
 
 # Predictions are compared at this many decimals, and the lower item id wins a tie.
 DECIMALS = 9
@@ -25,49 +30,76 @@ DECIMALS = 9
 _CLEAR_LEAD = double(2 * 10.0**-DECIMALS)
 
 _RANKING = ["user_group", "item_group"]
+_HEAD = ["user_id", "item_group"]
 
 
 def recommend(model: EffectsModel, rated: DataFrame, top_n: int = 10) -> DataFrame:
     """`(user_id, place, item_id, pred)`: for every user of a FULL `model`, its best items that are not in `rated`."""
     if list(model.effects) != ["b_i", "b_u", "b_ui", "b_iu"]:
         raise ValueError("recommendations need the four effects of the FULL model, and no others")
-    rankings = _rankings(model)
+    users, _ = checkpoint(attach(model.table("b_u"), model.groups.users, skewed=False))
+    rankings = _rankings(model, users)
     blockers = _blockers(model, rated, rankings, top_n)
-    n_blockers = aggregated(blockers.table, ["user_id", "item_group"], {"n_blockers": "count(*)"}, default=0)
-    users = attach(model.table("b_u"), model.groups.users, skewed=False)
-    heads = attach(_for_each(users, "item_group", rankings.table), model.effects["b_ui"], n_blockers, skewed=False)
+    n_blockers = aggregated(blockers.table, _HEAD, {"n_blockers": "count(*)"}, default=0).stored()
+    touched = union_all(table.select(*_HEAD) for table in (model.table("b_ui"), n_blockers.table))
+    heads = attach(_heads(users, touched, rankings.table, top_n), model.effects["b_ui"], n_blockers, skewed=False)
     heads = heads.selectExpr(
         "user_id", *_RANKING, f"{double(model.mu)} + b_u + b_ui AS own_terms", f"{top_n} + n_blockers AS depth"
     )
 
-    deepest = top_n + (n_blockers.table.agg(F.max("n_blockers")).first()[0] or 0)
-    contenders = _contenders(heads, rankings.table.where(f"n_ahead < {deepest}"))
+    heads, measured = checkpoint(heads, deepest="coalesce(max(depth), 0)")
+    contenders = _contenders(heads, rankings.table.where(f"n_ahead < {measured['deepest']}"))
     unrated = attach(contenders, blockers, how="left_anti", skewed=False)
     place = f"row_number() OVER (PARTITION BY user_id ORDER BY rint(pred * 1e{DECIMALS}) DESC, item_id)"
     return unrated.selectExpr("user_id", f"{place} AS place", "item_id", "pred").where(f"place <= {top_n}")
 
 
-def _rankings(model: EffectsModel) -> Lookup:
-    """Every item in the ranking of every user group: its `appeal`, `position` from 1 and `n_ahead`.
+def _rankings(model: EffectsModel, users: DataFrame) -> Lookup:
+    """Every item in the ranking of every user group: its `appeal`, `position` from 0 and `n_ahead`.
 
-    `n_ahead` counts the items that beat it for any user: those with a clear lead, and those with
-    the very same appeal and a lower id. Nearly equal items can come out in either order once a
-    user's terms are added and the sum is rounded, so neither is counted as ahead of the other.
+    `n_ahead` counts items that beat it for any user: those with a clear lead, and those with the
+    very same appeal and a lower id.
     """
-    b_iu = model.effects["b_iu"].stored()
+    numbered = with_sum_before(users.select("user_group").distinct(), "number", F.lit(1), ["user_group"])
+    user_groups = Lookup(numbered, ["number"], ["user_group"])
     items = attach(model.table("b_i"), model.groups.items, skewed=False)
-    items = attach(_for_each(items, "user_group", b_iu.table), b_iu, skewed=False)
-    by_appeal = f"PARTITION BY {', '.join(_RANKING)} ORDER BY appeal DESC"
-    ranked = items.selectExpr(*_RANKING, "item_id", "b_i + b_iu AS appeal").selectExpr(
-        "*",
-        f"CAST(row_number() OVER ({by_appeal}, item_id) AS bigint) AS position",
-        f"rank() OVER ({by_appeal}) AS first_equal",
-        f"count(*) OVER ({by_appeal} RANGE BETWEEN UNBOUNDED PRECEDING AND {_CLEAR_LEAD} PRECEDING) AS n_clear",
-    )
+    items = items.selectExpr("*", f"explode(sequence(0L, {max(user_groups.n_rows - 1, 0)})) AS number")
+    items = attach(attach(items, user_groups, how="inner"), model.effects["b_iu"], skewed=False)
+    ranked = _ranked(items.selectExpr(*_RANKING, "item_id", "b_i + b_iu AS appeal"), _RANKING)
+    ranked = attach(ranked, aggregated(ranked, [*_RANKING, "appeal"], {"first_equal": "min(position)"}))
     table = ranked.selectExpr("* EXCEPT (first_equal, n_clear)", "n_clear + position - first_equal AS n_ahead")
     return Lookup(table, ["item_id", "user_group"], ["item_group", "n_ahead"]).stored()
 
 
+def _ranked(items: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each item's `position` among those with its `keys`, and `n_clear`, the number that lead it clearly.
+
+    A ranking is sorted in ranges, so no task gets the whole of a large one. Nearly equal items can
+    come out in either order once a user's terms are added and the sum is rounded. So appeal is cut
+    into bands as wide as a clear lead, and only items at least two bands higher are counted.
+    """
+    items = items.select("*", F.struct(*keys).alias("ranking"), F.expr(f"rint(appeal / {_CLEAR_LEAD}) AS band"))
+    ranked = with_sum_before(items, "position", F.lit(1), [F.desc("appeal"), "item_id"], key="ranking")
+    ranked, _ = checkpoint(ranked.drop("ranking"))
+    # A band is led by what comes before both it and the band above it.
+    reach = ranked.selectExpr(*keys, "position", "explode(array(band, band - 1)) AS band")
+    return attach(ranked, aggregated(reach, [*keys, "band"], {"n_clear": "min(position)"})).drop("band")
+
+
+def _heads(users: DataFrame, touched: DataFrame, ranked: DataFrame, top_n: int) -> DataFrame:
+    """Each user with the item groups that they have `touched`, and with enough of the others to hold their picks.
+
+    An untouched group is not needed if the first items of `top_n` other untouched ones lead its own.
+    """
+    firsts = _ranked(ranked.where("position = 0").select(*_RANKING, "item_id", "appeal"), ["user_group"])
+    tiers = aggregated(firsts, ["user_group", "n_clear"], {"tier": "collect_list(item_group)"}).stored()
+    last_tier = tiers.table.agg(F.max("n_clear")).first()[0] or 0
+    slots = attach(users, aggregated(touched, ["user_id"], {"n_touched": "count(*)"}, default=0), skewed=False)
+    slots = slots.selectExpr("*", f"explode(sequence(0, least({top_n - 1} + n_touched, {last_tier}))) AS n_clear")
+    others = attach(slots, tiers, how="inner").selectExpr("user_id", "explode(tier) AS item_group")
+    return touched.unionByName(others).repartition("user_id").distinct().join(users, "user_id")
+
+
 def _blockers(model: EffectsModel, rated: DataFrame, rankings: Lookup, top_n: int) -> Lookup:
     """The rated pairs that rank high enough to displace one of the user's picks. Most do not."""
     n_rated = aggregated(rated, ["user_id"], {"n_rated": "count(*)"})
@@ -81,21 +113,17 @@ def _contenders(heads: DataFrame, ranked: DataFrame) -> DataFrame:
     A head holds enough unrated items by itself, so a user's last pick is no worse than the end of
     any of their heads.
     """
-    ends = Lookup(ranked.selectExpr(*_RANKING, "position AS depth", "appeal"), [*_RANKING, "depth"], ["appeal"])
+    ends = Lookup(ranked.selectExpr(*_RANKING, "position + 1 AS depth", "appeal"), [*_RANKING, "depth"], ["appeal"])
+    tops = aggregated(ranked, _RANKING, {"top_appeal": "max(appeal)"})
     tiers = aggregated(ranked, [*_RANKING, "n_ahead"], {"tier": "collect_list(struct(item_id, appeal))"})
-    store_all([ends, tiers])
-    good_enough = f"max(own_terms + appeal) OVER (PARTITION BY user_id) - {_CLEAR_LEAD}"
-    slots = attach(heads, ends).selectExpr("* EXCEPT (appeal)", f"{good_enough} AS good_enough")
+    store_all([ends, tops, tiers])
+    good_enough = f"coalesce(max(own_terms + appeal) OVER (PARTITION BY user_id) - {_CLEAR_LEAD}, double('-inf'))"
+    heads = attach(heads, ends, tops).selectExpr("* EXCEPT (appeal)", f"{good_enough} AS good_enough")
+    slots = heads.where("own_terms + top_appeal >= good_enough")
     slots = slots.selectExpr("* EXCEPT (depth)", "explode(sequence(0, depth - 1)) AS n_ahead")
     return (
         attach(slots, tiers, how="inner")
         .selectExpr("user_id", "own_terms", "good_enough", "inline(tier)")
-        .where("good_enough IS NULL OR own_terms + appeal >= good_enough")
+        .where("own_terms + appeal >= good_enough")
         .selectExpr("user_id", "item_id", "own_terms + appeal AS pred")
     )
-
-
-def _for_each(rows: DataFrame, group: str, among: DataFrame) -> DataFrame:
-    """Repeat every row for each of the few group numbers that occur in `among`."""
-    numbers = among.select(group).distinct().agg(F.collect_list(group)).scalar()
-    return rows.withColumn("numbers", numbers).selectExpr("* EXCEPT (numbers)", f"explode(numbers) AS {group}")

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -42,6 +43,21 @@ def test_many_tied_items_and_users_who_have_rated_nearly_all(spark, top_n):
     assert_rows(recommend(model, table, top_n), by_scoring_everything(spark, model, rated, top_n))
 
 
+@pytest.mark.parametrize("n_shelves", [1, 300])
+def test_one_huge_shelf_and_hundreds_of_shelves(spark, plan_log, n_shelves):
+    chance = random.Random(n_shelves)
+    fitted = [(int(40 * chance.random() ** 3), n % 900, chance.choice([1, 3, 5])) for n in range(1300)]
+    rated = fitted + [(chance.randrange(40), chance.randrange(900), 3) for _ in range(300)]
+    groups = Groups.of(
+        small_table(spark, [(item, 100 + item % n_shelves) for item in range(900)], schemas.ITEM_GROUPS),
+        small_table(spark, [(user, user % 3) for user in range(30)], schemas.USER_GROUPS),
+    )
+    model = fit(ratings_table(spark, fitted), Step.FULL, groups=groups)
+    assert_rows(recommend(model, ratings_table(spark, rated), 5), by_scoring_everything(spark, model, rated, 5))
+    windows = re.findall(r"windowspecdefinition\((\w+)", "".join(plan_log.plans()))
+    assert "_range" in windows and not {"user_group", "item_group"} & set(windows)
+
+
 def test_an_item_that_trails_by_less_than_the_rounding_wins_on_its_lower_id(spark):
     rated = [(1, 100, 3)]
     table = ratings_table(spark, rated)
