@@ -14,19 +14,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from enum import IntEnum
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, named, shrunk
 from starfit.operators.groups import Groups
-from starfit.operators.lookup import Lookup, attach, store_all
+from starfit.operators.lookup import Lookup, attach, distinct_keys, store_all
 from starfit.session import side_by_side
 from starfit.sources.scratch import checkpoint
+from starfit.sources.tables import union_all
 
 DEFAULT_LAM = 3.0
 
+_TASTE_KEYS = ["user_id", "item_group"]
+
 
 class Step(IntEnum):
     """The ladder of models. Each adds a term to the one before, except `TIME`, which is a side branch."""
@@ -65,26 +68,40 @@ _LABELS = {
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A fitted model. Each effect's table holds its keys, their row count `n` and the effect."""
+    """A fitted model. Each effect's table holds its keys, their row count `n` and the effect.
+
+    `version` names the stored version that the model was read from, if any.
+    """
 
     mu: float | None
     lam: float
     effects: dict[str, Lookup] = field(default_factory=dict)
     groups: Groups = Groups()
+    version: str | None = None
 
     def table(self, effect: str) -> DataFrame:
         return self.effects[effect].table
 
-    def score(self, rows: DataFrame, cold_start: bool = False, like: DataFrame | None = None) -> DataFrame:
-        """Add `mu`, the groups, every effect and `pred` to `rows`, which may be a stream.
+    def score(self, rows: DataFrame, cold_start: bool = False) -> DataFrame:
+        """Add `mu`, the groups, every effect and `pred` to `rows`.
 
         An unseen user or item has a null effect, and makes `pred` null unless `cold_start` is set,
-        which counts it as 0. An unseen combination with a group always adds 0. For `like`, see `attach`.
+        which counts it as 0. An unseen combination with a group always adds 0.
         """
         terms = [f"coalesce({name}, 0)" if cold_start else name for name in self.effects]
         mu = double(self.mu)
-        rows = attach(rows, *self.groups.lookups, *self.effects.values(), like=like)
-        return rows.selectExpr("*", f"{mu} AS mu", f"{' + '.join([mu, *terms])} AS pred")
+        return self._joined(rows).selectExpr("*", f"{mu} AS mu", f"{' + '.join([mu, *terms])} AS pred")
+
+    def cut_to(self, rows: DataFrame) -> EffectsModel:
+        """A model that scores `rows` alike, with each table that is too large to broadcast cut down to their ids."""
+        ids = {key: distinct_keys(rows, key) for key in ("user_id", "item_id") if key in rows.columns}
+
+        def cut(lookup: Lookup | None) -> Lookup | None:
+            is_large = lookup is not None and lookup.keys[0] in ids and not lookup.fits_broadcast
+            return lookup.among(ids[lookup.keys[0]]) if is_large else lookup
+
+        effects = {name: cut(lookup) for name, lookup in self.effects.items()}
+        return replace(self, effects=effects, groups=Groups(cut(self.groups.items), cut(self.groups.users)))
 
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """`score`, with `residual = rating - pred`."""
@@ -96,7 +113,41 @@ class EffectsModel:
         `options` are those of `Lookup`, such as `default=0.0` for keys that were never seen.
         """
         table = shrunk_effect(self.score(ratings), keys, "rating - pred", self.lam, name)
-        return replace(self, effects={**self.effects, name: Lookup(table, keys, [name], **options)})
+        return replace(self, effects={**self.effects, name: Lookup(table, keys, [name], **options)}, version=None)
+
+    @cached_property
+    def _lookups(self) -> Sequence[Lookup]:
+        return store_all([*self.groups.lookups, *self.effects.values()])
+
+    @cached_property
+    def _large_user_tables(self) -> list[Lookup]:
+        return [each for each in self._lookups if each.keys in (["user_id"], _TASTE_KEYS) and not each.fits_broadcast]
+
+    @cached_property
+    def _user_side(self) -> Lookup:
+        """The large user tables as one row per user, with a map wherever there is a value per item group."""
+        tables, values = [], {}
+        for lookup in self._large_user_tables:
+            (name,) = lookup.values
+            tables.append(lookup.table.select(*lookup.keys, name))
+            by_group = f"map_from_entries(collect_list(IF({name} IS NULL, NULL, struct(item_group, {name}))))"
+            values[name] = by_group if lookup.keys == _TASTE_KEYS else f"max({name})"
+        return Lookup(union_all(tables, fill_missing=True).groupBy("user_id").agg(*named(values)), ["user_id"], values)
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the groups and effects, shuffled by user at most once."""
+        large = self._large_user_tables
+        if len(large) < 2:
+            return attach(rows, *self._lookups)
+
+        def unpacked(keys: list[str]) -> dict[str, Column]:
+            part = "[item_group]" if keys == _TASTE_KEYS else ""
+            wanted = [(*lookup.values, lookup.default) for lookup in large if lookup.keys == keys]
+            return {name: F.coalesce(F.expr(name + part), F.lit(default)) for name, default in wanted}
+
+        joined = attach(rows, self._user_side).withColumns(unpacked(["user_id"]))
+        joined = attach(joined, *[lookup for lookup in self._lookups if lookup not in large], like=rows)
+        return joined.withColumns(unpacked(_TASTE_KEYS))
 
 
 @dataclass(frozen=True)
@@ -175,10 +226,9 @@ def _with_group_effects(item_model: EffectsModel, ratings: DataFrame, groups: Gr
     """
     lam, mu = item_model.lam, double(item_model.mu)
     rows = attach(ratings, groups.items, item_model.effects["b_i"])
-    taste_keys = ["user_id", "item_group"]
 
     # A user has one row per item group here, however many ratings they gave.
-    sums = rows.groupBy(*taste_keys).agg(F.expr("count(*) AS n"), F.expr(f"sum(rating - {mu} - b_i) AS total"))
+    sums = rows.groupBy(*_TASTE_KEYS).agg(F.expr("count(*) AS n"), F.expr(f"sum(rating - {mu} - b_i) AS total"))
     of_user = "OVER (PARTITION BY user_id)"
     tastes = sums.selectExpr(
         "*",
@@ -195,11 +245,11 @@ def _with_group_effects(item_model: EffectsModel, ratings: DataFrame, groups: Gr
     effects = {
         **item_model.effects,
         "b_u": Lookup(users, ["user_id"], ["b_u"], n_rows=measured["n_users"]),
-        "b_ui": Lookup(tastes.select(*taste_keys, "n", "b_ui"), taste_keys, ["b_ui"], default=0.0, n_rows=n_tastes),
+        "b_ui": Lookup(tastes.select(*_TASTE_KEYS, "n", "b_ui"), _TASTE_KEYS, ["b_ui"], default=0.0, n_rows=n_tastes),
     }
     if groups.users is not None:
-        user_side = tastes.selectExpr(*taste_keys, "user_group", "b_u + b_ui AS user_terms")
-        rows = attach(rows, Lookup(user_side, taste_keys, ["user_group", "user_terms"], n_rows=n_tastes), how="inner")
+        user_side = tastes.selectExpr(*_TASTE_KEYS, "user_group", "b_u + b_ui AS user_terms")
+        rows = attach(rows, Lookup(user_side, _TASTE_KEYS, ["user_group", "user_terms"], n_rows=n_tastes), how="inner")
         keys = ["item_id", "user_group"]
         table = shrunk_effect(rows, keys, f"rating - {mu} - b_i - user_terms", lam, "b_iu")
         effects["b_iu"] = Lookup(table, keys, ["b_iu"], default=0.0)

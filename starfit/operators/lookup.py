@@ -89,6 +89,11 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
+    def among(self, keys: Lookup) -> Lookup:
+        """The part of this table that has one of `keys`. While those are few, it is scanned but not shuffled."""
+        part = attach(self.table, keys, how="left_semi", skewed=False)
+        return Lookup(part, self.keys, self.values, default=self.default, match_nulls=self.match_nulls)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the library broadcasts at once."""
@@ -116,8 +121,8 @@ def attach(
     """Join `lookups` to `rows` in order; a later one may be keyed on a value of an earlier one.
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Pass `skewed=False` for rows that are
-    known to hold each key only a few times, to save the search for hot keys. For a stream, or rows
-    that are costly to compute, `like` is a table with similar keys to search instead.
+    known to hold each key only a few times, to save the search for hot keys. For rows that are costly
+    to compute, `like` is a table with similar keys to search instead.
     """
     searched = rows if like is None else like
     spread_of = cache(partial(hot_key_spread, searched))
@@ -129,9 +134,9 @@ def attach(
         else:
             # Keys that an earlier lookup brought are left out, so that the search repeats no join.
             given = [key for key in lookup.keys if key in searched.columns]
-            spread = spread_of(*given) if skewed and given and not searched.isStreaming else None
+            spread = spread_of(*given) if skewed and given else None
             hashable = lookup.n_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
-            strategy = "shuffle_hash" if hashable and not rows.isStreaming else "merge"
+            strategy = "shuffle_hash" if hashable else "merge"
             joined = _shuffled_join(joined, table, lookup.keys, how, lookup.match_nulls, spread, strategy)
         if lookup.default is not None:
             joined = joined.withColumns({name: F.coalesce(name, F.lit(lookup.default)) for name in lookup.values})

@@ -11,12 +11,12 @@ from starfit.sources import schemas
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
-    """One typed row per good line, repeats kept. Works on streams."""
+    """One typed row per good line, repeats kept."""
     return lines.where(line.is_rating_line()).select(*line.rating_fields())
 
 
 def rejected_ratings(lines: DataFrame) -> DataFrame:
-    """Every other line, unchanged, with the `reason`. Works on streams."""
+    """Every other line, unchanged, with the `reason`."""
     return lines.where(~line.is_rating_line()).withColumn("reason", line.rating_line_fault())
 
 
@@ -34,11 +34,11 @@ def rejected_catalog(lines: DataFrame) -> DataFrame:
     return lines.where(~line.is_catalog_line()).withColumn("reason", line.catalog_line_fault())
 
 
-def describe_items(ratings: DataFrame, catalog: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Give each rating its item's title and genres, null for an unlisted item. For `like`, see `attach`."""
+def describe_items(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give each rating its item's title and genres, null for an unlisted item."""
     descriptions = Lookup(catalog, ["item_id"], ["title", "genres"])
     others = [name for name in ratings.columns if name not in schemas.RATINGS.names]
-    return attach(ratings, descriptions, like=like).select(*schemas.RATINGS.names, *others)
+    return attach(ratings, descriptions).select(*schemas.RATINGS.names, *others)
 
 
 def catalog_gaps(ratings: DataFrame, catalog: DataFrame) -> DataFrame:

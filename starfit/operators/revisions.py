@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.ratings import is_usable, recency
+from starfit.operators.lookup import Lookup, attach
 from starfit.sources.schemas import PAIR
 
 
@@ -27,8 +28,12 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived ratings that would be 'inserted' in, or have 'updated', a table of current ratings."""
-    known = stored.select(*PAIR, recency().alias("stored"))
-    compared = current_ratings(arrived).join(known, PAIR, "left")
+    """The arrived ratings that would be 'inserted' in, or have 'updated', a table of current ratings.
+
+    The table is first cut down to the arrived pairs, so a small feed does not shuffle it.
+    """
+    newest = Lookup(current_ratings(arrived), PAIR).stored()
+    known = attach(stored, newest, how="left_semi", skewed=False).select(*PAIR, recency().alias("stored"))
+    compared = newest.table.join(known, PAIR, "left")
     winners = compared.where(F.isnull("stored") | (recency() > F.col("stored")))
     return winners.selectExpr(*PAIR, "rating", "ts", "IF(stored IS NULL, 'inserted', 'updated') AS outcome")

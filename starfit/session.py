@@ -37,6 +37,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def with_partitions(spark: SparkSession, n_partitions: int | None) -> SparkSession:
+    """A session like `spark` with its own number of shuffle partitions, or `spark` itself for None."""
+    if n_partitions is None:
+        return spark
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, PARTITIONS_SETTING: str(n_partitions)}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that one fills the cores another leaves idle.
 

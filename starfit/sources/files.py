@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,7 @@ class Files:
     """The Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,21 +31,32 @@ class Files:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def beginning_with(self, prefix: bytes, uris: Iterable[str]) -> list[str]:
+        """Those of the files, named by URI as Spark lists them, that begin with `prefix` once decompressed."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
+        to_uri = self._jvm.java.net.URI
+
+        def head_of(uri: str) -> bytes:
+            path = self._path(to_uri(uri))
+            codec, stream = codecs.getCodec(path), self._fs.open(path)
+            with closing(stream if codec is None else codec.createInputStream(stream)) as content:
+                return bytes(content.readNBytes(len(prefix)))
+
+        return [uri for uri in uris if head_of(uri) == prefix]
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears under its name complete or not at all."""
-        pending = self._path(f"{path}.{uuid.uuid4().hex[:8]}.pending")
-        stream = self._fs.create(pending, False)
-        try:
+        pending = f"{path}.{uuid.uuid4().hex[:8]}.pending"
+        with closing(self._fs.create(self._path(pending), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._fs.rename(pending, self._path(path)):
+        self.reveal(pending, path)
+
+    def reveal(self, pending: str, path: str) -> None:
+        """Give a file or folder that was just written under another name its real one, which must be free."""
+        if not self._fs.rename(self._path(pending), self._path(path)):
             raise OSError(f"could not create {path}")
 
 

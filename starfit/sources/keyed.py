@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.operators.lookup import Lookup, attach
 from starfit.sources.outputs import Output, Version
 
-UPSERTS_BETWEEN_REWRITES = 8
+# The base is rewritten once the changes come to this share of its rows.
+REWRITE_SHARE = 0.25
+
+# The changes of this many upserts are gathered into one folder, so that readers never list many.
+MAX_CHANGE_FOLDERS = 32
 
 
 class KeyedTable:
     """Base rows plus the rows of recent upserts; for each key the newest row counts.
 
     An upsert writes only the rows that changed, as a new version of an `Output`, so a stopped one
-    leaves the earlier table readable. Every few upserts the changes are folded into the base.
-    Keys must not be null.
+    leaves the earlier table readable. Keys must not be null. A writer may store `facts` (any JSON)
+    with its rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
@@ -26,31 +32,41 @@ class KeyedTable:
         self._written: Version | None = None
 
     def exists(self) -> bool:
-        return self.output.latest() is not None
+        return self._latest() is not None
+
+    def facts(self) -> dict[str, Any]:
+        return self._latest().facts if self.exists() else {}
 
     def read(self) -> DataFrame:
         return self._merged(self.output.current())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make `rows`, one per key, the whole table."""
-        self._written = self.output.publish({"base": rows}, keys=self.keys, upserts=0)
+        self._written = self.output.publish({"base": rows}, keys=self.keys, upserts=0, **facts)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, **facts: Any) -> None:
         """Insert `rows`, one per key, replacing the stored rows of their keys."""
-        earlier = self._written or self.output.latest()
+        earlier = self._latest()
         if earlier is None:
-            self.replace(rows)
+            self.replace(rows, **facts)
             return
         number = earlier.facts["upserts"] + 1
-        draft = self.output.draft(after=earlier)
-        draft.keep(earlier, *earlier.entries)
-        draft.write("changes", rows.withColumn("upsert_no", F.lit(number)))
-        if number > UPSERTS_BETWEEN_REWRITES:
-            self.replace(self._merged(draft))
+        draft, changes = self.output.draft(after=earlier), rows.withColumn("upsert_no", F.lit(number))
+        if number % MAX_CHANGE_FOLDERS:
+            draft.keep(earlier, *earlier.entries)
         else:
-            draft.facts.update(keys=self.keys, upserts=number)
+            draft.keep(earlier, "base")
+            changes = changes.unionByName(earlier.table("changes")).hint("rebalance")
+        draft.write("changes", changes)
+        if draft.n_rows("changes") > REWRITE_SHARE * draft.n_rows("base"):
+            self.replace(self._merged(draft), **facts)
+        else:
+            draft.facts.update(keys=self.keys, upserts=number, **facts)
             self._written = draft.commit()
 
+    def _latest(self) -> Version | None:
+        return self._written or self.output.latest()
+
     def _merged(self, version: Version) -> DataFrame:
         base = version.table("base")
         if "changes" not in version.entries:
@@ -58,4 +74,5 @@ class KeyedTable:
         changes = version.table("changes")
         values = [name for name in base.columns if name not in self.keys]
         newest = changes.groupBy(*self.keys).agg(*[F.max_by(name, "upsert_no").alias(name) for name in values])
-        return base.join(changes, self.keys, "left_anti").unionByName(newest).select(*base.columns)
+        changed = Lookup(newest, self.keys, n_rows=version.n_rows("changes"))
+        return attach(base, changed, how="left_anti", skewed=False).unionByName(newest).select(*base.columns)

@@ -57,10 +57,13 @@ class Version:
 class Draft(Version):
     """A version being written. Its author can read it back; nobody else sees it before `commit`."""
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store `rows` as the table `name`, after any rows kept for it, and return the stored table."""
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, **measures: str) -> DataFrame:
+        """Store `rows` as the table `name`, after any rows kept for it, and return the stored table.
+
+        `measures` are SQL aggregates of the rows, which the same pass adds to the facts.
+        """
         part = f"{self.name}/{name}"
-        rows, observation = observed(rows)
+        rows, observation = observed(rows, **measures)
         rows.write.parquet(f"{self.output.folder}/{part}", partitionBy=partition_by)
         kept = self.entries.get(name, {"parts": [], "n_rows": 0})
         self.entries[name] = {
@@ -68,6 +71,7 @@ class Draft(Version):
             "parts": [*kept["parts"], part],
             "n_rows": kept["n_rows"] + observation.get["n_rows"],
         }
+        self.facts.update({measure: observation.get[measure] for measure in measures})
         return self.table(name)
 
     def write_all(self, tables: dict[str, DataFrame]) -> None:

@@ -26,7 +26,13 @@ class SchemaMismatch(ValueError):
 
 
 def require_schema(found: StructType, declared: StructType, table: str) -> None:
-    """Raise `SchemaMismatch`, naming every problem. Extra columns and column order do not matter."""
+    """Raise `SchemaMismatch`, naming every problem."""
+    if problems := differences(found, declared):
+        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+
+
+def differences(found: StructType, declared: StructType) -> list[str]:
+    """What is missing or mistyped. Extra columns and column order do not matter."""
     types = {field.name: field.dataType for field in found}
     problems = []
     for field in declared:
@@ -36,5 +42,4 @@ def require_schema(found: StructType, declared: StructType, table: str) -> None:
             problems.append(
                 f"column {field.name} is {types[field.name].simpleString()}, not {field.dataType.simpleString()}"
             )
-    if problems:
-        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+    return problems

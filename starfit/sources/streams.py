@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starfit.sources import schemas
 from starfit.sources.files import Files
+from starfit.sources.text import located
 
 # A backlog is worked off in batches of this size, so that a failure repeats little work.
 BYTES_PER_BATCH = 4 * 2**30
@@ -17,33 +16,20 @@ BYTES_PER_BATCH = 4 * 2**30
 _ANY_AGE = "36500d"
 
 
-@dataclass(frozen=True)
-class Arrivals:
-    """A `stream`, and as a plain table the `backlog` of rows that were there when it was opened, if known.
-
-    A stream cannot be searched for hot keys, so its joins are salted by those of the backlog.
-    """
-
-    stream: DataFrame
-    backlog: DataFrame | None = None
-
-
-def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> Arrivals:
+def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files of new ratings, typed but unchecked."""
     return _open(spark, path, "parquet", schemas.FEED, files_per_batch)
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> Arrivals:
-    """Text files of a raw export."""
-    return _open(spark, path, "text", schemas.TEXT, files_per_batch)
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Text files of a raw export, as `located` lines."""
+    return located(_open(spark, path, "text", schemas.TEXT, files_per_batch))
 
 
-def _open(spark: SparkSession, path: str, kind: str, schema: StructType, files_per_batch: int | None) -> Arrivals:
-    backlog = spark.read.format(kind).schema(schema).load(path)
+def _open(spark: SparkSession, path: str, kind: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     if Files(spark, path).is_file(path):
         # Spark watches a folder or a pattern, so a lone file is given as a pattern that only it matches.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.format(kind).schema(schema).options(maxFileAge=_ANY_AGE, **limit)
-    return Arrivals(reader.load(path), backlog)
+    return spark.readStream.format(kind).schema(schema).options(maxFileAge=_ANY_AGE, **limit).load(path)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from starfit.sources import files, schemas
 
@@ -26,6 +30,9 @@ _TABLES = {
     "user_segments": schemas.USER_GROUPS,
 }
 
+# For each type, a value in SQL that lies outside the range of any real column.
+_STAND_INS = {"bigint": "9223372036854775783L", "int": "2147483629", "double": "1.7E308D", "string": "'\U0010ffff'"}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -44,6 +51,11 @@ class Inputs:
         """The ratings of 'train', 'test' or 'validation', or of 'dev', which is the first two together."""
         return union_all(map(self.table, _tables_of(split)))
 
+    @property
+    def has_shares(self) -> bool:
+        """Whether the development ratings come divided into train and test."""
+        return True
+
     @property
     def train(self) -> DataFrame:
         return self.snapshot("train")
@@ -80,9 +92,45 @@ def _tables_of(split: str) -> list[str]:
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet table, which is refused if it lacks one or holds it with another type."""
-    schemas.require_schema(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    """The declared columns of a Parquet table, which is refused if any file lacks one or holds it with another type.
+
+    Tasks look at the footer of every file. Only files that are suspect are opened here, to name them.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    if not _merges_into(spark, [path], schema):
+        _refuse_first_misfit(spark, sorted(table.inputFiles()), schema)
+    for file in _files_that_may_lack_columns(spark, path, schema):
+        _refuse_first_misfit(spark, [file], schema)
+    return table
+
+
+def _merges_into(spark: SparkSession, paths: list[str], schema: StructType) -> bool:
+    """Whether the files agree on their types and, between them, have all the declared columns."""
+    try:
+        return not schemas.differences(spark.read.parquet(*paths, mergeSchema=True).schema, schema)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return False
+
+
+def _refuse_first_misfit(spark: SparkSession, uris: list[str], schema: StructType) -> None:
+    """Find it by halving. Files that disagree only on columns that were not declared pass."""
+    if len(uris) == 1:
+        schemas.require_schema(spark.read.parquet(unquote(uris[0])).schema, schema, unquote(uris[0]))
+        return
+    for half in (uris[: len(uris) // 2], uris[len(uris) // 2 :]):
+        if not _merges_into(spark, list(map(unquote, half)), schema):
+            _refuse_first_misfit(spark, half, schema)
+
+
+def _files_that_may_lack_columns(spark: SparkSession, path: str, schema: StructType) -> Iterator[str]:
+    """A column that a file lacks is read as an outlandish value. Sound files are ruled out by their statistics."""
+    stand_ins = {field.name: _STAND_INS[field.dataType.simpleString()] for field in schema}
+    fields = [StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": stand_ins[each.name]}) for each in schema]
+    has_stand_in = " OR ".join(f"{name} = {value}" for name, value in stand_ins.items())
+    files = spark.read.schema(StructType(fields)).parquet(path).where(has_stand_in).select("_metadata.file_path")
+    return (row.file_path for row in files.distinct().toLocalIterator())
 
 
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -100,4 +148,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)
     columns = {name: [row[position] for row in rows] for position, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(schema)), schema)

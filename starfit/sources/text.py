@@ -1,17 +1,35 @@
-"""Readers for raw exports: headerless UTF-8 text files, plain or compressed."""
+"""Readers for raw exports: headerless UTF-8 text files, plain or compressed.
+
+Every line is read as it was written. Spark drops a byte-order mark at the start of a file, which
+would make the same line good there and bad anywhere else, so the mark is put back.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.session import MAX_CONCURRENT_JOBS, side_by_side
 from starfit.sources import schemas
+from starfit.sources.files import Files
 from starfit.sources.scratch import checkpoint
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# Spark writes a local file's URI with one slash in some places and with three in others.
+_SCHEME = "^[^/]*/+"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per `line`, blank ones included."""
-    return spark.read.schema(schemas.TEXT).text(path)
+    lines = located(spark.read.schema(schemas.TEXT).text(path))
+    return _with_marks(lines, lines.inputFiles()).select("line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,14 +37,42 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Tasks count within the blocks they read; only the list of blocks is put in order.
     """
-    lines, _ = checkpoint(
-        read_lines(spark, path).selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS counter",
-            "line",
-        )
-    )
+    read = located(spark.read.schema(schemas.TEXT).text(path))
+    lines, _ = checkpoint(read.withColumn("counter", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file", "block").agg(F.expr("count(*) AS n"), F.expr("max(counter) AS last_counter"))
     shifts = blocks.selectExpr("file", "block", "sum(n) OVER (ORDER BY file, block) - last_counter AS shift")
-    return lines.join(shifts, ["file", "block"]).selectExpr("counter + shift AS line_no", "line")
+    numbered = _with_marks(lines, read.inputFiles()).join(shifts, ["file", "block"])
+    return numbered.selectExpr("counter + shift AS line_no", "line")
+
+
+def located(text: DataFrame) -> DataFrame:
+    """Each `line` of a table or stream of text files, with its `file` and the first byte of its `block`."""
+    return text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "line")
+
+
+def batch_lines(batch: DataFrame) -> DataFrame:
+    """What `read_lines` gives, for one batch of a stream of `located` lines."""
+    return _with_marks(batch, [row.file for row in batch.select("file").distinct().collect()]).select("line")
+
+
+def _with_marks(lines: DataFrame, files: list[str]) -> DataFrame:
+    """Only the first three bytes of each file are looked at, and files without the mark are read as usual."""
+    spark = lines.sparkSession
+    shares = [files[start::MAX_CONCURRENT_JOBS] for start in range(min(MAX_CONCURRENT_JOBS, len(files)))]
+    searches = [partial(Files(spark, share[0]).beginning_with, BYTE_ORDER_MARK.encode(), share) for share in shares]
+    marked = [re.sub(_SCHEME, "", uri) for found in side_by_side(spark, searches) for uri in found]
+    if not marked:
+        return lines
+
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task reads each of its blocks in order, so a file's first line is where a new first block begins."""
+        last = pa.array([""])
+        for batch in batches:
+            opened = pc.if_else(pc.equal(batch["block"], 0), batch["file"], "")
+            is_first = pc.and_(pc.not_equal(opened, ""), pc.not_equal(opened, pa.concat_arrays([last, opened[:-1]])))
+            line = pc.if_else(is_first, pc.binary_join_element_wise(BYTE_ORDER_MARK, batch["line"], ""), batch["line"])
+            yield batch.set_column(batch.schema.get_field_index("line"), "line", line)
+            last = opened[-1:]
+
+    is_marked = F.regexp_replace("file", _SCHEME, "").isin(marked)
+    return lines.where(~is_marked).unionByName(lines.where(is_marked).mapInArrow(restore, lines.schema))

@@ -1,6 +1,7 @@
 """Streams that apply, watch and extend a fitted model. The model itself never changes.
 
-The streams of effects keep sums of the model's residuals, so they refuse to resume with another model.
+Those that keep sums of the model's residuals refuse to resume with another model. Each batch is
+joined only to the part of the model that it needs, so a small one shuffles no large table.
 """
 
 from __future__ import annotations
@@ -8,52 +9,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.measures import double, shrunk
+from starfit.functions.measures import double, named, shrunk
 from starfit.functions.ratings import epoch_day
-from starfit.operators.effects import EffectsModel, shrunk_effect
-from starfit.operators.lookup import attach
+from starfit.operators.effects import EffectsModel
+from starfit.operators.lookup import attach, distinct_keys
 from starfit.operators.revisions import usable
-from starfit.sources.streams import Arrivals
 from starfit.streaming.sinks import Destination, StreamJob
 
 
-def score_arrivals(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
+def score_arrivals(feed: DataFrame, model: EffectsModel, to: Destination) -> StreamJob:
     """Append a row to `predictions` for every arrival; `pred` is null for an unknown user or item."""
-    scored = model.score(feed.stream, like=feed.backlog)
-    return to.append("predictions", scored.select("arrival_no", "user_id", "item_id", "pred"))
 
+    def predictions(batch: DataFrame) -> DataFrame:
+        return model.cut_to(batch).score(batch).select("arrival_no", "user_id", "item_id", "pred")
 
-def keep_daily_error(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
+    return to.append_batches("predictions", feed, predictions)
+
+
+def keep_daily_error(feed: DataFrame, model: EffectsModel, to: Destination) -> StreamJob:
     """Keep the model's coverage and RMSE per day of rating in `daily_error`. A late row corrects its own day."""
-    scored = model.score(usable(feed.stream).where("ts IS NOT NULL"), like=feed.backlog)
-    days = scored.groupBy(epoch_day("ts").alias("epoch_day")).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(pred) AS n_scored"),
-        F.expr("sqrt(avg((rating - pred) * (rating - pred))) AS rmse"),
-    )
-    return to.upsert("daily_error", ["epoch_day"], days)
+    _pin(to, "daily_error", feed, model)
+
+    def by_day(batch: DataFrame) -> DataFrame:
+        days = model.cut_to(batch).score(batch).groupBy(epoch_day("ts").alias("epoch_day"))
+        return days.agg(*named(n_rows="count(*)", n_scored="count(pred)", squares="sum(pow(rating - pred, 2))"))
+
+    dated = usable(feed).where("ts IS NOT NULL")
+    job = to.accumulate("daily_error", ["epoch_day"], dated, by_day, rmse="sqrt(try_divide(squares, n_scored))")
+    return job.without("squares")
 
 
-def keep_item_effects(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
+def keep_item_effects(feed: DataFrame, model: EffectsModel, to: Destination) -> StreamJob:
     """Keep `item_effects` as if the model's ratings and the `n_new` arrived ones were fitted together, at its mean."""
-    to.pin(feed.stream.sparkSession, "item_effects", mu=model.mu, lam=model.lam)
-    fitted = model.effects["b_i"].stored().table
+    _pin(to, "item_effects", feed, model)
+    model = EffectsModel(model.mu, model.lam, {"b_i": model.effects["b_i"].stored()})
 
     def with_fitted_rows(batch: DataFrame) -> DataFrame:
         n, total = "n_new + coalesce(n, 0)", f"new_total + coalesce(b_i * (n + {double(model.lam)}), 0)"
-        both = batch.join(fitted, "item_id", "left")
+        both = batch.join(model.cut_to(batch).table("b_i"), "item_id", "left")
         return both.selectExpr("item_id", f"{n} AS n", "n_new", f"{shrunk(total, n, model.lam)} AS b_i")
 
-    arrived = usable(feed.stream).groupBy("item_id")
+    arrived = usable(feed).groupBy("item_id")
     arrived = arrived.agg(F.expr("count(*) AS n_new"), F.expr(f"sum(rating - {double(model.mu)}) AS new_total"))
-    initial = fitted.selectExpr("item_id", "n", "0L AS n_new", "b_i")
+    initial = model.table("b_i").selectExpr("item_id", "n", "0L AS n_new", "b_i")
     return to.upsert("item_effects", ["item_id"], arrived, with_fitted_rows, initial)
 
 
-def keep_new_user_effects(feed: Arrivals, model: EffectsModel, to: Destination) -> StreamJob:
+def keep_new_user_effects(feed: DataFrame, model: EffectsModel, to: Destination) -> StreamJob:
     """Keep in `new_user_effects` a `b_u` for users whom the model lacks, from their ratings of items it has."""
-    to.pin(feed.stream.sparkSession, "new_user_effects", mu=model.mu, lam=model.lam)
-    of_known_items = attach(usable(feed.stream), model.effects["b_i"], how="inner", like=feed.backlog)
-    counted = attach(of_known_items, model.effects["b_u"], how="left_anti", like=feed.backlog)
-    effects = shrunk_effect(counted, ["user_id"], f"rating - {double(model.mu)} - b_i", model.lam, "b_u")
-    return to.upsert("new_user_effects", ["user_id"], effects)
+    _pin(to, "new_user_effects", feed, model)
+    item_model, b_u = EffectsModel(model.mu, model.lam, {"b_i": model.effects["b_i"]}), model.effects["b_u"].stored()
+
+    def by_new_user(batch: DataFrame) -> DataFrame:
+        counted = item_model.cut_to(batch).residuals(batch).where("residual IS NOT NULL")
+        sums = counted.groupBy("user_id").agg(*named(n="count(*)", total="sum(residual)"))
+        return attach(sums, b_u.among(distinct_keys(batch, "user_id")), how="left_anti", skewed=False)
+
+    effect = shrunk("total", "n", model.lam)
+    return to.accumulate("new_user_effects", ["user_id"], usable(feed), by_new_user, b_u=effect).without("total")
+
+
+def _pin(to: Destination, name: str, feed: DataFrame, model: EffectsModel) -> None:
+    to.pin(feed.sparkSession, name, mu=model.mu, lam=model.lam, effects=list(model.effects), version=model.version)

@@ -9,45 +9,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.operators import parsing, revisions
-from starfit.operators.lookup import hot_key_spread
+from starfit.operators.lookup import Lookup, attach
 from starfit.operators.temporal import first_times_by_kind
 from starfit.sources.schemas import PAIR, RATING_COLUMNS
 from starfit.sources.scratch import checkpoint
-from starfit.sources.streams import Arrivals
+from starfit.sources.text import batch_lines
 from starfit.streaming.sinks import Destination, StreamJob
 
 
-def ingest_lines(lines: Arrivals, catalog: DataFrame, to: Destination) -> StreamJob:
+def ingest_lines(lines: DataFrame, catalog: DataFrame, to: Destination) -> StreamJob:
     """Append good lines to the six-column table `ratings`, and all others to `line_quarantine`."""
-    waiting = None if lines.backlog is None else parsing.parse_ratings(lines.backlog)
-    ratings = parsing.describe_items(parsing.parse_ratings(lines.stream), catalog, like=waiting)
-    job = to.append("ratings", ratings)
-    return job.along_with(to.append("line_quarantine", parsing.rejected_ratings(lines.stream)))
+    catalog, _ = checkpoint(catalog)
 
+    def good(batch: DataFrame) -> DataFrame:
+        return parsing.describe_items(parsing.parse_ratings(batch_lines(batch)), catalog)
 
-def keep_latest_ratings(feed: Arrivals, to: Destination) -> StreamJob:
+    def bad(batch: DataFrame) -> DataFrame:
+        return parsing.rejected_ratings(batch_lines(batch))
+
+    return to.append_batches("ratings", lines, good).along_with(to.append_batches("line_quarantine", lines, bad))
+
+
+def keep_latest_ratings(feed: DataFrame, to: Destination) -> StreamJob:
     """Keep each pair's most recent rating in `current_ratings`, and unusable rows in `feed_quarantine`.
 
     `n_versions` counts a pair's distinct ratings and times, so a resent row changes nothing.
     """
-    versions = revisions.usable(feed.stream).select(*RATING_COLUMNS)
-    if feed.backlog is not None and hot_key_spread(feed.backlog, *RATING_COLUMNS) is not None:
-        versions = _without_nearby_copies(versions)
+    versions = _without_nearby_copies(revisions.usable(feed).select(*RATING_COLUMNS))
     current = revisions.current_ratings(versions.dropDuplicates()).withColumnRenamed("n_rows", "n_versions")
     job = to.upsert("current_ratings", PAIR, current)
-    return job.along_with(to.append("feed_quarantine", revisions.unusable(feed.stream)))
+    return job.along_with(to.append("feed_quarantine", revisions.unusable(feed)))
 
 
-def keep_first_rating_times(feed: Arrivals, history: DataFrame, to: Destination) -> StreamJob:
+def keep_first_rating_times(feed: DataFrame, history: DataFrame, to: Destination) -> StreamJob:
     """Keep every item's and user's earliest time in `first_ratings`, and whether it came `from_feed`."""
     keys = ["kind", "id"]
     known, _ = checkpoint(first_times_by_kind(history.where("ts IS NOT NULL")))
 
     def earlier_than_known(batch: DataFrame) -> DataFrame:
-        compared = batch.join(known.withColumnRenamed("first_ts", "known_ts"), keys, "left")
+        relevant = attach(known, Lookup(batch, keys), how="left_semi", skewed=False)
+        compared = batch.join(relevant.withColumnRenamed("first_ts", "known_ts"), keys, "left")
         return compared.where("known_ts IS NULL OR first_ts < known_ts").selectExpr(*batch.columns, "true AS from_feed")
 
-    earliest = first_times_by_kind(revisions.usable(feed.stream).where("ts IS NOT NULL"))
+    earliest = first_times_by_kind(revisions.usable(feed).where("ts IS NOT NULL"))
     return to.upsert("first_ratings", keys, earliest, earlier_than_known, known.withColumn("from_feed", F.lit(False)))
 
 

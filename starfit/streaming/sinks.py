@@ -7,20 +7,23 @@ the number of keys, and on a cluster belongs in the RocksDB state store.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starfit.session import PARTITIONS_SETTING, shuffle_partitions
+from starfit.functions.measures import named, summed
+from starfit.operators.lookup import Lookup, attach
 from starfit.sources.files import Files
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.scratch import checkpoint
+from starfit.sources.tables import small_table
 
-_STARTING = Lock()
+# Works on one batch as on a plain table, so it can measure the batch and find its hot keys.
+BatchStep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,10 @@ class StreamJob:
                 query.stop()
         return self.read()
 
+    def without(self, *columns: str) -> StreamJob:
+        """The same job, read without columns that are stored only to carry it on."""
+        return StreamJob(self.queries, lambda: self.read().drop(*columns))
+
     def along_with(self, other: StreamJob) -> StreamJob:
         return StreamJob([*self.queries, *other.queries], self.read)
 
@@ -51,27 +58,67 @@ class Destination:
     With `every`, such as '1 minute', the stream runs until stopped. Without, it works off the files
     that have landed and ends.
 
-    Every batch has to commit every state partition, and their number is fixed by the first start.
-    So a stream has `n_partitions` of them, by default one per core, and not the session's number of
-    shuffle partitions, which is meant for the whole history of ratings.
+    A stream's state has as many partitions as the session that opened it has shuffle partitions at
+    the first start. To choose another number, open it in `starfit.session.with_partitions`.
     """
 
     folder: str
     every: str | None = None
-    n_partitions: int | None = None
 
     def append(self, name: str, rows: DataFrame) -> StreamJob:
         """Append to `folder/name`. Spark's file sink lists finished batches, and Spark reads only those."""
         path = f"{self.folder}/{name}"
-        query = self._start(rows.sparkSession, name, rows.writeStream.format("parquet").option("path", path))
+        query = self._start(name, rows.writeStream.format("parquet").option("path", path))
         return StreamJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
+    def append_batches(self, name: str, rows: DataFrame, to_rows: BatchStep) -> StreamJob:
+        """Append what `to_rows` makes of each batch as the folder `folder/name/batch=<number>`.
+
+        A batch is written under a hidden name and renamed when it is whole, and a repeated one is skipped.
+        """
+        spark, path = rows.sparkSession, f"{self.folder}/{name}"
+        files = Files(spark, path)
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            pending, finished = f"{path}/_pending/{uuid.uuid4().hex}", f"{path}/batch={batch_id}"
+            if not files.exists(finished):
+                to_rows(batch).write.parquet(pending)
+                files.reveal(pending, finished)
+
+        def read() -> DataFrame:
+            return spark.read.parquet(path).drop("batch") if files.exists(f"{path}/batch=0") else to_rows(_empty(rows))
+
+        return StreamJob([self._start(name, rows.writeStream.foreachBatch(write_batch))], read)
+
+    def accumulate(self, name: str, keys: list[str], rows: DataFrame, sums_of: BatchStep, **derived: str) -> StreamJob:
+        """Keep in the keyed table `folder/name` the totals of each batch's sums, and SQL columns `derived` from them.
+
+        The table records the last batch that it includes, so a repeated one is not added again.
+        """
+        table = KeyedTable(rows.sparkSession, f"{self.folder}/{name}", keys)
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            if batch_id <= table.facts().get("batch_id", -1):
+                return
+            sums = Lookup(sums_of(batch), keys)
+            totals = sums.table
+            if table.exists():
+                stored = attach(table.read(), sums, how="left_semi", skewed=False).drop(*derived)
+                amounts = {name: name for name in totals.columns if name not in keys}
+                totals = sums.table.unionByName(stored).groupBy(*keys).agg(*named(summed(amounts)))
+            table.upsert(totals.select("*", *named(derived)), batch_id=batch_id)
+
+        def read() -> DataFrame:
+            return table.read() if table.exists() else sums_of(_empty(rows)).select("*", *named(derived))
+
+        return StreamJob([self._start(name, rows.writeStream.foreachBatch(write_batch))], read)
+
     def upsert(
         self,
         name: str,
         keys: list[str],
         updates: DataFrame,
-        to_rows: Callable[[DataFrame], DataFrame] | None = None,
+        to_rows: BatchStep | None = None,
         initial: DataFrame | None = None,
     ) -> StreamJob:
         """Keep the keyed table `folder/name`, which starts as `initial`, current with each batch of `updates`.
@@ -88,8 +135,8 @@ class Destination:
             # A batch updates the stream's state as it is computed, so it must be computed exactly once.
             table.upsert(batch if to_rows is None else to_rows(checkpoint(batch)[0]))
 
-        query = self._start(spark, name, updates.writeStream.outputMode("update").foreachBatch(write_batch))
-        return StreamJob([query], lambda: table.read() if table.exists() else spark.createDataFrame([], updates.schema))
+        query = self._start(name, updates.writeStream.outputMode("update").foreachBatch(write_batch))
+        return StreamJob([query], lambda: table.read() if table.exists() else _empty(updates))
 
     def pin(self, spark: SparkSession, name: str, **settings: Any) -> None:
         """Record the `settings` (any JSON) that the state of `name` rests on, and refuse to resume with others."""
@@ -100,13 +147,10 @@ class Destination:
         if (pinned := json.loads(files.read_text(path))) != settings:
             raise ValueError(f"{self.folder}/{name} was started with {pinned}, not {settings}; use a new folder")
 
-    def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        # A query copies the session's settings as it starts, which is the only way to give it its own.
-        with _STARTING:
-            usual = shuffle_partitions(spark)
-            spark.conf.set(PARTITIONS_SETTING, self.n_partitions or spark.sparkContext.defaultParallelism)
-            try:
-                return writer.option("checkpointLocation", f"{self.folder}/_progress/{name}").start()
-            finally:
-                spark.conf.set(PARTITIONS_SETTING, usual)
+        return writer.option("checkpointLocation", f"{self.folder}/_progress/{name}").start()
+
+
+def _empty(stream: DataFrame) -> DataFrame:
+    return small_table(stream.sparkSession, [], stream.schema)

@@ -7,6 +7,7 @@ from starfit.functions.measures import rmse
 from starfit.operators.effects import Step, fit, main_effects
 from starfit.operators.groups import Groups
 from starfit.operators.joint import fit_jointly
+from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.operators.per_key import ROWS_PER_KEY_SETTING
 from starfit.plans.models import load_model, save_model
 from starfit.queries import models
@@ -100,6 +101,25 @@ def test_fitting_reads_no_text_columns(spark, small_dir, plan_log):
     assert not [line for line in schemas_read if "string" in line]
 
 
+@pytest.mark.parametrize("has_hot_user", [False, True])
+def test_large_user_tables_shuffle_the_scored_rows_once(spark, plan_log, has_hot_user):
+    columns = ["id % 700 AS user_id", "id % 9 AS item_id", "1D + id % 5 AS rating", "id AS ts"]
+    train = spark.range(2000).selectExpr(*columns, "'' AS title", "'' AS genres")
+    shelves = spark.range(8).selectExpr("id AS item_id", "int(id % 4) AS item_group")
+    segments = spark.range(100, 900).selectExpr("id AS user_id", "nullif(int(id % 3), 0) AS user_group")
+    rows = train.withColumn("user_id", train.user_id + 50)
+    rows = with_hot_user(rows) if has_hot_user else rows
+    expected = fit(train, Step.FULL, groups=Groups.of(shelves, segments)).score(rows)
+
+    with settings(spark, {BROADCAST_SETTING: 5000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        scored = fit(train, Step.FULL, groups=Groups.of(shelves, segments)).score(rows)
+        plan_log.plans()
+        found = rows_of(scored.select(*expected.columns))
+    (shuffled,) = [columns for columns in plan_log.shuffles() if "rating" in columns]
+    assert ("_salt" in shuffled) == has_hot_user
+    assert_rows(expected, found)
+
+
 def exact_joint_effects(ratings, lam=3.0):
     """The normal equations of the penalised fit, solved densely."""
     rows = ratings.select("user_id", "item_id", "rating").toPandas()

@@ -1,4 +1,5 @@
 import gzip
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +10,11 @@ from starfit.plans import ingest, snapshots
 from starfit.sources import keyed, schemas, scratch
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.outputs import Output
-from starfit.sources.tables import Inputs, small_table
+from starfit.sources.tables import SNAPSHOTS, Inputs, small_table
 from starfit.sources.text import read_lines, read_numbered_lines
 from tests import odd_tables
 from tests.odd_tables import CATALOG_LINES, RATING_LINES
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, ratings_table, rows_of, settings
 
 
 def write_lines(path: Path, lines: list[str]) -> str:
@@ -67,7 +68,7 @@ def test_a_stage_is_rebuilt_only_when_what_it_depends_on_changes(spark, folder):
 
 
 def test_the_newest_row_of_a_key_counts_before_and_after_a_rewrite(spark, folder, monkeypatch):
-    monkeypatch.setattr(keyed, "UPSERTS_BETWEEN_REWRITES", 2)
+    monkeypatch.setattr(keyed, "REWRITE_SHARE", 1)
     table, expected, layouts = KeyedTable(spark, folder, ["key"]), {}, []
     for rows in ({1: 1, 2: 2, 3: 3}, {2: 20, 4: 40}, {2: None}, {1: 100}, {}):
         table.upsert(small_table(spark, rows.items(), "key int, value int"))
@@ -80,6 +81,29 @@ def test_the_newest_row_of_a_key_counts_before_and_after_a_rewrite(spark, folder
     assert superseded == {path.name for path in Path(folder).iterdir()} - in_use
 
 
+def test_small_upserts_never_rewrite_a_large_base(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_FOLDERS", 8)
+    table = KeyedTable(spark, folder, ["id"])
+    table.replace(spark.range(1000).selectExpr("id", "-1L AS value"))
+    base = table.output.current().paths("base")
+    for number in range(20):
+        table.upsert(small_table(spark, [(number % 3, number)], "id bigint, value bigint"))
+    assert table.output.current().paths("base") == base
+    assert len(table.output.current().paths("changes")) <= 8
+    assert_rows(table.read(), [(0, 18), (1, 19), (2, 17), *[(number, -1) for number in range(3, 1000)]])
+
+
+def test_a_line_with_a_byte_order_mark_is_quarantined_unchanged_wherever_it_stands(spark, tmp_path, folder):
+    good, marked = "1::10::5::100", "\ufeff2::10::5::100"
+    files = {"a b.txt": [marked, *[good] * 60], "b.txt.gz": [marked, marked], "c.txt": [good, marked], "d.txt": []}
+    (export,) = {write_lines(tmp_path / "export" / name, lines) for name, lines in files.items()}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1}):
+        version = ingest.ingest_ratings(read_lines(spark, export), folder)
+        assert_rows(read_numbered_lines(spark, export), enumerate(sum(files.values(), []), 1))
+    assert_rows(version.table("ratings"), [(1, 10, 5.0, 100)] * 61)
+    assert_rows(version.table("quarantine"), [(marked, "user_id")] * 4)
+
+
 def test_every_line_of_the_export_is_either_loaded_or_quarantined_unchanged(spark, tmp_path, folder):
     write_lines(tmp_path / "export" / "a.txt", RATING_LINES[::2])
     export = write_lines(tmp_path / "export" / "b.txt.gz", RATING_LINES[1::2])
@@ -134,3 +158,28 @@ def test_a_snapshot_with_a_missing_or_mistyped_column_is_refused(spark, tmp_path
     with pytest.raises(schemas.SchemaMismatch, match="item_id is int, not bigint; column genres is missing"):
         snapshots.store_snapshots(Inputs(spark, data_dir), folder)
     assert Output(spark, folder).latest() is None
+
+
+@pytest.mark.parametrize(
+    "change, problem",
+    [
+        ("* EXCEPT (rating, title)", "column rating is missing; column title is missing"),
+        ("* EXCEPT (genres)", "column genres is missing"),
+        ("* EXCEPT (ts), int(ts) AS ts", "column ts is int, not bigint"),
+        ("* EXCEPT (extra), 'text' AS extra", None),
+    ],
+)
+def test_every_file_of_a_snapshot_is_checked(spark, tmp_path, folder, change, problem):
+    sound = ratings_table(spark, [(1, 1, 3)]).selectExpr("*", "1 AS extra")
+    odd = spark.sql(f"SELECT {change} FROM {{sound}}", sound=sound)
+    for split, number in product(SNAPSHOTS, range(5)):
+        table = odd if (split, number) == ("test", 3) else sound
+        path = tmp_path / "input" / f"{split}_ratings.parquet" / f"part {number}.parquet"
+        odd_tables.write_table(path, table.collect(), table.schema)
+    inputs = Inputs(spark, str(tmp_path / "input"))
+    if problem is None:
+        assert snapshots.store_snapshots(inputs, folder).n_rows("snapshots") == 15
+        return
+    with pytest.raises(schemas.SchemaMismatch, match=f"test_ratings.parquet/part 3.parquet: {problem}"):
+        snapshots.store_snapshots(inputs, folder)
+    assert Output(spark, folder).latest() is None

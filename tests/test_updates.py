@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from starfit.operators.effects import main_effects
 from starfit.plans import updates
@@ -6,7 +9,7 @@ from starfit.plans.models import load_model
 from starfit.queries import loading_sql, models_sql
 from starfit.sources.outputs import Draft
 from starfit.sources.tables import Inputs
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of, settings
 
 
 def stop_before_commit(monkeypatch, job):
@@ -34,6 +37,19 @@ def test_merging_in_pieces_twice_and_after_a_stop_gives_one_table(spark, odd_dir
     assert_matches_sql(table.read(), f"SELECT * EXCLUDE (outcome) FROM ({loading_sql.MERGED_RATINGS})", odd_dir)
 
 
+def test_a_small_merge_does_not_shuffle_the_stored_table(spark, folder, plan_log):
+    ratings = spark.range(5000).selectExpr("id AS user_id", "1L AS item_id", "3D AS rating", "0L AS ts")
+    table = updates.store_current_ratings(ratings, folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        updates.merge_feed(ratings.where("user_id = 1").withColumn("ts", F.lit(1).cast("long")), folder)
+        plan_log.plans()
+        updates.merge_feed(ratings.where("user_id < 3").withColumn("rating", F.lit(5.0)), folder)
+    # Of the stored rows, only those that pass a broadcast join with the feed's pairs go any further.
+    (plan,) = [plan for plan in plan_log.plans() if "LeftAnti" in plan]
+    assert re.findall(r"(\w+) Left(?:Semi|Anti)", plan) == ["BroadcastHashJoin"] * 3
+    assert_rows(table.read().where("rating = 5").select("user_id"), [(0,), (2,)])
+
+
 def test_refreshing_in_pieces_twice_and_after_a_stop_gives_a_fresh_fit(spark, odd_dir, folder, monkeypatch):
     inputs = Inputs(spark, odd_dir)
     feed = inputs.table("rating_feed")
