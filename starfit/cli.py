@@ -6,14 +6,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators.parsing import parse_catalog
-from starfit.plans import ingest, models, report, snapshots, study, updates
+from starfit.operators.revisions import usable
+from starfit.operators.splitting import VALIDATION_SEED
+from starfit.plans import exports, ingest, models, report, snapshots, study, updates
+from starfit.plans.study import StudySettings
 from starfit.queries import loading, overviews, penalties, residuals, tastes
 from starfit.queries import models as model_queries
-from starfit.session import build_session
+from starfit.session import build_session, with_partitions
 from starfit.sources import schemas
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.outputs import Output, Version
@@ -53,12 +58,37 @@ _OPTIONS = {
     "keep": dict(help="the table to keep current", choices=list(_MODEL_STREAMS)),
     "name": dict(help="one of the queries listed below", choices=list(QUERIES), metavar="NAME"),
     "table": dict(help="table whose first rows to print"),
+    "validation_seed": dict(help="seed of the draw of validation ratings", type=int),
+    "ingested": dict(help="folder for the snapshots, such as the output of an earlier `ingest`"),
+}
+
+# A command with a `settings` parameter takes all of these. Each replaces one field of the settings that
+# are stored in the output folder, and is stored there in turn.
+_STUDY_OPTIONS = {
+    "lam": ("lam", float, "penalty to use instead of tuning one"),
+    "split_seed": ("split_seed", int, "seed of the draw of test ratings"),
+    "validation_seed": ("validation_seed", int, "seed of the draw of validation ratings, for `study`"),
+    "item_groups": ("item_grouping.k", int, "number of item groups"),
+    "user_groups": ("user_grouping.k", int, "number of user groups"),
+    "item_seed": ("item_grouping.seed", int, "seed of the item clustering"),
+    "user_seed": ("user_grouping.seed", int, "seed of the user clustering"),
+    "top_users": ("item_grouping.core.top_n", int, "how many of the busiest users items are compared by"),
+    "top_items": ("user_grouping.core.top_n", int, "how many of the most rated items users are compared by"),
+    "min_item_rows": ("item_grouping.core.min_rows", int, "ratings by those users that an item needs to be grouped"),
+    "min_user_rows": ("user_grouping.core.min_rows", int, "ratings of those items that a user needs to be grouped"),
 }
 
 
-def _ingest(spark: SparkSession, lines: str, catalog: str, output: str) -> None:
+def _ingest(spark: SparkSession, lines: str, catalog: str, output: str, validation_seed: int = VALIDATION_SEED) -> None:
     """Load the raw exports and split them into development and validation snapshots."""
-    _list(ingest.prepare_dev_validation(read_lines(spark, lines), read_numbered_lines(spark, catalog), output))
+    _list(ingest.prepare_exports(spark, lines, catalog, output, validation_seed))
+
+
+def _study(
+    spark: SparkSession, lines: str, catalog: str, output: str, settings: StudySettings, ingested: str | None = None
+) -> None:
+    """Go from the raw exports to the final model, its validation error and the report. Resumes after a stop."""
+    _list(exports.study_from_exports(spark, lines, catalog, output, settings, ingested).predictions())
 
 
 def _split(spark: SparkSession, ratings: str, output: str) -> None:
@@ -66,26 +96,32 @@ def _split(spark: SparkSession, ratings: str, output: str) -> None:
     _list(snapshots.split_and_store(read_checked(spark, ratings, schemas.RATINGS), output))
 
 
-def _analyse(spark: SparkSession, input: str, output: str) -> None:
+def _analyse(spark: SparkSession, input: str, output: str, settings: StudySettings) -> None:
     """Run the whole study and compare every model on the validation ratings. Resumes after a stop."""
-    study.run_full_analysis(spark, input, output).table("results").orderBy("step").show()
+    study.run_full_analysis(spark, input, output, settings).table("results").orderBy("step").show()
 
 
-def _train(spark: SparkSession, input: str, output: str) -> None:
+def _train(spark: SparkSession, input: str, output: str, settings: StudySettings) -> None:
     """Learn groups, tune and store the final model, and score the validation ratings. Resumes after a stop."""
-    _list(study.train_final_model(spark, input, output))
+    _list(study.train_final_model(spark, input, output, settings))
 
 
-def _report(spark: SparkSession, input: str, output: str) -> None:
+def _report(spark: SparkSession, input: str, output: str, settings: StudySettings) -> None:
     """Write every table behind the study's report. Resumes after a stop."""
-    report.publish_report_tables(spark, input, output).show(truncate=False)
+    report.publish_report_tables(spark, input, output, settings).show(truncate=False)
 
 
 def _score(spark: SparkSession, model: str, ratings: str, output: str) -> None:
-    """Predict a table of ratings from a stored model."""
+    """Predict a table of ratings from a stored model, and report the error."""
     _list(models.score_stored(model, read_checked(spark, ratings, schemas.RATINGS), output))
 
 
+def _evaluate(spark: SparkSession, model: str, ratings: str) -> None:
+    """Report a stored model's error and coverage on the usable rows of any table of ratings, writing nothing."""
+    found = models.evaluate_stored(model, usable(read_checked(spark, ratings, schemas.RATINGS[:3])))
+    found.selectExpr("*", "n_rows - n_scored AS n_unscored").show()
+
+
 def _recommend(spark: SparkSession, model: str, input: str, output: str, top_n: int = 10) -> None:
     """Recommend to every user the best items that they have not rated in the development ratings."""
     rated = snapshots.open_snapshots(spark, input).dev
@@ -153,10 +189,12 @@ def _show(spark: SparkSession, output: str, table: str | None = None) -> None:
 _COMMANDS = {
     "ingest": _ingest,
     "split": _split,
+    "study": _study,
     "analyse": _analyse,
     "train": _train,
     "report": _report,
     "score": _score,
+    "evaluate": _evaluate,
     "recommend": _recommend,
     "merge": _merge,
     "refresh": _refresh,
@@ -176,6 +214,16 @@ def _list(version: Version) -> None:
         print(f"{name} = {value}")
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _with_field(settings: Any, field: str, value: Any) -> Any:
+    """A copy of nested settings with one `field`, given as a dotted path, replaced."""
+    name, _, inner = field.partition(".")
+    return replace(settings, **{name: _with_field(getattr(settings, name), inner, value) if inner else value})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("starfit", description="Rating prediction on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -183,8 +231,14 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
+            if parameter.name == "settings":
+                for option, (_, kind, meaning) in _STUDY_OPTIONS.items():
+                    options.add_argument(_flag(option), type=kind, help=meaning)
+                continue
             given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            options.add_argument(f"--{parameter.name.replace('_', '-')}", **given, **_OPTIONS[parameter.name])
+            options.add_argument(_flag(parameter.name), **given, **_OPTIONS[parameter.name])
+        meaning = "shuffle partitions; a stream's state keeps the number that it first started with"
+        options.add_argument("--partitions", type=int, help=meaning)
     listing = commands.choices["query"]
     listing.formatter_class = argparse.RawDescriptionHelpFormatter
     listing.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
@@ -195,4 +249,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starfit").setLevel(logging.INFO)
-    _COMMANDS[options.pop("command")](build_session(), **options)
+    command, spark = _COMMANDS[options.pop("command")], with_partitions(build_session(), options.pop("partitions"))
+    if "settings" in inspect.signature(command).parameters:
+        options["settings"] = StudySettings.stored_in(spark, options["output"])
+        for option, (field, _, _) in _STUDY_OPTIONS.items():
+            if (value := options.pop(option)) is not None:
+                options["settings"] = _with_field(options["settings"], field, value)
+    command(spark, **options)

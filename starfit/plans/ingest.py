@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators import parsing
 from starfit.operators.splitting import VALIDATION_SEED, split_off
 from starfit.plans.snapshots import write_snapshots
 from starfit.session import side_by_side
-from starfit.sources.outputs import Output, Version
+from starfit.sources.files import fingerprint
+from starfit.sources.outputs import Draft, Output, Version
+from starfit.sources.text import read_lines, read_numbered_lines
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +54,21 @@ def prepare_dev_validation(
 ) -> Version:
     """Publish 'dev' and 'validation' `snapshots` in which dev has every user and item, and both quarantines."""
     draft = Output(rating_lines.sparkSession, folder).draft()
+    _write_dev_validation(draft, rating_lines, catalog_lines, seed)
+    return draft.commit()
+
+
+def prepare_exports(spark: SparkSession, lines: str, catalog: str, folder: str, seed: int = VALIDATION_SEED) -> Version:
+    """`prepare_dev_validation` from text files. If `folder` already holds its result for them, nothing is done."""
+
+    def build(draft: Draft) -> None:
+        _write_dev_validation(draft, read_lines(spark, lines), read_numbered_lines(spark, catalog), seed)
+
+    exports = [fingerprint(spark, [path]) for path in (lines, catalog)]
+    return Output(spark, folder).reuse_or_build(build, exports=exports, seed=seed)
+
+
+def _write_dev_validation(draft: Draft, rating_lines: DataFrame, catalog_lines: DataFrame, seed: int) -> None:
     splits = ("dev", "validation")
 
     def write_splits() -> None:
@@ -61,7 +78,6 @@ def prepare_dev_validation(
 
     write_quarantines = partial(draft.write_all, _quarantines(rating_lines, catalog_lines))
     side_by_side(rating_lines.sparkSession, [write_splits, write_quarantines])
-    return draft.commit()
 
 
 def _quarantines(rating_lines: DataFrame, catalog_lines: DataFrame) -> dict[str, DataFrame]:

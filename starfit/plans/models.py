@@ -34,7 +34,8 @@ def read_model(version: Version) -> EffectsModel:
         for name, options in facts["joins"].items()
     }
     groups = Groups(parts.get("item_groups"), parts.get("user_groups"))
-    return EffectsModel(facts["mu"], facts["lam"], {name: parts[name] for name in facts["effects"]}, groups)
+    effects = {name: parts[name] for name in facts["effects"]}
+    return EffectsModel(facts["mu"], facts["lam"], effects, groups, version.name)
 
 
 def save_model(spark: SparkSession, model: EffectsModel, folder: str, **facts: Any) -> Version:
@@ -62,10 +63,33 @@ def predictions_of(model: EffectsModel, ratings: DataFrame) -> DataFrame:
     return model.score(ratings).select(*RATING_COLUMNS, *groups, "pred")
 
 
+def write_predictions(draft: Draft, predictions: DataFrame) -> None:
+    """Add `predictions` to `draft`, with the `rmse` of the scored rows and the number left unscored as facts."""
+    measures = {"n_unscored": "count_if(pred IS NULL)", "rmse": "sqrt(avg(pow(rating - pred, 2)))"}
+    draft.write("predictions", predictions, **measures)
+
+
 def score_stored(model_folder: str, ratings: DataFrame, folder: str) -> Version:
     """Publish `predictions` for `ratings` from a stored model, without reading any training rows."""
     spark = ratings.sparkSession
-    return Output(spark, folder).publish({"predictions": predictions_of(load_model(spark, model_folder), ratings)})
+    draft = Output(spark, folder).draft()
+    write_predictions(draft, predictions_of(load_model(spark, model_folder), ratings))
+    return draft.commit()
+
+
+def evaluate_stored(model_folder: str, ratings: DataFrame) -> DataFrame:
+    """One row: how many `ratings` there are, how many a stored model can score, and its `rmse` on those.
+
+    `baseline_rmse` is that of the same model's mean, item and user terms alone.
+    """
+    model = load_model(ratings.sparkSession, model_folder)
+    baseline = " + ".join(["mu", *(name for name in ("b_i", "b_u") if name in model.effects)])
+    return model.score(ratings).selectExpr(
+        "count(*) AS n_rows",
+        "count(pred) AS n_scored",
+        "sqrt(avg(pow(rating - pred, 2))) AS rmse",
+        f"sqrt(avg(pow(rating - ({baseline}), 2)) FILTER (WHERE pred IS NOT NULL)) AS baseline_rmse",
+    )
 
 
 def refit_and_score(

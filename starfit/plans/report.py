@@ -13,7 +13,6 @@ from starfit.operators.effects import Step
 from starfit.operators.groups import preview
 from starfit.operators.sweep import open_sweep
 from starfit.operators.temporal import fit_time_model
-from starfit.plans.snapshots import open_snapshots
 from starfit.plans.study import Study, StudySettings, standings_in
 from starfit.session import side_by_side
 from starfit.sources.outputs import Draft, Version
@@ -21,13 +20,18 @@ from starfit.sources.tables import labelled, small_table
 
 
 def publish_report_tables(
-    spark: SparkSession, input_folder: str, output_folder: str, settings: StudySettings = StudySettings()
+    spark: SparkSession, input_folder: str, output_folder: str, settings: StudySettings | None = None
 ) -> DataFrame:
     """Write the report's tables and return their index: `(section, table_name, n_rows, path)`.
 
-    Stages that an earlier or stopped run finished in `output_folder` are reused.
+    The settings of an earlier or stopped run in `output_folder`, and the stages it finished, are reused.
     """
-    study = Study(open_snapshots(spark, input_folder), output_folder, settings)
+    return report_on(Study.open(spark, input_folder, output_folder, settings))
+
+
+def report_on(study: Study) -> DataFrame:
+    """`publish_report_tables` for a study that is already open."""
+    spark = study.spark
     sections = {
         "data": _data_section,
         "item_model": _item_model_section,

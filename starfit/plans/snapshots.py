@@ -44,6 +44,10 @@ class StoredSnapshots(Inputs):
 
     version: Version
 
+    @property
+    def has_shares(self) -> bool:
+        return "train" in self.version.facts["splits"]
+
     def snapshot(self, split: str) -> DataFrame:
         stored = self.version.facts["splits"]
         parts = ["train", "test"] if split == "dev" and split not in stored else [split]

@@ -2,13 +2,14 @@
 
 Each stage is an output folder that records what it was built from. A later run reuses a stage if
 that is unchanged, so a stopped study carries on where it was, and new validation ratings do not
-cause any clustering or tuning.
+cause any clustering or tuning. The settings are stored too, and a job that is given none adopts
+them, so all jobs in one folder work on one study.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from threading import Lock
 from typing import Any
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from starfit import __version__
 from starfit.operators.clustering import ITEM_GROUPING, USER_GROUPING, GroupingRule
+from starfit.operators.cores import Core
 from starfit.operators.effects import Step, fit
 from starfit.operators.groups import Groups, grouping
 from starfit.operators.leaderboards import KEPT_STEPS, Standing, refitted_standings, tuned_standings
-from starfit.operators.splitting import TEST_SEED, split_off
+from starfit.operators.splitting import TEST_SEED, VALIDATION_SEED, split_off
 from starfit.plans.grouping import write_groups
-from starfit.plans.models import predictions_of, read_model, write_model
+from starfit.plans.models import predictions_of, read_model, write_model, write_predictions
 from starfit.plans.snapshots import StoredSnapshots, open_snapshots, write_snapshots
 from starfit.session import side_by_side
 from starfit.sources.outputs import Draft, Output, Version
@@ -32,12 +34,32 @@ from starfit.sources.tables import Inputs, small_table
 
 @dataclass(frozen=True)
 class StudySettings:
-    """With a `split_seed`, the development ratings are split afresh; without, train and test are used as given."""
+    """What a study's results depend on besides its input.
+
+    With a `split_seed`, the development ratings are split afresh. Without, train and test are used
+    as given, if they are. With a `lam`, every model takes that penalty instead of a tuned one.
+    `validation_seed` matters only to a study that starts from the raw exports.
+    """
 
     split_seed: int | None = None
-    steps: tuple[Step, ...] = KEPT_STEPS
     item_grouping: GroupingRule = ITEM_GROUPING
     user_grouping: GroupingRule = USER_GROUPING
+    lam: float | None = None
+    validation_seed: int = VALIDATION_SEED
+
+    @classmethod
+    def stored_in(cls, spark: SparkSession, folder: str) -> StudySettings:
+        """The settings of the study in `folder`, or the usual ones if none was begun there."""
+        version = Output(spark, f"{folder}/settings").latest()
+        if version is None:
+            return cls()
+        stored = version.facts["depends_on"]["settings"]
+        for name in ("item_grouping", "user_grouping"):
+            stored[name] = GroupingRule(**stored[name] | {"core": Core(**stored[name]["core"])})
+        return cls(**stored)
+
+    def split_afresh(self) -> StudySettings:
+        return replace(self, split_seed=TEST_SEED) if self.split_seed is None else self
 
 
 class Study:
@@ -47,13 +69,19 @@ class Study:
         self.inputs = inputs
         self.spark = inputs.spark
         self.folder = folder
-        self.settings = settings
+        self.settings = settings if inputs.has_shares else settings.split_afresh()
         dev_id, self.validation_id = side_by_side(
             self.spark, [partial(inputs.fingerprint, split) for split in ("dev", "validation")]
         )
-        self.shares_id = [dev_id, settings.split_seed]
+        self.shares_id = [dev_id, self.settings.split_seed]
         self._finished: dict[str, Version] = {}
         self._locks: dict[str, Lock] = {}
+        self.stage("settings", lambda _draft: None, settings=asdict(self.settings))
+
+    @classmethod
+    def open(cls, spark: SparkSession, input_folder: str, folder: str, settings: StudySettings | None = None) -> Study:
+        """The study of the snapshots in `input_folder`; without `settings`, with those stored in `folder`."""
+        return cls(open_snapshots(spark, input_folder), folder, settings or StudySettings.stored_in(spark, folder))
 
     def stage(self, name: str, build: Callable[[Draft], Any], **depends_on: Any) -> Version:
         with self._locks.setdefault(name, Lock()):
@@ -97,13 +125,17 @@ class Study:
 
     def tuning(self) -> Version:
         """Each model's penalty and test error."""
-        steps = self.settings.steps
+        lam = self.settings.lam
 
         def build(draft: Draft) -> None:
             shares = self.shares()
-            draft.facts["standings"] = tuned_standings(shares.train, shares.test, self.groups(), steps)
+            if lam is None:
+                draft.facts["standings"] = tuned_standings(shares.train, shares.test, self.groups())
+            else:
+                given = [Standing(step, None if step is Step.MEAN else lam, 0, None) for step in KEPT_STEPS]
+                draft.facts["standings"] = refitted_standings(shares.train, shares.test, self.groups(), given)
 
-        return self.stage("tuning", build, groups=[version.name for version in self.groupings()], steps=steps)
+        return self.stage("tuning", build, groups=[version.name for version in self.groupings()], lam=lam)
 
     def model(self) -> Version:
         """The full model, refitted on all development ratings. The groups are not learned again."""
@@ -115,13 +147,13 @@ class Study:
         return self.stage("model", build, tuning=tuning.name)
 
     def predictions(self) -> Version:
-        """The validation ratings, scored from the stored model alone."""
+        """The validation ratings, scored from the stored model alone, and their `rmse`."""
         stored = self.model()
 
         def build(draft: Draft) -> None:
             model = read_model(stored)
             scored = predictions_of(model, self.inputs.validation)
-            draft.write("predictions", scored.withColumn("lam", F.lit(model.lam)))
+            write_predictions(draft, scored.withColumn("lam", F.lit(model.lam)))
 
         return self.stage("predictions", build, model=stored.name, validation=self.validation_id)
 
@@ -145,19 +177,17 @@ def standings_in(version: Version) -> dict[Step, Standing]:
 
 
 def run_full_analysis(
-    spark: SparkSession, input_folder: str, output_folder: str, settings: StudySettings = StudySettings(TEST_SEED)
+    spark: SparkSession, input_folder: str, output_folder: str, settings: StudySettings | None = None
 ) -> Version:
     """Split the development ratings afresh, store the final model and return the stage with the `results`."""
-    study = Study(open_snapshots(spark, input_folder), output_folder, settings)
+    settings = settings or StudySettings.stored_in(spark, output_folder)
+    study = Study.open(spark, input_folder, output_folder, settings.split_afresh())
     _, results = side_by_side(spark, [study.model, study.results])
     return results
 
 
 def train_final_model(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
-    settings: StudySettings = StudySettings(steps=(Step.FULL,)),
+    spark: SparkSession, input_folder: str, output_folder: str, settings: StudySettings | None = None
 ) -> Version:
     """Learn groups, tune, refit and store the final model, and return the stage with its `predictions`."""
-    return Study(open_snapshots(spark, input_folder), output_folder, settings).predictions()
+    return Study.open(spark, input_folder, output_folder, settings).predictions()

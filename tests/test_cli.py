@@ -1,27 +1,50 @@
 import pytest
 
 from starfit.cli import main
+from starfit.functions.measures import rmse
+from starfit.plans.exports import studied_ratings, study_from_exports
 from starfit.queries import models_sql
 from starfit.sources.outputs import Output
 from tests import odd_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, finished_stages
 
 
 def run(command, **options):
     main([command, *[part for name, value in options.items() for part in (f"--{name.replace('_', '-')}", str(value))]])
 
 
-def test_from_text_files_to_recommendations_and_a_scored_feed(spark, odd_dir, tmp_path, capsys):
+@pytest.fixture
+def exports(odd_dir, tmp_path):
     rows = odd_tables.read_table(odd_dir, "train_ratings")
     lines, catalog = tmp_path / "ratings.txt", tmp_path / "items.txt"
     lines.write_text("".join(f"{user}::{item}::{rating}::{abs(ts or 0)}\n" for user, item, rating, ts, _, _ in rows))
     catalog.write_text("\n".join(odd_tables.CATALOG_LINES))
-    prepared, model = tmp_path / "prepared", tmp_path / "study" / "model"
+    return {"lines": lines, "catalog": catalog}
 
-    run("ingest", lines=lines, catalog=catalog, output=prepared)
-    run("analyse", input=prepared, output=tmp_path / "study")
+
+def test_from_text_files_to_recommendations_and_a_scored_feed(spark, odd_dir, exports, tmp_path, capsys):
+    prepared, study, model = tmp_path / "prepared", str(tmp_path / "study"), tmp_path / "study" / "model"
+
+    run("ingest", **exports, output=prepared)
+    run("analyse", input=prepared, output=study)
     assert "validation_rmse" in capsys.readouterr().out
 
+    stages = finished_stages(study)
+    run("train", input=prepared, output=study)
+    run("report", input=prepared, output=study)
+    run("study", **exports, output=study, ingested=prepared)
+    assert [name for name in finished_stages(study) if "report/" not in name] == sorted([*stages, "predictions"])
+    assert finished_stages(str(prepared)) == ["."]
+    final = Output(spark, f"{study}/report/results").current().table("validation_leaderboard").where("step = 5").first()
+    assert final.lam == Output(spark, str(model)).current().facts["lam"]
+    assert final.rmse == pytest.approx(Output(spark, f"{study}/predictions").current().facts["rmse"])
+
+    ratings = f"{odd_dir}/validation_ratings.parquet"
+    run("score", model=model, ratings=ratings, output=tmp_path / "scores")
+    run("evaluate", model=model, ratings=ratings, partitions=3)
+    scores = Output(spark, str(tmp_path / "scores")).current().table("predictions")
+    assert capsys.readouterr().out.count(str(scores.dropna(subset="pred").agg(rmse()).first()[0])[:10]) == 2
+
     run("recommend", model=model, input=prepared, output=tmp_path / "picks", top_n=2)
     picks = Output(spark, str(tmp_path / "picks")).current().table("recommendations").collect()
     assert {row.place for row in picks} == {1, 2}
@@ -32,6 +55,19 @@ def test_from_text_files_to_recommendations_and_a_scored_feed(spark, odd_dir, tm
     assert spark.read.parquet(str(tmp_path / "live" / "predictions")).count() == n_arrivals
 
 
+def test_a_study_stores_the_settings_that_it_is_given(spark, odd_dir, exports, folder):
+    run("study", **exports, output=folder, lam=2.5, item_groups=3, user_groups=2, split_seed=5, top_users=20)
+    stages = finished_stages(folder)
+    study = study_from_exports(spark, str(exports["lines"]), str(exports["catalog"]), folder)
+    assert finished_stages(folder) == stages
+    assert (study.settings.split_seed, study.settings.item_grouping.core.top_n) == (5, 20)
+
+    rows = studied_ratings(study).toPandas()
+    assert len(rows) == sum(user >= 0 for user, *_ in odd_tables.read_table(odd_dir, "train_ratings"))
+    assert (set(rows.lam), set(rows.item_group), set(rows.user_group)) == ({2.5}, {1, 2, 3, 99}, {1, 2, 99})
+    assert set(zip(rows.split, rows.pred.notna())) == {("train", False), ("test", False), ("validation", True)}
+
+
 def test_different_streams_can_share_an_output_folder(spark, odd_dir, tmp_path, folder):
     lines, catalog, feed = tmp_path / "ratings.txt", tmp_path / "items.txt", f"{odd_dir}/rating_feed.parquet"
     lines.write_text("\n".join(odd_tables.RATING_LINES))

@@ -12,7 +12,7 @@ from starfit.queries.loading_sql import DEV, SPLIT_SIZES
 from starfit.sources import schemas
 from starfit.sources.outputs import Output
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, duck, rows_of
+from tests.support import assert_matches_sql, assert_rows, duck, finished_stages, rows_of
 
 QUICK = StudySettings(
     item_grouping=replace(ITEM_GROUPING, k=3, n_starts=2, hartigan_iterations=1),
@@ -20,11 +20,6 @@ QUICK = StudySettings(
 )
 
 
-def finished_stages(folder: str) -> list[str]:
-    """One name for every version that was ever finished, so a stage that was built twice shows twice."""
-    return sorted(str(path.parent.parent.relative_to(folder)) for path in Path(folder).rglob("_manifest.json"))
-
-
 def use_learned_groups_as_given_ones(spark, folder: str, data_dir: str) -> None:
     for stage, table, schema in (
         ("item_groups", "item_shelves", schemas.ITEM_GROUPS),
@@ -46,6 +41,26 @@ def test_learned_groups_improve_on_item_and_user_effects_on_unseen_ratings(spark
     assert (results[2].n_scored, errors[2]) == pytest.approx(duck(medium_dir).execute(sql).fetchall()[0])
 
 
+def test_the_final_model_at_its_usual_settings(spark, medium_dir):
+    connection = duck(medium_dir)
+    connection.register("found", studies.train_final_model(spark, medium_dir).toArrow())
+
+    def ask(sql):
+        return connection.execute(sql).fetchall()
+
+    for kind, core in (("item", tastes_sql.ITEM_CORE_RATINGS), ("user", tastes_sql.USER_CORE_RATINGS)):
+        in_core = f"{kind}_id IN (SELECT {kind}_id FROM ({core}))"
+        groups = ask(f"SELECT DISTINCT {kind}_group, {in_core} FROM found ORDER BY ALL")
+        assert groups == [(group, True) for group in range(1, 11)] + [(99, False)]
+
+    refit = models_sql.ladder("dev", "validation_ratings", "SELECT lam FROM found")
+    baseline = f"WITH {DEV}, {refit} SELECT rating, mu + b_i + b_u AS pred FROM scored"
+    errors = "SELECT count(*), count(pred), sqrt(avg((rating - pred) ^ 2)) FROM"
+    ((*counts, error),), ((*expected_counts, baseline_error),) = ask(f"{errors} found"), ask(f"{errors} ({baseline})")
+    assert counts == expected_counts
+    assert error <= 0.99 * baseline_error
+
+
 def test_the_final_model_follows_from_its_groups_and_resumes_after_a_stop(spark, tmp_path, folder, monkeypatch):
     data_dir = odd_tables.write(tmp_path / "input")
 
@@ -56,9 +71,9 @@ def test_the_final_model_follows_from_its_groups_and_resumes_after_a_stop(spark,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(study, "write_model", stop)
         study.train_final_model(spark, data_dir, folder, QUICK)
-    assert finished_stages(folder) == ["item_groups", "tuning", "user_groups"]
+    assert finished_stages(folder) == ["item_groups", "settings", "tuning", "user_groups"]
     predictions = study.train_final_model(spark, data_dir, folder, QUICK).table("predictions")
-    assert finished_stages(folder) == ["item_groups", "model", "predictions", "tuning", "user_groups"]
+    assert finished_stages(folder) == ["item_groups", "model", "predictions", "settings", "tuning", "user_groups"]
 
     use_learned_groups_as_given_ones(spark, folder, data_dir)
     refit = models_sql.ladder("dev", "validation_ratings", f"SELECT lam FROM ({penalties_sql.TUNED_FULL_MODEL})")
@@ -70,7 +85,7 @@ def test_validation_ratings_influence_nothing_but_the_validation_error(spark, tm
     data_dir, settings = odd_tables.write(tmp_path / "input"), replace(QUICK, split_seed=TEST_SEED)
     first = study.run_full_analysis(spark, data_dir, folder, settings).table("results")
     stages = finished_stages(folder)
-    assert stages == ["item_groups", "model", "results", "shares", "tuning", "user_groups"]
+    assert stages == ["item_groups", "model", "results", "settings", "shares", "tuning", "user_groups"]
 
     rows = odd_tables.read_table(data_dir, "validation_ratings")
     flipped = [(user, item, 5.5 - rating, *rest) for user, item, rating, *rest in rows]
