@@ -1,0 +1,85 @@
+"""Items that users rate alike: the exact cosines of the centred rating matrix, as a blocked matrix product.
+
+The catalogue is cut into blocks. A task adds up the products of two blocks over a slice of the
+users in a dense tile, so no user's pairs of ratings are ever shuffled, and a hot item is spread over
+the slices.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starfit.operators.lookup import Lookup, attach
+from starfit.operators.per_key import aggregated
+from starfit.operators.running import with_sum_before
+from starfit.sources.schemas import PAIR
+from starfit.sources.scratch import checkpoint
+
+BLOCK_ITEMS = 512
+USERS_PER_SLICE = 500_000
+
+# Lengths and similarities up to this count as zero, and similarities are compared to this precision.
+_NEGLIGIBLE = "1e-9"
+
+
+def similar_items(ratings: DataFrame, top_n: int = 10, min_common: int = 10) -> DataFrame:
+    """`(item_id, place, similar_item_id, n_common, similarity)`: each item's most similar others.
+
+    Each pair's mean rating is centred on its user and then on its item. A candidate needs
+    `min_common` users who rated both and a positive cosine. Ties go to the lower id.
+    """
+    cells, _ = checkpoint(ratings.groupBy(*PAIR).agg(F.avg("rating").alias("rating")))
+    users = aggregated(cells, ["user_id"], {"user_mean": "avg(rating)"})
+    cells = attach(cells, users).selectExpr(*PAIR, "rating - user_mean AS value")
+    spread = {"n": "count(*)", "item_mean": "avg(value)", "length": "sqrt(count(*) * var_pop(value))"}
+    items = aggregated(cells, ["item_id"], spread).table.where(f"n >= {min_common} AND length >= {_NEGLIGIBLE}")
+    items = Lookup(with_sum_before(items, "number", F.lit(1), ["item_id"]), ["item_id"], [*spread, "number"])
+    cells = attach(cells, items, how="inner").selectExpr("user_id", "number", "(value - item_mean) / length AS value")
+
+    products = _products(cells, max(math.ceil(users.n_rows / USERS_PER_SLICE), 1))
+    products = products.where(f"n_common >= {min_common} AND similarity > {_NEGLIGIBLE}")
+    both_ways = products.selectExpr("stack(2, low, high, high, low) AS (number, other)", "n_common", "similarity")
+    place = f"row_number() OVER (PARTITION BY number ORDER BY rint(similarity / {_NEGLIGIBLE}) DESC, other)"
+    best = both_ways.selectExpr("*", f"{place} AS place").where(f"place <= {top_n}")
+
+    def ids(number: str, name: str) -> Lookup:
+        return Lookup(items.table.select("number", "item_id").toDF(number, name), [number], [name], n_rows=items.n_rows)
+
+    best = attach(checkpoint(best)[0], ids("number", "item_id"), ids("other", "similar_item_id"))
+    return best.select("item_id", "place", "similar_item_id", "n_common", "similarity")
+
+
+def _products(cells: DataFrame, n_slices: int) -> DataFrame:
+    """For item numbers `low < high` with a common user, `n_common` and the sum of products as `similarity`."""
+    size = BLOCK_ITEMS
+
+    def multiply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, counts = np.zeros(size * size), np.zeros(size * size, np.int64)
+        for batch in batches:
+            places, values = (column.to_numpy() for column in batch["left"].flatten().flatten())
+            other_places, other_values = (column.to_numpy() for column in batch["right"].values.flatten())
+            users, bounds = batch["left"].value_parent_indices().to_numpy(), batch["right"].offsets.to_numpy()
+            # Every cell on the left walks along its user's cells on the right, all in step.
+            walking, at, ends = np.arange(len(users)), bounds[users], bounds[users + 1]
+            while len(walking):
+                entries = places[walking] * size + other_places[at[walking]]
+                np.add.at(sums, entries, values[walking] * other_values[at[walking]])
+                np.add.at(counts, entries, 1)
+                at[walking] += 1
+                walking = walking[at[walking] < ends[walking]]
+        filled = np.flatnonzero(counts)
+        low, high = key[0].as_py() * size + filled // size, key[1].as_py() * size + filled % size
+        yield pa.record_batch({"low": low, "high": high, "n": counts[filled], "total": sums[filled]}).filter(low < high)
+
+    strips = cells.groupBy("user_id", F.expr(f"number DIV {size} AS block"))
+    strips = strips.agg(F.expr(f"collect_list(struct(number % {size}, value))"))
+    met = strips.toDF("user_id", "first", "left").join(strips.toDF("user_id", "second", "right"), "user_id")
+    met = met.where("first <= second").selectExpr("* EXCEPT (user_id)", f"pmod(xxhash64(user_id), {n_slices}) AS slice")
+    tiles = met.groupBy("first", "second", "slice").applyInArrow(multiply, "low long, high long, n long, total double")
+    return tiles.groupBy("low", "high").agg(F.sum("n").alias("n_common"), F.sum("total").alias("similarity"))

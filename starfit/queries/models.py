@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.operators import diagnostics
+from starfit.operators import diagnostics, list_quality
 from starfit.operators.effects import EffectsModel, Step, fit, main_effects
 from starfit.operators.groups import Groups
-from starfit.plans import models, updates
+from starfit.operators.revisions import usable
+from starfit.plans import factors, models, updates
 from starfit.sources.schemas import RATING_COLUMNS
 from starfit.sources.scratch import new_folder
-from starfit.sources.tables import Inputs
+from starfit.sources.tables import Inputs, labelled
 
 
 def given_groups(inputs: Inputs) -> Groups:
@@ -90,12 +91,34 @@ def refit_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.table("predictions").select(*RATING_COLUMNS, "pred")
 
 
+def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error and coverage of a stored full model on the validation ratings and on the feed."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "model")
+    models.save_model(spark, fit(inputs.dev, Step.FULL, groups=given_groups(inputs)), folder)
+    datasets = {"validation": inputs.validation, "feed": usable(inputs.table("rating_feed"))}
+    found = labelled("dataset", {name: models.evaluate_stored(folder, rows) for name, rows in datasets.items()})
+    return found.selectExpr("dataset", "* EXCEPT (dataset)")
+
+
 def recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten unrated items that the full model predicts highest."""
     inputs, folder = Inputs(spark, data_dir), new_folder(spark, "recommendations")
     return models.publish_recommendations(fitted(inputs, Step.FULL), inputs.train, folder).table("recommendations")
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the top-ten lists find what users liked in the test ratings, against the most rated items."""
+    inputs = Inputs(spark, data_dir)
+    return list_quality.compare_lists(fitted(inputs, Step.FULL), inputs.train, inputs.test)
+
+
+def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect and the taste vector of every item and user, from a stored and tested model."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "factors")
+    factors.train_factor_model(inputs.train, inputs.test, folder)
+    return factors.load_factor_model(spark, f"{folder}/model").table()
+
+
 def converged_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item and user effects as the joint penalised least-squares solution, which one pass only approaches."""
     stored = models.publish_joint_model(Inputs(spark, data_dir).train, new_folder(spark, "model"))

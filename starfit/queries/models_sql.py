@@ -63,6 +63,16 @@ FROM scored WHERE user_id IS NOT NULL AND item_id IS NOT NULL"""
 VALIDATION_PREDICTIONS = f"""WITH {DEV}, {ladder("dev", "validation_ratings")}
 SELECT user_id, item_id, rating, ts, mu + b_i + b_u + b_ui + b_iu AS pred FROM scored"""
 
+STORED_MODEL_ERRORS = f"""WITH {DEV}, {USABLE_FEED},
+datasets AS (
+    SELECT 'validation' AS dataset, user_id, item_id, rating FROM validation_ratings
+    UNION ALL SELECT 'feed', user_id, item_id, rating FROM usable),
+{ladder("dev", "datasets")}
+SELECT dataset, count(rating) AS n_rows, count(*) FILTER (covered) AS n_scored,
+       sqrt(avg((rating - mu - b_i - b_u - b_ui - b_iu) ^ 2)) AS rmse,
+       sqrt(avg((rating - mu - b_i - b_u) ^ 2)) AS baseline_rmse
+FROM (VALUES ('validation'), ('feed')) AS names (dataset) LEFT JOIN scored USING (dataset) GROUP BY dataset"""
+
 RECOMMENDATIONS = f"""WITH {ladder()},
 unrated AS (
     SELECT * FROM (SELECT user_id, b_u, item_id, b_i, mu FROM user_effect, item_effect, penalties)
@@ -75,6 +85,26 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(pred, 9)
        item_id, pred
 FROM predicted QUALIFY place <= 10"""
 
+LIST_QUALITY = f"""WITH counts AS (SELECT item_id, count(*) AS n FROM train_ratings GROUP BY ALL),
+candidates AS (
+    FROM (FROM (SELECT DISTINCT user_id FROM train_ratings), counts) ANTI JOIN train_ratings USING (user_id, item_id)),
+liked AS (SELECT DISTINCT user_id, item_id, 1 AS hit FROM test_ratings NATURAL JOIN candidates WHERE rating >= 4),
+lists AS (
+    SELECT 'model' AS method, user_id, place, item_id FROM ({RECOMMENDATIONS})
+    UNION ALL
+    SELECT 'popular', user_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) AS place, item_id
+    FROM candidates QUALIFY place <= 10),
+judged AS (
+    FROM lists NATURAL JOIN (SELECT user_id, count(*) AS n_liked FROM liked GROUP BY ALL) NATURAL LEFT JOIN liked),
+users AS (
+    SELECT method, user_id, n_liked, count(hit) AS hits, coalesce(sum(hit / log2(place + 1)), 0) AS gain
+    FROM judged GROUP BY ALL)
+SELECT method, count(user_id) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+       (SELECT count(DISTINCT item_id) FROM judged WHERE judged.method = methods.method) AS n_items,
+       avg(hits / 10) AS mean_precision, avg(hits / n_liked) AS mean_recall,
+       avg(gain / list_sum([1 / log2(n + 2) FOR n IN range(least(10, n_liked))])) AS mean_ndcg
+FROM (VALUES ('model'), ('popular')) AS methods (method) LEFT JOIN users USING (method) GROUP BY method"""
+
 REFRESHED_EFFECTS = f"""WITH {USABLE_FEED},
 together AS (SELECT user_id, item_id, rating FROM train_ratings UNION ALL SELECT user_id, item_id, rating FROM usable),
 {ladder("together")}

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.operators import diagnostics, temporal
+from starfit.operators import diagnostics, drift, temporal
 from starfit.operators.effects import Step
 from starfit.operators.sweep import open_sweep
 from starfit.operators.tuning import grid_tuned_item_model
 from starfit.plans import evaluation
-from starfit.queries.models import fitted
+from starfit.queries.models import fitted, given_groups
 from starfit.sources.schemas import RATING_COLUMNS
 from starfit.sources.scratch import new_folder
 from starfit.sources.tables import Inputs
@@ -94,3 +94,15 @@ def _item_model_residuals(inputs: Inputs) -> DataFrame:
     test = inputs.test
     with open_sweep(inputs.train, test, Step.ITEM) as sweep:
         return diagnostics.tuned_item_residuals(sweep, test)
+
+
+def user_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which users grow more or less generous with time, and whether knowing it lowers their test error."""
+    inputs = Inputs(spark, data_dir)
+    return drift.user_drift(inputs.train, inputs.test)
+
+
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's error when the models are fitted on all earlier years, which a random holdout cannot show."""
+    inputs = Inputs(spark, data_dir)
+    return drift.backtest_by_year(inputs.snapshots, given_groups(inputs))

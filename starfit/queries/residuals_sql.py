@@ -1,7 +1,7 @@
 """DuckDB statements of the results in `residuals`."""
 
 from starfit.queries.loading_sql import DEV
-from starfit.queries.models_sql import ladder
+from starfit.queries.models_sql import ladder, with_groups
 
 GRID = "SELECT quarters / 4 FROM range(41) AS steps (quarters)"
 
@@ -114,3 +114,36 @@ SELECT {_band("user_n", "low", "middle", "high")} AS user_bucket,
        sqrt(avg((rating - mu - b_i - b_u) ^ 2) FILTER (lam = 0)) AS rmse_plain,
        sqrt(avg((rating - mu - b_i - b_u) ^ 2) FILTER (lam = 3)) AS rmse_shrunk
 FROM scored WHERE covered GROUP BY 1, 2"""
+
+USER_DRIFT = f"""WITH {ladder()},
+centres AS (SELECT user_id, count(*) AS n_train, avg(ts) AS mean_ts FROM train_ratings WHERE ts NOTNULL GROUP BY ALL),
+trends AS (
+    SELECT user_id, n_train, mean_ts, sum(x * residual) / (sum(x * x) + 3) AS slope
+    FROM (SELECT *, (ts - mean_ts) / 31557600 AS x FROM after_user JOIN centres USING (user_id)) GROUP BY ALL),
+errors AS (SELECT user_id, ts, rating - mu - b_i - b_u AS error FROM scored WHERE covered AND ts NOTNULL)
+SELECT user_id, n_train, mean_ts, slope, count(error) AS n_test, sqrt(avg(error ^ 2)) AS rmse_without,
+       sqrt(avg((error - slope * (ts - mean_ts) / 31557600) ^ 2)) AS rmse_with
+FROM trends LEFT JOIN errors USING (user_id) GROUP BY ALL"""
+
+YEARLY_BACKTEST = f"""WITH pool AS (FROM train_ratings UNION ALL FROM test_ratings UNION ALL FROM validation_ratings),
+dated AS (
+    SELECT *, year(make_timestamp(ts * 1000000))::INT AS year FROM {with_groups("pool")}
+    WHERE ts BETWEEN -62135596800 AND 253402300799),
+earlier AS (
+    SELECT d.* REPLACE (y.year AS year) FROM dated d JOIN (SELECT DISTINCT year FROM dated) y ON d.year < y.year),
+means AS (SELECT year, count(*) AS n_fitted, avg(rating) AS mu FROM earlier GROUP BY ALL),
+items AS (SELECT year, item_id, sum(rating - mu) / (count(*) + 3) AS b_i FROM earlier NATURAL JOIN means GROUP BY ALL),
+after_item AS (SELECT *, rating - mu - b_i AS error FROM earlier NATURAL JOIN means NATURAL JOIN items),
+users AS (SELECT year, user_id, sum(error) / (count(*) + 3) AS b_u FROM after_item GROUP BY ALL),
+tastes AS (
+    SELECT year, user_id, item_group, sum(error - b_u) / (count(*) + 3) AS b_ui
+    FROM after_item NATURAL JOIN users GROUP BY ALL),
+audiences AS (
+    SELECT year, item_id, user_group, sum(error - b_u - b_ui) / (count(*) + 3) AS b_iu
+    FROM after_item NATURAL JOIN users NATURAL JOIN tastes GROUP BY ALL)
+SELECT year, n_fitted, count(*) AS n_rows, count(b_i + b_u) AS n_scored,
+       sqrt(avg((rating - mu) ^ 2) FILTER (b_i + b_u NOTNULL)) AS mu_rmse,
+       sqrt(avg((rating - mu - b_i - b_u) ^ 2)) AS baseline_rmse,
+       sqrt(avg((rating - mu - b_i - b_u - coalesce(b_ui, 0) - coalesce(b_iu, 0)) ^ 2)) AS final_rmse
+FROM dated NATURAL JOIN means NATURAL LEFT JOIN items NATURAL LEFT JOIN users NATURAL LEFT JOIN tastes
+NATURAL LEFT JOIN audiences GROUP BY ALL"""

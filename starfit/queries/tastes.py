@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.operators import clustering, cores, diagnostics, groups
+from starfit.operators import clustering, cores, diagnostics, groups, similarity
 from starfit.operators.clustering import ITEM_GROUPING, USER_GROUPING
 from starfit.operators.cores import ITEM_CORE, USER_CORE
 from starfit.operators.matrix import RatingMatrix
@@ -119,3 +119,8 @@ def group_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which segments like which shelves, once item and user effects are removed."""
     inputs = Inputs(spark, data_dir)
     return diagnostics.group_affinity(inputs.train, given_groups(inputs))
+
+
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the ten others that users rate most alike."""
+    return similarity.similar_items(Inputs(spark, data_dir).train)

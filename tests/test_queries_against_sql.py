@@ -45,7 +45,9 @@ STATEMENTS = {
     models.predict_full: models_sql.FULL_PREDICTIONS,
     models.predict_cold_start: models_sql.COLD_START_PREDICTIONS,
     models.refit_and_score: models_sql.VALIDATION_PREDICTIONS,
+    models.evaluate_stored_model: models_sql.STORED_MODEL_ERRORS,
     models.recommend_top_items: models_sql.RECOMMENDATIONS,
+    models.evaluate_recommendations: models_sql.LIST_QUALITY,
     models.refresh_effects: models_sql.REFRESHED_EFFECTS,
     penalties.lambda_grid_search: penalties_sql.ITEM_MODEL_GRID,
     penalties.lambda_curves: penalties_sql.DEEPER_MODEL_CURVES,
@@ -68,6 +70,8 @@ STATEMENTS = {
     residuals.residual_trend: residuals_sql.RESIDUAL_TRENDS,
     residuals.residual_by_genre: residuals_sql.RESIDUALS_BY_GENRE,
     residuals.genre_effect: residuals_sql.GENRE_EFFECT,
+    residuals.user_drift: residuals_sql.USER_DRIFT,
+    residuals.backtest_by_year: residuals_sql.YEARLY_BACKTEST,
     residuals.error_by_support: residuals_sql.ERROR_BY_SUPPORT,
     tastes.top_users: tastes_sql.TOP_USERS,
     tastes.top_items: tastes_sql.TOP_ITEMS,
@@ -82,6 +86,7 @@ STATEMENTS = {
     tastes.group_cohesion: tastes_sql.GROUP_COHESION,
     tastes.assign_groups: tastes_sql.GROUPED_RATINGS,
     tastes.group_preview: tastes_sql.GROUP_PREVIEW,
+    tastes.similar_items: tastes_sql.SIMILAR_ITEMS,
     tastes.group_affinity: tastes_sql.GROUP_AFFINITY,
     streams.stream_latest_ratings: streams_sql.LATEST_RATINGS,
     streams.stream_first_rating_times: streams_sql.CORRECTED_FIRST_RATING_TIMES,
