@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starfit.llm.arrays import bytes_of, in_steps
 from starfit.llm.near_duplicates.linking import Linker
+from starfit.llm.near_duplicates.prefixes import by_rare_shingles
 from starfit.llm.near_duplicates.signatures import band_keys, shingle_sets, superminhash
 from starfit.llm.tables import one_per_id, packed, text_or_empty
 from starfit.operators.lookup import Lookup, attach
@@ -41,7 +43,7 @@ class Similarity:
 
     With the default bands, about five in a million pairs exactly at 80% go unnoticed, and fewer
     than one in a hundred million at 85%. A lower `percent` needs more bands or fewer rows in each.
-    The block sizes bound what a task compares at once; they never change the result.
+    The settings for blocks bound what a task compares at once, and lose no link.
     """
 
     shingle_words: int = 5
@@ -50,6 +52,7 @@ class Similarity:
     rows_per_band: int = 5
     block_documents: int = 256
     block_shingles: int = 500_000
+    max_stray_blocks: int = 64
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set's size, digest and buckets, and as its `sketch` the last byte of every signature value."""
@@ -120,12 +123,15 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     # A document is in many buckets but only one cluster, so its text is sent for verification just once.
     seat = F.lit(1 / similarity.block_documents)
-    screening = Linker(distinct.select("id", "n_shingles", "sketch"), "sketch", similarity.screen)
+    texts = texts.withColumnRenamed("doc_id", "id")
+    regroup = partial(by_rare_shingles, texts=texts, shingle_words=similarity.shingle_words, percent=similarity.percent)
+    linker = partial(Linker, regroup=regroup, max_stray_blocks=similarity.max_stray_blocks)
+    screening = linker(distinct.select("id", "n_shingles", "sketch"), "sketch", similarity.screen)
     clusters = screening.connect(_bucket_members(distinct).withColumn("load", seat))
     members = clusters.unionByName(clusters.selectExpr("root AS id", "root").distinct()).join(distinct, "id")
     load = seat + F.least(F.col("n_shingles") / similarity.block_shingles, F.lit(1))
     members, _ = checkpoint(members.select(F.col("root").alias("group"), "id", load.alias("load")))
-    roots = Linker(texts.withColumnRenamed("doc_id", "id"), "text", similarity.verify).connect(members)
+    roots = linker(texts, "text", similarity.verify).connect(members)
 
     grouped = attach(signed.select("doc_id", "n_shingles", "id"), Lookup(roots, ["id"], ["root"]))
     component = "coalesce(root, id)"

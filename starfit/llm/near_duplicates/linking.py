@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -16,6 +17,7 @@ from starfit.llm.arrays import in_steps, whole_groups
 from starfit.llm.near_duplicates.components import LINKS, components
 from starfit.operators.lookup import Lookup, attach
 from starfit.sources.scratch import checkpoint
+from starfit.sources.tables import union_all
 
 # Given a tile's rows, a function that says for one of them which of the rows after it are similar to it.
 SimilarityTest = Callable[[pa.RecordBatch], Callable[[int], np.ndarray]]
@@ -25,18 +27,24 @@ _TILE = ["group", "low", "high"]
 
 @dataclass(frozen=True)
 class Linker:
-    """`evidence` has one row per `id` with the columns that `test` reads, of which `bulk` is the large one."""
+    """`evidence` has one row per `id` with the columns that `test` reads, of which `bulk` is the large one.
+
+    `regroup` takes ids and returns smaller groups `(group, id)` that still hold all their similar pairs.
+    """
 
     evidence: DataFrame
     bulk: str
     test: SimilarityTest
+    regroup: Callable[[DataFrame], DataFrame]
+    max_stray_blocks: float
 
     def connect(self, members: DataFrame) -> DataFrame:
         """The `components` of the similar pairs among `(group, id, load)`. A load of 1 fills a block.
 
         Groups are cut into blocks, and each block is linked together with its group's least member.
         That settles a group of near copies in linear time, however large it is. Members left outside
-        their group's main component then meet every other block, so that no link is lost.
+        their group's main component, the strays, then meet every other block, so that no link is
+        lost. That is quadratic in the strays, so a group with very many is first regrouped.
         """
         sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_blocks"), F.min("id").alias("leader"))
         members, measured = checkpoint(
@@ -47,8 +55,17 @@ class Linker:
         found = components(self._links(blocks.selectExpr("group", "col AS low", "col AS high", "id", "id AS root")))
         if not measured["n_divided"]:
             return found
-        tiles, measured = checkpoint(_stray_tiles(members.where("n_blocks > 1"), found))
-        return components(found.unionByName(self._links(tiles))) if measured["n_rows"] else found
+
+        is_crowd = F.col("n_stray") > self.max_stray_blocks
+        members = _unsettled(members.where("n_blocks > 1"), found).withColumn("is_crowd", is_crowd)
+        members, measured = checkpoint(members, n_crowded="count_if(is_crowd)")
+        more = []
+        if measured["n_crowded"] < measured["n_rows"]:
+            more.append(self._links(_stray_tiles(members.where("NOT is_crowd"))))
+        if measured["n_crowded"]:
+            crowd = members.where("is_crowd").select("id", "load").distinct()
+            more.append(replace(self, max_stray_blocks=math.inf).connect(self.regroup(crowd).join(crowd, "id")))
+        return components(union_all([found, *more])) if more else found
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         seats = tiles.groupBy("id").agg(F.collect_list(F.struct(*_TILE, "root")).alias("seats"))
@@ -58,8 +75,8 @@ class Linker:
         return seated.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(link, LINKS)
 
 
-def _stray_tiles(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Tiles of two blocks each, `low` and `high`. Strays have the first blocks; two main blocks never meet."""
+def _unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of groups with several components: their `root`, the `main` one, and each side's number of blocks."""
     members = members.join(found, "id", "left").selectExpr("group", "id", "load", "coalesce(root, id) AS root")
     members, _ = checkpoint(members)
     loads = members.groupBy("group", "root").agg(F.sum("load").alias("load"))
@@ -70,7 +87,12 @@ def _stray_tiles(members: DataFrame, found: DataFrame) -> DataFrame:
         F.expr("ceil(sum(load) - max(load)) AS n_stray"),
     )
     layouts = Lookup(layouts.where("n_components > 1"), ["group"], ["main", "n_main", "n_stray"])
-    meetings = attach(members, layouts, how="inner").selectExpr(
+    return attach(members, layouts, how="inner")
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Tiles of two blocks each, `low` and `high`. Strays have the first blocks; two main blocks never meet."""
+    meetings = members.selectExpr(
         "*",
         "if(root = main, n_stray + pmod(xxhash64(id), n_main), pmod(xxhash64(id), n_stray)) AS block",
         "explode(sequence(0, n_stray - 1 + if(root = main, 0, n_main))) AS other",

@@ -22,7 +22,8 @@ def digests(rows):
         return hashlib.sha256(text.encode()).hexdigest()
 
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for n, turn, role, text in rows if n == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        turns = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
         yield conv_id, len(turns), sha256("".join(f"{turn[2]}\n{turn[3]}\n" for turn in turns)), len(loss), sha256(loss)
 

@@ -7,6 +7,7 @@ import pytest
 from starfit.llm import queries, queries_sql
 from starfit.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups, signatures
 from starfit.llm.near_duplicates.components import LINKS, components
+from starfit.llm.near_duplicates.prefixes import by_rare_shingles
 from starfit.llm.near_duplicates.signatures import superminhash
 from starfit.sources.tables import small_table
 from tests.llm.support import documents, odd_documents, one_per_id, prose, with_clashing_columns
@@ -28,13 +29,15 @@ def by_brute_force(rows, shingle_words=5):
 
     sets = {doc_id: shingles(text) for doc_id, text, *_ in rows if doc_id is not None}
     pairs = combinations([n for n in sets if sets[n]], 2)
-    roots = least_reachable(sets, [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    roots = least_reachable(sets, links)
     return [(n, len(shingles(text)), roots.get(n), roots.get(n) == n) for n, text, *_ in rows]
 
 
 def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
     elements = np.random.default_rng(0).integers(2**64, size=(600, 100), dtype=np.uint64)
-    first, second = (superminhash(part.ravel(), 75 * np.arange(601), 160) for part in (elements[:, :75], elements[:, 25:]))
+    half_alike = elements[:, :75], elements[:, 25:]
+    first, second = (superminhash(sets.ravel(), 75 * np.arange(601), 160) for sets in half_alike)
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.7 * 0.5 * 0.5 / 160
@@ -58,8 +61,8 @@ def test_a_long_chain_and_hubs_are_joined_over_many_shares(spark):
     assert_rows(found, [(n, root) for n, root in roots.items() if n != root])
 
 
-@pytest.mark.parametrize("block_documents", [256, 7])
-def test_variants_around_the_threshold_are_grouped_as_by_brute_force(spark, block_documents):
+@pytest.mark.parametrize("blocks", [{}, {"block_documents": 7}, {"block_documents": 7, "max_stray_blocks": 0}])
+def test_variants_around_the_threshold_are_grouped_as_by_brute_force(spark, blocks):
     chance, texts = random.Random(2), [prose("base", 100).split()]
     for n in range(90):
         variant = list(chance.choice(texts))
@@ -69,7 +72,13 @@ def test_variants_around_the_threshold_are_grouped_as_by_brute_force(spark, bloc
     rows = [(n, " ".join(words)) for n, words in zip(chance.sample(range(500), len(texts)), texts)]
     expected = by_brute_force(rows)
     assert 10 < sum(kept for *_, kept in expected) < 60
-    assert_rows(near_duplicate_groups(documents(spark, rows), Similarity(block_documents=block_documents)), expected)
+    assert_rows(near_duplicate_groups(documents(spark, rows), Similarity(**blocks)), expected)
+
+
+def test_a_crowd_that_shares_only_boilerplate_falls_apart(spark):
+    rows = [(n, f"{prose('boilerplate', 104)} {prose(n, 18)} {n}") for n in range(300)]
+    texts = small_table(spark, [*rows, (300, rows[7][1] + " too")], "id bigint, text string")
+    assert_rows(by_rare_shingles(texts.select("id"), texts, 5, 80).select("id"), [(7,), (300,)])
 
 
 def test_odd_rows_and_the_exact_threshold(spark):

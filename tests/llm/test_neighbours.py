@@ -44,12 +44,14 @@ def test_only_a_small_share_of_the_vectors_collides_often_enough_to_be_verified(
 def test_the_sample_embeddings_in_one_shard_and_in_many(spark, small_dir, plan_log):
     table = read_table(spark, small_dir, "embeddings")
     vectors = np.array([row.embedding for row in table.orderBy("vec_id").collect()])
-    tiled = nearest_neighbours(table, table.where("vec_id % 20 = 0"), CollisionSearch(shard_vectors=90, block_queries=9))
+    small_tiles = CollisionSearch(shard_vectors=90, block_queries=9)
+    tiled = nearest_neighbours(table, table.where("vec_id % 20 = 0"), small_tiles)
     for result in (queries.similar_embeddings(spark, small_dir), tiled):
         assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
         rows = result.toPandas().sort_values(["query_id", "rank"])
         assert rows["rank"].tolist() == [*range(1, 21)] * len(vectors[::20])
-        assert rows.score.to_numpy() == pytest.approx((vectors[rows.query_id] * vectors[rows.vec_id]).sum(axis=1), 1e-12)
+        products = (vectors[rows.query_id] * vectors[rows.vec_id]).sum(axis=1)
+        assert rows.score.to_numpy() == pytest.approx(products, rel=1e-12)
         assert rows.groupby("query_id").score.is_monotonic_decreasing.all()
         assert recall(rows.groupby("query_id").vec_id.agg(list).to_dict(), vectors) >= 0.95
     plan_log.assert_scalable()

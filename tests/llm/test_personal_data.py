@@ -35,10 +35,11 @@ def by_plain_patterns(text):
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     ]
     matches = [(kind, match, check) for kind, (rule, check) in zip(KINDS, rules) for match in re.finditer(rule, text)]
-    return sorted(((kind, *match.span()) for kind, match, check in matches if check(match[0])), key=lambda span: span[1])
+    passed = [(kind, *match.span()) for kind, match, check in matches if check(match[0])]
+    return sorted(passed, key=lambda span: span[1])
 
 
-PIECES = ["a", "_", "@", ".", "b.c", " ", "-", "+1", "(", "0", "255", "256", "1.2", "4111 1111", "1111", "é", "5550100"]
+PIECES = [*"a_@. -(0é", "b.c", "+1", "255", "256", "1.2", "4111 1111", "1111", "5550100"]
 
 
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))

@@ -15,7 +15,8 @@ from tests.support import assert_rows, settings
 
 
 def record(name, url, second, status, headers=(), payload=b"", fields=(), kind=None):
-    block = "\r\n".join([f"HTTP/1.1 {status} Whatever", *headers, "", ""]).encode("latin-1") + payload if status else b""
+    http_head = "\r\n".join([f"HTTP/1.1 {status} Whatever", *headers, "", ""])
+    block = http_head.encode("latin-1") + payload if status else b""
     head = [
         "WARC/1.1",
         f"WARC-Type: {kind or ('revisit' if status in (304, None) else 'response')}",
