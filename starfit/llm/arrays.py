@@ -64,6 +64,8 @@ def in_steps(batches: Iterable[pa.RecordBatch], column: str, step_bytes: int = S
     """The same rows, about `step_bytes` of `column` at a time."""
     for batch in batches:
         yield from (batch[start:end] for start, end in pairwise(step_bounds(batch[column], step_bytes)))
+    # Spark keeps the worker for later tasks, and it should not sit on this one's buffers.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

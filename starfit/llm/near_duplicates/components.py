@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -25,7 +24,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     union-find, and then points each link at its root's root. A component of any size thus stays
     spread over the shares. Passes end when all components are stars.
     """
-    links, measured = checkpoint(links.mapInArrow(_contract_batches, LINKS))
+    links, measured = checkpoint(links.selectExpr("greatest(id, root) AS id", "least(id, root) AS root"))
     for turn in count():
         n_shares = math.ceil(measured["n_rows"] / links_per_task)
         if n_shares == 0 or measured.get("n_unsettled") == 0:
@@ -47,12 +46,6 @@ def _shortened(links: DataFrame) -> DataFrame:
     return moved.groupBy("id", F.coalesce("above", "root").alias("root")).agg(unsettled)
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A first contraction before any shuffle, which leaves even a hub with one link per batch."""
-    for batch in batches:
-        yield from _stars(batch).to_batches()
-
-
 def _stars(links: pa.Table) -> pa.Table:
     ids, ends = np.unique(np.concatenate([links["id"].to_numpy(), links["root"].to_numpy()]), return_inverse=True)
     ends = ends.reshape(2, -1)

@@ -106,7 +106,7 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], bulk: str, test: SimilarityTe
         roots = before.copy()
         for start, end in pairwise(bounds):
             _unite(roots[start:end], test(batch[start:end]))
-        yield pa.record_batch({"id": before[roots != before], "root": roots[roots != before]})
+        yield pa.record_batch(list(np.unique(np.array([before, roots])[:, roots != before], axis=1)), ["id", "root"])
 
 
 def _unite(roots: np.ndarray, similar_after: Callable[[int], np.ndarray]) -> None:

@@ -38,6 +38,9 @@ from starfit.sources.outputs import Output, Version
 
 _RECORDS = "offset bigint, doc_id bigint, n_tokens bigint, block_offsets array<int>, words binary"
 
+# Each step looks through all the words that the worker remembers, so steps are larger than elsewhere.
+_ENCODED_BYTES_PER_STEP = 3 * 2**20
+
 
 @dataclass(frozen=True)
 class TokenFormat:
@@ -92,12 +95,18 @@ def ids_between(words: bytes, block_offsets: Sequence[int], block_ids: int, star
     return ids[start - first * block_ids : end - first * block_ids]
 
 
-def _pack(batches: Iterator[pa.RecordBatch], encoder: Encoder, form: TokenFormat) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
     # A task has one core, so the tokenizer's own threads would only get in each other's way.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    for batch in in_steps(batches, "text", _ENCODED_BYTES_PER_STEP):
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
+
+
+def _pack(batches: Iterator[pa.RecordBatch], encoder: Encoder, form: TokenFormat) -> Iterator[pa.RecordBatch]:
     n_written = 0
-    for batch in in_steps(batches, "text"):
-        ids, bounds = encoder.encode(batch["text"])
+    for batch in in_steps(_encode(batches, encoder), "ids"):
+        ids, bounds = bytes_of(batch["ids"])
+        ids, bounds = np.frombuffer(ids, np.uint32), bounds // 4
         ids, bounds = np.insert(ids, bounds[1:], form.end_id), bounds + np.arange(len(bounds))
         n_blocks = -(-np.diff(bounds) // form.block_ids)
         block_starts = np.repeat(bounds[:-1], n_blocks) + form.block_ids * ranges(np.zeros_like(n_blocks), n_blocks)

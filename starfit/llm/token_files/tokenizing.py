@@ -24,8 +24,9 @@ _SPACE = byte_class(rb"\x20")
 # In UTF-8, every white space character beyond ASCII begins with C2, E1, E2 or E3.
 _BEGINS_NO_WHITE_SPACE = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
 
-_MAX_REMEMBERED_PIECES = 1_000_000
-_MAX_REMEMBERED_PIECE_BYTES = 48
+# A worker remembers the ids of the pieces that it asked about most recently.
+_MEMORY = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+_MEMORY_BYTES = 40 * 2**20
 _WORDS_PER_LINE = 64
 
 
@@ -42,13 +43,13 @@ class Encoder:
     may_cut: bool
     special_tokens: tuple[str, ...]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and each text's bounds among them."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as the bytes of 32-bit numbers."""
         data, text_bounds = bytes_of(texts)
         cuts = self._cuts(texts, data, text_bounds)
         pieces = binaries(data, cuts).dictionary_encode()
         ids, piece_bounds = bytes_of(self._ids(pieces.dictionary).take(pieces.indices))
-        return np.frombuffer(ids, np.uint32), piece_bounds[np.searchsorted(cuts, text_bounds)] // 4
+        return binaries(ids, piece_bounds[np.searchsorted(cuts, text_bounds)])
 
     def _cuts(self, texts: pa.Array, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -62,20 +63,22 @@ class Encoder:
         return np.flatnonzero(is_cut)
 
     def _ids(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece, as the bytes of 32-bit numbers."""
-        seen = self.shared.value["seen"]
-        if len(seen) > _MAX_REMEMBERED_PIECES:
-            seen.clear()
-        ids = pa.array(list(map(seen.get, pieces.to_numpy(False))), pa.large_binary())
-        is_word = pc.match_substring_regex(pieces.view(pa.large_string()), r"^ \pL+$")
-        for ask, among in ((self._ask_together, is_word), (self._ask_singly, pc.invert(is_word))):
-            is_asked = pc.and_(ids.is_null(), among)
-            if len(asked := pieces.filter(is_asked)):
-                answers = ask(asked)
-                ids = pc.replace_with_mask(ids, is_asked, answers)
-                is_short = pc.less_equal(pc.binary_length(asked), _MAX_REMEMBERED_PIECE_BYTES)
-                seen.update(zip(asked.filter(is_short).to_numpy(False), answers.filter(is_short).to_numpy(False)))
-        return ids
+        """`encode` for distinct pieces, from memory where it can."""
+        memory = self.shared.value["memory"]
+        seen = pa.Table.from_batches(memory, _MEMORY)
+        places = pc.index_in(seen["piece"], pieces)
+        numbers, ids = [places.drop_null().to_numpy()], seen["ids"].filter(places.is_valid()).chunks
+
+        unseen = np.delete(np.arange(len(pieces)), numbers[0])
+        is_word = pc.match_substring_regex(pieces.take(unseen).view(pa.large_string()), r"^ \pL+$").to_numpy(False)
+        for ask, asked in ((self._ask_together, unseen[is_word]), (self._ask_singly, unseen[~is_word])):
+            if len(asked):
+                numbers.append(asked)
+                ids.append(ask(pieces.take(asked)))
+                memory.append(pa.record_batch([pieces.take(asked), ids[-1]], _MEMORY))
+        while sum(batch.nbytes for batch in memory) > (_MEMORY_BYTES if self.may_cut else 0):
+            del memory[0]
+        return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(np.argsort(np.concatenate(numbers)))
 
     def _ask_singly(self, pieces: pa.Array) -> pa.Array:
         texts = pieces.view(pa.large_string()).to_pylist()
@@ -99,7 +102,7 @@ def load_encoder(spark: SparkSession, path: str) -> Encoder:
     added, n_ids = settings["added_tokens"], max(tokenizer.get_vocab().values()) + 1
     # A byte-level token is spelled with one character per byte.
     token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(n_ids)])
-    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer, "token_bytes": token_bytes, "seen": {}})
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer, "token_bytes": token_bytes, "memory": []})
 
     splitter = settings["pre_tokenizer"] or {}
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

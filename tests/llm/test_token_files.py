@@ -64,9 +64,9 @@ def test_cutting_and_remembering_words_changes_no_id(spark, name):
     @settings(max_examples=500, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join) | st.text(), min_size=1, max_size=4))
     def agree(texts):
-        ids, bounds = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
+        found = encoder.encode(pa.array(texts)).to_pylist()
+        assert [np.frombuffer(ids, np.uint32).tolist() for ids in found] == expected
 
     agree()
 
