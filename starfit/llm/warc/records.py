@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import batched, takewhile
 
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
-_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]+)")
+_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,9})\b")
 _RECORDS_PER_BATCH = 64
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of every `record` in plain or gzipped WARC files. A task holds one file, as stored, at a time."""
+    """The bytes of every `record` in plain or gzipped WARC files.
+
+    A task holds one file, as stored, at a time. Where compressed data breaks off, one null record
+    stands for the rest of the file.
+    """
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(_split_files, "record binary")
 
 
@@ -44,7 +49,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     block_end = block_start.cast("long") + header(fields, "content-length").try_cast("int")
     is_cut_short = F.coalesce(block_end > F.length("record"), F.lit(True))
     n_payload_bytes = F.greatest(F.least(block_end, F.length("record")) - payload_start, F.lit(0)).cast("int")
-    return parts.select(
+    parsed = F.struct(
         header(fields, "warc-record-id").alias("record_id"),
         F.lower(header(fields, "warc-type")).alias("type"),
         F.btrim(header(fields, "warc-target-uri"), F.lit("<>")).alias("url"),
@@ -55,6 +60,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         _header_list(F.col("http_head")).alias("headers"),
         F.substr("record", payload_start + 1, n_payload_bytes).alias("payload"),
     )
+    # No filter is pushed through a generator. Otherwise each of its conditions would parse the record anew.
+    return parts.select(F.inline(F.array(parsed)))
 
 
 def header(headers: Column, name: str) -> Column:
@@ -85,8 +92,11 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _split(stream: io.BufferedIOBase) -> Iterator[bytes]:
     """Blocks are read by their stated length, so a payload may itself look like a record."""
-    for line in stream:
-        if line.startswith(b"WARC/"):
-            head = line + b"".join(takewhile(bytes.strip, stream))
-            length = _CONTENT_LENGTH.search(head)
-            yield head + b"\r\n" + stream.read(int(length[1]) if length else 0)
+    try:
+        for line in stream:
+            if line.startswith(b"WARC/"):
+                head = line + b"".join(takewhile(bytes.strip, stream))
+                length = _CONTENT_LENGTH.search(head)
+                yield head + b"\r\n" + stream.read(int(length[1]) if length else 0)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield None

@@ -58,6 +58,13 @@ def test_files_are_split_by_the_stated_lengths(spark, tmp_path, pack):
     assert_rows(found, [("http://é.example/", "café au lait", payload) for payload in payloads])
 
 
+def test_a_file_that_breaks_off_keeps_its_earlier_records(spark, tmp_path):
+    whole, broken = (gzip.compress(record(name, "http://x", 0, 200)) for name in ("whole", "broken"))
+    (tmp_path / "crawl.warc.gz").write_bytes(whole + broken[:40])
+    found = parse_records(read_records(spark, str(tmp_path)))
+    assert_rows(found.select("record_id", "is_truncated"), [("whole", False), (None, True)])
+
+
 def test_validators_and_odd_rows(spark):
     url, time = "http://example.com/", "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
     profile = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
