@@ -34,13 +34,19 @@ _LEAST_GROWTH = 1.1
 _LEAST_RADIUS = 1e-4
 _CALIBRATION_DIRECTIONS = 2000
 
+# The first radius is chosen to be too small for about this share of queries.
+_SHARE_REHASHED = 0.2
+
+# A window takes in whole pages of a sorted array, and a page number fits one byte.
+_PAGES_PER_ARRAY = 255
+
 
 @dataclass(frozen=True)
 class CollisionSearch:
     """`recall` is the chance of finding a vector at the very edge of the radius; nearer ones have a better one.
 
     A task indexes one shard of vectors and answers one block of queries. The first radius is fitted
-    on `n_probes` vectors of the shard; it only saves rounds.
+    on `n_probes` vectors of the shard; it only saves passes.
     """
 
     k: int = 20
@@ -106,19 +112,21 @@ class CollisionIndex:
         self.points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
         self.directions, self.threshold = _projections(self.points.shape[1], search)
 
-        # The arrays lie end to end on one number line, so that one binary search places a query in all.
+        projected = self.directions @ self.points.T
+        order, page_size = np.argsort(projected, axis=1), math.ceil(len(ids) / _PAGES_PER_ARRAY)
+        self.pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self.pages, order, np.arange(len(ids)) // page_size, axis=1)
+
+        # The first values of all pages lie on one number line, so that one binary search places a query in every array.
+        page_starts = np.take_along_axis(projected, order[:, ::page_size], axis=1)
         self.reach = math.sqrt(self.points.shape[1]) + 1
         self.origins = 2 * self.reach * np.arange(search.n_projections)[:, None]
-        projected = self.directions @ self.points.T
-        order = np.argsort(projected, axis=1)
-        self.line = (np.take_along_axis(projected, order, axis=1) + self.origins).ravel()
-        self.firsts = len(ids) * np.arange(search.n_projections)[:, None]
-        self.places = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self.places, order, np.arange(len(ids)), axis=1)
+        self.line = (page_starts + self.origins).ravel()
+        self.firsts = page_starts.shape[1] * np.arange(search.n_projections)[:, None]
 
         probes = np.array([_on_sphere(probe) for probe in vectors[:: math.ceil(len(ids) / search.n_probes)]])
         kth_products = np.sort(probes @ self.points.T, axis=1)[:, max(len(ids) - 1 - self.k, 0)]
-        self.first_radius = math.sqrt(max(2 - 2 * np.median(kth_products), _LEAST_RADIUS**2))
+        self.first_radius = math.sqrt(max(2 - 2 * np.quantile(kth_products, _SHARE_REHASHED), _LEAST_RADIUS**2))
 
     def nearest(self, query: np.ndarray, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and inner products of the nearest vectors found, best first."""
@@ -142,12 +150,12 @@ class CollisionIndex:
         return self.ids[:0], np.empty(0)
 
     def collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """In how many arrays each vector's place lies inside the window around the query."""
+        """In how many arrays each vector's page meets the window around the query."""
         edges = np.clip(centres[:, None] + _HALF_WIDTH * radius * np.array([-1, 1]), -self.reach, self.reach)
-        windows = (np.searchsorted(self.line, edges + self.origins) - self.firsts).astype(self.places.dtype)
-        low, high = windows[:, :1], windows[:, 1:]
-        # Places below the window wrap around to large numbers, so one comparison tests both edges.
-        inside = self.places - low < high - low
+        n_begun = np.searchsorted(self.line, edges + self.origins) - self.firsts
+        windows = np.maximum(n_begun - [1, 0], 0).astype(np.uint8)
+        # Pages below the window wrap around to large numbers, so one comparison tests both edges.
+        inside = self.pages - windows[:, :1] < np.diff(windows)
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
 
