@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.sources import schemas
@@ -30,6 +31,17 @@ def with_hot_user(ratings: DataFrame) -> DataFrame:
     return ratings.unionByName(ratings_table(ratings.sparkSession, burst))
 
 
+def unreliable(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that hand all of them on and then fail, on their first attempt."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up failure")
+
+    return rows.mapInArrow(fail_once, rows.schema)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for every table in the folder."""
     connection = duckdb.connect()

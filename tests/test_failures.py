@@ -1,7 +1,6 @@
 """Results do not change when tasks fail halfway and are retried, or when cached partitions are lost."""
 
 import pytest
-from pyspark import TaskContext
 
 from starfit.operators import splitting
 from starfit.operators.effects import Step, fit
@@ -11,18 +10,7 @@ from starfit.queries.models import given_groups
 from starfit.sources.outputs import Output
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import Inputs
-from tests.support import assert_rows, rows_of, settings, with_hot_user
-
-
-def unreliable(rows):
-    """The same rows, from tasks that hand all of them on and then fail, on their first attempt."""
-
-    def fail_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("made-up failure")
-
-    return rows.mapInArrow(fail_once, rows.schema)
+from tests.support import assert_rows, rows_of, settings, unreliable, with_hot_user
 
 
 def test_a_retried_task_is_stored_and_counted_once(spark, folder):
