@@ -21,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.arrays import in_steps, run_bounds, step_bounds
@@ -29,6 +29,7 @@ from starfit.llm.personal_data.crf import Weights, fit
 from starfit.llm.personal_data.patterns import KINDS, Span, match_patterns
 from starfit.llm.personal_data.tokens import N_FEATURES, Tokens
 from starfit.llm.tables import text_or_empty
+from starfit.sources.scratch import checkpoint
 
 ANNOTATIONS = "array<struct<kind: string, start: int, end: int>>"
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
@@ -43,11 +44,11 @@ class TrainingSample:
     """The bound on what is fitted.
 
     About `n_documents` are drawn by a hash of their text and cut into passages. Of those with a span
-    and of those without, at most `n_passages` each are taken.
+    and of those without, about a third of `max_passages` each are drawn, and never more than it in all.
     """
 
     n_documents: int = 20_000
-    n_passages: int = 250
+    max_passages: int = 750
     passage_chars: int = 600
 
 
@@ -104,10 +105,11 @@ def train_tagger(docs: DataFrame, annotations: str | None = None, sample: Traini
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1))) < sample.n_documents
     cut = partial(_passages, n_chars=sample.passage_chars)
     passages = docs.select(text_or_empty(), given).where(is_drawn).mapInArrow(cut, f"text string, spans {ANNOTATIONS}")
-    passages = passages.distinct().withColumn("ticket", F.xxhash64("text", "spans"))
-    place = F.row_number().over(Window.partitionBy(F.size("spans") > 0).orderBy("ticket"))
-    passages = passages.withColumn("place", place).where(F.col("place") <= sample.n_passages)
-    passages = passages.toArrow().sort_by("ticket")
+    passages, measured = checkpoint(passages.distinct(), n_marked="count_if(size(spans) > 0)")
+    n_alike = F.when(F.size("spans") > 0, measured["n_marked"]).otherwise(measured["n_rows"] - measured["n_marked"])
+    ticket = F.xxhash64("text", "spans")
+    passages = passages.where(F.pmod(ticket, n_alike) < sample.max_passages // 3)
+    passages = passages.orderBy(ticket).limit(sample.max_passages).toArrow()
 
     spans = [[Span(**span) for span in of_passage] for of_passage in passages["spans"].to_pylist()]
     if not any(spans):
