@@ -27,7 +27,7 @@ from starfit.llm import spans
 from starfit.llm.arrays import in_steps, whole_groups
 from starfit.llm.tables import one_per_id, packed, text_or_empty
 from starfit.llm.words import Minimisers, Words, gram_hashes
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, attach_bulky
 from starfit.sources.scratch import checkpoint, checkpoint_columnar
 
 # A suffix's context is the bytes of all the windows that chose it; `lead` of their words come before it.
@@ -36,6 +36,9 @@ _SUFFIXES = "doc_id bigint, head bigint, position int, lead int, first_byte int,
 # A stretch without a `digest` is repeated. One with a digest is a window that another slice may also hold.
 _STRETCHES = "doc_id bigint, start int, end int, is_cut boolean, head bigint, digest bigint"
 
+# The suffixes of this many words fetch their text together.
+_SECTION_WORDS = 100_000
+
 
 @dataclass(frozen=True)
 class SuffixSampling:
@@ -131,8 +134,8 @@ def cut_repeats(docs: DataFrame, sampling: SuffixSampling = SuffixSampling()) ->
     """
     docs = one_per_id(docs.drop("repeats", "cuts"))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty()).where("doc_id IS NOT NULL")
-    found = Lookup(_by_document(_repeated_stretches(texts, sampling)), ["doc_id"], ["repeats", "cuts"])
-    rows = attach(packed(docs, doc_id=F.col("doc_id")), found, skewed=False)
+    found = _by_document(_repeated_stretches(texts, sampling), sampling.min_words)
+    rows = attach(packed(docs, doc_id=F.col("doc_id")), Lookup(found, ["doc_id"], ["repeats", "cuts"]), skewed=False)
     # Only the texts that lose words are handed to Python.
     affected = F.when(F.size("cuts") > 0, F.make_valid_utf8("row.text"))
     text = F.coalesce(F.arrow_udf(lambda texts, cuts: _cut(texts, cuts), "string")(affected, "cuts"), "row.text")
@@ -143,8 +146,9 @@ def cut_repeats(docs: DataFrame, sampling: SuffixSampling = SuffixSampling()) ->
 def _repeated_stretches(texts: DataFrame, sampling: SuffixSampling) -> DataFrame:
     # A suffix whose head is unique has no match, so it never needs its text.
     suffixes, _ = checkpoint_columnar(texts.mapInArrow(sampling.sample, _SUFFIXES))
-    heads = Lookup(suffixes.groupBy("head").count().where("count > 1"), ["head"], ["count"])
-    suffixes = attach(suffixes, heads, how="inner").groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("kept"))
+    suffixes = attach_bulky(suffixes, suffixes.groupBy("head").count().where("count > 1"), ["head"], "inner")
+    sections = suffixes.groupBy("doc_id", F.expr(f"position DIV {_SECTION_WORDS}"))
+    suffixes = sections.agg(F.collect_list(F.struct("*")).alias("kept"))
     suffixes = texts.join(suffixes, "doc_id").selectExpr("CAST(text AS binary) AS bytes", "kept")
     suffixes = suffixes.select("bytes", F.inline("kept")).selectExpr(
         "doc_id",
@@ -167,7 +171,10 @@ def _repeated_stretches(texts: DataFrame, sampling: SuffixSampling) -> DataFrame
     return stretches.where("digest IS NULL").unionByName(windows.select(*stretches.columns))
 
 
-def _by_document(stretches: DataFrame) -> DataFrame:
+def _by_document(stretches: DataFrame, min_words: int) -> DataFrame:
+    """Stretches that begin less than `min_words` apart overlap, so most can be merged before any are listed."""
+    stretches = stretches.groupBy("doc_id", "is_cut", F.expr(f"start DIV {min_words}"))
+    stretches = stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"))
     edges = stretches.groupBy("doc_id").agg(
         *[F.expr(f"sort_array(collect_list({edge})) AS {edge}s") for edge in ("start", "end")],
         *[F.expr(f"sort_array(collect_list(if(is_cut, {edge}, NULL))) AS cut_{edge}s") for edge in ("start", "end")],
