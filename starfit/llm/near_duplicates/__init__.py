@@ -28,8 +28,8 @@ from starfit.llm.near_duplicates.linking import Linker
 from starfit.llm.near_duplicates.prefixes import by_rare_shingles
 from starfit.llm.near_duplicates.signatures import band_keys, shingle_sets, superminhash
 from starfit.llm.tables import one_per_id, packed, text_or_empty
-from starfit.operators.lookup import Lookup, attach
-from starfit.sources.scratch import checkpoint, checkpoint_columnar
+from starfit.operators.lookup import Lookup, attach, attach_bulky
+from starfit.sources.scratch import checkpoint
 
 _SIGNED = "doc_id bigint, n_shingles bigint, digest binary, sketch binary, buckets array<bigint>"
 
@@ -112,14 +112,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-    signed, _ = checkpoint_columnar(texts.mapInArrow(similarity.sign, _SIGNED))
+    signed, _ = checkpoint(texts.mapInArrow(similarity.sign, _SIGNED))
 
     # Documents with equal sets are linked outright, and the first stands for them from here on.
     signed = signed.withColumn("digest", F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL)"))
-    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    signed = attach(signed, Lookup(copies.where("n > 1 AND digest IS NOT NULL"), ["digest"], ["original"]))
-    signed = signed.withColumn("id", F.coalesce("original", "doc_id"))
-    distinct = signed.where("digest IS NOT NULL AND id = doc_id")
+    copies = signed.where("digest IS NOT NULL").groupBy("digest")
+    shared = [F.any_value(name).alias(name) for name in ("n_shingles", "sketch", "buckets")]
+    distinct, _ = checkpoint(copies.agg(F.min("doc_id").alias("id"), *shared))
 
     # A document is in many buckets but only one cluster, so its text is sent for verification just once.
     seat = F.lit(1 / similarity.block_documents)
@@ -133,9 +132,10 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members, _ = checkpoint(members.select(F.col("root").alias("group"), "id", load.alias("load")))
     roots = linker(texts, "text", similarity.verify).connect(members)
 
-    grouped = attach(signed.select("doc_id", "n_shingles", "id"), Lookup(roots, ["id"], ["root"]))
-    component = "coalesce(root, id)"
-    return grouped.selectExpr("doc_id", "n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept")
+    of_sets = distinct.join(roots, "id", "left").selectExpr("digest", "coalesce(root, id) AS root")
+    grouped = attach_bulky(signed.select("doc_id", "n_shingles", "digest"), of_sets, ["digest"])
+    grouped = grouped.selectExpr("doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id")
+    return grouped.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import attach_bulky
 from starfit.sources.scratch import checkpoint
 
 LINKS = "id bigint, root bigint"
@@ -40,8 +40,8 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
 def _shortened(links: DataFrame) -> DataFrame:
     """Point links past their roots, marking as `unsettled` those that moved or whose id has several roots."""
     roots = links.groupBy("id").agg(F.min("root").alias("least"), F.max("root").alias("greatest"))
-    above = Lookup(roots.selectExpr("id AS root", "least AS above"), ["root"], ["above"])
-    moved = attach(links.join(roots, "id"), above, like=links)
+    above = roots.selectExpr("id AS root", "least AS above")
+    moved = attach_bulky(links, above, ["root"]).join(roots, "id")
     unsettled = F.expr("bool_or(above IS NOT NULL OR least < greatest) AS unsettled")
     return moved.groupBy("id", F.coalesce("above", "root").alias("root")).agg(unsettled)
 
