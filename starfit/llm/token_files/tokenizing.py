@@ -14,29 +14,39 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starfit.llm.arrays import binaries, bounds_of, bytes_of
+from starfit.llm.arrays import binaries, bytes_of
 from starfit.llm.words import byte_class, in_class
 from starfit.sources.files import Files
 
 _LETTER = byte_class(rb"[A-Za-z]")
 _ASCII_NON_LETTER = byte_class(rb"[^A-Za-z\x80-\xFF]")
+_VISIBLE_ASCII = byte_class(rb"[!-~]")
 _SPACE = byte_class(rb"\x20")
+_LINE_FEED = byte_class(rb"\n")
 # In UTF-8, every white space character beyond ASCII begins with C2, E1, E2 or E3.
 _BEGINS_NO_WHITE_SPACE = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
 
 # A worker remembers the ids of the pieces that it asked about most recently.
 _MEMORY = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
-_MEMORY_BYTES = 40 * 2**20
+_MEMORY_BYTES = 24 * 2**20
 _WORDS_PER_LINE = 64
 
+# Only alphabets that Unicode has long had, on which all its versions agree.
+_WORD = r"^ ?[^\PL\x{800}-\x{10FFFF}]+$"
+
+# How a byte-level vocabulary spells the zero byte, and the options that make BPE look at whole words or draw lots.
+_ZERO_BYTE = "\u0100"
+_BPE_VARIANTS = ("continuing_subword_prefix", "dropout", "end_of_word_suffix", "ignore_merges")
+
 
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer for tasks. `shared` holds it with the pieces that it has seen, and outlives a task in its worker.
 
-    The byte-level pre-tokenizer always splits after a word's last letter and before the space that
-    leads into a word, and never looks back. Cutting a text at those places therefore changes no
-    id. Texts that hold a special token, and all texts under other tokenizers, are encoded uncut.
+    The byte-level pre-tokenizer always splits after a word's last letter, before the space that
+    leads into a word and after a lone line feed, and it never looks back. Cutting a text at those
+    places therefore changes no id. Texts that hold a special token, and all texts under other
+    tokenizers, are encoded uncut.
     """
 
     shared: Broadcast
@@ -54,8 +64,12 @@ class Encoder:
     def _cuts(self, texts: pa.Array, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         if self.may_cut:
-            is_cut[1:-1] = in_class(data, _LETTER)[:-1] & in_class(data, _ASCII_NON_LETTER)[1:]
+            is_letter = in_class(data, _LETTER)
+            is_cut[1:-1] = is_letter[:-1] & in_class(data, _ASCII_NON_LETTER)[1:]
             is_cut[:-2] |= in_class(data, _SPACE)[:-1] & in_class(data, _BEGINS_NO_WHITE_SPACE)[1:]
+            is_cut[2:-1] |= in_class(data, _VISIBLE_ASCII)[:-2] & in_class(data, _LINE_FEED)[1:-1] & is_letter[2:]
+            # What follows a text's last byte belongs to the next text.
+            is_cut[text_bounds - 1] = False
             for token in (token for token in self.special_tokens if token.encode() in data):
                 for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                     is_cut[text_bounds[text] : text_bounds[text + 1]] = False
@@ -70,7 +84,8 @@ class Encoder:
         numbers, ids = [places.drop_null().to_numpy()], seen["ids"].filter(places.is_valid()).chunks
 
         unseen = np.delete(np.arange(len(pieces)), numbers[0])
-        is_word = pc.match_substring_regex(pieces.take(unseen).view(pa.large_string()), r"^ \pL+$").to_numpy(False)
+        is_word = pc.match_substring_regex(pieces.take(unseen).view(pa.large_string()), _WORD).to_numpy(False)
+        is_word &= self.may_cut
         for ask, asked in ((self._ask_together, unseen[is_word]), (self._ask_singly, unseen[~is_word])):
             if len(asked):
                 numbers.append(asked)
@@ -81,16 +96,18 @@ class Encoder:
         return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(np.argsort(np.concatenate(numbers)))
 
     def _ask_singly(self, pieces: pa.Array) -> pa.Array:
-        texts = pieces.view(pa.large_string()).to_pylist()
-        encode = partial(self.shared.value["tokenizer"].encode_batch_fast, add_special_tokens=False)
-        return pa.array([np.array(encode([text])[0].ids, np.uint32).tobytes() for text in texts], pa.large_binary())
+        return _ask(self.shared.value["tokenizer"], pieces)
 
     def _ask_together(self, words: pa.Array) -> pa.Array:
-        """A line of words costs half of what they cost one by one. The tokens' lengths tell whose they are."""
+        """Words need no further splitting, and a line of them costs a third of what they cost one by one."""
         data, bounds = bytes_of(words)
-        ids, _ = bytes_of(self._ask_singly(binaries(data, np.append(bounds[:-1:_WORDS_PER_LINE], len(data)))))
-        token_bounds = bounds_of(self.shared.value["token_bytes"][np.frombuffer(ids, np.uint32)])
-        return binaries(ids, 4 * np.searchsorted(token_bounds, bounds))
+        data, bounds = np.insert(np.frombuffer(data, np.uint8), bounds[1:], 0), bounds + np.arange(len(bounds))
+        lines = binaries(data, np.append(bounds[:-1:_WORDS_PER_LINE], len(data)))
+        unsplitting = Tokenizer(self.shared.value["tokenizer"].model)
+        unsplitting.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        ids = np.frombuffer(bytes_of(_ask(unsplitting, lines))[0], np.uint32)
+        ends = np.flatnonzero(ids == ids[-1])
+        return binaries(np.delete(ids, ends), 4 * np.append(0, ends - np.arange(len(ends))))
 
 
 def load_encoder(spark: SparkSession, path: str) -> Encoder:
@@ -99,15 +116,23 @@ def load_encoder(spark: SparkSession, path: str) -> Encoder:
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    added, n_ids = settings["added_tokens"], max(tokenizer.get_vocab().values()) + 1
-    # A byte-level token is spelled with one character per byte.
-    token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(n_ids)])
-    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer, "token_bytes": token_bytes, "memory": []})
-
-    splitter = settings["pre_tokenizer"] or {}
-    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    knows_all_bytes = None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
-    alters_text = splitter.get("add_prefix_space") or settings["normalizer"]
-    adds_words = any(all(map(str.isalpha, token["content"].split())) for token in added)
-    may_cut = splits_words and knows_all_bytes and not alters_text and not adds_words
-    return Encoder(shared, may_cut, tuple(token["content"] for token in added))
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer, "memory": []})
+    return Encoder(shared, _may_cut(settings), tuple(token["content"] for token in settings["added_tokens"]))
+
+
+def _may_cut(settings: dict) -> bool:
+    """Whether this is plain byte-level BPE in which the zero byte that parts words merges with nothing."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    return (
+        (splitter.get("type"), model.get("type", "BPE")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not (splitter.get("add_prefix_space") or settings["normalizer"] or any(map(model.get, _BPE_VARIANTS)))
+        and [token for token in model["vocab"] if _ZERO_BYTE in token] == [_ZERO_BYTE]
+        and not any(all(map(str.isalpha, token["content"].split())) for token in settings["added_tokens"])
+    )
+
+
+def _ask(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    ids = [np.array(encode([text])[0].ids, np.uint32).tobytes() for text in texts.view(pa.large_string()).to_pylist()]
+    return pa.array(ids, pa.large_binary())
