@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starfit.llm.arrays import in_steps, whole_groups
 from starfit.llm.near_duplicates.components import LINKS, components
 from starfit.operators.lookup import Lookup, attach
+from starfit.operators.per_key import aggregated
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import union_all
 
@@ -23,6 +24,7 @@ from starfit.sources.tables import union_all
 SimilarityTest = Callable[[pa.RecordBatch], Callable[[int], np.ndarray]]
 
 _TILE = ["group", "low", "high"]
+_VISITORS_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -41,17 +43,16 @@ class Linker:
     def connect(self, members: DataFrame) -> DataFrame:
         """The `components` of the similar pairs among `(group, id, load)`. A load of 1 fills a block.
 
-        Groups are cut into blocks, and each block is linked together with its group's least member.
-        That settles a group of near copies in linear time, however large it is. Members left outside
-        their group's main component, the strays, then meet every other block, so that no link is
-        lost. That is quadratic in the strays, so a group with very many is first regrouped.
+        Groups are cut into blocks, which are linked one by one, and a few members of each visit a
+        second block. That settles a group of near copies in linear time, however large it is. Members
+        left outside their group's main component, the strays, then meet every other block, so that no
+        link is lost. That is quadratic in the strays, so a group with very many is first regrouped.
         """
-        sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_blocks"), F.min("id").alias("leader"))
-        members, measured = checkpoint(
-            attach(members, Lookup(sizes, ["group"], ["n_blocks", "leader"])), n_divided="count_if(n_blocks > 1)"
-        )
-        own_block = "array(pmod(xxhash64(id), n_blocks))"
-        blocks = members.selectExpr("group", "id", f"explode(if(id = leader, sequence(0, n_blocks - 1), {own_block}))")
+        sizes = aggregated(members, ["group"], {"n_blocks": "ceil(sum(load))"})
+        members, measured = checkpoint(attach(members, sizes), n_divided="count_if(n_blocks > 1)")
+        own, other = "pmod(xxhash64(id), n_blocks)", "pmod(xxhash64(id, 1), n_blocks)"
+        visits = f"{own} != {other} AND abs(xxhash64(id, 2) / pow(2, 63)) < {_VISITORS_PER_BLOCK} * load"
+        blocks = members.selectExpr("group", "id", f"explode(if({visits}, array({own}, {other}), array({own})))")
         found = components(self._links(blocks.selectExpr("group", "col AS low", "col AS high", "id", "id AS root")))
         if not measured["n_divided"]:
             return found

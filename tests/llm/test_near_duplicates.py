@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from starfit.llm import queries, queries_sql
-from starfit.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups, signatures
+from starfit.llm.near_duplicates import Similarity, drop_near_duplicates, linking, near_duplicate_groups, signatures
 from starfit.llm.near_duplicates.components import LINKS, components
 from starfit.llm.near_duplicates.prefixes import by_rare_shingles
 from starfit.llm.near_duplicates.signatures import superminhash
@@ -75,6 +75,19 @@ def test_variants_around_the_threshold_are_grouped_as_by_brute_force(spark, bloc
     assert_rows(near_duplicate_groups(documents(spark, rows), Similarity(**blocks)), expected)
 
 
+def test_a_large_group_with_one_outsider_takes_linear_work(spark, monkeypatch):
+    def counted(members, stray_tiles=linking._stray_tiles):
+        n_seats.append(stray_tiles(members).count() / members.count())
+        return stray_tiles(members)
+
+    n_seats = []
+    monkeypatch.setattr(linking, "_stray_tiles", counted)
+    rows = [(0, prose("base", 78)), *[(n, f"{prose('base', 100)} {n}") for n in range(1, 4000)]]
+    found = near_duplicate_groups(documents(spark, rows))
+    assert_rows(found.groupBy("component_id").count(), [(0, 1), (1, 3999)])
+    assert n_seats and max(n_seats) < 1.1
+
+
 def test_a_crowd_that_shares_only_boilerplate_falls_apart(spark):
     rows = [(n, f"{prose('boilerplate', 104)} {prose(n, 18)} {n}") for n in range(300)]
     texts = small_table(spark, [*rows, (300, rows[7][1] + " too")], "id bigint, text string")
