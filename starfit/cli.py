@@ -24,7 +24,7 @@ from starfit.sources.keyed import KeyedTable
 from starfit.sources.outputs import Output, Version
 from starfit.sources.streams import stream_feed, stream_lines
 from starfit.sources.tables import read_checked
-from starfit.sources.text import read_lines, read_numbered_lines
+from starfit.sources.text import read_numbered_lines
 from starfit.streaming import models as model_streams
 from starfit.streaming import ratings as rating_streams
 from starfit.streaming.sinks import Destination
