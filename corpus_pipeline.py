@@ -10,6 +10,10 @@ Texts are read whole, extra columns of any name are carried along, and no docume
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.llm.decontamination import drop_contaminated
@@ -19,22 +23,42 @@ from starfit.llm.near_duplicates import drop_near_duplicates
 from starfit.llm.queries import token_checksums
 from starfit.llm.tables import read_table
 from starfit.llm.token_files import as_stored, write_tokens
+from starfit.session import build_session
 from starfit.sources.scratch import new_folder
 
 # Where the token files are published. Without it they go to a new folder under `spark.checkpoint.dir`.
 TOKEN_FOLDER_SETTING = "spark.starfit.tokenFolder"
 
+# Spark's default of 64 MB keeps several copies of that much text outside the heap, for every core.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand texts to Python in small batches, unless it has chosen a size. No result depends on it."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return configured
 
+
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the documents that are in none of them."""
     return learn_profiles(docs).keep_identified(docs)
 
 
+@_in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -45,6 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs)
 
 
+@_in_small_batches
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files in the order in which `docs` is stored, and return where each document lies in them."""
     folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or new_folder(spark, "tokens")
@@ -52,7 +77,7 @@ def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return token_checksums(spark, folder)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("language_id", keep_known_languages),
     ("near_dedup", keep_one_of_each_group),
     ("decontamination", keep_uncontaminated),
@@ -69,3 +94,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder to publish the token files to")
+    options = parser.parse_args()
+    index = run(build_session(settings={TOKEN_FOLDER_SETTING: options.output}), options.tables)
+    index.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
