@@ -12,7 +12,7 @@ from starfit.functions.measures import named
 from starfit.operators.cores import Core, axis_of
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated, with_aggregates
-from starfit.operators.running import with_sum_before
+from starfit.operators.running import with_row_number
 from starfit.sources.scratch import checkpoint
 
 
@@ -47,7 +47,7 @@ class RatingMatrix:
     @cached_property
     def _positions(self) -> Lookup:
         axis = self.core.axis_id
-        numbered = with_sum_before(self._column_means.table.select(axis), "position", F.lit(1), [axis])
+        numbered = with_row_number(self._column_means.table.select(axis), "position", [axis])
         table = numbered.select(F.col("position").cast("int"), axis)
         return Lookup(table, [axis], ["position"], n_rows=self.n_columns)
 

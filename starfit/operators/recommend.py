@@ -18,7 +18,7 @@ from starfit.functions.measures import double
 from starfit.operators.effects import EffectsModel
 from starfit.operators.lookup import Lookup, attach, store_all
 from starfit.operators.per_key import aggregated
-from starfit.operators.running import with_sum_before
+from starfit.operators.running import with_row_number, with_sum_before
 from starfit.sources.schemas import PAIR
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import union_all
@@ -60,7 +60,7 @@ def _rankings(model: EffectsModel, users: DataFrame) -> Lookup:
     `n_ahead` counts items that beat it for any user: those with a clear lead, and those with the
     very same appeal and a lower id.
     """
-    numbered = with_sum_before(users.select("user_group").distinct(), "number", F.lit(1), ["user_group"])
+    numbered = with_row_number(users.select("user_group").distinct(), "number", ["user_group"])
     user_groups = Lookup(numbered, ["number"], ["user_group"])
     items = attach(model.table("b_i"), model.groups.items, skewed=False)
     items = items.selectExpr("*", f"explode(sequence(0L, {max(user_groups.n_rows - 1, 0)})) AS number")

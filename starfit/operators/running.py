@@ -17,6 +17,16 @@ def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranged.sortWithinPartitions(*order).drop("_origin")
 
 
+def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's number in `order`, from 0. Tasks count within their ranges, so the rows are shuffled only once."""
+    counters = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    ranged, _ = checkpoint(sorted_ranges(rows, order).withColumns(counters))
+    ranges = ranged.groupBy("_range").agg(F.expr("count(*) AS n"), F.expr("min(_counter) AS first_counter"))
+    # There is one shift for each partition.
+    shifts = F.broadcast(ranges.selectExpr("_range", "sum(n) OVER (ORDER BY _range) - n - first_counter AS _shift"))
+    return ranged.join(shifts, "_range").select(*rows.columns, F.expr("_counter + _shift").alias(name))
+
+
 def with_sum_before(rows: DataFrame, name: str, value: Column, order: Sequence, key: str | None = None) -> DataFrame:
     """Add the sum of `value` over the rows with the same `key` that come earlier in `order`."""
     parts = _aggregates_before(rows, F.sum, value, order, key)

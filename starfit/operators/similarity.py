@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated
-from starfit.operators.running import with_sum_before
+from starfit.operators.running import with_row_number
 from starfit.sources.schemas import PAIR
 from starfit.sources.scratch import checkpoint
 
@@ -39,7 +39,7 @@ def similar_items(ratings: DataFrame, top_n: int = 10, min_common: int = 10) ->
     cells = attach(cells, users).selectExpr(*PAIR, "rating - user_mean AS value")
     spread = {"n": "count(*)", "item_mean": "avg(value)", "length": "sqrt(count(*) * var_pop(value))"}
     items = aggregated(cells, ["item_id"], spread).table.where(f"n >= {min_common} AND length >= {_NEGLIGIBLE}")
-    items = Lookup(with_sum_before(items, "number", F.lit(1), ["item_id"]), ["item_id"], [*spread, "number"])
+    items = Lookup(with_row_number(items, "number", ["item_id"]), ["item_id"], [*spread, "number"])
     cells = attach(cells, items, how="inner").selectExpr("user_id", "number", "(value - item_mean) / length AS value")
 
     products = _products(cells, max(math.ceil(users.n_rows / USERS_PER_SLICE), 1))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starfit.functions.measures import named, summed
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated
-from starfit.operators.running import with_sum_before
+from starfit.operators.running import with_row_number, with_sum_before
 from starfit.sources.scratch import checkpoint
 
 TILE_SIZE = 1024
@@ -37,7 +37,7 @@ _PASSES = [
 
 def with_fits(targets: DataFrame, points: DataFrame, n_nearest: int) -> DataFrame:
     """Add the `fit` at each row's `target` to the points `(x, y)`."""
-    ranked, _ = checkpoint(with_sum_before(points, "rank", F.lit(1), ["x"]))
+    ranked, _ = checkpoint(with_row_number(points, "rank", ["x"]))
     point_tiles = aggregated(
         ranked.selectExpr("*", f"rank div {TILE_SIZE} AS tile"), ["tile"], {"points": "collect_list(struct(x, y))"}
     )

@@ -2,7 +2,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from starfit.operators.running import sorted_ranges, with_max_before, with_sum_before
+from starfit.operators.running import sorted_ranges, with_max_before, with_row_number, with_sum_before
 from tests.support import assert_rows, rows_of, settings
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -26,3 +26,13 @@ def test_identical_rows_are_spread_over_ranges(spark):
     with settings(spark, UNMERGED):
         sizes = rows_of(sorted_ranges(rows, ["key"]).groupBy(F.spark_partition_id()).count())
     assert max(n for _, n in sizes) <= 2000
+
+
+def test_rows_are_numbered_across_ranges_with_one_shuffle(spark, plan_log):
+    rows = spark.range(0, 600, 1, 4).selectExpr("id * 7 % 600 AS value")
+    with settings(spark, UNMERGED):
+        assert_rows(with_row_number(rows, "number", [F.desc("value")]), [(n, 599 - n) for n in range(600)])
+        assert sum("value" in columns for columns in plan_log.shuffles()) == 1
+        tied = with_row_number(rows.selectExpr("value DIV 500 AS value"), "number", ["value"])
+        assert_rows(tied, [(n // 500, n) for n in range(600)])
+        assert_rows(with_row_number(rows.limit(0), "number", ["value"]), [])
