@@ -20,6 +20,7 @@ from starfit.operators.kmeans import kmeans
 from starfit.operators.kmeans.rules import Clustering, Schedule
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.matrix import RatingMatrix
+from starfit.operators.running import with_row_number
 from starfit.operators.search import best_on_curve
 from starfit.session import side_by_side
 from starfit.sources.scratch import checkpoint
@@ -84,17 +85,18 @@ def refine_groups(ratings: DataFrame, core: Core, grouping: Lookup, max_iteratio
     member, (group,) = core.member_id, grouping.values
     matrix = RatingMatrix.of(ratings, core)
     vectors = attach(matrix.sparse_vectors().withColumn(member, F.col("id")), grouping, skewed=False)
-    vectors, measured = checkpoint(vectors, numbers=f"sort_array(collect_set({group}))")
+    vectors, measured = checkpoint(vectors)
     before = vectors.selectExpr(member, f"{group} AS start_group")
     if not measured["n_rows"]:
         return Grouping(before.withColumn(group, F.col("start_group")), {"iterations": 0, "converged": True})
 
-    numbers = F.lit(list(measured["numbers"]))
-    vectors = vectors.withColumn("starts", F.array(F.array_position(numbers, F.col(group)).cast("int") - 1))
-    k = len(measured["numbers"])
+    numbered = with_row_number(vectors.select(group).distinct(), "label", [group])
+    labels = Lookup(numbered.withColumn("label", F.col("label").cast("int")), [group], ["label"])
+    k = labels.n_rows
+    vectors = attach(vectors, labels).withColumn("starts", F.array("label"))
     found = kmeans(vectors, matrix.n_columns, matrix.n_cells, [k], Schedule(max_iterations))[k]
-    after = found.labels().select(F.col("id").alias(member), F.get(numbers, "label").alias(group))
-    return Grouping(before.join(after, member), _report(core.member, found))
+    after = attach(found.labels().withColumnRenamed("id", member), Lookup(labels.table, ["label"], [group], n_rows=k))
+    return Grouping(before.join(after.drop("label"), member), _report(core.member, found))
 
 
 def compare_group_counts(

@@ -35,6 +35,10 @@ class _Start:
     explained: float = 0.0
     between_ss: float = 0.0
 
+    @property
+    def n_centres(self) -> int:
+        return self.k * len(self.moves)
+
     def advance(self, tally: tuple, schedule: Schedule) -> None:
         """Take in the tally of the latest labels, and either finish or add the next move."""
         n_moved, sizes, sums, (distance, _, positions, values) = tally
@@ -80,9 +84,10 @@ def run(vectors: Vectors, ks: Sequence[int], schedule: Schedule, starts_per_pass
 
 def _tally(vectors: Vectors, starts: list[_Start]) -> dict[int, tuple]:
     shared = vectors.table.sparkSession.sparkContext.broadcast({s.number: (s.k, s.moves) for s in starts})
-    width, n_parts = vectors.width, vectors.n_tasks
+    width, n_parts, n_centres = vectors.width, vectors.n_tasks, sum(start.n_centres for start in starts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = tasks.sliced(batches, n_centres)
         tallies = (tally for batch in batches for tally in tasks.tallies(batch, width, shared.value))
         yield tasks.packed(tasks.merged(tallies))
 
@@ -101,10 +106,10 @@ def _tally(vectors: Vectors, starts: list[_Start]) -> dict[int, tuple]:
 
 
 def _result(vectors: Vectors, start: _Start) -> Clustering:
-    number, moves = start.number, start.moves
+    number, moves, n_centres = start.number, start.moves, start.n_centres
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (tasks.labels_after(batch, number, moves) for batch in batches)
+        return (tasks.labels_after(batch, number, moves) for batch in tasks.sliced(batches, n_centres))
 
     return Clustering(
         lambda: vectors.table.mapInArrow(label, "id bigint, label int"),

@@ -24,6 +24,15 @@ TALLY_SCHEMA = "start int, tally binary"
 # What one step of the sparse product gathers at most, so that it stays in the processor's cache.
 _VALUES_PER_STEP = 100_000
 
+# The most products of a vector and a centre that a task holds at once.
+_PRODUCTS_PER_SLICE = 10_000_000
+
+
+def sliced(batches: Iterable[pa.RecordBatch], n_centres: int) -> Iterator[pa.RecordBatch]:
+    """The same vectors, in batches that are the shorter the more centres they are to meet."""
+    n_rows = max(1, _PRODUCTS_PER_SLICE // max(n_centres, 1))
+    return (batch.slice(start, n_rows) for batch in batches for start in range(0, len(batch), n_rows))
+
 
 def tallies(batch: pa.RecordBatch, width: int, starts: dict[int, tuple[int, list]]) -> Iterator[tuple[int, tuple]]:
     """For each start, given as `(k, moves)`: `(n_moved, sizes, sums, outlier)` after its last move.

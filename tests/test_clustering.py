@@ -5,7 +5,9 @@ import pytest
 
 from starfit.operators import clustering
 from starfit.operators.clustering import ITEM_GROUPING
-from starfit.operators.kmeans import broadcasting, kmeans
+from starfit.operators.cores import ITEM_CORE
+from starfit.operators.groups import grouping
+from starfit.operators.kmeans import broadcasting, kmeans, tasks
 from starfit.operators.kmeans.rules import Schedule
 from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.plans.grouping import publish_groups
@@ -145,6 +147,16 @@ def test_refined_shelves_match_a_dense_version(spark, request, tables):
     assert_rows(tastes.refine_item_groups(spark, data_dir), zip(ids, first.tolist(), lloyd(vectors, first).tolist()))
 
 
+def test_very_many_given_groups_are_refined_in_slices(spark, small_dir, monkeypatch, plan_log):
+    monkeypatch.setattr(tasks, "_PRODUCTS_PER_SLICE", 200)
+    ids, vectors = item_vectors(small_dir)
+    first = 1000 - 37 * (np.arange(len(ids)) % (len(ids) // 3))
+    shelves = small_table(spark, list(zip(ids, first.tolist())), "item_id bigint, item_group int")
+    found = clustering.refine_groups(Inputs(spark, small_dir).train, ITEM_CORE, grouping(shelves, "item"))
+    assert_rows(found.table, zip(ids, first.tolist(), lloyd(vectors, first).tolist()))
+    assert not [plan for plan in plan_log.plans() if "collect_set" in plan]
+
+
 def test_each_number_of_groups_is_scored_by_its_own_groups(spark, small_dir):
     _, vectors = item_vectors(small_dir)
     found = tastes.cluster_count_search(spark, small_dir).toPandas().sort_values(["k", "item_id"])
