@@ -198,13 +198,18 @@ def shrunk_effect(rows: DataFrame, keys: Sequence[str], residual: str, lam: floa
     return rows.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr(f"{effect} AS {name}"))
 
 
-def fit(ratings: DataFrame, step: Step, lam: float = DEFAULT_LAM, groups: Groups = Groups()) -> EffectsModel:
-    """Fit one model of the ladder. Repeated rows count each time; ids and ratings must not be null."""
+def fit(
+    ratings: DataFrame, step: Step, lam: float = DEFAULT_LAM, groups: Groups = Groups(), totals: Totals | None = None
+) -> EffectsModel:
+    """Fit one model of the ladder. Repeated rows count each time; ids and ratings must not be null.
+
+    A caller that has the `item_totals` of these ratings can give them as `totals`, to save a pass.
+    """
     groups = step.groups_used(groups)
     ratings = ratings.select("user_id", "item_id", "rating")
     if step is Step.MEAN:
         return EffectsModel(ratings.agg(F.avg("rating")).first()[0], lam)
-    model = item_totals(ratings, groups.lookups).model("b_i", lam)
+    model = (totals or item_totals(ratings, groups.lookups)).model("b_i", lam)
     if step is Step.ITEM:
         return model
     if step is Step.ITEM_USER:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import rmse
-from starfit.operators.effects import Step
+from starfit.operators.effects import Step, Totals
 from starfit.operators.groups import Groups
 from starfit.operators.search import coarse_to_fine
 from starfit.operators.sweep import Sweep, open_sweep
@@ -41,11 +41,11 @@ def tuned_standings(
 
 
 def refitted_standings(
-    dev: DataFrame, validation: DataFrame, groups: Groups, tuned: Iterable[Standing]
+    dev: DataFrame, validation: DataFrame, groups: Groups, tuned: Iterable[Standing], totals: Totals | None = None
 ) -> list[Standing]:
     """Refit each tuned model on `dev`, mean included, and report its error on `validation`."""
     penalties = {standing.step: standing.lam for standing in tuned}
-    with open_sweep(dev, validation, max(penalties), groups, cache=False) as sweep:
+    with open_sweep(dev, validation, max(penalties), groups, cache=False, totals=totals) as sweep:
         return _standings(sweep, penalties)
 
 

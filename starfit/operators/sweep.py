@@ -128,15 +128,21 @@ class Sweep:
 
 @contextmanager
 def open_sweep(
-    train: DataFrame, holdout: DataFrame, deepest: Step, groups: Groups = Groups(), cache: bool = True
+    train: DataFrame,
+    holdout: DataFrame,
+    deepest: Step,
+    groups: Groups = Groups(),
+    cache: bool = True,
+    totals: Totals | None = None,
 ) -> Iterator[Sweep]:
     """Prepare the cells for every model up to `deepest`. For a single pass, there is no need to `cache` them.
 
     The item model needs only one cell per item. Deeper models need them apart by user as well.
+    `totals` are the `item_totals` of `train`, if the caller has them already.
     """
     groups = deepest.groups_used(groups)
     known_users = distinct_keys(train, "user_id")
-    items = item_totals(train, groups.lookups if deepest > Step.ITEM else [known_users])
+    items = totals or item_totals(train, groups.lookups if deepest > Step.ITEM else [known_users])
     mu = double(items.mu)
     item_table = items.table.selectExpr("item_id", "n AS item_n", f"total - n * {mu} AS item_total")
     item_side = Lookup(item_table, ["item_id"], ["item_n", "item_total"], n_rows=items.n_keys)

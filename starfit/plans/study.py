@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starfit import __version__
 from starfit.operators.clustering import ITEM_GROUPING, USER_GROUPING, GroupingRule
 from starfit.operators.cores import Core
-from starfit.operators.effects import Step, fit
+from starfit.operators.effects import Step, Totals, fit, item_totals
 from starfit.operators.groups import Groups, grouping
 from starfit.operators.leaderboards import KEPT_STEPS, Standing, refitted_standings, tuned_standings
 from starfit.operators.splitting import TEST_SEED, VALIDATION_SEED, split_off
@@ -74,7 +74,7 @@ class Study:
             self.spark, [partial(inputs.fingerprint, split) for split in ("dev", "validation")]
         )
         self.shares_id = [dev_id, self.settings.split_seed]
-        self._finished: dict[str, Version] = {}
+        self._finished: dict[str, Any] = {}
         self._locks: dict[str, Lock] = {}
         self.stage("settings", lambda _draft: None, settings=asdict(self.settings))
 
@@ -84,11 +84,8 @@ class Study:
         return cls(open_snapshots(spark, input_folder), folder, settings or StudySettings.stored_in(spark, folder))
 
     def stage(self, name: str, build: Callable[[Draft], Any], **depends_on: Any) -> Version:
-        with self._locks.setdefault(name, Lock()):
-            if name not in self._finished:
-                output = Output(self.spark, f"{self.folder}/{name}")
-                self._finished[name] = output.reuse_or_build(build, library=__version__, **depends_on)
-            return self._finished[name]
+        output = Output(self.spark, f"{self.folder}/{name}")
+        return self._once(name, partial(output.reuse_or_build, build, library=__version__, **depends_on))
 
     def shares(self) -> Inputs:
         """Where the train and test shares are."""
@@ -142,7 +139,8 @@ class Study:
         tuning = self.tuning()
 
         def build(draft: Draft) -> None:
-            write_model(draft, fit(self.inputs.dev, Step.FULL, standings_in(tuning)[Step.FULL].lam, self.groups()))
+            lam = standings_in(tuning)[Step.FULL].lam
+            write_model(draft, fit(self.inputs.dev, Step.FULL, lam, self.groups(), self._dev_totals()))
 
         return self.stage("model", build, tuning=tuning.name)
 
@@ -162,8 +160,8 @@ class Study:
         tuning = self.tuning()
 
         def build(draft: Draft) -> None:
-            tuned = standings_in(tuning).values()
-            refitted = refitted_standings(self.inputs.dev, self.inputs.validation, self.groups(), tuned)
+            inputs, tuned = self.inputs, standings_in(tuning).values()
+            refitted = refitted_standings(inputs.dev, inputs.validation, self.groups(), tuned, self._dev_totals())
             rows = [(int(new.step), new.lam, old.rmse, new.n_scored, new.rmse) for old, new in zip(tuned, refitted)]
             schema = "step int, lam double, test_rmse double, n_scored bigint, validation_rmse double"
             draft.write("results", small_table(self.spark, rows, schema))
@@ -171,6 +169,16 @@ class Study:
 
         return self.stage("results", build, tuning=tuning.name, validation=self.validation_id)
 
+    def _dev_totals(self) -> Totals:
+        """The first pass over the development ratings, which the model and the results share."""
+        return self._once("dev_totals", lambda: item_totals(self.inputs.dev))
+
+    def _once(self, name: str, compute: Callable[[], Any]) -> Any:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._finished:
+                self._finished[name] = compute()
+            return self._finished[name]
+
 
 def standings_in(version: Version) -> dict[Step, Standing]:
     return {Step(step): Standing(Step(step), *result) for step, *result in version.facts["standings"]}
