@@ -25,11 +25,12 @@ from pyspark.sql.types import StructType
 
 from starfit.session import side_by_side
 from starfit.sources.files import Files
-from starfit.sources.scratch import observed
+from starfit.sources.scratch import copies_behind, observed
 
 log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
+_SCRATCH = "scratch"
 _VERSION_NAME = re.compile(r"\d+-[0-9a-f]{8}")
 
 
@@ -81,6 +82,10 @@ class Draft(Version):
         """Take tables over from an earlier version without copying their files."""
         self.entries.update({name: earlier.entries[name] for name in names})
 
+    def note_scratch(self, rows: DataFrame) -> None:
+        """Record the working copies behind `rows`, which were just written, for `Output.superseded` to list."""
+        self.facts[_SCRATCH] = [*self.output.scratch_left(), *copies_behind(rows)]
+
     def commit(self) -> Version:
         manifest = json.dumps({"entries": self.entries, "facts": self.facts}, indent=1)
         self.output.files.create_text(f"{self.output.folder}/{self.name}/{_MANIFEST}", manifest)
@@ -139,11 +144,17 @@ class Output:
         return draft.commit()
 
     def superseded(self) -> list[str]:
-        """The older subfolders that the latest version does not use, for whoever keeps the storage tidy."""
+        """The older subfolders and working copies that the latest version does not use, for whoever tidies up."""
         latest = self.current()
         used = {part.split("/")[0] for entry in latest.entries.values() for part in entry["parts"]}
         older = [name for name in self._started() if _number(name) < _number(latest.name)]
-        return [f"{self.folder}/{name}" for name in older if name not in used]
+        return [f"{self.folder}/{name}" for name in older if name not in used] + self.scratch_left()
+
+    def scratch_left(self) -> list[str]:
+        """The working copies that finished runs recorded and that are still there."""
+        latest = self.latest()
+        noted = latest.facts.get(_SCRATCH, []) if latest else []
+        return [path for path in noted if Files(self.spark, path).exists(path)]
 
     def _started(self) -> list[str]:
         return sorted(filter(_VERSION_NAME.fullmatch, self.files.names_in(self.folder)), key=_number)

@@ -12,6 +12,8 @@ from starfit.functions.measures import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COPY_LABEL = "rows"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder.
@@ -49,7 +51,13 @@ def checkpoint(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, A
 def checkpoint_columnar(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `checkpoint`, as Parquet: for wide rows of which later passes read only a few columns."""
     spark = rows.sparkSession
-    path = new_folder(spark, "rows")
+    path = new_folder(spark, _COPY_LABEL)
     rows, observation = observed(rows, **measures)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), observation.get
+
+
+def copies_behind(rows: DataFrame) -> list[str]:
+    """The folders of `checkpoint_columnar` that `rows` is read from. Spark cleans up checkpoints, but not these."""
+    application = shared_folder(rows.sparkSession).rpartition("/")[2]
+    return sorted({file.rpartition("/")[0] for file in rows.inputFiles() if f"/{application}/{_COPY_LABEL}-" in file})

@@ -51,6 +51,17 @@ def test_a_rerun_replaces_the_output_and_leaves_other_files_alone(spark, tmp_pat
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
+def test_the_working_copies_of_splits_are_listed_as_unused(spark, odd_dir, folder):
+    ratings = Inputs(spark, odd_dir).train
+    first, second = (snapshots.split_and_store(ratings, folder) for _ in range(2))
+    replaced, *copies = second.output.superseded()
+    assert replaced == f"{folder}/{first.name}"
+    assert len(set(copies)) == 2
+    for copy in copies:
+        assert Path(copy).parent.name == Path(scratch.shared_folder(spark)).name
+        assert spark.read.parquet(copy).count() == ratings.distinct().count()
+
+
 def test_a_run_that_fails_halfway_is_invisible(spark, folder):
     output = Output(spark, folder)
     output.publish({"good": spark.range(1)})
