@@ -56,8 +56,13 @@ class TokenFormat:
 
 
 def as_stored() -> list[Column]:
-    """The order in which rows lie in their files, taking the files by name."""
-    return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    """The order in which rows lie in their files, taking the files by part number and then by name.
+
+    Spark pads part numbers to five digits only, so by name alone part 100000 would come before 99999.
+    """
+    file = F.input_file_name()
+    part = F.regexp_extract(F.substring_index(file, "/", -1), "^part-([0-9]+)", 1).try_cast("long")
+    return [part, file, F.input_file_block_start(), F.monotonically_increasing_id()]
 
 
 def write_tokens(

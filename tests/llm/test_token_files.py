@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from starfit.llm import queries
 from starfit.llm.arrays import bounds_of
 from starfit.llm.tables import read_table
-from starfit.llm.token_files import TokenFormat, ids_between, read_tokens, simple8b, write_tokens
+from starfit.llm.token_files import TokenFormat, as_stored, ids_between, read_tokens, simple8b, write_tokens
 from starfit.llm.token_files.tokenizing import load_encoder
 from tests import support
 from tests.llm.support import documents, odd_documents, with_clashing_columns
@@ -91,6 +92,15 @@ def test_odd_rows_come_back_in_order_across_shards(spark, folder, ids_of):
     assert_rows(read_tokens(spark, folder), [])
 
 
+def test_the_stored_order_holds_beyond_a_hundred_thousand_parts(spark, tmp_path, folder):
+    stored = tmp_path / "stored"
+    stored.mkdir()
+    for part, doc_ids in {9_999: [8, 1], 99_999: [7, 2], 100_000: [6, 3], 1_000_000: [5, 4]}.items():
+        pq.write_table(pa.table({"doc_id": doc_ids, "text": ["a", "b"]}), stored / f"part-{part:05d}-c000.parquet")
+    write_tokens(spark.read.parquet(str(stored)), folder, order=as_stored())
+    assert [row.doc_id for row in read_tokens(spark, folder).orderBy("start").collect()] == [8, 1, 7, 2, 6, 3, 5, 4]
+
+
 def test_the_sample_documents(spark, small_dir, plan_log, ids_of):
     expected, start = [], 0
     for doc in read_table(spark, small_dir, "documents").orderBy("doc_id").collect():
