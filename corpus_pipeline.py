@@ -12,18 +12,21 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starfit import __version__
 from starfit.llm.decontamination import drop_contaminated
 from starfit.llm.language import learn_profiles
 from starfit.llm.mixing import mix
 from starfit.llm.near_duplicates import drop_near_duplicates
 from starfit.llm.queries import token_checksums
 from starfit.llm.tables import read_table
-from starfit.llm.token_files import as_stored, write_tokens
+from starfit.llm.token_files import TokenFormat, as_stored, write_tokens
 from starfit.session import build_session
+from starfit.sources.files import fingerprint
+from starfit.sources.outputs import Draft, Output, Version
 from starfit.sources.scratch import new_folder
 
 # Where the token files are published. Without it they go to a new folder under `spark.checkpoint.dir`.
@@ -88,21 +91,43 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Filter, deduplicate, decontaminate, mix and tokenize the documents, storing each stage's result as Parquet."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "pipeline")
+    *_, last = run_stages(spark, sf_dir, new_folder(spark, "pipeline")).values()
+    return last.table("result")
+
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, Version]:
+    """Publish each stage's `result` in `folder/<stage>`, reusing those that were finished from the same inputs.
+
+    So a stopped run carries on where it was, and a new benchmark repeats neither language ID nor deduplication.
+    """
+    own_inputs = {
+        "language_id": fingerprint(spark, [f"{sf_dir}/documents.parquet"]),
+        "decontamination": fingerprint(spark, [f"{sf_dir}/benchmark.parquet"]),
+        "token_output": [spark.conf.get(TOKEN_FOLDER_SETTING, None), TokenFormat().tokenizer_path],
+    }
+
+    def build(stage: Stage, docs: DataFrame, draft: Draft) -> None:
+        draft.write("result", stage(spark, docs, sf_dir))
+
+    docs, previous, finished = read_table(spark, sf_dir, "documents"), None, {}
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+        depends_on = {"library": __version__, "previous": previous, "inputs": own_inputs.get(name)}
+        finished[name] = Output(spark, f"{folder}/{name}").reuse_or_build(partial(build, stage, docs), **depends_on)
+        docs, previous = finished[name].table("result"), finished[name].name
+    return finished
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=run.__doc__)
     parser.add_argument("--tables", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="folder to publish the token files to")
+    parser.add_argument("--stages", help="folder for the stages' results; a run with the same one resumes")
     options = parser.parse_args()
-    index = run(build_session(settings={TOKEN_FOLDER_SETTING: options.output}), options.tables)
-    index.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+    spark = build_session(settings={TOKEN_FOLDER_SETTING: options.output})
+    finished = run_stages(spark, options.tables, options.stages or new_folder(spark, "pipeline"))
+    for name, version in finished.items():
+        print(f"{name}: {version.n_rows('result')} documents in {', '.join(version.paths('result'))}")
+    finished["token_output"].table("result").selectExpr("sum(n_tokens) AS n_tokens").show()
 
 
 if __name__ == "__main__":

@@ -1,9 +1,11 @@
+import pytest
+
 import corpus_pipeline
 from starfit.llm.tables import SCHEMAS
 from starfit.llm.token_files import read_tokens
 from starfit.sources.tables import small_table
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, finished_stages, settings
 
 CLEAN = [(n, prose(n, 200, lang), lang, "web") for n, lang in enumerate(["en", "de"] * 10)]
 PLANTED = [
@@ -36,6 +38,28 @@ def test_each_stage_drops_what_it_should_and_the_files_are_in_training_order(spa
     assert [row.doc_id for row in read_tokens(spark, folder).orderBy("start").collect()] == ids[4]
 
 
+def test_a_stopped_run_resumes_and_a_new_benchmark_repeats_only_the_later_stages(spark, tmp_path, folder, monkeypatch):
+    def stop(_docs):
+        raise InterruptedError
+
+    data_dir = write_tables(spark, documents(spark, CLEAN + PLANTED), tmp_path / "tables")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "mix", stop)
+        corpus_pipeline.run_stages(spark, data_dir, folder)
+    assert finished_stages(folder) == ["decontamination", "language_id", "near_dedup"]
+
+    new_item = small_table(spark, [(2, CLEAN[5][1])], SCHEMAS["benchmark"])
+    new_item.write.parquet(f"{data_dir}/benchmark.parquet", mode="append")
+    for _ in range(2):
+        finished = corpus_pipeline.run_stages(spark, data_dir, folder)
+        assert finished_stages(folder) == sorted([*finished, "decontamination"])
+    mixed = finished["source_mixing"].table("result").orderBy("_metadata.file_name", "_metadata.row_index")
+    packed = [row.doc_id for row in finished["token_output"].table("result").orderBy("start").collect()]
+    assert packed == [row.doc_id for row in mixed.collect()]
+    assert packed == [row.doc_id for row in corpus_pipeline.mix(finished["decontamination"].table("result")).collect()]
+    assert set(packed) == set(range(len(CLEAN))) - {5}
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, documents(spark, []), tmp_path))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
