@@ -44,11 +44,16 @@ _ENCODED_BYTES_PER_STEP = 3 * 2**20
 
 @dataclass(frozen=True)
 class TokenFormat:
-    """`tokenizer` is a JSON file of the `tokenizers` library; by default `$TOKENIZER_DIR/byte_bpe_50k.json`."""
+    """`tokenizer` is a JSON file of the `tokenizers` library; by default `$TOKENIZER_DIR/byte_bpe_50k.json`.
+
+    That library gives a special token's id to its string inside a text. With `specials_as_text` the
+    string is encoded as ordinary text, so that no document can forge an `end_id` that is such a token.
+    """
 
     tokenizer: str | None = None
     end_id: int = 2
     block_ids: int = 256
+    specials_as_text: bool = False
 
     @property
     def tokenizer_path(self) -> str:
@@ -71,7 +76,8 @@ def write_tokens(
     """Publish the ids of all documents in `folder`, by ascending `doc_id` unless another `order` is given."""
     place = F.struct(*(order or [F.isnull("doc_id"), F.col("doc_id")]), F.xxhash64("text")).alias("place")
     texts = sorted_ranges(docs.select(place, F.col("doc_id").cast("long"), text_or_empty()), ["place"]).drop("place")
-    pack = partial(_pack, encoder=load_encoder(docs.sparkSession, form.tokenizer_path), form=form)
+    encoder = load_encoder(docs.sparkSession, form.tokenizer_path, form.specials_as_text)
+    pack = partial(_pack, encoder=encoder, form=form)
 
     draft = Output(docs.sparkSession, folder).draft()
     records = draft.write("records", texts.mapInArrow(pack, _RECORDS).selectExpr("spark_partition_id() AS shard", "*"))

@@ -52,6 +52,7 @@ class Encoder:
     shared: Broadcast
     may_cut: bool
     special_tokens: tuple[str, ...]
+    specials_as_text: bool
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as the bytes of 32-bit numbers."""
@@ -96,7 +97,10 @@ class Encoder:
         return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(np.argsort(np.concatenate(numbers)))
 
     def _ask_singly(self, pieces: pa.Array) -> pa.Array:
-        return _ask(self.shared.value["tokenizer"], pieces)
+        tokenizer = self.shared.value["tokenizer"]
+        # Pickling loses this option, so it is set where the tokenizer is used.
+        tokenizer.encode_special_tokens = self.specials_as_text
+        return _ask(tokenizer, pieces)
 
     def _ask_together(self, words: pa.Array) -> pa.Array:
         """Words need no further splitting, and a line of them costs a third of what they cost one by one."""
@@ -110,14 +114,15 @@ class Encoder:
         return binaries(np.delete(ids, ends), 4 * np.append(0, ends - np.arange(len(ends))))
 
 
-def load_encoder(spark: SparkSession, path: str) -> Encoder:
+def load_encoder(spark: SparkSession, path: str, specials_as_text: bool = False) -> Encoder:
     """From a JSON file of the `tokenizers` library. Any truncation or padding in it is turned off."""
     definition = Files(spark, path).read_text(path)
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     shared = spark.sparkContext.broadcast({"tokenizer": tokenizer, "memory": []})
-    return Encoder(shared, _may_cut(settings), tuple(token["content"] for token in settings["added_tokens"]))
+    special_tokens = tuple(token["content"] for token in settings["added_tokens"])
+    return Encoder(shared, _may_cut(settings), special_tokens, specials_as_text)
 
 
 def _may_cut(settings: dict) -> bool:

@@ -92,6 +92,15 @@ def test_odd_rows_come_back_in_order_across_shards(spark, folder, ids_of):
     assert_rows(read_tokens(spark, folder), [])
 
 
+def test_a_text_cannot_forge_the_end_of_a_document(spark, folder):
+    text, tokenizer = "one <|endoftext|> two", Tokenizer.from_file(tokenizer_path())
+    tokenizer.encode_special_tokens = True
+    write_tokens(documents(spark, [(1, text)]), folder, TokenFormat(end_id=50256, specials_as_text=True))
+    *ids, last = np.frombuffer(read_tokens(spark, folder).first().ids, "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    assert last == 50256 and last not in ids
+
+
 def test_the_stored_order_holds_beyond_a_hundred_thousand_parts(spark, tmp_path, folder):
     stored = tmp_path / "stored"
     stored.mkdir()
