@@ -5,27 +5,40 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import string
 import zlib
-from collections.abc import Iterator
-from itertools import batched, takewhile
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.llm.arrays import STEP_BYTES
+
+MAX_WHOLE_BYTES = 64 * 2**20
+
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,9})\b")
-_RECORDS_PER_BATCH = 64
+_HADOOP_S3_SCHEME = re.compile(r"^s3[an]:")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
     """The bytes of every `record` in plain or gzipped WARC files.
 
-    A task holds one file, as stored, at a time. Where compressed data breaks off, one null record
-    stands for the rest of the file.
+    Spark hands a task the files of up to `max_whole_bytes` in one piece. The task streams larger ones
+    through Arrow's file systems, so its memory depends on the longest record and not on the file.
+    For a store that only Spark can read, raise the limit; Spark's own is 2 GB.
+
+    Where compressed data breaks off, one null record stands for the rest of the file.
     """
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(_split_files, "record binary")
+    files = spark.read.format("binaryFile").load(path)
+    whole = files.where(F.col("length") <= max_whole_bytes).select("content")
+    streamed = files.where(F.col("length") > max_whole_bytes).select(F.col("_metadata.file_path").alias("uri"))
+    return whole.unionByName(streamed, allowMissingColumns=True).mapInArrow(_split_files, "record binary")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -83,14 +96,33 @@ def _header_list(head: Column) -> Column:
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for content in map(pa.BinaryScalar.as_buffer, batch["content"]):
-            stream = io.BufferedReader(pa.BufferReader(content))
-            stream = gzip.open(stream) if stream.peek().startswith(_GZIP_MAGIC) else stream
-            for records in batched(_split(stream), _RECORDS_PER_BATCH):
-                yield pa.record_batch({"record": pa.array(records, pa.binary())})
+        for content, uri in zip(batch["content"], batch["uri"].to_pylist()):
+            with io.BufferedReader(_open(uri) if uri else pa.BufferReader(content.as_buffer())) as stored:
+                stream = gzip.open(stored) if stored.peek().startswith(_GZIP_MAGIC) else stored
+                for records in _in_steps(_split(stream)):
+                    yield pa.record_batch({"record": pa.array(records, pa.binary())})
+
+
+def _open(uri: str) -> pa.NativeFile:
+    """Spark leaves the characters of a URI that are beyond ASCII unescaped, which Arrow refuses."""
+    store, path = FileSystem.from_uri(quote(_HADOOP_S3_SCHEME.sub("s3:", uri), safe=string.punctuation))
+    return store.open_input_stream(path, compression=None)
+
+
+def _in_steps(records: Iterable[bytes | None]) -> Iterator[list[bytes | None]]:
+    """Lists of about `STEP_BYTES`. A fixed number of records would not bound a run of videos."""
+    step, n_bytes = [], 0
+    for record in records:
+        step.append(record)
+        n_bytes += len(record or b"")
+        if n_bytes >= STEP_BYTES:
+            yield step
+            step, n_bytes = [], 0
+    if step:
+        yield step
 
 
-def _split(stream: io.BufferedIOBase) -> Iterator[bytes]:
+def _split(stream: io.BufferedIOBase) -> Iterator[bytes | None]:
     """Blocks are read by their stated length, so a payload may itself look like a record."""
     try:
         for line in stream:

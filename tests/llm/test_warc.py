@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starfit.llm.warc.records import parse_records, read_records
+from starfit.llm.warc.records import MAX_WHOLE_BYTES, parse_records, read_records
 from starfit.llm.warc.revisits import resolve_revisits
 from starfit.llm.warc.urls import canonical_url
 from starfit.sources.tables import small_table
@@ -49,19 +49,31 @@ def test_spellings_of_an_address(spark):
     assert_rows(table.select("url", canonical_url(F.col("url"))), spellings)
 
 
+@pytest.mark.parametrize("max_whole_bytes", [MAX_WHOLE_BYTES, 0])
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
-def test_files_are_split_by_the_stated_lengths(spark, tmp_path, pack):
+def test_files_are_split_by_the_stated_lengths(spark, tmp_path, pack, max_whole_bytes):
     payloads = [b"", b"\xff\xfe\r\n\r\n" + record("inner", "http://x", 0, 200), bytes(range(256)) * 9000]
     records = [record(n, "<http://é.example/>", n, 200, ["X: caf\xe9", " au lait"], p) for n, p in enumerate(payloads)]
     (tmp_path / "crawl.warc").write_bytes(b"".join(pack(each + b"\r\n\r\n") for each in records))
-    found = parse_records(read_records(spark, str(tmp_path))).selectExpr("url", "headers[0].value", "payload")
+    found = parse_records(read_records(spark, str(tmp_path), max_whole_bytes))
+    found = found.selectExpr("url", "headers[0].value", "payload")
     assert_rows(found, [("http://é.example/", "café au lait", payload) for payload in payloads])
 
 
-def test_a_file_that_breaks_off_keeps_its_earlier_records(spark, tmp_path):
+def test_a_large_file_among_small_ones_is_never_loaded_whole(spark, tmp_path):
+    records = [record(n, "http://x", n, 200, payload=b"%d" % n * 3000) for n in range(400)]
+    (tmp_path / "small.warc").write_bytes(records[0])
+    (tmp_path / "empty.warc").write_bytes(b"")
+    (tmp_path / "100% of a café+crawl.warc").write_bytes(b"\r\n\r\n".join(records[1:]))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 10_000}):
+        assert_rows(read_records(spark, str(tmp_path), max_whole_bytes=10_000), zip(records))
+
+
+@pytest.mark.parametrize("max_whole_bytes", [MAX_WHOLE_BYTES, 0])
+def test_a_file_that_breaks_off_keeps_its_earlier_records(spark, tmp_path, max_whole_bytes):
     whole, broken = (gzip.compress(record(name, "http://x", 0, 200)) for name in ("whole", "broken"))
     (tmp_path / "crawl.warc.gz").write_bytes(whole + broken[:40])
-    found = parse_records(read_records(spark, str(tmp_path)))
+    found = parse_records(read_records(spark, str(tmp_path), max_whole_bytes))
     assert_rows(found.select("record_id", "is_truncated"), [("whole", False), (None, True)])
 
 
