@@ -1,10 +1,11 @@
 """Finding personal data with patterns and a skip-chain conditional random field.
 
 Patterns find what is unmistakable, and these spans always stay. The random field learns from them
-what such data looks like and where it stands, and from annotations, if there are any, further kinds
-such as names. It labels every token of a text, with the pattern spans held fixed. Its skip edges tie
-similar tokens together across the whole text, so a number that is recognised once is also found
-where it is written another way. A match that failed its check is never given that kind.
+what such data looks like and where it stands. It learns further kinds too: `secret` from values that
+are assigned to words like "token", and others, such as names, from any annotations. It labels every
+token of a text, with the pattern spans held fixed. Its skip edges tie similar tokens together across
+the whole text, so a number or a key that is recognised once is also found where it stands alone or
+is written another way. A match that failed its check is never given that kind.
 
 Odd rows: every row is tagged on its own, whether its `doc_id` is null or repeated. A null or empty
 text has no spans. Texts are read whole, and other columns are not read. A tagger that saw no example
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starfit.llm.arrays import in_steps, run_bounds, step_bounds
 from starfit.llm.personal_data.crf import Weights, fit
-from starfit.llm.personal_data.patterns import KINDS, Span, match_patterns
+from starfit.llm.personal_data.patterns import KINDS, Span, match_hints, match_patterns
 from starfit.llm.personal_data.tokens import N_FEATURES, Tokens
 from starfit.llm.tables import text_or_empty
 from starfit.sources.scratch import checkpoint
@@ -100,7 +101,7 @@ class Tagger:
 
 
 def train_tagger(docs: DataFrame, annotations: str | None = None, sample: TrainingSample = TrainingSample()) -> Tagger:
-    """Fit a tagger on a `sample` of `docs`, labelled by the patterns and by a column of `ANNOTATIONS`, if named."""
+    """Fit a tagger on a `sample` of `docs`, labelled by patterns, hints and a column of `ANNOTATIONS`, if named."""
     given = (F.col(annotations) if annotations else F.lit(None)).cast(ANNOTATIONS).alias("spans")
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1))) < sample.n_documents
     cut = partial(_passages, n_chars=sample.passage_chars)
@@ -135,7 +136,7 @@ def _passages(batches: Iterator[pa.RecordBatch], n_chars: int) -> Iterator[pa.Re
         texts, inner_spans = [], []
         for text, given in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
             given = [Span(**span) for span in given or [] if span and None not in span.values()]
-            spans = sorted(match_patterns(text)[0] + given, key=lambda span: -span.start)
+            spans = sorted(match_patterns(text)[0] + match_hints(text) + given, key=lambda span: -span.start)
             for start, end in map(re.Match.span, passage.finditer(text)):
                 texts.append(text[start:end])
                 inner_spans.append([])

@@ -15,6 +15,9 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
+# The words that a credential is usually assigned to, and a value that is long enough to be one.
+_ASSIGNMENT = re.compile(r"(?i:key|password|secret|token)[^\w:=]{0,8}[:=]\W{0,8}([A-Za-z0-9_-]{16,})")
+
 
 class Span(NamedTuple):
     """Code points from `start` up to `end`."""
@@ -35,6 +38,12 @@ def match_patterns(text: str) -> tuple[list[Span], list[Span]]:
     return passed, failed
 
 
+def match_hints(text: str) -> list[Span]:
+    """Assigned values that mix letters and digits, as `secret`. They are examples to learn from, not findings."""
+    matches = _ASSIGNMENT.finditer(text) if _DIGIT.search(text) else []
+    return [Span("secret", *match.span(1)) for match in matches if _DIGIT.search(match[1]) and not match[1].isdigit()]
+
+
 def _is_ip(match: str) -> bool:
     parts = [part.lstrip("0") or "0" for part in match.split(".")]
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)

@@ -27,6 +27,11 @@ _SHAPE = bytes.maketrans(
     b"9" * 10 + b"A" * 26 + b"a" * (26 + 0x80),
 )
 
+# Random strings keep changing between digits and letters. They all count as one word of one shape,
+# or the field would learn each example by heart instead of where such strings stand.
+_RANDOM_STRING = r"^([^@]*[0-9][A-Za-z]){4}[^@]*$"
+_RANDOM_FEATURE = 1
+
 _PUNCTUATION = re.compile(rb"@.*|[().+_-]")
 _LOCAL_NUMBER_DIGITS = 7
 
@@ -67,6 +72,8 @@ class Tokens:
         numbers, spellings = encoded.indices.to_numpy(), Words.of(encoded.dictionary)
         word = Words.of(encoded.dictionary, lower=True).hashes()[numbers]
         fine, coarse = _shapes(spellings, keep_digits=True)[numbers], _shapes(spellings, keep_digits=False)[numbers]
+        is_random = pc.match_substring_regex(encoded.dictionary, _RANDOM_STRING).to_numpy(False)[numbers]
+        word[is_random] = fine[is_random] = coarse[is_random] = _RANDOM_FEATURE
         word_before, coarse_before, coarse_after = np.roll(word, 1), np.roll(coarse, 1), np.roll(coarse, -1)
         word_before[breaks] = coarse_before[breaks] = coarse_after[breaks - 1] = 0
         hashes = np.array([word, word_before, fine, coarse, coarse_before, coarse_after]).view(np.int64)

@@ -1,4 +1,4 @@
-"""All names, addresses and numbers here are made up for the tests."""
+"""All names, addresses, numbers and credentials here are made up for the tests."""
 
 import hashlib
 import random
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starfit.llm import queries
 from starfit.llm.personal_data import ANNOTATIONS, train_tagger
 from starfit.llm.personal_data.crf import Graph, Weights
-from starfit.llm.personal_data.patterns import KINDS, match_patterns
+from starfit.llm.personal_data.patterns import KINDS, match_hints, match_patterns
 from starfit.llm.tables import read_table
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -97,6 +97,27 @@ def test_a_label_reaches_distant_mentions_only_through_skip_edges(tagger):
     assert found == [("name", "Zorvath"), ("name", "Zorvath"), ("phone", "2125550199"), ("name", "Zorvath")]
 
 
+def test_only_assigned_values_of_letters_and_digits_are_hints():
+    value = "a1b2c3d4e5f6a7b8"
+    assert match_hints(f'é "API_KEY": "{value}"') == [("secret", 14, 30)]
+    assert match_hints(f"token {value}, key = a1b2, key = {'1' * 16}, password: {'x' * 16}, id = {value}") == []
+
+
+def test_unseen_credentials_are_found_wherever_they_recur_but_checksums_are_not(spark):
+    def random_string(*seed):
+        return hashlib.sha1(repr(seed).encode()).hexdigest()
+
+    def page(n):
+        assigned = f'{prose((n, 1), 9)} token = "{random_string(n)}" {prose((n, 2), 9)}'
+        return f"{assigned} {random_string(n, 'checksum')} {prose((n, 3), 9)}"
+
+    learned = train_tagger(documents(spark, [(n, page(n)) for n in range(100)]))
+    for n in range(500, 520):
+        text = f"{page(n)} {prose('far', 300)} {random_string(n).upper()} he"
+        assert added(learned, text) == [("secret", random_string(n)), ("secret", random_string(n).upper())]
+    assert added(learned, "he token of an re") == []
+
+
 def test_labels_do_not_leak_between_the_texts_of_a_batch(tagger):
     texts = ["he Dr Zorvath on +1 (212) 555-0199", "", "the Zorvath he in 2125550199 an Dr", "Xantor he"]
     assert list(tagger.tag(pa.array(texts))) == [next(tagger.tag(pa.array([text]))) for text in texts]
@@ -119,5 +140,6 @@ def test_the_sample_documents(spark, medium_dir, plan_log):
         listed = [":".join(map(str, span)) for span in base]
         assert row[1:5] == tuple(sum(span[0] == kind for span in base) for kind in KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert set(listed) <= set(row.spans.split(",")) if base else row.spans == ""
+        secrets = [f"secret:{match.start()}:{match.end()}" for match in re.finditer(r"(?i)\b[0-9a-f]{40}\b", doc.text)]
+        assert sorted(row.spans.split(",") if row.spans else []) == sorted(listed + secrets)
     assert not found
