@@ -30,7 +30,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
         if n_shares == 0 or measured.get("n_unsettled") == 0:
             break
         dealt = links.select("id", "root", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(n_shares)).alias("share"))
-        links, _ = checkpoint(dealt.groupBy("share").applyInArrow(_stars, LINKS))
+        links, _ = checkpoint(dealt.groupBy("share").applyInArrow(stars, LINKS))
         if n_shares == 1:
             break
         links, measured = checkpoint(_shortened(links), n_unsettled="count_if(unsettled)")
@@ -46,7 +46,8 @@ def _shortened(links: DataFrame) -> DataFrame:
     return moved.groupBy("id", F.coalesce("above", "root").alias("root")).agg(unsettled)
 
 
-def _stars(links: pa.Table) -> pa.Table:
+def stars(links: pa.Table) -> pa.Table:
+    """The same components as `LINKS` from every id straight to its least one, for links that fit one task."""
     ids, ends = np.unique(np.concatenate([links["id"].to_numpy(), links["root"].to_numpy()]), return_inverse=True)
     ends = ends.reshape(2, -1)
     parents = np.arange(len(ids))

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from starfit.llm import spans
 from starfit.llm.decontamination import find_contamination
+from starfit.llm.infilling import Infilling
 from starfit.llm.language import learn_profiles
+from starfit.llm.manifest import build_manifest
 from starfit.llm.mixing import plan_mix
 from starfit.llm.near_duplicates import Similarity, near_duplicate_groups
 from starfit.llm.neighbours import nearest_neighbours
 from starfit.llm.personal_data import train_tagger
 from starfit.llm.personal_data.patterns import KINDS
 from starfit.llm.repeats import cut_repeats
+from starfit.llm.simhash import simhash_groups
 from starfit.llm.tables import read_table
 from starfit.llm.token_files import read_tokens, write_tokens
 from starfit.sources.scratch import new_folder
@@ -99,3 +102,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_mix(read_table(spark, data_dir, "documents"))
     taken = (F.col("size") * F.size("positions")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "positions")
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's leaf and a digest of its witness in the manifest of `docs`, and whether `copy` has it intact."""
+    siblings = F.expr("array_join(transform(witness, step -> concat(step.before, step.after)), '')")
+    checked = build_manifest(docs).verify(copy).withColumn("proof_sha256", F.sha2(siblings, 256))
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified", "status")
+
+
+def close_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash and its group, where fingerprints that differ in at most three bits are linked."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle lines moved to the end: the parts' sizes, and digests as moved and restored."""
+    infilling = Infilling()
+    return infilling.rearrange(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        *[F.length(infilling.part(name)).cast("long").alias(f"{name}_chars") for name in ("prefix", "middle")],
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
