@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from starfit.operators import leaderboards
 from starfit.operators.diagnostics import time_effect_gain
+from starfit.operators.effects import Step
+from starfit.operators.folds import DEFAULT_FOLDS, TUNED_STEPS, open_folds
 from starfit.operators.groups import Groups
+from starfit.operators.search import coarse_to_fine
 from starfit.operators.temporal import add_time_effect
 from starfit.operators.tuning import grid_tuned_item_model
 from starfit.sources.outputs import Output, Version
@@ -29,6 +34,16 @@ def publish_validation_results(
     return Output(spark, folder).publish({"results": leaderboards.leaderboard(spark, standings)})
 
 
+def publish_cross_validation(
+    ratings: DataFrame, groups: Groups, folder: str, n_folds: int = DEFAULT_FOLDS, steps: Sequence[Step] = TUNED_STEPS
+) -> Version:
+    """Tune each of `steps` on all folds together, and publish every fold's `results` and the search's `trials`."""
+    with open_folds(ratings, max(steps), groups, n_folds) as folds:
+        searches = coarse_to_fine(folds, steps)
+        tables = {"results": folds.results(searches), "trials": folds.trials(searches)}
+    return Output(ratings.sparkSession, folder).publish(tables, n_folds=n_folds)
+
+
 def publish_time_study(train: DataFrame, test: DataFrame, validation: DataFrame, folder: str) -> Version:
     """Publish what is needed to decide on the time effect: `first_ratings`, `time_effect` and its `results`."""
     dev = train.unionByName(test)

@@ -89,6 +89,12 @@ def leaderboard_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.publish_validation_results(*snapshots, given_groups(inputs), folder).table("results")
 
 
+def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four penalised models, tuned and compared by five-fold cross-validation on the development ratings."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "folds")
+    return evaluation.publish_cross_validation(inputs.dev, given_groups(inputs), folder).table("results")
+
+
 def _sweep(spark: SparkSession, data_dir: str, deepest: Step):
     inputs = Inputs(spark, data_dir)
     return open_sweep(inputs.train, inputs.test, deepest, given_groups(inputs))

@@ -97,3 +97,19 @@ SELECT step, {_METHOD} AS method, CASE WHEN step > 0 THEN lam END AS lam, n_scor
 
 LEADERBOARD_ON_VALIDATION = f"""WITH {_REFITTED}
 SELECT step, {_METHOD} AS method, CASE WHEN step > 0 THEN lam END AS lam, n_scored, rmse FROM refitted"""
+
+
+def _fold_curves(fold: int) -> str:
+    """One fold's curves, from a fit of its own on the other folds."""
+    fitted, held = (f"(FROM folded WHERE fold {comparison} {fold})" for comparison in ("!=", "="))
+    return f"SELECT {fold} AS fold, * FROM ({_curves(_REACHABLE, fitted, held)})"
+
+
+CROSS_VALIDATED_MODELS = f"""WITH {DEV},
+folded AS (SELECT *, 1 + ((user_id::HUGEINT + item_id) % 5 + 5) % 5 AS fold FROM dev),
+fold_curves AS MATERIALIZED ({" UNION ALL ".join(map(_fold_curves, range(1, 6)))}),
+{_search("SELECT step, lam, sqrt(sum(n_scored * rmse ^ 2) / sum(n_scored)) AS rmse FROM fold_curves GROUP BY ALL")}
+SELECT step, fold, lam, (SELECT count(*) FROM folded WHERE folded.fold = folds.fold) AS n_rows,
+       coalesce(n_scored, 0) AS n_scored, fold_curves.rmse, best.rmse AS cv_rmse
+FROM (VALUES (1), (2), (4), (5)) AS steps (step) CROSS JOIN (VALUES (1), (2), (3), (4), (5)) AS folds (fold)
+LEFT JOIN best USING (step) LEFT JOIN fold_curves USING (step, fold, lam)"""
