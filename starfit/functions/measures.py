@@ -26,6 +26,11 @@ def double(value: float | None) -> str:
     return "CAST(NULL AS double)" if value is None else f"({float(value)!r}D)"
 
 
+def floor_div(value: str, divisor: int) -> str:
+    """SQL for an exact integer quotient that is rounded down, also below zero."""
+    return f"(({value}) DIV {divisor} - int(({value}) % {divisor} < 0))"
+
+
 def is_penalty(lam: float) -> bool:
     """Penalties may be slightly negative, as long as `count + lam` stays positive."""
     return -1 < lam < float("inf")

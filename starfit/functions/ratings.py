@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starfit.functions.measures import floor_div
+
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 SECONDS_PER_DAY = 86_400
 
+# The first and the last second of the years 1 to 9999.
+CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
 def on_scale(rating: Column) -> Column:
     """Whether a rating is within the star scale. NaN is not."""
@@ -43,4 +48,9 @@ def not_below_zero(days: Column) -> Column:
 
 def epoch_day(ts: str) -> Column:
     """Whole days since 1970-01-01 UTC, counting down for earlier times."""
-    return F.expr(f"{ts} div {SECONDS_PER_DAY} - IF({ts} % {SECONDS_PER_DAY} < 0, 1, 0)")
+    return F.expr(floor_div(ts, SECONDS_PER_DAY))
+
+
+def utc_year(ts: str) -> Column:
+    """The calendar year in UTC, whatever the session's time zone; null outside the years 1 to 9999."""
+    return F.when(F.col(ts).between(*CALENDAR_SECONDS), F.year(F.date_from_unix_date(epoch_day(ts).cast("int"))))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starfit.functions.measures import named
 from starfit.operators.lookup import Lookup, attach
@@ -12,10 +13,35 @@ from starfit.operators.lookup import Lookup, attach
 ROWS_PER_KEY_SETTING = "spark.starfit.maxRowsPerKey"
 DEFAULT_MAX_ROWS_PER_KEY = 1_000_000
 
+# Crowded keys are looked for in a share of the rows in which a key at the limit shows about this often.
+_SIGHTINGS_AT_LIMIT = 1000
+
+
+def max_rows_per_key(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_MAX_ROWS_PER_KEY)))
+
 
 def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
     """Whether the library would let one task work through this many rows of a single key."""
-    return n_rows <= int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_MAX_ROWS_PER_KEY)))
+    return n_rows <= max_rows_per_key(spark)
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], within: Column | None = None, like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit one task, and those of the others; None if there are no others.
+
+    With `within`, a key fits if its rows do for each value of that column. The rows, or a cheaper
+    table `like` them, are counted roughly: that decides which way a key is worked, never its result.
+    """
+    limit = max_rows_per_key(rows.sparkSession)
+    share = _SIGHTINGS_AT_LIMIT / max(limit, _SIGHTINGS_AT_LIMIT)
+    cells = (rows if like is None else like).select(*keys, F.lit(0 if within is None else within).alias("_within"))
+    counts = cells.sample(share, seed=0).groupBy(*cells.columns).agg(F.count("*").alias("_n"))
+    crowded = Lookup(counts.where(F.col("_n") > share * limit).select(*keys).distinct(), keys, match_nulls=True)
+    if not crowded.n_rows:
+        return rows, None
+    return attach(rows, crowded, how="left_anti", like=like), attach(rows, crowded, how="left_semi", like=like)
 
 
 def aggregated(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, str], **options) -> Lookup:

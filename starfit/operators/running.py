@@ -29,19 +29,26 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -
 
 def with_sum_before(rows: DataFrame, name: str, value: Column, order: Sequence, key: str | None = None) -> DataFrame:
     """Add the sum of `value` over the rows with the same `key` that come earlier in `order`."""
-    parts = _aggregates_before(rows, F.sum, value, order, key)
-    total = F.coalesce("_near", F.lit(0)) + F.coalesce("_far", F.lit(0))
-    return parts.select(*rows.columns, total.alias(name))
+    return with_sums_before(rows, {name: value}, order, key)
+
+
+def with_sums_before(rows: DataFrame, values: dict[str, Column], order: Sequence, key: str | None = None) -> DataFrame:
+    """`with_sum_before` for several `values` at once, by the names that their sums are to have."""
+    parts = _aggregates_before(rows, F.sum, values, order, key)
+    near, far = ({name: F.coalesce(f"{part}{name}", F.lit(0)) for name in values} for part in ("_near_", "_far_"))
+    return parts.select(*rows.columns, *[(near[name] + far[name]).alias(name) for name in values])
 
 
 def with_max_before(rows: DataFrame, name: str, value: Column, order: Sequence, key: str | None = None) -> DataFrame:
     """Add the greatest `value` of the rows with the same `key` that come earlier in `order`; null if none has one."""
-    parts = _aggregates_before(rows, F.max, value, order, key)
-    return parts.select(*rows.columns, F.greatest("_near", "_far").alias(name))
+    parts = _aggregates_before(rows, F.max, {name: value}, order, key)
+    return parts.select(*rows.columns, F.greatest(f"_near_{name}", f"_far_{name}").alias(name))
 
 
-def _aggregates_before(rows: DataFrame, aggregate, value: Column, order: Sequence, key: str | None) -> DataFrame:
-    """Add the aggregate of a group's earlier rows in the row's own range (`_near`) and in earlier ones (`_far`).
+def _aggregates_before(
+    rows: DataFrame, aggregate, values: dict[str, Column], order: Sequence, key: str | None
+) -> DataFrame:
+    """Add the aggregates of a group's earlier rows in the row's own range (`_near_`) and in earlier ones (`_far_`).
 
     A plain window would put a whole group in one task. The ranges are stored, since their bounds
     come from a sample and both aggregates must see the same ones.
@@ -49,15 +56,14 @@ def _aggregates_before(rows: DataFrame, aggregate, value: Column, order: Sequenc
     grouped = rows.withColumn("_group", F.col(key) if key else F.lit(0))
     ranged, _ = checkpoint(sorted_ranges(grouped, ["_group", *order]).withColumn("_range", F.spark_partition_id()))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = earlier.partitionBy("_group").orderBy("_range")
+    earlier_rows = earlier.partitionBy("_range", "_group").orderBy(*order)
 
-    totals = ranged.groupBy("_group", "_range").agg(aggregate(value).alias("total"))
-    carried = totals.select(
-        F.col("_group").alias("_carried_group"),
-        F.col("_range").alias("_carried_range"),
-        aggregate("total").over(earlier.partitionBy("_group").orderBy("_range")).alias("_far"),
-    )
+    totals = ranged.groupBy("_group", "_range").agg(*[aggregate(value).alias(name) for name, value in values.items()])
+    far = {f"_far_{name}": aggregate(name).over(earlier_ranges) for name in values}
+    carried = totals.withColumns(far).selectExpr("_group AS _carried_group", "_range AS _carried_range", *far)
     # Only a range's first group can have begun earlier, so at most one row per partition is broadcast.
-    carried = F.broadcast(carried.where("_far IS NOT NULL"))
-    near = aggregate(value).over(earlier.partitionBy("_range", "_group").orderBy(*order))
+    carried = F.broadcast(carried.where(" OR ".join(f"{name} IS NOT NULL" for name in far)))
+    near = {f"_near_{name}": aggregate(value).over(earlier_rows) for name, value in values.items()}
     same = F.expr("_range = _carried_range AND _group <=> _carried_group")
-    return ranged.withColumn("_near", near).join(carried, same, "left")
+    return ranged.withColumns(near).join(carried, same, "left")
