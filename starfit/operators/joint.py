@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, shrunk
+from starfit.operators import conjugate
 from starfit.operators.by_user import UserRows
 from starfit.operators.effects import DEFAULT_LAM, EffectsModel, item_totals
 from starfit.operators.lookup import Lookup, attach
@@ -62,23 +64,10 @@ def fit_jointly(
             F.expr(f"{penalty} + sum(n * {shrunk(penalty, 'user_n', lam)}) AS margin"),
             F.expr(f"sum(total - n * {shrunk('user_total', 'user_n', lam)}) AS residual"),
         )
-        items = checkpoint(items)[0].selectExpr("*", "0D AS x", "0D AS direction")
-        iterations, earlier_size = 0, float("inf")
-        while True:
-            size, error_bound = items.selectExpr(
-                f"sum(residual * residual / {scale})", "coalesce(max(abs(residual) / margin), 0)"
-            ).first()
-            if error_bound <= tolerance or iterations == max_iterations:
-                break
-            turn = f"residual / {scale} + {double(size / earlier_size)} * direction"
-            items, measured = checkpoint(
-                _with_image(items.withColumn("direction", F.expr(turn)), totals.n_keys, by_user, lam),
-                curvature="sum(direction * image)",
-            )
-            step = double(size / measured["curvature"])
-            moved = {"x": F.expr(f"x + {step} * direction"), "residual": F.expr(f"residual - {step} * image")}
-            items = items.withColumns(moved).drop("image")
-            iterations, earlier_size = iterations + 1, size
+        with_image = partial(_with_image, n_items=totals.n_keys, by_user=by_user, lam=lam)
+        items, iterations, error_bound = conjugate.solve(
+            checkpoint(items)[0], with_image, scale, "max(abs(residual) / margin)", tolerance, max_iterations
+        )
 
     b_i = Lookup(items.selectExpr("item_id", "n", "x AS b_i"), ["item_id"], ["b_i"], n_rows=totals.n_keys)
     model = EffectsModel(totals.mu, lam, {"b_i": b_i}).extended(ratings, "b_u", ["user_id"])

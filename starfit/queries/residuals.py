@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.operators import diagnostics, drift, temporal
-from starfit.operators.effects import Step
+from starfit.functions.ratings import utc_year
+from starfit.operators import bootstrap, cube, diagnostics, drift, temporal
+from starfit.operators.effects import Step, fit
+from starfit.operators.genres import fit_genre_model
 from starfit.operators.sweep import open_sweep
 from starfit.operators.tuning import grid_tuned_item_model
 from starfit.plans import evaluation
@@ -84,6 +86,25 @@ def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.genre_effect_gain(inputs.train, inputs.test)
 
 
+def joint_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An effect for each single genre, all fitted together, and where they lower the test error."""
+    inputs = Inputs(spark, data_dir)
+    return fit_genre_model(inputs.train).gains(inputs.test)
+
+
+def error_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model's validation error by item group, user group and year, with every subtotal."""
+    inputs = Inputs(spark, data_dir)
+    scored = fit(inputs.dev, Step.FULL, groups=given_groups(inputs)).score(inputs.validation)
+    return cube.error_cube(scored.withColumn("year", utc_year("ts")), ["item_group", "user_group", "year"])
+
+
+def gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each term of the final model lowers the validation error, with a 95% interval from resampled users."""
+    inputs = Inputs(spark, data_dir)
+    return bootstrap.gain_intervals(fit(inputs.dev, Step.FULL, groups=given_groups(inputs)), inputs.validation)
+
+
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the test error depends on the ratings behind a user and an item, and where shrinkage helps."""
     inputs = Inputs(spark, data_dir)

@@ -107,6 +107,17 @@ SELECT g.genres, n_train, b_g, count(error) AS n_test, sqrt(avg(error ^ 2)) AS r
        sqrt(avg((error - b_g) ^ 2)) AS rmse_with
 FROM genre_effect g LEFT JOIN errors e ON g.genres IS NOT DISTINCT FROM e.genres GROUP BY ALL"""
 
+ERROR_CUBE = f"""WITH {DEV}, {ladder("dev", "validation_ratings")},
+errors AS (
+    SELECT item_group, user_group, rating - mu - b_i - b_u AS baseline_error, baseline_error - b_ui - b_iu AS error,
+           CASE WHEN ts BETWEEN -62135596800 AND 253402300799 THEN year(make_timestamp(ts * 1000000))::INT END AS year
+    FROM scored)
+SELECT totalled::INT AS totalled, if(totalled & 4, NULL, item_group) AS item_group,
+       if(totalled & 2, NULL, user_group) AS user_group, if(totalled & 1, NULL, year) AS year, count(*) AS n_rows,
+       count(error) AS n_scored, avg(error) AS mean_residual, sqrt(avg(error ^ 2)) AS rmse,
+       sqrt(avg(baseline_error ^ 2)) AS baseline_rmse
+FROM errors, range(8) AS subsets (totalled) GROUP BY ALL"""
+
 ERROR_BY_SUPPORT = f"""WITH {ladder(lams="VALUES (0), (3)")}
 SELECT {_band("user_n", "low", "middle", "high")} AS user_bucket,
        {_band("item_n", "low", "middle", "high")} AS item_bucket,

@@ -18,6 +18,8 @@ from starfit.queries import (
     streams_sql,
     tastes,
     tastes_sql,
+    timelines,
+    timelines_sql,
 )
 from tests.support import assert_matches_sql, settings
 
@@ -59,6 +61,7 @@ STATEMENTS = {
     penalties.baseline_comparison: penalties_sql.BASELINE_COMPARISON,
     penalties.leaderboard_on_test: penalties_sql.LEADERBOARD_ON_TEST,
     penalties.leaderboard_on_validation: penalties_sql.LEADERBOARD_ON_VALIDATION,
+    penalties.cross_validate_models: penalties_sql.CROSS_VALIDATED_MODELS,
     residuals.first_rating_times: residuals_sql.FIRST_RATING_TIMES,
     residuals.elapsed_days: residuals_sql.ELAPSED_DAYS,
     residuals.daily_residual_series: residuals_sql.DAILY_RESIDUAL_SERIES,
@@ -73,6 +76,10 @@ STATEMENTS = {
     residuals.user_drift: residuals_sql.USER_DRIFT,
     residuals.backtest_by_year: residuals_sql.YEARLY_BACKTEST,
     residuals.error_by_support: residuals_sql.ERROR_BY_SUPPORT,
+    residuals.error_cube: residuals_sql.ERROR_CUBE,
+    timelines.trailing_item_means: timelines_sql.TRAILING_ITEM_MEANS,
+    timelines.rating_sessions: timelines_sql.RATING_SESSIONS,
+    timelines.release_peers: timelines_sql.RELEASE_PEERS,
     tastes.top_users: tastes_sql.TOP_USERS,
     tastes.top_items: tastes_sql.TOP_ITEMS,
     tastes.dense_core_items: tastes_sql.ITEM_CORE_RATINGS,
