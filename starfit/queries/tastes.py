@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit.operators import clustering, cores, diagnostics, groups, similarity
 from starfit.operators.clustering import ITEM_GROUPING, USER_GROUPING
 from starfit.operators.cores import ITEM_CORE, USER_CORE
+from starfit.operators.effects import Step
 from starfit.operators.matrix import RatingMatrix
 from starfit.plans import grouping
-from starfit.queries.models import given_groups
+from starfit.queries.models import fitted, given_groups
 from starfit.sources.schemas import RATING_COLUMNS
 from starfit.sources.scratch import new_folder
 from starfit.sources.tables import Inputs
@@ -124,3 +125,10 @@ def group_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item, the ten others that users rate most alike."""
     return similarity.similar_items(Inputs(spark, data_dir).train)
+
+
+def predict_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test ratings predicted from item and user effects plus the user's residuals on similar items."""
+    inputs = Inputs(spark, data_dir)
+    scored = similarity.Similarities.of(inputs.train).score(fitted(inputs, Step.ITEM_USER), inputs.test)
+    return scored.select(*RATING_COLUMNS, "n_neighbours", "b_near", "pred")

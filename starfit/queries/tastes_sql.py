@@ -91,15 +91,27 @@ GROUP_AFFINITY = f"""WITH {ladder()}
 SELECT user_group, item_group, count(*) AS n, count(DISTINCT user_id) AS n_users, avg(residual) AS mean_residual
 FROM after_user GROUP BY user_group, item_group"""
 
-SIMILAR_ITEMS = """WITH pairs AS (SELECT user_id, item_id, avg(rating) AS value FROM train_ratings GROUP BY ALL),
+_COSINES = """pairs AS (SELECT user_id, item_id, avg(rating) AS value FROM train_ratings GROUP BY ALL),
 by_user AS (SELECT * REPLACE (value - avg(value) OVER (PARTITION BY user_id) AS value) FROM pairs),
 centred AS (SELECT * REPLACE (value - avg(value) OVER (PARTITION BY item_id) AS value) FROM by_user),
 cells AS (SELECT *, sqrt(sum(value * value) OVER (PARTITION BY item_id)) AS norm FROM centred QUALIFY norm >= 1e-9),
 cosines AS (
     SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS n_common,
            sum(a.value * b.value / a.norm / b.norm) AS similarity
-    FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.item_id != b.item_id GROUP BY ALL)
+    FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.item_id != b.item_id GROUP BY ALL)"""
+
+SIMILAR_ITEMS = f"""WITH {_COSINES}
 SELECT item_id,
        (row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id))::INT AS place,
        similar_item_id, n_common, similarity
 FROM cosines WHERE n_common >= 10 AND similarity > 1e-9 QUALIFY place <= 10"""
+
+NEIGHBOUR_PREDICTIONS = f"""WITH {ladder()}, {_COSINES},
+rated AS (SELECT user_id, item_id AS similar_item_id, avg(residual) AS residual FROM after_user GROUP BY ALL),
+near AS (
+    SELECT user_id, item_id, count(*) AS n, sum(similarity * residual) / sum(similarity) * n / (n + 3) AS term
+    FROM (SELECT DISTINCT user_id, item_id FROM test_ratings) NATURAL JOIN rated NATURAL JOIN cosines
+    WHERE n_common >= 10 AND similarity > 1e-9 GROUP BY user_id, item_id)
+SELECT user_id, item_id, rating, ts, coalesce(n, 0) AS n_neighbours, coalesce(term, 0) AS b_near,
+       mu + b_i + b_u + b_near AS pred
+FROM scored LEFT JOIN near USING (user_id, item_id)"""

@@ -47,8 +47,12 @@ def test_a_vector_is_its_ridge_regression_however_the_rows_are_laid_out(spark, o
         assert_rows(fit_factors(inputs.train.repartition(5), settings=quick).table(), rows_of(model.table()))
 
 
-def test_similar_items_do_not_depend_on_blocks_or_slices(spark, small_dir, monkeypatch):
+def test_similar_items_do_not_depend_on_blocks_or_slices(spark, small_dir, monkeypatch, plan_log):
     monkeypatch.setattr(similarity, "BLOCK_ITEMS", 25)
     monkeypatch.setattr(similarity, "USERS_PER_SLICE", 300)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
         assert_matches_sql(tastes.similar_items(spark, small_dir), tastes_sql.SIMILAR_ITEMS, small_dir)
+        assert "row_number(), 10, Partial" in "".join(plan_log.plans())
+        predicted = tastes.predict_from_neighbours(spark, small_dir)
+        assert_matches_sql(predicted, tastes_sql.NEIGHBOUR_PREDICTIONS, small_dir)
+    assert all("entries" in moved for moved in plan_log.shuffles() if "similarity" in moved)
