@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -34,19 +33,6 @@ class Files:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def beginning_with(self, prefix: bytes, uris: Iterable[str]) -> list[str]:
-        """Those of the files, named by URI as Spark lists them, that begin with `prefix` once decompressed."""
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
-        to_uri = self._jvm.java.net.URI
-
-        def head_of(uri: str) -> bytes:
-            path = self._path(to_uri(uri))
-            codec, stream = codecs.getCodec(path), self._fs.open(path)
-            with closing(stream if codec is None else codec.createInputStream(stream)) as content:
-                return bytes(content.readNBytes(len(prefix)))
-
-        return [uri for uri in uris if head_of(uri) == prefix]
-
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears under its name complete or not at all."""
         pending = f"{path}.{uuid.uuid4().hex[:8]}.pending"

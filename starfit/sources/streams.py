@@ -1,8 +1,6 @@
 """Folders into which files land, read as streams.
 
-A stream reads a file however old it is, and so keeps the name of every file in memory. Where files
-always land soon after they are written, set `FILE_AGE_SETTING` to an age such as '30d'. Files that
-are so much older than the newest one are then forgotten, and skipped if they land that late.
+A stream reads a file however old it is, and so remembers the name of every file that it has read.
 """
 
 from __future__ import annotations
@@ -17,8 +15,6 @@ from starfit.sources.text import located
 # A backlog is worked off in batches of this size, so that a failure repeats little work.
 BYTES_PER_BATCH = 4 * 2**30
 
-FILE_AGE_SETTING = "spark.starfit.maxFileAge"
-
 # By default Spark skips a file that was written over a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
@@ -39,5 +35,4 @@ def _open(spark: SparkSession, path: str, kind: str, schema: StructType, files_p
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    max_age = spark.conf.get(FILE_AGE_SETTING, _ANY_AGE)
-    return spark.readStream.format(kind).schema(schema).options(maxFileAge=max_age, **limit).load(path)
+    return spark.readStream.format(kind).schema(schema).options(maxFileAge=_ANY_AGE, **limit).load(path)

@@ -8,28 +8,36 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.session import MAX_CONCURRENT_JOBS, side_by_side
+from starfit.operators.lookup import Lookup, attach
 from starfit.sources import schemas
-from starfit.sources.files import Files
 from starfit.sources.scratch import checkpoint
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Cuts a file at the mark's first two bytes, and skips every piece that is longer than those.
+_MARK_SEARCH = {
+    "encoding": "ISO-8859-1",
+    "lineSep": BYTE_ORDER_MARK.encode()[:2].decode("ISO-8859-1"),
+    "mapreduce.input.linerecordreader.line.maxlength": 3,
+}
+
+# The other characters that begin with those two bytes.
+_LOOKS_MARKED = "^[\ufec0-\ufefe]"
+
 # Spark writes a local file's URI with one slash in some places and with three in others.
-_SCHEME = "^[^/]*/+"
+_FILE_KEY = "regexp_replace(file, '^[^/]*/+', '')"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per `line`, blank ones included."""
-    lines = located(spark.read.schema(schemas.TEXT).text(path))
-    return _with_marks(lines, lines.inputFiles()).select("line")
+    return _with_marks(located(spark.read.schema(schemas.TEXT).text(path)), [path]).select("line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,11 +46,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Tasks count within the blocks they read; only the list of blocks is put in order.
     """
     read = located(spark.read.schema(schemas.TEXT).text(path))
-    lines, _ = checkpoint(read.withColumn("counter", F.monotonically_increasing_id()))
+    lines, _ = checkpoint(_with_marks(read.withColumn("counter", F.monotonically_increasing_id()), [path]))
     blocks = lines.groupBy("file", "block").agg(F.expr("count(*) AS n"), F.expr("max(counter) AS last_counter"))
     shifts = blocks.selectExpr("file", "block", "sum(n) OVER (ORDER BY file, block) - last_counter AS shift")
-    numbered = _with_marks(lines, read.inputFiles()).join(shifts, ["file", "block"])
-    return numbered.selectExpr("counter + shift AS line_no", "line")
+    return lines.join(shifts, ["file", "block"]).selectExpr("counter + shift AS line_no", "line")
 
 
 def located(text: DataFrame) -> DataFrame:
@@ -52,27 +59,33 @@ def located(text: DataFrame) -> DataFrame:
 
 def batch_lines(batch: DataFrame) -> DataFrame:
     """What `read_lines` gives, for one batch of a stream of `located` lines."""
-    return _with_marks(batch, [row.file for row in batch.select("file").distinct().collect()]).select("line")
+    paths = [unquote(row.file) for row in batch.select("file").distinct().collect()]
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return _with_marks(batch, literal_paths).select("line")
 
 
-def _with_marks(lines: DataFrame, files: list[str]) -> DataFrame:
-    """Only the first three bytes of each file are looked at, and files without the mark are read as usual."""
-    spark = lines.sparkSession
-    shares = [files[start::MAX_CONCURRENT_JOBS] for start in range(min(MAX_CONCURRENT_JOBS, len(files)))]
-    searches = [partial(Files(spark, share[0]).beginning_with, BYTE_ORDER_MARK.encode(), share) for share in shares]
-    marked = [re.sub(_SCHEME, "", uri) for found in side_by_side(spark, searches) for uri in found]
-    if not marked:
+def _with_marks(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """`located` lines, straight from `paths`, with the first one of every marked file made whole again."""
+    marked = _marked_files(lines.sparkSession, paths)
+    if not marked.n_rows:
         return lines
 
-    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def flag_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task reads each of its blocks in order, so a file's first line is where a new first block begins."""
         last = pa.array([""])
         for batch in batches:
             opened = pc.if_else(pc.equal(batch["block"], 0), batch["file"], "")
             is_first = pc.and_(pc.not_equal(opened, ""), pc.not_equal(opened, pa.concat_arrays([last, opened[:-1]])))
-            line = pc.if_else(is_first, pc.binary_join_element_wise(BYTE_ORDER_MARK, batch["line"], ""), batch["line"])
-            yield batch.set_column(batch.schema.get_field_index("line"), "line", line)
+            yield batch.append_column("is_first", is_first)
             last = opened[-1:]
 
-    is_marked = F.regexp_replace("file", _SCHEME, "").isin(marked)
-    return lines.where(~is_marked).unionByName(lines.where(is_marked).mapInArrow(restore, lines.schema))
+    flagged = lines.mapInArrow(flag_first_lines, lines.selectExpr("*", "true AS is_first").schema)
+    keyed = flagged.selectExpr("*", f"IF(is_first AND line NOT RLIKE '{_LOOKS_MARKED}', {_FILE_KEY}, NULL) AS opens")
+    return attach(keyed, marked).withColumn("line", F.concat_ws("", "mark", "line")).select(*lines.columns)
+
+
+def _marked_files(spark: SparkSession, paths: list[str]) -> Lookup:
+    """Tasks skim the bytes without parsing them. In UTF-8, only a cut at a file's start leaves an empty piece."""
+    pieces = located(spark.read.schema(schemas.TEXT).options(**_MARK_SEARCH).text(paths))
+    files = pieces.where("block = 0 AND line = ''").selectExpr(f"{_FILE_KEY} AS opens").distinct()
+    return Lookup(files.withColumn("mark", F.lit(BYTE_ORDER_MARK)), ["opens"], ["mark"])

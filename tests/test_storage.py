@@ -115,6 +115,17 @@ def test_a_line_with_a_byte_order_mark_is_quarantined_unchanged_wherever_it_stan
     assert_rows(version.table("quarantine"), [(marked, "user_id")] * 4)
 
 
+def test_marks_are_found_by_tasks_and_the_lines_scanned_once(spark, tmp_path, plan_log):
+    mark = "\ufeff"
+    files = [[mark], ["", mark], [mark * 2 + "a"], ["b", mark * 2], ["\ufec1"], ["c"]] * 5
+    (export,) = {write_lines(tmp_path / "export" / f"part-{n:02}.txt", lines) for n, lines in enumerate(files)}
+    lines = read_lines(spark, export)
+    plan_log.plans()
+    assert_rows(lines, zip(sum(files, [])))
+    (plan,) = plan_log.plans()
+    assert "part-" not in plan and plan.count(") Scan text") == 1
+
+
 def test_every_line_of_the_export_is_either_loaded_or_quarantined_unchanged(spark, tmp_path, folder):
     write_lines(tmp_path / "export" / "a.txt", RATING_LINES[::2])
     export = write_lines(tmp_path / "export" / "b.txt.gz", RATING_LINES[1::2])

@@ -16,7 +16,7 @@ from starfit.session import PARTITIONS_SETTING, with_partitions
 from starfit.sources import schemas
 from starfit.sources.files import Files
 from starfit.sources.keyed import KeyedTable
-from starfit.sources.streams import FILE_AGE_SETTING, stream_feed, stream_lines
+from starfit.sources.streams import stream_feed, stream_lines
 from starfit.sources.tables import Inputs
 from starfit.streaming import models, ratings
 from starfit.streaming.sinks import Destination
@@ -89,16 +89,14 @@ def test_state_has_the_sessions_partitions_unless_others_are_chosen(spark, odd_d
     assert {state.numShufflePartitions for state in job.queries[0].lastProgress.stateOperators} == {expected}
 
 
-@pytest.mark.parametrize("chosen, expected", [({}, [0, 20, 400]), ({FILE_AGE_SETTING: "30d"}, [0, 20])])
-def test_old_files_are_read_unless_an_age_limit_is_set(spark, tmp_path, folder, chosen, expected):
+def test_a_file_is_read_however_late_it_lands(spark, tmp_path, folder):
     landing = tmp_path / "landing"
     landing.mkdir()
     for age in (0, 20, 400):
         (landing / f"{age}.txt").write_text(f"{age}\n")
         os.utime(landing / f"{age}.txt", (time.time() - age * DAY,) * 2)
-        with settings(spark, chosen):
-            lines = Destination(folder).append("lines", stream_lines(spark, str(landing))).finish()
-    assert_rows(lines.selectExpr("int(line)"), zip(expected))
+        lines = Destination(folder).append("lines", stream_lines(spark, str(landing))).finish()
+    assert_rows(lines.selectExpr("int(line)"), zip([0, 20, 400]))
 
 
 def test_a_batch_that_is_replayed_is_appended_once(spark, odd_dir, tmp_path):
@@ -109,7 +107,7 @@ def test_a_batch_that_is_replayed_is_appended_once(spark, odd_dir, tmp_path):
 
     def land_and_work_off(piece):
         lines = [marked, *odd_tables.RATING_LINES[piece::2]]
-        (landing / f"{piece}.txt").write_text("".join(f"{line}\n" for line in lines))
+        (landing / f"[{piece}] 5%.txt").write_text("".join(f"{line}\n" for line in lines))
         return ratings.ingest_lines(stream_lines(spark, str(landing)), catalog, Destination(str(folder))).finish()
 
     land_and_work_off(0)
