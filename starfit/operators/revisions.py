@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.ratings import is_usable, recency
+from starfit.functions.measures import floor_div
+from starfit.functions.ratings import SECONDS_PER_DAY, is_usable, recency
 from starfit.operators.lookup import Lookup, attach
-from starfit.sources.schemas import PAIR
+from starfit.sources.schemas import PAIR, RATING_COLUMNS
+
+REVISION_SPAN = 7 * SECONDS_PER_DAY
 
 
 def usable(feed: DataFrame) -> DataFrame:
@@ -37,3 +40,36 @@ def changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     compared = newest.table.join(known, PAIR, "left")
     winners = compared.where(F.isnull("stored") | (recency() > F.col("stored")))
     return winners.selectExpr(*PAIR, "rating", "ts", "IF(stored IS NULL, 'inserted', 'updated') AS outcome")
+
+
+def revisions_within(ratings: DataFrame, span: int = REVISION_SPAN) -> DataFrame:
+    """Every two versions of a pair whose ratings differ and that are at most `span` seconds apart.
+
+    A version is a distinct rating and time. At equal times, the higher rating is the revision.
+    """
+    versions = ratings.select(*RATING_COLUMNS).distinct()
+    return changed_ratings(followers(versions, versions, span))
+
+
+def followers(earlier: DataFrame, later: DataFrame, span: int, condition: Column | None = None) -> DataFrame:
+    """Each version of `earlier` beside those of its pair in `later` that equal it or follow within `span`.
+
+    Their columns begin with `revised_`. Time is binned into the join's key, so a pair with a long
+    history is spread over tasks, and only versions close in time are compared. Works on streams,
+    given a `condition` that bounds their state.
+    """
+    if span < 0:
+        raise ValueError("the span cannot be negative")
+    own_bin, last_bin = (floor_div(ts, span + 1) for ts in ("ts", f"coalesce(try_add(ts, {span}), {2**63 - 1})"))
+    earlier = earlier.selectExpr("*", f"explode(sequence({own_bin}, {last_bin})) AS bin")
+    later = later.selectExpr(*[f"{name} AS revised_{name}" for name in later.columns], f"{own_bin} AS revised_bin")
+    conditions = [F.expr(f"{name} = revised_{name}") for name in (*PAIR, "bin")]
+    conditions.append(F.expr(f"revised_ts - ts BETWEEN 1 AND {span} OR revised_ts = ts AND revised_rating >= rating"))
+    met = earlier.join(later, conditions if condition is None else [*conditions, condition])
+    return met.drop("bin", "revised_bin", "revised_user_id", "revised_item_id")
+
+
+def changed_ratings(met: DataFrame) -> DataFrame:
+    """Those of the `followers` that change the rating, with the `rating_change`."""
+    changed = met.where("revised_rating != rating").select(*PAIR, "ts", "rating", "revised_ts", "revised_rating")
+    return changed.selectExpr("*", "revised_rating - rating AS rating_change")

@@ -10,7 +10,7 @@ from starfit.queries.models import fitted
 from starfit.sources.scratch import new_folder
 from starfit.sources.streams import stream_feed
 from starfit.sources.tables import Inputs
-from starfit.streaming import models, ratings
+from starfit.streaming import models, ratings, revisions, trends
 from starfit.streaming.sinks import Destination
 
 
@@ -52,6 +52,18 @@ def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_arrivals(feed, load_model(spark, folder), destination).finish()
 
 
+def stream_item_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's rating count and mean in each seven-day window of the feed."""
+    _, feed, destination = _open(spark, data_dir)
+    return trends.keep_item_trends(feed, destination).finish()
+
+
+def stream_rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating of the feed with each change of mind that followed within seven days."""
+    _, feed, destination = _open(spark, data_dir)
+    return revisions.keep_revisions(feed, destination).finish()
+
+
 def _open(spark: SparkSession, data_dir: str) -> tuple[Inputs, DataFrame, Destination]:
     inputs = Inputs(spark, data_dir)
     return inputs, stream_feed(spark, inputs.path("rating_feed")), Destination(new_folder(spark, "stream"))

@@ -35,3 +35,14 @@ FROM scored WHERE ts IS NOT NULL GROUP BY 1"""
 
 FEED_PREDICTIONS = f"""WITH {ladder(holdout="rating_feed")}
 SELECT arrival_no, user_id, item_id, mu + b_i + b_u + b_ui + b_iu AS pred FROM scored"""
+
+ITEM_TRENDS = f"""WITH {USABLE_FEED}
+SELECT ((ts::HUGEINT - (ts % 86400 + 86400) % 86400) // 86400 - back)::BIGINT AS start_day, item_id, count(*) AS n,
+       avg(rating) AS mean_rating
+FROM usable, range(7) AS days (back) WHERE ts NOTNULL GROUP BY ALL"""
+
+RATING_REVISIONS = f"""WITH {USABLE_FEED}
+SELECT DISTINCT user_id, item_id, a.ts, a.rating, b.ts AS revised_ts, b.rating AS revised_rating,
+       b.rating - a.rating AS rating_change
+FROM usable a JOIN usable b USING (user_id, item_id)
+WHERE b.ts::HUGEINT - a.ts BETWEEN 1 AND 604800 AND a.rating != b.rating OR a.ts = b.ts AND a.rating < b.rating"""

@@ -23,12 +23,14 @@ class KeyedTable:
 
     An upsert writes only the rows that changed, as a new version of an `Output`, so a stopped one
     leaves the earlier table readable. Keys must not be null. A writer may store `facts` (any JSON)
-    with its rows.
+    with its rows. If the table `is_sorted`, each file of its base is in key order, so that a filter
+    on the first key skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], is_sorted: bool = False):
         self.output = Output(spark, folder)
         self.keys = list(keys)
+        self._is_sorted = is_sorted
         self._written: Version | None = None
 
     def exists(self) -> bool:
@@ -42,6 +44,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make `rows`, one per key, the whole table."""
+        rows = rows.sortWithinPartitions(*self.keys) if self._is_sorted else rows
         self._written = self.output.publish({"base": rows}, keys=self.keys, upserts=0, **facts)
 
     def upsert(self, rows: DataFrame, **facts: Any) -> None:

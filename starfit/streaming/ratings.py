@@ -35,7 +35,7 @@ def keep_latest_ratings(feed: DataFrame, to: Destination) -> StreamJob:
 
     `n_versions` counts a pair's distinct ratings and times, so a resent row changes nothing.
     """
-    versions = _without_nearby_copies(revisions.usable(feed).select(*RATING_COLUMNS))
+    versions = without_nearby_copies(revisions.usable(feed).select(*RATING_COLUMNS))
     current = revisions.current_ratings(versions.dropDuplicates()).withColumnRenamed("n_rows", "n_versions")
     job = to.upsert("current_ratings", PAIR, current)
     return job.along_with(to.append("feed_quarantine", revisions.unusable(feed)))
@@ -55,7 +55,7 @@ def keep_first_rating_times(feed: DataFrame, history: DataFrame, to: Destination
     return to.upsert("first_ratings", keys, earliest, earlier_than_known, known.withColumn("from_feed", F.lit(False)))
 
 
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop copies within each task first. On a stream, `dropDuplicates` sends every copy of a row to one task."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

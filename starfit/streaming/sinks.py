@@ -1,7 +1,8 @@
 """Where streams write, such that a restart neither loses a row nor counts one twice.
 
-No stream here has a watermark: a rating counts however late it arrives. State therefore grows with
-the number of keys, and on a cluster belongs in the RocksDB state store.
+A rating counts however late it arrives. So state either grows with the number of keys, and on a
+cluster belongs in the RocksDB state store, or is released by a watermark, and what comes too late
+for it is worked off against stored tables.
 """
 
 from __future__ import annotations
@@ -51,6 +52,29 @@ class StreamJob:
         return StreamJob([*self.queries, *other.queries], self.read)
 
 
+class BatchFolders:
+    """A table that grows by a folder `batch=<number>`, written under a hidden name and renamed when it is whole."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        self._files = Files(spark, path)
+
+    def has(self, batch_id: int) -> bool:
+        return self._files.exists(f"{self._path}/batch={batch_id}")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """A batch that was added before is skipped."""
+        if not self.has(batch_id):
+            pending = f"{self._path}/_pending/{uuid.uuid4().hex}"
+            rows.write.parquet(pending)
+            self._files.reveal(pending, f"{self._path}/batch={batch_id}")
+
+    def read(self, empty: DataFrame) -> DataFrame:
+        """All rows so far, or `empty` before the first batch."""
+        has_any = any(name.startswith("batch=") for name in self._files.names_in(self._path))
+        return empty.sparkSession.read.schema(empty.schema).parquet(self._path).drop("batch") if has_any else empty
+
+
 @dataclass(frozen=True)
 class Destination:
     """The folder of a stream's tables and progress. Starting again with the same one resumes.
@@ -72,23 +96,29 @@ class Destination:
         return StreamJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
     def append_batches(self, name: str, rows: DataFrame, to_rows: BatchStep) -> StreamJob:
-        """Append what `to_rows` makes of each batch as the folder `folder/name/batch=<number>`.
-
-        A batch is written under a hidden name and renamed when it is whole, and a repeated one is skipped.
-        """
-        spark, path = rows.sparkSession, f"{self.folder}/{name}"
-        files = Files(spark, path)
+        """Append what `to_rows` makes of each batch to the `BatchFolders` in `folder/name`."""
+        table = BatchFolders(rows.sparkSession, f"{self.folder}/{name}")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            pending, finished = f"{path}/_pending/{uuid.uuid4().hex}", f"{path}/batch={batch_id}"
-            if not files.exists(finished):
-                to_rows(batch).write.parquet(pending)
-                files.reveal(pending, finished)
+            table.add(to_rows(batch), batch_id)
 
-        def read() -> DataFrame:
-            return spark.read.parquet(path).drop("batch") if files.exists(f"{path}/batch=0") else to_rows(_empty(rows))
+        query = self._start(name, rows.writeStream.foreachBatch(write_batch))
+        return StreamJob([query], lambda: table.read(to_rows(_empty(rows))))
 
-        return StreamJob([self._start(name, rows.writeStream.foreachBatch(write_batch))], read)
+    def each_batch(
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Call `write` with each batch that has rows, and its number. After a failure, a batch comes again.
+
+        Computing a batch updates the stream's state, so it is stored first and can then be read freely.
+        """
+
+        def write_stored(batch: DataFrame, batch_id: int) -> None:
+            batch, measured = checkpoint(batch)
+            if measured["n_rows"]:
+                write(batch, batch_id)
+
+        return self._start(name, rows.writeStream.outputMode(mode).foreachBatch(write_stored))
 
     def accumulate(self, name: str, keys: list[str], rows: DataFrame, sums_of: BatchStep, **derived: str) -> StreamJob:
         """Keep in the keyed table `folder/name` the totals of each batch's sums, and SQL columns `derived` from them.

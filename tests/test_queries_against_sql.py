@@ -94,6 +94,7 @@ STATEMENTS = {
     tastes.assign_groups: tastes_sql.GROUPED_RATINGS,
     tastes.group_preview: tastes_sql.GROUP_PREVIEW,
     tastes.similar_items: tastes_sql.SIMILAR_ITEMS,
+    tastes.predict_from_neighbours: tastes_sql.NEIGHBOUR_PREDICTIONS,
     tastes.group_affinity: tastes_sql.GROUP_AFFINITY,
     streams.stream_latest_ratings: streams_sql.LATEST_RATINGS,
     streams.stream_first_rating_times: streams_sql.CORRECTED_FIRST_RATING_TIMES,
@@ -101,6 +102,8 @@ STATEMENTS = {
     streams.stream_user_effect: streams_sql.NEW_USER_EFFECTS,
     streams.stream_daily_rmse: streams_sql.DAILY_ERROR,
     streams.stream_score_ratings: streams_sql.FEED_PREDICTIONS,
+    streams.stream_item_trends: streams_sql.ITEM_TRENDS,
+    streams.stream_rating_revisions: streams_sql.RATING_REVISIONS,
     overviews.approx_top_items: overviews_sql.HEAVILY_RATED_ITEMS,
 }
 
