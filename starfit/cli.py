@@ -11,27 +11,31 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starfit.functions.ratings import SECONDS_PER_DAY
+from starfit.operators.folds import DEFAULT_FOLDS
 from starfit.operators.parsing import parse_catalog
-from starfit.operators.revisions import usable
+from starfit.operators.revisions import REVISION_SPAN, usable
 from starfit.operators.splitting import VALIDATION_SEED
-from starfit.plans import exports, ingest, models, report, snapshots, study, updates
+from starfit.plans import evaluation, exports, ingest, models, report, snapshots, study, updates
 from starfit.plans.study import StudySettings
-from starfit.queries import loading, overviews, penalties, residuals, tastes
+from starfit.queries import loading, overviews, penalties, residuals, tastes, timelines
 from starfit.queries import models as model_queries
 from starfit.session import build_session, with_partitions
 from starfit.sources import schemas
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.outputs import Output, Version
 from starfit.sources.streams import stream_feed, stream_lines
-from starfit.sources.tables import read_checked
+from starfit.sources.tables import Inputs, read_checked
 from starfit.sources.text import read_numbered_lines
 from starfit.streaming import models as model_streams
 from starfit.streaming import ratings as rating_streams
+from starfit.streaming.revisions import keep_revisions
 from starfit.streaming.sinks import Destination
+from starfit.streaming.trends import LATENESS_DAYS, WINDOW_DAYS, keep_item_trends
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (loading, model_queries, penalties, residuals, tastes, overviews)
+    for module in (loading, model_queries, penalties, residuals, tastes, timelines, overviews)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }
@@ -60,6 +64,10 @@ _OPTIONS = {
     "table": dict(help="table whose first rows to print"),
     "validation_seed": dict(help="seed of the draw of validation ratings", type=int),
     "ingested": dict(help="folder for the snapshots, such as the output of an earlier `ingest`"),
+    "folds": dict(help="number of folds", type=int),
+    "window_days": dict(help="days that a window covers", type=int),
+    "span": dict(help="most seconds between a rating and its revision", type=int),
+    "lateness_days": dict(help="days that state waits for late ratings; later ones still count", type=int),
 }
 
 # A command with a `settings` parameter takes all of these. Each replaces one field of the settings that
@@ -111,6 +119,13 @@ def _report(spark: SparkSession, input: str, output: str, settings: StudySetting
     report.publish_report_tables(spark, input, output, settings).show(truncate=False)
 
 
+def _cross_validate(spark: SparkSession, tables: str, output: str, folds: int = DEFAULT_FOLDS) -> None:
+    """Tune and compare the models on folds of the development ratings, with the hand-kept groups."""
+    inputs = Inputs(spark, tables)
+    version = evaluation.publish_cross_validation(inputs.dev, model_queries.given_groups(inputs), output, folds)
+    version.table("results").select("step", "lam", "cv_rmse").distinct().orderBy("cv_rmse").show()
+
+
 def _score(spark: SparkSession, model: str, ratings: str, output: str) -> None:
     """Predict a table of ratings from a stored model, and report the error."""
     _list(models.score_stored(model, read_checked(spark, ratings, schemas.RATINGS), output))
@@ -159,6 +174,30 @@ def _stream_first_times(spark: SparkSession, input: str, feed: str, output: str,
     rating_streams.keep_first_rating_times(stream_feed(spark, feed), history, Destination(output, every)).finish()
 
 
+def _stream_trends(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    window_days: int = WINDOW_DAYS,
+    lateness_days: int = LATENESS_DAYS,
+    every: str | None = None,
+) -> None:
+    """Keep every item's rating count and mean over sliding windows."""
+    keep_item_trends(stream_feed(spark, feed), Destination(output, every), window_days, lateness_days).finish()
+
+
+def _stream_revisions(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    span: int = REVISION_SPAN,
+    lateness_days: int = LATENESS_DAYS,
+    every: str | None = None,
+) -> None:
+    """Match each rating with its revisions."""
+    keep_revisions(stream_feed(spark, feed), Destination(output, every), span, lateness_days * SECONDS_PER_DAY).finish()
+
+
 def _stream_model(spark: SparkSession, keep: str, model: str, feed: str, output: str, every: str | None = None) -> None:
     """Apply a stored model to a feed."""
     _MODEL_STREAMS[keep](stream_feed(spark, feed), models.load_model(spark, model), Destination(output, every)).finish()
@@ -193,6 +232,7 @@ _COMMANDS = {
     "analyse": _analyse,
     "train": _train,
     "report": _report,
+    "cross-validate": _cross_validate,
     "score": _score,
     "evaluate": _evaluate,
     "recommend": _recommend,
@@ -201,6 +241,8 @@ _COMMANDS = {
     "stream-ingest": _stream_ingest,
     "stream-latest": _stream_latest,
     "stream-first-times": _stream_first_times,
+    "stream-trends": _stream_trends,
+    "stream-revisions": _stream_revisions,
     "stream-model": _stream_model,
     "query": _query,
     "show": _show,

@@ -44,28 +44,55 @@ def ingest_catalog(lines: DataFrame, folder: str) -> Version:
 
 def build_ratings_table(rating_lines: DataFrame, catalog_lines: DataFrame, folder: str) -> Version:
     """Publish the six-column `ratings` table that modelling starts from, and both quarantines."""
-    ratings = parsing.describe_items(parsing.parse_ratings(rating_lines), parsing.parse_catalog(catalog_lines))
-    tables = {"ratings": ratings, **_quarantines(rating_lines, catalog_lines)}
+    tables = {"ratings": _ratings_table(rating_lines, catalog_lines), **_quarantines(rating_lines, catalog_lines)}
     return Output(rating_lines.sparkSession, folder).publish(tables)
 
 
 def prepare_dev_validation(
     rating_lines: DataFrame, catalog_lines: DataFrame, folder: str, seed: int = VALIDATION_SEED
 ) -> Version:
-    """Publish 'dev' and 'validation' `snapshots` in which dev has every user and item, and both quarantines."""
-    draft = Output(rating_lines.sparkSession, folder).draft()
+    """Publish 'dev' and 'validation' `snapshots` in which dev has every user and item, and both quarantines.
+
+    If `folder` already holds them for the same lines and seed, they are kept, wherever the lines were read from.
+    """
+    output = Output(rating_lines.sparkSession, folder)
+    earlier = output.latest()
+    if earlier and earlier.facts.get("validation_seed") == seed and _is_made_from(earlier, rating_lines, catalog_lines):
+        return earlier
+    draft = output.draft()
     _write_dev_validation(draft, rating_lines, catalog_lines, seed)
+    draft.facts["validation_seed"] = seed
     return draft.commit()
 
 
 def prepare_exports(spark: SparkSession, lines: str, catalog: str, folder: str, seed: int = VALIDATION_SEED) -> Version:
-    """`prepare_dev_validation` from text files. If `folder` already holds its result for them, nothing is done."""
+    """`prepare_dev_validation` from text files. Files that gave the folder's latest result are not opened again."""
+    output, files = Output(spark, folder), "-".join(fingerprint(spark, [path]) for path in (lines, catalog))
+
+    def receipt(version: Version) -> str:
+        return f"{folder}/{version.name}/_made_from_{files}_{seed}"
+
+    version = output.latest()
+    if version is None or not output.files.exists(receipt(version)):
+        version = prepare_dev_validation(read_lines(spark, lines), read_numbered_lines(spark, catalog), folder, seed)
+        output.files.create_text(receipt(version), "")
+    return version
+
+
+def _is_made_from(version: Version, rating_lines: DataFrame, catalog_lines: DataFrame) -> bool:
+    """Every line leaves its trace in the snapshots or in a quarantine, so those are the record of the inputs."""
+    tables = {name: rows.select("line") for name, rows in _quarantines(rating_lines, catalog_lines).items()}
+    tables["snapshots"] = _ratings_table(rating_lines, catalog_lines)
+    return all(_digest(rows) == _digest(version.table(name).select(*rows.columns)) for name, rows in tables.items())
+
+
+def _ratings_table(rating_lines: DataFrame, catalog_lines: DataFrame) -> DataFrame:
+    return parsing.describe_items(parsing.parse_ratings(rating_lines), parsing.parse_catalog(catalog_lines))
 
-    def build(draft: Draft) -> None:
-        _write_dev_validation(draft, read_lines(spark, lines), read_numbered_lines(spark, catalog), seed)
 
-    exports = [fingerprint(spark, [path]) for path in (lines, catalog)]
-    return Output(spark, folder).reuse_or_build(build, exports=exports, seed=seed)
+def _digest(rows: DataFrame) -> str:
+    """Equal for the same rows in any order."""
+    return str(rows.selectExpr("sum(CAST(xxhash64(*) AS decimal(38, 0)))").first()[0])
 
 
 def _write_dev_validation(draft: Draft, rating_lines: DataFrame, catalog_lines: DataFrame, seed: int) -> None:

@@ -1,12 +1,17 @@
+import duckdb
 import pytest
 
 from starfit.cli import main
 from starfit.functions.measures import rmse
 from starfit.plans.exports import studied_ratings, study_from_exports
-from starfit.queries import models_sql
+from starfit.plans.ingest import prepare_dev_validation
+from starfit.queries import models_sql, penalties_sql, streams_sql, tastes_sql
+from starfit.queries.loading_sql import DEV
+from starfit.sources import schemas
 from starfit.sources.outputs import Output
+from starfit.sources.tables import small_table
 from tests import odd_tables
-from tests.support import assert_matches_sql, finished_stages
+from tests.support import assert_matches_sql, assert_rows, finished_stages
 
 
 def run(command, **options):
@@ -68,16 +73,56 @@ def test_a_study_stores_the_settings_that_it_is_given(spark, odd_dir, exports, f
     assert set(zip(rows.split, rows.pred.notna())) == {("train", False), ("test", False), ("validation", True)}
 
 
+def test_a_study_at_its_usual_settings_carries_on_from_prepared_snapshots(spark, exports, tmp_path, folder):
+    numbered = (enumerate(path.read_text().removesuffix("\n").split("\n"), 50) for path in exports.values())
+    lines, catalog = (small_table(spark, rows, schemas.NUMBERED_TEXT) for rows in numbered)
+    prepared = str(tmp_path / "prepared")
+    prepare_dev_validation(lines, catalog, prepared)
+    rows = studied_ratings(study_from_exports(spark, *map(str, exports.values()), folder, snapshots=prepared))
+    assert finished_stages(prepared) == ["."]
+
+    connection, columns = duckdb.connect(), ", ".join(schemas.RATINGS.names)
+    connection.register("found", rows.toArrow())
+
+    def ask(sql):
+        return connection.execute(sql).fetchall()
+
+    for split in ("train", "test", "validation"):
+        ask(f"CREATE TABLE {split}_ratings AS SELECT {columns} FROM found WHERE split = '{split}'")
+    for kind, table in {"item": "item_shelves", "user": "user_segments"}.items():
+        core = getattr(tastes_sql, f"{kind.upper()}_CORE_RATINGS")
+        ask(f"CREATE TABLE {table} AS SELECT DISTINCT {kind}_id, {kind}_group FROM found")
+        assert not ask(f"SELECT {kind}_id FROM {table} GROUP BY ALL HAVING count(*) > 1")
+        assert not ask(f"FROM {table} WHERE ({kind}_group = 99) = ({kind}_id IN (SELECT {kind}_id FROM ({core})))")
+        assert not ask(f"FROM test_ratings ANTI JOIN train_ratings USING ({kind}_id)")
+
+    ((lam, _),) = ask(penalties_sql.TUNED_FULL_MODEL)
+    refit = f"WITH {DEV}, {models_sql.ladder('dev', 'validation_ratings', f'SELECT {lam}')}"
+    expected = ask(f"{refit} SELECT user_id, item_id, lam, mu + b_i + b_u + b_ui + b_iu FROM scored WHERE covered")
+    assert_rows(rows.where("split = 'validation'").select("user_id", "item_id", "lam", "pred"), expected)
+
+    prepare_dev_validation(lines.where("line_no > 50"), catalog, prepared)
+    assert finished_stages(prepared) == [".", "."]
+
+
 def test_different_streams_can_share_an_output_folder(spark, odd_dir, tmp_path, folder):
     lines, catalog, feed = tmp_path / "ratings.txt", tmp_path / "items.txt", f"{odd_dir}/rating_feed.parquet"
     lines.write_text("\n".join(odd_tables.RATING_LINES))
     catalog.write_text("\n".join(odd_tables.CATALOG_LINES))
     run("stream-ingest", lines=lines, catalog=catalog, output=folder)
-    run("stream-latest", feed=feed, output=folder)
+    for command in ("stream-latest", "stream-trends", "stream-revisions"):
+        run(command, feed=feed, output=folder, partitions=2)
+    assert_matches_sql(spark.read.parquet(f"{folder}/revisions").drop("batch"), streams_sql.RATING_REVISIONS, odd_dir)
     sizes = {"ratings": 6, "line_quarantine": len(odd_tables.RATING_LINES) - 6, "feed_quarantine": 9}
     assert {name: spark.read.parquet(f"{folder}/{name}").count() for name in sizes} == sizes
 
 
+def test_cross_validation_takes_its_number_of_folds(spark, odd_dir, folder, capsys):
+    run("cross-validate", tables=odd_dir, output=folder, folds=2)
+    assert Output(spark, folder).current().n_rows("results") == 8
+    assert "cv_rmse" in capsys.readouterr().out
+
+
 def test_a_query_can_be_published_and_shown(spark, odd_dir, folder, capsys):
     run("query", name="item_effect", tables=odd_dir, output=folder)
     assert_matches_sql(Output(spark, folder).current().table("item_effect"), models_sql.ITEM_EFFECT, odd_dir)
