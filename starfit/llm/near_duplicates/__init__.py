@@ -41,31 +41,43 @@ _SCREENING_MARGIN = 5
 class Similarity:
     """Documents are linked if their sets' intersection is at least `percent` of the union.
 
-    With the default bands, about five in a million pairs exactly at 80% go unnoticed, and fewer
-    than one in a hundred million at 85%. A lower `percent` needs more bands or fewer rows in each.
-    The settings for blocks bound what a task compares at once, and lose no link.
+    Bands are as long as they can be while at most `max_miss_rate` of the pairs exactly at the
+    threshold share none. By default that is 32 bands of 5 values, which miss three in a million
+    pairs at 80% and fewer than one in a hundred million at 85%. The settings for blocks bound what
+    a task compares at once, and lose no link.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    n_bands: int = 32
-    rows_per_band: int = 5
+    signature_length: int = 160
+    max_miss_rate: float = 5e-6
     block_documents: int = 256
     block_shingles: int = 500_000
     max_stray_blocks: int = 64
 
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100 or self._miss_rate(1) > self.max_miss_rate:
+            raise ValueError(f"signatures of {self.signature_length} values cannot find the pairs at {self.percent}%")
+
+    @property
+    def rows_per_band(self) -> int:
+        return max(n for n in range(1, self.signature_length + 1) if self._miss_rate(n) <= self.max_miss_rate)
+
+    def _miss_rate(self, rows_per_band: int) -> float:
+        return (1 - (self.percent / 100) ** rows_per_band) ** (self.signature_length // rows_per_band)
+
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set's size, digest and buckets, and as its `sketch` the last byte of every signature value."""
         for batch in in_steps(batches, "text"):
             shingles, bounds = shingle_sets(batch["text"], self.shingle_words)
-            signatures = superminhash(shingles, bounds, self.n_bands * self.rows_per_band)
+            signatures = superminhash(shingles, bounds, self.signature_length)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": np.diff(bounds),
                     "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)],
                     "sketch": [row.tobytes() for row in signatures.astype(np.uint8)],
-                    "buckets": list(band_keys(signatures, self.n_bands)),
+                    "buckets": list(band_keys(signatures, self.rows_per_band)),
                 }
             )
 
@@ -126,11 +138,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     regroup = partial(by_rare_shingles, texts=texts, shingle_words=similarity.shingle_words, percent=similarity.percent)
     linker = partial(Linker, regroup=regroup, max_stray_blocks=similarity.max_stray_blocks)
     screening = linker(distinct.select("id", "n_shingles", "sketch"), "sketch", similarity.screen)
-    clusters = screening.connect(_bucket_members(distinct).withColumn("load", seat))
+    clusters = screening.connect(_bucket_members(distinct).withColumns({"load": seat, "is_host": F.lit(True)}))
     members = clusters.unionByName(clusters.selectExpr("root AS id", "root").distinct()).join(distinct, "id")
     load = seat + F.least(F.col("n_shingles") / similarity.block_shingles, F.lit(1))
-    members, _ = checkpoint(members.select(F.col("root").alias("group"), "id", load.alias("load")))
-    roots = linker(texts, "text", similarity.verify).connect(members)
+    members = members.withColumn("load", load).selectExpr("root AS group", "id", "n_shingles AS size", "load")
+    roots = linker(texts, "text", similarity.verify).connect(checkpoint(members)[0].withColumn("is_host", F.lit(True)))
 
     of_sets = distinct.join(roots, "id", "left").selectExpr("digest", "coalesce(root, id) AS root")
     grouped = attach_bulky(signed.select("doc_id", "n_shingles", "digest"), of_sets, ["digest"])
@@ -139,8 +151,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """`(group, id)` for buckets of two or more. Of buckets with the very same members, one is enough."""
-    members = signed.select(F.explode("buckets").alias("group"), "id")
+    """`(group, id, size)` for buckets of two or more. Of buckets with the very same members, one is enough."""
+    members = signed.selectExpr("explode(buckets) AS group", "id", "n_shingles AS size")
     roll = F.expr("struct(count(*) AS n, min(id) AS first, bit_xor(xxhash64(id)) AS digest) AS roll")
     shared = members.groupBy("group").agg(roll).where("roll.n > 1")
     needed = Lookup(shared.groupBy("roll").agg(F.min("group").alias("group")).select("group"), ["group"])

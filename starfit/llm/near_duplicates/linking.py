@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfit.functions.measures import named
 from starfit.llm.arrays import in_steps, whole_groups
 from starfit.llm.near_duplicates.components import LINKS, components
 from starfit.operators.lookup import Lookup, attach
@@ -26,12 +27,21 @@ SimilarityTest = Callable[[pa.RecordBatch], Callable[[int], np.ndarray]]
 _TILE = ["group", "low", "high"]
 _VISITORS_PER_BLOCK = 32
 
+# The sides of an unsettled group, and whom each meets. Main members are linked already, and guests cannot be.
+_MEETS = {
+    "stray_hosts": ("stray_hosts", "stray_guests", "main_hosts", "main_guests"),
+    "stray_guests": ("stray_hosts", "main_hosts"),
+    "main_hosts": ("stray_hosts", "stray_guests"),
+    "main_guests": ("stray_hosts",),
+}
+
 
 @dataclass(frozen=True)
 class Linker:
     """`evidence` has one row per `id` with the columns that `test` reads, of which `bulk` is the large one.
 
-    `regroup` takes ids and returns smaller groups `(group, id)` that still hold all their similar pairs.
+    `regroup` takes ids and returns smaller groups `(group, id, is_host)` such that any two similar
+    ids share a group in which one of them is a host.
     """
 
     evidence: DataFrame
@@ -41,30 +51,32 @@ class Linker:
     max_stray_blocks: float
 
     def connect(self, members: DataFrame) -> DataFrame:
-        """The `components` of the similar pairs among `(group, id, load)`. A load of 1 fills a block.
+        """The `components` of the similar pairs among `(group, id, size, load, is_host)`. A load of 1 fills a block.
 
-        Groups are cut into blocks, which are linked one by one, and a few members of each visit a
-        second block. That settles a group of near copies in linear time, however large it is. Members
-        left outside their group's main component, the strays, then meet every other block, so that no
-        link is lost. That is quadratic in the strays, so a group with very many is first regrouped.
+        Groups are cut into blocks, which are linked one by one. A few members of each visit a second
+        block, and the group's smallest member visits all. That settles near copies, and pages around
+        a template, in linear time however many they are. Members left outside their group's main
+        component, the strays, then meet every block that can hold a partner, so that no link is lost.
+        That is quadratic in the stray hosts, so a group with very many is first regrouped.
         """
-        sizes = aggregated(members, ["group"], {"n_blocks": "ceil(sum(load))"})
+        sizes = aggregated(members, ["group"], {"n_blocks": "ceil(sum(load))", "smallest": "min(struct(size, id)).id"})
         members, measured = checkpoint(attach(members, sizes), n_divided="count_if(n_blocks > 1)")
         own, other = "pmod(xxhash64(id), n_blocks)", "pmod(xxhash64(id, 1), n_blocks)"
         visits = f"{own} != {other} AND abs(xxhash64(id, 2) / pow(2, 63)) < {_VISITORS_PER_BLOCK} * load"
-        blocks = members.selectExpr("group", "id", f"explode(if({visits}, array({own}, {other}), array({own})))")
+        seats = f"if(id = smallest, sequence(0, n_blocks - 1), if({visits}, array({own}, {other}), array({own})))"
+        blocks = members.selectExpr("group", "id", f"explode({seats})")
         found = components(self._links(blocks.selectExpr("group", "col AS low", "col AS high", "id", "id AS root")))
         if not measured["n_divided"]:
             return found
 
-        is_crowd = F.col("n_stray") > self.max_stray_blocks
+        is_crowd = F.col("n_stray_hosts") > self.max_stray_blocks
         members = _unsettled(members.where("n_blocks > 1"), found).withColumn("is_crowd", is_crowd)
         members, measured = checkpoint(members, n_crowded="count_if(is_crowd)")
         more = []
         if measured["n_crowded"] < measured["n_rows"]:
             more.append(self._links(_stray_tiles(members.where("NOT is_crowd"))))
         if measured["n_crowded"]:
-            crowd = members.where("is_crowd").select("id", "load").distinct()
+            crowd = members.where("is_crowd").select("id", "size", "load").distinct()
             more.append(replace(self, max_stray_blocks=math.inf).connect(self.regroup(crowd).join(crowd, "id")))
         return components(union_all([found, *more])) if more else found
 
@@ -77,27 +89,33 @@ class Linker:
 
 
 def _unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Members of groups with several components: their `root`, the `main` one, and each side's number of blocks."""
-    members = members.join(found, "id", "left").selectExpr("group", "id", "load", "coalesce(root, id) AS root")
-    members, _ = checkpoint(members)
-    loads = members.groupBy("group", "root").agg(F.sum("load").alias("load"))
-    layouts = loads.groupBy("group").agg(
-        F.expr("count(*) AS n_components"),
-        F.expr("max_by(root, struct(load, root)) AS main"),
-        F.expr("ceil(max(load)) AS n_main"),
-        F.expr("ceil(sum(load) - max(load)) AS n_stray"),
-    )
-    layouts = Lookup(layouts.where("n_components > 1"), ["group"], ["main", "n_main", "n_stray"])
-    return attach(members, layouts, how="inner")
+    """Members of groups with several components: their `root`, their `side`, and each side's number of blocks."""
+    members = members.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    members, _ = checkpoint(members.select("group", "id", "size", "load", "is_host", "root"))
+    roles = named(hosts="sum(if(is_host, load, 0))", guests="sum(if(is_host, 0, load))")
+    loads = members.groupBy("group", "root").agg(*roles)
+    main = "max(struct(hosts + guests AS load, root, hosts, guests))"
+    totals = loads.groupBy("group").agg(*named(n="count(*)", main=main, hosts="sum(hosts)", guests="sum(guests)"))
+    layout = {"main_root": "main.root"}
+    for role in ("hosts", "guests"):
+        layout |= {f"n_main_{role}": f"ceil(main.{role})", f"n_stray_{role}": f"ceil({role} - main.{role})"}
+    layouts = Lookup(totals.where("n > 1").select("group", *named(layout)), ["group"], layout)
+    side = F.expr("concat(if(root = main_root, 'main_', 'stray_'), if(is_host, 'hosts', 'guests'))")
+    return attach(members, layouts, how="inner").withColumn("side", side)
 
 
 def _stray_tiles(members: DataFrame) -> DataFrame:
-    """Tiles of two blocks each, `low` and `high`. Strays have the first blocks; two main blocks never meet."""
-    meetings = members.selectExpr(
-        "*",
-        "if(root = main, n_stray + pmod(xxhash64(id), n_main), pmod(xxhash64(id), n_stray)) AS block",
-        "explode(sequence(0, n_stray - 1 + if(root = main, 0, n_main))) AS other",
-    )
+    """Tiles of two blocks each, `low` and `high`. Every fourth block number belongs to the same side."""
+    own, met, step = [], [], len(_MEETS)
+    blocks = {
+        side: f"if(n_{side} > 0, sequence({n}, {step} * n_{side} - 1, {step}), array())"
+        for n, side in enumerate(_MEETS)
+    }
+    for n, (side, others) in enumerate(_MEETS.items()):
+        own.append(f"WHEN '{side}' THEN {n} + {step} * pmod(xxhash64(id), n_{side})")
+        met.append(f"WHEN '{side}' THEN concat({', '.join(blocks[other] for other in others)})")
+    own, met = (f"CASE side {' '.join(cases)} END" for cases in (own, met))
+    meetings = members.selectExpr("*", f"{own} AS block", f"explode({met}) AS other")
     return meetings.selectExpr("group", "least(block, other) AS low", "greatest(block, other) AS high", "id", "root")
 
 

@@ -3,6 +3,9 @@
 It is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008.
 With shingles ordered from rare to common, the first one that two similar sets share comes early in
 both. Boilerplate comes last, so it groups only documents that hold little else.
+
+What follows that shingle bounds the overlap. A member is a host if that is enough for a partner of
+its own size. The smaller of two similar sets always is one, so the other members need not meet.
 """
 
 from __future__ import annotations
@@ -22,7 +25,11 @@ from starfit.sources.scratch import checkpoint, checkpoint_columnar
 
 
 def by_rare_shingles(ids: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """`(group, id)` such that any two of `ids` whose `texts` are similar share a group."""
+    """`(group, id, is_host)` such that any two of `ids` whose `texts` are similar share a group, one as its host."""
+
+    def may_match(other_size: str) -> str:
+        return f"{100 + percent} * (size - n_before) >= {percent} * (size + {other_size})"
+
     listed = partial(_list_shingles, shingle_words=shingle_words)
     texts = attach(texts, Lookup(ids, ["id"]), how="left_semi", skewed=False)
     shingles, _ = checkpoint_columnar(texts.mapInArrow(listed, "id bigint, size bigint, group bigint"))
@@ -32,13 +39,14 @@ def by_rare_shingles(ids: DataFrame, texts: DataFrame, shingle_words: int, perce
     order = named(n_before=f"row_number() {by_rarity} - 1", previous=f"lag(group) {by_rarity}")
     most_shared = "100 * (size - n_before)"
     early = attach(shingles, counts).select("*", *order).where(f"count > 1 AND {most_shared} >= {percent} * size")
-    early, _ = checkpoint(early)
+    early, _ = checkpoint(early.selectExpr("*", f"{may_match('size')} AS is_host"))
 
     # Members that all have the same shingle before this one have already met there.
     is_new = "count(*) > 1 AND (min(n_before) = 0 OR min(previous) < max(previous))"
-    groups = early.groupBy("group").agg(*named(fewest_before="min(n_before)", is_new=is_new)).where("is_new")
-    members = attach(early, Lookup(groups, ["group"], ["fewest_before"]), how="inner")
-    return members.where(f"{most_shared} >= {percent} * (size + fewest_before)").select("group", "id")
+    least = named(fewest_before="min(n_before)", smallest_host="min(size) FILTER (WHERE is_host)", is_new=is_new)
+    groups = Lookup(early.groupBy("group").agg(*least).where("is_new"), ["group"], ["fewest_before", "smallest_host"])
+    members = attach(early, groups, how="inner").where(f"{most_shared} >= {percent} * (size + fewest_before)")
+    return members.where(may_match("smallest_host")).select("group", "id", "is_host")
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:

@@ -76,9 +76,10 @@ def _make_offers(signatures: np.ndarray, owners: np.ndarray, states: np.ndarray)
             return
 
 
-def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
-    """A hash of each band of each signature. The band's number is part of it."""
-    bands = signatures.reshape(len(signatures), n_bands, -1)
+def band_keys(signatures: np.ndarray, rows_per_band: int) -> np.ndarray:
+    """A hash of each whole band of each signature. The band's number is part of it."""
+    n_bands = signatures.shape[1] // rows_per_band
+    bands = signatures[:, : n_bands * rows_per_band].reshape(len(signatures), n_bands, rows_per_band)
     keys = scrambled(np.arange(1, n_bands + 1, dtype=np.uint64))
     for row in range(bands.shape[2]):
         keys = scrambled(keys + bands[:, :, row])

@@ -9,6 +9,7 @@ from starfit.llm.near_duplicates import Similarity, drop_near_duplicates, linkin
 from starfit.llm.near_duplicates.components import LINKS, components
 from starfit.llm.near_duplicates.prefixes import by_rare_shingles
 from starfit.llm.near_duplicates.signatures import superminhash
+from starfit.llm.tables import read_table
 from starfit.sources.tables import small_table
 from tests.llm.support import documents, odd_documents, one_per_id, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows
@@ -22,14 +23,14 @@ def least_reachable(ids, links):
     return {n: min(group) for n, group in groups.items()}
 
 
-def by_brute_force(rows, shingle_words=5):
+def by_brute_force(rows, shingle_words=5, percent=80):
     def shingles(text):
         words = (text or "").encode().lower().split()
         return {tuple(words[n : n + shingle_words]) for n in range(max(len(words) - shingle_words + 1, 1)) if words}
 
     sets = {doc_id: shingles(text) for doc_id, text, *_ in rows if doc_id is not None}
     pairs = combinations([n for n in sets if sets[n]], 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     roots = least_reachable(sets, links)
     return [(n, len(shingles(text)), roots.get(n), roots.get(n) == n) for n, text, *_ in rows]
 
@@ -94,6 +95,56 @@ def test_a_crowd_that_shares_only_boilerplate_falls_apart(spark):
     assert_rows(by_rare_shingles(texts.select("id"), texts, 5, 80).select("id"), [(7,), (300,)])
 
 
+@pytest.fixture
+def text_copies(monkeypatch):
+    """How many texts each step of the verification sends to its tiles."""
+
+    def counted(linker, tiles, links=linking.Linker._links):
+        if linker.bulk == "text":
+            n_copies.append(tiles.count())
+        return links(linker, tiles)
+
+    n_copies = []
+    monkeypatch.setattr(linking.Linker, "_links", counted)
+    return n_copies
+
+
+@pytest.mark.parametrize("n_pages", [3000, 6000])
+def test_pages_around_a_bare_template_take_linear_work(spark, text_copies, n_pages):
+    template = prose("template", 104)
+    rows = [(n_pages, template), *[(n, f"{template} {n} {prose(n, 17)}") for n in range(n_pages)]]
+    assert_rows(near_duplicate_groups(documents(spark, rows)).groupBy("component_id").count(), [(0, n_pages + 1)])
+    assert sum(text_copies) < 1.2 * n_pages
+
+
+def test_pages_meet_only_their_template_when_a_smaller_outsider_hides_it(spark, text_copies):
+    rows = [(0, prose("template", 80)), (1, prose("template", 104))]
+    rows += [(n, f"{rows[1][1]} {n} {prose(n, 17)}") for n in range(2, 3000)]
+    found = near_duplicate_groups(documents(spark, rows), Similarity(block_documents=32))
+    assert_rows(found.groupBy("component_id").count(), [(0, 1), (1, 2999)])
+    assert sum(text_copies) < 6 * len(rows)
+
+
+def test_hosts_and_guests_of_all_sizes_are_grouped_as_by_brute_force(spark):
+    chance, parts = random.Random(3), [prose(("part", n), 9) for n in range(12)]
+    pages = [[prose("template", 80), *chance.sample(parts, 2), prose(n, chance.randrange(14))] for n in range(150)]
+    rows = list(enumerate(map(" ".join, pages)))
+    expected = by_brute_force(rows)
+    assert 30 < sum(kept for *_, kept in expected) < 130
+    similarity = Similarity(block_documents=3, max_stray_blocks=0)
+    assert_rows(near_duplicate_groups(documents(spark, rows), similarity), expected)
+
+
+def test_bands_follow_the_threshold(spark):
+    assert [Similarity(percent=percent).rows_per_band for percent in (50, 80, 100)] == [2, 5, 160]
+    with pytest.raises(ValueError, match="cannot find"):
+        Similarity(percent=5)
+    rows = [(n, f"{prose(n // 2, 54)} {prose((n, 'own'), 25)}") for n in range(120)]
+    expected = by_brute_force(rows, percent=50)
+    assert sum(kept for *_, kept in expected) == 60
+    assert_rows(near_duplicate_groups(documents(spark, rows), Similarity(percent=50)), expected)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rows = [(1, prose("exact", 104)), (2, prose("exact", 84)), (3, prose("under", 104)), (4, prose("under", 83))]
     rows += [(5, "Two words"), (6, "two\n\nWORDS "), (7, "É"), (8, "é"), (9, ""), *odd_documents()]
@@ -109,3 +160,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 def test_the_sample_documents(spark, medium_dir, plan_log):
     assert_matches_sql(queries.near_duplicates(spark, medium_dir), queries_sql.NEAR_DUPLICATE_GROUPS, medium_dir)
     plan_log.assert_scalable()
+
+
+def test_the_sample_documents_by_brute_force(spark, small_dir):
+    rows = read_table(spark, small_dir, "documents").collect()
+    assert_rows(queries.near_duplicates(spark, small_dir), by_brute_force(rows, shingle_words=4))
