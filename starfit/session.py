@@ -39,10 +39,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def with_partitions(spark: SparkSession, n_partitions: int | None) -> SparkSession:
     """A session like `spark` with its own number of shuffle partitions, or `spark` itself for None."""
-    if n_partitions is None:
-        return spark
+    return spark if n_partitions is None else with_settings(spark, {PARTITIONS_SETTING: str(n_partitions)})
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, so that no other job is affected by them."""
     session = spark.newSession()
-    for name, value in {**spark.conf.getAll, PARTITIONS_SETTING: str(n_partitions)}.items():
+    for name, value in {**spark.conf.getAll, **settings}.items():
         if session.conf.get(name, None) != value:
             session.conf.set(name, value)
     return session
