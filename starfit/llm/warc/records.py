@@ -1,44 +1,44 @@
-"""WARC files as a table of records."""
+"""WARC files as a table of records.
+
+Odd input: an empty file or folder has no records, and bytes between records are passed over. A
+record without a readable length has an empty block. One that a file's end cuts short is kept as far
+as it goes. Where compressed data breaks off, one null record stands for the rest of the file.
+"""
 
 from __future__ import annotations
 
 import gzip
 import io
 import re
-import string
 import zlib
 from collections.abc import Iterable, Iterator
+from decimal import Decimal
+from functools import partial
 from itertools import takewhile
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.llm.arrays import STEP_BYTES
+from starfit.llm.warc.files import map_files
 
-MAX_WHOLE_BYTES = 64 * 2**20
+# A row of Spark ends at 2 GB.
+MAX_RECORD_BYTES = 2**31 - 2**24
 
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
-_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,9})\b")
-_HADOOP_S3_SCHEME = re.compile(r"^s3[an]:")
+_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:\s*([0-9]+)\b")
 
 
-def read_records(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
+def read_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """The bytes of every `record` in plain or gzipped WARC files.
 
-    Spark hands a task the files of up to `max_whole_bytes` in one piece. The task streams larger ones
-    through Arrow's file systems, so its memory depends on the longest record and not on the file.
-    For a store that only Spark can read, raise the limit; Spark's own is 2 GB.
-
-    Where compressed data breaks off, one null record stands for the rest of the file.
+    A task streams one file, so its memory depends on the longest record and not on the file. A
+    record that does not fit `max_record_bytes`, by default the most that a row can hold, keeps its
+    beginning and shows as `is_truncated`. The records after it are read as usual.
     """
-    files = spark.read.format("binaryFile").load(path)
-    whole = files.where(F.col("length") <= max_whole_bytes).select("content")
-    streamed = files.where(F.col("length") > max_whole_bytes).select(F.col("_metadata.file_path").alias("uri"))
-    return whole.unionByName(streamed, allowMissingColumns=True).mapInArrow(_split_files, "record binary")
+    return map_files(spark, path, partial(_records_of, max_bytes=max_record_bytes), "record binary")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     parts = parts.withColumns({"fields": _header_list(warc_head), "http_head": http_head})
 
     fields = F.col("fields")
-    block_end = block_start.cast("long") + header(fields, "content-length").try_cast("int")
+    block_end = F.try_add(block_start, header(fields, "content-length").try_cast("long"))
     is_cut_short = F.coalesce(block_end > F.length("record"), F.lit(True))
     n_payload_bytes = F.greatest(F.least(block_end, F.length("record")) - payload_start, F.lit(0)).cast("int")
     parsed = F.struct(
@@ -94,19 +94,10 @@ def _header_list(head: Column) -> Column:
     return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)")), field)
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content, uri in zip(batch["content"], batch["uri"].to_pylist()):
-            with io.BufferedReader(_open(uri) if uri else pa.BufferReader(content.as_buffer())) as stored:
-                stream = gzip.open(stored) if stored.peek().startswith(_GZIP_MAGIC) else stored
-                for records in _in_steps(_split(stream)):
-                    yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
-
-def _open(uri: str) -> pa.NativeFile:
-    """Spark leaves the characters of a URI that are beyond ASCII unescaped, which Arrow refuses."""
-    store, path = FileSystem.from_uri(quote(_HADOOP_S3_SCHEME.sub("s3:", uri), safe=string.punctuation))
-    return store.open_input_stream(path, compression=None)
+def _records_of(stored: io.BufferedReader, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    stream = gzip.open(stored) if stored.peek().startswith(_GZIP_MAGIC) else stored
+    for records in _in_steps(_split(stream, max_bytes)):
+        yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
 
 def _in_steps(records: Iterable[bytes | None]) -> Iterator[list[bytes | None]]:
@@ -122,13 +113,18 @@ def _in_steps(records: Iterable[bytes | None]) -> Iterator[list[bytes | None]]:
         yield step
 
 
-def _split(stream: io.BufferedIOBase) -> Iterator[bytes | None]:
+def _split(stream: io.BufferedIOBase, max_bytes: int) -> Iterator[bytes | None]:
     """Blocks are read by their stated length, so a payload may itself look like a record."""
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
-                head = line + b"".join(takewhile(bytes.strip, stream))
-                length = _CONTENT_LENGTH.search(head)
-                yield head + b"\r\n" + stream.read(int(length[1]) if length else 0)
+                record = bytearray().join([line, *takewhile(bytes.strip, stream), b"\r\n"])
+                length = _CONTENT_LENGTH.search(record)
+                # Unlike `int`, this reads any number of digits.
+                n_left = int(Decimal(length[1].decode())) if length else 0
+                while n_left and (piece := stream.read(min(n_left, STEP_BYTES))):
+                    record += piece[: max(max_bytes - len(record), 0)]
+                    n_left -= len(piece)
+                yield bytes(record)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None

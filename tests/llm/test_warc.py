@@ -2,11 +2,12 @@
 
 import gzip
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from starfit.llm.warc.records import MAX_WHOLE_BYTES, parse_records, read_records
+from starfit.llm.warc.records import parse_records, read_records
 from starfit.llm.warc.revisits import resolve_revisits
 from starfit.llm.warc.urls import canonical_url
 from starfit.sources.tables import small_table
@@ -49,31 +50,51 @@ def test_spellings_of_an_address(spark):
     assert_rows(table.select("url", canonical_url(F.col("url"))), spellings)
 
 
-@pytest.mark.parametrize("max_whole_bytes", [MAX_WHOLE_BYTES, 0])
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
-def test_files_are_split_by_the_stated_lengths(spark, tmp_path, pack, max_whole_bytes):
+def test_files_are_split_by_the_stated_lengths(spark, tmp_path, pack):
     payloads = [b"", b"\xff\xfe\r\n\r\n" + record("inner", "http://x", 0, 200), bytes(range(256)) * 9000]
     records = [record(n, "<http://é.example/>", n, 200, ["X: caf\xe9", " au lait"], p) for n, p in enumerate(payloads)]
     (tmp_path / "crawl.warc").write_bytes(b"".join(pack(each + b"\r\n\r\n") for each in records))
-    found = parse_records(read_records(spark, str(tmp_path), max_whole_bytes))
+    found = parse_records(read_records(spark, str(tmp_path)))
     found = found.selectExpr("url", "headers[0].value", "payload")
     assert_rows(found, [("http://é.example/", "café au lait", payload) for payload in payloads])
 
 
-def test_a_large_file_among_small_ones_is_never_loaded_whole(spark, tmp_path):
-    records = [record(n, "http://x", n, 200, payload=b"%d" % n * 3000) for n in range(400)]
-    (tmp_path / "small.warc").write_bytes(records[0])
+def test_files_of_any_size_and_name_are_read_alike_on_a_path_that_only_spark_can_open(spark, tmp_path):
+    inner = b"\r\n\r\n" + record("inner", "http://x", 0, 200)
+    records = [record(n, "http://x", n, 200, payload=random.Random(n).randbytes(2**20) + inner) for n in range(70)]
     (tmp_path / "empty.warc").write_bytes(b"")
-    (tmp_path / "100% of a café+crawl.warc").write_bytes(b"\r\n\r\n".join(records[1:]))
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 10_000}):
-        assert_rows(read_records(spark, str(tmp_path), max_whole_bytes=10_000), zip(records))
-
-
-@pytest.mark.parametrize("max_whole_bytes", [MAX_WHOLE_BYTES, 0])
-def test_a_file_that_breaks_off_keeps_its_earlier_records(spark, tmp_path, max_whole_bytes):
+    (tmp_path / "small").write_bytes(records[0])
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1:3])))
+    (tmp_path / "not packed.warc.gz").write_bytes(records[3] + b"\r\n")
+    (tmp_path / "100% of a crawl+.warc").write_bytes(b"\r\n\r\n".join(records[4:]))
+    mount = {"fs.viewfs.mounttable.archive.link./crawl": tmp_path.as_uri()}
+    with settings(spark, {**mount, "spark.sql.files.maxPartitionBytes": "1m"}):
+        found = read_records(spark, "viewfs://archive/crawl")
+        assert found.sparkSession is spark
+        assert_rows(found.select(F.length("record"), F.crc32("record")), [(len(r), zlib.crc32(r)) for r in records])
+
+
+def test_the_stated_bytes_are_stepped_over_however_long_the_length_or_the_record(spark, tmp_path):
+    payload = b"." * 3000 + b"\r\n\r\n" + record("inner", "http://x", 0, 200)
+    padded, after, endless = (record(name, "http://x", 0, 200, payload=payload) for name in "abc")
+    padded = padded.replace(b"Content-Length: ", b"Content-Length: 000000", 1)
+    endless = endless.replace(b"Content-Length: ", b"Content-Length: " + b"9" * 30, 1)
+    (tmp_path / "crawl.warc").write_bytes(b"\r\n\r\n".join([padded, after, endless]))
+    found = parse_records(read_records(spark, str(tmp_path))).select("record_id", "status", "is_truncated", "payload")
+    assert_rows(found, [(name, 200, name == "c", payload) for name in "abc"])
+    found = parse_records(read_records(spark, str(tmp_path), max_record_bytes=1000))
+    assert_rows(found.select("record_id", "status", "is_truncated"), [(name, 200, True) for name in "abc"])
+
+
+def test_an_empty_folder_has_no_records(spark, tmp_path):
+    assert_rows(resolve_revisits(parse_records(read_records(spark, str(tmp_path)))), [])
+
+
+def test_a_file_that_breaks_off_keeps_its_earlier_records(spark, tmp_path):
     whole, broken = (gzip.compress(record(name, "http://x", 0, 200)) for name in ("whole", "broken"))
     (tmp_path / "crawl.warc.gz").write_bytes(whole + broken[:40])
-    found = parse_records(read_records(spark, str(tmp_path), max_whole_bytes))
+    found = parse_records(read_records(spark, str(tmp_path)))
     assert_rows(found.select("record_id", "is_truncated"), [("whole", False), (None, True)])
 
 
@@ -110,6 +131,12 @@ def test_validators_and_odd_rows(spark):
     assert_rows(resolved(spark, []), [])
 
 
+def test_a_very_long_payload_is_resolved_whole(spark):
+    payload = random.Random(0).randbytes(6 * 2**20)
+    found = resolved(spark, [record("a", "http://x", 1, 200, payload=payload), record("b", "http://x", 2, 304)])
+    assert_rows(found.select(F.length("payload"), F.crc32("payload")), [(len(payload), zlib.crc32(payload))])
+
+
 def test_only_permitted_headers_are_merged(spark):
     stored = ["Content-Length: 4", "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b", "X-Hop: old", "Vary: *"]
     own = ["Content-Length: 0", "set-cookie: c", "Set-Cookie: d", "Connection: close, X-Hop", "X-Hop: new", "Age: 5"]
