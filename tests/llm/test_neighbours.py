@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from starfit.llm import queries
-from starfit.llm.neighbours import CollisionIndex, CollisionSearch, nearest_neighbours
+from starfit.llm import neighbours, queries
+from starfit.llm.neighbours import nearest_neighbours
+from starfit.llm.neighbours.cells import shard_by_direction
+from starfit.llm.neighbours.collisions import CollisionIndex, CollisionSearch, Windows
 from starfit.llm.tables import SCHEMAS, read_table
 from starfit.sources.tables import small_table
 from tests.llm.support import with_clashing_columns
@@ -37,8 +39,47 @@ def test_only_a_small_share_of_the_vectors_collides_often_enough_to_be_verified(
     vectors = np.random.default_rng(0).normal(size=(8000, 64))
     index = CollisionIndex(np.arange(8000), vectors / np.linalg.norm(vectors, axis=1)[:, None], CollisionSearch())
     centres = index.directions @ index.points[0]
-    assert (index.collisions(centres, index.first_radius) >= index.threshold).mean() < 0.1
-    assert (index.collisions(centres, 0.5) <= index.collisions(centres, 0.6)).all()
+    assert (Windows(index, centres).widen(index.first_radius) >= index.threshold).mean() < 0.1
+
+
+def test_widening_counts_as_the_definition_does_and_reads_no_entry_twice():
+    index = CollisionIndex(np.arange(500), np.random.default_rng(0).normal(size=(500, 8)), CollisionSearch())
+    centres = index.directions @ index.points[0]
+    gaps, windows = np.abs(index.points @ index.directions.T - centres), Windows(index, centres)
+    for radius in (0.01, 0.1, 0.2, 1.2, 1.3, 9):
+        assert (windows.widen(radius) == (gaps <= 1.4 * radius).sum(axis=1)).all()
+        assert windows.n_read <= windows.collisions.sum()
+
+
+def test_clustered_queries_visit_a_falling_share_of_the_shards(spark, monkeypatch):
+    def counted(shards, routed, search, visit=neighbours._search):
+        n_visits.append(routed.selectExpr("avg(size(shards))").first()[0])
+        return visit(shards, routed, search)
+
+    monkeypatch.setattr(neighbours, "_search", counted)
+    chance, shares = np.random.default_rng(0), []
+    for n_shards in (10, 60):
+        n_visits, n_vectors = [], 200 * n_shards
+        vectors = chance.normal(size=(n_vectors // 100, 32)).repeat(100, axis=0)
+        vectors = (vectors + 0.2 * chance.normal(size=vectors.shape)).astype(np.float32).astype(float)
+        table = small_table(spark, enumerate(vectors), SCHEMAS["embeddings"])
+        found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), CollisionSearch(shard_vectors=200))
+        assert recall(found.toPandas().groupby("query_id").vec_id.agg(list).to_dict(), vectors) >= 0.95
+        shares.append(sum(n_visits) / n_shards)
+    assert shares[1] < shares[0] / 3 < 0.1
+
+
+def test_a_third_of_equal_vectors_is_spread_and_ties_go_to_the_least_ids(spark):
+    chance = np.random.default_rng(1)
+    vectors = chance.integers(-9, 9, size=(900, 6)) * chance.integers(1, 4, size=(900, 1))
+    vectors[::3] = 20
+    table = small_table(spark, enumerate(vectors.astype(float)), SCHEMAS["embeddings"])
+    search = CollisionSearch(shard_vectors=60, sample_components=2000)
+    assert max(n for _, n in shard_by_direction(table, search).vectors.groupBy("shard").count().collect()) < 100
+    found = nearest_neighbours(table, table.where("vec_id % 10 = 0"), search).toPandas().sort_values("rank")
+    found = found.groupby("query_id").vec_id.agg(list).to_dict()
+    assert recall(found, vectors) >= 0.95
+    assert all(found[query] == by_brute_force(vectors, query) for query in range(0, 900, 30))
 
 
 def test_the_sample_embeddings_in_one_shard_and_in_many(spark, small_dir, plan_log):
