@@ -15,8 +15,8 @@ adds nothing to the patterns, and no documents give no rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.arrays import in_steps, run_bounds, step_bounds
+from starfit.llm.personal_data.contrasts import contrasts
 from starfit.llm.personal_data.crf import Weights, fit
 from starfit.llm.personal_data.patterns import KINDS, Span, match_hints, match_patterns
 from starfit.llm.personal_data.tokens import N_FEATURES, Tokens
@@ -39,6 +40,8 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 # Little enough text for the messages of all its tokens to stay in the processor's cache.
 _TAGGED_BYTES_PER_STEP = 2**18
 
+_CERTAIN = 0.9
+
 
 @dataclass(frozen=True)
 class TrainingSample:
@@ -46,11 +49,13 @@ class TrainingSample:
 
     About `n_documents` are drawn by a hash of their text and cut into passages. Of those with a span
     and of those without, about a third of `max_passages` each are drawn, and never more than it in all.
+    If they hold credentials, `n_contrasts` sets of short variants are added.
     """
 
     n_documents: int = 20_000
     max_passages: int = 750
     passage_chars: int = 600
+    n_contrasts: int = 150
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,13 @@ class Tagger:
         known = _labels(tokens, [passed for passed, _ in matches], self.kinds)
         allowed[:, known > 0] = np.eye(len(allowed), dtype=bool)[:, known[known > 0]]
 
-        marginals = self.weights.infer(tokens.graph(), allowed).marginals
+        # A mention that is certain by itself is held fixed, so that no number of bare ones can outvote it.
+        graph, mentions = tokens.graph(), tokens.mentions
+        alone = self.weights.alone(graph.features[:, mentions]) * allowed[:, mentions]
+        certainty = np.where(known[mentions] > 0, 1, alone[1:].max(axis=0))
+        allowed[0, mentions[certainty >= _CERTAIN]] = False
+
+        marginals = self.weights.infer(replace(graph, skips=tokens.skips(certainty)), allowed).marginals
         labels = np.zeros(len(tokens), int)
         added = np.flatnonzero((marginals[1:].max(axis=0) >= self.min_probability) & (known == 0))
         labels[added] = 1 + marginals[1:, added].argmax(axis=0)
@@ -116,12 +127,14 @@ def train_tagger(docs: DataFrame, annotations: str | None = None, sample: Traini
     if not any(spans):
         return Tagger()
     kinds = (*KINDS, *sorted({span.kind for of_passage in spans for span in of_passage} - set(KINDS)))
-    tokens = Tokens(passages["text"].combine_chunks())
+    examples = list(zip(passages["text"].to_pylist(), spans))
+    texts, spans = zip(*examples, *contrasts(examples, sample.n_contrasts))
+    tokens = Tokens(pa.array(texts))
     labels = _labels(tokens, spans, kinds)
     return Tagger(kinds, fit(tokens.graph(), labels, 1 + len(kinds), N_FEATURES) if labels.any() else None)
 
 
-def _labels(tokens: Tokens, spans: list[list[Span]], kinds: tuple[str, ...]) -> np.ndarray:
+def _labels(tokens: Tokens, spans: Sequence[list[Span]], kinds: tuple[str, ...]) -> np.ndarray:
     labels = np.zeros(len(tokens), int)
     for text, of_text in enumerate(spans):
         for span in of_text:

@@ -53,6 +53,11 @@ class Weights:
     chain: np.ndarray
     skip: np.ndarray
 
+    def alone(self, features: np.ndarray) -> np.ndarray:
+        """The label probabilities of tokens that stand between two plain ones, without any skip edge."""
+        chained = self.chain[0] + self.chain[:, 0]
+        return _normalised(_exp(sum(self.feature.take(row, axis=1) for row in features) + chained[:, None]))
+
     def infer(self, graph: Graph, allowed: np.ndarray | bool = True) -> Beliefs:
         """Loopy belief propagation. Labels that are not `allowed` for a token get probability 0."""
         own = _exp(sum(self.feature.take(row, axis=1) for row in graph.features)) * allowed

@@ -16,7 +16,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
 # The words that a credential is usually assigned to, and a value that is long enough to be one.
-_ASSIGNMENT = re.compile(r"(?i:key|password|secret|token)[^\w:=]{0,8}[:=]\W{0,8}([A-Za-z0-9_-]{16,})")
+CREDENTIAL_NAMES = ("apikey", "key", "passwd", "password", "secret", "token")
+ASSIGNMENT = re.compile(
+    rf"(?i:{'|'.join(CREDENTIAL_NAMES)})(?P<sign>[^\w:=]{{0,8}}[:=]\W{{0,8}})(?P<value>[A-Za-z0-9_-]{{16,}})"
+)
 
 
 class Span(NamedTuple):
@@ -40,8 +43,9 @@ def match_patterns(text: str) -> tuple[list[Span], list[Span]]:
 
 def match_hints(text: str) -> list[Span]:
     """Assigned values that mix letters and digits, as `secret`. They are examples to learn from, not findings."""
-    matches = _ASSIGNMENT.finditer(text) if _DIGIT.search(text) else []
-    return [Span("secret", *match.span(1)) for match in matches if _DIGIT.search(match[1]) and not match[1].isdigit()]
+    matches = ASSIGNMENT.finditer(text) if _DIGIT.search(text) else []
+    mixed = [match for match in matches if _DIGIT.search(match["value"]) and not match["value"].isdigit()]
+    return [Span("secret", *match.span("value")) for match in mixed]
 
 
 def _is_ip(match: str) -> bool:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import string
+import zlib
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +30,18 @@ _SHAPE = bytes.maketrans(
     b"9" * 10 + b"A" * 26 + b"a" * (26 + 0x80),
 )
 
-# Random strings keep changing between digits and letters. They all count as one word of one shape,
-# or the field would learn each example by heart instead of where such strings stand.
-_RANDOM_STRING = r"^([^@]*[0-9][A-Za-z]){4}[^@]*$"
-_RANDOM_FEATURE = 1
+# An opaque string is long and mixes digits with letters, or keeps changing between them. All count as
+# one word of one shape, or the field would learn each example by heart instead of where it stands.
+_LONG_AND_MIXED = (r"^[A-Za-z0-9_-]{16,}\)*$", r"[0-9]", r"[A-Za-z]")
+_CHANGING = r"^([^@]*[0-9][A-Za-z]){4}[^@]*$"
+_OPAQUE_FEATURE = 1
 
-_PUNCTUATION = re.compile(rb"@.*|[().+_-]")
+# The last part of a name such as `api_key`, `accessToken` or `DB_PASSWORD`, with the sign of an assignment.
+_ASSIGNED_TO = re.compile(rb"([A-Z]?[a-z0-9]+|[A-Z0-9]+)[^\w:=]*[:=]\W*\Z")
+_ASSIGNMENT_BYTES = 64
+
+_PUNCTUATION = re.compile(rb"@.*|[ ().+_-]")
+_SPACED_NUMBER = re.compile(rb"[0-9(+][0-9()]{0,6}+(?: [0-9()-]++)++")
 _LOCAL_NUMBER_DIGITS = 7
 
 # Shorter tokens, such as years and initials, recur by chance.
@@ -44,7 +53,7 @@ class Tokens:
     """The tokens of a batch of texts. `starts` and `ends` count code points from the start of the batch."""
 
     def __init__(self, texts: pa.Array):
-        data, text_bounds = bytes_of(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+        data, text_bounds = bytes_of(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
         inside = in_class(data, _TOKEN).copy()
         inside[1:-1] |= in_class(data, _FULL_STOP)[1:-1] & inside[:-2] & inside[2:]
         self.words = Words.where(inside, data, text_bounds)
@@ -67,28 +76,66 @@ class Tokens:
         return Span(kind, int(self.starts[first] - origin), int(self.ends[last] - origin))
 
     def graph(self) -> Graph:
-        """A token's features are itself, the token before, its fine shape, and three coarse shapes around it."""
-        encoded, breaks = self.words.encoded(), self.words.bounds[:-1][self.words.counts > 0]
-        numbers, spellings = encoded.indices.to_numpy(), Words.of(encoded.dictionary)
-        word = Words.of(encoded.dictionary, lower=True).hashes()[numbers]
+        """A token's features are itself, the token before, its fine shape, and three coarse shapes around it.
+
+        For an opaque string, the name that it is assigned to, if any, stands in for the token before.
+        """
+        dictionary, breaks = self._encoded.dictionary, self.words.bounds[:-1][self.words.counts > 0]
+        numbers, spellings = self._encoded.indices.to_numpy(), Words.of(dictionary)
+        word = Words.of(dictionary, lower=True).hashes()[numbers]
         fine, coarse = _shapes(spellings, keep_digits=True)[numbers], _shapes(spellings, keep_digits=False)[numbers]
-        is_random = pc.match_substring_regex(encoded.dictionary, _RANDOM_STRING).to_numpy(False)[numbers]
-        word[is_random] = fine[is_random] = coarse[is_random] = _RANDOM_FEATURE
+        opaque = np.flatnonzero((_matches(dictionary, *_LONG_AND_MIXED) | _matches(dictionary, _CHANGING))[numbers])
+        word[opaque] = fine[opaque] = coarse[opaque] = _OPAQUE_FEATURE
         word_before, coarse_before, coarse_after = np.roll(word, 1), np.roll(coarse, 1), np.roll(coarse, -1)
         word_before[breaks] = coarse_before[breaks] = coarse_after[breaks - 1] = 0
+        word_before[opaque] = coarse_before[opaque] = [zlib.crc32(self._name_of(token) + b"=") for token in opaque]
         hashes = np.array([word, word_before, fine, coarse, coarse_before, coarse_after]).view(np.int64)
         features = (hashes & _FEATURES_PER_TEMPLATE - 1) + _FEATURES_PER_TEMPLATE * np.arange(_N_TEMPLATES)[:, None]
-        return Graph(features, breaks, self._skips(_mention_keys(encoded.dictionary)[numbers]))
+        return Graph(features, breaks, self.skips(np.zeros(len(self.mentions))))
+
+    @cached_property
+    def mentions(self) -> np.ndarray:
+        """The tokens that skip edges can tie to others."""
+        return np.flatnonzero(self._keys >= 0)
 
-    def _skips(self, keys: np.ndarray) -> np.ndarray:
-        """Each mention is tied to the one before and to the first in its text, so all are two steps apart at most."""
-        mentions = np.flatnonzero(keys >= 0)
-        mentions = mentions[np.argsort(keys[mentions], kind="stable")]
-        bounds = run_bounds(keys[mentions], self.texts[mentions])
+    def skips(self, certainty: np.ndarray) -> np.ndarray:
+        """Like `mentions` of a text are tied in a row, and each also to the one with the greatest `certainty`."""
+        mentions = self.mentions[np.lexsort([-certainty, self.texts[self.mentions], self._keys[self.mentions]])]
+        bounds = run_bounds(self._keys[mentions], self.texts[mentions])
         firsts, places = np.repeat(bounds[:-1], np.diff(bounds)), np.arange(len(mentions))
         to_previous, to_first = np.array([places - 1, places]), np.array([firsts, places])
         return mentions[np.hstack([to_previous[:, places > firsts], to_first[:, places > firsts + 1]])]
 
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self.words.encoded()
+
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        """The same number for tokens that probably name the same thing; -1 for plain lower-case words."""
+        spellings, numbers = self._encoded.dictionary, {None: -1}
+        keys, marked = np.full(len(spellings), -1), _matches(spellings, "[A-Z0-9]|[a-z][.@+_-][a-z]")
+        keys[marked] = [numbers.setdefault(_key(one), len(numbers)) for one in spellings.filter(marked).to_numpy(False)]
+        keys = keys[self._encoded.indices.to_numpy()]
+        for groups, key in self._spaced_numbers():
+            keys[groups] = numbers.setdefault(key, len(numbers))
+        return keys
+
+    def _spaced_numbers(self) -> Iterator[tuple[np.ndarray, bytes]]:
+        """The groups of each number that is written with spaces, and its key. A long group keeps its own."""
+        data, starts, ends = self.words.data, self.words.starts, self.words.ends
+        for match in _SPACED_NUMBER.finditer(data):
+            if len(match[0]) > _LOCAL_NUMBER_DIGITS:
+                groups = np.arange(np.searchsorted(starts, match.start()), np.searchsorted(ends, match.end(), "right"))
+                key = _key(data[starts[groups[0]] : ends[groups[-1]]]) if len(groups) > 1 else None
+                if key and len(key) == _LOCAL_NUMBER_DIGITS:
+                    yield groups[ends[groups] - starts[groups] < _LOCAL_NUMBER_DIGITS], key
+
+    def _name_of(self, token: int) -> bytes:
+        start = self.words.starts[token]
+        before = self.words.data[max(start - _ASSIGNMENT_BYTES, self.words.text_bounds[self.texts[token]]) : start]
+        return match[1].lower() if (match := _ASSIGNED_TO.search(before)) else b""
+
 
 def _shapes(spellings: Words, keep_digits: bool) -> np.ndarray:
     """Hashes of shapes such as `Aa` or `999-9999`. Runs of one class shrink to one, except digits if kept."""
@@ -99,16 +146,13 @@ def _shapes(spellings: Words, keep_digits: bool) -> np.ndarray:
     return Words(classes[stays].tobytes(), bounds, bounds[:-1], bounds[1:], spellings.bounds).hashes()
 
 
-def _mention_keys(spellings: pa.Array) -> np.ndarray:
-    """The same number for tokens that probably name the same thing; -1 for those without a capital or a digit.
+def _matches(spellings: pa.Array, *patterns: str) -> np.ndarray:
+    return np.all([pc.match_substring_regex(spellings, pattern).to_numpy(False) for pattern in patterns], axis=0)
+
 
-    Case and punctuation are ignored. An email address is like its local part, and a long number is
-    like any with the same last digits.
-    """
-    keys, numbers = np.full(len(spellings), -1), {}
-    marked = pc.indices_nonzero(pc.match_substring_regex(spellings, "[A-Z0-9]"))
-    for n, spelling in zip(marked.to_numpy().tolist(), spellings.take(marked).to_numpy(False)):
-        key = spelling.lower() if spelling.isalpha() else _PUNCTUATION.sub(b"", spelling).lower()
-        if len(key) >= (_MIN_KEY_DIGITS if key.isdigit() else _MIN_KEY_BYTES):
-            keys[n] = numbers.setdefault(key[-_LOCAL_NUMBER_DIGITS:] if key.isdigit() else key, len(numbers))
-    return keys
+def _key(spelling: bytes) -> bytes | None:
+    """Case and punctuation are ignored. An address goes by its local part, and a long number by its last digits."""
+    key = spelling.lower() if spelling.isalpha() else _PUNCTUATION.sub(b"", spelling).lower()
+    if key.isdigit():
+        return key[-_LOCAL_NUMBER_DIGITS:] if len(key) >= _MIN_KEY_DIGITS else None
+    return key if len(key) >= _MIN_KEY_BYTES else None

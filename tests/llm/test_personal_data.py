@@ -3,6 +3,9 @@
 import hashlib
 import random
 import re
+import string
+from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -118,6 +121,67 @@ def test_unseen_credentials_are_found_wherever_they_recur_but_checksums_are_not(
     assert added(learned, "he token of an re") == []
 
 
+@pytest.fixture(scope="module")
+def sample_tagger(spark, medium_dir):
+    """Every credential of the sample documents has one shape and one name, and they hold no checksum."""
+    return train_tagger(read_table(spark, medium_dir, "documents"))
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (f"fixed in commit {hashlib.sha1(b'a').hexdigest()} today", []),
+        (f'sha1 = "{hashlib.sha1(b"b").hexdigest()}"', []),
+        (f"revision: {hashlib.sha1(b'c').hexdigest()}", []),
+        ('password = "correcthorse1battery"', [("secret", "correcthorse1battery")]),
+        ('api_key = "ABCDEFGHIJKLMN7OPQRS"', [("secret", "ABCDEFGHIJKLMN7OPQRS")]),
+        ("made-up-value-no1 or " * 9 + '{"accessToken": "made-up-value-no1"}', [("secret", "made-up-value-no1")] * 10),
+        ("write to jane.roe@example.com or ask jane.roe or john.doe", [("email", "jane.roe")]),
+        ("call +1 212 555 0199 or just 212 555 0199 but not 212 555 0100", [("phone", "212 555 0199")]),
+    ],
+)
+def test_context_decides_and_not_shape(sample_tagger, text, expected):
+    assert added(sample_tagger, text) == expected
+    assert added(sample_tagger, f"{prose(1, 30)} {text} {prose(2, 30)}") == expected
+
+
+def held_out_page(seed):
+    """A text, and the spans in it that no pattern finds. The other strings only look like those."""
+    chance = random.Random(seed)
+
+    def value():
+        alphabet = chance.choice([string.hexdigits, string.ascii_uppercase, string.ascii_letters + "_-"])
+        return "x7" + "".join(chance.choices(alphabet, k=chance.randint(14, 60)))
+
+    def handle():
+        return ".".join(prose(chance.random(), 2).split())
+
+    def number():
+        return f"{chance.randint(200, 999)} 555 {chance.randint(1000, 9999)}"
+
+    secret, user, phone, checksum = value(), handle(), number(), value()
+    name = chance.choice(["DB_PASSWORD", "client_secret", "apiKey", "auth.token"])
+    sign = chance.choice(["=", ": ", " = "])
+    parts = [f"{name}{sign}{secret}", secret, f"{user}@example.com", user, f"+1 {phone}", phone]
+    parts += [f"{chance.choice(['sha256', 'build', 'trace_id'])} = {checksum}", checksum, value(), handle(), number()]
+    chance.shuffle(parts)
+    text = " ".join(f"{prose((seed, n), 12)} {part}" for n, part in enumerate(parts))
+    return text, [("secret", secret), ("secret", secret), ("email", user), ("phone", phone)]
+
+
+def precision_and_recall(tagger):
+    pages = [(Counter(added(tagger, text)), Counter(true)) for text, true in map(held_out_page, range(200))]
+    n_right = sum((found & true).total() for found, true in pages)
+    return [n_right / sum(spans.total() for spans in side) for side in zip(*pages)]
+
+
+def test_skip_edges_raise_held_out_recall_at_no_cost_in_precision(sample_tagger):
+    weights = sample_tagger.weights
+    without_edges = precision_and_recall(replace(sample_tagger, weights=replace(weights, skip=0 * weights.skip)))
+    assert without_edges == pytest.approx([1, 0.25], abs=0.02)
+    assert precision_and_recall(sample_tagger) == pytest.approx([1, 1], abs=0.02)
+
+
 def test_labels_do_not_leak_between_the_texts_of_a_batch(tagger):
     texts = ["he Dr Zorvath on +1 (212) 555-0199", "", "the Zorvath he in 2125550199 an Dr", "Xantor he"]
     assert list(tagger.tag(pa.array(texts))) == [next(tagger.tag(pa.array([text]))) for text in texts]
