@@ -21,14 +21,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm import spans
 from starfit.llm.arrays import in_steps
 from starfit.llm.tables import packed, text_or_empty
 from starfit.llm.words import ALPHANUMERIC, Minimisers, Words
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, attach_bulky
 from starfit.sources.scratch import checkpoint
 
 # `passage` holds the words of all the windows that chose the fingerprint; the first is word `start` of the text.
@@ -80,38 +80,55 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     `hits` are the stretches of words that lie in an occurrence of a window, counted from 0 with
     the end excluded. `item_ids` are the items of those windows, as sorted strings.
     """
-    return _contamination(docs, F.col("doc_id"), benchmark, winnowing).withColumnRenamed("key", "doc_id")
+    item_windows, known, lengths = _known_windows(benchmark, winnowing)
+    winnowed = _winnowed(docs.select(F.col("doc_id").alias("key"), text_or_empty()), known, lengths, winnowing)
+    winnowed, _ = checkpoint(winnowed.withColumn("row_no", F.monotonically_increasing_id()))
+
+    occurrences = attach(_windows(winnowed, "row_no"), known, how="inner")
+    found = occurrences.groupBy("row_no").agg(
+        F.expr("sort_array(collect_list(start)) AS starts"),
+        F.expr("sort_array(collect_list(start + window_words)) AS ends"),
+        F.expr("collect_set(item_set) AS item_sets"),
+    )
+    found, _ = checkpoint(found.select("row_no", spans.merged("starts", "ends").alias("hits"), "item_sets"))
+    members = attach(item_windows, known).select("item_set", "item_id").distinct()
+    items = attach_bulky(found.selectExpr("row_no", "explode(item_sets) AS item_set"), members, ["item_set"])
+    items = items.groupBy("row_no").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+    return winnowed.join(found.join(items, "row_no").hint("merge"), "row_no", "left").select(
+        F.col("key").alias("doc_id"),
+        "n_words",
+        spans.or_none("hits").alias("hits"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """The rows of `docs`, with all their columns, in which no window occurs."""
     digest = F.unhex(F.sha2("text", 256))
-    tainted = _contamination(docs, digest, benchmark, winnowing).where("size(hits) > 0").select("key").distinct()
+    _, known, lengths = _known_windows(benchmark, winnowing)
+    winnowed = _winnowed(docs.select(digest.alias("key"), text_or_empty()), known, lengths, winnowing)
+    winnowed, _ = checkpoint(winnowed.where("size(prints) > 0"))
+    tainted = attach(_windows(winnowed, "key"), known, how="left_semi").select("key").distinct()
     return attach(packed(docs, key=digest), Lookup(tainted, ["key"]), how="left_anti").select("row.*")
 
 
-def _contamination(docs: DataFrame, key: Column, benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
+def _known_windows(benchmark: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, Lookup, list[int]]:
+    """Every item's windows, the distinct ones, and their lengths.
+
+    A window that very many items share must not bring them all to each of its occurrences, so it has
+    only a 128-bit digest of them, its `item_set`.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty())
     items = _windows(items.mapInArrow(winnowing.of_items, f"item_id string, prints {_PRINTS}"), "item_id")
-    items = items.groupBy("fingerprint", "window", "window_words").agg(F.collect_set("item_id").alias("item_ids"))
-    items, measured = checkpoint(items, lengths="collect_set(window_words)")
-    known = Lookup(items, ["fingerprint", "window"], ["item_ids"], n_rows=measured["n_rows"])
+    items, measured = checkpoint(items.drop("start").distinct(), lengths="collect_set(window_words)")
+    digest = F.expr("concat_ws(':', bit_xor(xxhash64(0, item_id)), bit_xor(xxhash64(1, item_id))) AS item_set")
+    keys = ["fingerprint", "window"]
+    return items, Lookup(items.groupBy(keys).agg(digest), keys, ["item_set"]).stored(), list(measured["lengths"])
 
-    texts = docs.select(key.alias("key"), text_or_empty())
-    winnow = partial(winnowing.of_documents, lengths=list(measured["lengths"]), bloom=_bloom_filter(known))
-    winnowed = texts.mapInArrow(winnow, f"key {texts.dtypes[0][1]}, n_words bigint, prints {_PRINTS}")
-    winnowed, _ = checkpoint(winnowed.withColumn("row_no", F.monotonically_increasing_id()))
 
-    occurrences = attach(_windows(winnowed, "row_no"), known, how="inner")
-    found = occurrences.groupBy("row_no").agg(
-        F.expr("sort_array(collect_list(start)) AS starts"),
-        F.expr("sort_array(collect_list(start + window_words)) AS ends"),
-        F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
-    )
-    found = found.select("row_no", spans.merged("starts", "ends").alias("hits"), "item_ids")
-    return winnowed.join(found, "row_no", "left").select(
-        "key", "n_words", spans.or_none("hits").alias("hits"), F.coalesce("item_ids", F.array()).alias("item_ids")
-    )
+def _winnowed(texts: DataFrame, known: Lookup, lengths: list[int], winnowing: Winnowing) -> DataFrame:
+    winnow = partial(winnowing.of_documents, lengths=lengths, bloom=_bloom_filter(known))
+    return texts.mapInArrow(winnow, f"key {texts.dtypes[0][1]}, n_words bigint, prints {_PRINTS}")
 
 
 def _windows(winnowed: DataFrame, owner: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from starfit.llm import queries, queries_sql
 from starfit.llm.decontamination import Winnowing, drop_contaminated, find_contamination
-from starfit.llm.tables import SCHEMAS
+from starfit.llm.tables import SCHEMAS, read_table
 from starfit.llm.words import Minimisers, Words
 from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.sources.tables import small_table
@@ -66,6 +67,13 @@ def test_texts_of_few_words_overlap_in_every_possible_way(spark, gram_words, bro
         assert_like_brute_force(found, rows, items)
 
 
+def test_a_passage_that_thousands_of_items_and_most_documents_share(spark):
+    items = [(n, f"{prose('instruction', 40)} {prose(n, 12)}") for n in range(2000)]
+    rows = [(n, f"{prose((n, 'own'), 20)} {items[n][1] if n % 3 else prose(n, 12)}") for n in range(90)]
+    found = find_contamination(documents(spark, rows), small_table(spark, items, SCHEMAS["benchmark"]))
+    assert_like_brute_force(found, rows, items)
+
+
 def test_odd_rows(spark):
     rows = odd_documents()
     end_of_long = " ".join(rows[4][1].split()[-10:])
@@ -79,5 +87,12 @@ def test_odd_rows(spark):
 
 
 def test_the_sample_documents(spark, medium_dir, plan_log):
-    assert_matches_sql(queries.benchmark_overlap(spark, medium_dir), queries_sql.BENCHMARK_OVERLAP, medium_dir)
+    found = queries.benchmark_overlap(spark, medium_dir)
+    assert_matches_sql(found, queries_sql.BENCHMARK_OVERLAP, medium_dir)
     plan_log.assert_scalable()
+    tables = [read_table(spark, medium_dir, name).collect() for name in ("documents", "benchmark")]
+    expected = [
+        (doc_id, n_words, len(hit), len(item_ids), hashlib.sha256(",".join(item_ids).encode()).hexdigest(), bool(hit))
+        for doc_id, n_words, hit, item_ids in by_brute_force(*tables)
+    ]
+    assert_rows(found, expected)
