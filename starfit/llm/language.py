@@ -5,6 +5,9 @@ its most frequent character 1-, 2- and 3-grams in order, with ties going to the
 then to the lesser. The distance to a language is the sum of how far each of them is out of place in
 that language's profile; one that is absent counts as the full profile size.
 
+Junk and foreign text in a known script are nearest to some language too, but score far below its own
+texts. So what is kept is decided against the labelled texts of that language and of a like length.
+
 Odd rows: every row is learned from and predicted on its own, repeated or not. A null `lang` teaches
 nothing. A text that is null or has no letter is `und` with score 0, and so is every text if nothing
 was learned. Equally near languages go to the first by name. Texts are read whole, and no other
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from starfit.llm.arrays import in_steps, ranges, run_bounds
 from starfit.llm.tables import packed, text_or_empty
 from starfit.operators.lookup import Lookup, attach
-from starfit.sources.scratch import checkpoint_columnar
+from starfit.sources.scratch import checkpoint, checkpoint_columnar
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -36,6 +39,12 @@ PROFILE_SIZE = 400
 # Text in a learned language scores far above this; text in a script that no profile has scores 0.
 MIN_SCORE = 0.05
 
+# A score is too low if it is under this share of the usual one, and an outlier by Tukey's fence as well.
+SHARE_OF_MEDIAN = 0.7
+
+# A class of profile lengths with fewer labelled texts goes by all those of its language.
+_MIN_TEXTS_PER_CLASS = 20
+
 _SPACE = ord(" ")
 _BITS_PER_CHARACTER = 21
 _CHARACTERS_PER_PASS = 2**18
@@ -53,28 +62,43 @@ class Profiles:
 
         Columns of these two names are replaced.
         """
-        return self._nearest(docs.drop("lang_pred", "score")).select("row.*", "lang_pred", "score")
+        rows = docs.drop("lang_pred", "score").select(F.struct("*"), text_or_empty())
+        return self._nearest(rows).select("row.*", "lang_pred", "score")
+
+    def keep_identified(self, docs: DataFrame, share_of_median: float = SHARE_OF_MEDIAN) -> DataFrame:
+        """The rows of `docs` that are in a learned language. With nothing learned, all that have a letter.
 
-    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows of `docs` that are in a learned language. With nothing learned, all that have a letter."""
+        The usual scores are those of all rows whose `lang` is the predicted one. A language without
+        any such row asks only for `MIN_SCORE`.
+        """
         if not self.table.n_rows:
             return docs.where(F.col("text").rlike(r"\p{L}"))
-        found = self._nearest(docs)
-        return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
-
-    def _nearest(self, docs: DataFrame) -> DataFrame:
-        rows = packed(docs, text=text_or_empty())
+        digest = F.expr("struct(xxhash64(text) AS hash, coalesce(crc32(text), 0) AS checksum)")
+        label = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+        scored = self._nearest(docs.select(F.struct(digest.alias("key"), label.alias("lang")), text_or_empty()))
+        length_class = f"int(ceil(log2({self.size} / greatest(n_grams, 1)))) AS length_class"
+        scored, _ = checkpoint(scored.selectExpr("row.*", "lang_pred", "score", length_class))
+
+        judged = attach(scored, *_floors(scored.where("lang = lang_pred"), share_of_median))
+        rejected = judged.where(f"score < greatest(coalesce(class_floor, language_floor), {MIN_SCORE})")
+        rejected = Lookup(rejected.select("key").distinct(), ["key"])
+        return attach(packed(docs, key=digest), rejected, how="left_anti", like=scored).select("row.*")
+
+    def _nearest(self, rows: DataFrame) -> DataFrame:
+        """From a struct to carry along and a text, `row`, `lang_pred`, `score` and the profile's `n_grams`."""
+        rows = rows.toDF("row", "text")
         found = self._nearest_in_tasks(rows) if self.table.fits_broadcast else self._nearest_by_join(rows)
         return found.select(
             "row",
             F.coalesce("nearest.lang", F.lit(UNDETERMINED)).alias("lang_pred"),
             F.coalesce("nearest.score", F.lit(0.0)).alias("score"),
+            "nearest.n_grams",
         )
 
     def _nearest_in_tasks(self, rows: DataFrame) -> DataFrame:
         places = self.table.table.select("gram", F.inline("places")).toArrow().sort_by("gram")
         match = partial(_match, places=rows.sparkSession.sparkContext.broadcast(places), size=self.size)
-        nearest = F.arrow_udf(lambda texts: match(texts), "struct<lang: string, score: double>")
+        nearest = F.arrow_udf(lambda texts: match(texts), "struct<lang: string, score: double, n_grams: int>")
         return rows.select("row", nearest("text").alias("nearest"))
 
     def _nearest_by_join(self, rows: DataFrame) -> DataFrame:
@@ -90,7 +114,7 @@ class Profiles:
         first_language = self.table.table.selectExpr("min(array_min(places.lang))").first()[0]
         lang = F.when(F.size("grams") > 0, F.coalesce("best.lang", F.lit(first_language)))
         score = F.try_divide("best.saved", F.size("grams") * size)
-        nearest = F.struct(lang.alias("lang"), score.alias("score"))
+        nearest = F.struct(lang.alias("lang"), score.alias("score"), F.size("grams").alias("n_grams"))
         return rows.join(best, "row_no", "left").select("row", nearest.alias("nearest"))
 
 
@@ -105,6 +129,16 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     return Profiles(Lookup(places, ["gram"], ["places"]).stored(), size)
 
 
+def _floors(labelled: DataFrame, share_of_median: float) -> list[Lookup]:
+    """The least score to keep, by language and length class and by language alone, from counts of rounded scores."""
+    counts, _ = checkpoint(labelled.groupBy("lang_pred", "length_class", F.round("score", 3).alias("score")).count())
+    low, median, high = (F.percentile("score", quartile / 4, F.col("count")) for quartile in (1, 2, 3))
+    floor = F.least(share_of_median * median, low - 1.5 * (high - low))
+    of_class = F.when(F.sum("count") >= _MIN_TEXTS_PER_CLASS, floor)
+    levels = {"class_floor": (["lang_pred", "length_class"], of_class), "language_floor": (["lang_pred"], floor)}
+    return [Lookup(counts.groupBy(keys).agg(value.alias(name)), keys, [name]) for name, (keys, value) in levels.items()]
+
+
 class _GramCounter:
     """Counts n-grams as numbers that hold their code points. It classifies each character when it first meets it."""
 
@@ -166,15 +200,16 @@ def _match(texts: pa.Array, places: Broadcast, size: int) -> pa.StructArray:
     grams, ranks = places.value["gram"].to_numpy(), places.value["rank"].to_numpy()
     names, languages = np.unique(places.value["lang"].to_numpy(), return_inverse=True)
 
-    def nearest(profile: np.ndarray) -> tuple[str | None, float]:
+    def nearest(profile: np.ndarray) -> tuple[str | None, float, int]:
         if not len(profile) or not len(names):
-            return None, 0.0
+            return None, 0.0, len(profile)
         firsts = np.searchsorted(grams, profile)
         n_listing = np.searchsorted(grams, profile, "right") - firsts
         listed = ranges(firsts, n_listing)
         out_of_place = np.abs(ranks[listed] - np.repeat(np.arange(len(profile)), n_listing))
         # What each language saves against the greatest distance, that of a profile with none of these n-grams.
         saved = np.bincount(languages[listed], size - out_of_place, len(names))
-        return names[saved.argmax()], saved.max() / (size * len(profile))
+        return names[saved.argmax()], saved.max() / (size * len(profile)), len(profile)
 
-    return pa.array(list(map(nearest, _profiles(texts, size))), pa.struct({"lang": pa.string(), "score": pa.float64()}))
+    found = pa.struct({"lang": pa.string(), "score": pa.float64(), "n_grams": pa.int32()})
+    return pa.array(list(map(nearest, _profiles(texts, size))), found)

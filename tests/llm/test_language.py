@@ -1,3 +1,5 @@
+import base64
+import random
 import re
 import zlib
 from collections import Counter
@@ -47,7 +49,7 @@ def test_odd_rows_get_the_out_of_place_distance_of_the_definition(spark, broadca
         assert_rows(found.select("doc_id", "lang_pred", "score"), by_definition(rows, 60))
 
 
-def test_only_texts_without_letters_or_in_an_unlearned_script_are_rejected(spark):
+def test_texts_without_letters_or_in_an_unlearned_script_are_rejected(spark):
     docs = documents(spark, [*ROWS, UNLEARNED, (51, None), (52, "1 + 1"), (53, "he")])
     kept = [(n,) for n in range(len(ROWS))] + [(53,)]
     assert_rows(learn_profiles(docs).keep_identified(docs).select("doc_id"), kept)
@@ -58,6 +60,25 @@ def test_only_texts_without_letters_or_in_an_unlearned_script_are_rejected(spark
     assert_rows(nothing.identify(docs.limit(0)), [])
 
 
+def junk(size):
+    """Made-up texts in Latin letters and in no learned language."""
+    chance = random.Random(size)
+    finnish = "Järven rannalla seisoo pieni punainen mökki, jonka pihalla kasvaa vanha koivu. Kesällä lapset uivat. "
+    script = "!function(e,t){for(var n=0;n<t.length;n++)e.getElementById(t[n]).onclick=function(o){return!1}}(d,[]);"
+    mashed = " ".join("".join(chance.choices("asdfghjklqwertuiop", k=chance.randint(2, 9))) for _ in range(20 * size))
+    noise = chance.randbytes(60 * size)
+    return [noise.hex(), base64.b64encode(noise).decode(), finnish * size, mashed, script * size]
+
+
+def test_junk_in_a_learned_script_goes_even_if_labelled_and_the_sample_documents_stay(spark, medium_dir):
+    sample = read_table(spark, medium_dir, "documents")
+    texts = [text for size in (1, 3, 30) for text in junk(size)]
+    docs = sample.union(documents(spark, [(-1 - n, text, "en" if n % 2 else None) for n, text in enumerate(texts)]))
+    kept = [doc_id for (doc_id,) in learn_profiles(docs).keep_identified(docs).select("doc_id").collect()]
+    assert min(kept) >= 0
+    assert len(kept) >= 0.99 * sample.count()
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, medium_dir, plan_log):
     found = queries.document_languages(spark, medium_dir).collect()
     plan_log.assert_scalable()

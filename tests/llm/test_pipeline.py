@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
-from starfit.llm.tables import SCHEMAS
+from starfit.llm.tables import SCHEMAS, read_table
 from starfit.llm.token_files import read_tokens
 from starfit.sources.tables import small_table
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
@@ -33,11 +35,32 @@ def test_each_stage_drops_what_it_should_and_the_files_are_in_training_order(spa
             ids.append([row.doc_id for row in docs.orderBy("_metadata.file_name", "_metadata.row_index").collect()])
 
     dropped = [set(before) - set(after) for before, after in zip(ids, ids[1:4])]
-    assert dropped == [{100, 900, 901, 902, 903}, {101, 102}, {103}]
+    assert dropped == [{100, 900, 901, 902, 903, 905}, {101, 102}, {103}]
     assert len(ids[4]) > len(ids[3]) and set(ids[4]) == set(ids[3])
     assert [row.doc_id for row in read_tokens(spark, folder).orderBy("start").collect()] == ids[4]
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name, stage):
+    rows = CLEAN + odd_documents()
+    docs = with_clashing_columns(documents(spark, rows))
+    data_dir = write_tables(spark, docs, tmp_path)
+    result = stage(spark, read_table(spark, data_dir, "documents"), data_dir)
+    found = result.collect()
+    given, passed = (Counter(row[0] for row in table) for table in (rows, found))
+
+    if name == "source_mixing":
+        assert not passed.keys() & {900, 901, 902} and Counter([904]) <= passed <= given + given
+    else:
+        dropped = {"language_id": [900, 901, 902, 903, 905], "near_dedup": [906, 906, 907]}
+        assert passed + Counter(dropped.get(name)) == given
+    if name == "token_output":
+        assert [row.n_tokens for row in found if row.doc_id in (900, 901)] == [1, 1]
+    else:
+        assert result.columns == docs.columns
+        assert {(row.doc_id, row.text) for row in found} <= {row[:2] for row in rows}
+
+
 def test_a_stopped_run_resumes_and_a_new_benchmark_repeats_only_the_later_stages(spark, tmp_path, folder, monkeypatch):
     def stop(_docs):
         raise InterruptedError
