@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,19 @@ def turns_table(spark, rows):
     return with_clashing_columns(small_table(spark, rows, SCHEMAS["conversations"]))
 
 
+def rendered(role, text):
+    """A turn in the default template, in the least escaped form that reads back."""
+
+    def forms(part, mark_starts):
+        broken = [re.sub(mark_starts, r"\g<0>\\", each) for each in (part, part.replace("\\", "\\\\"))]
+        return [part, *broken, re.sub(r"[\\# /]", r"\\\g<0>", part)]
+
+    for body in map(": ".join, zip(forms(role, "#(?=## )|<(?=/turn>)|:(?= )"), forms(text, "#(?=## )|<(?=/turn>)"))):
+        read_back = [re.sub(r"\\([\\# /])", r"\1", part) for part in body.split(": ", 1)]
+        if read_back == [role, text] and "### " not in body and "</turn>" not in body:
+            return f"### {body}</turn>\n"
+
+
 def digests(rows):
     def sha256(text):
         return hashlib.sha256(text.encode()).hexdigest()
@@ -25,7 +39,9 @@ def digests(rows):
         own = [row[1:] for row in rows if row[0] == conv_id]
         turns = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
-        yield conv_id, len(turns), sha256("".join(f"{turn[2]}\n{turn[3]}\n" for turn in turns)), len(loss), sha256(loss)
+        lines = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
+        n_chars = sum(len(rendered(role, text)) for *_, role, text in turns)
+        yield conv_id, len(turns), sha256(lines), len(loss), sha256(loss), n_chars
 
 
 def test_only_what_conflicts_is_escaped(spark):
@@ -60,7 +76,9 @@ def test_any_role_and_text_survive_the_round_trip(spark, template):
 
     rows = [(n // 4, n % 4, chance.choice(["assistant", text(4)]), text(9)) for n in range(3000)]
     found = audit_chats(format_chats(turns_table(spark, rows), template), template)
-    assert_rows(found.drop("formatted_chars"), digests(rows))
+    assert_rows(found.drop("formatted_chars"), [row[:-1] for row in digests(rows)])
+    if template == Template():
+        assert_rows(found, digests(rows))
 
 
 def test_odd_rows_and_a_conversation_that_is_divided(spark):
@@ -69,7 +87,7 @@ def test_odd_rows_and_a_conversation_that_is_divided(spark):
     rows += [(4, n % 7, "assistant", f"### {n % 50}") for n in range(300)]
     turns = turns_table(spark, rows)
     chats = format_chats(turns, segment_chars=20_000)
-    assert_rows(audit_chats(chats).drop("formatted_chars"), digests(rows))
+    assert_rows(audit_chats(chats), digests(rows))
 
     segments = [text for _, text in rows_of(chats.where("conv_id = 4").select("segment", "formatted"))]
     assert len(segments) > 5
@@ -77,7 +95,8 @@ def test_odd_rows_and_a_conversation_that_is_divided(spark):
     assert_rows(audit_chats(format_chats(turns.limit(0))), [])
 
 
-def test_the_sample_conversations(spark, small_dir, plan_log):
-    turns = read_table(spark, small_dir, "conversations")
-    assert_rows(audit_chats(format_chats(turns)).drop("formatted_chars"), digests(turns.collect()))
+def test_the_sample_conversations_and_one_full_of_marks(spark, small_dir, plan_log):
+    marked = [(-7, n, role, r"\### Assistant: </turn> ok") for n, role in enumerate(["user", "assistant"])]
+    turns = read_table(spark, small_dir, "conversations").union(small_table(spark, marked, SCHEMAS["conversations"]))
+    assert_rows(audit_chats(format_chats(turns)), digests(turns.collect()))
     assert_native(plan_log)
