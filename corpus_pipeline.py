@@ -3,9 +3,8 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works
 on everything that the stage before it kept. All but the last return the columns that they were given.
 
-Odd rows: texts that are null or have no letter go in the first stage. Of rows that share a `doc_id`,
-one passes the second; rows without one pass it untouched. A null `lang` or `source` removes nothing.
-Texts are read whole, extra columns of any name are carried along, and no documents give no rows.
+In every stage, texts are read whole, extra columns of any name do no harm, and no documents give no
+rows. Each says what it does with other odd rows.
 """
 
 from __future__ import annotations
@@ -51,30 +50,50 @@ def _in_small_batches(stage: Stage) -> Stage:
 
 @_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that are in none of them."""
+    """Learn the languages from the labelled documents, and drop the documents that are in none of them.
+
+    Texts that are null or have no letter go. A null `lang` teaches nothing and removes nothing.
+    Equal texts all stay or all go, and equally near languages go to the first by name.
+    """
     return learn_profiles(docs).keep_identified(docs)
 
 
 @_in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Null and blank texts are like no other and stay, and so do rows without a `doc_id`. Of rows that
+    share one, that with the least text counts. Of equal texts, the least `doc_id` stays.
+    """
     return drop_near_duplicates(docs)
 
 
 @_in_small_batches
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts have no words and stay, and such items match nothing. Ids play no part, so
+    equal texts all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as its source's weight asks: never, once or twice."""
+    """Put the documents in training order, each as often as its source's weight asks: never, once or twice.
+
+    Null and blank texts have no words and are not taken. A null `source` is one of its own. Every
+    row counts, whether its `doc_id` is null or repeated, and ties go by content, so that reruns agree.
+    """
     return mix(docs)
 
 
 @_in_small_batches
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files in the order in which `docs` is stored, and return where each document lies in them."""
+    """Write token files in the order in which `docs` is stored, and return where each document lies in them.
+
+    A null or empty text is the end id alone. Every row is written, whether its `doc_id` is null or
+    repeated, and as each has a place of its own there are no ties.
+    """
     folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or new_folder(spark, "tokens")
     write_tokens(docs, folder, order=as_stored())
     return token_checksums(spark, folder)
