@@ -9,7 +9,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,11 @@ _AS_STORED = {
 
 
 def map_files(spark: SparkSession, path: str, read: Reader, schema: str) -> DataFrame:
-    """The rows that `read` makes of each file under `path`. It is not called for an empty file."""
+    """The rows that `read` makes of each file under `path`.
+
+    It gets a gzipped file as it is stored, and one of another of Spark's codecs unpacked. It is not
+    called for an empty file.
+    """
     lines = with_settings(spark, _WHOLE_FILES).read.options(**_AS_STORED).text(path, lineSep="\n")
     lines = lines.selectExpr(
         "xxhash64(_metadata.file_path)",
@@ -48,21 +52,26 @@ def map_files(spark: SparkSession, path: str, read: Reader, schema: str) -> Data
 def _read_files(batches: Iterator[pa.RecordBatch], read: Reader) -> Iterator[pa.RecordBatch]:
     runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch["file"].to_numpy())))
     for (_, size), of_file in groupby(runs, lambda run: (run["file"][0].as_py(), run["size"][0].as_py())):
-        yield from read(io.BufferedReader(_Joined((bytes_of(run["line"])[0] for run in of_file), size), STEP_BYTES))
+        yield from read(io.BufferedReader(_Joined(_pieces(of_file, size)), STEP_BYTES))
 
 
-class _Joined(io.RawIOBase):
-    """The first `size` bytes of `pieces`, which leaves out the line feed added to a file that ends without one."""
+def _pieces(runs: Iterator[pa.RecordBatch], size: int) -> Iterator[bytes]:
+    """Every line comes with a line feed. The last one stays only if the file's `size` shows that it had it."""
+    n_bytes = 0
+    for piece, following in pairwise(chain((bytes_of(run["line"])[0] for run in runs), [None])):
+        n_bytes += len(piece)
+        yield piece if following or n_bytes == size else piece[:-1]
 
-    def __init__(self, pieces: Iterator[bytes], size: int):
-        self._pieces, self._n_left, self._piece = pieces, size, memoryview(b"")
+
+class _Joined(io.RawIOBase):
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._piece = pieces, memoryview(b"")
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
         self._piece = self._piece or memoryview(next(self._pieces, b""))
-        n_bytes = min(len(buffer), len(self._piece), self._n_left)
+        n_bytes = min(len(buffer), len(self._piece))
         buffer[:n_bytes], self._piece = self._piece[:n_bytes], self._piece[n_bytes:]
-        self._n_left -= n_bytes
         return n_bytes

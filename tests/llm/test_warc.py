@@ -1,5 +1,6 @@
 """All records here are made up for the tests, some of them broken on purpose."""
 
+import bz2
 import gzip
 import random
 import zlib
@@ -64,10 +65,12 @@ def test_files_of_any_size_and_name_are_read_alike_on_a_path_that_only_spark_can
     inner = b"\r\n\r\n" + record("inner", "http://x", 0, 200)
     records = [record(n, "http://x", n, 200, payload=random.Random(n).randbytes(2**20) + inner) for n in range(70)]
     (tmp_path / "empty.warc").write_bytes(b"")
+    records.append(record("compressible", "http://x", 0, 200, payload=b"again " * 9000))
+    (tmp_path / "other codec.warc.bz2").write_bytes(bz2.compress(records[-1]))
     (tmp_path / "small").write_bytes(records[0])
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1:3])))
     (tmp_path / "not packed.warc.gz").write_bytes(records[3] + b"\r\n")
-    (tmp_path / "100% of a crawl+.warc").write_bytes(b"\r\n\r\n".join(records[4:]))
+    (tmp_path / "100% of a crawl+.warc").write_bytes(b"\r\n\r\n".join(records[4:-1]))
     mount = {"fs.viewfs.mounttable.archive.link./crawl": tmp_path.as_uri()}
     with settings(spark, {**mount, "spark.sql.files.maxPartitionBytes": "1m"}):
         found = read_records(spark, "viewfs://archive/crawl")
