@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,17 +28,26 @@ class UserRows:
     The cache keeps its lineage, so a lost executor only costs recomputing its partitions.
     """
 
-    def __init__(self, amounts: DataFrame, items: Totals, lookups: Sequence[Lookup] = (), part: str | None = None):
+    def __init__(
+        self,
+        amounts: DataFrame,
+        items: Totals,
+        lookups: Sequence[Lookup] = (),
+        part: str | None = None,
+        apart: Mapping[str, int] | None = None,
+    ):
         """`amounts` has `user_id`, `item_id` and columns that add up; `lookups` are attached to it.
 
         `items` tells the size of the ratings. `part` is a column by which a user's rows divide further.
+        `apart` names the columns of `amounts` that do not add up, with the most values that a pair has in each.
         """
-        self._part = part
+        self._part, apart = part, apart or {}
         self._together = hot_key_spread(amounts, "user_id") is None
         if not self._together:
-            sums = {name: f"sum({name})" for name in amounts.columns if name not in PAIR}
-            amounts = amounts.groupBy(*PAIR).agg(*named(sums))
-            self._together = fits_one_task(amounts.sparkSession, items.n_keys)
+            keys = [*PAIR, *apart]
+            sums = {name: f"sum({name})" for name in amounts.columns if name not in keys}
+            amounts = amounts.groupBy(keys).agg(*named(sums))
+            self._together = fits_one_task(amounts.sparkSession, items.n_keys * math.prod(apart.values()))
         if self._together:
             self.rows = self._partitioned(amounts, items.n_ratings, lookups)
         else:
@@ -50,6 +60,10 @@ class UserRows:
     def __exit__(self, *exception) -> None:
         self.rows.unpersist()
 
+    def with_values(self, lookup: Lookup) -> DataFrame:
+        """The rows with a lookup attached. A table of users comes to them, however large it is."""
+        return attach(self.rows, lookup, skewed=not (self._together and lookup.keys == ["user_id"]))
+
     def with_sums(self, rows: DataFrame, per_user: dict[str, str], per_part: dict[str, str] | None = None) -> DataFrame:
         """Add to `rows`, derived from `self.rows`, the sums of SQL expressions over their user and over their part."""
         if not self._together:

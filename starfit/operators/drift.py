@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
-from itertools import accumulate
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, rmse, shrunk
-from starfit.functions.ratings import SECONDS_PER_DAY, epoch_day
+from starfit.functions.ratings import SECONDS_PER_DAY, utc_year
 from starfit.operators.effects import DEFAULT_LAM, Step, fit
+from starfit.operators.folds import open_periods
 from starfit.operators.groups import Groups
-from starfit.operators.lookup import attach, store_all
+from starfit.operators.lookup import attach
 from starfit.operators.per_key import aggregated
-from starfit.operators.sweep import open_sweep
-from starfit.session import side_by_side
+from starfit.sources.schemas import RATING_COLUMNS
 from starfit.sources.tables import small_table
 
+# Each year adds two columns to the rows that they share.
+YEARS_PER_SHUFFLE = 16
+
 _SECONDS_PER_YEAR = double(365.25 * SECONDS_PER_DAY)
 _BACKTESTED = {"mu_rmse": Step.MEAN, "baseline_rmse": Step.ITEM_USER, "final_rmse": Step.FULL}
 
@@ -26,23 +27,21 @@ _BACKTESTED = {"mu_rmse": Step.MEAN, "baseline_rmse": Step.ITEM_USER, "final_rms
 def backtest_by_year(ratings: DataFrame, groups: Groups, lam: float = DEFAULT_LAM) -> DataFrame:
     """For each calendar year (UTC) but the first, the errors of models fitted on all earlier years.
 
-    Undated rows, and those outside the years 1 to 9999, are left out.
+    Undated rows, and those outside the years 1 to 9999, are left out. Years are replayed together,
+    from one shuffle of the ratings.
     """
-    dated = ratings.where(F.col("ts").between(_midnight(date.min), _midnight(date.max) + SECONDS_PER_DAY - 1))
-    sizes = dict(sorted(dated.groupBy(F.year(F.date_from_unix_date(epoch_day("ts").cast("int")))).count().collect()))
-    store_all(groups.lookups)
-
-    def replay(year: int, n_fitted: int) -> tuple:
-        start, end = _midnight(date(year, 1, 1)), _midnight(date(year, 12, 31)) + SECONDS_PER_DAY
-        earlier, own = dated.where(F.col("ts") < start), dated.where(F.col("ts").between(start, end - 1))
-        with open_sweep(earlier, own, Step.FULL, groups, cache=False) as sweep:
-            errors = sweep([(step, lam) for step in _BACKTESTED.values()])
-            return year, n_fitted, sizes[year], sweep.n_scored, *errors
-
-    replays = [partial(replay, *each) for each in zip(list(sizes)[1:], accumulate(sizes.values()))]
+    dated = ratings.select(*RATING_COLUMNS, utc_year("ts").alias("year"))
+    sizes = dated.groupBy("year").count().where("year IS NOT NULL").collect()
+    rows, n_fitted = [], min(sizes)["count"] if sizes else 0
+    for years in batched(sorted(row.year for row in sizes)[1:], YEARS_PER_SHUFFLE):
+        period = F.array_position(F.lit(list(years)), F.col("year")).cast("int")
+        with open_periods(dated.where(F.col("year") <= years[-1]), period, len(years), Step.FULL, groups) as periods:
+            errors = periods.by_fold([(step, lam) for step in _BACKTESTED.values()])
+        for year, size, sweep, of_year in zip(years, periods.sizes, periods.sweeps, errors):
+            rows.append((year, n_fitted, size, sweep.n_scored, *of_year))
+            n_fitted += size
     counts, errors = "n_fitted bigint, n_rows bigint, n_scored bigint", [f"{name} double" for name in _BACKTESTED]
-    spark = ratings.sparkSession
-    return small_table(spark, side_by_side(spark, replays), ", ".join(["year int", counts, *errors]))
+    return small_table(ratings.sparkSession, rows, ", ".join(["year int", counts, *errors]))
 
 
 def user_drift(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
@@ -62,7 +61,3 @@ def user_drift(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> D
         F.count("*").alias("n_test"), rmse().alias("rmse_without"), with_trend.alias("rmse_with")
     )
     return trends.table.join(errors, "user_id", "left").fillna({"n_test": 0})
-
-
-def _midnight(day: date) -> int:
-    return (day - date(1970, 1, 1)).days * SECONDS_PER_DAY

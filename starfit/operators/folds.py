@@ -1,19 +1,22 @@
-"""K-fold cross-validation of the model ladder, so that neither a penalty nor a ranking rests on one holdout.
+"""Cross-validation of the model ladder, so that neither a penalty nor a ranking rests on one holdout.
 
 No fold is fitted from scratch. One pass sums the ratings per item and fold, and a fold's mean and
 item effects follow from the totals less its own sums. The ratings are then shuffled by user once,
 however many folds there are. Each fold sweeps that same table, with its own rows as the holdout.
+Periods of time work in the same way, except that each leaves out the later ones as well.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, named, summed
 from starfit.operators.by_user import UserRows
@@ -54,8 +57,10 @@ class Folds:
 
     def __call__(self, trials: Sequence[tuple[Step, float]]) -> list[float | None]:
         """The RMSE of each `(step, lam)` over the scored rows of all folds together, or None if there are none."""
-        by_fold = side_by_side(self.spark, [partial(sweep, trials) for sweep in self.sweeps])
-        return [self._pooled(errors) for errors in zip(*by_fold)]
+        return [self._pooled(errors) for errors in zip(*self.by_fold(trials))]
+
+    def by_fold(self, trials: Sequence[tuple[Step, float]]) -> list[list[float | None]]:
+        return side_by_side(self.spark, [partial(sweep, trials) for sweep in self.sweeps])
 
     def results(self, searches: Mapping[Step, Search]) -> DataFrame:
         """Per step and fold: the best `lam`, the fold's own `rmse` there, and the `cv_rmse` of all folds."""
@@ -83,31 +88,46 @@ class Folds:
         return math.sqrt(sum(n * error**2 for n, error in scored) / sum(n for n, _ in scored)) if scored else None
 
 
-@contextmanager
 def open_folds(
     ratings: DataFrame, deepest: Step, groups: Groups = Groups(), n_folds: int = DEFAULT_FOLDS
-) -> Iterator[Folds]:
+) -> AbstractContextManager[Folds]:
     """Prepare every model up to `deepest`. A row is scored if its user and its item both occur in other folds."""
+    return _open(ratings.withColumn("fold", F.expr(fold_of(n_folds))), n_folds, deepest, groups, in_order=False)
+
+
+def open_periods(
+    ratings: DataFrame, period: Column, n_periods: int, deepest: Step, groups: Groups = Groups()
+) -> AbstractContextManager[Folds]:
+    """Like `open_folds`, with each `period` from 1 fitted on the lower ones alone. Period 0 is never scored."""
+    return _open(ratings.withColumn("fold", period), n_periods, deepest, groups, in_order=True)
+
+
+@contextmanager
+def _open(ratings: DataFrame, n_folds: int, deepest: Step, groups: Groups, in_order: bool) -> Iterator[Folds]:
     groups, folds = deepest.groups_used(groups), range(1, n_folds + 1)
-    whole, item_side, others = _totals_without_each(ratings, n_folds)
-    amounts = ratings.selectExpr(*PAIR, "1L AS n", "rating AS total", "rating * rating AS squares")
-    with UserRows(amounts, whole, [item_side, *groups.lookups], "item_group" if groups.items else None) as by_user:
+    whole, item_side, others = _totals_without_each(ratings, folds, ">=" if in_order else "=")
+    sizes = [whole.n_ratings - items.n_ratings for items in others]
+    if in_order:
+        sizes = [own - later for own, later in pairwise([*sizes, 0])]
+
+    amounts = ratings.selectExpr(*PAIR, "fold", "1L AS n", "rating AS total", "rating * rating AS squares")
+    part, apart = "item_group" if groups.items else None, {"fold": n_folds + 1 if in_order else 1}
+    with UserRows(amounts, whole, [item_side, *groups.lookups], part, apart) as by_user:
         keys = [*PAIR, *(name for lookup in groups.lookups for name in lookup.values)]
-        sweeps = [
-            Sweep(items, deepest, _cells(by_user.rows, keys, fold, n_folds, items.mu), by_user=by_user)
-            for fold, items in zip(folds, others)
-        ]
-        yield Folds(sweeps, [whole.n_ratings - items.n_ratings for items in others])
+        sweeps = []
+        for fold, items in zip(folds, others):
+            rows = by_user.rows.where(f"fold <= {fold}") if in_order else by_user.rows
+            sweeps.append(Sweep(items, deepest, _cells(rows, keys, fold, items.mu), by_user=by_user))
+        yield Folds(sweeps, sizes)
 
 
-def _totals_without_each(ratings: DataFrame, n_folds: int) -> tuple[Totals, Lookup, list[Totals]]:
-    """The item totals of all ratings, and those without each fold: as one lookup, and fold by fold."""
-    folds = range(1, n_folds + 1)
+def _totals_without_each(ratings: DataFrame, folds: range, left_out: str) -> tuple[Totals, Lookup, list[Totals]]:
+    """The item totals of all ratings, and those that each fold is fitted on: as one lookup, and fold by fold."""
     own = {"n": "1L", "total": "rating", "n_null": "int(user_id IS NULL OR item_id IS NULL OR rating IS NULL)"}
     rest = {}
     for fold in folds:
         for name in ("n", "total"):
-            own[f"own_{name}_{fold}"] = f"IF({fold_of(n_folds)} = {fold}, {own[name]}, 0)"
+            own[f"own_{name}_{fold}"] = f"IF(fold {left_out} {fold}, {own[name]}, 0)"
             rest[f"{name}_{fold}"] = f"{name} - own_{name}_{fold}"
     table = ratings.groupBy("item_id").agg(*named(summed(own))).select("item_id", "n", "total", "n_null", *named(rest))
     grand_totals = {name: f"coalesce(sum({name}), 0)" for name in table.columns[1:]}
@@ -123,9 +143,9 @@ def _totals_without_each(ratings: DataFrame, n_folds: int) -> tuple[Totals, Look
     return totals(""), Lookup(table, ["item_id"], rest, n_rows=found["n_rows"]), [totals(f"_{fold}") for fold in folds]
 
 
-def _cells(rows: DataFrame, keys: list[str], fold: int, n_folds: int, mean: float | None) -> DataFrame:
+def _cells(rows: DataFrame, keys: list[str], fold: int, mean: float | None) -> DataFrame:
     """The shared rows as the cells of one fold's sweep."""
-    is_held, mu = f"{fold_of(n_folds)} = {fold}", double(mean)
+    is_held, mu = f"fold = {fold}", double(mean)
     cells = {
         "n": f"IF({is_held}, 0, n)",
         "total": f"IF({is_held}, 0, total - n * {mu})",

@@ -1,6 +1,8 @@
 import pytest
 
 from starfit.functions.measures import rmse
+from starfit.functions.ratings import utc_year
+from starfit.operators import drift
 from starfit.operators.effects import Step, fit
 from starfit.operators.folds import fold_of, open_folds
 from starfit.operators.groups import Groups
@@ -28,6 +30,22 @@ def test_every_fold_equals_a_separate_refit_even_with_a_hot_user(spark, odd_dir)
         assert sum(folds.sizes) == ratings.count()
 
 
+def test_every_year_equals_a_separate_refit_with_a_hot_user_and_over_several_shuffles(spark, monkeypatch):
+    columns = ["id % 41 AS user_id", "id % 7 AS item_id", "1D + id * id % 5 AS rating", "id % 4 * 64000000 AS ts"]
+    ratings = with_hot_user(spark.range(900).selectExpr(*columns, "'' AS title", "'' AS genres"))
+    shelves = spark.range(6).selectExpr("id AS item_id", "int(id % 2) AS item_group")
+    groups = Groups.of(shelves, spark.range(30).selectExpr("id AS user_id", "int(id % 3) AS user_group"))
+    years, expected = utc_year("ts"), []
+    for (year,) in sorted(ratings.select(years).dropna().distinct().collect())[1:]:
+        earlier, own = ratings.where(years < year), ratings.where(years == year)
+        scored = fit(earlier, Step.FULL, groups=groups).score(own).where("pred IS NOT NULL")
+        expected.append((year, earlier.count(), own.count(), scored.agg(rmse()).first()[0]))
+
+    monkeypatch.setattr(drift, "YEARS_PER_SHUFFLE", 2)
+    assert len(expected) > 2
+    assert_rows(drift.backtest_by_year(ratings, groups).select("year", "n_fitted", "n_rows", "final_rmse"), expected)
+
+
 def test_folds_follow_the_sum_of_the_ids_without_overflow(spark):
     pairs = [(2**63 - 1, 2**63 - 2), (-(2**63), -3), (-7, 2), (0, 0)]
     found = ratings_table(spark, [(*pair, 3) for pair in pairs]).selectExpr("user_id", "item_id", fold_of(5))
