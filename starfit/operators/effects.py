@@ -70,7 +70,8 @@ _LABELS = {
 class EffectsModel:
     """A fitted model. Each effect's table holds its keys, their row count `n` and the effect.
 
-    `version` names the stored version that the model was read from, if any.
+    `version` names the stored version that the model was read from, if any. `stored_user_side` is
+    the `user_side` that was stored with it, so that scoring need not build that again.
     """
 
     mu: float | None
@@ -78,6 +79,7 @@ class EffectsModel:
     effects: dict[str, Lookup] = field(default_factory=dict)
     groups: Groups = Groups()
     version: str | None = None
+    stored_user_side: Lookup | None = None
 
     def table(self, effect: str) -> DataFrame:
         return self.effects[effect].table
@@ -101,7 +103,8 @@ class EffectsModel:
             return lookup.among(ids[lookup.keys[0]]) if is_large else lookup
 
         effects = {name: cut(lookup) for name, lookup in self.effects.items()}
-        return replace(self, effects=effects, groups=Groups(cut(self.groups.items), cut(self.groups.users)))
+        groups = Groups(cut(self.groups.items), cut(self.groups.users))
+        return replace(self, effects=effects, groups=groups, stored_user_side=None)
 
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """`score`, with `residual = rating - pred`."""
@@ -113,7 +116,11 @@ class EffectsModel:
         `options` are those of `Lookup`, such as `default=0.0` for keys that were never seen.
         """
         table = shrunk_effect(self.score(ratings), keys, "rating - pred", self.lam, name)
-        return replace(self, effects={**self.effects, name: Lookup(table, keys, [name], **options)}, version=None)
+        return self.with_effect(name, Lookup(table, keys, [name], **options))
+
+    def with_effect(self, name: str, effect: Lookup) -> EffectsModel:
+        """This model with an effect added or replaced, which is then no longer the stored one."""
+        return replace(self, effects={**self.effects, name: effect}, version=None, stored_user_side=None)
 
     @cached_property
     def _lookups(self) -> Sequence[Lookup]:
@@ -124,8 +131,13 @@ class EffectsModel:
         return [each for each in self._lookups if each.keys in (["user_id"], _TASTE_KEYS) and not each.fits_broadcast]
 
     @cached_property
-    def _user_side(self) -> Lookup:
-        """The large user tables as one row per user, with a map wherever there is a value per item group."""
+    def user_side(self) -> Lookup | None:
+        """If several user tables are large, all as one row per user, with a map for values per item group."""
+        names = [name for lookup in self._large_user_tables for name in lookup.values]
+        if len(names) < 2:
+            return None
+        if self.stored_user_side and self.stored_user_side.values == names:
+            return self.stored_user_side
         tables, values = [], {}
         for lookup in self._large_user_tables:
             (name,) = lookup.values
@@ -137,7 +149,7 @@ class EffectsModel:
     def _joined(self, rows: DataFrame) -> DataFrame:
         """`rows` with the groups and effects, shuffled by user at most once."""
         large = self._large_user_tables
-        if len(large) < 2:
+        if self.user_side is None:
             return attach(rows, *self._lookups)
 
         def unpacked(keys: list[str]) -> dict[str, Column]:
@@ -145,7 +157,7 @@ class EffectsModel:
             wanted = [(*lookup.values, lookup.default) for lookup in large if lookup.keys == keys]
             return {name: F.coalesce(F.expr(name + part), F.lit(default)) for name, default in wanted}
 
-        joined = attach(rows, self._user_side).withColumns(unpacked(["user_id"]))
+        joined = attach(rows, self.user_side).withColumns(unpacked(["user_id"]))
         joined = attach(joined, *[lookup for lookup in self._lookups if lookup not in large], like=rows)
         return joined.withColumns(unpacked(_TASTE_KEYS))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 
@@ -33,7 +32,7 @@ def compare_lists(
     liked = attach(liked, model.effects["b_i"], model.effects["b_u"], how="left_semi")
     liked, _ = checkpoint(liked.join(train.select(*PAIR).distinct(), PAIR, "left_anti"))
     judged = aggregated(liked, ["user_id"], {"n_liked": "count(*)"})
-    model = replace(model, effects={**model.effects, "b_u": model.effects["b_u"].among(judged).stored()})
+    model = model.with_effect("b_u", model.effects["b_u"].among(judged).stored())
 
     def quality(method: str, ranker: EffectsModel) -> DataFrame:
         lists, _ = checkpoint(recommend(ranker, train, top_n))

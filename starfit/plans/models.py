@@ -19,8 +19,8 @@ _JOIN_OPTIONS = ("keys", "values", "default", "match_nulls")
 
 def write_model(draft: Draft, model: EffectsModel) -> None:
     """Add a table for each effect and grouping to `draft`, with `mu` and `lam` among its facts."""
-    parts = {**model.effects, "item_groups": model.groups.items, "user_groups": model.groups.users}
-    parts = {name: lookup for name, lookup in parts.items() if lookup is not None}
+    others = {"item_groups": model.groups.items, "user_groups": model.groups.users, "user_side": model.user_side}
+    parts = {name: lookup for name, lookup in (model.effects | others).items() if lookup is not None}
     draft.write_all({name: lookup.table for name, lookup in parts.items()})
     joins = {name: {option: getattr(lookup, option) for option in _JOIN_OPTIONS} for name, lookup in parts.items()}
     draft.facts.update(mu=model.mu, lam=model.lam, effects=list(model.effects), joins=joins)
@@ -35,7 +35,7 @@ def read_model(version: Version) -> EffectsModel:
     }
     groups = Groups(parts.get("item_groups"), parts.get("user_groups"))
     effects = {name: parts[name] for name in facts["effects"]}
-    return EffectsModel(facts["mu"], facts["lam"], effects, groups, version.name)
+    return EffectsModel(facts["mu"], facts["lam"], effects, groups, version.name, parts.get("user_side"))
 
 
 def save_model(spark: SparkSession, model: EffectsModel, folder: str, **facts: Any) -> Version:

@@ -120,6 +120,22 @@ def test_large_user_tables_shuffle_the_scored_rows_once(spark, plan_log, has_hot
     assert_rows(expected, found)
 
 
+def test_a_stored_model_brings_its_large_user_tables_ready_for_one_join(spark, plan_log, folder):
+    train = spark.range(2000).selectExpr("id % 700 AS user_id", "id % 9 AS item_id", "1D + id % 5 AS rating")
+    shelves = spark.range(8).selectExpr("id AS item_id", "int(id % 4) AS item_group")
+    columns = [*train.columns, "b_u", "b_ui", "pred"]
+    with settings(spark, {BROADCAST_SETTING: 5000}):
+        save_model(spark, fit(train, Step.ITEM_GROUP, groups=Groups.of(shelves)), folder)
+        plan_log.plans()
+        found = rows_of(load_model(spark, folder).score(train).select(columns))
+        assert not [plan for plan in plan_log.plans() if "collect_list" in plan]
+        few = train.where("user_id < 3")
+        cut = load_model(spark, folder).cut_to(few)
+        assert_rows(cut.score(few).select(columns), [row for row in found if row[0] < 3])
+    for model in (load_model(spark, folder), fit(train, Step.ITEM_GROUP, groups=Groups.of(shelves))):
+        assert_rows(model.score(train).select(columns), found)
+
+
 def exact_joint_effects(ratings, lam=3.0):
     """The normal equations of the penalised fit, solved densely."""
     rows = ratings.select("user_id", "item_id", "rating").toPandas()
