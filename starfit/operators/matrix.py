@@ -47,7 +47,7 @@ class RatingMatrix:
     @cached_property
     def _positions(self) -> Lookup:
         axis = self.core.axis_id
-        numbered = with_row_number(self._column_means.table.select(axis), "position", [axis])
+        numbered = with_row_number(self._column_means.table.select(axis), "position", [axis], self.n_columns)
         table = numbered.select(F.col("position").cast("int"), axis)
         return Lookup(table, [axis], ["position"], n_rows=self.n_columns)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starfit.operators.per_key import fits_one_task
 from starfit.sources.scratch import checkpoint
 
 
@@ -17,8 +18,13 @@ def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranged.sortWithinPartitions(*order).drop("_origin")
 
 
-def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's number in `order`, from 0. Tasks count within their ranges, so the rows are shuffled only once."""
+def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str], n_rows: int | None = None) -> DataFrame:
+    """Add each row's number in `order`, from 0. Tasks count within their ranges, so the rows are shuffled only once.
+
+    Give `n_rows` for stored rows: as few as one task should hold are numbered there, without a shuffle.
+    """
+    if n_rows is not None and fits_one_task(rows.sparkSession, n_rows):
+        return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
     counters = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
     ranged, _ = checkpoint(sorted_ranges(rows, order).withColumns(counters))
     ranges = ranged.groupBy("_range").agg(F.expr("count(*) AS n"), F.expr("min(_counter) AS first_counter"))
