@@ -2,7 +2,9 @@
 
 This is alternating least squares with a penalty that grows with the number of ratings (Zhou et al.,
 "Large-scale Parallel Collaborative Filtering", 2008). Each side's normal equations are plain sums, so
-hot keys are added up before they are shuffled. MLlib's ALS is not used because it takes only 32-bit ids.
+hot keys are added up before they are shuffled. The ratings are laid out by user once and stay there:
+an iteration moves only vectors and the items' sums, as long as the item vectors can be broadcast.
+MLlib's ALS is not used because it takes only 32-bit ids.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starfit.functions.measures import named
-from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit
+from starfit.operators.by_user import UserRows
+from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit, item_totals
 from starfit.operators.lookup import Lookup, attach
 from starfit.sources.schemas import PAIR
-from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import union_all
 
 
@@ -67,18 +69,19 @@ def fit_factors(
     ratings: DataFrame, lam: float = DEFAULT_LAM, settings: FactorSettings = FactorSettings()
 ) -> FactorModel:
     """Item vectors start from a seeded hash of their ids, so the fit depends on nothing but the rows and the seed."""
-    base = fit(ratings, Step.ITEM_USER, lam)
-    pairs, _ = checkpoint(base.residuals(ratings).groupBy(*PAIR).agg(*named(n="count(*)", total="sum(residual)")))
+    totals = item_totals(ratings)
+    base = fit(ratings, Step.ITEM_USER, lam, totals=totals)
     starts = [f"xxhash64({settings.seed}L, {n}, item_id) / pow(2, 64) AS item_{n}" for n in range(settings.n_factors)]
-    items = vectors_of(base.table("b_i").selectExpr("item_id", *starts))
-    users = _best_vectors(pairs, "user", items, settings)
-    for _ in range(settings.n_iterations - 1):
-        items = _best_vectors(pairs, "item", users, settings)
+    items = vectors_of(base.table("b_i").selectExpr("item_id", *starts), totals.n_keys)
+    with UserRows(base.residuals(ratings).selectExpr(*PAIR, "1L AS n", "residual AS total"), totals) as pairs:
         users = _best_vectors(pairs, "user", items, settings)
-    return FactorModel(base, items, users.stored())
+        for _ in range(settings.n_iterations - 1):
+            items = _best_vectors(pairs, "item", users, settings)
+            users = _best_vectors(pairs, "user", items, settings)
+        return FactorModel(base, items, users.stored())
 
 
-def _best_vectors(pairs: DataFrame, kind: str, given: Lookup, settings: FactorSettings) -> Lookup:
+def _best_vectors(pairs: UserRows, kind: str, given: Lookup, settings: FactorSettings) -> Lookup:
     """The ridge regression of every `kind`'s residuals on the other side's `given` vectors."""
     size, penalty, penalty_per_rating = settings.n_factors, settings.penalty, settings.penalty_per_rating
     rows, columns = np.triu_indices(size)
@@ -95,6 +98,6 @@ def _best_vectors(pairs: DataFrame, kind: str, given: Lookup, settings: FactorSe
             matrices[:, range(size), range(size)] += penalty + penalty_per_rating * counts
             yield pa.record_batch([batch[0], *np.linalg.solve(matrices, targets[:, :, None])[:, :, 0].T], names)
 
-    equations = attach(pairs, given).groupBy(names[0]).agg(*named(sums))
+    equations = pairs.with_values(given).groupBy(names[0]).agg(*named(sums))
     schema = ", ".join([f"{names[0]} bigint", *(f"{name} double" for name in names[1:])])
     return vectors_of(equations.mapInArrow(solve, schema))

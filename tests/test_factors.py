@@ -32,6 +32,16 @@ def test_taste_vectors_lower_the_error_on_unseen_ratings(spark, medium_dir, plan
     assert_matches_sql(users, models_sql.USER_EFFECT, medium_dir)
 
 
+def test_iterations_leave_the_ratings_in_place_when_the_user_vectors_are_large(spark, plan_log):
+    ratings = spark.range(3000).selectExpr("id % 700 AS user_id", "id % 9 AS item_id", "1D + id % 5 AS rating")
+    quick = FactorSettings(n_factors=2, n_iterations=3)
+    with settings(spark, {BROADCAST_SETTING: 5000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        model = fit_factors(ratings, settings=quick)
+    moved = set().union(*plan_log.shuffles())
+    assert "user_0" in moved and "total" not in moved
+    assert_rows(model.items.table, rows_of(fit_factors(ratings, settings=quick).items.table))
+
+
 def test_a_vector_is_its_ridge_regression_however_the_rows_are_laid_out(spark, odd_dir, folder):
     inputs, quick = Inputs(spark, odd_dir), FactorSettings(n_factors=3, n_iterations=2)
     facts = train_factor_model(inputs.train, inputs.test, folder, settings=quick).facts
