@@ -23,7 +23,13 @@ _LEAST_RADIUS = 1e-4
 _CALIBRATION_DIRECTIONS = 2000
 
 # The first radius is chosen to be too small for about this share of queries.
-_SHARE_REHASHED = 0.5
+_SHARE_REHASHED = 0.2
+
+# A window takes in whole pages of a sorted array, and a page number fits one byte.
+_PAGES_PER_ARRAY = 255
+
+# Counting an entry while walking an array takes about as long as comparing this many page numbers.
+_COST_OF_WALKING = 16
 
 
 @dataclass(frozen=True)
@@ -47,7 +53,7 @@ class CollisionSearch:
 
 
 class CollisionIndex:
-    """The sorted arrays of one shard, end to end. `ids` must ascend."""
+    """The sorted arrays of one shard: their `entries`, and the `pages` that each vector is on. `ids` must ascend."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch):
         self.ids, self.vectors, self.k = ids, vectors, search.k
@@ -57,13 +63,17 @@ class CollisionIndex:
         self.points = np.hstack([units * shares, np.sqrt(1 - np.square(shares))])
         self.directions, self.threshold = _projections(self.points.shape[1], search)
 
-        # All arrays lie on one number line, so that one binary search places a query in each of them.
+        projected = self.directions @ self.points.T
+        order, self.page_size = np.argsort(projected, axis=1), math.ceil(len(ids) / _PAGES_PER_ARRAY)
+        self.entries, self.pages = order.astype(np.min_scalar_type(len(ids))), np.empty(order.shape, np.uint8)
+        np.put_along_axis(self.pages, order, np.arange(len(ids)) // self.page_size, axis=1)
+
+        # The first values of all pages lie on one number line, so that one binary search places a query in every array.
+        page_starts = np.take_along_axis(projected, order[:, :: self.page_size], axis=1)
         self.reach = math.sqrt(self.points.shape[1]) + 1
         self.origins = 2 * self.reach * np.arange(search.n_projections)
-        projected = self.directions @ self.points.T + self.origins[:, None]
-        order = np.argsort(projected, axis=1)
-        self.line = np.take_along_axis(projected, order, axis=1).ravel()
-        self.entries = order.astype(np.min_scalar_type(len(ids))).ravel()
+        self.line = (page_starts + self.origins[:, None]).ravel()
+        self.firsts = page_starts.shape[1] * np.arange(search.n_projections)
 
         probes = units[:: math.ceil(len(ids) / search.n_probes)]
         kth_products = np.sort(probes @ self.points[:, :-1].T, axis=1)[:, max(len(ids) - 1 - self.k, 0)]
@@ -89,7 +99,8 @@ class CollisionIndex:
                 radius = math.inf
             else:
                 # Collisions grow no faster than the windows, so this does not skip the radius that is needed.
-                radius *= max(self.threshold / (np.partition(collisions, -n_wanted)[-n_wanted] + 1), _LEAST_GROWTH)
+                kth_most = np.partition(collisions.astype(np.int32), -n_wanted)[-n_wanted]
+                radius *= max(self.threshold / (kth_most + 1), _LEAST_GROWTH)
         return self.ids[best], scores
 
 
@@ -97,27 +108,36 @@ class Windows:
     """One query's window in every array of an index, around its projections, the `centres`."""
 
     def __init__(self, index: CollisionIndex, centres: np.ndarray):
-        self.index, self.centres, self.radius, self.n_read = index, centres, 0.0, 0
-        self.lows = self.highs = np.searchsorted(index.line, centres + index.origins)
-        self.collisions = np.zeros(len(index.ids), int)
+        self.index, self.centres, self.radius = index, centres, 0.0
+        self.lows = self.highs = self._pages_within(0)[0]
+        self.collisions = np.zeros(len(index.ids), np.min_scalar_type(len(centres)))
 
     def widen(self, radius: float) -> np.ndarray:
-        """In how many windows each vector now lies. It reads the newly covered entries, or the rest if fewer."""
-        index, n_arrays, size = self.index, len(self.centres), len(self.collisions)
-        edges = np.clip(self.centres + _HALF_WIDTH * radius * np.array([[-1], [1]]), -index.reach, index.reach)
-        lows, highs = np.searchsorted(index.line, edges + index.origins)
-        n_covered = (highs - lows).sum()
-        if n_covered - (self.highs - self.lows).sum() <= n_arrays * size - n_covered:
-            self.collisions = self.collisions + self._count(np.append(lows, self.highs), np.append(self.lows, highs))
+        """In how many windows each vector now lies.
+
+        It walks the pages that are newly covered. Once those are many, it is quicker to compare the
+        vectors' page numbers with the windows, which gives the same counts.
+        """
+        lows, highs = self._pages_within(radius)
+        n_new = ((highs - lows).sum() - (self.highs - self.lows).sum()) * self.index.page_size
+        if n_new * _COST_OF_WALKING <= self.index.entries.size:
+            self.collisions = self.collisions + self._walk(lows, self.lows) + self._walk(self.highs, highs)
         else:
-            self.collisions = n_arrays - self._count(np.append(0, highs), np.append(lows, n_arrays * size))
+            # Pages below a window wrap around to large numbers, so one comparison tests both edges.
+            inside = self.index.pages - lows.astype(np.uint8)[:, None] < (highs - lows).astype(np.uint8)[:, None]
+            self.collisions = inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(lows)))
         self.lows, self.highs, self.radius = lows, highs, radius
         return self.collisions
 
-    def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        entries = np.concatenate([self.index.entries[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
-        self.n_read += len(entries)
-        return np.bincount(entries, minlength=len(self.collisions))
+    def _pages_within(self, radius: float) -> np.ndarray:
+        index = self.index
+        edges = np.clip(self.centres + _HALF_WIDTH * radius * np.array([[-1], [1]]), -index.reach, index.reach)
+        return np.maximum(np.searchsorted(index.line, edges + index.origins) - index.firsts - [[1], [0]], 0)
+
+    def _walk(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        stretches = map(slice, *(np.array([firsts, ends]) * self.index.page_size).tolist())
+        met = np.concatenate([array[stretch] for array, stretch in zip(self.index.entries, stretches)])
+        return np.bincount(met, minlength=len(self.collisions))
 
 
 def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

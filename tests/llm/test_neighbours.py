@@ -42,13 +42,17 @@ def test_only_a_small_share_of_the_vectors_collides_often_enough_to_be_verified(
     assert (Windows(index, centres).widen(index.first_radius) >= index.threshold).mean() < 0.1
 
 
-def test_widening_counts_as_the_definition_does_and_reads_no_entry_twice():
-    index = CollisionIndex(np.arange(500), np.random.default_rng(0).normal(size=(500, 8)), CollisionSearch())
+@pytest.mark.parametrize("cost_of_walking", [0, 16, 10**9])
+def test_walking_and_comparing_pages_both_count_the_windows_that_meet_a_vectors_page(monkeypatch, cost_of_walking):
+    monkeypatch.setattr(neighbours.collisions, "_COST_OF_WALKING", cost_of_walking)
+    index = CollisionIndex(np.arange(700), np.random.default_rng(0).normal(size=(700, 8)), CollisionSearch())
     centres = index.directions @ index.points[0]
     gaps, windows = np.abs(index.points @ index.directions.T - centres), Windows(index, centres)
-    for radius in (0.01, 0.1, 0.2, 1.2, 1.3, 9):
-        assert (windows.widen(radius) == (gaps <= 1.4 * radius).sum(axis=1)).all()
-        assert windows.n_read <= windows.collisions.sum()
+    for radius in (0.01, 0.02, 0.2, 1.2, 1.25, 9):
+        collisions = windows.widen(radius)
+        is_met = (windows.lows <= index.pages.T) & (index.pages.T < windows.highs)
+        assert (collisions == is_met.sum(axis=1)).all() and is_met[gaps <= 1.4 * radius].all()
+        assert (is_met & (gaps > 1.4 * radius)).sum(axis=0).max() <= 2 * index.page_size
 
 
 def test_clustered_queries_visit_a_falling_share_of_the_shards(spark, monkeypatch):
