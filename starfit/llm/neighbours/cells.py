@@ -28,7 +28,10 @@ from starfit.llm.arrays import bounds_of, ranges, scrambled
 from starfit.llm.neighbours.collisions import CollisionSearch, polar
 from starfit.sources.scratch import checkpoint
 
+# Beyond these, cells grow and span several shards.
+_MAX_CELLS = 4096
 _SAMPLED_PER_CELL = 16
+
 _CENTRING_PASSES = 2
 _ROWS_PER_STEP = 1024
 
@@ -135,7 +138,8 @@ def _fit_axes(vectors: DataFrame, lengths: list[int], share: float, search: Coll
     for length in pc.list_value_length(sample).unique().to_pylist():
         units, _ = polar(matrix_of(sample.filter(pc.equal(pc.list_value_length(sample), length))))
         n_wanted = search.cells_per_shard * len(units) / share / search.shard_vectors
-        axes[length] = _spread_axes(units.astype(np.float32), math.ceil(min(n_wanted, len(units) / _SAMPLED_PER_CELL)))
+        n_axes = math.ceil(min(n_wanted, len(units) / _SAMPLED_PER_CELL, _MAX_CELLS))
+        axes[length] = _spread_axes(units.astype(np.float32), n_axes)
     return axes
 
 
