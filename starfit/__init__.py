@@ -1,3 +1,3 @@
 """Rating prediction on Spark: shrunk additive effects, taste groups and the jobs around them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
