@@ -4,9 +4,12 @@ import pytest
 
 from starfit.llm.chat import format_chats
 from starfit.llm.decontamination import drop_contaminated
+from starfit.llm.language import learn_profiles
+from starfit.llm.manifest import build_manifest
 from starfit.llm.mixing import mix
 from starfit.llm.near_duplicates import Similarity, drop_near_duplicates
 from starfit.llm.repeats import SuffixSampling, cut_repeats
+from starfit.llm.simhash import drop_simhash_duplicates
 from starfit.llm.token_files import read_tokens, write_tokens
 from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.sources.scratch import new_folder
@@ -27,6 +30,9 @@ JOBS = {
     "mixing": mix,
     "chat": lambda docs: format_chats(docs.toDF("conv_id", "text", "role", "source", "turn")).drop("loss_spans"),
     "token files": written_and_read,
+    "language": lambda docs: learn_profiles(docs).keep_identified(docs),
+    "simhash": drop_simhash_duplicates,
+    "manifest": lambda docs: build_manifest(docs).verify(docs.where("doc_id != 7")).drop("witness"),
 }
 
 
