@@ -1,4 +1,7 @@
-"""An effect for every single genre, fitted jointly, so that a rare combination borrows from the common ones."""
+"""An effect for every single genre, fitted jointly, so that a rare combination borrows from the common ones.
+
+Each user's taste for single genres is fitted in the same way, on what the common effects leave.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,10 @@ from starfit.functions.measures import named
 from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated
-from starfit.operators.ridge import ridge_effects
+from starfit.operators.ridge import ridge_effects, ridge_effects_by
+
+# A user has few ratings of each genre and a rating has several genres, so tastes are shrunk harder than effects.
+DEFAULT_TASTE_LAM = 12.0
 
 
 def single_genres() -> Column:
@@ -54,3 +60,29 @@ def fit_genre_model(train: DataFrame, lam: float = DEFAULT_LAM, base: EffectsMod
     base = base or fit(train, Step.ITEM_USER, lam)
     strings = base.residuals(train).groupBy("genres").agg(*named(n="count(*)", total="sum(residual)"))
     return GenreModel(base, ridge_effects(strings.withColumn("labels", single_genres()), lam))
+
+
+@dataclass(frozen=True)
+class TasteModel:
+    """A `common` genre model, and on top of it each user's `tastes`: a list of `(label, n, effect)` for genres."""
+
+    common: GenreModel
+    tastes: Lookup
+
+    def table(self) -> DataFrame:
+        """One row `(user_id, genre, n, taste)` for each genre that a user has rated."""
+        return self.tastes.table.select("user_id", F.inline("effects")).toDF("user_id", "genre", "n", "taste")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Like the common model's `score`, with `b_ug` added: the sum of the user's tastes for the row's genres."""
+        rows = attach(self.common.score(rows), self.tastes, like=rows).withColumn("labels", single_genres())
+        own = "filter(effects, taste -> array_contains(labels, taste.label))"
+        rows = rows.withColumn("b_ug", F.expr(f"coalesce(aggregate({own}, 0D, (b, taste) -> b + taste.effect), 0D)"))
+        return rows.withColumn("pred", F.expr("pred + b_ug")).drop("effects", "labels")
+
+
+def fit_taste_model(train: DataFrame, lam: float = DEFAULT_TASTE_LAM, common: GenreModel | None = None) -> TasteModel:
+    """One ridge regression for each user on the residuals of `common`, a genre model of `train`."""
+    common = common or fit_genre_model(train)
+    sums = common.score(train).select("user_id", single_genres().alias("labels"), *named(n="1L", total="rating - pred"))
+    return TasteModel(common, Lookup(ridge_effects_by(sums, "user_id", lam), ["user_id"], ["effects"]))

@@ -6,6 +6,9 @@ work depends on the number of sets, however many rows share one.
 
 While `G` is small enough to broadcast, Spark sums it and it is solved directly. For more labels,
 such as free tags, it is never formed: conjugate gradients multiply through the sets instead.
+
+There can also be one such regression for every value of a key, such as each user. Those are small,
+so a task solves thousands at once. Only keys with too many sets for a task are solved by joins.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from starfit.functions.measures import double, named
 from starfit.operators import conjugate
 from starfit.operators.lookup import Lookup, attach, broadcast_limit
-from starfit.operators.per_key import aggregated
+from starfit.operators.per_key import aggregated, split_crowded
 from starfit.sources.scratch import checkpoint
 
 _SUMS = {"n": "sum(n)", "total": "sum(total)"}
@@ -28,17 +31,86 @@ _TOLERANCE = 1e-10
 
 def ridge_effects(sums: DataFrame, lam: float) -> Lookup:
     """Each `label`'s row count `n` and `effect`, from rows `(labels, n, total)` that each stand for `n` rows."""
-    if not lam > 0:
-        raise ValueError("a ridge fit has a unique solution only for a positive penalty")
-    as_set = F.sort_array(F.array_distinct(F.array_compact("labels"))).alias("labels")
-    sets, _ = checkpoint(sums.groupBy(as_set).agg(*named(_SUMS)))
-    members = sets.select("*", F.posexplode("labels").alias("position", "label"))
+    _check_penalty(lam)
+    members = _distinct_sets(sums).select("*", F.posexplode("labels").alias("position", "label"))
     labels = aggregated(members, ["label"], _SUMS)
     is_small = labels.n_rows * labels.n_bytes <= broadcast_limit(sums.sparkSession)
     solved = (_solved_directly if is_small else _solved_iteratively)(members, labels, lam)
     return Lookup(solved.select("label", "n", "effect"), ["label"], ["effect"], n_rows=labels.n_rows)
 
 
+def ridge_effects_by(sums: DataFrame, key: str, lam: float) -> DataFrame:
+    """`ridge_effects` for each non-null value of `key` by itself, as its list of `effects`: `(label, n, effect)`.
+
+    A list is no longer than the number of distinct labels. A value without any label has no row.
+    """
+    _check_penalty(lam)
+    sets = _distinct_sets(sums.select(F.col(key).alias("owner"), "labels", *_SUMS), "owner")
+    sets, crowded = split_crowded(sets.where("owner IS NOT NULL AND size(labels) > 0"), ["owner"])
+    label_type = sets.schema["labels"].dataType.elementType.simpleString()
+    effects_type = f"array<struct<label: {label_type}, n: bigint, effect: double>>"
+    solve = F.arrow_udf(lambda listed: _solved_together(listed, lam), effects_type)
+    solved = sets.groupBy("owner").agg(F.expr("collect_list(struct(labels, n, total)) AS sets"))
+    solved = solved.select("owner", solve("sets").alias("effects"))
+    if crowded is not None:
+        solved = solved.unionByName(_solved_by_joins(crowded, lam))
+    return solved.withColumnRenamed("owner", key)
+
+
+def _check_penalty(lam: float) -> None:
+    if not lam > 0:
+        raise ValueError("a ridge fit has a unique solution only for a positive penalty")
+
+
+def _distinct_sets(sums: DataFrame, *keys: str) -> DataFrame:
+    as_set = F.sort_array(F.array_distinct(F.array_compact("labels"))).alias("labels")
+    return checkpoint(sums.groupBy(*keys, as_set).agg(*named(_SUMS)))[0]
+
+
+def _solved_together(listed: pa.ListArray, lam: float) -> pa.ListArray:
+    """Conjugate gradients for every owner's sets at once, each with step lengths of its own. No matrix is formed."""
+    sets = listed.flatten()
+    n, total = (sets.field(name).to_numpy() for name in _SUMS)
+    labels, member_set = sets.field("labels").flatten().dictionary_encode(), _parents(sets.field("labels"))
+    n_labels = len(labels.dictionary)
+    unknowns, member = np.unique_inverse(_parents(listed)[member_set] * n_labels + labels.indices.to_numpy())
+    owner, label = np.divmod(unknowns, n_labels)
+
+    def over_sets(values: np.ndarray) -> np.ndarray:
+        return np.bincount(member, values[member_set])
+
+    def dot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.bincount(owner, one * other)
+
+    counts, residual, effect = over_sets(n), over_sets(total), np.zeros(len(unknowns))
+    direction, last_energy = np.zeros(len(unknowns)), np.ones(len(listed))
+    while (is_open := dot(residual, residual) > (_TOLERANCE * lam) ** 2).any():
+        # An owner that is finished gets no direction, and so stays where it is.
+        scaled = is_open[owner] * residual / (counts + lam)
+        energy = dot(residual, scaled)
+        direction = scaled + (energy / last_energy)[owner] * direction
+        image = over_sets(n * np.bincount(member_set, direction[member])) + lam * direction
+        length = (energy / np.where(is_open, dot(direction, image), 1))[owner]
+        effect, residual = effect + length * direction, residual - length * image
+        last_energy = np.where(is_open, energy, 1)
+
+    fields = [labels.dictionary.take(label), counts.astype(np.int64), effect]
+    bounds = np.searchsorted(owner, np.arange(len(listed) + 1))
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["label", "n", "effect"]))
+
+
+def _parents(lists: pa.ListArray) -> np.ndarray:
+    return np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
+
+
+def _solved_by_joins(sets: DataFrame, lam: float) -> DataFrame:
+    """Once each label carries its owner, the owners' regressions are a single one."""
+    sets = sets.withColumn("labels", F.expr("transform(labels, name -> named_struct('owner', owner, 'name', name))"))
+    members = checkpoint(sets)[0].select("*", F.explode("labels").alias("label"))
+    solved = _solved_iteratively(members, aggregated(members, ["label"], _SUMS).stored(), lam)
+    return solved.groupBy("label.owner").agg(F.expr("collect_list(struct(label.name AS label, n, effect)) AS effects"))
+
+
 def _solved_directly(members: DataFrame, labels: Lookup, lam: float) -> DataFrame:
     pairs = members.selectExpr("label", "explode(slice(labels, 1, position)) AS other", "n")
     entries, table = pairs.groupBy("label", "other").agg(F.sum("n").alias("n")).toArrow(), labels.table.toArrow()

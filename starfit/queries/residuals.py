@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit.functions.ratings import utc_year
 from starfit.operators import bootstrap, cube, diagnostics, drift, temporal
 from starfit.operators.effects import Step, fit
-from starfit.operators.genres import fit_genre_model
+from starfit.operators.genres import fit_genre_model, fit_taste_model
 from starfit.operators.sweep import open_sweep
 from starfit.operators.tuning import grid_tuned_item_model
 from starfit.plans import evaluation
@@ -92,6 +92,17 @@ def joint_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_genre_model(inputs.train).gains(inputs.test)
 
 
+def user_genre_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's taste for every single genre that they have rated, beyond item, user and genre effects."""
+    return fit_taste_model(Inputs(spark, data_dir).train).table()
+
+
+def predict_from_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test rating from item, user and genre effects and the user's genre tastes, with no groups needed."""
+    inputs = Inputs(spark, data_dir)
+    return fit_taste_model(inputs.train).score(inputs.test).select(*RATING_COLUMNS, "b_g", "b_ug", "pred")
+
+
 def error_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's validation error by item group, user group and year, with every subtotal."""
     inputs = Inputs(spark, data_dir)

@@ -1,15 +1,17 @@
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from starfit.operators.genres import fit_genre_model, single_genres
+from starfit.operators.genres import DEFAULT_TASTE_LAM, fit_genre_model, fit_taste_model, single_genres
 from starfit.operators.lookup import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
-from starfit.operators.ridge import ridge_effects
+from starfit.operators.per_key import ROWS_PER_KEY_SETTING
+from starfit.operators.ridge import ridge_effects, ridge_effects_by
 from starfit.queries import residuals
 from starfit.queries.models_sql import ladder
 from starfit.sources.tables import small_table
-from tests.support import assert_rows, duck, ratings_table, rows_of, settings
+from tests.support import assert_rows, duck, ratings_table, rows_of, settings, unreliable
 
 
 def genres_of(text):
@@ -67,3 +69,57 @@ def test_a_new_combination_is_scored_from_its_parts(spark):
     expected = [("b|A|new", effects["a"] + effects["b"]), ("new", 0.0), (None, 0.0)]
     assert_rows(scored.selectExpr("genres", "pred - (mu + b_i + b_u)"), expected)
     assert_rows(fit_genre_model(ratings_table(spark, train[3:])).gains(ratings_table(spark, train)), [])
+
+
+def dense_ridge_by(rows, lam):
+    """`(owner, label, n, effect)` from rows `(owner, labels, value)`, with a solve of its own for each owner."""
+    by_owner = defaultdict(list)
+    for owner, labels, value in rows:
+        if labels:
+            by_owner[owner].append((labels, value))
+    return [(owner, *fitted) for owner, own in by_owner.items() for fitted in dense_ridge(*zip(*own), lam)]
+
+
+@pytest.mark.parametrize("tables, limit", [("small_dir", DEFAULT_BROADCAST_BYTES), ("odd_dir", 1000)])
+def test_tastes_and_their_predictions_equal_a_dense_solve_for_each_user(spark, request, plan_log, tables, limit):
+    data_dir = request.getfixturevalue(tables)
+    statements = (
+        "SELECT genres, user_id, residual FROM after_user",
+        "SELECT genres, mu + b_i + b_u, user_id, item_id, rating, ts FROM scored",
+    )
+    train, test = (duck(data_dir).execute(f"WITH {ladder()} {sql}").fetchall() for sql in statements)
+    train = [(user, genres_of(text), residual) for text, user, residual in train]
+    effects = {genre: effect for _, genre, _, effect in dense_ridge_by([(0, *row[1:]) for row in train], 3)}
+    left = [(user, own, residual - sum(map(effects.get, own))) for user, own, residual in train]
+    fitted = dense_ridge_by(left, DEFAULT_TASTE_LAM)
+    tastes = {(user, genre): taste for user, genre, _, taste in fitted}
+
+    def predicted(text, base, user, *rest):
+        b_g = sum((effects.get(genre, 0) for genre in genres_of(text)), 0.0)
+        b_ug = sum((tastes.get((user, genre), 0) for genre in genres_of(text)), 0.0)
+        return user, *rest, b_g, b_ug, None if base is None else base + b_g + b_ug
+
+    with settings(spark, {BROADCAST_SETTING: limit}):
+        assert_rows(residuals.user_genre_tastes(spark, data_dir), fitted)
+        assert_rows(residuals.predict_from_genres(spark, data_dir), [predicted(*row) for row in test])
+    plan_log.assert_scalable()
+
+
+@pytest.mark.parametrize("max_rows_per_key", [1000, 4], ids=["in tasks", "the busiest by joins"])
+def test_every_owner_gets_a_regression_of_its_own(spark, plan_log, max_rows_per_key):
+    chance = random.Random(1)
+    owners = [*range(40), *range(40), *[2**40] * 200]
+    rows = [(owner, chance.sample("abc", chance.randrange(4)), chance.gauss()) for owner in owners]
+    rows += [(41, ["a"], 0.0), (42, [], 1.0), (43, None, 1.0), *[(44, ["twin", "other twin"], 1.0)] * 3]
+    sums = small_table(spark, [*rows, (None, ["a"], 1.0)], "label bigint, labels array<string>, total double")
+    with settings(spark, {ROWS_PER_KEY_SETTING: max_rows_per_key}):
+        found = ridge_effects_by(unreliable(sums).selectExpr("*", "1L AS n"), "label", 0.5)
+    assert_rows(found.selectExpr("label AS owner", "inline(effects)"), dense_ridge_by(rows, 0.5))
+    assert any("direction" in plan for plan in plan_log.plans()) == (max_rows_per_key == 4)
+
+
+def test_without_any_genre_no_user_has_a_taste(spark):
+    ratings = ratings_table(spark, [(1, 1, 5, 0, "", None), (1, 2, 1, 0, "", "|")])
+    model = fit_taste_model(ratings)
+    assert_rows(model.table(), [])
+    assert_rows(model.score(ratings).select("b_ug"), [(0.0,), (0.0,)])
