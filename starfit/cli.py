@@ -126,6 +126,13 @@ def _cross_validate(spark: SparkSession, tables: str, output: str, folds: int =
     version.table("results").select("step", "lam", "cv_rmse").distinct().orderBy("cv_rmse").show()
 
 
+def _stack(spark: SparkSession, tables: str, output: str, folds: int = DEFAULT_FOLDS) -> None:
+    """Store a model whose effects are weighted on folds of the development ratings, and report what that gains."""
+    inputs = Inputs(spark, tables)
+    groups = model_queries.given_groups(inputs)
+    models.publish_stacked_model(inputs.dev, inputs.validation, groups, output, folds).table("gains").show()
+
+
 def _score(spark: SparkSession, model: str, ratings: str, output: str) -> None:
     """Predict a table of ratings from a stored model, and report the error."""
     _list(models.score_stored(model, read_checked(spark, ratings, schemas.RATINGS), output))
@@ -233,6 +240,7 @@ _COMMANDS = {
     "train": _train,
     "report": _report,
     "cross-validate": _cross_validate,
+    "stack": _stack,
     "score": _score,
     "evaluate": _evaluate,
     "recommend": _recommend,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 from starfit.functions.measures import double, rmse, shrunk
 from starfit.functions.ratings import SECONDS_PER_DAY, utc_year
 from starfit.operators.effects import DEFAULT_LAM, Step, fit
-from starfit.operators.folds import open_periods
+from starfit.operators.folds import TUNED_STEPS, Folds, open_periods
 from starfit.operators.groups import Groups
 from starfit.operators.lookup import attach
 from starfit.operators.per_key import aggregated
+from starfit.operators.search import coarse_to_fine
 from starfit.sources.schemas import RATING_COLUMNS
 from starfit.sources.tables import small_table
 
@@ -30,12 +33,10 @@ def backtest_by_year(ratings: DataFrame, groups: Groups, lam: float = DEFAULT_LA
     Undated rows, and those outside the years 1 to 9999, are left out. Years are replayed together,
     from one shuffle of the ratings.
     """
-    dated = ratings.select(*RATING_COLUMNS, utc_year("ts").alias("year"))
-    sizes = dated.groupBy("year").count().where("year IS NOT NULL").collect()
-    rows, n_fitted = [], min(sizes)["count"] if sizes else 0
-    for years in batched(sorted(row.year for row in sizes)[1:], YEARS_PER_SHUFFLE):
-        period = F.array_position(F.lit(list(years)), F.col("year")).cast("int")
-        with open_periods(dated.where(F.col("year") <= years[-1]), period, len(years), Step.FULL, groups) as periods:
+    sizes = _rows_by_year(ratings)
+    rows, n_fitted = [], sizes[min(sizes)] if sizes else 0
+    for years, replay in _replays(ratings, sorted(sizes)[1:], Step.FULL, groups):
+        with replay as periods:
             errors = periods.by_fold([(step, lam) for step in _BACKTESTED.values()])
         for year, size, sweep, of_year in zip(years, periods.sizes, periods.sweeps, errors):
             rows.append((year, n_fitted, size, sweep.n_scored, *of_year))
@@ -44,6 +45,24 @@ def backtest_by_year(ratings: DataFrame, groups: Groups, lam: float = DEFAULT_LA
     return small_table(ratings.sparkSession, rows, ", ".join(["year int", counts, *errors]))
 
 
+def tune_by_year(ratings: DataFrame, groups: Groups, steps: Sequence[Step] = TUNED_STEPS) -> DataFrame:
+    """Tune each of `steps` for yearly retraining, where a random holdout would let it see the future.
+
+    Years are replayed as in `backtest_by_year`. Per step and year: the `lam` that is best over all
+    years together, the year's own `rmse` there, and the `cv_rmse` of all years.
+    """
+    years = sorted(_rows_by_year(ratings))[1:]
+    if not years:
+        schema = "step int, year int, lam double, n_rows bigint, n_scored bigint, rmse double, cv_rmse double"
+        return small_table(ratings.sparkSession, [], schema)
+    with ExitStack() as cached:
+        batches = [cached.enter_context(replay) for _, replay in _replays(ratings, years, max(steps), groups)]
+        sweeps, sizes = zip(*(period for batch in batches for period in zip(batch.sweeps, batch.sizes)))
+        periods = Folds(list(sweeps), list(sizes))
+        results = periods.results(coarse_to_fine(periods, steps))
+    return results.withColumn("fold", F.element_at(F.lit(years), F.col("fold"))).withColumnRenamed("fold", "year")
+
+
 def user_drift(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """Each user's shrunk `slope` of residuals in stars a year, and their test error without and with it.
 
@@ -61,3 +80,18 @@ def user_drift(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> D
         F.count("*").alias("n_test"), rmse().alias("rmse_without"), with_trend.alias("rmse_with")
     )
     return trends.table.join(errors, "user_id", "left").fillna({"n_test": 0})
+
+
+def _rows_by_year(ratings: DataFrame) -> dict[int, int]:
+    """At most 9,999 counts."""
+    return dict(ratings.groupBy(utc_year("ts").alias("year")).count().where("year IS NOT NULL").collect())
+
+
+def _replays(
+    ratings: DataFrame, years: Sequence[int], deepest: Step, groups: Groups
+) -> Iterator[tuple[Sequence[int], AbstractContextManager[Folds]]]:
+    """Ascending `years` in batches that share a shuffle, each with its periods still to be opened."""
+    dated = ratings.select(*RATING_COLUMNS, utc_year("ts").alias("year"))
+    for batch in batched(years, YEARS_PER_SHUFFLE):
+        period = F.array_position(F.lit(list(batch)), F.col("year")).cast("int")
+        yield batch, open_periods(dated.where(F.col("year") <= batch[-1]), period, len(batch), deepest, groups)

@@ -18,17 +18,18 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.functions.measures import double, named, summed
+from starfit.functions.measures import double, named, shrunk, summed
 from starfit.operators.by_user import UserRows
-from starfit.operators.effects import Step, Totals
+from starfit.operators.effects import DEFAULT_LAM, Step, Totals
 from starfit.operators.groups import Groups
-from starfit.operators.lookup import Lookup
+from starfit.operators.lookup import Lookup, attach
+from starfit.operators.per_key import aggregated
 from starfit.operators.search import Search
 from starfit.operators.sweep import Sweep
 from starfit.session import side_by_side
 from starfit.sources.schemas import PAIR
-from starfit.sources.scratch import checkpoint
-from starfit.sources.tables import small_table
+from starfit.sources.scratch import checkpoint, checkpoint_columnar
+from starfit.sources.tables import small_table, union_all
 
 DEFAULT_FOLDS = 5
 TUNED_STEPS = (Step.ITEM, Step.ITEM_USER, Step.ITEM_GROUP, Step.FULL)
@@ -83,6 +84,15 @@ class Folds:
         ]
         return small_table(self.spark, rows, "step int, trial int, lam double, cv_rmse double")
 
+    def held_out(self, lam: float) -> tuple[DataFrame, list[str]]:
+        """Each fold's scored pairs, with `mu` and the effects of the model that did not see them, and those names.
+
+        A pair stands for `n` ratings, whose deviations from `mu` add up to `total`.
+        """
+        tables = side_by_side(self.spark, [partial(_held_out, sweep, lam) for sweep in self.sweeps])
+        pairs = union_all([table.withColumn("fold", F.lit(fold)) for fold, table in enumerate(tables, 1)])
+        return pairs, pairs.drop(*PAIR, "fold", "n", "total", "mu").columns
+
     def _pooled(self, errors: Sequence[float | None]) -> float | None:
         scored = [(sweep.n_scored, error) for sweep, error in zip(self.sweeps, errors) if sweep.n_scored]
         return math.sqrt(sum(n * error**2 for n, error in scored) / sum(n for n, _ in scored)) if scored else None
@@ -102,6 +112,23 @@ def open_periods(
     return _open(ratings.withColumn("fold", period), n_periods, deepest, groups, in_order=True)
 
 
+def predict_out_of_fold(
+    ratings: DataFrame, step: Step, lam: float = DEFAULT_LAM, groups: Groups = Groups(), n_folds: int = DEFAULT_FOLDS
+) -> DataFrame:
+    """`ratings` with their `fold`, and with `mu`, the effects and `pred` of a model fitted on the other folds.
+
+    No rating takes part in its own prediction, so a further model can be trained on these columns.
+    They are null for a row whose user or item is in no other fold. Columns of these names are replaced.
+    """
+    with open_folds(ratings, step, groups, n_folds) as folds:
+        pairs, effects = folds.held_out(lam)
+        terms = ["mu", *effects]
+        pairs, measured = checkpoint_columnar(pairs.select(*PAIR, *terms))
+    rows = ratings.drop("fold", "pred", *terms).withColumn("fold", F.expr(fold_of(n_folds)))
+    rows = attach(rows, Lookup(pairs, PAIR, terms, n_rows=measured["n_rows"]))
+    return rows.withColumn("pred", F.expr(" + ".join(terms)))
+
+
 @contextmanager
 def _open(ratings: DataFrame, n_folds: int, deepest: Step, groups: Groups, in_order: bool) -> Iterator[Folds]:
     groups, folds = deepest.groups_used(groups), range(1, n_folds + 1)
@@ -156,3 +183,17 @@ def _cells(rows: DataFrame, keys: list[str], fold: int, mean: float | None) -> D
         "item_total": f"total_{fold} - n_{fold} * {mu}",
     }
     return rows.select(*keys, *named(cells)).where("item_n > 0")
+
+
+def _held_out(sweep: Sweep, lam: float) -> DataFrame:
+    """One fold of `Folds.held_out`. Pairs are summed where their user's rows lie, before any join can move them."""
+    cells, effects = sweep.cells_with_effects(lam)
+    is_full = sweep.deepest is Step.FULL
+    of_pair = {"n": "sum(held)", "total": "sum(held_total)", "mu": double(sweep.items.mu)}
+    of_pair |= {name: f"max({name})" for name in ([*effects, "user_group"] if is_full else effects)}
+    pairs = cells.where("held > 0").groupBy(*PAIR).agg(*named(of_pair))
+    if not is_full:
+        return pairs
+    b_iu = shrunk(f"sum(total - n * ({' + '.join(effects)}))", "sum(n)", lam)
+    audiences = aggregated(cells.where("n > 0"), ["item_id", "user_group"], {"b_iu": b_iu}, default=0.0)
+    return attach(pairs, audiences, like=sweep.cells).drop("user_group")

@@ -80,6 +80,11 @@ class Sweep:
     def curve(self, step: Step, lams: Sequence[float] = GRID) -> dict[float, float | None]:
         return dict(zip(lams, self([(step, lam) for lam in lams])))
 
+    def cells_with_effects(self, lam: float) -> tuple[DataFrame, list[str]]:
+        """The cells of known users with the deepest model's effects but `b_iu`, and the names of those."""
+        names = {_column(name, lam): name for name in _CELL_EFFECTS[self.deepest]}
+        return self._with_effects([(self.deepest, lam)]).withColumnsRenamed(names), list(names.values())
+
     def _measure(self, trials: list[_Trial]) -> None:
         """One pass over the cells."""
         cells = self._with_effects(trials)

@@ -7,10 +7,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit
+from starfit.operators.folds import DEFAULT_FOLDS
 from starfit.operators.groups import Groups
 from starfit.operators.joint import fit_jointly
 from starfit.operators.lookup import Lookup
 from starfit.operators.recommend import recommend
+from starfit.operators.stacking import fit_stack
 from starfit.sources.outputs import Draft, Output, Version
 from starfit.sources.schemas import RATING_COLUMNS
 
@@ -57,6 +59,17 @@ def publish_joint_model(ratings: DataFrame, folder: str, lam: float = DEFAULT_LA
     return save_model(ratings.sparkSession, found.model, folder, **report)
 
 
+def publish_stacked_model(
+    dev: DataFrame, validation: DataFrame, groups: Groups, folder: str, n_folds: int = DEFAULT_FOLDS
+) -> Version:
+    """Store the full model of `dev` with its effects weighted out of fold, and its `gains` on `validation`."""
+    stack, draft = fit_stack(dev, Step.FULL, groups=groups, n_folds=n_folds), Output(dev.sparkSession, folder).draft()
+    write_model(draft, stack.model())
+    draft.write("gains", stack.gains(validation))
+    draft.facts.update(weights=stack.weights, n_folds=n_folds)
+    return draft.commit()
+
+
 def predictions_of(model: EffectsModel, ratings: DataFrame) -> DataFrame:
     """Each rating with the groups it fell in, if the model has any, and its `pred`."""
     groups = [name for lookup in model.groups.lookups for name in lookup.values]

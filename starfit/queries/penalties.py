@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.functions.ratings import clip_to_scale
-from starfit.operators import leaderboards, tuning
+from starfit.operators import drift, leaderboards, tuning
 from starfit.operators.effects import Step, Totals
+from starfit.operators.folds import predict_out_of_fold
 from starfit.operators.sweep import open_sweep
 from starfit.plans import evaluation
+from starfit.plans.models import publish_stacked_model
 from starfit.queries.models import given_groups
+from starfit.sources.schemas import RATING_COLUMNS
 from starfit.sources.scratch import new_folder
 from starfit.sources.tables import Inputs, small_table
 
@@ -95,6 +98,25 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.publish_cross_validation(inputs.dev, given_groups(inputs), folder).table("results")
 
 
+def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every development rating as the full model predicts it from the four other folds, term by term."""
+    inputs = Inputs(spark, data_dir)
+    predicted = predict_out_of_fold(inputs.dev, Step.FULL, groups=given_groups(inputs))
+    return predicted.select(*RATING_COLUMNS, "fold", "mu", "b_i", "b_u", "b_ui", "b_iu", "pred")
+
+
+def stack_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A weight for each effect of the full model, learned out of fold, and the validation error without and with."""
+    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "stack")
+    return publish_stacked_model(inputs.dev, inputs.validation, given_groups(inputs), folder).table("gains")
+
+
+def tune_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four penalised models, tuned on how well each year's development ratings follow from the earlier years."""
+    inputs = Inputs(spark, data_dir)
+    return drift.tune_by_year(inputs.dev, given_groups(inputs))
+
+
 def _sweep(spark: SparkSession, data_dir: str, deepest: Step):
     inputs = Inputs(spark, data_dir)
     return open_sweep(inputs.train, inputs.test, deepest, given_groups(inputs))

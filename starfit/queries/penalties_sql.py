@@ -4,7 +4,7 @@ They fit a model at every penalty that a search could reach, and then follow the
 """
 
 from starfit.queries.loading_sql import DEV
-from starfit.queries.models_sql import ladder
+from starfit.queries.models_sql import ladder, with_groups
 from starfit.queries.residuals_sql import BEST_ITEM_PENALTY, GRID, time_model
 
 _REACHABLE = "SELECT quarters / 4 FROM range(-3, 44) AS steps (quarters)"
@@ -99,17 +99,59 @@ LEADERBOARD_ON_VALIDATION = f"""WITH {_REFITTED}
 SELECT step, {_METHOD} AS method, CASE WHEN step > 0 THEN lam END AS lam, n_scored, rmse FROM refitted"""
 
 
+def _fitted_and_held(fold: int) -> list[str]:
+    return [f"(FROM folded WHERE fold {comparison} {fold})" for comparison in ("!=", "=")]
+
+
 def _fold_curves(fold: int) -> str:
     """One fold's curves, from a fit of its own on the other folds."""
-    fitted, held = (f"(FROM folded WHERE fold {comparison} {fold})" for comparison in ("!=", "="))
-    return f"SELECT {fold} AS fold, * FROM ({_curves(_REACHABLE, fitted, held)})"
+    return f"SELECT {fold} AS fold, * FROM ({_curves(_REACHABLE, *_fitted_and_held(fold))})"
 
 
-CROSS_VALIDATED_MODELS = f"""WITH {DEV},
-folded AS (SELECT *, 1 + ((user_id::HUGEINT + item_id) % 5 + 5) % 5 AS fold FROM dev),
+_FOLDED = f"{DEV}, folded AS (SELECT *, (1 + ((user_id::HUGEINT + item_id) % 5 + 5) % 5)::INT AS fold FROM dev)"
+
+CROSS_VALIDATED_MODELS = f"""WITH {_FOLDED},
 fold_curves AS MATERIALIZED ({" UNION ALL ".join(map(_fold_curves, range(1, 6)))}),
 {_search("SELECT step, lam, sqrt(sum(n_scored * rmse ^ 2) / sum(n_scored)) AS rmse FROM fold_curves GROUP BY ALL")}
 SELECT step, fold, lam, (SELECT count(*) FROM folded WHERE folded.fold = folds.fold) AS n_rows,
        coalesce(n_scored, 0) AS n_scored, fold_curves.rmse, best.rmse AS cv_rmse
 FROM (VALUES (1), (2), (4), (5)) AS steps (step) CROSS JOIN (VALUES (1), (2), (3), (4), (5)) AS folds (fold)
 LEFT JOIN best USING (step) LEFT JOIN fold_curves USING (step, fold, lam)"""
+
+OUT_OF_FOLD_PREDICTIONS = f"""WITH {_FOLDED},
+held AS ({" UNION ALL ".join(f"(WITH {ladder(*_fitted_and_held(fold))} FROM scored)" for fold in range(1, 6))})
+SELECT user_id, item_id, rating, ts, fold,
+       {", ".join(f"if(covered, {term}, NULL) AS {term}" for term in ("mu", "b_i", "b_u", "b_ui", "b_iu"))},
+       mu + b_i + b_u + b_ui + b_iu AS pred
+FROM held"""
+
+_POOLED_YEARS = "SELECT step, lam, sqrt(sum(n_scored * rmse ^ 2) / sum(n_scored)) AS rmse FROM year_curves GROUP BY ALL"
+
+MODELS_TUNED_BY_YEAR = f"""WITH {DEV},
+dated AS (
+    SELECT *, year(make_timestamp(ts * 1000000))::INT AS year FROM {with_groups("dev")}
+    WHERE ts BETWEEN -62135596800 AND 253402300799),
+years AS (SELECT year, count(*) AS n_rows FROM dated WHERE year > (SELECT min(year) FROM dated) GROUP BY year),
+earlier AS (SELECT d.* REPLACE (y.year AS year) FROM dated d JOIN years y ON d.year < y.year),
+means AS (FROM (SELECT year, avg(rating) AS mu FROM earlier GROUP BY year), ({_REACHABLE}) AS given (lam)),
+items AS (
+    SELECT year, lam, item_id, sum(rating - mu) / (count(*) + lam) AS b_i
+    FROM earlier NATURAL JOIN means GROUP BY year, lam, item_id),
+after_item AS (SELECT *, rating - mu - b_i AS error FROM earlier NATURAL JOIN means NATURAL JOIN items),
+users AS (SELECT year, lam, user_id, sum(error) / (count(*) + lam) AS b_u FROM after_item GROUP BY year, lam, user_id),
+tastes AS (
+    SELECT year, lam, user_id, item_group, sum(error - b_u) / (count(*) + lam) AS b_ui
+    FROM after_item NATURAL JOIN users GROUP BY year, lam, user_id, item_group),
+audiences AS (
+    SELECT year, lam, item_id, user_group, sum(error - b_u - b_ui) / (count(*) + lam) AS b_iu
+    FROM after_item NATURAL JOIN users NATURAL JOIN tastes GROUP BY year, lam, item_id, user_group),
+year_curves AS MATERIALIZED (
+    SELECT step, year, lam, count(*) AS n_scored, sqrt(avg(
+        (rating - mu - b_i - (step >= 2)::INT * b_u
+                - (step >= 4)::INT * coalesce(b_ui, 0) - (step >= 5)::INT * coalesce(b_iu, 0)) ^ 2)) AS rmse
+    FROM dated NATURAL JOIN means NATURAL JOIN items NATURAL JOIN users NATURAL LEFT JOIN tastes
+    NATURAL LEFT JOIN audiences, (VALUES (1), (2), (4), (5)) AS steps (step) GROUP BY step, year, lam),
+{_search(_POOLED_YEARS)}
+SELECT step, year, lam, n_rows, coalesce(n_scored, 0) AS n_scored, year_curves.rmse, best.rmse AS cv_rmse
+FROM (VALUES (1), (2), (4), (5)) AS steps (step) CROSS JOIN years
+LEFT JOIN best USING (step) LEFT JOIN year_curves USING (step, year, lam)"""

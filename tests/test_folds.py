@@ -4,13 +4,13 @@ from starfit.functions.measures import rmse
 from starfit.functions.ratings import utc_year
 from starfit.operators import drift
 from starfit.operators.effects import Step, fit
-from starfit.operators.folds import fold_of, open_folds
+from starfit.operators.folds import fold_of, open_folds, predict_out_of_fold
 from starfit.operators.groups import Groups
 from starfit.operators.per_key import ROWS_PER_KEY_SETTING
 from starfit.plans.evaluation import publish_cross_validation
 from starfit.queries.models import given_groups
 from starfit.sources.tables import Inputs
-from tests.support import assert_rows, ratings_table, settings, with_hot_user
+from tests.support import assert_rows, ratings_table, rows_of, settings, with_hot_user
 
 
 def test_every_fold_equals_a_separate_refit_even_with_a_hot_user(spark, odd_dir):
@@ -46,6 +46,31 @@ def test_every_year_equals_a_separate_refit_with_a_hot_user_and_over_several_shu
     assert_rows(drift.backtest_by_year(ratings, groups).select("year", "n_fitted", "n_rows", "final_rmse"), expected)
 
 
+@pytest.mark.parametrize("step, max_rows_per_key", [(Step.FULL, 0), (Step.ITEM_USER, 1000)])
+def test_out_of_fold_predictions_equal_separate_refits_with_a_hot_user(spark, odd_dir, step, max_rows_per_key):
+    inputs, columns = Inputs(spark, odd_dir), ["user_id", "item_id", "rating", "ts", "genres", "pred"]
+    ratings, groups, expected = with_hot_user(inputs.dev), given_groups(inputs), []
+    for fold in (1, 2, 3):
+        model = fit(ratings.where(f"{fold_of(3)} != {fold}"), step, 1.5, groups)
+        expected += rows_of(model.score(ratings.where(f"{fold_of(3)} = {fold}")).select(columns))
+
+    with settings(spark, {ROWS_PER_KEY_SETTING: max_rows_per_key}):
+        found = predict_out_of_fold(ratings.selectExpr("*", "'own' AS fold", "'own' AS mu"), step, 1.5, groups, 3)
+    assert any(row[-1] is not None for row in expected)
+    assert_rows(found.select(columns), expected)
+
+
+def test_years_are_tuned_together_however_many_shuffles_they_take(spark, monkeypatch):
+    columns = ["id % 41 AS user_id", "id % 7 AS item_id", "1D + id * id % 5 AS rating", "id % 4 * 64000000 AS ts"]
+    ratings = spark.range(900).selectExpr(*columns)
+    at_once = rows_of(drift.tune_by_year(ratings, Groups(), [Step.ITEM]))
+    assert [year for _, year, *_ in at_once] == [1972, 1974, 1976]
+
+    monkeypatch.setattr(drift, "YEARS_PER_SHUFFLE", 2)
+    assert_rows(drift.tune_by_year(ratings, Groups(), [Step.ITEM]), at_once)
+    assert_rows(drift.tune_by_year(ratings.where("ts = 0"), Groups(), [Step.ITEM]), [])
+
+
 def test_folds_follow_the_sum_of_the_ids_without_overflow(spark):
     pairs = [(2**63 - 1, 2**63 - 2), (-(2**63), -3), (-7, 2), (0, 0)]
     found = ratings_table(spark, [(*pair, 3) for pair in pairs]).selectExpr("user_id", "item_id", fold_of(5))

@@ -62,6 +62,8 @@ STATEMENTS = {
     penalties.leaderboard_on_test: penalties_sql.LEADERBOARD_ON_TEST,
     penalties.leaderboard_on_validation: penalties_sql.LEADERBOARD_ON_VALIDATION,
     penalties.cross_validate_models: penalties_sql.CROSS_VALIDATED_MODELS,
+    penalties.out_of_fold_predictions: penalties_sql.OUT_OF_FOLD_PREDICTIONS,
+    penalties.tune_by_year: penalties_sql.MODELS_TUNED_BY_YEAR,
     residuals.first_rating_times: residuals_sql.FIRST_RATING_TIMES,
     residuals.elapsed_days: residuals_sql.ELAPSED_DAYS,
     residuals.daily_residual_series: residuals_sql.DAILY_RESIDUAL_SERIES,
