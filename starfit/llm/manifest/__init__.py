@@ -5,6 +5,11 @@ The leaves of each part of the data set, by default each language, form a tree i
 parts' subroots form a tree in byte order. Digests are lower-case hex, and are hashed as such. As no
 tag tells a leaf from an inner node, compute a leaf from its row rather than accept one as given.
 
+A manifest can be extended without the texts that it already covers. An appended leaf adds siblings
+only after the paths of earlier ones, so one witness for each part proves that a later manifest
+holds an earlier one unchanged (Crosby and Wallach, "Efficient Data Structures for Tamper-Evident
+Logging", 2009).
+
 Odd rows: a null field is written as '-', unlike an empty one, and a null part or id comes first.
 Every row is a leaf, repeated ones too. Rows that share an id are ordered, and paired with those of
 a manifest, by their leaves, so a change to one may be reported for its namesakes as well. Texts are
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starfit.llm.manifest.forest import Forest
 from starfit.llm.manifest.witnesses import WITNESS
-from starfit.operators.lookup import attach
+from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated
 from starfit.operators.running import with_row_number, with_sum_before
 from starfit.sources.outputs import Output, Version
@@ -74,6 +79,38 @@ class Manifest:
         absent = F.when(F.isnull("leaf"), "unlisted").when(F.isnull("shown"), "missing")
         return rows.withColumn("status", absent.when(F.col("verified"), "intact").otherwise("altered")).drop("shown")
 
+    def extended(self, docs: DataFrame) -> Manifest:
+        """The manifest that `build_manifest` gives for this one's rows and `docs` together. Only `docs` is hashed."""
+        added = self.layout.leaves_of(docs)
+        return _over_leaves(self.leaves.select(*added.columns).union(added), self.layout)
+
+    def sizes(self) -> DataFrame:
+        """Each `part` with its `n_leaves`. Kept with the root, they are all that `root_at` needs of this manifest."""
+        return self.leaves.where("place = 0").selectExpr("part", "width AS n_leaves")
+
+    def root_at(self, sizes: DataFrame) -> str | None:
+        """The root over the first `n_leaves` of each `part` of `sizes`; None if there is none, or one has too few.
+
+        It is an earlier manifest's root only if nothing has happened since but appending: rows with
+        later ids in their part, or in new parts. One block of each part is hashed again.
+        """
+        lasts = Lookup(sizes.selectExpr("part", "n_leaves - 1 AS last"), ["part"], ["last"], match_nulls=True)
+        forest = self.layout.forest
+        in_block = f"place DIV {forest.block_size} = last DIV {forest.block_size}"
+        nearby, _ = checkpoint(attach(self.leaves, lasts, how="inner").where(in_block))
+        wanted = nearby.where(f"place % {forest.block_size} = 0")
+        wanted = Lookup(wanted.selectExpr("tree", f"place DIV {forest.block_size} AS place"), ["tree", "place"])
+        rows = forest.with_witnesses([nearby], attach(self.blocks, wanted, how="left_semi", skewed=False))
+        rows = rows.where("place = last").where(folded(F.col("digest"), F.col("witness")) == F.lit(self.root))
+
+        # The last leaf had no siblings after its path, and a level for each digit of its place.
+        height = sum((F.col("last") >= span).cast("int") for span in forest.spans)
+        earlier = F.transform(F.slice("witness", 1, height), lambda step: step.withField("after", F.lit("")))
+        subroots, measured = checkpoint(rows.select("tree", folded(F.col("digest"), earlier).alias("digest")))
+        if not 0 < measured["n_rows"] == lasts.n_rows:
+            return None
+        return forest.tiers_above(_as_one_tree(subroots, lasts.n_rows))[-1].first().digest
+
     def write(self, folder: str) -> Version:
         """Publish the manifest as the next version in `folder`, with the `root` among its facts."""
         tables = {"leaves": self.leaves, "blocks": self.blocks}
@@ -88,14 +125,30 @@ class Manifest:
 
 def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> Manifest:
     """Commit to `docs`. Leaves are numbered in ranges, so a part that holds most of them is spread like any other."""
+    return _over_leaves(layout.leaves_of(docs), layout)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> Manifest:
+    """The manifest last written to `folder`. Compare its `root` with one that you trust."""
+    version = Output(spark, folder).current()
+    stored = version.facts["layout"]
+    layout = Layout(tuple(stored["fields"]), stored["part"], Forest(**stored["forest"]))
+    return Manifest(version.facts["root"], version.table("leaves"), version.table("blocks"), layout)
+
+
+def folded(leaf: Column, witness: Column) -> Column:
+    """The root that a leaf leads to along a witness. It needs nothing else of the manifest."""
+    return F.aggregate(witness, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
+
+
+def _over_leaves(leaves: DataFrame, layout: Layout) -> Manifest:
     forest = layout.forest
-    numbered = with_row_number(layout.leaves_of(docs), "number", ["part", "doc_id", "digest"])
+    numbered = with_row_number(leaves, "number", ["part", "doc_id", "digest"])
     parts = aggregated(numbered, ["part"], {"tree": "min(number)", "width": "count(*)"}, match_nulls=True)
     leaves = attach(numbered, parts).selectExpr("doc_id", "part", "tree", "number - tree AS place", "width", "digest")
     *within_parts, subroots = forest.tiers_above(leaves.drop("doc_id", "part"))
 
-    subroots = with_row_number(subroots.selectExpr("tree AS own_tree", "digest"), "place", ["own_tree"])
-    subroots = subroots.selectExpr("*", "0L AS tree", f"{parts.n_rows}L AS width")
+    subroots = _as_one_tree(subroots, parts.n_rows)
     *across_parts, top = forest.tiers_above(subroots)
 
     above = top.selectExpr("*", "string(NULL) AS subroot", f"CAST(array() AS {WITNESS}) AS witness")
@@ -105,17 +158,10 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> Manifest:
     return Manifest(top.first().digest if parts.n_rows else None, leaves, blocks, layout)
 
 
-def read_manifest(spark: SparkSession, folder: str) -> Manifest:
-    """The manifest last written to `folder`. Compare its `root` with one that you trust."""
-    version = Output(spark, folder).current()
-    stored = version.facts["layout"]
-    layout = Layout(tuple(stored["fields"]), stored["part"], Forest(**stored["forest"]))
-    return Manifest(version.facts["root"], version.table("leaves"), version.table("blocks"), layout)
-
-
-def folded(leaf: Column, witness: Column) -> Column:
-    """The root that a leaf leads to along a witness. It needs nothing else of the manifest."""
-    return F.aggregate(witness, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
+def _as_one_tree(subroots: DataFrame, n_parts: int) -> DataFrame:
+    """The parts' subroots as the nodes of the tree above them, each remembering its `own_tree`."""
+    subroots = with_row_number(subroots.selectExpr("tree AS own_tree", "digest"), "place", ["own_tree"])
+    return subroots.selectExpr("*", "0L AS tree", f"{n_parts}L AS width")
 
 
 def _with_copy_number(leaves: DataFrame) -> DataFrame:

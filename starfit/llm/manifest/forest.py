@@ -37,6 +37,11 @@ class Forest:
     def block_size(self) -> int:
         return self.arity**self.block_height
 
+    @property
+    def spans(self) -> list[int]:
+        """How many leaves lie under a full node of each level, as far as places can be counted."""
+        return [span for span in (self.arity**level for level in range(63)) if span < 2**63]
+
     def tiers_above(self, nodes: DataFrame) -> list[DataFrame]:
         """The stored tiers over `nodes`, lowest first. The last has one node for each tree, its root."""
         roots = self._by_block(nodes).applyInArrow(lambda block: self._block_root(block), NODES)

@@ -94,6 +94,25 @@ def test_a_stored_manifest_finds_what_was_altered_removed_or_added(spark, folder
     assert not [moved for moved in plan_log.shuffles() if "text" in moved or {"doc_id", "witness"} <= moved]
 
 
+def test_an_extended_manifest_equals_a_new_one_and_proves_that_rows_were_only_appended(spark, folder, plan_log):
+    growth = {None: (1, 5), "a": (9, 10), "b": (10, 90), "c": (0, 4), "d": (7, 7), "e": (28, 29)}
+    earlier = documents(spark, [(n, prose(n, 3), lang) for lang, (old, _) in growth.items() for n in range(old)])
+    added = documents(spark, [(n, None, lang) for lang, sizes in growth.items() for n in range(*sizes)])
+    build_manifest(earlier, Layout(forest=Forest(3, 2))).write(folder)
+    first = read_manifest(spark, folder)
+
+    second = first.extended(with_clashing_columns(added))
+    expected = by_brute_force(earlier.union(added).collect(), 3)
+    assert_rows(second.witnesses().select("doc_id", "leaf", "subroot", "root"), [row[:4] for row in expected])
+    assert second.root_at(first.sizes()) == first.root != second.root
+    assert first.root_at(second.sizes()) is None
+    assert first.root_at(first.sizes().limit(0)) is None
+    plan_log.assert_scalable()
+
+    slipped_in = first.extended(documents(spark, [(4, "a second row with an early id", "b")]))
+    assert slipped_in.root_at(first.sizes()) not in (first.root, None)
+
+
 def test_the_audit_of_the_sample_documents(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents")
     # Some texts are corrupted on purpose.
