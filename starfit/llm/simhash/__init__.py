@@ -58,15 +58,33 @@ def drop_simhash_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> Da
 def group_fingerprints(signed: DataFrame, search: HammingSearch = HammingSearch()) -> DataFrame:
     """`simhash_groups` for one `(doc_id, fingerprint)` per document, such as those stored from several crawls."""
     signed, _ = checkpoint(signed.select("doc_id", "fingerprint"))
-    firsts = signed.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    points, measured = checkpoint(firsts)
-    roots = components(search.links(points, measured["n_rows"]))
+    points, n_points = _points(signed)
+    roots = components(search.links(points, n_points))
     roots = points.join(roots.hint("merge"), "id", "left").selectExpr("fingerprint", "coalesce(root, id) AS root")
     grouped = attach_bulky(signed, roots, ["fingerprint"])
     grouped = grouped.selectExpr("doc_id", "fingerprint", "if(doc_id IS NULL, NULL, root) AS component_id")
     return grouped.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
+def match_known(docs: DataFrame, known: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+    """Which documents of a new crawl were seen before: per row, `doc_id`, `fingerprint`, `match_id` and `distance`.
+
+    `known` has the `doc_id` and `fingerprint` of earlier documents, as `simhash_groups` gives them;
+    rows that lack either are ignored. The match is the nearest one that is close, with ties going to
+    the least id, or null. Every row of `docs` is answered, whether its `doc_id` is null or repeated.
+    """
+    signed, _ = checkpoint(_signed(docs, simhash))
+    matched = attach_bulky(signed, simhash.search.nearest(*_points(known), signed), ["fingerprint"])
+    return matched.select("doc_id", "fingerprint", "match_id", "distance")
+
+
+def _points(signed: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct fingerprints, each with the least `id` that has it, and their number."""
+    usable = signed.select(F.col("doc_id").cast("long"), "fingerprint").dropna()
+    points, measured = checkpoint(usable.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
+    return points, measured["n_rows"]
+
+
 def _signed(docs: DataFrame, simhash: SimHash) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     return texts.mapInArrow(simhash.sign, "doc_id bigint, fingerprint bigint")

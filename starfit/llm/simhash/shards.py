@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starfit.llm.near_duplicates.components import LINKS, LINKS_PER_TASK, stars
@@ -29,6 +29,7 @@ _SHARD = ["tree", "shard"]
 _SEAT = [*_SHARD, "id", "fingerprint", "is_resident"]
 _FORKS = "tree int, shard bigint, node bigint, vantage bigint, boundary bigint, metric bigint"
 _ROUTED = "tree int, shard bigint, id bigint, fingerprint bigint, is_resident boolean, node bigint"
+_MATCHES = "fingerprint bigint, distance int, match_id bigint"
 
 # One pass forks a shard up to this many levels deep, on about this many of its residents.
 _LEVELS_PER_PASS = 10
@@ -58,18 +59,27 @@ class HammingSearch:
 
     def links(self, points: DataFrame, n_points: int) -> DataFrame:
         """From distinct `(id, fingerprint)`, `LINKS` that connect exactly what the close pairs connect."""
-        even_share = n_points * self.n_trees // shuffle_partitions(points.sparkSession)
-        seats = self.seats(points, min(max(even_share, _MIN_SHARD_SIZE), self.max_shard_size))
-        # A shard with very many visitors receives them in pieces, each with all the residents.
-        n_pieces = f"(1 + n_visitors DIV {self.max_shard_size})"
-        pieces = f"if(is_resident, sequence(0L, {n_pieces} - 1), array(pmod(xxhash64(id), {n_pieces})))"
-        seats = seats.selectExpr(*_SEAT, f"explode({pieces}) AS piece")
-        return seats.groupBy(*_SHARD, "piece").applyInArrow(lambda piece: self._search(piece), LINKS)
-
-    def seats(self, points: DataFrame, shard_size: int) -> DataFrame:
-        """A row for each `shard` of each `tree` where a point `is_resident` or visits, with the shard's counts."""
-        trees = f"explode(sequence(0, {self.n_trees - 1})) AS tree"
-        seats = points.selectExpr(trees, "0L AS shard", "id", "fingerprint", "true AS is_resident")
+        return self._pieces(points, n_points).applyInArrow(lambda piece: self._search(piece), LINKS)
+
+    def nearest(self, points: DataFrame, n_points: int, queries: DataFrame) -> DataFrame:
+        """For each `fingerprint` of `queries` that is close to a point: the least `distance`, and the least id at it.
+
+        Queries only visit. They are not compared with each other, and neither are the points.
+        """
+        pieces = self._pieces(points, n_points, queries.select("fingerprint").distinct())
+        matches = pieces.applyInArrow(lambda piece: self._match(piece), _MATCHES)
+        best = matches.groupBy("fingerprint").agg(F.expr("min(struct(distance, match_id)) AS best"))
+        return best.select("fingerprint", "best.*")
+
+    def seats(self, points: DataFrame, shard_size: int, queries: DataFrame | None = None) -> DataFrame:
+        """A row for each `shard` of each `tree` where a point `is_resident` or visits, with the shard's counts.
+
+        Given `queries`, those are the only visitors.
+        """
+        roots = f"explode(sequence(0, {self.n_trees - 1})) AS tree", "0L AS shard"
+        seats = points.selectExpr(*roots, "id", "fingerprint", "true AS is_resident")
+        if queries is not None:
+            seats = seats.union(queries.selectExpr(*roots, "fingerprint AS id", "fingerprint", "false AS is_resident"))
         while True:
             counts = F.expr("count_if(is_resident) AS n_residents"), F.expr("count_if(NOT is_resident) AS n_visitors")
             sizes, measured = checkpoint(seats.groupBy(*_SHARD).agg(*counts), largest="coalesce(max(n_residents), 0)")
@@ -77,10 +87,18 @@ class HammingSearch:
             if measured["largest"] <= shard_size:
                 return sized
             is_full = F.col("n_residents") > shard_size
-            forked = self._forked(sized.where(is_full), sizes, shard_size)
+            forked = self._forked(sized.where(is_full), sizes, shard_size, mutual=queries is None)
             seats, _ = checkpoint(sized.where(~is_full).select(*forked.columns).union(forked))
 
-    def _forked(self, seats: DataFrame, sizes: DataFrame, shard_size: int) -> DataFrame:
+    def _pieces(self, points: DataFrame, n_points: int, queries: DataFrame | None = None) -> GroupedData:
+        """The seats by shard. A shard with very many visitors receives them in pieces, each with all the residents."""
+        even_share = n_points * self.n_trees // shuffle_partitions(points.sparkSession)
+        seats = self.seats(points, min(max(even_share, _MIN_SHARD_SIZE), self.max_shard_size), queries)
+        n_pieces = f"(1 + n_visitors DIV {self.max_shard_size})"
+        pieces = f"if(is_resident, sequence(0L, {n_pieces} - 1), array(pmod(xxhash64(id), {n_pieces})))"
+        return seats.selectExpr(*_SEAT, f"explode({pieces}) AS piece").groupBy(*_SHARD, "piece")
+
+    def _forked(self, seats: DataFrame, sizes: DataFrame, shard_size: int, mutual: bool) -> DataFrame:
         """Send each shard's points down forks fitted for it. They are routed in pieces, so no task sees all."""
         sample = seats.where(f"is_resident AND pmod(xxhash64(fingerprint, shard), n_residents) < {_SAMPLED_RESIDENTS}")
         forks = sample.groupBy(*_SHARD).applyInArrow(lambda sampled: self._fit(sampled, shard_size), _FORKS)
@@ -89,7 +107,7 @@ class HammingSearch:
         forks = forks.selectExpr("*", f"explode(sequence(0L, {n_pieces} - 1)) AS piece")
         seats = seats.selectExpr(*_SEAT, f"pmod(xxhash64(id), {n_pieces}) AS piece")
         pieces = seats.groupBy(*_SHARD, "piece").cogroup(forks.groupBy(*_SHARD, "piece"))
-        routed = pieces.applyInArrow(lambda piece, its_forks: self._route(piece, its_forks), _ROUTED)
+        routed = pieces.applyInArrow(lambda piece, its_forks: self._route(piece, its_forks, mutual), _ROUTED)
         return routed.withColumn("shard", F.xxhash64("shard", "node")).drop("node")
 
     def _metrics(self, rows: pa.Table) -> list[Metric]:
@@ -114,11 +132,11 @@ class HammingSearch:
         fields = np.array(forks, np.int64).reshape(-1, 4).T
         return pa.table([*shard.columns, *fields], [*_SHARD, "node", "vantage", "boundary", "metric"])
 
-    def _route(self, seats: pa.Table, forks: pa.Table) -> pa.Table:
+    def _route(self, seats: pa.Table, forks: pa.Table, mutual: bool) -> pa.Table:
         metrics, rows = self._metrics(forks), forks.to_pylist()
         by_node = {row["node"]: Fork(row["vantage"], row["boundary"], metrics[row["metric"]]) for row in rows}
         points, is_resident = seats["fingerprint"].to_numpy(), seats["is_resident"].to_numpy()
-        nodes, residents, visitors = zip(*descend(points, is_resident, lambda node, _: by_node.get(node)))
+        nodes, residents, visitors = zip(*descend(points, is_resident, lambda node, _: by_node.get(node), mutual))
         sizes = list(map(len, residents + visitors))
         routed = seats.select([*_SHARD, "id", "fingerprint"]).take(np.concatenate(residents + visitors))
         routed = routed.append_column("is_resident", pa.array(np.arange(len(routed)) < np.count_nonzero(is_resident)))
@@ -136,6 +154,18 @@ class HammingSearch:
                 found, n_pending = [np.array(_contracted(found).columns)], 0
         return _contracted(found)
 
+    def _match(self, piece: pa.Table) -> pa.Table:
+        """Each visitor's best resident. With rows in id order, one number ranks both the distance and the id."""
+        piece = piece.sort_by("id")
+        ids, points, is_resident = (piece[name].to_numpy() for name in ("id", "fingerprint", "is_resident"))
+        best = np.full(len(ids), (self.max_distance + 1) * len(ids))
+        for asking, found in close_pairs(points, is_resident, self._metrics(piece), self.max_distance, mutual=False):
+            distances = np.bitwise_count((points[asking] ^ points[found]).view(np.uint64)).astype(np.int64)
+            np.minimum.at(best, asking, distances * len(ids) + found)
+        distances, found = np.divmod(best, len(ids))
+        matches = pa.table({"fingerprint": points, "distance": distances.astype(np.int32), "match_id": ids[found]})
+        return matches.filter(distances <= self.max_distance)
+
 
 def _contracted(pairs: list[np.ndarray]) -> pa.Table:
     return stars(pa.table(list(np.hstack(pairs)), ["id", "root"]))

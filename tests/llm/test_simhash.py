@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from starfit.llm import queries
-from starfit.llm.simhash import drop_simhash_duplicates, group_fingerprints, shards, simhash_groups
+from starfit.llm.simhash import drop_simhash_duplicates, group_fingerprints, match_known, shards, simhash_groups
 from starfit.llm.simhash.shards import HammingSearch
 from starfit.llm.simhash.vantage import Metric, close_pairs
 from starfit.llm.tables import read_table
@@ -102,3 +102,34 @@ def test_a_fingerprint_visits_few_of_many_shards(spark):
     counts = seats.groupBy("tree", "shard", "n_residents").count().toPandas()
     assert len(counts) >= 100 and counts.n_residents.max() <= 1000 and counts.n_residents.sum() == 2 * 50_000
     assert counts["count"].sum() < 6 * 50_000
+
+
+def nearest_by_brute_force(known, point):
+    distance, match_id = min((((point ^ other) % 2**64).bit_count(), doc_id) for doc_id, other in known)
+    return (match_id, distance) if distance <= 3 else (None, None)
+
+
+def test_queries_find_their_nearest_point_across_shards_and_pieces(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_LEVELS_PER_PASS", 4)
+    points = hard_points().tolist()
+    known, asked = list(enumerate(points[:1500])), points[1400:]
+    tables = small_table(spark, known, "id bigint, fingerprint bigint"), len(known)
+    found = HammingSearch(max_shard_size=200).nearest(*tables, small_table(spark, zip(asked * 2), "fingerprint bigint"))
+    expected = [(point, *nearest_by_brute_force(known, point)) for point in asked]
+    assert {distance for *_, distance in expected} == {0, 1, 2, 3, None}
+    assert_rows(found.select("fingerprint", "match_id", "distance"), [row for row in expected if row[1] is not None])
+
+
+def test_a_new_crawl_is_matched_against_stored_fingerprints(spark, plan_log):
+    text = prose("shared", 900)
+    known = [(n, fingerprint_of(f"{text} {prose(n, n % 5)}")) for n in range(20)] + [(20, 0)]
+    stored = [(n, (point + 2**63) % 2**64 - 2**63) for n, point in known] + [(None, 0), (-1, None)]
+    stored = small_table(spark, stored, "doc_id int, fingerprint bigint")
+    rows = [(n, f"{prose(n, n % 40)} {text}") for n in range(100, 160)] + odd_documents()
+    docs = with_clashing_columns(unreliable(documents(spark, rows)))
+
+    expected = [(doc_id, *nearest_by_brute_force(known, fingerprint_of(text))) for doc_id, text, *_ in rows]
+    assert_rows(match_known(docs, stored).drop("fingerprint"), expected)
+    plan_log.assert_scalable()
+    assert_rows(match_known(docs, stored.limit(0)).drop("fingerprint"), [(row[0], None, None) for row in rows])
+    assert_rows(match_known(docs.limit(0), stored), [])
