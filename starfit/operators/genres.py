@@ -16,6 +16,7 @@ from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated
 from starfit.operators.ridge import ridge_effects, ridge_effects_by
+from starfit.sources.scratch import checkpoint
 
 # A user has few ratings of each genre and a rating has several genres, so tastes are shrunk harder than effects.
 DEFAULT_TASTE_LAM = 12.0
@@ -71,7 +72,7 @@ class TasteModel:
 
     def table(self) -> DataFrame:
         """One row `(user_id, genre, n, taste)` for each genre that a user has rated."""
-        return self.tastes.table.select("user_id", F.inline("effects")).toDF("user_id", "genre", "n", "taste")
+        return self.tastes.stored().table.select("user_id", F.inline("effects")).toDF("user_id", "genre", "n", "taste")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Like the common model's `score`, with `b_ug` added: the sum of the user's tastes for the row's genres."""
@@ -84,5 +85,8 @@ class TasteModel:
 def fit_taste_model(train: DataFrame, lam: float = DEFAULT_TASTE_LAM, common: GenreModel | None = None) -> TasteModel:
     """One ridge regression for each user on the residuals of `common`, a genre model of `train`."""
     common = common or fit_genre_model(train)
-    sums = common.score(train).select("user_id", single_genres().alias("labels"), *named(n="1L", total="rating - pred"))
+    sums = common.score(train).groupBy("user_id", "genres").agg(*named(n="count(*)", total="sum(rating - pred)"))
+    sums, _ = checkpoint(sums)
+    strings = sums.select("genres").distinct().withColumn("labels", single_genres())
+    sums = attach(sums, Lookup(strings, ["genres"], ["labels"]), how="inner")
     return TasteModel(common, Lookup(ridge_effects_by(sums, "user_id", lam), ["user_id"], ["effects"]))

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double, named
@@ -49,10 +49,11 @@ def ridge_effects_by(sums: DataFrame, key: str, lam: float) -> DataFrame:
     """`ridge_effects` for each non-null value of `key` by itself, as its list of `effects`: `(label, n, effect)`.
 
     A list is no longer than the number of distinct labels. A value without any label has no row.
+    `sums` is read more than once, so it should be stored.
     """
     _check_penalty(lam)
-    sets = _distinct_sets(sums.select(F.col(key).alias("owner"), "labels", *_SUMS), "owner")
-    sets, crowded = split_crowded(sets.where("owner IS NOT NULL AND size(labels) > 0"), ["owner"])
+    sums = sums.select(F.col(key).alias("owner"), _as_set(), *_SUMS)
+    sets, crowded = split_crowded(sums.where("owner IS NOT NULL AND size(labels) > 0"), ["owner"], like=sums)
     label_type = sets.schema["labels"].dataType.elementType.simpleString()
     effects_type = f"array<struct<label: {label_type}, n: bigint, effect: double>>"
     solve = F.arrow_udf(lambda listed: _solved_together(listed, lam), effects_type)
@@ -68,9 +69,12 @@ def _check_penalty(lam: float) -> None:
         raise ValueError("a ridge fit has a unique solution only for a positive penalty")
 
 
-def _distinct_sets(sums: DataFrame, *keys: str) -> DataFrame:
-    as_set = F.sort_array(F.array_distinct(F.array_compact("labels"))).alias("labels")
-    return checkpoint(sums.groupBy(*keys, as_set).agg(*named(_SUMS)))[0]
+def _as_set() -> Column:
+    return F.sort_array(F.array_distinct(F.array_compact("labels"))).alias("labels")
+
+
+def _distinct_sets(sums: DataFrame) -> DataFrame:
+    return checkpoint(sums.groupBy(_as_set()).agg(*named(_SUMS)))[0]
 
 
 def _solved_together(listed: pa.ListArray, lam: float) -> pa.ListArray:
@@ -112,7 +116,7 @@ def _parents(lists: pa.ListArray) -> np.ndarray:
 def _solved_by_joins(sets: DataFrame, lam: float) -> DataFrame:
     """Once each label carries its owner, the owners' regressions are a single one."""
     sets = sets.withColumn("labels", F.expr("transform(labels, name -> named_struct('owner', owner, 'name', name))"))
-    members = checkpoint(sets)[0].select("*", F.explode("labels").alias("label"))
+    members = _distinct_sets(sets).select("*", F.explode("labels").alias("label"))
     solved = _solved_iteratively(members, aggregated(members, ["label"], _SUMS).stored(), lam)
     return solved.groupBy("label.owner").agg(F.expr("collect_list(struct(label.name AS label, n, effect)) AS effects"))
 
