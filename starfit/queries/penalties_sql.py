@@ -127,30 +127,32 @@ FROM held"""
 
 _POOLED_YEARS = "SELECT step, lam, sqrt(sum(n_scored * rmse ^ 2) / sum(n_scored)) AS rmse FROM year_curves GROUP BY ALL"
 
+# Left joins keep their order, so items and users are never joined to each other on year and penalty alone.
 MODELS_TUNED_BY_YEAR = f"""WITH {DEV},
 dated AS (
-    SELECT *, year(make_timestamp(ts * 1000000))::INT AS year FROM {with_groups("dev")}
-    WHERE ts BETWEEN -62135596800 AND 253402300799),
+    SELECT user_id, item_id, rating, item_group, user_group, year(make_timestamp(ts * 1000000))::INT AS year
+    FROM {with_groups("dev")} WHERE ts BETWEEN -62135596800 AND 253402300799),
 years AS (SELECT year, count(*) AS n_rows FROM dated WHERE year > (SELECT min(year) FROM dated) GROUP BY year),
 earlier AS (SELECT d.* REPLACE (y.year AS year) FROM dated d JOIN years y ON d.year < y.year),
 means AS (FROM (SELECT year, avg(rating) AS mu FROM earlier GROUP BY year), ({_REACHABLE}) AS given (lam)),
 items AS (
     SELECT year, lam, item_id, sum(rating - mu) / (count(*) + lam) AS b_i
     FROM earlier NATURAL JOIN means GROUP BY year, lam, item_id),
-after_item AS (SELECT *, rating - mu - b_i AS error FROM earlier NATURAL JOIN means NATURAL JOIN items),
+after_item AS (SELECT *, rating - mu - b_i AS error FROM earlier NATURAL LEFT JOIN means NATURAL LEFT JOIN items),
 users AS (SELECT year, lam, user_id, sum(error) / (count(*) + lam) AS b_u FROM after_item GROUP BY year, lam, user_id),
 tastes AS (
     SELECT year, lam, user_id, item_group, sum(error - b_u) / (count(*) + lam) AS b_ui
-    FROM after_item NATURAL JOIN users GROUP BY year, lam, user_id, item_group),
+    FROM after_item NATURAL LEFT JOIN users GROUP BY year, lam, user_id, item_group),
 audiences AS (
     SELECT year, lam, item_id, user_group, sum(error - b_u - b_ui) / (count(*) + lam) AS b_iu
-    FROM after_item NATURAL JOIN users NATURAL JOIN tastes GROUP BY year, lam, item_id, user_group),
+    FROM after_item NATURAL LEFT JOIN users NATURAL LEFT JOIN tastes GROUP BY year, lam, item_id, user_group),
 year_curves AS MATERIALIZED (
-    SELECT step, year, lam, count(*) AS n_scored, sqrt(avg(
+    SELECT step, year, lam, count(b_i + b_u) AS n_scored, sqrt(avg(
         (rating - mu - b_i - (step >= 2)::INT * b_u
                 - (step >= 4)::INT * coalesce(b_ui, 0) - (step >= 5)::INT * coalesce(b_iu, 0)) ^ 2)) AS rmse
-    FROM dated NATURAL JOIN means NATURAL JOIN items NATURAL JOIN users NATURAL LEFT JOIN tastes
-    NATURAL LEFT JOIN audiences, (VALUES (1), (2), (4), (5)) AS steps (step) GROUP BY step, year, lam),
+    FROM dated NATURAL JOIN means NATURAL LEFT JOIN items NATURAL LEFT JOIN users NATURAL LEFT JOIN tastes
+    NATURAL LEFT JOIN audiences, (VALUES (1), (2), (4), (5)) AS steps (step)
+    GROUP BY step, year, lam HAVING n_scored > 0),
 {_search(_POOLED_YEARS)}
 SELECT step, year, lam, n_rows, coalesce(n_scored, 0) AS n_scored, year_curves.rmse, best.rmse AS cv_rmse
 FROM (VALUES (1), (2), (4), (5)) AS steps (step) CROSS JOIN years
