@@ -64,7 +64,40 @@ class Infilling:
 
     def rearrange(self, docs: DataFrame) -> DataFrame:
         """`docs` with the example as `text`, its `form` and `n_units`. Columns of those names are replaced."""
-        key = F.concat(F.lit(f"{self.seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+        return self._rearranged(docs, ["doc_id"])
+
+    def rearrange_in_pieces(self, docs: DataFrame, max_units: int) -> DataFrame:
+        """Like `rearrange`, with a row for every `max_units` units of a text, numbered from 0 as `piece`.
+
+        A model learns nothing from an example whose middle lies a whole context away from its prefix.
+        Each piece has cuts and a form of its own, so a sentinel in a text leaves only its piece plain.
+        Restored and in order, the pieces are the text; an empty one has a single piece.
+        """
+        if max_units < 1:
+            raise ValueError("a piece needs at least one unit")
+        pieces = F.regexp_extract_all(text_or_empty(), F.lit(f"(?:{self.unit}){{1,{max_units}}}+|\\A\\z"), 0)
+        cut = docs.drop("piece").withColumn("text", pieces)
+        cut = cut.selectExpr("* EXCEPT (text)", "posexplode(text) AS (piece, text)")
+        return self._rearranged(cut, ["doc_id", "piece"])
+
+    def part(self, name: str, text: str = "text", form: str = "form") -> Column:
+        """The 'prefix', 'middle' or 'suffix' of an example, read back by its sentinels. Null for a plain one."""
+
+        def within(layout: tuple[str, ...]) -> Column:
+            rest = F.substring_index(text, getattr(self.sentinels, name), -1)
+            following = layout[layout.index(name) + 1 :]
+            return F.substring_index(rest, getattr(self.sentinels, following[0]), 1) if following else rest
+
+        return F.coalesce(*[F.when(F.col(form) == each, within(layout)) for each, layout in LAYOUTS.items()])
+
+    def restored(self, text: str = "text", form: str = "form") -> Column:
+        """The text that an example was made from."""
+        joined = F.concat(*[self.part(name, text, form) for name in PARTS])
+        return F.when(F.col(form) == PLAIN, F.col(text)).otherwise(joined)
+
+    def _rearranged(self, docs: DataFrame, ids: list[str]) -> DataFrame:
+        drawn_from = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ids]
+        key = F.concat_ws(":", F.lit(str(self.seed)), *drawn_from)
         rows = packed(docs, text=text_or_empty(), digest=F.sha2(key, 256))
         *draws, chance, side = (F.conv(F.substring("digest", at, 8), 16, 10).cast("long") for at in (1, 9, 17, 25))
 
@@ -84,21 +117,6 @@ class Infilling:
         kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
         return rows.select(*kept, *[column.alias(name) for name, column in added.items()])
 
-    def part(self, name: str, text: str = "text", form: str = "form") -> Column:
-        """The 'prefix', 'middle' or 'suffix' of an example, read back by its sentinels. Null for a plain one."""
-
-        def within(layout: tuple[str, ...]) -> Column:
-            rest = F.substring_index(text, getattr(self.sentinels, name), -1)
-            following = layout[layout.index(name) + 1 :]
-            return F.substring_index(rest, getattr(self.sentinels, following[0]), 1) if following else rest
-
-        return F.coalesce(*[F.when(F.col(form) == each, within(layout)) for each, layout in LAYOUTS.items()])
-
-    def restored(self, text: str = "text", form: str = "form") -> Column:
-        """The text that an example was made from."""
-        joined = F.concat(*[self.part(name, text, form) for name in PARTS])
-        return F.when(F.col(form) == PLAIN, F.col(text)).otherwise(joined)
-
     def _group_of(self, n_units: Column) -> Column:
         return F.concat(F.lit(f"((?:{self.unit}){{"), n_units.cast("string"), F.lit("}+)"))
 

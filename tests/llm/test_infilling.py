@@ -4,7 +4,7 @@ from hashlib import sha256
 import pytest
 
 from starfit.llm import queries, queries_sql
-from starfit.llm.infilling import CHARACTER, PARTS, WORD, Infilling, Sentinels
+from starfit.llm.infilling import CHARACTER, LINE, PARTS, WORD, Infilling, Sentinels
 from tests.llm.support import CLASHING_NAMES, assert_native, documents, odd_documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows
 
@@ -45,6 +45,22 @@ def test_examples_are_those_of_plain_slicing_and_restore_exactly(spark, plan_log
     assert_native(plan_log)
 
 
+@pytest.mark.parametrize("unit, max_units", [(LINE, 3), (WORD, 50_000), (CHARACTER, 1000)])
+def test_pieces_are_examples_of_their_own_that_add_up_to_the_text(spark, plan_log, unit, max_units):
+    infilling, expected = Infilling(unit), []
+    rows = [*odd_documents(), *enumerate(AWKWARD_TEXTS), (50, "a\n" * 3000 + "<P>\n" + "b\n" * 2999)]
+    for doc_id, text, *_ in rows:
+        units = re.findall(unit, text or "", re.ASCII)
+        for piece, start in enumerate(range(0, len(units) or 1, max_units)):
+            key, own = f"{'' if doc_id is None else doc_id}:{piece}", "".join(units[start : start + max_units])
+            expected.append((doc_id, piece, *by_slicing(key, own, infilling)[1:4], own, "theirs"))
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'theirs' AS piece")
+    pieces = infilling.rearrange_in_pieces(docs, max_units)
+    assert_rows(pieces.select("doc_id", "piece", "n_units", "form", "text", infilling.restored(), "`a.b`"), expected)
+    assert_rows(infilling.rearrange_in_pieces(documents(spark, []), max_units), [])
+    assert_native(plan_log)
+
+
 def test_other_columns_are_carried_and_namesakes_replaced(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a\nb\n", "en")])).selectExpr("*", "1 AS Form", "2 AS digest")
     (row,) = Infilling().rearrange(docs).collect()
