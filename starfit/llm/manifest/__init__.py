@@ -79,6 +79,24 @@ class Manifest:
         absent = F.when(F.isnull("leaf"), "unlisted").when(F.isnull("shown"), "missing")
         return rows.withColumn("status", absent.when(F.col("verified"), "intact").otherwise("altered")).drop("shown")
 
+    def prove(self, docs: DataFrame) -> DataFrame:
+        """Whether a selection, such as a shard or a training mix, holds nothing but rows that were committed to.
+
+        Per distinct row: `doc_id`, its `n_copies` in `docs`, `leaf`, `witness` and `verified`. A row that
+        the manifest lacks has no witness. Only the blocks that hold one of the rows are hashed again.
+        """
+        keys = ["doc_id", "digest"]
+        shown = aggregated(self.layout.leaves_of(docs), keys, {"n_copies": "count(*)"}, match_nulls=True)
+        listed = attach(self.leaves, shown, how="inner").groupBy(*keys, "n_copies")
+        listed = listed.agg(F.expr("min(struct(tree, place)) AS at")).select(*keys, "n_copies", "at.*")
+        places = Lookup(listed, ["tree", "place"], ["n_copies"]).stored()
+        found = Lookup(places.table, keys, match_nulls=True, n_rows=places.n_rows)
+        unlisted = attach(shown.table, found, how="left_anti", skewed=False)
+
+        rows = self._witnessed_at(places).unionByName(unlisted, allowMissingColumns=True)
+        verified = F.coalesce(folded(F.col("digest"), F.col("witness")) == F.lit(self.root), F.lit(False))
+        return rows.select("doc_id", "n_copies", F.col("digest").alias("leaf"), "witness", verified.alias("verified"))
+
     def extended(self, docs: DataFrame) -> Manifest:
         """The manifest that `build_manifest` gives for this one's rows and `docs` together. Only `docs` is hashed."""
         added = self.layout.leaves_of(docs)
@@ -96,12 +114,8 @@ class Manifest:
         """
         lasts = Lookup(sizes.selectExpr("part", "n_leaves - 1 AS last"), ["part"], ["last"], match_nulls=True)
         forest = self.layout.forest
-        in_block = f"place DIV {forest.block_size} = last DIV {forest.block_size}"
-        nearby, _ = checkpoint(attach(self.leaves, lasts, how="inner").where(in_block))
-        wanted = nearby.where(f"place % {forest.block_size} = 0")
-        wanted = Lookup(wanted.selectExpr("tree", f"place DIV {forest.block_size} AS place"), ["tree", "place"])
-        rows = forest.with_witnesses([nearby], attach(self.blocks, wanted, how="left_semi", skewed=False))
-        rows = rows.where("place = last").where(folded(F.col("digest"), F.col("witness")) == F.lit(self.root))
+        places = Lookup(attach(self.leaves, lasts, how="inner").where("place = last"), ["tree", "place"], ["last"])
+        rows = self._witnessed_at(places).where(folded(F.col("digest"), F.col("witness")) == F.lit(self.root))
 
         # The last leaf had no siblings after its path, and a level for each digit of its place.
         height = sum((F.col("last") >= span).cast("int") for span in forest.spans)
@@ -122,6 +136,16 @@ class Manifest:
         root = F.lit(self.root).cast("string").alias("root")
         return rows.select("doc_id", "part", "place", "leaf", "subroot", root, "witness", *carried)
 
+    def _witnessed_at(self, places: Lookup) -> DataFrame:
+        """The leaves at some `(tree, place)`, with its values and their `witness`. Other blocks are not shuffled."""
+        forest = self.layout.forest
+        block = f"place DIV {forest.block_size} AS block"
+        wanted = Lookup(places.stored().table.selectExpr("tree", block).distinct(), ["tree", "block"])
+        nearby = attach(self.leaves.selectExpr("*", block), wanted, how="left_semi", skewed=False).drop("block")
+        nearby, _ = checkpoint(attach(nearby, places, skewed=False))
+        above = attach(self.blocks.selectExpr("*", "place AS block"), wanted, how="left_semi", skewed=False)
+        return forest.with_witnesses([nearby], above).dropna(subset=places.values)
+
 
 def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> Manifest:
     """Commit to `docs`. Leaves are numbered in ranges, so a part that holds most of them is spread like any other."""

@@ -1,4 +1,6 @@
 import json
+from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
@@ -113,6 +115,29 @@ def test_an_extended_manifest_equals_a_new_one_and_proves_that_rows_were_only_ap
     assert slipped_in.root_at(first.sizes()) not in (first.root, None)
 
 
+def test_a_selection_with_repeats_is_proven_from_its_own_blocks(spark, plan_log):
+    rows = [(n, prose(n, 4), ["en", "de", None][n % 3]) for n in range(200)] + odd_documents()
+    manifest = build_manifest(documents(spark, rows), Layout(forest=Forest(3, 2)))
+    selection = documents(spark, [rows[5], *[rows[150]] * 40, *odd_documents(), (7, "not as committed", "de")])
+    everything = by_brute_force(documents(spark, rows).collect(), 3)
+    witnesses = {leaf: witness for _, leaf, *_, witness in reversed(everything)}
+    copies = Counter(map(leaf_of, selection.collect()))
+
+    found = manifest.prove(with_clashing_columns(selection)).collect()
+    assert len(found) == len(copies) and {row.leaf: row.n_copies for row in found} == copies
+    assert all(row.witness == witnesses.get(row.leaf) for row in found)
+    assert [row.doc_id for row in found if not row.verified] == [7]
+    assert not [moved for moved in plan_log.shuffles() if "text" in moved or {"doc_id", "witness"} <= moved]
+
+    # A leaf is forged on purpose: being listed is not enough.
+    forgery = documents(spark, [(7, "not as committed", "de")])
+    digests = F.expr(f"IF(doc_id = 7, '{leaf_of(forgery.first())}', digest)")
+    forged = replace(manifest, leaves=manifest.leaves.withColumn("digest", digests))
+    assert_rows(forged.prove(forgery).selectExpr("witness IS NOT NULL", "verified"), [(True, False)])
+    assert_rows(manifest.prove(documents(spark, [])), [])
+    assert_rows(build_manifest(documents(spark, [])).prove(forgery).select("verified"), [(False,)])
+
+
 def test_the_audit_of_the_sample_documents(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents")
     # Some texts are corrupted on purpose.
