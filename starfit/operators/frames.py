@@ -3,6 +3,7 @@
 A plain `RANGE BETWEEN` frame puts a whole key in one task, and adds up every row's frame anew. Here
 time is cut into bins as wide as the frame. A row is copied to the neighbouring bin whose frames reach
 it, so each bin of a key stands alone, and a frame is the difference of two running sums within it.
+Several frames share one shuffle, in bins as wide as all of them together.
 
 A key that crowds more rows into one bin than a task should hold is swept instead. Each of its rows
 enters the frames at one time and leaves them at another, and these events are added up in sorted
@@ -11,10 +12,10 @@ ranges of even size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import floor_div, named
@@ -43,37 +44,53 @@ def with_frame_sums(rows: DataFrame, keys: Sequence[str], time: str, frame: Fram
 
     Nulls add nothing, and an empty frame gives 0. A row without a time lies in no frame and has an empty one.
     """
-    amounts = {name: f"IF({time} IS NULL, 0, coalesce({sql}, 0))" for name, sql in sums.items()}
+    return with_sums_by_frame(rows, keys, time, {frame: sums})
+
+
+def with_sums_by_frame(
+    rows: DataFrame, keys: Sequence[str], time: str, sums: Mapping[Frame, Mapping[str, str]]
+) -> DataFrame:
+    """`with_frame_sums` for several frames at once, each with sums of its own."""
+    frames = {name: frame for frame in sums for name in sums[frame]}
+    amounts = {name: f"IF({time} IS NULL, 0, coalesce({sums[frame][name]}, 0))" for name, frame in frames.items()}
     placed = rows.select(*keys, F.struct("*").alias("_row"), *named(amounts, _time=f"bigint({time})"))
-    ordinary, crowded = split_crowded(placed, keys, within=F.expr(floor_div("_time", frame.width)))
-    framed = _by_bins(ordinary, keys, frame, list(sums))
-    return framed if crowded is None else framed.union(_by_sweep(crowded, keys, frame, list(sums)))
+    whole = Frame(min(frame.first for frame in sums), max(frame.last for frame in sums))
+    ordinary, crowded = split_crowded(placed, keys, within=F.expr(floor_div("_time", whole.width)))
+    framed = _by_bins(ordinary, keys, frames, whole)
+    return framed if crowded is None else framed.union(_by_sweep(crowded, keys, frames))
 
 
-def _by_bins(rows: DataFrame, keys: Sequence[str], frame: Frame, names: list[str]) -> DataFrame:
-    width = frame.width
+def _by_bins(rows: DataFrame, keys: Sequence[str], frames: dict[str, Frame], whole: Frame) -> DataFrame:
+    width = whole.width
     offset = f"pmod(_time, {width})"
-    reached = ", ".join(floor_div(f"{offset} - ({edge})", width) for edge in (frame.first, frame.last))
+    reached = ", ".join(floor_div(f"{offset} - ({edge})", width) for edge in (whole.first, whole.last))
     copies = rows.selectExpr("*", f"explode(array_distinct(array_compact(array(0L, {reached})))) AS _shift").selectExpr(
         *keys,
-        *names,
+        *frames,
         "IF(_shift = 0, _row, NULL) AS _row",
         f"try_add({floor_div('_time', width)}, _shift) AS _bin",
         f"{offset} - _shift * {width} AS _offset",
     )
     in_bin = Window.partitionBy(*keys, "_bin").orderBy("_offset")
-    through, before = (in_bin.rangeBetween(Window.unboundedPreceding, edge) for edge in (frame.last, frame.first - 1))
-    sums = {name: F.zeroifnull(F.sum(name).over(through)) - F.zeroifnull(F.sum(name).over(before)) for name in names}
-    return copies.withColumns(sums).where("_row IS NOT NULL").select("_row.*", *names)
+
+    def through(name: str, edge: int) -> Column:
+        return F.zeroifnull(F.sum(name).over(in_bin.rangeBetween(Window.unboundedPreceding, edge)))
+
+    sums = {name: through(name, frame.last) - through(name, frame.first - 1) for name, frame in frames.items()}
+    return copies.withColumns(sums).where("_row IS NOT NULL").select("_row.*", *frames)
 
 
-def _by_sweep(rows: DataFrame, keys: Sequence[str], frame: Frame, names: list[str]) -> DataFrame:
+def _by_sweep(rows: DataFrame, keys: Sequence[str], frames: dict[str, Frame]) -> DataFrame:
     """Events are timed in decimals, as they can lie beyond either end of a 64-bit clock."""
-    events = f"stack(3, {-frame.last}L, 1, {1 - frame.first}L, -1, 0L, 0) AS (_delay, _sign)"
-    events = rows.selectExpr("*", events).select(
+    edges = {name: (-frame.last, 1 - frame.first) for name, frame in frames.items()}
+    delays = ", ".join(f"{delay}L" for delay in sorted({delay for pair in edges.values() for delay in pair}))
+    signs = {name: f"int(_delay <=> {enters}) - int(_delay <=> {leaves})" for name, (enters, leaves) in edges.items()}
+    # At the event without a delay, a row reads its own sums.
+    events = rows.selectExpr("*", f"explode(array(NULL, {delays})) AS _delay").select(
         F.struct(*keys).alias("_key"),
-        *named({name: f"_sign * {name}" for name in names}),
-        *named(_at="CAST(_time AS decimal(20)) + _delay", _reads="_sign = 0", _row="IF(_sign = 0, _row, NULL)"),
+        *named({name: f"({sign}) * {name}" for name, sign in signs.items()}),
+        *named(_at="CAST(_time AS decimal(20)) + coalesce(_delay, 0)"),
+        *named(_reads="_delay IS NULL", _row="IF(_delay IS NULL, _row, NULL)"),
     )
-    swept = with_sums_before(events, {f"_{name}": F.col(name) for name in names}, ["_at", "_reads"], "_key")
-    return swept.where("_reads").select("_row.*", *[F.col(f"_{name}").alias(name) for name in names])
+    swept = with_sums_before(events, {f"_{name}": F.col(name) for name in frames}, ["_at", "_reads"], "_key")
+    return swept.where("_reads").select("_row.*", *[F.col(f"_{name}").alias(name) for name in frames])

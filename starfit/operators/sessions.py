@@ -8,12 +8,12 @@ such a key nor one endless session of it is ever in one place.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfit.functions.measures import floor_div, named
+from starfit.functions.measures import floor_div, named, summed
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import split_crowded
 from starfit.operators.running import with_max_before, with_sum_before
@@ -38,6 +38,27 @@ def sessions(
     return union_all(part.groupBy(key, "session_no").agg(*measures) for part in parts)
 
 
+def merged_stretches(stretches: DataFrame, key: str, gap: int, sums: Sequence[str] = ()) -> DataFrame:
+    """Merge a `key`'s stretches `(first_ts, last_ts)` that overlap or are at most `gap` apart, and add up their `sums`.
+
+    So the sessions of two tables give those of both together. `stretches` is read more than once.
+    """
+    opens = F.expr(f"IF(first_ts <= _reached, 0, {_opens('first_ts', '_reached', gap)})")
+    measures = named({"last_ts": "max(last_ts)", **summed({name: name for name in sums})})
+    ordinary, crowded = split_crowded(stretches, [key])
+
+    in_order = Window.partitionBy(key).orderBy("first_ts")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = [ordinary.withColumn("_reached", reached).withColumn("_run", F.sum(opens).over(in_order))]
+    if crowded is not None:
+        starts = crowded.groupBy(key, "first_ts").agg(*measures)
+        starts = with_max_before(starts, "_reached", F.col("last_ts"), ["first_ts"], key)
+        starts = with_sum_before(starts, "_n_earlier", opens, ["first_ts"], key)
+        parts.append(starts.withColumn("_run", F.col("_n_earlier") + opens))
+    runs = (part.groupBy(key, "_run").agg(F.min("first_ts").alias("first_ts"), *measures) for part in parts)
+    return union_all(runs).drop("_run")
+
+
 def _numbered_together(rows: DataFrame, key: str, gap: int) -> DataFrame:
     in_order = f"OVER (PARTITION BY {key} ORDER BY ts)"
     marked = rows.selectExpr("*", f"{_opens('ts', f'lag(ts) {in_order}', gap)} AS _opens")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.operators import timelines
+from starfit.operators import bursts, timelines
 from starfit.operators.effects import Step
 from starfit.queries.models import fitted
 from starfit.sources.schemas import RATING_COLUMNS
@@ -25,3 +25,8 @@ def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's audience and mean rating against those of the items that first appeared within 30 days of it."""
     return timelines.release_peers(Inputs(spark, data_dir).dev)
+
+
+def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When an item was rated four times as often as in the month before, by how many users, and how well."""
+    return bursts.describe_bursts(Inputs(spark, data_dir).dev)

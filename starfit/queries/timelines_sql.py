@@ -25,3 +25,20 @@ SELECT i.item_id, i.first_ts, i.n, i.mean_rating, count(p.n) AS n_peers, avg(p.m
        1 + count(*) FILTER (p.n > i.n) AS place
 FROM items i LEFT JOIN items p
 ON p.first_ts BETWEEN i.first_ts - 2592000 AND i.first_ts + 2592000 AND p.item_id != i.item_id GROUP BY ALL"""
+
+RATING_BURSTS = f"""WITH {DEV},
+counted AS (
+    SELECT item_id, ts, count(*) OVER (in_order RANGE BETWEEN 86399 PRECEDING AND CURRENT ROW) AS n_recent,
+           count(*) OVER (in_order RANGE BETWEEN 2678399 PRECEDING AND 86400 PRECEDING) AS n_earlier
+    FROM (SELECT item_id, ts::HUGEINT AS ts FROM dev WHERE ts NOTNULL)
+    WINDOW in_order AS (PARTITION BY item_id ORDER BY ts)),
+surges AS (
+    SELECT item_id, ts, ts - lag(ts) OVER (PARTITION BY item_id ORDER BY ts) >= 86400 AS opens
+    FROM counted WHERE n_recent >= 5 AND 30 * n_recent >= 4 * n_earlier),
+runs AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY item_id ORDER BY ts) AS run FROM surges),
+bursts AS (SELECT item_id, min(ts) - 86399 AS opening, max(ts) AS closing FROM runs GROUP BY item_id, run)
+SELECT item_id, min(ts) FILTER (inside) AS first_ts, max(ts) FILTER (inside) AS last_ts, count(*) FILTER (inside) AS n,
+       count(DISTINCT user_id) FILTER (inside) AS n_users, avg(rating) FILTER (inside) AS mean_rating,
+       avg(rating) FILTER (inside IS NOT TRUE) AS usual_mean
+FROM (SELECT *, ts BETWEEN opening AND closing AS inside FROM bursts JOIN dev USING (item_id))
+GROUP BY item_id, opening"""

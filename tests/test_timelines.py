@@ -5,7 +5,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from starfit.operators.frames import Frame, with_frame_sums
+from starfit.operators.frames import Frame, with_frame_sums, with_sums_by_frame
 from starfit.operators.per_key import ROWS_PER_KEY_SETTING
 from starfit.operators.sessions import sessions
 from starfit.operators.timelines import release_peers, with_trailing_means
@@ -43,6 +43,22 @@ def test_frame_sums_equal_brute_force(spark, plan_log, frame, limit):
     assert any("_carried_range" in plan for plan in plan_log.plans()) == (limit == 15)
 
 
+@each_limit
+def test_several_frames_share_one_shuffle(spark, plan_log, limit):
+    rows, frames = odd_events(), [Frame(-2, 0), Frame(-40, -3), Frame(-40, 0), Frame(9, 11)]
+
+    def counts(key, ts):
+        delays = [other - ts for its_key, other, _ in rows if its_key == key and None not in (ts, other)]
+        return [sum(frame.first <= delay <= frame.last for delay in delays) for frame in frames]
+
+    sums = {frame: {f"n_{number}": "1L"} for number, frame in enumerate(frames)}
+    with settings(spark, {ROWS_PER_KEY_SETTING: limit, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = with_sums_by_frame(small_table(spark, rows, EVENTS), ["key"], "ts", sums)
+        plan_log.plans()
+        assert_rows(found, [(*row, *counts(*row[:2])) for row in rows])
+    assert limit == 15 or len(plan_log.shuffles()) == 1
+
+
 @pytest.mark.parametrize("ts", [f"id * {DAY} DIV 20", "id", "5L"], ids=["over years", "in a day", "in a second"])
 def test_a_hot_item_is_spread_over_tasks(spark, ts):
     ratings = spark.range(0, 40_000, 1, 16).selectExpr("1L AS item_id", "3D AS rating", f"{ts} AS ts")
