@@ -16,6 +16,7 @@ from starfit.operators.folds import DEFAULT_FOLDS
 from starfit.operators.parsing import parse_catalog
 from starfit.operators.revisions import REVISION_SPAN, usable
 from starfit.operators.splitting import VALIDATION_SEED
+from starfit.operators.timelines import DEFAULT_GAP
 from starfit.plans import evaluation, exports, ingest, models, report, snapshots, study, updates
 from starfit.plans.study import StudySettings
 from starfit.queries import loading, overviews, penalties, residuals, tastes, timelines
@@ -30,6 +31,7 @@ from starfit.sources.text import read_numbered_lines
 from starfit.streaming import models as model_streams
 from starfit.streaming import ratings as rating_streams
 from starfit.streaming.revisions import keep_revisions
+from starfit.streaming.sessions import keep_sessions
 from starfit.streaming.sinks import Destination
 from starfit.streaming.trends import LATENESS_DAYS, WINDOW_DAYS, keep_item_trends
 
@@ -67,6 +69,7 @@ _OPTIONS = {
     "folds": dict(help="number of folds", type=int),
     "window_days": dict(help="days that a window covers", type=int),
     "span": dict(help="most seconds between a rating and its revision", type=int),
+    "gap": dict(help="longest pause, in seconds, within one sitting", type=int),
     "lateness_days": dict(help="days that state waits for late ratings; later ones still count", type=int),
 }
 
@@ -205,6 +208,13 @@ def _stream_revisions(
     keep_revisions(stream_feed(spark, feed), Destination(output, every), span, lateness_days * SECONDS_PER_DAY).finish()
 
 
+def _stream_sessions(
+    spark: SparkSession, feed: str, output: str, gap: int = DEFAULT_GAP, every: str | None = None
+) -> None:
+    """Keep every user's sittings."""
+    keep_sessions(stream_feed(spark, feed), Destination(output, every), gap).finish()
+
+
 def _stream_model(spark: SparkSession, keep: str, model: str, feed: str, output: str, every: str | None = None) -> None:
     """Apply a stored model to a feed."""
     _MODEL_STREAMS[keep](stream_feed(spark, feed), models.load_model(spark, model), Destination(output, every)).finish()
@@ -251,6 +261,7 @@ _COMMANDS = {
     "stream-first-times": _stream_first_times,
     "stream-trends": _stream_trends,
     "stream-revisions": _stream_revisions,
+    "stream-sessions": _stream_sessions,
     "stream-model": _stream_model,
     "query": _query,
     "show": _show,

@@ -10,7 +10,7 @@ from starfit.queries.models import fitted
 from starfit.sources.scratch import new_folder
 from starfit.sources.streams import stream_feed
 from starfit.sources.tables import Inputs
-from starfit.streaming import models, ratings, revisions, trends
+from starfit.streaming import models, ratings, revisions, sessions, trends
 from starfit.streaming.sinks import Destination
 
 
@@ -64,6 +64,12 @@ def stream_rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.keep_revisions(feed, destination).finish()
 
 
+def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sittings in the feed, lengthened and bridged by ratings that arrive late."""
+    _, feed, destination = _open(spark, data_dir)
+    return sessions.keep_sessions(feed, destination).finish()
+
+
 def _open(spark: SparkSession, data_dir: str) -> tuple[Inputs, DataFrame, Destination]:
     inputs = Inputs(spark, data_dir)
     return inputs, stream_feed(spark, inputs.path("rating_feed")), Destination(new_folder(spark, "stream"))

@@ -46,3 +46,11 @@ SELECT DISTINCT user_id, item_id, a.ts, a.rating, b.ts AS revised_ts, b.rating A
        b.rating - a.rating AS rating_change
 FROM usable a JOIN usable b USING (user_id, item_id)
 WHERE b.ts::HUGEINT - a.ts BETWEEN 1 AND 604800 AND a.rating != b.rating OR a.ts = b.ts AND a.rating < b.rating"""
+
+FEED_SESSIONS = f"""WITH {USABLE_FEED},
+marked AS (
+    SELECT *, ts::HUGEINT - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800 AS opens
+    FROM usable WHERE ts NOTNULL),
+numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM marked)
+SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n, avg(rating) AS mean_rating
+FROM numbered GROUP BY user_id, session"""

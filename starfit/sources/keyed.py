@@ -24,13 +24,17 @@ class KeyedTable:
     An upsert writes only the rows that changed, as a new version of an `Output`, so a stopped one
     leaves the earlier table readable. Keys must not be null. A writer may store `facts` (any JSON)
     with its rows. If the table `is_sorted`, each file of its base is in key order, so that a filter
-    on the first key skips most of it.
+    on the first key skips most of it. An upserted row that meets the SQL condition `deletes`
+    removes its key; readers need not be told the condition.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], is_sorted: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], is_sorted: bool = False, deletes: str = "false"
+    ):
         self.output = Output(spark, folder)
         self.keys = list(keys)
         self._is_sorted = is_sorted
+        self._deletes = deletes
         self._written: Version | None = None
 
     def exists(self) -> bool:
@@ -51,7 +55,7 @@ class KeyedTable:
         """Insert `rows`, one per key, replacing the stored rows of their keys."""
         earlier = self._latest()
         if earlier is None:
-            self.replace(rows, **facts)
+            self.replace(_without(rows, self._deletes), **facts)
             return
         number = earlier.facts["upserts"] + 1
         draft, changes = self.output.draft(after=earlier), rows.withColumn("upsert_no", F.lit(number))
@@ -61,10 +65,10 @@ class KeyedTable:
             draft.keep(earlier, "base")
             changes = changes.unionByName(earlier.table("changes")).hint("rebalance")
         draft.write("changes", changes)
+        draft.facts.update(keys=self.keys, upserts=number, deletes=self._deletes, **facts)
         if draft.n_rows("changes") > REWRITE_SHARE * draft.n_rows("base"):
             self.replace(self._merged(draft), **facts)
         else:
-            draft.facts.update(keys=self.keys, upserts=number, **facts)
             self._written = draft.commit()
 
     def _latest(self) -> Version | None:
@@ -78,4 +82,9 @@ class KeyedTable:
         values = [name for name in base.columns if name not in self.keys]
         newest = changes.groupBy(*self.keys).agg(*[F.max_by(name, "upsert_no").alias(name) for name in values])
         changed = Lookup(newest, self.keys, n_rows=version.n_rows("changes"))
-        return attach(base, changed, how="left_anti", skewed=False).unionByName(newest).select(*base.columns)
+        kept = _without(newest, version.facts.get("deletes", "false"))
+        return attach(base, changed, how="left_anti", skewed=False).unionByName(kept).select(*base.columns)
+
+
+def _without(rows: DataFrame, condition: str) -> DataFrame:
+    return rows.where(f"({condition}) IS NOT TRUE")

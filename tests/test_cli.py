@@ -110,7 +110,7 @@ def test_different_streams_can_share_an_output_folder(spark, odd_dir, tmp_path,
     lines.write_text("\n".join(odd_tables.RATING_LINES))
     catalog.write_text("\n".join(odd_tables.CATALOG_LINES))
     run("stream-ingest", lines=lines, catalog=catalog, output=folder)
-    for command in ("stream-latest", "stream-trends", "stream-revisions"):
+    for command in ("stream-latest", "stream-trends", "stream-revisions", "stream-sessions"):
         run(command, feed=feed, output=folder, partitions=2)
     assert_matches_sql(spark.read.parquet(f"{folder}/revisions").drop("batch"), streams_sql.RATING_REVISIONS, odd_dir)
     sizes = {"ratings": 6, "line_quarantine": len(odd_tables.RATING_LINES) - 6, "feed_quarantine": 9}

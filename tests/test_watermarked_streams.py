@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starfit.operators.per_key import ROWS_PER_KEY_SETTING
 from starfit.operators.revisions import revisions_within, usable
 from starfit.queries import streams_sql
 from starfit.session import with_partitions
@@ -13,6 +14,7 @@ from starfit.sources import schemas
 from starfit.sources.keyed import KeyedTable
 from starfit.sources.streams import stream_feed
 from starfit.streaming.revisions import keep_revisions
+from starfit.streaming.sessions import keep_sessions
 from starfit.streaming.sinks import BatchFolders, Destination
 from starfit.streaming.trends import keep_item_trends
 from tests import odd_tables
@@ -121,3 +123,37 @@ def test_revisions_of_a_table_are_those_of_the_stream(spark, tmp_path):
     landing.add(sum(ragged_batches(), []))
     found = revisions_within(usable(spark.read.parquet(str(landing.path))))
     assert_matches_sql(found, streams_sql.RATING_REVISIONS, str(tmp_path))
+
+
+def test_late_ratings_lengthen_and_bridge_stored_sittings_across_a_crash(spark, tmp_path, monkeypatch):
+    landing, chance, upsert = Landing(spark, tmp_path), random.Random(2), KeyedTable.upsert
+
+    def scattered(n_rows):
+        """On quarters of an hour, so that times tie and lie exactly a gap apart."""
+        times = [START + 900 * chance.randrange(40) for _ in range(n_rows)]
+        return [(chance.randrange(3), 1, chance.randint(1, 5), ts) for ts in times]
+
+    def upsert_then_crash(*arguments, **facts):
+        upsert(*arguments, **facts)
+        raise InterruptedError
+
+    assert_rows(landing.start(keep_sessions).finish(), [])
+    odd = [(1, 1, 9.0, START), (1, 1, 3.0, None), (None, 1, 3.0, START), (9, 1, 2.0, -(2**63)), (9, 1, 2.0, 2**63 - 1)]
+    landing.add([(100 + n, 1, 3, START) for n in range(120)] + [(7, 1, 1, 0), (7, 1, 2, 3600)] + scattered(20) + odd)
+    landing.add([(7, 1, 3, 1800), (7, 1, 4, 5401)] + scattered(10) + odd)
+    found = landing.start(keep_sessions).finish()
+    assert_matches_sql(found, streams_sql.FEED_SESSIONS, str(tmp_path))
+    stored = KeyedTable(spark, str(tmp_path / "out" / "sessions"), ["last_ts", "user_id"])
+    assert stored.facts()["upserts"] == 1
+    sittings = stored.read().where("user_id = 7").select("first_ts", "last_ts", "n")
+    assert_rows(sittings, [(0, 3600, 3), (5401, 5401, 1)])
+
+    landing.add(scattered(30))
+    landing.add(scattered(30))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(KeyedTable, "upsert", upsert_then_crash)
+        landing.start(keep_sessions).finish()
+    landing.spark.conf.set(ROWS_PER_KEY_SETTING, "5")
+    assert_matches_sql(landing.start(keep_sessions).finish(), streams_sql.FEED_SESSIONS, str(tmp_path))
+    with pytest.raises(ValueError, match="was started with"):
+        landing.start(keep_sessions, gap=60)
