@@ -1,12 +1,25 @@
-"""A model's error by several dimensions at once, with every subtotal."""
+"""A model's error by several dimensions at once: every subtotal, and the slices in which it stands out."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from starfit.functions.measures import named
+from starfit.functions.measures import double, named, summed
+from starfit.operators.lookup import Lookup, attach
+from starfit.sources.scratch import checkpoint
+
+# Squared errors are too skewed for a smaller slice's mean to be judged by its standard score.
+MIN_HOTSPOT_ROWS = 30
+
+# About the greatest chance that any slice is a hotspot when errors do not depend on the dimensions.
+_FALSE_ALARMS = 0.05
+
+# A variance below this is rounding noise.
+_MIN_VARIANCE = 1e-9
 
 _SUMS = {
     "n": "count(*)",
@@ -35,3 +48,43 @@ def error_cube(scored: DataFrame, dimensions: Sequence[str], baseline: str = "mu
     }
     margins = cells.cube(*dimensions).agg(*named(measures, totalled="int(grouping_id())"))
     return margins.select("totalled", *dimensions, *measures)
+
+
+def error_slices(scored: DataFrame, dimensions: Sequence[str], depth: int = 2) -> DataFrame:
+    """Every slice that fixes one to `depth` of the dimensions, with `n_scored`, `rmse` and whether it `is_hotspot`.
+
+    A slice has a parent for each dimension that it fixes: the slice that leaves that one open. `z`
+    says by how many standard errors its mean squared error exceeds that of as many rows drawn from a
+    parent, for the parent where that is least. So a slice that only inherits its errors does not
+    stand out (Chung et al., "Slice Finder", 2019). `z` is null if the slice is the whole of a parent,
+    or a parent's errors are all alike. The bar for a hotspot rises with the number of slices.
+
+    `totalled` is as in `error_cube`, and rows without `pred` are left out. The rows are scanned once,
+    and only the wanted grouping sets are formed, so there may be too many dimensions for a cube.
+    """
+    powers = {"n": "1L", "squares": "pow(rating - pred, 2)", "fourths": "pow(rating - pred, 4)"}
+    cells = scored.where("pred IS NOT NULL").groupBy(*dimensions).agg(*named(summed(powers)))
+    sets = [list(fixed) for size in range(depth + 1) for fixed in combinations(dimensions, size)]
+    sums = named(summed({name: name for name in powers}), totalled="int(grouping_id())")
+    slices, measured = checkpoint(cells.groupingSets(sets, *dimensions).agg(*sums))
+
+    variance = "(parent_fourths - parent_squares * parent_squares / parent_n) / (parent_n - 1)"
+    z = f"(squares / n - parent_squares / parent_n) / sqrt({variance} * (1 / n - 1 / parent_n))"
+    compared = _beside_parents(slices, measured["n_rows"], dimensions, list(powers))
+    compared = compared.selectExpr("*", f"IF(n < parent_n, IF({variance} > {_MIN_VARIANCE}, {z}, NULL), NULL) AS z")
+    least = named(n_scored="max(n)", rmse="sqrt(max(squares / n))", z="IF(count(z) = count(*), min(z), NULL)")
+    bar = math.sqrt(2 * math.log(max(measured["n_rows"], 1) / _FALSE_ALARMS))
+    is_hotspot = f"coalesce(n_scored >= {MIN_HOTSPOT_ROWS} AND z > {double(bar)}, false) AS is_hotspot"
+    return compared.groupBy("totalled", *dimensions).agg(*least).selectExpr("*", is_hotspot)
+
+
+def _beside_parents(slices: DataFrame, n_slices: int, dimensions: Sequence[str], sums: list[str]) -> DataFrame:
+    """A row for each slice and each of its parents, whose columns have the prefix `parent_`."""
+    bits = {name: 2**place for place, name in enumerate(reversed(dimensions))}
+    keys = {f"parent_{name}": f"IF(opened = {bit}, NULL, {name})" for name, bit in bits.items()}
+    keys["parent_totalled"] = "totalled | opened"
+    rows = slices.selectExpr("*", f"explode(array({', '.join(map(str, bits.values()))})) AS opened")
+    rows = rows.where("totalled & opened = 0").select("*", *named(keys))
+    parents = slices.toDF(*[f"parent_{name}" for name in slices.columns])
+    values = [f"parent_{name}" for name in sums]
+    return attach(rows, Lookup(parents, list(keys), values, match_nulls=True, n_rows=n_slices), how="inner")

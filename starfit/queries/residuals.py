@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starfit.functions.measures import support_label
 from starfit.functions.ratings import utc_year
 from starfit.operators import bootstrap, cube, diagnostics, drift, temporal
 from starfit.operators.effects import Step, fit
 from starfit.operators.genres import fit_genre_model, fit_taste_model
+from starfit.operators.lookup import Lookup, attach
 from starfit.operators.sweep import open_sweep
 from starfit.operators.tuning import grid_tuned_item_model
 from starfit.plans import evaluation
@@ -110,6 +112,17 @@ def error_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.error_cube(scored.withColumn("year", utc_year("ts")), ["item_group", "user_group", "year"])
 
 
+def error_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups, years and amounts of history, alone or in twos, in which the final model errs more than by chance."""
+    inputs = Inputs(spark, data_dir)
+    model = fit(inputs.dev, Step.FULL, groups=given_groups(inputs))
+    scored = model.score(inputs.validation).withColumn("year", utc_year("ts"))
+    for name, effect in {"item_support": model.effects["b_i"], "user_support": model.effects["b_u"]}.items():
+        labelled = effect.stored().table.withColumn(name, support_label("n"))
+        scored = attach(scored, Lookup(labelled, effect.keys, [name], n_rows=effect.n_rows), like=inputs.validation)
+    return cube.error_slices(scored, ["item_group", "user_group", "year", "item_support", "user_support"])
+
+
 def gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each term of the final model lowers the validation error, with a 95% interval from resampled users."""
     inputs = Inputs(spark, data_dir)

@@ -158,3 +158,27 @@ SELECT year, n_fitted, count(*) AS n_rows, count(b_i + b_u) AS n_scored,
        sqrt(avg((rating - mu - b_i - b_u - coalesce(b_ui, 0) - coalesce(b_iu, 0)) ^ 2)) AS final_rmse
 FROM dated NATURAL JOIN means NATURAL LEFT JOIN items NATURAL LEFT JOIN users NATURAL LEFT JOIN tastes
 NATURAL LEFT JOIN audiences GROUP BY ALL"""
+
+_SLICED_BY = "item_group, user_group, year, item_support, user_support"
+
+ERROR_HOTSPOTS = f"""WITH {DEV}, {ladder("dev", "validation_ratings")},
+errors AS (
+    SELECT item_group, user_group, (rating - mu - b_i - b_u - b_ui - b_iu) ^ 2 AS square,
+           IF(ts BETWEEN -62135596800 AND 253402300799, year(make_timestamp(ts * 1000000))::INT, NULL) AS year,
+           IF(item_n < 20, 'low', IF(item_n < 100, 'middle', 'high')) AS item_support,
+           IF(user_n < 20, 'low', IF(user_n < 100, 'middle', 'high')) AS user_support
+    FROM scored WHERE covered),
+slices AS (
+    SELECT grouping({_SLICED_BY})::INT AS totalled, {_SLICED_BY}, count(*) AS n, avg(square) AS mse,
+           var_samp(square) AS spread
+    FROM errors GROUP BY CUBE ({_SLICED_BY}) HAVING bit_count(totalled) >= 3),
+compared AS (
+    SELECT s.*, IF(s.n < p.n AND p.spread > 1e-9, (s.mse - p.mse) / sqrt(p.spread * (1 / s.n - 1 / p.n)), NULL) AS score
+    FROM slices s JOIN slices p ON p.totalled > s.totalled AND bit_count(xor(p.totalled, s.totalled)) = 1
+    AND (p.totalled & 16 > 0 OR p.item_group = s.item_group) AND (p.totalled & 8 > 0 OR p.user_group = s.user_group)
+    AND (p.totalled & 4 > 0 OR p.year IS NOT DISTINCT FROM s.year)
+    AND (p.totalled & 2 > 0 OR p.item_support = s.item_support)
+    AND (p.totalled & 1 > 0 OR p.user_support = s.user_support))
+SELECT totalled, {_SLICED_BY}, n AS n_scored, sqrt(mse) AS rmse, IF(count(score) = count(*), min(score), NULL) AS z,
+       coalesce(n >= 30 AND z > (SELECT sqrt(2 * ln(count(*) / 0.05)) FROM slices), false) AS is_hotspot
+FROM compared GROUP BY totalled, {_SLICED_BY}, n, mse"""

@@ -3,7 +3,7 @@ import pytest
 
 from starfit.functions.ratings import CALENDAR_SECONDS, utc_year
 from starfit.operators import bootstrap
-from starfit.operators.cube import error_cube
+from starfit.operators.cube import error_cube, error_slices
 from starfit.operators.effects import Step, fit
 from starfit.operators.lookup import Lookup
 from starfit.queries import residuals
@@ -27,6 +27,32 @@ def test_a_null_key_stays_apart_from_the_total_in_one_scan(spark, plan_log):
     assert_rows(error_cube(scored.where("rating < 0"), ["year"], baseline="2"), [])
 
 
+def test_planted_hotspots_are_found_and_slices_that_inherit_from_them_are_not(spark, plan_log):
+    chance = np.random.default_rng(0)
+    a, b, c = chance.integers(0, 4, (3, 6000))
+    errors = chance.normal(size=6000) * np.where(a == 1, 2, 1)
+    # Two values of `b` trade errors between two values of `c`, so that no single dimension shows it.
+    errors *= np.where((b < 2) & (c < 2), np.where(b == c, 1.9**0.5, 0.1**0.5), 1)
+    rows = zip(a.tolist(), [value or None for value in b.tolist()], c.tolist(), errors, [0.0] * 6000)
+    scored = small_table(spark, [*rows, (9, 9, 9, 1.0, None)], "a int, b int, c int, rating double, pred double")
+
+    slices = error_slices(scored, ["a", "b", "c"])
+    hotspots = slices.where("is_hotspot").select("totalled", "a", "b", "c")
+    assert_rows(hotspots, [(3, 1, None, None), (4, None, None, 0), (4, None, 1, 1)])
+    assert slices.count() == 3 * 4 + 3 * 16
+    assert "".join(plan_log.plans()).count(") LocalTableScan") == 1
+
+    drawn = [chance.choice(errors**2, (a == 2).sum(), replace=False).mean() for _ in range(4000)]
+    by_drawing = ((errors[a == 2] ** 2).mean() - np.mean(drawn)) / np.std(drawn)
+    assert slices.where("totalled = 3 AND a = 2").first().z == pytest.approx(by_drawing, rel=0.05)
+
+
+def test_slices_without_a_contrast_have_no_score(spark):
+    scored = small_table(spark, [(1, 0, 3.1, 3.0), (2, 0, 3.1, 3.0)] * 40, "a int, b int, rating double, pred double")
+    assert_rows(error_slices(scored, ["a", "b"]).select("z", "is_hotspot"), [(None, False)] * 5)
+    assert_rows(error_slices(scored.where("a < 0"), ["a", "b"]), [])
+
+
 def test_years_are_in_utc_and_unknown_beyond_the_calendar(spark):
     first, last = CALENDAR_SECONDS
     years = [(first - 1, None), (first, 1), (-1, 1969), (0, 1970), (last, 9999), (2**63 - 1, None), (None, None)]
