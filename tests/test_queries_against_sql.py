@@ -79,9 +79,11 @@ STATEMENTS = {
     residuals.backtest_by_year: residuals_sql.YEARLY_BACKTEST,
     residuals.error_by_support: residuals_sql.ERROR_BY_SUPPORT,
     residuals.error_cube: residuals_sql.ERROR_CUBE,
+    residuals.error_hotspots: residuals_sql.ERROR_HOTSPOTS,
     timelines.trailing_item_means: timelines_sql.TRAILING_ITEM_MEANS,
     timelines.rating_sessions: timelines_sql.RATING_SESSIONS,
     timelines.release_peers: timelines_sql.RELEASE_PEERS,
+    timelines.rating_bursts: timelines_sql.RATING_BURSTS,
     tastes.top_users: tastes_sql.TOP_USERS,
     tastes.top_items: tastes_sql.TOP_ITEMS,
     tastes.dense_core_items: tastes_sql.ITEM_CORE_RATINGS,
@@ -106,6 +108,7 @@ STATEMENTS = {
     streams.stream_score_ratings: streams_sql.FEED_PREDICTIONS,
     streams.stream_item_trends: streams_sql.ITEM_TRENDS,
     streams.stream_rating_revisions: streams_sql.RATING_REVISIONS,
+    streams.stream_rating_sessions: streams_sql.FEED_SESSIONS,
     overviews.approx_top_items: overviews_sql.HEAVILY_RATED_ITEMS,
 }
 
