@@ -125,7 +125,7 @@ def test_revisions_of_a_table_are_those_of_the_stream(spark, tmp_path):
     assert_matches_sql(found, streams_sql.RATING_REVISIONS, str(tmp_path))
 
 
-def test_late_ratings_lengthen_and_bridge_stored_sittings_across_a_crash(spark, tmp_path, monkeypatch):
+def test_late_ratings_lengthen_and_bridge_stored_sittings_across_a_crash(spark, tmp_path, monkeypatch, plan_log):
     landing, chance, upsert = Landing(spark, tmp_path), random.Random(2), KeyedTable.upsert
 
     def scattered(n_rows):
@@ -140,16 +140,17 @@ def test_late_ratings_lengthen_and_bridge_stored_sittings_across_a_crash(spark,
     assert_rows(landing.start(keep_sessions).finish(), [])
     odd = [(1, 1, 9.0, START), (1, 1, 3.0, None), (None, 1, 3.0, START), (9, 1, 2.0, -(2**63)), (9, 1, 2.0, 2**63 - 1)]
     landing.add([(100 + n, 1, 3, START) for n in range(120)] + [(7, 1, 1, 0), (7, 1, 2, 3600)] + scattered(20) + odd)
-    landing.add([(7, 1, 3, 1800), (7, 1, 4, 5401)] + scattered(10) + odd)
+    landing.add([(7, 1, 3, 1800), (7, 1, 4, 5401)] + scattered(10))
     found = landing.start(keep_sessions).finish()
     assert_matches_sql(found, streams_sql.FEED_SESSIONS, str(tmp_path))
     stored = KeyedTable(spark, str(tmp_path / "out" / "sessions"), ["last_ts", "user_id"])
     assert stored.facts()["upserts"] == 1
     sittings = stored.read().where("user_id = 7").select("first_ts", "last_ts", "n")
     assert_rows(sittings, [(0, 3600, 3), (5401, 5401, 1)])
+    assert any("GreaterThanOrEqual(last_ts,0)" in plan for plan in plan_log.plans())
 
-    landing.add(scattered(30))
-    landing.add(scattered(30))
+    landing.add(scattered(30) + odd)
+    landing.add(scattered(30) + odd)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(KeyedTable, "upsert", upsert_then_crash)
         landing.start(keep_sessions).finish()
