@@ -1,8 +1,9 @@
 """Items that users rate alike: the exact cosines of the centred rating matrix, as a blocked matrix product.
 
-The catalogue is cut into blocks. A task adds up the products of two blocks over a slice of the
-users in a dense tile, and the slices' tiles are added as packed arrays. So no shuffle has a row for
-a pair of ratings or of items, and a hot item is spread over the slices.
+The catalogue is cut into blocks, the most rated items first, so that most users touch few blocks. A
+task adds up the products of two blocks over a slice of the users in a dense tile, and the slices'
+tiles are added as packed arrays. So no shuffle has a row for a pair of ratings or of items. A tile
+has as many slices as its share of the work calls for, so hot items are spread and rare ones are not.
 """
 
 from __future__ import annotations
@@ -13,32 +14,61 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.measures import shrunk
+from starfit.functions.measures import named, shrunk
 from starfit.operators.effects import EffectsModel
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, hot_key_spread
 from starfit.operators.per_key import aggregated
 from starfit.operators.running import with_row_number
 from starfit.operators.similarity.tiles import NEGLIGIBLE, TILE, VOTES, Tiling, per_group
+from starfit.session import partitions_for
 from starfit.sources.schemas import PAIR
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import union_all
 
-BLOCK_ITEMS = 512
+BLOCK_ITEMS = 2048
 USERS_PER_SLICE = 500_000
 
+# Slices are made smaller to keep all cores busy, but not so small that their tiles outweigh their ratings.
+_MIN_USERS_PER_SLICE = 50_000
+
 _BLOCKS = ["first", "second"]
 _TASK = [*_BLOCKS, "slice"]
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """How `n_slices` are dealt out among the tiles, given each block's `share` of the cells."""
+
+    shares: Lookup
+    n_slices: int
+    n_partitions: int
+
+    def of_users(self, met: DataFrame) -> DataFrame:
+        """Rows of a tile and a user, each with its `slice`."""
+        return self._counted(met).selectExpr(*met.columns, "pmod(xxhash64(user_id), n_slices) AS slice")
+
+    def to_each(self, tiles: DataFrame) -> DataFrame:
+        """Rows of a tile, once for every `slice` of it."""
+        return self._counted(tiles).selectExpr(*tiles.columns, "explode(sequence(0L, n_slices - 1)) AS slice")
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        # There is one share for each block.
+        for side in _BLOCKS:
+            rows = rows.join(F.broadcast(self.shares.table.toDF(side, f"{side}_share")), side)
+        n_slices = f"ceil({self.n_slices} * first_share * second_share * IF(first = second, 1, 2))"
+        return rows.withColumn("n_slices", F.expr(n_slices))
+
+
 @dataclass(frozen=True)
 class Similarities:
-    """Every item's candidates as packed `tiles`, with the `cells` that they came from and the `items`' numbers."""
+    """Every item's candidates as packed `tiles`, with the `cells` of the `ratings` and the `items`' numbers."""
 
+    ratings: DataFrame
     cells: DataFrame
     items: Lookup
-    tiles: Lookup
+    tiles: DataFrame
     tiling: Tiling
-    n_slices: int
+    slicing: Slicing
 
     @classmethod
     def of(cls, ratings: DataFrame, min_common: int = 10) -> Similarities:
@@ -46,38 +76,49 @@ class Similarities:
 
         Each pair's mean rating is centred on its user and then on its item.
         """
-        cells, _ = checkpoint(ratings.groupBy(*PAIR).agg(F.avg("rating").alias("rating")))
-        users = aggregated(cells, ["user_id"], {"user_mean": "avg(rating)"})
-        centred = attach(cells, users).selectExpr(*PAIR, "rating - user_mean AS value")
+        spark, tiling = ratings.sparkSession, Tiling(BLOCK_ITEMS, min_common)
+        n_partitions = partitions_for(spark, ratings.count())
+        cells, of_user = _cells(ratings, n_partitions), "OVER (PARTITION BY user_id)"
+        centred = cells.select(*PAIR, *named(value=f"rating - avg(rating) {of_user}", user_n=f"count(*) {of_user}"))
         spread = {"n": "count(*)", "item_mean": "avg(value)", "length": "sqrt(count(*) * var_pop(value))"}
-        items = aggregated(centred, ["item_id"], spread).table.where(f"n >= {min_common} AND length >= {NEGLIGIBLE}")
-        items = Lookup(with_row_number(items, "number", ["item_id"]), ["item_id"], [*spread, "number"])
-
-        tiling, n_slices = Tiling(BLOCK_ITEMS, min_common), max(math.ceil(users.n_rows / USERS_PER_SLICE), 1)
-        strips = _strips(attach(centred, items, how="inner"), "(value - item_mean) / length", tiling)
-        met = _met(strips, strips, n_slices).where("first <= second").drop("user_id")
-        parts = met.groupBy(*_TASK).applyInArrow(per_group(tiling.multiply), TILE)
-        tiles = parts.groupBy(*_BLOCKS).applyInArrow(per_group(tiling.add_up), TILE)
-        return cls(cells, items, Lookup(tiles, _BLOCKS), tiling, n_slices)
+        items = centred.groupBy("item_id").agg(*named(spread, n_users="sum(1 / user_n)"))
+        items, found = checkpoint(items, n_cells="coalesce(sum(n), 1)", n_users="coalesce(sum(n_users), 1)")
+        items = items.where(f"n >= {min_common} AND length >= {NEGLIGIBLE}")
+        items = with_row_number(items, "number", [F.desc("n"), "item_id"])
+        items = Lookup(items, ["item_id"], [*spread, "number"]).stored()
+
+        blocks = items.table.selectExpr(f"number DIV {tiling.size} AS block", "n")
+        shares = aggregated(blocks, ["block"], {"share": f"sum(n) / {found['n_cells']}"}).stored()
+        n_busy = min(2 * spark.sparkContext.defaultParallelism, found["n_users"] / _MIN_USERS_PER_SLICE)
+        slicing = Slicing(shares, math.ceil(max(found["n_users"] / USERS_PER_SLICE, n_busy)), n_partitions)
+
+        strips = _strips(attach(centred, items, how="inner", like=ratings), "(value - item_mean) / length", tiling)
+        met = _met(strips, "strips", "strips").where("first <= second")
+        met = slicing.of_users(met.withColumn("right", F.expr("IF(first < second, right, NULL)"))).drop("user_id")
+        parts = met.repartition(n_partitions, *_TASK).groupBy(*_TASK).applyInArrow(per_group(tiling.multiply), TILE)
+        tiles, _ = checkpoint(parts.groupBy(*_BLOCKS).applyInArrow(per_group(tiling.add_up), TILE))
+        return cls(ratings, cells, items, tiles, tiling, slicing)
 
     def best(self, top_n: int = 10) -> DataFrame:
         """`(item_id, place, similar_item_id, n_common, similarity)`. Ties go to the lower id."""
         size = self.tiling.size
-        pairs = self.tiles.table.selectExpr(*_BLOCKS, "inline(arrays_zip(entries, n_common, similarity))").selectExpr(
+        pairs = self.tiles.selectExpr(*_BLOCKS, "inline(arrays_zip(entries, n_common, similarity))").selectExpr(
             f"first * {size} + entries DIV {size} AS number",
             f"second * {size} + entries % {size} AS other",
             "n_common",
             "similarity",
         )
-        # Spark cuts a ranking that is filtered like this before the shuffle.
-        place = f"row_number() OVER (PARTITION BY number ORDER BY rint(similarity / {NEGLIGIBLE}) DESC, other)"
-        best, _ = checkpoint(pairs.selectExpr("*", f"{place} AS place").where(f"place <= {top_n}"))
 
         def ids(number: str, name: str) -> Lookup:
             table = self.items.table.select("number", "item_id").toDF(number, name)
             return Lookup(table, [number], [name], n_rows=self.items.n_rows)
 
-        best = attach(best, ids("number", "item_id"), ids("other", "similar_item_id"))
+        # Spark cuts a ranking that is filtered like this before the shuffle.
+        order = f"rint(similarity / {NEGLIGIBLE}) DESC, similar_item_id"
+        place = f"row_number() OVER (PARTITION BY number ORDER BY {order}) AS place"
+        pairs = attach(pairs, ids("other", "similar_item_id"))
+        best, _ = checkpoint(pairs.selectExpr("*", place).where(f"place <= {top_n}"))
+        best = attach(best, ids("number", "item_id"))
         return best.select("item_id", "place", "similar_item_id", "n_common", "similarity")
 
     def score(self, base: EffectsModel, rows: DataFrame) -> DataFrame:
@@ -86,14 +127,16 @@ class Similarities:
         That is the user's mean residual on the `n_neighbours` candidates of the item that they rated,
         weighted by similarity and shrunk by the model's penalty. Strips go to the tiles, as for the cosines.
         """
-        wanted = _strips(attach(rows.select(*PAIR), self.items, how="inner"), "item_id", self.tiling)
-        rated = attach(base.residuals(self.cells), self.items, how="inner", like=self.cells)
-        met = _met(wanted, _strips(rated, "residual", self.tiling), self.n_slices)
-        met = attach(met, self.tiles, how="left_semi")
-        each_slice = f"explode(sequence(0L, {self.n_slices - 1})) AS slice"
-        tiles = self.tiles.table.selectExpr("* EXCEPT (n_common)", each_slice)
+        wanted = attach(rows.select(*PAIR).distinct(), self.items, how="inner", like=rows)
+        wanted = _strips(wanted.repartition(self.slicing.n_partitions, "user_id"), "item_id", self.tiling)
+        rated = attach(base.residuals(self.cells, like=self.ratings), self.items, how="inner", like=self.ratings)
+        users = _strips(rated, "residual", self.tiling).join(wanted.toDF("user_id", "wanted"), "user_id")
+        filled = Lookup(self.tiles.select(*_BLOCKS).distinct(), _BLOCKS)
+        met = attach(_met(users, "wanted", "strips"), filled, how="left_semi")
+        work = [self.slicing.to_each(self.tiles.drop("n_common")), self.slicing.of_users(met)]
+        work = union_all(work, fill_missing=True).repartition(self.slicing.n_partitions, *_TASK)
         # A tile has no user, so it sorts before its strips.
-        work = union_all([tiles, met], fill_missing=True).repartition(*_TASK).sortWithinPartitions(*_TASK, "user_id")
+        work = work.sortWithinPartitions(*_TASK, "user_id")
         votes = work.groupBy(*_TASK).applyInArrow(per_group(self.tiling.vote), VOTES)
         terms = {"n_neighbours": "sum(n)", "b_near": shrunk("sum(n) * sum(total) / sum(weight)", "sum(n)", base.lam)}
         scored = attach(base.score(rows), aggregated(votes, PAIR, terms, default=0), like=rows)
@@ -105,12 +148,24 @@ def similar_items(ratings: DataFrame, top_n: int = 10, min_common: int = 10) ->
     return Similarities.of(ratings, min_common).best(top_n)
 
 
-def _strips(cells: DataFrame, value: str, tiling: Tiling) -> DataFrame:
-    """Per user and block, the distinct `(place, value)` of cells that have an item `number`."""
-    strips = cells.groupBy("user_id", F.expr(f"number DIV {tiling.size} AS block"))
-    return strips.agg(F.expr(f"collect_set(struct(number % {tiling.size}, {value}))"))
+def _cells(ratings: DataFrame, n_partitions: int) -> DataFrame:
+    """Each pair's mean `rating`, laid out by user. A hot user is first cut down to one row per item."""
+    rows, mean = ratings.select(*PAIR, "rating"), F.avg("rating").alias("rating")
+    if hot_key_spread(rows, "user_id") is None:
+        return rows.repartition(n_partitions, "user_id").groupBy(*PAIR).agg(mean)
+    return rows.groupBy(*PAIR).agg(mean).repartition(n_partitions, "user_id")
 
 
-def _met(left: DataFrame, right: DataFrame, n_slices: int) -> DataFrame:
-    met = left.toDF("user_id", "first", "left").join(right.toDF("user_id", "second", "right"), "user_id")
-    return met.selectExpr("*", f"pmod(xxhash64(user_id), {n_slices}) AS slice")
+def _strips(cells: DataFrame, value: str, tiling: Tiling) -> DataFrame:
+    """Each user's `strips`: per block, the ascending `places` and the `values` of cells with an item `number`."""
+    strips = cells.where("user_id IS NOT NULL").groupBy("user_id", F.expr(f"number DIV {tiling.size} AS block"))
+    cell = f"struct(int(number % {tiling.size}) AS place, {value} AS value)"
+    strips = strips.agg(F.expr(f"sort_array(collect_list({cell})) AS cells"))
+    strip = "struct(cells.place AS places, cells.value AS values)"
+    return strips.groupBy("user_id").agg(F.expr(f"collect_list(struct(block, {strip})) AS strips"))
+
+
+def _met(users: DataFrame, left: str, right: str) -> DataFrame:
+    """Each of a user's strips in the column `left` with each of those in `right`."""
+    halves = users.selectExpr("user_id", f"inline({left}) AS (first, left)", right)
+    return halves.selectExpr("user_id", "first", "left", f"inline({right}) AS (second, right)")

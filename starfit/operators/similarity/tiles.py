@@ -1,7 +1,7 @@
 """What tasks do with a tile: the pairs between two blocks of `size` items, held as one dense array.
 
 A user's strip lists their cells in one block, each with its place there. Between tasks a tile
-travels as a single row with its filled `entries`, which are `place * size + other place`.
+travels in pieces, each a row with some of its filled `entries`, which are `place * size + other place`.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,14 @@ from pyspark import cloudpickle
 # This code is sent along with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TILE = "first bigint, second bigint, entries array<bigint>, n_common array<bigint>, similarity array<double>"
+TILE = "first bigint, second bigint, entries array<int>, n_common array<bigint>, similarity array<double>"
 VOTES = "user_id bigint, item_id bigint, n bigint, weight double, total double"
 
 # Lengths and similarities up to this count as zero, and similarities are compared to this precision.
 NEGLIGIBLE = 1e-9
 
+ENTRIES_PER_PIECE = 65_536
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -31,17 +32,18 @@ class Tiling:
     min_common: int
 
     def multiply(self, key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One `TILE` of the products of some users' `left` and `right` strips, for the lower item of each pair."""
+        """The `TILE` of the products of some users' `left` and `right` strips, for the lower item of each pair.
+
+        Within one block there is no strip on the right: a cell meets the later ones of its own strip.
+        """
         sums, counts = np.zeros(self.size**2), np.zeros(self.size**2, np.int64)
+        other = "left" if key[0] == key[1] else "right"
         for batch in batches:
-            values, other_values = (batch[side].flatten().field(1).to_numpy() for side in ("left", "right"))
-            for left, right, entries in self._walk(batch):
+            values, other_values = (_flat(batch[side], "values") for side in ("left", other))
+            for left, right, entries in self._walk(batch, other):
                 np.add.at(sums, entries, values[left] * other_values[right])
                 np.add.at(counts, entries, 1)
-        filled = np.flatnonzero(counts)
-        if key[0] == key[1]:
-            filled = filled[filled // self.size < filled % self.size]
-        yield _tile(*key[:2], filled, counts, sums)
+        yield from _pieces(*key[:2], np.flatnonzero(counts), counts, sums)
 
     def add_up(self, key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The candidates in the sum of a tile's parts, as a `TILE` for each direction."""
@@ -54,32 +56,37 @@ class Tiling:
         apart = [(key, counts, sums), (key[::-1], counts.T, sums.T)]
         for blocks, n, total in [(key, counts + counts.T, sums + sums.T)] if key[0] == key[1] else apart:
             if len(kept := np.flatnonzero((n >= self.min_common) & (total > NEGLIGIBLE))):
-                yield _tile(*blocks, kept, n.ravel(), total.ravel())
+                yield from _pieces(*blocks, kept, n.ravel(), total.ravel())
 
     def vote(self, _key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From a tile followed by strips, the `VOTES` of the residuals on the `right` for the items on the `left`."""
-        head, weights = next(batches), np.zeros(self.size**2)
-        weights[head["entries"][0].values.to_numpy()] = head["similarity"][0].values.to_numpy()
-        for batch in chain([head[1:]], batches):
-            items, residuals = (batch[side].flatten().field(1).to_numpy() for side in ("left", "right"))
+        weights = np.zeros(self.size**2)
+        for batch in batches:
+            n_pieces = batch["user_id"].null_count
+            tile, strips = batch[:n_pieces], batch[n_pieces:]
+            weights[tile["entries"].flatten().to_numpy()] = tile["similarity"].flatten().to_numpy()
+            items, residuals = (_flat(strips[side], "values") for side in ("left", "right"))
             n, weight, total = np.zeros(len(items), np.int64), np.zeros(len(items)), np.zeros(len(items))
-            for left, right, entries in self._walk(batch):
-                n[left] += weights[entries] > 0
-                weight[left] += weights[entries]
-                total[left] += weights[entries] * residuals[right]
-            users = batch["user_id"].take(batch["left"].value_parent_indices())
+            for left, right, entries in self._walk(strips, "right"):
+                similarity = weights[entries]
+                n[left] += similarity > 0
+                weight[left] += similarity
+                total[left] += similarity * residuals[right]
+            users = strips["user_id"].to_numpy().repeat(_lengths(strips["left"]))
             votes = pa.record_batch({"user_id": users, "item_id": items, "n": n, "weight": weight, "total": total})
             yield votes.filter(n > 0)
 
-    def _walk(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Each cell on the left walks along its user's cells on the right, all in step. Yields both and their entry."""
-        places, other_places = (batch[side].flatten().field(0).to_numpy() for side in ("left", "right"))
-        users, bounds = batch["left"].value_parent_indices().to_numpy(), batch["right"].offsets.to_numpy()
-        left, right, ends = np.arange(len(users)), bounds[users] - bounds[0], bounds[users + 1] - bounds[0]
-        while len(left):
-            yield left, right, places[left] * self.size + other_places[right]
-            goes_on = right + 1 < ends
-            left, right, ends = left[goes_on], right[goes_on] + 1, ends[goes_on]
+    def _walk(self, batch: pa.RecordBatch, other: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each cell on the left walks along its user's `other` cells, all in step. Yields both and their entry."""
+        rows, columns = (_flat(batch[side], "places").astype(np.intp) for side in ("left", other))
+        rows *= self.size
+        n_left, n_right = _lengths(batch["left"]), _lengths(batch[other])
+        left, ends = np.arange(len(rows)), n_right.cumsum().repeat(n_left)
+        right = left + 1 if other == "left" else ends - n_right.repeat(n_left)
+        while (goes_on := right < ends).any():
+            left, right, ends = left[goes_on], right[goes_on], ends[goes_on]
+            yield left, right, rows[left] + columns[right]
+            right = right + 1
 
 
 def per_group(method: Callable) -> Callable:
@@ -91,6 +98,18 @@ def per_group(method: Callable) -> Callable:
     return apply
 
 
-def _tile(first: pa.Scalar, second: pa.Scalar, kept: np.ndarray, n: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
-    row = {"first": first, "second": second, "entries": kept, "n_common": n[kept], "similarity": total[kept]}
-    return pa.record_batch({name: [value] for name, value in row.items()})
+def _flat(strips: pa.StructArray, name: str) -> np.ndarray:
+    return strips.field(name).flatten().to_numpy()
+
+
+def _lengths(strips: pa.StructArray) -> np.ndarray:
+    return strips.field("places").value_lengths().to_numpy()
+
+
+def _pieces(
+    first: pa.Scalar, second: pa.Scalar, filled: np.ndarray, n: np.ndarray, total: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(filled), ENTRIES_PER_PIECE):
+        kept = filled[start : start + ENTRIES_PER_PIECE].astype(np.int32)
+        row = {"first": first, "second": second, "entries": kept, "n_common": n[kept], "similarity": total[kept]}
+        yield pa.record_batch({name: [value] for name, value in row.items()})

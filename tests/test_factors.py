@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from starfit.operators import similarity
+from starfit.operators.effects import Step, fit
 from starfit.operators.factors import FactorSettings, fit_factors
 from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.plans.factors import load_factor_model, train_factor_model
@@ -66,3 +67,22 @@ def test_similar_items_do_not_depend_on_blocks_or_slices(spark, small_dir, monke
         predicted = tastes.predict_from_neighbours(spark, small_dir)
         assert_matches_sql(predicted, tastes_sql.NEIGHBOUR_PREDICTIONS, small_dir)
     assert all("entries" in moved for moved in plan_log.shuffles() if "similarity" in moved)
+
+
+def test_only_the_tiles_of_much_rated_items_are_copied_to_many_slices(spark, monkeypatch):
+    popular = spark.range(6000).selectExpr("id DIV 3 AS user_id", "100 * (id % 4) AS item_id")
+    rare = spark.range(240).selectExpr("id DIV 12 AS user_id", "1 + 30 * (id % 12) AS item_id")
+    ratings = popular.union(rare).selectExpr("*", "1D + pmod(hash(user_id, item_id), 5) AS rating")
+    base, asked = fit(ratings, Step.ITEM_USER), ratings.where("user_id < 40")
+    expected = rows_of(similarity.Similarities.of(ratings).score(base, asked))
+
+    monkeypatch.setattr(similarity, "BLOCK_ITEMS", 4)
+    monkeypatch.setattr(similarity, "USERS_PER_SLICE", 200)
+    monkeypatch.setattr(similarity.tiles, "ENTRIES_PER_PIECE", 3)
+    found = similarity.Similarities.of(ratings)
+    assert_rows(found.items.table.where("number < 4").select("item_id"), [(0,), (100,), (200,), (300,)])
+    tiles = spark.range(16).selectExpr("id DIV 4 AS first", "id % 4 AS second")
+    hot, *others = [n for *_, n in rows_of(found.slicing.to_each(tiles).groupBy("first", "second").count())]
+    assert hot >= 10 and others == [1] * 15
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert_rows(found.score(base, asked), expected)
