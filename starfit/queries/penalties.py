@@ -12,7 +12,7 @@ from starfit.operators.sweep import open_sweep
 from starfit.plans import evaluation
 from starfit.plans.models import publish_stacked_model
 from starfit.queries.models import given_groups
-from starfit.sources.schemas import RATING_COLUMNS
+from starfit.sources.schemas import PAIR, RATING_COLUMNS
 from starfit.sources.scratch import new_folder
 from starfit.sources.tables import Inputs, small_table
 
@@ -54,18 +54,19 @@ def tune_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_custom_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two models from outside the ladder, tuned as any caller's would be."""
     inputs = Inputs(spark, data_dir)
-    # A first effect's sums do not depend on the penalty, so all trials share them.
+    # A first effect's sums do not depend on the penalty, so all trials share them and their join.
     users = Totals.of(inputs.train, "user_id")
+    shares = [users.carried_by(rows.select(*PAIR, "rating")) for rows in (inputs.train, inputs.test)]
 
     def user_only(_train: DataFrame, test: DataFrame, lam: float) -> DataFrame:
-        return users.model("b_u", lam).score(test)
+        return users.model("b_u", lam, carried=True).score(test)
 
     def user_item_clipped(train: DataFrame, test: DataFrame, lam: float) -> DataFrame:
-        scored = users.model("b_u", lam).extended(train, "b_i", ["item_id"]).score(test)
+        scored = users.model("b_u", lam, carried=True).extended(train, "b_i", ["item_id"]).score(test)
         return scored.withColumn("pred", clip_to_scale("pred"))
 
     predictors = {"user_only": user_only, "user_item_clipped": user_item_clipped}
-    searches = tuning.tune_predictors(inputs.train, inputs.test, predictors)
+    searches = tuning.tune_predictors(*shares, predictors)
     rows = [(name, *search.best) for name, search in searches.items()]
     return small_table(spark, rows, "model string, lam double, rmse double")
 

@@ -10,9 +10,10 @@ from starfit.operators.per_key import ROWS_PER_KEY_SETTING
 from starfit.operators.search import GRID, Choice, best_on_curve, coarse_to_fine
 from starfit.operators.splitting import covered
 from starfit.operators.sweep import open_sweep
+from starfit.queries import penalties, penalties_sql
 from starfit.queries.models import given_groups
 from starfit.sources.tables import Inputs
-from tests.support import assert_rows, ratings_table, settings, with_hot_user
+from tests.support import assert_matches_sql, assert_rows, ratings_table, settings, with_hot_user
 
 TRIALS = [*zip(KEPT_STEPS, (0.0, 10.75, -0.75, 2.25, 0.0)), (Step.FULL, -0.5)]
 
@@ -103,3 +104,11 @@ def test_a_predictor_cannot_make_up_for_a_dropped_row_by_doubling_another(spark)
         return easy.union(easy)
 
     assert {trial.rmse for trial in tuning.tune_predictors(train, test, {"swaps": swaps})["swaps"].trials} == {None}
+
+
+def test_trials_of_user_first_models_share_one_join_with_the_users(spark, odd_dir, plan_log):
+    with settings(spark, {BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        tuned = penalties.tune_custom_predictor(spark, odd_dir)
+    joining_users = [plan for plan in plan_log.plans() if "Left keys [1]: [user_id" in plan]
+    assert len(joining_users) == 3
+    assert_matches_sql(tuned, penalties_sql.TUNED_USER_FIRST_MODELS, odd_dir)
