@@ -7,6 +7,9 @@ many items as are wanted, plus those there that they have rated. The item groups
 never touched all add the same terms, so of those only the few with the best first items are looked
 at. The result is exact, and the work grows with the users and their ratings, plus the items times
 the user groups.
+
+All that is known of a user is gathered in one row. As long as the heads of the rankings can be
+broadcast, the user's heads and contenders are then made and ranked in that task, and never shuffled.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.measures import double
+from starfit.functions.measures import double, named
 from starfit.operators.effects import EffectsModel
 from starfit.operators.lookup import Lookup, attach, store_all
 from starfit.operators.per_key import aggregated
 from starfit.operators.running import with_row_number, with_sum_before
+from starfit.session import partitions_for
 from starfit.sources.schemas import PAIR
 from starfit.sources.scratch import checkpoint
 from starfit.sources.tables import union_all
@@ -29,6 +33,9 @@ DECIMALS = 9
 # Two predictions further apart than this keep their order when they are rounded.
 _CLEAR_LEAD = double(2 * 10.0**-DECIMALS)
 
+# A head lists up to this many of the items that its user has rated. More are taken out by a join.
+MAX_LISTED_BLOCKERS = 1000
+
 _RANKING = ["user_group", "item_group"]
 _HEAD = ["user_id", "item_group"]
 
@@ -37,19 +44,19 @@ def recommend(model: EffectsModel, rated: DataFrame, top_n: int = 10) -> DataFra
     """`(user_id, place, item_id, pred)`: for every user of a FULL `model`, its best items that are not in `rated`."""
     if list(model.effects) != ["b_i", "b_u", "b_ui", "b_iu"]:
         raise ValueError("recommendations need the four effects of the FULL model, and no others")
-    users, _ = checkpoint(attach(model.table("b_u"), model.groups.users, skewed=False))
+    users, measured = checkpoint(attach(model.table("b_u"), model.groups.users, skewed=False))
+    n_partitions = partitions_for(rated.sparkSession, top_n * measured["n_rows"])
     rankings = _rankings(model, users)
-    blockers = _blockers(model, rated, rankings, top_n)
-    n_blockers = aggregated(blockers.table, _HEAD, {"n_blockers": "count(*)"}, default=0).stored()
-    touched = union_all(table.select(*_HEAD) for table in (model.table("b_ui"), n_blockers.table))
-    heads = attach(_heads(users, touched, rankings.table, top_n), model.effects["b_ui"], n_blockers, skewed=False)
-    heads = heads.selectExpr(
-        "user_id", *_RANKING, f"{double(model.mu)} + b_u + b_ui AS own_terms", f"{top_n} + n_blockers AS depth"
-    )
-
-    heads, measured = checkpoint(heads, deepest="coalesce(max(depth), 0)")
-    contenders = _contenders(heads, rankings.table.where(f"n_ahead < {measured['deepest']}"))
-    unrated = attach(contenders, blockers, how="left_anti", skewed=False)
+    blockers, measured = checkpoint(_blockers(model, rated, rankings, top_n), most="coalesce(max(size(blocked)), 0)")
+    heads = _heads(_profiles(users, model.table("b_ui"), blockers, n_partitions), rankings.table, top_n)
+    own_terms = f"{double(model.mu)} + b_u + b_ui AS own_terms"
+    heads = heads.selectExpr("user_id", *_RANKING, "blocked", own_terms, f"{top_n}L + n_blockers AS depth")
+
+    unrated = _contenders(heads, rankings.table.where(f"n_ahead < {top_n + measured['most']}"))
+    if measured["most"] > MAX_LISTED_BLOCKERS:
+        unlisted = blockers.where(f"size(blocked) > {MAX_LISTED_BLOCKERS}")
+        unlisted = Lookup(unlisted.selectExpr("user_id", "explode(blocked) AS item_id"), PAIR)
+        unrated = attach(unrated, unlisted, how="left_anti", skewed=False)
     place = f"row_number() OVER (PARTITION BY user_id ORDER BY rint(pred * 1e{DECIMALS}) DESC, item_id)"
     return unrated.selectExpr("user_id", f"{place} AS place", "item_id", "pred").where(f"place <= {top_n}")
 
@@ -86,7 +93,24 @@ def _ranked(items: DataFrame, keys: list[str]) -> DataFrame:
     return attach(ranked, aggregated(reach, [*keys, "band"], {"n_clear": "min(position)"})).drop("band")
 
 
-def _heads(users: DataFrame, touched: DataFrame, ranked: DataFrame, top_n: int) -> DataFrame:
+def _profiles(users: DataFrame, tastes: DataFrame, blockers: DataFrame, n_partitions: int) -> DataFrame:
+    """Each user with their `tastes` and `blockers` by item group, and the groups that either has `touched`."""
+    listed = f"struct(size(blocked) AS n, slice(blocked, 1, {MAX_LISTED_BLOCKERS}) AS items) AS listed"
+    parts = [
+        users.select("user_id", "user_group", "b_u"),
+        tastes.select(*_HEAD, "b_ui"),
+        blockers.selectExpr(*_HEAD, listed),
+    ]
+
+    def by_group(name: str) -> str:
+        return f"map_from_entries(collect_list(IF({name} IS NULL, NULL, struct(item_group, {name}))))"
+
+    known = named(user_group="max(user_group)", b_u="max(b_u)", tastes=by_group("b_ui"), blockers=by_group("listed"))
+    profiles = union_all(parts, fill_missing=True).repartition(n_partitions, "user_id").groupBy("user_id").agg(*known)
+    return profiles.selectExpr("*", "array_union(map_keys(tastes), map_keys(blockers)) AS touched")
+
+
+def _heads(profiles: DataFrame, ranked: DataFrame, top_n: int) -> DataFrame:
     """Each user with the item groups that they have `touched`, and with enough of the others to hold their picks.
 
     An untouched group is not needed if the first items of `top_n` other untouched ones lead its own.
@@ -94,21 +118,27 @@ def _heads(users: DataFrame, touched: DataFrame, ranked: DataFrame, top_n: int)
     firsts = _ranked(ranked.where("position = 0").select(*_RANKING, "item_id", "appeal"), ["user_group"])
     tiers = aggregated(firsts, ["user_group", "n_clear"], {"tier": "collect_list(item_group)"}).stored()
     last_tier = tiers.table.agg(F.max("n_clear")).first()[0] or 0
-    slots = attach(users, aggregated(touched, ["user_id"], {"n_touched": "count(*)"}, default=0), skewed=False)
-    slots = slots.selectExpr("*", f"explode(sequence(0, least({top_n - 1} + n_touched, {last_tier}))) AS n_clear")
-    others = attach(slots, tiers, how="inner").selectExpr("user_id", "explode(tier) AS item_group")
-    return touched.unionByName(others).repartition("user_id").distinct().join(users, "user_id")
+    reach = f"least({top_n - 1} + size(touched), {last_tier})"
+    slots = attach(profiles.selectExpr("*", f"explode(sequence(0, {reach})) AS n_clear"), tiers, how="inner")
+    # The touched groups all come with the first tier, which every user has.
+    groups = "explode(IF(n_clear = 0, array_union(tier, touched), array_except(tier, touched))) AS item_group"
+    of_group = named(
+        b_ui="coalesce(tastes[item_group], 0D)",
+        n_blockers="coalesce(blockers[item_group].n, 0)",
+        blocked="blockers[item_group].items",
+    )
+    return slots.selectExpr("*", groups).select("user_id", *_RANKING, "b_u", *of_group)
 
 
-def _blockers(model: EffectsModel, rated: DataFrame, rankings: Lookup, top_n: int) -> Lookup:
-    """The rated pairs that rank high enough to displace one of the user's picks. Most do not."""
+def _blockers(model: EffectsModel, rated: DataFrame, rankings: Lookup, top_n: int) -> DataFrame:
+    """Per user and item group, the rated items that rank high enough to displace a pick, as `blocked`. Most do not."""
     n_rated = aggregated(rated, ["user_id"], {"n_rated": "count(*)"})
     placed = attach(rated.select(*PAIR), n_rated, model.groups.users, rankings)
-    return Lookup(placed.where(f"n_ahead < {top_n} + n_rated").select(*PAIR, "item_group").distinct(), PAIR).stored()
+    return placed.where(f"n_ahead < {top_n} + n_rated").groupBy(*_HEAD).agg(F.collect_set("item_id").alias("blocked"))
 
 
 def _contenders(heads: DataFrame, ranked: DataFrame) -> DataFrame:
-    """`(user_id, item_id, pred)` for the items of each head that can still be among the user's best.
+    """`(user_id, item_id, pred)` for the items of each head that are not `blocked` and can still be among the best.
 
     A head holds enough unrated items by itself, so a user's last pick is no worse than the end of
     any of their heads.
@@ -123,7 +153,7 @@ def _contenders(heads: DataFrame, ranked: DataFrame) -> DataFrame:
     slots = slots.selectExpr("* EXCEPT (depth)", "explode(sequence(0, depth - 1)) AS n_ahead")
     return (
         attach(slots, tiers, how="inner")
-        .selectExpr("user_id", "own_terms", "good_enough", "inline(tier)")
-        .where("own_terms + appeal >= good_enough")
+        .selectExpr("user_id", "own_terms", "good_enough", "blocked", "inline(tier)")
+        .where("own_terms + appeal >= good_enough AND (blocked IS NULL OR NOT array_contains(blocked, item_id))")
         .selectExpr("user_id", "item_id", "own_terms + appeal AS pred")
     )

@@ -5,11 +5,11 @@ import pytest
 
 from starfit.operators.effects import EffectsModel, Step, fit
 from starfit.operators.groups import Groups
-from starfit.operators.lookup import Lookup
+from starfit.operators.lookup import BROADCAST_SETTING, Lookup
 from starfit.operators.recommend import recommend
 from starfit.sources import schemas
 from starfit.sources.tables import small_table
-from tests.support import assert_rows, ratings_table, rows_of
+from tests.support import assert_rows, ratings_table, rows_of, settings
 
 
 def no_groups(spark):
@@ -66,3 +66,18 @@ def test_an_item_that_trails_by_less_than_the_rounding_wins_on_its_lower_id(spar
     b_i = Lookup(small_table(spark, effects, "item_id bigint, n bigint, b_i double"), ["item_id"], ["b_i"])
     model = EffectsModel(model.mu, model.lam, {**model.effects, "b_i": b_i}, model.groups)
     assert_rows(recommend(model, table, 2), [(1, 1, 0, 3.5), (1, 2, 1, 3.5)])
+
+
+def test_heads_and_contenders_are_not_shuffled_when_the_users_are_too_many_to_broadcast(spark, plan_log, monkeypatch):
+    chance = random.Random(0)
+    rated = [(n % 600, chance.randrange(12), chance.choice([1, 3, 5])) for n in range(1500)]
+    shelves = small_table(spark, [(item, item % 2) for item in range(12)], schemas.ITEM_GROUPS)
+    table = ratings_table(spark, rated)
+    model = fit(table, Step.FULL, groups=Groups.of(shelves, small_table(spark, [], schemas.USER_GROUPS)))
+    expected = by_scoring_everything(spark, model, rated, 3)
+    with settings(spark, {BROADCAST_SETTING: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(recommend(model, table, 3), expected)
+    assert not {"own_terms", "pred"} & set().union(*plan_log.shuffles())
+
+    monkeypatch.setattr("starfit.operators.recommend.MAX_LISTED_BLOCKERS", 1)
+    assert_rows(recommend(model, table, 3), expected)
