@@ -60,6 +60,11 @@ class UserRows:
     def __exit__(self, *exception) -> None:
         self.rows.unpersist()
 
+    @property
+    def in_runs(self) -> bool:
+        """Whether a task is sure to read all rows of each of its users one after another, in the order of `part`."""
+        return self._together and self.rows.is_cached
+
     def with_values(self, lookup: Lookup) -> DataFrame:
         """The rows with a lookup attached. A table of users comes to them, however large it is."""
         return attach(self.rows, lookup, skewed=not (self._together and lookup.keys == ["user_id"]))

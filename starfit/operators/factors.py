@@ -3,23 +3,26 @@
 This is alternating least squares with a penalty that grows with the number of ratings (Zhou et al.,
 "Large-scale Parallel Collaborative Filtering", 2008). Each side's normal equations are plain sums, so
 hot keys are added up before they are shuffled. The ratings are laid out by user once and stay there:
-an iteration moves only vectors and the items' sums, as long as the item vectors can be broadcast.
+an iteration moves only the items' vectors and sums, as long as those vectors can be broadcast. A
+user's vector is solved and used in the task that holds their ratings, and only the last is stored.
 MLlib's ALS is not used because it takes only 32-bit ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starfit.functions.measures import named
+from starfit.functions.measures import double, named
 from starfit.operators.by_user import UserRows
 from starfit.operators.effects import DEFAULT_LAM, EffectsModel, Step, fit, item_totals
 from starfit.operators.lookup import Lookup, attach
+from starfit.operators.user_runs import run_starts, whole_users
 from starfit.sources.schemas import PAIR
 from starfit.sources.tables import union_all
 
@@ -73,31 +76,70 @@ def fit_factors(
     base = fit(ratings, Step.ITEM_USER, lam, totals=totals)
     starts = [f"xxhash64({settings.seed}L, {n}, item_id) / pow(2, 64) AS item_{n}" for n in range(settings.n_factors)]
     items = vectors_of(base.table("b_i").selectExpr("item_id", *starts), totals.n_keys)
-    with UserRows(base.residuals(ratings).selectExpr(*PAIR, "1L AS n", "residual AS total"), totals) as pairs:
-        users = _best_vectors(pairs, "user", items, settings)
-        for _ in range(settings.n_iterations - 1):
-            items = _best_vectors(pairs, "item", users, settings)
-            users = _best_vectors(pairs, "user", items, settings)
-        return FactorModel(base, items, users.stored())
+    total = f"rating - n * ({double(base.mu)} + b_i + b_u) AS total"
+    with UserRows(ratings.selectExpr(*PAIR, "1L AS n", "rating"), totals, list(base.effects.values())) as pairs:
 
+        def beside(vectors: Lookup) -> DataFrame:
+            return pairs.with_values(vectors).selectExpr("*", total)
 
-def _best_vectors(pairs: UserRows, kind: str, given: Lookup, settings: FactorSettings) -> Lookup:
-    """The ridge regression of every `kind`'s residuals on the other side's `given` vectors."""
-    size, penalty, penalty_per_rating = settings.n_factors, settings.penalty, settings.penalty_per_rating
-    rows, columns = np.triu_indices(size)
-    terms = ["n", *(f"total * {factor}" for factor in given.values)]
-    terms += [f"n * {given.values[row]} * {given.values[column]}" for row, column in zip(rows, columns)]
+        for _ in range(settings.n_iterations - 1):
+            if pairs.in_runs and items.fits_broadcast:
+                rows = _with_best_users(beside(items), settings)
+            else:
+                rows = beside(_best_vectors(beside(items), "user", "item", settings))
+            items = _best_vectors(rows, "item", "user", settings)
+        return FactorModel(base, items, _best_vectors(beside(items), "user", "item", settings).stored())
+
+
+def _best_vectors(rows: DataFrame, kind: str, other: str, settings: FactorSettings) -> Lookup:
+    """The ridge regression of every `kind`'s residuals on the `other` side's vectors, which `rows` carry."""
+    given, names, solved = _factors(other, settings), [f"{kind}_id", *_factors(kind, settings)], _solver(settings)
+    terms = ["n", *(f"total * {factor}" for factor in given)]
+    terms += [f"n * {given[row]} * {given[column]}" for row, column in zip(*np.triu_indices(len(given)))]
     sums = {f"sum_{number}": f"sum({term})" for number, term in enumerate(terms)}
-    names = [f"{kind}_id", *(f"{kind}_{number}" for number in range(size))]
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, targets, products = np.hsplit(np.column_stack(batch.columns[1:]), [1, 1 + size])
-            matrices = np.empty((len(batch), size, size))
-            matrices[:, rows, columns] = matrices[:, columns, rows] = products
-            matrices[:, range(size), range(size)] += penalty + penalty_per_rating * counts
-            yield pa.record_batch([batch[0], *np.linalg.solve(matrices, targets[:, :, None])[:, :, 0].T], names)
+            yield pa.record_batch([batch[0], *solved(np.column_stack(batch.columns[1:]))], names)
 
-    equations = pairs.with_values(given).groupBy(names[0]).agg(*named(sums))
     schema = ", ".join([f"{names[0]} bigint", *(f"{name} double" for name in names[1:])])
-    return vectors_of(equations.mapInArrow(solve, schema))
+    return vectors_of(rows.groupBy(names[0]).agg(*named(sums)).mapInArrow(solve, schema))
+
+
+def _with_best_users(rows: DataFrame, settings: FactorSettings) -> DataFrame:
+    """Rows that come in runs of users, each with its user's `_best_vectors` in place of its item's vector."""
+    kept, solved = ["item_id", "n", "total"], _solver(settings)
+    of_item, of_user = _factors("item", settings), _factors("user", settings)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in whole_users(batches):
+            starts = run_starts(chunk["user_id"])
+            firsts, user = np.flatnonzero(starts), starts.cumsum() - 1
+            n, total, *given = (chunk[name].fill_null(0).to_numpy() for name in ["n", "total", *of_item])
+            weighted = [n * factor for factor in given]
+            products = (weighted[row] * given[column] for row, column in zip(*np.triu_indices(len(given))))
+            terms = chain([n], (total * factor for factor in given), products)
+            vectors = solved(np.column_stack([np.add.reduceat(term, firsts) for term in terms]))
+            yield pa.record_batch([*chunk.select(kept).columns, *(factor[user] for factor in vectors)], kept + of_user)
+
+    schema = rows.selectExpr(*kept, *(f"{double(None)} AS {name}" for name in of_user)).schema
+    return rows.select("user_id", *kept, *of_item).mapInArrow(solve, schema)
+
+
+def _solver(settings: FactorSettings) -> Callable[[np.ndarray], np.ndarray]:
+    """From a row of sums for each vector (count, targets, upper triangle of products) to a row for each factor."""
+    size, penalty, penalty_per_rating = settings.n_factors, settings.penalty, settings.penalty_per_rating
+    rows, columns = np.triu_indices(size)
+
+    def solved(sums: np.ndarray) -> np.ndarray:
+        counts, targets, products = np.hsplit(sums, [1, 1 + size])
+        matrices = np.empty((len(sums), size, size))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = products
+        matrices[:, range(size), range(size)] += penalty + penalty_per_rating * counts
+        return np.linalg.solve(matrices, targets[:, :, None])[:, :, 0].T
+
+    return solved
+
+
+def _factors(kind: str, settings: FactorSettings) -> list[str]:
+    return [f"{kind}_{number}" for number in range(settings.n_factors)]

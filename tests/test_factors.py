@@ -39,7 +39,7 @@ def test_iterations_leave_the_ratings_in_place_when_the_user_vectors_are_large(s
     with settings(spark, {BROADCAST_SETTING: 5000, "spark.sql.autoBroadcastJoinThreshold": -1}):
         model = fit_factors(ratings, settings=quick)
     moved = set().union(*plan_log.shuffles())
-    assert "user_0" in moved and "total" not in moved
+    assert "item_id" in moved and "user_0" not in moved and "total" not in moved
     assert_rows(model.items.table, rows_of(fit_factors(ratings, settings=quick).items.table))
 
 
