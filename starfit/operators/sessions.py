@@ -1,6 +1,7 @@
 """Sessions: runs of a key's rows in which none comes more than a gap after the one before.
 
-The rows of an ordinary key are shuffled once, and numbered and aggregated where they land. A key
+The rows of an ordinary key are shuffled once, and numbered and aggregated where they land. That takes
+many times their shuffled size in memory, so the number of tasks follows the number of rows. A key
 with more rows than a task should hold is first summed into slots of time so short that no session
 can end inside one. The slots are merged by their gaps in sorted ranges and joined back, so neither
 such a key nor one endless session of it is ever in one place.
@@ -17,6 +18,7 @@ from starfit.functions.measures import floor_div, named, summed
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import split_crowded
 from starfit.operators.running import with_max_before, with_sum_before
+from starfit.session import partitions_for
 from starfit.sources.tables import union_all
 
 
@@ -31,7 +33,8 @@ def sessions(
     if gap < 0:
         raise ValueError("the gap between sessions cannot be negative")
     ordinary, crowded = split_crowded(rows.where("ts IS NOT NULL"), [key], like=like)
-    parts = [_numbered_together(ordinary, key, gap)]
+    n_partitions = partitions_for(rows.sparkSession, (rows if like is None else like).count())
+    parts = [_numbered_together(ordinary.repartition(n_partitions, key), key, gap)]
     if crowded is not None:
         parts.append(_numbered_by_slots(crowded, key, gap))
     measures = named({"first_ts": "min(ts)", "last_ts": "max(ts)", "n": "count(*)", **aggregates})

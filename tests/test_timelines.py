@@ -110,3 +110,12 @@ def test_no_ratings_give_no_rows(spark):
     nothing = ratings_table(spark, [])
     for found in (with_trailing_means(nothing), release_peers(nothing), sessions(nothing, "user_id", 5, {})):
         assert_rows(found, [])
+
+
+def test_more_rows_are_cut_into_sessions_by_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("starfit.session.ROWS_PER_TASK", 500)
+    for n_rows in (5000, 20_000):
+        rows = spark.range(n_rows).selectExpr("id DIV 2 AS key", "id AS ts")
+        by_task = sessions(rows, "key", 5, {}).selectExpr("spark_partition_id() AS task", "n").groupBy("task").sum("n")
+        sizes = [size for _, size in by_task.collect()]
+        assert sum(sizes) == n_rows and max(sizes) < 700
