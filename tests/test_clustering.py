@@ -195,3 +195,13 @@ def test_too_few_core_items_are_an_error(spark, n_items):
 def test_group_numbers_must_stay_clear_of_the_ungrouped(spark):
     with pytest.raises(ValueError, match="ungrouped"):
         clustering.learn_groups(ratings_table(spark, []), replace(ITEM_GROUPING, k=99))
+
+
+def test_long_centres_are_merged_before_they_are_collected(spark, monkeypatch):
+    cells = "array(int(id % 2), 2 + int(id)) AS positions", "array(9D, 1D) AS values"
+    table = spark.range(40).selectExpr("id", *cells, "array(int(id % 2)) AS starts")
+    collected, to_arrow = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+    found = kmeans(table, 50_000, 80, [2], Schedule(5))[2]
+    assert {len(tallies) for tallies in collected} == {1}
+    assert_rows(found.labels(), [(n, n % 2) for n in range(40)])
