@@ -10,13 +10,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.measures import double
 from starfit.functions.ratings import HIGHEST_RATING, LOWEST_RATING
 from starfit.operators.lookup import Lookup, attach, distinct_keys, store_all
 from starfit.operators.selection import values_at_ranks
+from starfit.session import partitions_for
 from starfit.sources.scratch import checkpoint_columnar
 
 # The share that a holdout takes, and the seeds of the two draws.
@@ -117,7 +118,7 @@ def with_row_keys(rows: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> Data
     columns = rows.columns
     # The hash skips nulls, so without the flags (null, 'x') and ('x', null) would be the same row.
     row_hash = F.expr("xxhash64({})".format(", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)))
-    counted = rows.groupBy(*columns).agg(F.expr("count(*) AS last_copy")).withColumn("row_hash", row_hash)
+    counted = _counted(rows, row_hash).withColumn("row_hash", row_hash)
     counted, measured = checkpoint_columnar(counted, most_copies="coalesce(max(last_copy), 0)")
     runs = counted.selectExpr("*", "1L AS first_copy")
     if measured["most_copies"] > copies_per_run:
@@ -132,6 +133,24 @@ def with_row_keys(rows: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> Data
     return copies.select(*columns, F.expr("xxhash64(row_hash, copy_no) AS row_key"))
 
 
+def _counted(rows: DataFrame, row_hash: Column) -> DataFrame:
+    """The distinct rows, each with its number of copies as `last_copy`.
+
+    Texts are most of a row, so rows that have them are shuffled only if their hash comes more than
+    once. If such hashes are too many to broadcast, all rows are shuffled.
+    """
+    n_copies = F.expr("count(*) AS last_copy")
+    if "string" in dict(rows.dtypes).values():
+        hashed, n_partitions = rows.withColumn("_hash", row_hash), partitions_for(rows.sparkSession, rows.count())
+        hashes = hashed.select("_hash").repartition(n_partitions, "_hash").groupBy("_hash").count()
+        repeated = Lookup(hashes.where("count > 1"), ["_hash"])
+        if repeated.fits_broadcast:
+            single, others = (attach(hashed, repeated, how=how) for how in ("left_anti", "left_semi"))
+            single = single.select(*rows.columns, F.expr("1L AS last_copy"))
+            return single.unionByName(others.groupBy(*rows.columns).agg(n_copies))
+    return rows.groupBy(*rows.columns).agg(n_copies)
+
+
 def _draw(keyed: DataFrame, share: float, seed: int, among: str = "true") -> DataFrame:
     """Add `stratum` and `drawn`, drawing only from the rows for which `among` holds.
 

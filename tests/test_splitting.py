@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -126,3 +127,13 @@ def test_a_moved_row_does_not_make_another_row_known(spark):
 
 def test_nothing_splits_into_nothing(spark):
     assert splitting.nested_split(ratings_table(spark, [])).count() == 0
+
+
+def test_only_rows_that_come_twice_take_their_texts_through_a_shuffle(spark, plan_log):
+    rows = ratings_table(spark, [(n % 90, 1, 4, 0, "A title", "Drama") for n in range(100)])
+    keyed = rows_of(splitting.with_row_keys(rows))
+    grouping_texts = [plan for plan in plan_log.plans() if re.search(r"\) Exchange\nInput.*title", plan)]
+    assert grouping_texts and all("BroadcastHashJoin LeftSemi" in plan for plan in grouping_texts)
+    assert len({row[-1] for row in keyed}) == 100
+    with settings(spark, {BROADCAST_SETTING: 0}):
+        assert rows_of(splitting.with_row_keys(rows)) == keyed
