@@ -19,7 +19,7 @@ from starfit.sources.tables import SNAPSHOTS, Inputs
 
 
 def write_snapshots(draft: Draft, rows: DataFrame, splits: Sequence[str]) -> None:
-    draft.write("snapshots", rows, partition_by="split")
+    draft.write_partitions("snapshots", rows, "split", splits)
     draft.note_scratch(rows)
     draft.facts["splits"] = list(splits)
 

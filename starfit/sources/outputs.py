@@ -15,7 +15,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -66,15 +66,26 @@ class Draft(Version):
         part = f"{self.name}/{name}"
         rows, observation = observed(rows, **measures)
         rows.write.parquet(f"{self.output.folder}/{part}", partitionBy=partition_by)
-        kept = self.entries.get(name, {"parts": [], "n_rows": 0})
-        self.entries[name] = {
-            "schema": rows.schema.jsonValue(),
-            "parts": [*kept["parts"], part],
-            "n_rows": kept["n_rows"] + observation.get["n_rows"],
-        }
+        self._add(name, part, rows.schema, observation.get["n_rows"])
         self.facts.update({measure: observation.get[measure] for measure in measures})
         return self.table(name)
 
+    def write_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+        """Like `write` with `partition_by`, for a `column` that holds nothing but a few known `values`, plain words.
+
+        Each value's folder is written by itself. A partitioned write would first sort every task's rows.
+        """
+        part = f"{self.name}/{name}"
+
+        def write(value: str) -> int:
+            chosen, observation = observed(rows.where(rows[column] == value).drop(column))
+            chosen.write.parquet(f"{self.output.folder}/{part}/{column}={value}")
+            return observation.get["n_rows"]
+
+        sizes = side_by_side(self.output.spark, [partial(write, value) for value in values])
+        self._add(name, part, rows.schema, sum(sizes))
+        return self.table(name)
+
     def write_all(self, tables: dict[str, DataFrame]) -> None:
         side_by_side(self.output.spark, [partial(self.write, name, rows) for name, rows in tables.items()])
 
@@ -92,6 +103,14 @@ class Draft(Version):
         log.info("published %s/%s: %s", self.output.folder, self.name, self.facts)
         return Version(self.output, self.name, self.entries, self.facts)
 
+    def _add(self, name: str, part: str, schema: StructType, n_rows: int) -> None:
+        kept = self.entries.get(name, {"parts": [], "n_rows": 0})
+        self.entries[name] = {
+            "schema": schema.jsonValue(),
+            "parts": [*kept["parts"], part],
+            "n_rows": kept["n_rows"] + n_rows,
+        }
+
 
 class Output:
     """A folder of versions."""

@@ -205,3 +205,13 @@ def test_every_file_of_a_snapshot_is_checked(spark, tmp_path, folder, change, pr
     with pytest.raises(schemas.SchemaMismatch, match=f"test_ratings.parquet/part 3.parquet: {problem}"):
         snapshots.store_snapshots(inputs, folder)
     assert Output(spark, folder).latest() is None
+
+
+def test_snapshots_are_stored_without_being_sorted(spark, odd_dir, folder, plan_log):
+    inputs = Inputs(spark, odd_dir)
+    stored = snapshots.store_snapshots(inputs, folder)
+    writes = [plan for plan in plan_log.plans() if "WriteFiles" in plan]
+    assert writes and not [plan for plan in writes if ") Sort" in plan]
+    assert_rows(stored.table("snapshots"), inputs.snapshots.collect())
+    assert stored.n_rows("snapshots") == inputs.snapshots.count()
+    assert_rows(spark.read.parquet(f"{stored.paths('snapshots')[0]}/split=test"), inputs.test.collect())
