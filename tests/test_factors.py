@@ -86,3 +86,12 @@ def test_only_the_tiles_of_much_rated_items_are_copied_to_many_slices(spark, mon
     assert hot >= 10 and others == [1] * 15
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         assert_rows(found.score(base, asked), expected)
+
+
+def test_similar_items_centre_and_pack_the_ratings_where_their_user_lies(spark, plan_log):
+    ratings = spark.range(3000).selectExpr("id % 700 AS user_id", "id % 9 AS item_id", "1D + hash(id) % 3 AS rating")
+    with settings(spark, {BROADCAST_SETTING: 5000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        similarity.similar_items(ratings).collect()
+    moved = plan_log.shuffles()
+    assert "user_mean" not in set().union(*moved)
+    assert all(columns == set(ratings.columns) for columns in moved if {"user_id", "item_id"} <= columns)
