@@ -5,6 +5,7 @@ import pytest
 
 from starfit.operators.effects import EffectsModel, Step, fit
 from starfit.operators.groups import Groups
+from starfit.operators.list_quality import compare_lists
 from starfit.operators.lookup import BROADCAST_SETTING, Lookup
 from starfit.operators.recommend import recommend
 from starfit.sources import schemas
@@ -81,3 +82,10 @@ def test_heads_and_contenders_are_not_shuffled_when_the_users_are_too_many_to_br
 
     monkeypatch.setattr("starfit.operators.recommend.MAX_LISTED_BLOCKERS", 1)
     assert_rows(recommend(model, table, 3), expected)
+
+
+def test_lists_are_judged_without_shuffling_their_contenders(spark, plan_log):
+    train = ratings_table(spark, [(1, 1, 5), (2, 1, 5), (2, 2, 5), (3, 2, 5), (3, 3, 1)])
+    judged = compare_lists(fit(train, Step.FULL, groups=no_groups(spark)), train, ratings_table(spark, [(1, 2, 5)]), 1)
+    assert_rows(judged, [(method, 1, 1, 1, 1.0, 1.0, 1.0) for method in ("model", "popular")])
+    assert not {"own_terms", "pred"} & set().union(*plan_log.shuffles())
