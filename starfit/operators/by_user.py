@@ -16,6 +16,9 @@ from starfit.sources.schemas import PAIR
 
 _MIN_ROWS_PER_PARTITION = 500_000
 
+# Beyond this, sorting a partition or summing its users would spill.
+MAX_ROWS_PER_PARTITION = 2_000_000
+
 
 class UserRows:
     """A table over which sums per user are cheap. It is cached for the length of a `with` block.
@@ -89,5 +92,6 @@ class UserRows:
         # Spark does not merge the small partitions of a cached table, so a small table is given few.
         spark = rows.sparkSession
         n_useful = max(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_PARTITION)
-        rows = attach(rows.repartition(min(n_useful, shuffle_partitions(spark)), "user_id"), *in_place, skewed=False)
+        n_partitions = max(min(n_useful, shuffle_partitions(spark)), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+        rows = attach(rows.repartition(n_partitions, "user_id"), *in_place, skewed=False)
         return rows.sortWithinPartitions(["user_id", self._part] if self._part else ["user_id"])

@@ -112,3 +112,10 @@ def test_trials_of_user_first_models_share_one_join_with_the_users(spark, odd_di
     joining_users = [plan for plan in plan_log.plans() if "Left keys [1]: [user_id" in plan]
     assert len(joining_users) == 3
     assert_matches_sql(tuned, penalties_sql.TUNED_USER_FIRST_MODELS, odd_dir)
+
+
+def test_a_sweep_of_many_ratings_takes_more_partitions_than_the_session_sets(spark, monkeypatch):
+    monkeypatch.setattr("starfit.operators.by_user.MAX_ROWS_PER_PARTITION", 100)
+    ratings = spark.range(2000).selectExpr("id % 700 AS user_id", "id % 9 AS item_id", "1D + id % 5 AS rating")
+    with open_sweep(ratings, ratings.where("user_id < 9"), Step.ITEM_USER) as sweep:
+        assert sweep.cells.select(F.spark_partition_id()).distinct().count() == 20
