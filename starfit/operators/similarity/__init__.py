@@ -4,6 +4,9 @@ The catalogue is cut into blocks, the most rated items first, so that most users
 task adds up the products of two blocks over a slice of the users in a dense tile, and the slices'
 tiles are added as packed arrays. So no shuffle has a row for a pair of ratings or of items. A tile
 has as many slices as its share of the work calls for, so hot items are spread and rare ones are not.
+
+A user's cells are copied to every tile that the user touches. They travel centred on the user alone,
+which leaves them few distinct values that compress well, and are centred on the item in the tile's task.
 """
 
 from __future__ import annotations
@@ -92,10 +95,12 @@ class Similarities:
         n_busy = min(2 * spark.sparkContext.defaultParallelism, found["n_users"] / _MIN_USERS_PER_SLICE)
         slicing = Slicing(shares, math.ceil(max(found["n_users"] / USERS_PER_SLICE, n_busy)), n_partitions)
 
-        strips = _strips(attach(centred, items, how="inner", like=ratings), "(value - item_mean) / length", tiling)
+        strips = _strips(attach(centred, items, how="inner", like=ratings), "value", tiling)
         met = _met(strips, "strips", "strips").where("first <= second")
         met = slicing.of_users(met.withColumn("right", F.expr("IF(first < second, right, NULL)"))).drop("user_id")
-        parts = met.repartition(n_partitions, *_TASK).groupBy(*_TASK).applyInArrow(per_group(tiling.multiply), TILE)
+        work = union_all([slicing.to_each(_scales(items, tiling)), met], fill_missing=True)
+        work = work.repartition(n_partitions, *_TASK).sortWithinPartitions(*_TASK, F.isnull("scales"))
+        parts = work.groupBy(*_TASK).applyInArrow(per_group(tiling.multiply), TILE)
         tiles, _ = checkpoint(parts.groupBy(*_BLOCKS).applyInArrow(per_group(tiling.add_up), TILE))
         return cls(ratings, cells, items, tiles, tiling, slicing)
 
@@ -156,10 +161,19 @@ def _cells(ratings: DataFrame, n_partitions: int) -> DataFrame:
     return rows.groupBy(*PAIR).agg(mean).repartition(n_partitions, "user_id")
 
 
+def _scales(items: Lookup, tiling: Tiling) -> DataFrame:
+    """Per tile, the `scales` of its two blocks: each item's `item_mean` and `length`, in the order of their places."""
+    blocks = items.table.groupBy(F.expr(f"number DIV {tiling.size} AS block"))
+    blocks = blocks.agg(F.expr("sort_array(collect_list(struct(number, item_mean, length))) AS items"))
+    blocks = blocks.selectExpr("block", "struct(items.item_mean AS item_mean, items.length AS length) AS scale")
+    seconds = blocks.selectExpr("explode(sequence(0L, block)) AS first", "block AS second", "scale AS other")
+    return seconds.join(blocks.toDF("first", "scale"), "first").selectExpr(*_BLOCKS, "array(scale, other) AS scales")
+
+
 def _strips(cells: DataFrame, value: str, tiling: Tiling) -> DataFrame:
     """Each user's `strips`: per block, the ascending `places` and the `values` of cells with an item `number`."""
     strips = cells.where("user_id IS NOT NULL").groupBy("user_id", F.expr(f"number DIV {tiling.size} AS block"))
-    cell = f"struct(int(number % {tiling.size}) AS place, {value} AS value)"
+    cell = f"struct(smallint(number % {tiling.size}) AS place, {value} AS value)"
     strips = strips.agg(F.expr(f"sort_array(collect_list({cell})) AS cells"))
     strip = "struct(cells.place AS places, cells.value AS values)"
     return strips.groupBy("user_id").agg(F.expr(f"collect_list(struct(block, {strip})) AS strips"))

@@ -2,6 +2,7 @@
 
 A user's strip lists their cells in one block, each with its place there. Between tasks a tile
 travels in pieces, each a row with some of its filled `entries`, which are `place * size + other place`.
+The parts of a tile, of which there are many, list the steps between their entries instead, since those compress.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,24 +36,29 @@ class Tiling:
     def multiply(self, key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The `TILE` of the products of some users' `left` and `right` strips, for the lower item of each pair.
 
+        The first row has no strips but the `scales` of both blocks, which centre and normalise the items' vectors.
         Within one block there is no strip on the right: a cell meets the later ones of its own strip.
         """
         sums, counts = np.zeros(self.size**2), np.zeros(self.size**2, np.int64)
         other = "left" if key[0] == key[1] else "right"
-        for batch in batches:
-            values, other_values = (_flat(batch[side], "values") for side in ("left", other))
+        head = next(batches)
+        scales = head["scales"][0]
+        for batch in chain([head[1:]], batches):
+            values, other_values = (_scaled(batch[side], scale) for side, scale in zip(("left", other), scales))
             for left, right, entries in self._walk(batch, other):
                 np.add.at(sums, entries, values[left] * other_values[right])
                 np.add.at(counts, entries, 1)
-        yield from _pieces(*key[:2], np.flatnonzero(counts), counts, sums)
+        yield from _pieces(*key[:2], np.flatnonzero(counts), counts, sums, as_steps=True)
 
     def add_up(self, key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The candidates in the sum of a tile's parts, as a `TILE` for each direction."""
         sums, counts = np.zeros(self.size**2), np.zeros(self.size**2, np.int64)
         for batch in batches:
-            entries, n_common, similarity = (column.flatten().to_numpy() for column in batch.columns[2:])
-            np.add.at(sums, entries, similarity)
-            np.add.at(counts, entries, n_common)
+            for piece in zip(*batch.columns[2:]):
+                steps, n_common, similarity = (array.values.to_numpy() for array in piece)
+                entries = steps.cumsum()
+                sums[entries] += similarity
+                counts[entries] += n_common
         sums, counts = sums.reshape(self.size, -1), counts.reshape(self.size, -1)
         apart = [(key, counts, sums), (key[::-1], counts.T, sums.T)]
         for blocks, n, total in [(key, counts + counts.T, sums + sums.T)] if key[0] == key[1] else apart:
@@ -102,14 +109,21 @@ def _flat(strips: pa.StructArray, name: str) -> np.ndarray:
     return strips.field(name).flatten().to_numpy()
 
 
+def _scaled(strips: pa.StructArray, scale: pa.StructScalar) -> np.ndarray:
+    places = _flat(strips, "places")
+    item_mean, length = (scale[name].values.to_numpy()[places] for name in ("item_mean", "length"))
+    return (_flat(strips, "values") - item_mean) / length
+
+
 def _lengths(strips: pa.StructArray) -> np.ndarray:
     return strips.field("places").value_lengths().to_numpy()
 
 
 def _pieces(
-    first: pa.Scalar, second: pa.Scalar, filled: np.ndarray, n: np.ndarray, total: np.ndarray
+    first: pa.Scalar, second: pa.Scalar, filled: np.ndarray, n: np.ndarray, total: np.ndarray, as_steps: bool = False
 ) -> Iterator[pa.RecordBatch]:
     for start in range(0, len(filled), ENTRIES_PER_PIECE):
         kept = filled[start : start + ENTRIES_PER_PIECE].astype(np.int32)
-        row = {"first": first, "second": second, "entries": kept, "n_common": n[kept], "similarity": total[kept]}
+        entries = np.ediff1d(kept, to_begin=kept[0]) if as_steps else kept
+        row = {"first": first, "second": second, "entries": entries, "n_common": n[kept], "similarity": total[kept]}
         yield pa.record_batch({name: [value] for name, value in row.items()})

@@ -95,3 +95,17 @@ def test_similar_items_centre_and_pack_the_ratings_where_their_user_lies(spark,
     moved = plan_log.shuffles()
     assert "user_mean" not in set().union(*moved)
     assert all(columns == set(ratings.columns) for columns in moved if {"user_id", "item_id"} <= columns)
+
+
+def test_the_cells_copied_to_tiles_have_no_more_distinct_values_than_their_user_gave_stars(spark, monkeypatch):
+    ratings = spark.range(1500).selectExpr("id DIV 30 AS user_id", "id % 30 AS item_id", "3D + hash(id) % 2 AS rating")
+    copied, met = [], similarity._met
+    monkeypatch.setattr(similarity, "BLOCK_ITEMS", 8)
+    monkeypatch.setattr(similarity.tiles, "ENTRIES_PER_PIECE", 5)
+    monkeypatch.setattr(similarity, "_met", lambda users, *sides: copied.append(users) or met(users, *sides))
+    found = similarity.similar_items(ratings, top_n=1).select("item_id", "similar_item_id", "similarity")
+    assert copied[0].selectExpr("max(size(array_distinct(flatten(strips.col2.values))))").first()[0] <= 3
+
+    cells = np.array([rating for *_, rating in rows_of(ratings)]).reshape(-1, 30)
+    cosines = np.corrcoef((cells - cells.mean(axis=1, keepdims=True)).T) - 2 * np.eye(30)
+    assert_rows(found, [(item, int(row.argmax()), float(row.max())) for item, row in enumerate(cosines)])
