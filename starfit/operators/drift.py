@@ -20,7 +20,7 @@ from starfit.operators.search import coarse_to_fine
 from starfit.sources.schemas import RATING_COLUMNS
 from starfit.sources.tables import small_table
 
-# Each year adds two columns to the rows that they share.
+# Each year adds two columns to the item totals that they share.
 YEARS_PER_SHUFFLE = 16
 
 _SECONDS_PER_YEAR = double(365.25 * SECONDS_PER_DAY)
@@ -57,8 +57,7 @@ def tune_by_year(ratings: DataFrame, groups: Groups, steps: Sequence[Step] = TUN
         return small_table(ratings.sparkSession, [], schema)
     with ExitStack() as cached:
         batches = [cached.enter_context(replay) for _, replay in _replays(ratings, years, max(steps), groups)]
-        sweeps, sizes = zip(*(period for batch in batches for period in zip(batch.sweeps, batch.sizes)))
-        periods = Folds(list(sweeps), list(sizes))
+        periods = Folds.joined(batches)
         results = periods.results(coarse_to_fine(periods, steps))
     return results.withColumn("fold", F.element_at(F.lit(years), F.col("fold"))).withColumnRenamed("fold", "year")
 

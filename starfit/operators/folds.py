@@ -4,6 +4,8 @@ No fold is fitted from scratch. One pass sums the ratings per item and fold, and
 item effects follow from the totals less its own sums. The ratings are then shuffled by user once,
 however many folds there are. Each fold sweeps that same table, with its own rows as the holdout.
 Periods of time work in the same way, except that each leaves out the later ones as well.
+
+While the item totals can be broadcast, the table holds nothing per fold and one pass measures all folds.
 """
 
 from __future__ import annotations
@@ -11,21 +13,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starfit.functions.measures import double, named, shrunk, summed
 from starfit.operators.by_user import UserRows
 from starfit.operators.effects import DEFAULT_LAM, Step, Totals
+from starfit.operators.fold_sums import FoldSums
 from starfit.operators.groups import Groups
 from starfit.operators.lookup import Lookup, attach
 from starfit.operators.per_key import aggregated
 from starfit.operators.search import Search
-from starfit.operators.sweep import Sweep
+from starfit.operators.sweep import PENALTIES_PER_PASS, Sweep, audience_gain
 from starfit.session import side_by_side
 from starfit.sources.schemas import PAIR
 from starfit.sources.scratch import checkpoint, checkpoint_columnar
@@ -34,6 +39,8 @@ from starfit.sources.tables import small_table, union_all
 DEFAULT_FOLDS = 5
 TUNED_STEPS = (Step.ITEM, Step.ITEM_USER, Step.ITEM_GROUP, Step.FULL)
 
+_DEPTHS = {step: depth for depth, step in enumerate((Step.MEAN, *TUNED_STEPS))}
+
 
 def fold_of(n_folds: int) -> str:
     """SQL for a rating's fold, from 1. It follows from the ids, so no pair is on both sides of a fit."""
@@ -42,6 +49,52 @@ def fold_of(n_folds: int) -> str:
     return f"int(1 + (pmod(user_id, {n_folds}) + pmod(item_id, {n_folds})) % {n_folds})"
 
 
+@dataclass(frozen=True)
+class _SharedPass:
+    """Measures trials for all the `sweeps` of one table at once. `items` has the totals that each is fitted on."""
+
+    by_user: UserRows
+    items: Lookup
+    sweeps: list[Sweep]
+    in_order: bool
+
+    def __call__(self, trials: Sequence[tuple[Step, float]]) -> None:
+        """Where a user's rows are spread over tasks, the trials are left to the sweeps."""
+        if self.by_user.in_runs:
+            wanted = sorted({trial for sweep in self.sweeps for trial in sweep.unmeasured(trials)})
+            for lams in batched(sorted({lam for _, lam in wanted}), PENALTIES_PER_PASS):
+                self._measure([(step, lam) for step, lam in wanted if lam in lams])
+
+    def _measure(self, trials: list[tuple[Step, float]]) -> None:
+        rows = self.by_user.rows
+        rows = rows.withColumns({name: F.lit(0) for name in ("item_group", "user_group") if name not in rows.columns})
+        keys = {"fold": "0", "trial": "0", "item_id": "item_id", "user_group": "user_group"}
+        amounts, totals = {"n": "0L", "held": "0L", "squares": "0D"}, {"held": "held", "squares": "squares"}
+        for number, (step, lam) in enumerate(trials):
+            if step is Step.FULL:
+                amounts |= {f"left_{number}": "0D", f"held_left_{number}": "0D"}
+                totals[f"gain_{number}"] = audience_gain(f"left_{number}", f"held_left_{number}", lam)
+        schema = rows.select(*named(keys | amounts)).schema.toNullable()
+        depths, means = [(_DEPTHS[step], lam) for step, lam in trials], [sweep.items.mu for sweep in self.sweeps]
+        task = FoldSums(depths, [None if mean is None else float(mean) for mean in means], self.in_order)
+        items, in_arrow = rows.sparkSession.sparkContext.broadcast(self.items.table.toArrow()), to_arrow_schema(schema)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return task.add_up(batches, items.value, in_arrow)
+
+        sums = rows.mapInArrow(add_up, schema).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
+        try:
+            found = sums.groupBy("fold", "trial").agg(*named(summed(totals))).collect()
+        finally:
+            items.destroy()
+        found = {(row.fold, row.trial): row.asDict() for row in found}
+        for fold, sweep in enumerate(self.sweeps, 1):
+            gains = found.get((fold, None), {})
+            for number, trial in enumerate(trials):
+                own = found.get((fold, number), {"held": 0, "squares": 0.0})
+                sweep.remember(trial, own["held"], own["squares"] - gains.get(f"gain_{number}", 0.0))
+
+
 @dataclass(frozen=True)
 class Folds:
     """A sweep for each fold, and each fold's number of rows. Get them from `open_folds`.
@@ -51,6 +104,16 @@ class Folds:
 
     sweeps: list[Sweep]
     sizes: list[int]
+    passes: list[_SharedPass] = field(default_factory=list)
+
+    @classmethod
+    def joined(cls, parts: Sequence[Folds]) -> Folds:
+        """The folds of all `parts`, in order."""
+        return cls(
+            [sweep for part in parts for sweep in part.sweeps],
+            [size for part in parts for size in part.sizes],
+            [shared for part in parts for shared in part.passes],
+        )
 
     @property
     def spark(self) -> SparkSession:
@@ -61,6 +124,7 @@ class Folds:
         return [self._pooled(errors) for errors in zip(*self.by_fold(trials))]
 
     def by_fold(self, trials: Sequence[tuple[Step, float]]) -> list[list[float | None]]:
+        side_by_side(self.spark, [partial(shared, trials) for shared in self.passes])
         return side_by_side(self.spark, [partial(sweep, trials) for sweep in self.sweeps])
 
     def results(self, searches: Mapping[Step, Search]) -> DataFrame:
@@ -139,13 +203,15 @@ def _open(ratings: DataFrame, n_folds: int, deepest: Step, groups: Groups, in_or
 
     amounts = ratings.selectExpr(*PAIR, "fold", "1L AS n", "rating AS total", "rating * rating AS squares")
     part, apart = "item_group" if groups.items else None, {"fold": n_folds + 1 if in_order else 1}
-    with UserRows(amounts, whole, [item_side, *groups.lookups], part, apart) as by_user:
+    is_light = item_side.fits_broadcast
+    with UserRows(amounts, whole, groups.lookups if is_light else [item_side, *groups.lookups], part, apart) as by_user:
+        shared = attach(by_user.rows, item_side) if is_light else by_user.rows
         keys = [*PAIR, *(name for lookup in groups.lookups for name in lookup.values)]
         sweeps = []
         for fold, items in zip(folds, others):
-            rows = by_user.rows.where(f"fold <= {fold}") if in_order else by_user.rows
+            rows = shared.where(f"fold <= {fold}") if in_order else shared
             sweeps.append(Sweep(items, deepest, _cells(rows, keys, fold, items.mu), by_user=by_user))
-        yield Folds(sweeps, sizes)
+        yield Folds(sweeps, sizes, [_SharedPass(by_user, item_side, sweeps, in_order)] if is_light else [])
 
 
 def _totals_without_each(ratings: DataFrame, folds: range, left_out: str) -> tuple[Totals, Lookup, list[Totals]]:

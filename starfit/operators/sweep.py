@@ -69,13 +69,23 @@ class Sweep:
 
     def __call__(self, trials: Sequence[_Trial]) -> list[float | None]:
         """The RMSE of each `(step, lam)`, or None if no holdout row counts. Sets `n_scored`."""
+        wanted = self.unmeasured(trials)
+        for lams in batched(_penalties(wanted, Step.MEAN), PENALTIES_PER_PASS if self.by_user else len(GRID)):
+            self._measure([(step, lam) for step, lam in wanted if lam in lams])
+        return [self._errors[trial] for trial in trials]
+
+    def unmeasured(self, trials: Sequence[_Trial]) -> list[_Trial]:
+        """Those of `trials` that are not remembered, each once."""
         wanted = [(step, float(lam)) for step, lam in dict.fromkeys(trials) if (step, lam) not in self._errors]
         for step, _ in wanted:
             if step is Step.TIME or step > self.deepest:
                 raise ValueError(f"this sweep cannot measure the {step.name} model")
-        for lams in batched(_penalties(wanted, Step.MEAN), PENALTIES_PER_PASS if self.by_user else len(GRID)):
-            self._measure([(step, lam) for step, lam in wanted if lam in lams])
-        return [self._errors[trial] for trial in trials]
+        return wanted
+
+    def remember(self, trial: _Trial, n_scored: int, squares: float) -> None:
+        """Take in the sum of `squares` of a trial's errors."""
+        self.n_scored = n_scored
+        self._errors[trial] = math.sqrt(max(squares, 0.0) / n_scored) if n_scored else None
 
     def curve(self, step: Step, lams: Sequence[float] = GRID) -> dict[float, float | None]:
         return dict(zip(lams, self([(step, lam) for lam in lams])))
@@ -98,7 +108,7 @@ class Sweep:
                 # The last effect is fitted on what is left per item and user group, and adds its own gain.
                 left, held_left = _column("left", lam), _column("held_left", lam)
                 sums |= {"n": "n", left: f"total - n * ({effects})", held_left: f"held_total - held * ({effects})"}
-                gain += f" + IF(n > 0, {_gain(shrunk(left, 'n', lam), held_left)}, 0)"
+                gain += f" + {audience_gain(left, held_left, lam)}"
             gains.append(gain)
         if _penalties(trials, Step.FULL):
             cells = cells.groupBy("item_id", "user_group").agg(*named(summed(sums)))
@@ -107,9 +117,8 @@ class Sweep:
 
         totals = cells.where("held > 0").selectExpr(*[f"sum({value})" for value in ["held", "held_squares", *gains]])
         n_scored, squares, *gained = totals.first()
-        self.n_scored = n_scored or 0
         for trial, gain in zip(trials, gained):
-            self._errors[trial] = math.sqrt(max(squares - gain, 0.0) / n_scored) if n_scored else None
+            self.remember(trial, n_scored or 0, squares - gain if n_scored else 0.0)
 
     def _with_effects(self, trials: list[_Trial]) -> DataFrame:
         """The cells of known users, with a column for each effect and penalty that a trial needs."""
@@ -169,6 +178,11 @@ def open_sweep(
         yield Sweep(items, deepest, by_user.rows.where("item_n IS NOT NULL"), by_user=by_user)
 
 
+def audience_gain(left: str, held_left: str, lam: float) -> str:
+    """SQL for what `b_iu` takes off the squared error, from what is left in the rows of one item and user group."""
+    return f"IF(n > 0, {_gain(shrunk(left, 'n', lam), held_left)}, 0)"
+
+
 def _penalties(trials: list[_Trial], step: Step) -> list[float]:
     """The penalties at which some trial needs the term that `step` adds."""
     return sorted({lam for deepest, lam in trials if deepest >= step})

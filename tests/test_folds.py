@@ -2,10 +2,11 @@ import pytest
 
 from starfit.functions.measures import rmse
 from starfit.functions.ratings import utc_year
-from starfit.operators import drift
+from starfit.operators import drift, user_runs
 from starfit.operators.effects import Step, fit
 from starfit.operators.folds import fold_of, open_folds, predict_out_of_fold
 from starfit.operators.groups import Groups
+from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.operators.per_key import ROWS_PER_KEY_SETTING
 from starfit.plans.evaluation import publish_cross_validation
 from starfit.queries.models import given_groups
@@ -71,6 +72,22 @@ def test_years_are_tuned_together_however_many_shuffles_they_take(spark, monkeyp
     assert_rows(drift.tune_by_year(ratings.where("ts = 0"), Groups(), [Step.ITEM]), [])
 
 
+def test_all_years_share_one_pass_for_each_level_of_the_search(spark, plan_log, monkeypatch):
+    ids = ["pmod(hash(id, 1), 150L) AS user_id", "pmod(hash(id, 2), 1 + id % 90) AS item_id"]
+    ratings = spark.range(900).selectExpr(*ids, "1D + id * id % 5 AS rating", "id % 3 * 64000000 AS ts")
+    shelves = spark.range(60).selectExpr("id AS item_id", "int(id % 2) AS item_group")
+    groups = Groups.of(shelves, spark.range(100).selectExpr("id AS user_id", "int(id % 3) AS user_group"))
+    monkeypatch.setattr(user_runs, "ROWS_PER_CHUNK", 30)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        together = rows_of(drift.tune_by_year(ratings, groups))
+    passes = [plan for plan in plan_log.plans() if "InMemoryRelation" in plan]
+    assert len(passes) == 4 and "total_1#" not in "".join(passes)
+
+    with settings(spark, {BROADCAST_SETTING: 2500}):
+        assert_rows(drift.tune_by_year(ratings, groups), together)
+    assert "MapInArrow" not in "".join(plan_log.plans())
+
+
 def test_folds_follow_the_sum_of_the_ids_without_overflow(spark):
     pairs = [(2**63 - 1, 2**63 - 2), (-(2**63), -3), (-7, 2), (0, 0)]
     found = ratings_table(spark, [(*pair, 3) for pair in pairs]).selectExpr("user_id", "item_id", fold_of(5))
