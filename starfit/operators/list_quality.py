@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from starfit.functions.measures import named
 from starfit.operators.effects import EffectsModel
 from starfit.operators.groups import Groups
-from starfit.operators.lookup import Lookup, attach
+from starfit.operators.lookup import Lookup, attach, distinct_keys
 from starfit.operators.per_key import aggregated
 from starfit.operators.recommend import recommend
 from starfit.session import side_by_side
 from starfit.sources.schemas import PAIR
-from starfit.sources.scratch import checkpoint
+from starfit.sources.scratch import checkpoint, checkpoint_columnar
 from starfit.sources.tables import union_all
 
 
@@ -29,13 +29,14 @@ def compare_lists(
     A user is judged if `test` has an item that they like, that `train` knows, and that they have not rated there.
     """
     liked = test.where(F.col("rating") >= liked_from).select(*PAIR).distinct()
+    rated = _pairs_of(distinct_keys(liked, "user_id"), train)
     liked = attach(liked, model.effects["b_i"], model.effects["b_u"], how="left_semi")
-    liked, _ = checkpoint(liked.join(train.select(*PAIR).distinct(), PAIR, "left_anti"))
+    liked, _ = checkpoint(liked.join(rated, PAIR, "left_anti"))
     judged = aggregated(liked, ["user_id"], {"n_liked": "count(*)"})
     model = model.with_effect("b_u", model.effects["b_u"].among(judged).stored())
 
     def quality(method: str, ranker: EffectsModel) -> DataFrame:
-        lists, _ = checkpoint(recommend(ranker, train, top_n))
+        lists, _ = checkpoint(recommend(ranker, rated, top_n))
         hits = lists.join(liked, PAIR).groupBy("user_id").agg(*named(hits="count(*)", gain="sum(1 / log2(place + 1))"))
         best_gains = F.lit(list(accumulate(1 / math.log2(place + 2) for place in range(top_n))))
         best_gain = F.element_at(best_gains, F.least("n_liked", F.lit(top_n)).cast("int"))
@@ -54,6 +55,12 @@ def compare_lists(
     return union_all(side_by_side(train.sparkSession, [partial(quality, *method) for method in methods.items()]))
 
 
+def _pairs_of(users: Lookup, ratings: DataFrame) -> DataFrame:
+    """The distinct pairs that `users` have rated, stored once so that no later step moves anyone else's ratings."""
+    pairs = attach(ratings.select(*PAIR), users, how="left_semi").distinct()
+    return checkpoint_columnar(pairs.sortWithinPartitions("user_id"))[0]
+
+
 def _by_popularity(model: EffectsModel) -> EffectsModel:
     """A model of the same users and items that predicts an item's number of ratings, for everyone."""
 

@@ -89,3 +89,30 @@ def test_lists_are_judged_without_shuffling_their_contenders(spark, plan_log):
     judged = compare_lists(fit(train, Step.FULL, groups=no_groups(spark)), train, ratings_table(spark, [(1, 2, 5)]), 1)
     assert_rows(judged, [(method, 1, 1, 1, 1.0, 1.0, 1.0) for method in ("model", "popular")])
     assert not {"own_terms", "pred"} & set().union(*plan_log.shuffles())
+
+
+def test_lists_of_many_users_are_judged_on_bare_ratings_and_only_theirs(spark, plan_log, monkeypatch):
+    chance = random.Random(1)
+    rated = [(n % 600, chance.randrange(12), chance.choice([1, 3, 5])) for n in range(1500)]
+    train, test = ratings_table(spark, rated), ratings_table(spark, [(user, user % 12, 5) for user in range(50)])
+    groups = Groups.of(
+        small_table(spark, [(item, item % 2) for item in range(10)], schemas.ITEM_GROUPS),
+        small_table(spark, [(user, user % 3) for user in range(500)], schemas.USER_GROUPS),
+    )
+    expected = {name: rows_of(effect.table) for name, effect in fit(train, Step.FULL, groups=groups).effects.items()}
+    plan_log.plans()
+    with settings(spark, {BROADCAST_SETTING: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        model = fit(train, Step.FULL, groups=groups)
+        for name, rows in expected.items():
+            assert_rows(model.table(name), rows)
+    moved = [columns for columns in plan_log.shuffles() if "user_id" in columns]
+    assert all(columns in ({"user_id", "item_id", "rating"}, {"user_id", "user_group"}) for columns in moved)
+
+    def checked(ranker, pairs, top_n):
+        assert_rows(pairs, {(user, item) for user, item, _ in rated if user < 50})
+        return recommend(ranker, pairs, top_n)
+
+    monkeypatch.setattr("starfit.operators.list_quality.recommend", checked)
+    n_judged = len({(user, user % 12) for user in range(50)} - {row[:2] for row in rated})
+    found = compare_lists(model, train, test, top_n=12).select("n_users", "n_hits")
+    assert_rows(found, [(n_judged, n_judged)] * 2)
