@@ -11,6 +11,8 @@ from starfit.sources.tables import small_table
 from tests.support import assert_matches_sql, assert_rows, ratings_table, settings
 
 EVERYTHING = replace(ITEM_CORE, min_rows=1)
+TWO_ITEMS = cores.Core(member="user", axis="item", top_n=2, min_rows=2)
+FEW_RATINGS = [(1, 1, 4), (1, 1, 5), (2, 1, 3), (2, 2, 1), (3, 2, 2), (4, 3, 5)]
 
 
 def matrix_of(spark, rows):
@@ -78,3 +80,14 @@ def test_a_chain_unravels_link_by_link_and_leaves_the_dense_block(spark, max_row
     with settings(spark, {ROWS_PER_KEY_SETTING: max_rows_per_key}):
         core = cores.mutual_core(ratings_table(spark, chain + block + [(1, 100, 3)]), min_rows=2)
     assert_rows(core, [("user", 1, 2), ("user", 2, 5001), ("item", 1, 5001), ("item", 2, 2)])
+
+
+def test_a_matrix_shuffles_the_ratings_of_its_members_once(spark, plan_log):
+    matrix = RatingMatrix.of(ratings_table(spark, FEW_RATINGS), TWO_ITEMS)
+    assert sum("user_id" in moved for moved in plan_log.shuffles()) == 1
+    assert_rows(matrix.cells, [(1, 1, 4.5), (2, 1, 3.0), (2, 2, 1.0)])
+
+
+def test_members_before_and_after_the_rule_are_counted_in_one_shuffle(spark, plan_log):
+    assert_rows(cores.coverage(ratings_table(spark, FEW_RATINGS), TWO_ITEMS, "users").drop("label"), [("users", 4, 2)])
+    assert sum("user_id" in moved for moved in plan_log.shuffles()) == 1
